@@ -13,7 +13,8 @@ from clutchwork.operators.joins import lookup_join
 from clutchwork.operators.ordered import along_groups, running_sum
 from clutchwork.session import materialize
 
-_READING = {"header": True, "escape": '"', "enforceSchema": False}
+# Quotes are escaped by doubling and in no other way; by default the parser also takes NUL for an escape.
+_READING = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "enforceSchema": False}
 
 
 def scan_raw_csv(

@@ -34,13 +34,18 @@ def read_input(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def copy_study(data_dir: str, folder: Path, **replaced: Iterable[Mapping | Sequence]) -> str:
+    """A copy of a data folder with some tables replaced."""
+    return write_study(folder, **{name: read_input(data_dir, name) for name in INPUT_TABLES} | replaced)
+
+
 def sql_result(name: str, data_dir: str, **replaced: pa.Table) -> pa.Table:
     """What the plain SQL statement `name` gives for a data folder, with some tables `replaced`."""
     with duckdb.connect() as database:
         for table in INPUT_TABLES:
             rows = replaced[table] if table in replaced else pq.read_table(f"{data_dir}/{table}.parquet")
             database.register(table, rows)
-        return database.execute(plain_sql(name)).to_arrow_table()
+        return database.sql(plain_sql(name)).to_arrow_table()
 
 
 def sql_rows(name: str, data_dir: str, **replaced: pa.Table) -> list[dict]:

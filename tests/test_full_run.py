@@ -1,0 +1,74 @@
+"""The restartable run, the checks before it, and the command line."""
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
+
+from clutchwork import Study
+from clutchwork.cli import main
+from clutchwork.plans.cleaning import archive_cleaning
+from clutchwork.plans.covariates import site_year_covariates
+from clutchwork.plans.full_run import study_full_run
+from clutchwork.sources.tables import InputError
+from tests.support import assert_same_rows, copy_study, read_csv, read_input, rows_of, sql_rows
+
+
+def part_files(folder):
+    """The names of each saved table's files; Spark names them afresh at every write."""
+    return {table.name: {part.name for part in table.glob("part-*")} for table in folder.glob("[a-z]*")}
+
+
+def test_a_restart_redoes_only_unfinished_tables_and_new_settings_redo_all(spark, odd_dir, tmp_path):
+    manifest = rows_of(study_full_run(spark, odd_dir, tmp_path))
+    assert all(len(read_csv(tmp_path / entry["table_name"])) == entry["row_count"] for entry in manifest)
+    assert len(read_csv(tmp_path / "brood_exposure_histogram")) == len(sql_rows("brood_exposure_histogram", odd_dir))
+    first = part_files(tmp_path)
+    assert {"audit_summary", "bad_nests"} < first.keys()
+
+    (tmp_path / "clean_chick_exposure" / "_SUCCESS").unlink()
+    assert_same_rows(study_full_run(spark, odd_dir, tmp_path), manifest)
+    second = part_files(tmp_path)
+    assert [name for name in first if first[name] != second[name]] == ["clean_chick_exposure"]
+
+    later = study_full_run(spark, odd_dir, tmp_path, Study(first_year=2023))
+    assert {entry.first_year for entry in later.collect()} == {2023}
+    assert all(files.isdisjoint(second[name]) for name, files in part_files(tmp_path).items())
+
+
+def test_wrong_columns_stop_the_run_before_it_writes(spark, odd_dir, tmp_path):
+    data_dir = copy_study(odd_dir, tmp_path / "data")
+    pq.write_table(pa.table({"site": ["Gull Bar"], "year": ["2021"]}), f"{data_dir}/site_management.parquet")
+    with pytest.raises(InputError, match="year is string, not int.*no column lights"):
+        study_full_run(spark, data_dir, tmp_path / "output")
+    with pytest.raises(InputError, match="nest_visits"):
+        study_full_run(spark, tmp_path / "nowhere", tmp_path / "output")
+    assert not (tmp_path / "output").exists()
+
+
+def test_a_repeated_site_year_is_an_error(spark, odd_dir, tmp_path):
+    climate = read_input(odd_dir, "site_climate")
+    with pytest.raises(InputError, match="site_climate holds site 'Gull Bar'"):
+        site_year_covariates(spark, copy_study(odd_dir, tmp_path, site_climate=climate + climate[:1]))
+
+
+def test_archive_cleaning_saves_both_stages_and_its_reports(spark, sample_dir, tmp_path):
+    stages = [row["stage"] for row in rows_of(archive_cleaning(spark, sample_dir, tmp_path))]
+    for stage in ("nest", "chick"):
+        assert len(read_csv(tmp_path / f"clean_{stage}_archive")) == stages.count(stage)
+    for report in ("fate_audit", "audit_summary", "bad_nests"):
+        assert len(read_csv(tmp_path / report)) == len(sql_rows(report, sample_dir)) > 0
+
+
+@pytest.mark.usefixtures("spark")
+def test_command_line_passes_settings_and_saves_reports(sample_dir, tmp_path, capsys):
+    main(["fledge_threshold_sweep", sample_dir, "--output", str(tmp_path), "--fledging-days", "KILL=25", "--show", "1"])
+    assert "success_share" in capsys.readouterr().out
+    assert {row["species"] for row in read_csv(tmp_path / "fledge_threshold_sweep")} == {"PIPL", "LETE", "KILL"}
+    main(["brood_proportions", sample_dir, "--output", str(tmp_path), "--first-year", "2026", "--keep-missing"])
+    assert {(row["year"], row["lights"]) for row in read_csv(tmp_path / "brood_proportions")} == {("2026", "NA")}
+
+
+@pytest.mark.parametrize("arguments", [["nothing", "x"], ["bad_nests", "x", "--nest", "1"], ["bad_nests", "x", "--fledging-days", "27"]])
+def test_command_line_refuses_what_it_cannot_do(arguments):
+    with pytest.raises(SystemExit):
+        main(arguments)
