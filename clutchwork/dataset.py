@@ -99,11 +99,11 @@ class StudyData:
     def model_intervals(self) -> DataFrame:
         """The intervals, with fate marks, that survive cleaning and last at least a day.
 
-        Cleaning sees nest ids as they are after a save and reload, so `nest` is tidied the same way here.
+        `nest` and `species` are tidied as a save and reload would. `site` is not, so covariates still match.
         """
-        tidy_nest = tidy_text(F.col("nest"))
-        heavy = HeavyGroups(self.log.withColumn("nest", tidy_nest), ["nest"])
-        marked = one_hot_fates(self.intervals()).withColumn("nest", tidy_nest)
+        tidied = {name: tidy_text(F.col(name)) for name in ("nest", "species")}
+        heavy = HeavyGroups(self.log.withColumns(tidied), ["nest"])
+        marked = one_hot_fates(self.intervals()).withColumns(tidied)
         return drop_censored(marked, ["stage", "nest"], heavy).where(F.col("exposure") > 0)
 
     def broods(self) -> DataFrame:

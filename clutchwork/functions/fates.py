@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from clutchwork.functions.values import first_match
-from clutchwork.study import CHICK, FATE_MARKS, LOSS_MARKS
+from clutchwork.study import CHICK, FATE_MARKS, LOSS_MARKS, LOSS_STATUSES
 
 
 def in_chick_stage() -> Column:
@@ -22,6 +22,11 @@ def stage_status() -> Column:
     return F.when(in_chick_stage(), F.col("chick_status")).otherwise(F.col("nest_status"))
 
 
+def reports_loss() -> Column:
+    """Whether the visit's status is a recognised loss; never null."""
+    return stage_status().isin(*LOSS_STATUSES).eqNullSafe(True)
+
+
 def is_loss(outcome: Column) -> Column:
     """Whether the eggs or chicks were lost, to whatever cause."""
     return outcome.isin(*LOSS_MARKS.values())

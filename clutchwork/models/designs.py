@@ -6,12 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clutchwork.dataset import StudyData
-from clutchwork.functions.fates import loss_number
+from clutchwork.functions.fates import loss_number, reports_loss
 from clutchwork.functions.values import is_measured
 from clutchwork.operators.abundance import SERIES_KEY, complete_panel, first_sightings
 from clutchwork.operators.covariates import join_climate, join_management
-from clutchwork.operators.joins import match
-from clutchwork.study import PLOVER, SITE_YEAR
+from clutchwork.study import PLOVER
 
 
 def _season(day: Column) -> Column:
@@ -61,17 +60,11 @@ def observed_intervals(data: StudyData, climate: bool = False) -> DataFrame:
 
 
 def sighting_panel(data: StudyData) -> DataFrame:
-    """Per site, year and species: the `nests` found, and on how many days in all they were seen there."""
-    visits = data.visits()
-    days_seen = (
-        visits.select("nest", *SITE_YEAR, "visit_date")
-        .distinct()
-        .groupBy("nest", *SITE_YEAR)
-        .agg(F.count("*").alias("days_seen"))
-    )
+    """Per site, year and species: the `nests` found, and how many of them were `seen_again` alive on a later day."""
+    last_alive = F.max(F.when(~reports_loss(), F.col("visit_date")))
     counts = (
-        match(first_sightings(visits), days_seen, ["nest", *SITE_YEAR])
+        first_sightings(data.visits(), (last_alive > F.min("visit_date")).alias("lasted"))
         .groupBy(*SERIES_KEY)
-        .agg(F.count("*").alias("nests"), F.sum("days_seen").alias("sightings"))
+        .agg(F.count("*").alias("nests"), F.count_if("lasted").alias("seen_again"))
     )
     return complete_panel(counts, data.sites, data.study)

@@ -32,9 +32,10 @@ _SETTLED = 0.05
 
 @dataclass(frozen=True)
 class Posterior:
-    """A normal approximation to the posterior of the shared parameters, with spreads on their log scale."""
+    """The mode and covariance of the shared parameters, with spreads on their log scale."""
 
     shared: Shared
+    sites: int
     site_spread_covariance: np.ndarray
     year_spread: np.ndarray
     year_spread_covariance: np.ndarray
@@ -59,14 +60,18 @@ class Posterior:
         free = estimated.ravel()
         draws = dict(zip(names, normal(shared.coefficients[estimated], shared.covariance[np.ix_(free, free)])))
 
-        of_sites = normal(shared.site_spread, self.site_spread_covariance)
-        of_years = normal(self.year_spread, self.year_spread_covariance)
-        for predictor, site_spread, year_spread in zip(model.predictors, of_sites, of_years):
-            draws[predictor, SPREAD, "site_sd"] = np.exp(site_spread)
-            draws[predictor, SPREAD, "year_sd"] = np.exp(year_spread)
+        spreads = {
+            "site_sd": (shared.site_spread, self.site_spread_covariance, self.sites),
+            "year_sd": (self.year_spread, self.year_spread_covariance, len(shared.years)),
+        }
+        for at, predictor in enumerate(model.predictors[: model.varying]):
+            for name, (modes, covariance, groups) in spreads.items():
+                values, chances = _spread_distribution(modes[at], covariance[at, at], groups)
+                draws[predictor, SPREAD, name] = random.choice(values, count, p=chances)
         if shared.drifting:
-            draws[model.predictors[0], SPREAD, "drift_sd"] = np.exp(of_sites[1])
-            draws[model.predictors[0], SPREAD, "persistence"] = np.tanh(of_sites[2])
+            _, log_drift, persistence = normal(shared.site_spread, self.site_spread_covariance)
+            draws[model.predictors[0], SPREAD, "drift_sd"] = np.exp(log_drift)
+            draws[model.predictors[0], SPREAD, "persistence"] = np.tanh(persistence)
         return draws
 
     def site_effects(self, cells: Cells) -> DataFrame:
@@ -114,7 +119,28 @@ def fit_hierarchy(cells: Cells, model: Regression, drifting: bool = False) -> Po
         converged = passes > 1 and _is_settled(step, covariance) and _is_settled(spread_step, spread_covariance)
         if converged:
             break
-    return Posterior(shared, spread_covariance, year_spread, year_covariance, pooled.passes + passes, converged)
+    sites = round(sums.get("sites", 0))
+    return Posterior(shared, sites, spread_covariance, year_spread, year_covariance, pooled.passes + passes, converged)
+
+
+def _spread_distribution(mode: float, variance: float, groups: int) -> tuple[np.ndarray, np.ndarray]:
+    """A fine grid of values for a standard deviation of effects, and the posterior chance of each.
+
+    With few groups this posterior is far from normal, even on the log scale. It is given the shape it would have
+    if all groups were observed equally well, with the `mode` and `variance` of its logarithm matched.
+    """
+    shift = math.sqrt(variance) * np.linspace(-12, 6, 3001)
+    freedom = max(groups - 1, 1)
+    reliability = min(math.sqrt(max(1 / variance - 1, 0) / (2 * freedom)), 1)
+    growth = np.expm1(2 * shift)
+    total_variance = 1 + reliability * growth
+    log_density = (
+        -freedom * (np.log(total_variance) + 1 / total_variance)
+        + (mode - USUAL_LOG_SPREAD) * growth / total_variance
+        - (mode + shift - USUAL_LOG_SPREAD) ** 2
+    ) / 2
+    density = np.exp(log_density - log_density.max())
+    return np.exp(mode + shift), density / density.sum()
 
 
 def _is_settled(step: np.ndarray, covariance: np.ndarray) -> bool:

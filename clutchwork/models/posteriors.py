@@ -32,8 +32,8 @@ CHICK_LOSS = Regression(competing_losses, ("loss",), FLEDGING.terms)
 
 DRAWS = 2000
 _Z_95 = NormalDist().inv_cdf(0.975)
-# The pooled detection rate counts for as much as this many sightings at each site and year.
-_POOLED_SIGHTINGS = 20
+# The pooled detection rate counts for as much as this many nests at each site and year.
+_POOLED_NESTS = 20
 _SUMMARY = "predictor string, kind string, term string, mean double, sd double, lower double, median double, upper double"
 
 
@@ -92,7 +92,7 @@ def abundance_posterior(
     detection, log_variance = F.col("detection"), F.col("sd") ** 2
     expected = F.exp(F.col("mean") + log_variance / 2)
     missed = expected * (1 - detection)
-    detection_doubt = detection / (1 - detection) / (F.col("sightings") + _POOLED_SIGHTINGS + 1)
+    detection_doubt = detection / (1 - detection) / (F.col("nests") + _POOLED_NESTS + 1)
     spread = (1 / missed + F.exp(log_variance) * (1 + detection_doubt) - 1) / 9
 
     def bound(z: float) -> Column:
@@ -139,7 +139,7 @@ def impact_posterior(
 
     def fit_abundance() -> Posterior:
         both_species = sighting_panel(data).groupBy(*SITE_YEAR)
-        panel = both_species.agg(F.sum("nests").alias("nests"), F.sum("sightings").alias("sightings"))
+        panel = both_species.agg(F.sum("nests").alias("nests"), F.sum("seen_again").alias("seen_again"))
         return fit(_count_cells(_with_detection(panel), data), ABUNDANCE, drifting=True)
 
     (nests, broods), fledging, abundance = run_together(
@@ -177,14 +177,13 @@ def _chick_loss_cells(data: StudyData) -> DataFrame:
 def _with_detection(panel: DataFrame) -> DataFrame:
     """Add `detection`, the chance that a nest is seen at least once before it ends.
 
-    While a nest lasts, being seen and coming to an end compete. If they do so at steady rates, a new nest is as
-    likely to be seen as a known one is to be seen again, and that is the share of sightings that are repeats.
+    While a nest lasts, being seen and being lost compete. If they do so at steady rates, a new nest is as likely
+    to be found as one just found is to be seen alive again.
     """
     panel = materialize(panel)
-    sightings = F.col("sightings")
-    repeats = sightings - F.col("nests")
-    pooled = panel.agg((F.sum(repeats) + 1) / (F.sum(sightings) + 2)).first()[0] or 0.5
-    return panel.withColumn("detection", (repeats + pooled * _POOLED_SIGHTINGS) / (sightings + _POOLED_SIGHTINGS))
+    nests, seen_again = F.col("nests"), F.col("seen_again")
+    pooled = panel.agg((F.sum(seen_again) + 1) / (F.sum(nests) + 2)).first()[0] or 0.5
+    return panel.withColumn("detection", (seen_again + pooled * _POOLED_NESTS) / (nests + _POOLED_NESTS))
 
 
 def _count_cells(panel: DataFrame, data: StudyData) -> DataFrame:

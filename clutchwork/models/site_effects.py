@@ -112,6 +112,7 @@ class SiteEffects:
             - np.tensordot(self._links, self._give, ([0, 1], [0, 1])),
             "spread_score": spread_score,
             "spread_curvature": spread_curvature,
+            "sites": self._sites,
         }
 
     def by_site(self) -> dict[str, np.ndarray]:

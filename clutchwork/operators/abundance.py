@@ -1,6 +1,6 @@
 """Counting nests per site, year and species."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clutchwork.study import DEFAULT_STUDY, SITE_YEAR, VISIT_ORDER, Study
@@ -8,10 +8,10 @@ from clutchwork.study import DEFAULT_STUDY, SITE_YEAR, VISIT_ORDER, Study
 SERIES_KEY = (*SITE_YEAR, "species")
 
 
-def first_sightings(visits: DataFrame) -> DataFrame:
-    """Each nest with the site, year and species of its first visit, under which it is counted."""
+def first_sightings(visits: DataFrame, *aggregates: Column) -> DataFrame:
+    """Each nest with the site, year and species of its first visit, under which it is counted, and `aggregates`."""
     first = F.min(F.struct(*VISIT_ORDER, *SERIES_KEY))
-    return visits.groupBy("nest").agg(*(first[name].alias(name) for name in SERIES_KEY))
+    return visits.groupBy("nest").agg(*(first[name].alias(name) for name in SERIES_KEY), *aggregates)
 
 
 def complete_panel(counts: DataFrame, sites: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clutchwork.dataset import StudyData
 from clutchwork.functions.dates import read_date
-from clutchwork.functions.fates import in_chick_stage
+from clutchwork.functions.fates import in_chick_stage, reports_loss
 from clutchwork.functions.values import any_of, first_match, labels_that_apply
 from clutchwork.operators.joins import lookup_join, match
 from clutchwork.operators.ordered import along_groups, overall, running_min
@@ -155,10 +155,7 @@ def history_anomalies(spark: SparkSession, data_dir: str, study: Study = DEFAULT
     """Visits at odds with their nest's history: alive after a fate, eggs after chicks, or entered late."""
     data = StudyData(spark, data_dir, study)
     chick = in_chick_stage()
-    ends_stage = F.when(chick, F.col("chick_status") != LIVE_CHICKS).otherwise(
-        F.col("nest_status").isin(*LOSS_STATUSES).eqNullSafe(True)
-    )
-    visits = data.visits().withColumn("terminal", ends_stage)
+    visits = data.visits().withColumn("terminal", reports_loss() | F.col("chick_status").eqNullSafe(FLEDGED))
     place, terminal = F.struct(*VISIT_ORDER), F.col("terminal")
     measures = {
         "nest_fate": overall(F.min, F.when(terminal & ~chick, place)),
