@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from clutchwork.functions.text import MISSING_MARK, tidy_text
 from clutchwork.operators.exports import EXPORT_HEADERS
@@ -40,13 +40,15 @@ def scan_raw_csv(
         plain = ("" if header[:1].isalpha() else "X") + re.sub(r"[^\w.]", ".", header)
         headers.setdefault(rename.get(plain, plain.lower().replace(".", "_")), header)
     if schema is None:
-        schema = StructType.fromDDL(", ".join(["seq long", *(f"`{name}` string" for name in headers if name != "seq")]))
+        texts = [StructField(name, StringType()) for name in headers if name != "seq"]
+        schema = StructType([StructField("seq", LongType()), *texts])
 
     def column(field: StructField) -> Column:
         if field.name not in headers:
             return F.lit(None).cast(field.dataType).alias(field.name)
-        text = F.coalesce(raw["`" + headers[field.name].replace("`", "``") + "`"], F.lit(""))
-        return _typed(F.nullif(text, F.lit(MISSING_MARK)), field)
+        text = F.coalesce(_named(headers[field.name]), F.lit(""))
+        missing = [MISSING_MARK] if isinstance(field.dataType, StringType) else [MISSING_MARK, ""]
+        return F.when(~text.isin(missing), text.cast(field.dataType)).alias(field.name)
 
     if "seq" not in schema.names or "seq" in headers:
         return raw.select(*map(column, schema))
@@ -57,17 +59,19 @@ def scan_raw_csv(
 def scan_typed_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Reload a saved table with its dates and numbers typed and its text tidied.
 
-    A header that disagrees with `schema`, or a value of the wrong type, is an error. Without a schema,
-    types are inferred at the price of another pass over the files.
+    A header that disagrees with `schema` is an error, and in Spark's default ANSI mode so is a value of the
+    wrong type. Without a schema, types are inferred at the price of another pass over the files.
     """
-    reader = spark.read.options(**_READING, multiLine=True, nullValue=MISSING_MARK, mode="FAILFAST")
+    missing = {"nullValue": MISSING_MARK, "emptyValue": MISSING_MARK}
+    reader = spark.read.options(**_READING, **missing, multiLine=True, mode="FAILFAST")
     if schema is None:
         schema = reader.csv(str(path), inferSchema=True).schema
     as_text = reader.csv(str(path), StructType([StructField(name, StringType()) for name in schema.names]))
 
     def column(field: StructField) -> Column:
-        text = as_text[f"`{field.name}`"]
-        return _typed(tidy_text(text) if isinstance(field.dataType, StringType) else text, field)
+        text = _named(field.name)
+        value = tidy_text(text) if isinstance(field.dataType, StringType) else text.cast(field.dataType)
+        return value.alias(field.name)
 
     return as_text.select(*map(column, schema))
 
@@ -81,12 +85,8 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.select(file_name.alias("file_name"), F.col("line_no").cast("int"), "line_text")
 
 
-def _typed(text: Column, field: StructField) -> Column:
-    if isinstance(field.dataType, StringType):
-        return text.alias(field.name)
-    complaint = F.concat(F.lit(f"{field.name} must be {field.dataType.simpleString()}, but holds: "), text)
-    refusal = F.when(tidy_text(text).isNotNull(), F.raise_error(complaint))
-    return F.coalesce(F.when(text != "", text.try_cast(field.dataType)), refusal).alias(field.name)
+def _named(header: str) -> Column:
+    return F.col("`" + header.replace("`", "``") + "`")
 
 
 def _number_in_file_order(scan: DataFrame, columns: Sequence[Column], name: str, per_file: bool) -> DataFrame:

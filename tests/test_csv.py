@@ -65,7 +65,7 @@ def test_typed_reading_trims_infers_and_refuses_wrong_values(spark, tmp_path):
     schema = StructType.fromDDL("nest string, days int")
     assert scan_typed_csv(spark, tmp_path / "edited.csv", schema).collect() == [("a", 3), (None, None)]
     assert scan_typed_csv(spark, tmp_path / "plain.csv").dtypes == [("day", "date"), ("days", "int")]
-    with pytest.raises(Exception, match="days must be int, but holds: three"):
+    with pytest.raises(Exception, match="'three'.*cannot be cast to .INT"):
         scan_typed_csv(spark, tmp_path / "wrong.csv", schema).collect()
     with pytest.raises(Exception, match="swapped.csv"):
         scan_typed_csv(spark, tmp_path / "swapped.csv", schema).collect()
