@@ -75,6 +75,11 @@ class StudyData:
         """The nest ids with too many visits for one task."""
         return HeavyGroups(self.log, ["nest"])
 
+    @cached_property
+    def heavy_tidied_nests(self) -> HeavyGroups:
+        """The same for nest ids as they are after a save and reload, which merges some of them."""
+        return HeavyGroups(self.log.withColumn("nest", tidy_text(F.col("nest"))), ["nest"])
+
     @cached_property
     def heavy_sites(self) -> HeavyGroups:
         """The sites with too many visits for one task."""
@@ -102,9 +107,8 @@ class StudyData:
         `nest` and `species` are tidied as a save and reload would. `site` is not, so covariates still match.
         """
         tidied = {name: tidy_text(F.col(name)) for name in ("nest", "species")}
-        heavy = HeavyGroups(self.log.withColumns(tidied), ["nest"])
         marked = one_hot_fates(self.intervals()).withColumns(tidied)
-        return drop_censored(marked, ["stage", "nest"], heavy).where(F.col("exposure") > 0)
+        return drop_censored(marked, ["stage", "nest"], self.heavy_tidied_nests).where(F.col("exposure") > 0)
 
     def broods(self) -> DataFrame:
         """The fledged broods, without treatments."""

@@ -11,10 +11,14 @@ def read_date(text: Column) -> Column:
 
     Whatever follows the date, usually a time, is ignored.
     """
-    # Most entries are ISO dates, which a cast reads far faster than a pattern does.
-    iso = (text.substr(5, 1) == "-") & (text.substr(8, 1) == "-")
-    leading = F.replace(F.regexp_substr(text, F.lit(_LEADING_DATE)), F.lit("/"), F.lit("-"))
-    return F.coalesce(F.when(iso, text.try_cast("date")), leading.try_cast("date"))
+
+    def as_date(written: Column) -> Column:
+        return F.replace(written, F.lit("/"), F.lit("-")).try_cast("date")
+
+    # Where both separators are in place a cast does it, far faster than the pattern that handles the rest.
+    separator = text.substr(5, 1)
+    well_shaped = separator.isin("-", "/") & text.substr(7, 2).contains(separator)
+    return F.coalesce(F.when(well_shaped, as_date(text)), as_date(F.regexp_substr(text, F.lit(_LEADING_DATE))))
 
 
 def monday_of(date: Column) -> Column:

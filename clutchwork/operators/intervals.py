@@ -7,6 +7,7 @@ from clutchwork.functions.fates import in_chick_stage
 from clutchwork.operators.fates import name_outcomes, one_hot_fates
 from clutchwork.operators.ordered import Measure, along_groups, is_final, overall, previous, running_min
 from clutchwork.operators.skew import HeavyGroups
+from clutchwork.operators.visits import date_features, tag_technique
 from clutchwork.study import DEFAULT_STUDY, FATE_MARKS, SITE_YEAR, VISIT_ORDER, Study
 
 INTERVAL_COLUMNS = (
@@ -50,8 +51,14 @@ def measure_intervals(
         "is_last": mark_last(),
         "ever_chick": ever_reached(in_chick_stage()),
     }
-    measured = along_groups(visits, ["nest"], VISIT_ORDER, measures, restart=["stage"], heavy=heavy_nests)
-    return name_outcomes(measured, study.fledging_days).select(*INTERVAL_COLUMNS)
+    return (
+        along_groups(visits, ["nest"], VISIT_ORDER, measures, restart=["stage"], heavy=heavy_nests)
+        .transform(name_outcomes, study.fledging_days)
+        # Deriving these columns again is cheaper than carrying them through the shuffle.
+        .transform(date_features)
+        .transform(tag_technique, study.technique_prefixes, study.default_technique)
+        .select(*INTERVAL_COLUMNS)
+    )
 
 
 def total_fates(intervals: DataFrame) -> DataFrame:

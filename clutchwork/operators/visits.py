@@ -23,10 +23,15 @@ def _is_text(rows: DataFrame, column: str) -> bool:
     return isinstance(rows.schema[column].dataType, StringType)
 
 
+def _with_date_read(rows: DataFrame, column: str) -> DataFrame:
+    # Spark would copy a plain expression into every filter on the date. A one-item explode runs it once.
+    return rows.withColumn(column, F.explode(F.array(read_date(F.col(column)))))
+
+
 def date_features(rows: DataFrame, column: str = "visit_date") -> DataFrame:
     """Turn `column` into a date, null if unreadable, and add its `year` and `julian_day` (day of year)."""
     if _is_text(rows, column):
-        rows = rows.withColumn(column, read_date(F.col(column)))
+        rows = _with_date_read(rows, column)
     return rows.withColumns({"year": F.year(column), "julian_day": F.dayofyear(column)})
 
 
@@ -34,7 +39,7 @@ def filter_min_year(rows: DataFrame, year: int, column: str = "visit_date") -> D
     """Keep rows dated `year` or later, with `column` read as a date. Rows without a date drop out."""
     if _is_text(rows, column):
         # Readable dates start with their year, so the file scan can already skip earlier ones as text.
-        rows = rows.where(F.col(column) >= f"{year:04d}").withColumn(column, read_date(F.col(column)))
+        rows = _with_date_read(rows.where(F.col(column) >= f"{year:04d}"), column)
     return rows.where(F.col(column) >= F.lit(datetime.date(year, 1, 1).isoformat()).cast("date"))
 
 

@@ -28,10 +28,12 @@ def clean_nest_exposure(
 
     The audit only reports: nests that fail it stay in the table.
     """
-    folder = output_folder(spark, output_dir, "clean_nest_exposure")
+    data, folder = StudyData(spark, data_dir, study), output_folder(spark, output_dir, "clean_nest_exposure")
     nest_exposure(spark, data_dir, folder, study)
-    cleaned = _clean_saved_table(spark, folder, "nest_exposure")
-    write_audit_reports(cleaned, folder)
+    saved = reload_exposure(spark, folder, "nest_exposure")
+    cleaned, _ = run_together(
+        spark, lambda: _save_cleaned(data, saved, folder, "clean_nest_exposure"), lambda: write_audit_reports(saved, folder)
+    )
     return cleaned
 
 
@@ -39,9 +41,9 @@ def clean_chick_exposure(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Save the chick-stage table, reload it, drop broods that never reach a fate and save the rest."""
-    folder = output_folder(spark, output_dir, "clean_chick_exposure")
+    data, folder = StudyData(spark, data_dir, study), output_folder(spark, output_dir, "clean_chick_exposure")
     chick_exposure(spark, data_dir, folder, study)
-    return _clean_saved_table(spark, folder, "chick_exposure")
+    return _save_cleaned(data, reload_exposure(spark, folder, "chick_exposure"), folder, "clean_chick_exposure")
 
 
 def archive_cleaning(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -105,8 +107,13 @@ def archive_interval_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reload_exposure(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One stage's exposure table as it reads back from `folder`."""
+    return scan_typed_csv(spark, child(folder, name), schemas.EXPOSURE)
+
+
 def write_audit_reports(nest_stage: DataFrame, folder: str) -> None:
-    """Save `fate_audit`, `audit_summary` and `bad_nests` for an egg-stage exposure table."""
+    """Save `fate_audit`, `audit_summary` and `bad_nests` for those nests of an egg-stage table that cleaning keeps."""
     with cached(audit.fate_audit(nest_stage)) as audited:
         run_together(
             nest_stage.sparkSession,
@@ -120,7 +127,6 @@ def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return StudyData(spark, data_dir).table("exposure_archive")
 
 
-def _clean_saved_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    source, target = child(folder, name), child(folder, f"clean_{name}")
-    write_csv(audit.drop_censored(scan_typed_csv(spark, source, schemas.EXPOSURE)), target)
-    return scan_typed_csv(spark, target, schemas.EXPOSURE)
+def _save_cleaned(data: StudyData, saved: DataFrame, folder: str, name: str) -> DataFrame:
+    write_csv(audit.drop_censored(saved, heavy=data.heavy_tidied_nests), child(folder, name))
+    return reload_exposure(data.spark, folder, name)

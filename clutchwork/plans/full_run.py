@@ -4,18 +4,21 @@ import dataclasses
 import hashlib
 import json
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clutchwork import schemas, storage
 from clutchwork.dataset import StudyData
+from clutchwork.functions.text import MISSING_MARK
 from clutchwork.operators.audit import drop_censored
-from clutchwork.plans.cleaning import write_audit_reports
+from clutchwork.plans.cleaning import reload_exposure, write_audit_reports
 from clutchwork.plans.preparation import bin_brood_exposure
-from clutchwork.session import cached, output_folder, run_together
-from clutchwork.sources.csv_files import scan_typed_csv
+from clutchwork.session import output_folder, run_together
+from clutchwork.sources.csv_files import scan_raw_csv, scan_typed_csv
 from clutchwork.sources.inline import inline_table
 from clutchwork.sources.sinks import is_complete, write_csv
 from clutchwork.sources.tables import check_tables, locate_table
@@ -24,6 +27,7 @@ from clutchwork.study import CHICK, DEFAULT_STUDY, NEST, Study
 logger = logging.getLogger(__name__)
 
 _INPUTS = ("nest_visits", "study_sites", "site_management", "site_climate")
+_AUDIT_REPORTS = ("fate_audit", "audit_summary", "bad_nests")
 _MANIFEST = "table_name string, row_count long, sites long, exposure_days long, first_year int, last_year int"
 
 
@@ -41,16 +45,12 @@ def study_full_run(
 
     def stage_tables(stage: str) -> list[list]:
         name = f"{stage}_exposure"
-        return [
-            run.table(name, lambda: data.exposure(stage).drop("stage")),
-            run.table(f"clean_{name}", lambda: drop_censored(scan_typed_csv(spark, run.path(name), schemas.EXPOSURE))),
-        ]
-
-    def nest_tables() -> list[list]:
-        entries = stage_tables(NEST)
-        cleaned = scan_typed_csv(spark, run.path("clean_nest_exposure"), schemas.EXPOSURE)
-        run.step(["fate_audit", "audit_summary", "bad_nests"], lambda: write_audit_reports(cleaned, run.folder))
-        return entries
+        entry = run.table(name, lambda: data.exposure(stage).drop("stage"))
+        saved = reload_exposure(spark, run.folder, name)
+        steps = [partial(run.table, f"clean_{name}", lambda: drop_censored(saved, heavy=data.heavy_tidied_nests))]
+        if stage == NEST:
+            steps.append(partial(run.step, _AUDIT_REPORTS, lambda: write_audit_reports(saved, run.folder)))
+        return [entry, run_together(spark, *steps)[0]]
 
     def brood_tables() -> list[list]:
         entry = run.table("brood_proportions", data.brood_table)
@@ -59,7 +59,7 @@ def study_full_run(
         run.step([name], lambda: write_csv(bin_brood_exposure(broods), run.path(name)))
         return [entry]
 
-    branches = run_together(spark, nest_tables, lambda: stage_tables(CHICK), brood_tables)
+    branches = run_together(spark, partial(stage_tables, NEST), partial(stage_tables, CHICK), brood_tables)
     return inline_table(spark, [entry for entries in branches for entry in entries], _MANIFEST)
 
 
@@ -78,13 +78,12 @@ class _Run:
         """Save a study table unless it is there already, and return its line of the manifest."""
 
         def save() -> list:
-            with cached(build()) as rows:
-                write_csv(rows, self.path(name))
-                return [name, *_describe(rows)]
+            write_csv(build(), self.path(name))
+            return [name, *_describe(self.spark, self.path(name), cleaned=name.startswith("clean_"))]
 
         return self.step([name], save)
 
-    def step(self, outputs: list[str], work: Callable[[], list | None]) -> list | None:
+    def step(self, outputs: Sequence[str], work: Callable[[], list | None]) -> list | None:
         """Do `work` unless a receipt shows that it has made `outputs` from the same inputs and settings."""
         receipt = storage.child(self.folder, "_receipts", outputs[0])
         # The fingerprint comes last, so a receipt that was cut short does not count.
@@ -99,9 +98,13 @@ class _Run:
         return result
 
 
-def _describe(table: DataFrame) -> tuple:
+def _describe(spark: SparkSession, path: str, cleaned: bool) -> tuple:
+    """The manifest's figures for a table, taken from its files."""
+    saved = scan_raw_csv(spark, path, StructType([schemas.EXPOSURE[name] for name in ("site", "year", "exposure")]))
+    # Until cleaning has tidied the text every row has a site, so there NA can only be a site's name.
+    sites = F.count_distinct("site" if cleaned else F.coalesce("site", F.lit(MISSING_MARK)))
     exposure_days = F.coalesce(F.sum("exposure"), F.lit(0))
-    return table.agg(F.count("*"), F.count_distinct("site"), exposure_days, F.min("year"), F.max("year")).first()
+    return saved.agg(F.count("*"), sites, exposure_days, F.min("year"), F.max("year")).first()
 
 
 def _fingerprint(data: StudyData) -> str:

@@ -22,11 +22,14 @@ _TUNING = {
     # A visit takes about 8 bytes of Parquet, so Spark's smallest split of 4 MB would leave cores idle.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Models pass over their cached cells many times, and each needless partition costs a Python task per pass.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Streams accept visits however late, so their state grows with the log and must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

@@ -73,9 +73,9 @@ class KeyedTable:
         newest = deltas if len(live) == 2 else latest_per_key(deltas, self._key, ["_version"])
         return untouched.union(_present(newest).select(*self._schema.names))
 
-    def changed_keys(self, version: int) -> DataFrame:
-        """The keys that a commit after the first one set or removed."""
-        return self._delta(version).select(*self._key)
+    def committed_rows(self, version: int) -> DataFrame:
+        """The rows that a commit after the first one set or removed."""
+        return self._delta(version).drop(_REMOVED)
 
     def _delta(self, version: int) -> DataFrame:
         schema = StructType([*self._schema, StructField(_REMOVED, BooleanType())])

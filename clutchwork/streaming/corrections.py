@@ -52,11 +52,13 @@ def stream_site_year_fates(
 
 def _shifts(data: StudyData, store: StudyStore, version: int) -> DataFrame:
     """By how much one version of the stored log moves each total, as a struct `shift`."""
-    before, after = (store.visits(at).drop("notes") for at in (version - 1, version))
-    nests = materialize(nests_holding(before.union(after), store.log.changed_keys(version)))
+    log, written = store.visits(version - 1).drop("notes", "changed"), store.log.committed_rows(version)
+    seqs, entered = written.select("seq"), written.where(~F.col("deleted")).select(*log.columns)
+    nests = materialize(nests_holding(log.union(entered), seqs))
+    before = materialize(lookup_join(log, nests, ["nest"], "left_semi"))
+    after = lookup_join(before, seqs, ["seq"], "left_anti", spread_by=None).union(entered)
 
-    def contribution(log: DataFrame, sign: int) -> DataFrame:
-        visits = materialize(lookup_join(log, nests, ["nest"], "left_semi"))
+    def contribution(visits: DataFrame, sign: int) -> DataFrame:
         return total_fates(data.replacing(nest_visits=visits).intervals()).withColumn("sign", F.lit(sign))
 
     taken_back, added = run_together(data.spark, lambda: contribution(before, -1), lambda: contribution(after, 1))

@@ -78,7 +78,7 @@ def test_jobs_share_a_store_across_feeds_stops_and_reruns(spark, odd_dir, tmp_pa
     store, climate = StudyStore(spark, output), revised_climate(odd_dir)
     rebuilt = sql_result("staged_exposure", odd_dir, nest_visits=corrected_log(odd_dir), site_climate=climate)
     assert_same_rows(store.exposure.read(), rebuilt)
-    assert store.exposure.changed_keys(store.exposure.next_version() - 1).count() == 0
+    assert store.exposure.committed_rows(store.exposure.next_version() - 1).count() == 0
     assert_same_rows(store.climate.read().select(climate.column_names), climate)
     assert_same_rows(visit_log_upsert(spark, odd_dir, output), sql_result("visit_log_upsert", odd_dir))
     unusable = {change["change_id"] for change in changes if change["op"] not in ("insert", "update", "delete")}
