@@ -15,10 +15,10 @@ from clutchwork.operators.fates import one_hot_fates
 from clutchwork.operators.histories import collapse_histories
 from clutchwork.operators.intervals import measure_intervals, total_fates
 from clutchwork.operators.skew import HeavyGroups
-from clutchwork.operators.visits import filter_stage, scope_visits
+from clutchwork.operators.visits import scope_visits
 from clutchwork.session import tune
 from clutchwork.sources.tables import read_table
-from clutchwork.study import CHICK, DEFAULT_STUDY, NEST, Study
+from clutchwork.study import DEFAULT_STUDY, NEST, Study
 
 
 class StudyData:
@@ -91,11 +91,11 @@ class StudyData:
 
     def intervals(self, stage: str | None = None) -> DataFrame:
         """Every visit with its exposure and outcome, in one stage or both."""
-        return _only(measure_intervals(self._visits_for(stage), self.study, self.heavy_nests), stage)
+        return measure_intervals(self.visits(), self.study, stage, self.heavy_nests)
 
     def outcomes(self, stage: str | None = None) -> DataFrame:
         """One row per history, in one stage or both."""
-        return _only(collapse_histories(self._visits_for(stage), self.study), stage)
+        return collapse_histories(self.visits(), self.study, stage)
 
     def exposure(self, stage: str | None = None) -> DataFrame:
         """The exposure table of one stage or both."""
@@ -123,11 +123,3 @@ class StudyData:
         """`exposure_days` and `predations` of the nest stage, for each site and year with any exposure."""
         totals = total_fates(self.intervals(NEST)).where(F.col("exposure_days") > 0)
         return totals.select("site", "year", "exposure_days", F.col("p").alias("predations"))
-
-    def _visits_for(self, stage: str | None) -> DataFrame:
-        # The nest stage needs the chick visits, which prove a hatch; the chick stage needs only its own.
-        return filter_stage(self.visits(), CHICK) if stage == CHICK else self.visits()
-
-
-def _only(rows: DataFrame, stage: str | None) -> DataFrame:
-    return rows if stage is None else filter_stage(rows, stage)

@@ -1,15 +1,15 @@
 """The terms of the models, and the study's data reduced to weighted cells that carry them."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clutchwork.dataset import StudyData
-from clutchwork.functions.fates import loss_number, reports_loss
+from clutchwork.functions.fates import loss_number
 from clutchwork.functions.values import is_measured
-from clutchwork.operators.abundance import SERIES_KEY, complete_panel, first_sightings
-from clutchwork.operators.covariates import join_climate, join_management
+from clutchwork.operators.covariates import join_climate, join_cohort_management, join_management
+from clutchwork.session import materialize
 from clutchwork.study import PLOVER
 
 
@@ -53,18 +53,24 @@ def as_cells(rows: DataFrame, terms: Sequence[str], kept: Sequence[str]) -> Data
     return rows.groupBy(*kept, *(term_value(term).alias(term) for term in terms)).agg(weight.alias("weight"))
 
 
-def observed_intervals(data: StudyData, climate: bool = False) -> DataFrame:
-    """The cleaned intervals with their covariates, their length in `days` and the `cause` of a loss, or 0."""
-    intervals = data.model_intervals().withColumns({"days": F.col("exposure"), "cause": loss_number()})
+def cells_by(
+    rows: DataFrame, column: str, values: Iterable[str], terms: Sequence[str], kept: Sequence[str]
+) -> dict[str, DataFrame]:
+    """A table of cells for each of the `values` of `column`, all made in one pass over the rows."""
+    cells = materialize(as_cells(rows, terms, [column, *kept]))
+    return {value: cells.where(F.col(column) == value).drop(column) for value in values}
+
+
+def observed_intervals(data: StudyData, climate: bool = False, by_cause: bool = True) -> DataFrame:
+    """The cleaned intervals with their covariates, their length in `days` and the `cause` of a loss, or 0.
+
+    Without `by_cause`, every loss has cause 1.
+    """
+    cause = loss_number() if by_cause else F.col("failed").cast("int")
+    intervals = data.model_intervals().withColumns({"days": F.col("exposure"), "cause": cause})
     return with_covariates(intervals, data, climate, spread_by="seq")
 
 
-def sighting_panel(data: StudyData) -> DataFrame:
-    """Per site, year and species: the `nests` found, and how many of them were `seen_again` alive on a later day."""
-    last_alive = F.max(F.when(~reports_loss(), F.col("visit_date")))
-    counts = (
-        first_sightings(data.visits(), (last_alive > F.min("visit_date")).alias("lasted"))
-        .groupBy(*SERIES_KEY)
-        .agg(F.count("*").alias("nests"), F.count_if("lasted").alias("seen_again"))
-    )
-    return complete_panel(counts, data.sites, data.study)
+def observed_broods(data: StudyData) -> DataFrame:
+    """The fledged broods with the year in which they were first seen and its treatments."""
+    return join_cohort_management(data.broods(), data.management, heavy=data.heavy_sites)

@@ -3,7 +3,7 @@
 Each job saves its coefficients, for later scoring, and a report on whether the fit converged.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from clutchwork.dataset import StudyData
 from clutchwork.functions.values import is_measured
 from clutchwork.models.cells import held_cells
-from clutchwork.models.designs import as_cells, observed_intervals
+from clutchwork.models.designs import as_cells, cells_by, observed_broods, observed_intervals
 from clutchwork.models.likelihoods import competing_losses, inflated_beta, poisson_counts
 from clutchwork.models.regression import Fit, Regression, fit_ridge
-from clutchwork.models.reports import report_convergence, save_report
+from clutchwork.models.reports import model_folder, report_convergence, save_report
 from clutchwork.plans.model_inputs import abundance_panel
-from clutchwork.session import materialize, output_folder, run_together
+from clutchwork.session import run_together
 from clutchwork.storage import child
 from clutchwork.study import DEFAULT_STUDY, LOSS_MARKS, STAGES, TREATMENTS, Study
 
@@ -40,9 +40,7 @@ def logistic_exposure_fit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """The log-odds of daily survival in each stage by treatments, species, technique and season."""
-    intervals = observed_intervals(StudyData(spark, data_dir, study))
-    any_cause = intervals.withColumn("cause", (F.col("cause") > 0).cast("int"))
-    fits = _fit_each(any_cause, ANY_LOSS, ["days", "cause"], "stage", STAGES)
+    fits = _fit_stages(observed_intervals(StudyData(spark, data_dir, study), by_cause=False), ANY_LOSS)
     # The log-odds of survival are those of loss with the sign reversed.
     rows = [
         (stage, term, -estimate, fit.observations, fit.objective)
@@ -59,7 +57,7 @@ def multinomial_fate_fit(
     """The daily risks of the five competing causes of loss, over the intervals whose climate is known."""
     intervals = observed_intervals(StudyData(spark, data_dir, study), climate=True)
     measured = intervals.where(is_measured(F.col("ppt")) & is_measured(F.col("tmax")))
-    fits = _fit_each(measured, LOSS_BY_CAUSE, ["days", "cause"], "stage", STAGES)
+    fits = _fit_stages(measured, LOSS_BY_CAUSE)
     rows = [
         (stage, *coefficient, fit.observations, fit.objective)
         for stage, fit in fits.items()
@@ -73,7 +71,7 @@ def brood_inflated_beta_fit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """A zero-one-inflated beta regression of the fledged share on treatments, species and season."""
-    broods = StudyData(spark, data_dir, study).brood_table().fillna(0, subset=list(TREATMENTS))
+    broods = observed_broods(StudyData(spark, data_dir, study))
     fit = _fit(as_cells(broods, FLEDGING.terms, ["proportion"]), FLEDGING)
     rows = [(*coefficient, fit.observations, fit.objective) for coefficient in FLEDGING.labelled(fit.coefficients)]
     schema = "component string, term string, estimate double, broods long, objective double"
@@ -86,7 +84,8 @@ def abundance_dynamics_fit(
     """A Poisson regression, per species, of a site's nest count on last year's count and on treatments."""
     years = abundance_panel(spark, data_dir, study).where(F.isnotnull("previous_nests"))
     counts = years.withColumns({"count": F.col("nests"), "offset": F.lit(0.0)})
-    fits = _fit_each(counts, NEST_COUNTS, ["count", "offset"], "species", list(study.fledging_days))
+    series = cells_by(counts, "species", study.fledging_days, NEST_COUNTS.terms, ["count", "offset"])
+    fits = _fit_each(spark, series, NEST_COUNTS)
     rows = [
         (species, term, estimate, fit.observations, fit.objective)
         for species, fit in fits.items()
@@ -101,18 +100,19 @@ def _fit(rows: DataFrame, model: Regression) -> Fit:
         return fit_ridge(cells, model)
 
 
-def _fit_each(
-    rows: DataFrame, model: Regression, responses: Sequence[str], column: str, values: Sequence[str]
-) -> dict[str, Fit]:
-    """Fit `model` side by side for each of the `values` of `column` that has any rows."""
-    cells = materialize(as_cells(rows, model.terms, [column, *responses]))
-    searches = (partial(_fit, cells.where(F.col(column) == value).drop(column), model) for value in values)
-    return {value: fit for value, fit in zip(values, run_together(rows.sparkSession, *searches)) if fit.observations}
+def _fit_each(spark: SparkSession, parts: Mapping[str, DataFrame], model: Regression) -> dict[str, Fit]:
+    return dict(zip(parts, run_together(spark, *(partial(_fit, cells, model) for cells in parts.values()))))
+
+
+def _fit_stages(intervals: DataFrame, model: Regression) -> dict[str, Fit]:
+    """A fit for each stage that has any intervals."""
+    stages = cells_by(intervals, "stage", STAGES, model.terms, ["days", "cause"])
+    return {stage: fit for stage, fit in _fit_each(intervals.sparkSession, stages, model).items() if fit.observations}
 
 
 def _save(
     spark: SparkSession, output_dir: str | None, name: str, fits: Mapping[str, Fit], rows: list[tuple], schema: str
 ) -> DataFrame:
-    folder = child(output_folder(spark, output_dir, name), name)
+    folder = model_folder(spark, output_dir, name)
     report_convergence(spark, fits, folder)
     return save_report(spark, rows, schema, child(folder, "coefficients"))

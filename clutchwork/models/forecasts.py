@@ -18,9 +18,9 @@ from clutchwork.models.designs import as_cells, term_value, with_covariates
 from clutchwork.models.hierarchy import fit_hierarchy
 from clutchwork.models.likelihoods import competing_losses
 from clutchwork.models.regression import Regression
-from clutchwork.models.reports import report_convergence, save_report
+from clutchwork.models.reports import model_folder, report_convergence, save_report
 from clutchwork.operators.joins import lookup_join
-from clutchwork.session import materialize, output_folder, run_together
+from clutchwork.session import materialize, run_together
 from clutchwork.sources.csv_files import scan_typed_csv
 from clutchwork.sources.sinks import write_parquet
 from clutchwork.storage import child
@@ -50,7 +50,7 @@ def hatch_forecast(
 
     The model is saved, and so is its mean squared error beside that of always predicting the past share.
     """
-    folder = child(output_folder(spark, output_dir, "hatch_forecast"), "hatch_forecast")
+    folder = model_folder(spark, output_dir, "hatch_forecast")
     data = StudyData(spark, data_dir, study)
     hatched, labels = F.col("outcome") == HATCH, ("lost", HATCH)
     ended = data.outcomes(NEST).where(F.col("outcome") != CENSORED)
@@ -76,7 +76,7 @@ def unknown_fate_causes(
     Later losses of known cause are scored too, as the test. The model is saved, and so is its log loss on
     them beside that of always predicting the past shares.
     """
-    folder = child(output_folder(spark, output_dir, "unknown_fate_causes"), "unknown_fate_causes")
+    folder = model_folder(spark, output_dir, "unknown_fate_causes")
     data = StudyData(spark, data_dir, study)
     causes, outcome = [cause for cause in LOSS_MARKS.values() if cause != UNKNOWN], F.col("outcome")
     losses = _with_features(data.outcomes(NEST).where("failed").withColumn("label", outcome), data)

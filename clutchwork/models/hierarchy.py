@@ -48,7 +48,7 @@ class Posterior:
         return float(self.shared.coefficients[0, at]), math.sqrt(self.shared.covariance[at, at])
 
     def draw(self, count: int, seed: int = 0) -> dict[tuple[str, str, str], np.ndarray]:
-        """`count` joint draws of the shared parameters, by their predictor, kind and term."""
+        """`count` draws of the shared parameters by predictor, kind and term; joint, except for the spreads."""
         shared, model, random = self.shared, self.shared.model, np.random.default_rng(seed)
 
         def normal(mean: np.ndarray, covariance: np.ndarray) -> np.ndarray:
@@ -83,7 +83,8 @@ class Posterior:
     def fitted(self, cells: Cells) -> DataFrame:
         """The posterior `mean` and `sd` of the one predictor in each cell, with the cell's site and year."""
         shared = self.shared
-        return cells.map(lambda batch: SiteEffects(shared, batch).by_cell(), "site string, year int, mean double, sd double")
+        schema = "site string, year int, mean double, sd double"
+        return cells.map(lambda batch: SiteEffects(shared, batch).by_cell(), schema)
 
 
 def fit_hierarchy(cells: Cells, model: Regression, drifting: bool = False) -> Posterior:

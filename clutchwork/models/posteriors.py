@@ -1,40 +1,31 @@
-"""Hierarchical Bayesian models of survival, fledging and abundance, and of what treatments do to them."""
+"""Hierarchical Bayesian models of survival and of fledging."""
 
-import math
 from collections.abc import Callable, Mapping
-from dataclasses import replace
 from functools import partial, reduce
 from statistics import NormalDist
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clutchwork.dataset import StudyData
 from clutchwork.models.cells import Cells, held_cells
-from clutchwork.models.designs import as_cells, observed_intervals, sighting_panel, with_covariates
-from clutchwork.models.fits import ANY_LOSS, FLEDGING, LOSS_BY_CAUSE
+from clutchwork.models.designs import as_cells, cells_by, observed_broods, observed_intervals
+from clutchwork.models.fits import FLEDGING, LOSS_BY_CAUSE
 from clutchwork.models.hierarchy import SITE_EFFECT, Posterior, fit_hierarchy
-from clutchwork.models.likelihoods import competing_losses, poisson_counts
 from clutchwork.models.regression import Regression
-from clutchwork.models.reports import report_convergence, save_report
-from clutchwork.operators.abundance import SERIES_KEY
-from clutchwork.operators.joins import lookup_join
-from clutchwork.operators.visits import filter_stage
-from clutchwork.session import materialize, output_folder, run_together
+from clutchwork.models.reports import model_folder, report_convergence
+from clutchwork.session import materialize, run_together
 from clutchwork.sources.inline import inline_table
 from clutchwork.sources.sinks import write_parquet
 from clutchwork.storage import child
-from clutchwork.study import CHICK, DEFAULT_STUDY, NEST, SITE_YEAR, STAGES, TREATMENTS, Study
+from clutchwork.study import DEFAULT_STUDY, SITE_YEAR, STAGES, Study
 
-ABUNDANCE = Regression(poisson_counts, ("abundance",), ("intercept", *TREATMENTS, "rain", "heat"), {"intercept": 1.0})
-CHICK_LOSS = Regression(competing_losses, ("loss",), FLEDGING.terms)
+Z_95 = NormalDist().inv_cdf(0.975)
 
-DRAWS = 2000
-_Z_95 = NormalDist().inv_cdf(0.975)
-# The pooled detection rate counts for as much as this many nests at each site and year.
-_POOLED_NESTS = 20
-_SUMMARY = "predictor string, kind string, term string, mean double, sd double, lower double, median double, upper double"
+_DRAWS = 2000
+_PARAMETER = "model string, predictor string, kind string, term string"
+_FIGURES = "mean double, sd double, lower double, median double, upper double"
 
 
 def survival_posterior(
@@ -43,14 +34,12 @@ def survival_posterior(
     """The posterior of daily competing risks, with site and year effects for each stage and cause of loss.
 
     Returns the mean, standard deviation, median and 95% credible interval of every parameter, on the scale of
-    log-odds against survival. Joint draws of all but the site effects are saved. Unknown climate counts as usual.
+    log-odds against survival. Draws of all but the site effects are saved. Unknown climate counts as usual.
     """
-    folder = child(output_folder(spark, output_dir, "survival_posterior"), "survival_posterior")
     intervals = observed_intervals(StudyData(spark, data_dir, study), climate=True)
-    cells = materialize(as_cells(intervals, LOSS_BY_CAUSE.terms, ["stage", *SITE_YEAR, "days", "cause"]))
-    parts = {stage: filter_stage(cells, stage).drop("stage") for stage in STAGES}
-    posteriors, sites = _fit_parts(parts, LOSS_BY_CAUSE, Posterior.site_effects)
-    summary = _save_draws(spark, posteriors, folder).union(_summarise_sites(sites))
+    stages = cells_by(intervals, "stage", STAGES, LOSS_BY_CAUSE.terms, [*SITE_YEAR, "days", "cause"])
+    folder = model_folder(spark, output_dir, "survival_posterior")
+    summary = _summarise_fit(spark, stages, LOSS_BY_CAUSE, folder)
     return write_parquet(summary.withColumnsRenamed({"model": "stage", "predictor": "cause"}), child(folder, "summary"))
 
 
@@ -60,173 +49,52 @@ def brood_posterior(
     """The posterior of a zero-one-inflated beta regression of the fledged share, with site and year effects.
 
     Returns the mean, standard deviation, median and 95% credible interval of every parameter of the four
-    components. Joint draws of all but the site effects are saved.
+    components. Draws of all but the site effects are saved.
     """
-    folder = child(output_folder(spark, output_dir, "brood_posterior"), "brood_posterior")
-    broods = StudyData(spark, data_dir, study).brood_table().fillna(0, subset=list(TREATMENTS))
-    cells = as_cells(broods, FLEDGING.terms, [*SITE_YEAR, "proportion"])
-    posteriors, sites = _fit_parts({"broods": cells}, FLEDGING, Posterior.site_effects)
-    summary = _save_draws(spark, posteriors, folder).union(_summarise_sites(sites))
+    cells = as_cells(observed_broods(StudyData(spark, data_dir, study)), FLEDGING.terms, [*SITE_YEAR, "proportion"])
+    folder = model_folder(spark, output_dir, "brood_posterior")
+    summary = _summarise_fit(spark, {"broods": cells}, FLEDGING, folder)
     return write_parquet(summary.drop("model").withColumnRenamed("predictor", "component"), child(folder, "summary"))
 
 
-def abundance_posterior(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
-) -> DataFrame:
-    """The true number of nests per site, year and species, found or not, with a 95% credible interval.
-
-    Log abundance follows Gompertz dynamics: it is drawn back towards the site's own level, which treatments,
-    climate and the year shift. The nests found are a Poisson count thinned by `detection`, which is learned
-    from how often nests are seen again. Joint draws of the parameters are saved.
-    """
-    folder = child(output_folder(spark, output_dir, "abundance_posterior"), "abundance_posterior")
-    data = StudyData(spark, data_dir, study)
-    panel = _with_detection(sighting_panel(data))
-    parts = {
-        species: _count_cells(panel.where(F.col("species") == species), data) for species in study.fledging_days
-    }
-    posteriors, fitted = _fit_parts(parts, ABUNDANCE, Posterior.fitted, drifting=True)
-    _save_draws(spark, posteriors, folder)
-
-    # Missed nests are Poisson around an uncertain mean. Their bounds are those of a matching gamma distribution.
-    detection, log_variance = F.col("detection"), F.col("sd") ** 2
-    expected = F.exp(F.col("mean") + log_variance / 2)
-    missed = expected * (1 - detection)
-    detection_doubt = detection / (1 - detection) / (F.col("nests") + _POOLED_NESTS + 1)
-    spread = (1 / missed + F.exp(log_variance) * (1 + detection_doubt) - 1) / 9
-
-    def bound(z: float) -> Column:
-        quantile = missed * F.greatest(1 - spread + z * F.sqrt(spread), F.lit(0.0)) ** 3
-        return F.col("nests") + (F.floor(quantile) if z < 0 else F.ceil(F.greatest(quantile, missed)))
-
-    estimates = panel.join(fitted.withColumnRenamed("model", "species"), list(SERIES_KEY)).select(
-        *SERIES_KEY,
-        F.col("nests").alias("nests_found"),
-        detection,
-        expected.alias("expected_nests"),
-        (F.col("nests") + missed).alias("abundance"),
-        bound(-_Z_95).alias("lower"),
-        bound(_Z_95).alias("upper"),
-    )
-    return write_parquet(estimates, child(folder, "abundance"))
-
-
-def impact_posterior(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
-) -> DataFrame:
-    """Each treatment's before-after, control-impact effect on survival, fledging and abundance.
-
-    Year effects take up what changes everywhere. Site effects, and the share of years in which a site has each
-    treatment, take up how treated sites differ anyway. What is left to the treatment's flag is its `effect`: on
-    the log-odds of daily survival or of fledging, or on log abundance, positive if it helps. `prob_benefit_all`
-    is the chance that it helps in all four respects, whose models share no parameters.
-    """
-    folder = child(output_folder(spark, output_dir, "impact_posterior"), "impact_posterior")
-    data = StudyData(spark, data_dir, study)
-    shares = {f"usual_{name}": F.avg(F.col(name).eqNullSafe(1).cast("double")) for name in TREATMENTS}
-    usual = data.management.groupBy("site").agg(*(share.alias(name) for name, share in shares.items()))
-
-    def fit(cells: DataFrame, model: Regression, drifting: bool = False) -> Posterior:
-        rows = lookup_join(cells, usual, ["site"], spread_by=None).fillna(0.0, subset=list(shares))
-        with held_cells(rows, by_site=True) as held:
-            return fit_hierarchy(held, replace(model, terms=(*model.terms, *shares)), drifting)
-
-    def fit_survival() -> list[Posterior]:
-        intervals = observed_intervals(data).withColumn("cause", (F.col("cause") > 0).cast("int"))
-        cells = materialize(as_cells(intervals, ANY_LOSS.terms, ["stage", *SITE_YEAR, "days", "cause"]))
-        stages = (filter_stage(cells, stage).drop("stage") for stage in (NEST, CHICK))
-        return run_together(spark, *(partial(fit, stage, ANY_LOSS) for stage in stages))
-
-    def fit_abundance() -> Posterior:
-        both_species = sighting_panel(data).groupBy(*SITE_YEAR)
-        panel = both_species.agg(F.sum("nests").alias("nests"), F.sum("seen_again").alias("seen_again"))
-        return fit(_count_cells(_with_detection(panel), data), ABUNDANCE, drifting=True)
-
-    (nests, broods), fledging, abundance = run_together(
-        spark, fit_survival, lambda: fit(_chick_loss_cells(data), CHICK_LOSS), fit_abundance
-    )
-    posteriors = {"nest_survival": nests, "brood_survival": broods, "fledging": fledging, "abundance": abundance}
-    report_convergence(spark, posteriors, folder)
-    schema = (
-        "treatment string, outcome string, effect double, sd double, lower double, upper double, ratio double, "
-        "prob_benefit double, prob_benefit_all double"
-    )
-    rows = [row for treatment in TREATMENTS for row in _benefits(treatment, posteriors)]
-    return save_report(spark, rows, schema, child(folder, "effects"))
-
-
-def _benefits(treatment: str, posteriors: Mapping[str, Posterior]) -> list[tuple]:
-    rows = []
-    for outcome, posterior in posteriors.items():
-        mean, sd = posterior.coefficient(treatment)
-        effect = -mean if posterior.shared.model.predictors == ("loss",) else mean
-        interval = (effect - _Z_95 * sd, effect + _Z_95 * sd)
-        rows.append((treatment, outcome, effect, sd, *interval, math.exp(effect), NormalDist().cdf(effect / sd)))
-    return [(*row, math.prod(other[-1] for other in rows)) for row in rows]
-
-
-def _chick_loss_cells(data: StudyData) -> DataFrame:
-    """Each counted brood as one trial, split between loss and fledging by its proportion."""
-    counted = data.brood_table().where(F.col("max_chicks") > 0).fillna(0, subset=list(TREATMENTS))
-    halves = counted.withColumn("cause", F.explode(F.lit([0, 1]))).withColumns(
-        {"days": F.lit(1), "weight": F.abs(F.col("cause") - F.col("proportion"))}
-    )
-    return as_cells(halves.where(F.col("weight") > 0), CHICK_LOSS.terms, [*SITE_YEAR, "days", "cause"])
-
-
-def _with_detection(panel: DataFrame) -> DataFrame:
-    """Add `detection`, the chance that a nest is seen at least once before it ends.
-
-    While a nest lasts, being seen and being lost compete. If they do so at steady rates, a new nest is as likely
-    to be found as one just found is to be seen alive again.
-    """
-    panel = materialize(panel)
-    nests, seen_again = F.col("nests"), F.col("seen_again")
-    pooled = panel.agg((F.sum(seen_again) + 1) / (F.sum(nests) + 2)).first()[0] or 0.5
-    return panel.withColumn("detection", (seen_again + pooled * _POOLED_NESTS) / (nests + _POOLED_NESTS))
-
-
-def _count_cells(panel: DataFrame, data: StudyData) -> DataFrame:
-    counts = with_covariates(panel, data, climate=True).withColumns({"count": F.col("nests"), "offset": F.ln("detection")})
-    return as_cells(counts, ABUNDANCE.terms, [*SITE_YEAR, "count", "offset"])
-
-
-def _fit_parts(
+def fit_side_by_side(
+    spark: SparkSession,
     parts: Mapping[str, DataFrame],
     model: Regression,
     describe: Callable[[Posterior, Cells], DataFrame],
     drifting: bool = False,
 ) -> tuple[dict[str, Posterior], DataFrame]:
-    """Fit `model` to each named table of cells, and stack what `describe` makes of each under `model`."""
+    """Fit `model` to each named table of cells. What `describe` makes of each is stacked, named in `model`."""
 
     def fit(name: str) -> tuple[Posterior, DataFrame]:
         with held_cells(parts[name], by_site=True) as cells:
             posterior = fit_hierarchy(cells, model, drifting)
             return posterior, materialize(describe(posterior, cells)).withColumn("model", F.lit(name))
 
-    spark = next(iter(parts.values())).sparkSession
     posteriors, tables = zip(*run_together(spark, *(partial(fit, name) for name in parts)))
     return dict(zip(parts, posteriors)), reduce(DataFrame.union, tables)
 
 
-def _save_draws(spark: SparkSession, posteriors: Mapping[str, Posterior], folder: str) -> DataFrame:
+def save_draws(spark: SparkSession, posteriors: Mapping[str, Posterior], folder: str) -> DataFrame:
     """Save the convergence report and draws of the shared parameters, and return the draws' summary."""
     report_convergence(spark, posteriors, folder)
-    draws = {
-        (model, *name): values
+    draws = [
+        (model, *name, values)
         for seed, (model, posterior) in enumerate(posteriors.items())
-        for name, values in posterior.draw(DRAWS, seed).items()
-    }
-    schema = "model string, predictor string, kind string, term string, draws array<double>"
-    table = inline_table(spark, [(*name, values) for name, values in draws.items()], schema)
+        for name, values in posterior.draw(_DRAWS, seed).items()
+    ]
+    table = inline_table(spark, draws, f"{_PARAMETER}, draws array<double>")
     write_parquet(table.select("*", F.posexplode("draws").alias("draw", "value")).drop("draws"), child(folder, "draws"))
     summary = [
-        (*name, values.mean(), values.std(ddof=1), *np.quantile(values, [0.025, 0.5, 0.975]))
-        for name, values in draws.items()
+        (*name, values.mean(), values.std(ddof=1), *np.quantile(values, [0.025, 0.5, 0.975])) for *name, values in draws
     ]
-    return inline_table(spark, summary, f"model string, {_SUMMARY}")
+    return inline_table(spark, summary, f"{_PARAMETER}, {_FIGURES}")
 
 
-def _summarise_sites(sites: DataFrame) -> DataFrame:
-    mean, margin = F.col("mean"), _Z_95 * F.col("sd")
-    return sites.select("model", "predictor", F.lit(SITE_EFFECT), "site", mean, "sd", mean - margin, mean, mean + margin)
+def _summarise_fit(spark: SparkSession, parts: Mapping[str, DataFrame], model: Regression, folder: str) -> DataFrame:
+    posteriors, sites = fit_side_by_side(spark, parts, model, Posterior.site_effects)
+    mean, margin = F.col("mean"), Z_95 * F.col("sd")
+    of_sites = sites.withColumnRenamed("site", "term").withColumns(
+        {"kind": F.lit(SITE_EFFECT), "lower": mean - margin, "median": mean, "upper": mean + margin}
+    )
+    return save_draws(spark, posteriors, folder).unionByName(of_sites)

@@ -10,9 +10,9 @@ from clutchwork.dataset import StudyData
 from clutchwork.models.cells import Cells, held_cells
 from clutchwork.models.likelihoods import Columns, Derivatives, gamma_poisson
 from clutchwork.models.newton import Optimum, maximise
-from clutchwork.models.reports import report_convergence, save_report
+from clutchwork.models.reports import model_folder, report_convergence, save_report
 from clutchwork.operators.joins import lookup_join
-from clutchwork.session import materialize, output_folder
+from clutchwork.session import materialize
 from clutchwork.sources.sinks import write_parquet
 from clutchwork.storage import child
 from clutchwork.study import DEFAULT_STUDY, Study
@@ -30,7 +30,7 @@ def site_year_effects(
     Given the year factors, each site's factor has a closed form, so only the year factors are searched for.
     Both sets of factors are saved.
     """
-    folder = child(output_folder(spark, output_dir, "site_year_effects"), "site_year_effects")
+    folder = model_folder(spark, output_dir, "site_year_effects")
     observed = materialize(StudyData(spark, data_dir, study).nest_predation())
     crude = dict(observed.groupBy("year").agg(F.sum("predations") / F.sum("exposure_days")).collect())
     years = sorted(year for year, rate in crude.items() if rate > 0)
@@ -59,7 +59,7 @@ def site_shrunk_predation(
 
     The rates are taken to come from one gamma distribution, whose mean and shape are learned from all of them.
     """
-    folder = child(output_folder(spark, output_dir, "site_shrunk_predation"), "site_shrunk_predation")
+    folder = model_folder(spark, output_dir, "site_shrunk_predation")
     observed = materialize(StudyData(spark, data_dir, study).nest_predation())
     predations, days = F.col("predations"), F.col("exposure_days")
     crude = observed.agg(F.sum(predations) / F.sum(days)).first()[0]

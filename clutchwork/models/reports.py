@@ -6,6 +6,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clutchwork.session import output_folder
 from clutchwork.sources.inline import inline_table
 from clutchwork.sources.sinks import write_csv
 from clutchwork.storage import child
@@ -20,6 +21,11 @@ class Search(Protocol):
     converged: bool
 
 
+def model_folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
+    """The folder for everything that one model saves."""
+    return child(output_folder(spark, output_dir, name), name)
+
+
 def save_report(spark: SparkSession, rows: Iterable[Sequence], schema: str, path: str) -> DataFrame:
     """Save a few rows as one CSV file and return them as a table."""
     table = inline_table(spark, rows, schema)

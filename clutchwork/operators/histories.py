@@ -3,10 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clutchwork.functions.fates import in_chick_stage
 from clutchwork.operators.fates import name_outcomes
-from clutchwork.operators.ordered import along_groups, position
+from clutchwork.operators.joins import lookup_join
+from clutchwork.operators.ordered import along_groups, position, running_sum
 from clutchwork.operators.skew import HeavyGroups
-from clutchwork.operators.visits import date_features, tag_technique
+from clutchwork.operators.visits import date_features, filter_stage, tag_technique
+from clutchwork.session import materialize
 from clutchwork.study import CHICK, DEFAULT_STUDY, STAGES, VISIT_ORDER, Study
 
 OUTCOME_COLUMNS = (
@@ -24,31 +27,29 @@ def _stage_ends(stage: str) -> Column:
         F.min(F.when(in_stage, first)).alias("first"),
         F.max(F.when(in_stage, last)).alias("last"),
         F.count_if(in_stage).alias("visits"),
-    ).alias(f"{stage}_ends")
+    )
 
 
-def history_ends(visits: DataFrame) -> DataFrame:
+def history_ends(visits: DataFrame, stage: str | None = None) -> DataFrame:
     """Per nest and stage: the `first` and `last` visit as structs, `visits`, `exposure` and `ever_chick`.
 
     One aggregation with fixed-size state per nest does it all, so a huge nest shrinks before the
     shuffle and the same code serves streams.
     """
+    ends = F.array(*map(_stage_ends, STAGES if stage is None else [stage]))
     return (
-        visits.groupBy("nest")
-        .agg(*(_stage_ends(stage) for stage in STAGES))
-        .select(
-            "nest",
-            (F.col(f"{CHICK}_ends.visits") > 0).alias("ever_chick"),
-            F.inline(F.array(*(f"{stage}_ends" for stage in STAGES))),
-        )
+        (filter_stage(visits, CHICK) if stage == CHICK else visits)
+        .groupBy("nest")
+        .agg(F.max(in_chick_stage()).alias("ever_chick"), ends.alias("ends"))
+        .select("nest", "ever_chick", F.inline("ends"))
         .where(F.col("visits") > 0)
         .withColumn("exposure", F.datediff("last.visit_date", "first.visit_date"))
     )
 
 
-def collapse_histories(visits: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
+def collapse_histories(visits: DataFrame, study: Study = DEFAULT_STUDY, stage: str | None = None) -> DataFrame:
     """One row per nest and stage of the scoped visits: where it began, how long it ran and how it ended."""
-    as_last_visit = history_ends(visits).withColumns(
+    as_last_visit = history_ends(visits, stage).withColumns(
         {
             "is_last": F.lit(True),
             "species": F.col("last.species"),
@@ -77,6 +78,18 @@ def number_visits(visits: DataFrame, heavy_nests: HeavyGroups | None = None) ->
     return along_groups(visits, ["nest"], VISIT_ORDER, {"visit_number": position()}, heavy=heavy_nests)
 
 
+def sort_positions(visits: DataFrame, heavy_nests: HeavyGroups | None = None) -> DataFrame:
+    """Add `visit_number` and `sort_position`, the place among all visits by nest (null last), date and `seq`.
+
+    Only the nests are put in a total order. A visit's place is its number plus the visits to all earlier nests.
+    """
+    sizes = materialize(visits.groupBy("nest").count())
+    earlier = running_sum(F.col("count")).then(lambda through: through - F.col("count"))
+    offsets = materialize(along_groups(sizes, [], [F.isnull("nest"), "nest"], {"_earlier": earlier}).drop("count"))
+    placed = lookup_join(number_visits(visits, heavy_nests), offsets, ["nest"], heavy=heavy_nests)
+    return placed.withColumn("sort_position", F.col("_earlier") + F.col("visit_number")).drop("_earlier")
+
+
 def nest_history(visits: DataFrame, nest: str | None) -> DataFrame:
     """The numbered visits to one nest id, in order. None asks for the visits that lack an id."""
     return number_visits(visits.where(F.col("nest").eqNullSafe(nest))).orderBy("visit_number")

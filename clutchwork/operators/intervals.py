@@ -7,8 +7,8 @@ from clutchwork.functions.fates import in_chick_stage
 from clutchwork.operators.fates import name_outcomes, one_hot_fates
 from clutchwork.operators.ordered import Measure, along_groups, is_final, overall, previous, running_min
 from clutchwork.operators.skew import HeavyGroups
-from clutchwork.operators.visits import date_features, tag_technique
-from clutchwork.study import DEFAULT_STUDY, FATE_MARKS, SITE_YEAR, VISIT_ORDER, Study
+from clutchwork.operators.visits import date_features, filter_stage, project, tag_technique
+from clutchwork.study import CHICK, DEFAULT_STUDY, FATE_MARKS, SITE_YEAR, VISIT_ORDER, Study
 
 INTERVAL_COLUMNS = (
     *("seq", "nest", "stage", "species", "site", "year", "technique", "visit_date", "julian_day"),
@@ -38,26 +38,27 @@ def ever_reached(condition: Column) -> Measure:
 
 
 def measure_intervals(
-    visits: DataFrame, study: Study = DEFAULT_STUDY, heavy_nests: HeavyGroups | None = None
+    visits: DataFrame, study: Study = DEFAULT_STUDY, stage: str | None = None, heavy_nests: HeavyGroups | None = None
 ) -> DataFrame:
-    """Give every scoped visit its exposure and outcome.
+    """Give the scoped visits of one stage, or both, their exposure and outcome.
 
     The clock restarts with each stage, so the days from the last egg visit to the first chick visit
     belong to neither.
     """
-    measures = {
-        "exposure": exposure_days(),
-        "total_exposure": cumulative_exposure(),
-        "is_last": mark_last(),
-        "ever_chick": ever_reached(in_chick_stage()),
-    }
+    measures = {"exposure": exposure_days(), "total_exposure": cumulative_exposure(), "is_last": mark_last()}
+    # The nest stage needs the chick visits, which prove a hatch; the chick stage needs only its own.
+    if stage == CHICK:
+        visits = filter_stage(visits, CHICK).withColumn("ever_chick", F.lit(True))
+    else:
+        measures["ever_chick"] = ever_reached(in_chick_stage())
     return (
         along_groups(visits, ["nest"], VISIT_ORDER, measures, restart=["stage"], heavy=heavy_nests)
+        .transform(filter_stage, stage)
         .transform(name_outcomes, study.fledging_days)
         # Deriving these columns again is cheaper than carrying them through the shuffle.
         .transform(date_features)
         .transform(tag_technique, study.technique_prefixes, study.default_technique)
-        .select(*INTERVAL_COLUMNS)
+        .transform(project, INTERVAL_COLUMNS)
     )
 
 

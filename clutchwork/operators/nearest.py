@@ -10,7 +10,9 @@ from clutchwork.session import materialize
 _GRID_BITS = 31
 
 
-def nearest_neighbours(points: DataFrame, candidates: DataFrame, within: str, name: str, fan_out: int = 32) -> DataFrame:
+def nearest_neighbours(
+    points: DataFrame, candidates: DataFrame, within: str, name: str, fan_out: int = 32
+) -> DataFrame:
     """For each point, the `neighbour` among the candidates of the same `within` value, and its `distance`.
 
     Both tables have the columns `within`, `name`, `x` and `y`. Points without any candidate are left out.
@@ -55,11 +57,12 @@ def _line_up(candidates: DataFrame, within: str, name: str) -> DataFrame:
     def interleave(code: Column, bit: Column) -> Column:
         return code * 4 + F.bit_get("cell_x", bit) * 2 + F.bit_get("cell_y", bit)
 
+    highest_bit_first = F.sequence(F.lit(_GRID_BITS - 1), F.lit(0))
     spots = materialize(
         candidates.groupBy(within, "x", "y")
         .agg(F.min(name).alias("neighbour"))
         .withColumns({"cell_x": cell("x"), "cell_y": cell("y")})
-        .withColumn("curve", F.aggregate(F.sequence(F.lit(_GRID_BITS - 1), F.lit(0)), F.lit(0).cast("long"), interleave))
+        .withColumn("curve", F.aggregate(highest_bit_first, F.lit(0).cast("long"), interleave))
     )
     return materialize(along_groups(spots, [within], ["curve", "x", "y"], {"rank": position()}))
 
@@ -67,6 +70,7 @@ def _line_up(candidates: DataFrame, within: str, name: str) -> DataFrame:
 def _boxes(lined_up: DataFrame, within: str, capacity: int) -> DataFrame:
     """The bounds of each run of `capacity` candidates, and `one` of those candidates."""
     return lined_up.groupBy(within, F.floor((F.col("rank") - 1) / capacity).alias("box")).agg(
-        *(bound(axis).alias(f"{end}_{axis}") for axis in ("x", "y") for end, bound in (("low", F.min), ("high", F.max))),
+        *(F.min(axis).alias(f"low_{axis}") for axis in ("x", "y")),
+        *(F.max(axis).alias(f"high_{axis}") for axis in ("x", "y")),
         F.min(F.struct("neighbour", "x", "y")).alias("one"),
     )

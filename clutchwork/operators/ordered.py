@@ -161,9 +161,10 @@ def _measure_within(
     measures: Mapping[str, Measure],
 ) -> DataFrame:
     windows = _windows(key, restart, order)
-    # Whole-group measures go first: their shuffle by the key alone also serves the windows that restart.
-    names = sorted(measures, key=lambda name: measures[name].ordered)
-    return rows.select("*", *(measures[name].within(windows).alias(f"_within_{name}") for name in names))
+    if key and restart and len({measure.ordered for measure in measures.values()}) > 1:
+        # Arranged like this, one shuffle and one sort serve both the whole-group and the restarting windows.
+        rows = rows.repartition(*key).sortWithinPartitions(*key, *restart, *order)
+    return rows.withColumns({f"_within_{name}": measure.within(windows) for name, measure in measures.items()})
 
 
 def _carry_across(

@@ -7,17 +7,27 @@ grows. What is found here only decides how work is spread over tasks; it never c
 import math
 from collections.abc import Sequence
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Session setting: groups of up to this many rows are never split.
 MIN_HEAVY_ROWS = "spark.clutchwork.minHeavyGroupRows"
-_DEFAULT_MIN_HEAVY_ROWS = 50_000
+_DEFAULT_MIN_HEAVY_ROWS = 20_000
 
+_FEWEST_BYTES_PER_ROW = 4
 _PROBES_PER_HEAVY_GROUP = 40
-_PIECES_PER_HEAVY_GROUP = 4
+# Pieces are hashed to tasks, which evens out only if each task gets several.
+_PIECES_PER_HEAVY_GROUP = 8
+# These bound what is fetched and broadcast about heavy groups, whatever the size of the data.
 _MAX_TASKS = 8192
+_MAX_PIECES = 65_536
+
+
+class _Split(NamedTuple):
+    pieces: dict[int, int]
+    rows_per_piece: float
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -38,38 +48,32 @@ class HeavyGroups:
         self._key = list(key)
 
     def __bool__(self) -> bool:
-        return bool(self._pieces)
+        return bool(self._split.pieces)
 
     @property
     def rows_per_piece(self) -> float:
         """How many rows a piece of a heavy group should hold."""
-        return self._probe[1] / _PIECES_PER_HEAVY_GROUP
+        return self._split.rows_per_piece
 
     def contains_row(self) -> Column:
         """Whether the row belongs to a heavy group."""
-        return self._group_id().isin(*self._pieces)
+        return self._group_id().isin(*self._split.pieces)
 
     def pieces_of_row(self) -> Column:
         """Into how many pieces the row's group should be split; 1 for a light group."""
-        pieces = F.map_from_arrays(F.lit(list(self._pieces)), F.lit(list(self._pieces.values())))
-        return F.when(self.contains_row(), pieces[self._group_id()]).otherwise(1)
+        groups, pieces = (F.lit(list(side)) for side in zip(*self._split.pieces.items()))
+        return F.when(self.contains_row(), F.map_from_arrays(groups, pieces)[self._group_id()]).otherwise(1)
 
     def _group_id(self) -> Column:
         # Should two keys share a hash, a light group is split needlessly and nothing else happens.
         return F.xxhash64(F.lit(0), *self._key)
 
     @cached_property
-    def _pieces(self) -> dict[int, int]:
-        sizes, limit = self._probe
-        return {group: math.ceil(size / self.rows_per_piece) for group, size in sizes.items() if size > limit}
-
-    @cached_property
-    def _probe(self) -> tuple[dict[int, float], float]:
-        """Estimated rows of the largest groups, and the size above which a group is heavy."""
+    def _split(self) -> _Split:
         spark = self._rows.sparkSession
         floor = int(spark.conf.get(MIN_HEAVY_ROWS, str(_DEFAULT_MIN_HEAVY_ROWS)))
-        if estimated_bytes(self._rows) < 4 * floor:
-            return {}, floor
+        if estimated_bytes(self._rows) < floor * _FEWEST_BYTES_PER_ROW:
+            return _Split({}, floor)
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
         tasks = min(max(partitions, spark.sparkContext.defaultParallelism), _MAX_TASKS)
         share = min(1.0, _PROBES_PER_HEAVY_GROUP / floor)
@@ -85,4 +89,6 @@ class HeavyGroups:
         )
         sizes = {group: probes / share for group, probes in largest}
         total = sizes.pop(None, 0)
-        return sizes, max(floor, total / (2 * tasks))
+        limit = max(floor, total / (2 * tasks))
+        piece = max(limit / _PIECES_PER_HEAVY_GROUP, total / _MAX_PIECES)
+        return _Split({group: math.ceil(size / piece) for group, size in sizes.items() if size > limit}, piece)

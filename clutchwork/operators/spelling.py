@@ -12,10 +12,9 @@ def _patterns(names: DataFrame, column: str, others: DataFrame) -> DataFrame:
     """One row per name and `pattern`: the folded name itself, or with one gap in place of or beside a letter.
 
     Two names share a pattern exactly when at most one insertion, deletion or replacement lies between
-    them. Names whose length rules out all `others` are skipped, so stray long texts cost nothing.
+    them. Names too long to be near any of the `others` need no patterns, so stray long texts cost nothing.
     """
-    lengths = others.select(F.length(_folded(column)).alias("length")).distinct()
-    near_lengths = lengths.select(F.explode(F.sequence(F.col("length") - 1, F.col("length") + 1)).alias("length"))
+    longest = others.agg(F.max(F.length(_folded(column)))).first()[0] or 0
     # Even slots lie between letters and odd slots on them; slot -1 stands for no gap.
     slot, folded = F.col("slot"), F.col("folded")
     before = F.left(folded, F.floor(slot / 2).cast("int"))
@@ -26,7 +25,7 @@ def _patterns(names: DataFrame, column: str, others: DataFrame) -> DataFrame:
     return (
         names.select(column, _folded(column).alias("folded"))
         .withColumn("length", F.length(folded))
-        .join(near_lengths, "length", "left_semi")
+        .where(F.col("length") <= longest + 1)
         .withColumn("slot", F.explode(F.sequence(F.lit(-1), 2 * F.col("length"))))
         .select(column, F.unhex(F.sha2(pattern, 256)).alias("pattern"), (slot >= 0).cast("int").alias("distance"))
     )

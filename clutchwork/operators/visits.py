@@ -52,9 +52,9 @@ def filter_sites(
     return lookup_join(visits, filter_not_null(sites.select("site"), "site"), ["site"], "left_semi", heavy=heavy)
 
 
-def filter_stage(rows: DataFrame, stage: str) -> DataFrame:
-    """Keep the rows of one life stage."""
-    return rows.where(F.col("stage") == stage)
+def filter_stage(rows: DataFrame, stage: str | None) -> DataFrame:
+    """Keep the rows of one life stage; None keeps both."""
+    return rows if stage is None else rows.where(F.col("stage") == stage)
 
 
 def filter_not_null(rows: DataFrame, column: str, blank_is_missing: bool = False) -> DataFrame:

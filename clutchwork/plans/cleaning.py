@@ -32,7 +32,9 @@ def clean_nest_exposure(
     nest_exposure(spark, data_dir, folder, study)
     saved = reload_exposure(spark, folder, "nest_exposure")
     cleaned, _ = run_together(
-        spark, lambda: _save_cleaned(data, saved, folder, "clean_nest_exposure"), lambda: write_audit_reports(saved, folder)
+        spark,
+        lambda: _save_cleaned(data, saved, folder, "clean_nest_exposure"),
+        lambda: write_audit_reports(saved, folder),
     )
     return cleaned
 

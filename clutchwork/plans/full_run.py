@@ -109,5 +109,5 @@ def _describe(spark: SparkSession, path: str, cleaned: bool) -> tuple:
 
 def _fingerprint(data: StudyData) -> str:
     """Changes whenever an input file or a study setting does."""
-    stamps = [storage.file_stamps(data.spark, locate_table(data.spark, data.data_dir, name)) for name in _INPUTS]
-    return hashlib.sha256(json.dumps([stamps, dataclasses.asdict(data.study)]).encode()).hexdigest()
+    stamp = storage.files_stamp(data.spark, [locate_table(data.spark, data.data_dir, name) for name in _INPUTS])
+    return hashlib.sha256(json.dumps([stamp, dataclasses.asdict(data.study)]).encode()).hexdigest()

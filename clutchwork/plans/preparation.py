@@ -5,13 +5,11 @@ from pyspark.sql import functions as F
 
 from clutchwork.dataset import StudyData
 from clutchwork.operators.distributions import even_bins, tally
-from clutchwork.operators.histories import nest_history, number_visits
-from clutchwork.operators.ordered import along_groups, position
-from clutchwork.operators.skew import HeavyGroups
+from clutchwork.operators.histories import nest_history, sort_positions
 from clutchwork.session import output_folder
 from clutchwork.sources.sinks import write_csv
 from clutchwork.storage import child
-from clutchwork.study import CHICK, DEFAULT_STUDY, NEST, VISIT_ORDER, Study
+from clutchwork.study import CHICK, DEFAULT_STUDY, NEST, Study
 
 _BIN_WIDTHS = {"auto": None, "weekly": 7}
 
@@ -43,14 +41,7 @@ def visit_history(
     visits = data.visits().select(*columns)
     if nest is not None:
         return nest_history(visits, nest)
-    placed = along_groups(
-        number_visits(visits, data.heavy_nests),
-        [],
-        [F.isnull("nest"), "nest", *VISIT_ORDER],
-        {"sort_position": position()},
-        heavy=HeavyGroups(data.log, []),
-    )
-    return placed.select(*columns, "sort_position", "visit_number")
+    return sort_positions(visits, data.heavy_nests).select(*columns, "sort_position", "visit_number")
 
 
 def nest_exposure(

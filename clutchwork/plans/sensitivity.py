@@ -12,7 +12,6 @@ from clutchwork.operators.broods import fledged_broods
 from clutchwork.operators.changes import differences
 from clutchwork.operators.histories import history_ends
 from clutchwork.operators.joins import match
-from clutchwork.operators.visits import filter_stage
 from clutchwork.sources.inline import inline_table
 from clutchwork.study import CHICK, DEFAULT_STUDY, FLEDGED, LOSS_STATUSES, NEST, SUCCESS, UNKNOWN, VISIT_ORDER, Study
 
@@ -85,7 +84,7 @@ def fledge_threshold_sweep(
     thresholds = list(thresholds)
     status = F.col("last.status")
     endings = (
-        history_ends(filter_stage(StudyData(spark, data_dir, study).visits(), CHICK))
+        history_ends(StudyData(spark, data_dir, study).visits(), CHICK)
         .groupBy(
             F.col("last.species").alias("species"),
             "exposure",

@@ -1,6 +1,8 @@
 -- uses: stage_outcomes
 WITH lost AS (
-    SELECT *, coalesce(last_date - lag(last_date) OVER (PARTITION BY site, outcome ORDER BY last_date) > 3, true) AS opens
+    SELECT
+        *,
+        coalesce(last_date - lag(last_date) OVER (PARTITION BY site, outcome ORDER BY last_date) > 3, true) AS opens
     FROM stage_outcomes
     WHERE failed
 ),

@@ -3,7 +3,9 @@ WITH intervals AS (
     SELECT * FROM clean_staged_exposure WHERE exposure > 0
 ),
 predictors AS (
-    UNPIVOT (SELECT seq, stage, julian_day::DOUBLE AS julian_day, ppt, tmin, tmean, tmax, dew, vpdmin, vpdmax FROM intervals)
+    UNPIVOT (
+        SELECT seq, stage, julian_day::DOUBLE AS julian_day, ppt, tmin, tmean, tmax, dew, vpdmin, vpdmax FROM intervals
+    )
     ON COLUMNS(* EXCLUDE (seq, stage)) INTO NAME predictor VALUE x
 ),
 standardised AS (

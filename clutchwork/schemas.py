@@ -64,7 +64,6 @@ BROODS = _schema(
     year=_INT,
     **_FLAGS,
 )
-FATE_AUDIT = _schema(nest=_TEXT, last_fate=_LONG, prev_fate_sum=_LONG)
 
 INPUT_TABLES = {
     "nest_visits": VISIT_LOG,

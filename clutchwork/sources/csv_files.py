@@ -35,10 +35,7 @@ def scan_raw_csv(
         multi_line: Whether quoted text may hold line breaks. Without them, a huge file is read in parallel.
     """
     raw = spark.read.options(**_READING, multiLine=multi_line).csv(str(path))
-    headers: dict[str, str] = {}
-    for header in raw.columns:
-        plain = ("" if header[:1].isalpha() else "X") + re.sub(r"[^\w.]", ".", header)
-        headers.setdefault(rename.get(plain, plain.lower().replace(".", "_")), header)
+    headers = _headers_by_name(raw.columns, rename)
     if schema is None:
         texts = [StructField(name, StringType()) for name in headers if name != "seq"]
         schema = StructType([StructField("seq", LongType()), *texts])
@@ -56,6 +53,11 @@ def scan_raw_csv(
     return _number_in_file_order(raw, columns, "seq", per_file=False).select(*schema.names)
 
 
+def raw_csv_columns(spark: SparkSession, path: str) -> set[str]:
+    """The columns that `scan_raw_csv` can fill from these files, going by their header alone."""
+    return {"seq", *_headers_by_name(spark.read.options(**_READING).csv(str(path)).columns, EXPORT_HEADERS)}
+
+
 def scan_typed_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Reload a saved table with its dates and numbers typed and its text tidied.
 
@@ -85,6 +87,14 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.select(file_name.alias("file_name"), F.col("line_no").cast("int"), "line_text")
 
 
+def _headers_by_name(headers: Sequence[str], rename: Mapping[str, str]) -> dict[str, str]:
+    found: dict[str, str] = {}
+    for header in headers:
+        plain = ("" if header[:1].isalpha() else "X") + re.sub(r"[^\w.]", ".", header)
+        found.setdefault(rename.get(plain, plain.lower().replace(".", "_")), header)
+    return found
+
+
 def _named(header: str) -> Column:
     return F.col("`" + header.replace("`", "``") + "`")
 

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from clutchwork import schemas, storage
-from clutchwork.sources.csv_files import scan_lines, scan_raw_csv
+from clutchwork.sources.csv_files import raw_csv_columns, scan_lines, scan_raw_csv
 
 # No study table depends on these, so an input may lack them.
 _OPTIONAL_COLUMNS = {"notes"}
@@ -53,7 +53,7 @@ def check_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> None
 def _column_problems(spark: SparkSession, folder: str, name: str) -> Iterable[str]:
     path = locate_table(spark, folder, name)
     typed = path.endswith(".parquet")
-    found = dict((spark.read.parquet(path) if typed else scan_raw_csv(spark, path)).dtypes)
+    found = dict(spark.read.parquet(path).dtypes) if typed else dict.fromkeys(raw_csv_columns(spark, path))
     for field in schemas.INPUT_TABLES[name]:
         declared = field.dataType.simpleString()
         if field.name not in found:

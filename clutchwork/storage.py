@@ -1,16 +1,9 @@
 """Small file operations on whatever file system the cluster is set up for."""
 
-from typing import NamedTuple
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
-
-
-class FileStamp(NamedTuple):
-    """What tells one state of a file from another without reading it."""
-
-    path: str
-    size: int
-    modified: int
+from pyspark.sql import functions as F
 
 
 def child(folder: str, *names: str) -> str:
@@ -40,17 +33,16 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    # Fetched as one text, since asking for each of many files in turn takes minutes.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
 
-def file_stamps(spark: SparkSession, path: str) -> list[FileStamp]:
-    """The stamp of every file at or below `path`."""
-    system, location = _locate(spark, path)
-    files, stamps = system.listFiles(location, True), []
-    while files.hasNext():
-        status = files.next()
-        stamps.append(FileStamp(status.getPath().toString(), status.getLen(), status.getModificationTime()))
-    return sorted(stamps)
+def files_stamp(spark: SparkSession, paths: Sequence[str]) -> int | None:
+    """A number that changes when a file at or below `paths` is added, removed or rewritten. No content is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:

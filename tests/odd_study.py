@@ -16,6 +16,7 @@ ODD_DATES = [
     *("2021-06-041", "2021-06-4x", "2021-06-04-05", "２０２１-06-04", "2020-02-29", "2009-12-31", "2010-01-01", "2031-5-5"),
 ]
 ODD_STATUSES = [None, "", " ", "Active", "Hatched", "FLEDGED", "Failed-Predation ", "Failed-Other", "Fledged"]
+ODD_MARKS = [None, 2, -1, 2**31 - 1]
 COUNTS = [None, None, 0, 0, 1, 2, 3, 4, -2]
 YEARS = range(2019, 2027)
 
@@ -54,11 +55,13 @@ def _history(random: Random, number: int) -> list[dict]:
     if random.random() < 0.5:
         statuses += [(random.choice(fates), before_hatching)]
     else:
-        statuses += [("Hatched", "Live Chicks")] * random.randint(0, 5) + [(None, random.choice(fates + ["Fledged"] * 6))]
+        statuses += [("Hatched", "Live Chicks")] * random.randint(0, 5)
+        statuses += [(None, random.choice(fates + ["Fledged"] * 6))]
     visits = []
     for nest_status, chick_status in statuses:
         date += datetime.timedelta(random.choice([0, 1, 3, 6, 7, 7, 7]))
-        spelling = random.choice([f"{date}", f"{date} 07:45", f"{date:%Y/%m/%d}", f"{date.year}-{date.month}-{date.day}T9"])
+        unpadded = f"{date.year}-{date.month}-{date.day}T9"
+        spelling = random.choice([f"{date}", f"{date} 07:45", f"{date:%Y/%m/%d}", unpadded])
         visits.append(
             {
                 "nest": nest,
@@ -90,7 +93,8 @@ def _log(random: Random) -> list[dict]:
 
 def _treatments(random: Random, site: str, year: int) -> dict:
     flags = {name: int(year >= Random(site + name).choice([2019, 2021, 2022, 2023, 9999, 9999])) for name in TREATMENTS}
-    return {"site": site, "year": year, **{name: _sometimes(random, on, [None, 0, 2], 0.1) for name, on in flags.items()}}
+    entered = {name: _sometimes(random, on, [None, 0, 2], 0.1) for name, on in flags.items()}
+    return {"site": site, "year": year, **entered}
 
 
 def _climate(random: Random, site: str, year: int) -> dict:
@@ -119,17 +123,21 @@ def _changes(random: Random, log: list[dict]) -> list[dict]:
 
 def _revisions(random: Random) -> list[dict]:
     keys = [(random.choice(LISTED_SITES), random.choice(YEARS[-3:])) for _ in range(30)]
-    revisions = [{"revision_id": at, "released_at": _moment(random), **_climate(random, *key)} for at, key in enumerate(keys)]
+    revisions = [
+        {"revision_id": at, "released_at": _moment(random), **_climate(random, *key)} for at, key in enumerate(keys)
+    ]
     return revisions + revisions[:4]
 
 
 def _export_lines(random: Random, log: list[dict]) -> list[tuple]:
     usual = ["nest", "species", "site", "visit_date", "nest_status", "chick_status", "n_15day", "n_fledge_age"]
     headers = "Nest,Species,Site,Visit Date,Nest Status,Chick Status,# 15 Day,LT 21+ / PP 28+"
+    reversed_headers = '"LT(21) , PP(28)",> 15-Day,"Chick.Status",Nest-Status,Visit/Date,Site,Species,"Nest"'
+    under_repeated_headers = ["species", "nest", "site", "site", "visit_date", "n_15day"]
     files = {
         "a large+1 100%.csv": (headers, usual, 400),
-        "B.csv": ('"LT(21) , PP(28)",> 15-Day,"Chick.Status",Nest-Status,Visit/Date,Site,Species,"Nest"', usual[::-1], 90),
-        "é.csv": ("nest,Nest,Site,Nest,Visit Date,X..15.Day", ["species", "nest", "site", "site", "visit_date", "n_15day"], 60),
+        "B.csv": (reversed_headers, usual[::-1], 90),
+        "é.csv": ("nest,Nest,Site,Nest,Visit Date,X..15.Day", under_repeated_headers, 60),
         "one_column.csv": ("Nest", ["nest"], 20),
         "broken_header.csv": ('"Nest,Species', usual[:2], 10),
         "no_header.csv": (None, usual, 10),
@@ -166,7 +174,7 @@ def _archive(random: Random) -> list[dict]:
                 {
                     **_treatments(random, str(site), date.year),
                     **_climate(random, site, _sometimes(random, date.year, [None, 2012])),
-                    **{mark: _sometimes(random, int(mark == fate), [None, 2, -1, 2**31 - 1], 0.01) for mark in FATE_MARKS},
+                    **{mark: _sometimes(random, int(mark == fate), ODD_MARKS, 0.01) for mark in FATE_MARKS},
                     "seq": len(rows),
                     "stage": _sometimes(random, ["nest", "chick"][number % 2], ["Nest", " nest"], 0.02),
                     "nest": nest,

@@ -18,7 +18,8 @@ from clutchwork.schemas import INPUT_TABLES
 def input_table(name: str, rows: Iterable[Mapping | Sequence]) -> pa.Table:
     """An input table from dicts or tuples; columns that a row leaves out are null."""
     schema = to_arrow_schema(INPUT_TABLES[name])
-    return pa.Table.from_pylist([row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows], schema)
+    records = [row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, schema)
 
 
 def write_study(folder: Path, **tables: Iterable[Mapping | Sequence]) -> str:

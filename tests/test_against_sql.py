@@ -1,6 +1,7 @@
 """Every job that has a plain SQL statement returns the same columns, types and rows as that statement."""
 
 from concurrent.futures import ThreadPoolExecutor
+from operator import itemgetter
 
 import pytest
 
@@ -25,8 +26,8 @@ def results(request):
     pool = ThreadPoolExecutor(5)
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     yield {
-        (case["name"], case["setup"]): pool.submit(run, case["name"], *map(request.getfixturevalue, SETUPS[case["setup"]]))
-        for case in cases
+        (name, setup): pool.submit(run, name, *map(request.getfixturevalue, SETUPS[setup]))
+        for name, setup in map(itemgetter("name", "setup"), cases)
     }
     pool.shutdown(cancel_futures=True)
 
@@ -39,3 +40,17 @@ def test_job_agrees_with_its_sql(request, results, name, setup):
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(actual, expected)
+
+
+@pytest.mark.parametrize("name", [name for name in jobs() if name not in statements()])
+@pytest.mark.parametrize("setup", ["empty"])
+def test_job_without_sql_returns_only_its_fixed_rows_for_no_data(results, name, setup):
+    fixed_rows = {
+        "brood_inflated_beta_fit": 22,
+        "abundance_dynamics_fit": 12,
+        "survival_posterior": 110,
+        "brood_posterior": 28,
+        "impact_posterior": 16,
+        "saved_treatment_lines": 1,
+    }
+    assert results[name, setup].result().num_rows == fixed_rows.get(name, 0)

@@ -1,5 +1,7 @@
 """Merging corrections gives what a rebuild gives, also in several feeds, twice, or after a stop."""
 
+from operator import itemgetter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,7 +45,7 @@ def both_sides(old, new, names):
 
 
 def revised_climate(data_dir):
-    revisions = sorted(read_input(data_dir, "climate_revisions"), key=lambda row: (row["released_at"], row["revision_id"]))
+    revisions = sorted(read_input(data_dir, "climate_revisions"), key=itemgetter("released_at", "revision_id"))
     latest = {(row["site"], row["year"]): row for row in read_input(data_dir, "site_climate") + revisions}
     return input_table("site_climate", latest.values())
 
@@ -59,7 +61,8 @@ def test_refresh_reports_the_differences_and_leaves_a_full_rebuild(request, sess
         if old != new
     ]
     assert_same_rows(report, expected)
-    assert_same_rows(StudyStore(spark, tmp_path).exposure.read(), sql_result("staged_exposure", data_dir, nest_visits=log))
+    rebuilt = sql_result("staged_exposure", data_dir, nest_visits=log)
+    assert_same_rows(StudyStore(spark, tmp_path).exposure.read(), rebuilt)
 
 
 def test_jobs_share_a_store_across_feeds_stops_and_reruns(spark, odd_dir, tmp_path, monkeypatch):
@@ -118,7 +121,7 @@ def test_keyed_table_follows_commits_through_compaction(spark, tmp_path):
         states.append({key: value for key, value in (states[-1] | commit).items() if value is not None})
     table.commit(batches[0], version=2)
     for version, state in enumerate(states[1:]):
-        assert sorted(table.read(version).collect(), key=lambda row: row.value) == sorted(state.items(), key=lambda x: x[1])
+        assert_same_rows(table.read(version), [{"key": key, "value": value} for key, value in state.items()])
     assert len(list(tmp_path.glob("*-snapshot"))) == 2
 
 

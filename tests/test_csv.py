@@ -27,7 +27,8 @@ AWKWARD_PIECES = [*' \t\n\r",\\#\'aé🐣\x00\x1f\ufeff', "NA"]
 def test_text_survives_a_round_trip_but_for_tidying(spark, tmp_path):
     path = tmp_path / "table"
     texts = [None, *("".join(pieces) for length in range(4) for pieces in product(AWKWARD_PIECES, repeat=length))]
-    table = inline_table(spark, [(text, at, text) for at, text in enumerate(texts)], "first string, at int, last string")
+    rows = [(text, at, text) for at, text in enumerate(texts)]
+    table = inline_table(spark, rows, "first string, at int, last string")
     write_csv(table, path)
     trimmed = [(text or "").strip(" \t") for text in texts]
     tidy = [None if text in ("", "NA") else text for text in trimmed]
@@ -118,6 +119,11 @@ def split_by_hand(line):
     return None if state == "quoted" else fields
 
 
+def plain_by_hand(header):
+    dotted = "".join(character if character.isalnum() or character == "_" else "." for character in header)
+    return dotted if header[:1].isalpha() else "X" + dotted
+
+
 def parse_by_hand(header, line):
     names, fields = (None if header is None else split_by_hand(header)), split_by_hand(line)
     nothing = dict.fromkeys(EXPORT_HEADERS.values())
@@ -125,7 +131,7 @@ def parse_by_hand(header, line):
         return nothing | {"problem": "bad_quote"}
     if names is None or len(names) != len(fields):
         return nothing | {"problem": "field_count"}
-    plain = ["X" * (not name[:1].isalpha()) + "".join(c if c.isalnum() or c == "_" else "." for c in name) for name in names]
+    plain = [plain_by_hand(name) for name in names]
     found = {column: fields[plain.index(name)] for name, column in EXPORT_HEADERS.items() if name in plain}
     values = nothing | {column: text for column, text in found.items() if text != "NA"}
     for count in ("n_15day", "n_fledge_age"):
@@ -153,12 +159,15 @@ def exposure_by_hand(data_dir):
         yield {"file_name": line["file_name"], "line_no": line["line_no"], **row}
 
 
-@pytest.mark.parametrize("session, data", [("spark", "sample_dir"), ("crowded_spark", "odd_dir"), ("spark", "empty_dir")])
+@pytest.mark.parametrize(
+    "session, data", [("spark", "sample_dir"), ("crowded_spark", "odd_dir"), ("spark", "empty_dir")]
+)
 def test_exports_give_the_visits_and_exposure_worked_out_by_hand(request, session, data, tmp_path):
     spark, data_dir = request.getfixturevalue(session), request.getfixturevalue(data)
     lines, exposure = ingest_by_hand(data_dir), list(exposure_by_hand(data_dir))
     assert_same_rows(exposure_from_exports(spark, data_dir, tmp_path), exposure)
-    assert len(read_csv(tmp_path / "export_nest_exposure") + read_csv(tmp_path / "export_chick_exposure")) == len(exposure)
+    saved = read_csv(tmp_path / "export_nest_exposure") + read_csv(tmp_path / "export_chick_exposure")
+    assert len(saved) == len(exposure)
     assert_same_rows(visit_export_ingest(spark, data_dir, tmp_path), lines)
     written = read_input(data_dir, "visit_export_lines")
     quarantine = pq.read_table(tmp_path / "export_quarantine").drop_columns("problem").to_pylist()

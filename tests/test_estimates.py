@@ -33,7 +33,16 @@ def grouped(rows, *key):
 
 @pytest.mark.parametrize(
     "size, span, width",
-    [(1, 0, "1"), (16, 7, "1"), (16, 8, "2"), (16, 14, "2"), (16, 35, "5"), (16, 36, "10"), (17, 1, "0.2"), (512, 1, "0.1")],
+    [
+        (1, 0, "1"),
+        (16, 7, "1"),
+        (16, 8, "2"),
+        (16, 14, "2"),
+        (16, 35, "5"),
+        (16, 36, "10"),
+        (17, 1, "0.2"),
+        (512, 1, "0.1"),
+    ],
 )
 def test_automatic_bin_widths_switch_exactly_at_their_limits(size, span, width):
     assert automatic_width(Tally(None, size, 3.0, 3.0 + span)) == Fraction(width)
@@ -89,7 +98,8 @@ def test_nearest_neighbours_equal_comparing_all_pairs(crowded_spark):
         ]
 
     points, candidates = scatter("p", 200, "abc"), scatter("c", 300, "aaab")
-    tables = (inline_table(crowded_spark, rows, "kind string, id string, x double, y double") for rows in (points, candidates))
+    schema = "kind string, id string, x double, y double"
+    tables = (inline_table(crowded_spark, rows, schema) for rows in (points, candidates))
     found = {row.id: row for row in nearest_neighbours(*tables, "kind", "id", fan_out=6).collect()}
     for kind, name, *place in points:
         distances = {other: math.dist(place, there) for its_kind, other, *there in candidates if its_kind == kind}
@@ -202,7 +212,9 @@ def test_no_daily_survival_on_a_fine_grid_is_likelier_than_the_fitted_one(spark,
     for stage, site, intervals, losses, survival in fits:
         rows = groups[stage, site]
         tried = np.array([survival, survival - 1e-6, survival + 1e-6, *np.linspace(0.5, 0.9999, 500)])
-        fit = sum(np.log1p(-(tried ** row["exposure"])) if row["failed"] else row["exposure"] * np.log(tried) for row in rows)
+        fit = sum(
+            np.log1p(-(tried ** row["exposure"])) if row["failed"] else row["exposure"] * np.log(tried) for row in rows
+        )
         assert (intervals, losses, fit.argmax()) == (len(rows), sum(row["failed"] for row in rows), 0)
 
 
@@ -215,7 +227,8 @@ def test_daily_survival_is_exactly_one_or_zero_at_the_extremes(spark, tmp_path):
 
 
 def test_climate_components_equal_a_singular_value_decomposition(spark, odd_dir, tmp_path):
-    rows = [row | {"dew": 0.1, "tmin": row["tmin"] and row["tmin"] + 1e6} for row in read_input(odd_dir, "site_climate")]
+    original = read_input(odd_dir, "site_climate")
+    rows = [row | {"dew": 0.1, "tmin": row["tmin"] and row["tmin"] + 1e6} for row in original]
     climate = pd.DataFrame(rows).set_index(["site", "year"])[list(CLIMATE)]
     varying = climate[np.isfinite(climate).all(axis=1)].drop(columns="dew")
     standardised = (varying - varying.mean()) / varying.std()
@@ -225,4 +238,5 @@ def test_climate_components_equal_a_singular_value_decomposition(spark, odd_dir,
     scores = climate_components(spark, write_study(tmp_path, site_climate=rows), tmp_path)
     assert_same_rows(scores, expected.to_dict("records"), tolerance=1e-7)
     saved = read_csv(tmp_path / "climate_loadings")
-    assert len(saved) == 14 and float(saved[0]["variance_share"]) == pytest.approx(lengths[0] ** 2 / (lengths @ lengths))
+    assert len(saved) == 14
+    assert float(saved[0]["variance_share"]) == pytest.approx(lengths[0] ** 2 / (lengths @ lengths))

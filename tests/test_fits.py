@@ -122,8 +122,10 @@ def test_site_and_year_factors_reproduce_both_margins(spark, sample_dir, tmp_pat
     fitted = site_year_effects(spark, sample_dir, tmp_path).toPandas()
     assert_margins_match(fitted)
     sites = pd.read_parquet(tmp_path / "site_year_effects" / "site_factors").set_index("site").site_factor
-    years = {int(row["year"]): float(row["year_factor"]) for row in read_csv(tmp_path / "site_year_effects/year_factors")}
-    assert list(fitted.expected) == pytest.approx(list(fitted.exposure_days * fitted.site.map(sites) * fitted.year.map(years)))
+    saved_years = read_csv(tmp_path / "site_year_effects" / "year_factors")
+    years = {int(row["year"]): float(row["year_factor"]) for row in saved_years}
+    product = fitted.exposure_days * fitted.site.map(sites) * fitted.year.map(years)
+    assert list(fitted.expected) == pytest.approx(list(product))
 
 
 def test_site_and_year_factors_where_the_maximum_is_only_a_limit(spark, tmp_path):
@@ -146,7 +148,8 @@ def test_shrinkage_follows_the_likeliest_gamma_distribution(spark, tmp_path, tak
     shape = shapes[marginal.argmax()]
     assert (shape == 1000) == shape_at_limit
     assert list(rates.overall_rate) == pytest.approx([mean / 140] * len(taken))
-    assert list(rates.shrunk_rate) == pytest.approx(list((shape + rates.predations) / (shape / mean + 1) / 140), rel=1e-4)
+    shrunk = (shape + rates.predations) / (shape / mean + 1) / 140
+    assert list(rates.shrunk_rate) == pytest.approx(list(shrunk), rel=1e-4)
 
 
 def test_gamma_functions():
@@ -158,7 +161,9 @@ def test_gamma_functions():
     assert trigamma == pytest.approx((above[1] - below[1]) / (2e-5 * x), rel=1e-6)
 
 
-@pytest.mark.parametrize("name, width", [("competing_losses", 3), ("poisson_counts", 1), ("gamma_poisson", 2), ("inflated_beta", 4)])
+@pytest.mark.parametrize(
+    "name, width", [("competing_losses", 3), ("poisson_counts", 1), ("gamma_poisson", 2), ("inflated_beta", 4)]
+)
 def test_derivatives_equal_finite_differences(name, width):
     random, likelihood = np.random.default_rng(1), getattr(likelihoods, name)
     cells = {"days": random.integers(1, 30, 60), "cause": random.integers(0, 4, 60), "count": random.integers(0, 9, 60)}

@@ -68,7 +68,9 @@ def test_command_line_passes_settings_and_saves_reports(sample_dir, tmp_path, ca
     assert {(row["year"], row["lights"]) for row in read_csv(tmp_path / "brood_proportions")} == {("2026", "NA")}
 
 
-@pytest.mark.parametrize("arguments", [["nothing", "x"], ["bad_nests", "x", "--nest", "1"], ["bad_nests", "x", "--fledging-days", "27"]])
+@pytest.mark.parametrize(
+    "arguments", [["nothing", "x"], ["bad_nests", "x", "--nest", "1"], ["bad_nests", "x", "--fledging-days", "27"]]
+)
 def test_command_line_refuses_what_it_cannot_do(arguments):
     with pytest.raises(SystemExit):
         main(arguments)

@@ -8,16 +8,19 @@ import pyarrow as pa
 import pytest
 
 from clutchwork.models import forecasts, posteriors
+from clutchwork.models.abundance import abundance_posterior
 from clutchwork.models.cells import held_cells
 from clutchwork.models.hierarchy import COEFFICIENT_SD, USUAL_LOG_SPREAD, fit_hierarchy
 from clutchwork.models.likelihoods import competing_losses, poisson_counts
 from clutchwork.models.regression import Regression
+from clutchwork.models.treatment_effects import impact_posterior
 from clutchwork.study import LOSS_STATUSES
 from tests.support import assert_same_rows, copy_study, read_csv, read_input, sql_result, write_study
 
 
 def as_table(spark, cells: pd.DataFrame):
-    return spark.createDataFrame(pa.Table.from_pandas(cells.astype({"site": str, "year": "int32"}), preserve_index=False))
+    typed = cells.astype({"site": str, "year": "int32"})
+    return spark.createDataFrame(pa.Table.from_pandas(typed, preserve_index=False))
 
 
 def metropolis(log_density, size, random, chains=200, steps=6000):
@@ -63,8 +66,8 @@ def test_laplace_approximation_agrees_with_a_markov_chain(spark):
     site_sd = posterior.draw(4000)["loss", "spread", "site_sd"]
 
     assert posterior.converged
-    approximations = [posterior.coefficient("intercept"), posterior.coefficient("treated"), (site_sd.mean(), site_sd.std())]
-    approximations += [effects[at] for at in range(sites)]
+    approximations = [posterior.coefficient("intercept"), posterior.coefficient("treated")]
+    approximations += [(site_sd.mean(), site_sd.std()), *(effects[at] for at in range(sites))]
     for (mean, sd), draws in zip(approximations, [*coefficients.T, spreads[:, 0], *of_sites.T], strict=True):
         assert mean == pytest.approx(draws.mean(), abs=0.2 * draws.std())
         assert sd == pytest.approx(draws.std(), rel=0.2)
@@ -79,7 +82,8 @@ def test_drifting_abundance_recovers_the_dynamics_it_was_simulated_from(spark):
     log_mean = (1.2 + random.normal(0, 0.8, sites) + drift).ravel()
     year, site = (axis.ravel() for axis in np.indices((years, sites)))
     offset = np.log(random.uniform(0.5, 1, len(site)))
-    counts = pd.DataFrame({"site": site, "year": year, "offset": offset, "count": random.poisson(np.exp(log_mean + offset))})
+    found = random.poisson(np.exp(log_mean + offset))
+    counts = pd.DataFrame({"site": site, "year": year, "offset": offset, "count": found})
     with held_cells(as_table(spark, counts.assign(intercept=1.0, weight=1)), by_site=True) as cells:
         posterior = fit_hierarchy(cells, Regression(poisson_counts, ("nests",), ("intercept",)), drifting=True)
         fitted = posterior.fitted(cells).toPandas().astype({"site": int}).sort_values(["year", "site"])
@@ -110,7 +114,8 @@ def simulated(tmp_path_factory):
                 if visits and lasts < 24:
                     visits.append((f"{year}-05-{lasts + 1}", "Failed-Predation"))
                 elif visits:
-                    visits += [(f"{year}-05-25", "Hatched"), (f"{year}-06-20", None, "Fledged", 3, random.binomial(3, 0.6))]
+                    visits.append((f"{year}-05-25", "Hatched"))
+                    visits.append((f"{year}-06-20", None, "Fledged", 3, random.binomial(3, 0.6)))
                 log += [(f"{site}-{year}-{number}", "LETE", f"site {site}", *visit) for visit in visits]
     data_dir = write_study(
         tmp_path_factory.mktemp("simulated"),
@@ -122,7 +127,7 @@ def simulated(tmp_path_factory):
 
 
 def test_impact_finds_the_true_effect_although_treated_sites_were_worse_off(spark, simulated, tmp_path):
-    effects = posteriors.impact_posterior(spark, simulated[0], tmp_path).toPandas().set_index(["treatment", "outcome"])
+    effects = impact_posterior(spark, simulated[0], tmp_path).toPandas().set_index(["treatment", "outcome"])
     lights = effects.loc["lights"]
     truth = pd.Series({"nest_survival": -math.log(0.4), "brood_survival": 0, "fledging": 0, "abundance": 0})
     assert len(effects) == 16
@@ -133,7 +138,7 @@ def test_impact_finds_the_true_effect_although_treated_sites_were_worse_off(spar
 
 def test_abundance_makes_up_for_most_of_the_nests_that_were_missed(spark, simulated):
     data_dir, truth = simulated
-    estimates = posteriors.abundance_posterior(spark, data_dir).toPandas()
+    estimates = abundance_posterior(spark, data_dir).toPandas()
     assert estimates.eval("nests_found <= lower <= abundance <= upper").all() and len(estimates) == 2 * len(truth)
     terns = estimates.query("species == 'LETE'").set_index(["site", "year"]).loc[truth.index]
     assert abs(terns.abundance.sum() - truth.sum()) < 0.35 * (truth.sum() - terns.nests_found.sum())
@@ -164,7 +169,8 @@ def test_brood_posterior_recovers_the_chances_of_none_and_all_fledging(spark, si
 
 
 def test_hatch_forecast_beats_the_past_share_on_later_seasons(spark, larger_sample_dir, tmp_path):
-    nests = sql_result("stage_outcomes", larger_sample_dir).to_pandas().query("stage == 'nest' and outcome != 'censored'")
+    histories = sql_result("stage_outcomes", larger_sample_dir).to_pandas()
+    nests = histories.query("stage == 'nest' and outcome != 'censored'")
     scored = forecasts.hatch_forecast(spark, larger_sample_dir, tmp_path).toPandas()
     error = ((scored.hatched - scored.probability) ** 2).mean()
     baseline = ((scored.hatched - (nests.query("year <= 2022").outcome == "hatch").mean()) ** 2).mean()
@@ -189,9 +195,10 @@ def test_causes_beat_the_past_shares_on_later_seasons(spark, larger_sample_dir,
 
 def test_causes_repeat_exactly_and_owe_nothing_to_the_statuses_of_scored_nests(spark, crowded_spark, odd_dir, tmp_path):
     later = set(sql_result("stage_outcomes", odd_dir).to_pandas().query("stage == 'nest' and year > 2022").nest)
-    log = [
-        visit | {"nest_status": "Failed-Weather"} if visit["nest"] in later and visit["nest_status"] in LOSS_STATUSES else visit
-        for visit in read_input(odd_dir, "nest_visits")
-    ]
+    log = read_input(odd_dir, "nest_visits")
+    for visit in log:
+        if visit["nest"] in later and visit["nest_status"] in LOSS_STATUSES:
+            visit["nest_status"] = "Failed-Weather"
+    original = forecasts.unknown_fate_causes(spark, odd_dir)
     altered = forecasts.unknown_fate_causes(crowded_spark, copy_study(odd_dir, tmp_path, nest_visits=log))
-    assert_same_rows(altered.drop("outcome"), forecasts.unknown_fate_causes(spark, odd_dir).drop("outcome"), tolerance=0)
+    assert_same_rows(altered.drop("outcome"), original.drop("outcome"), tolerance=0)

@@ -27,7 +27,8 @@ def random_rows(seed, size=900):
 
 def measured_by_hand(rows, keyed):
     names = [column.split()[0] for column in SCHEMA.split(", ")]
-    records = sorted((dict(zip(names, row)) for row in rows), key=lambda row: (row["day"] is not None, row["day"], row["seq"]))
+    records = [dict(zip(names, row)) for row in rows]
+    records.sort(key=lambda row: (row["day"] is not None, row["day"], row["seq"]))
     for row in records:
         group = [other for other in records if not keyed or other["key"] == row["key"]]
         run = [other for other in group if other["part"] == row["part"]]

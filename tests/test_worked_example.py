@@ -56,7 +56,8 @@ def example_dir(tmp_path_factory):
 
 
 def days_and_fates(exposure):
-    return {row["seq"]: (row["exposure"], "".join(mark * row[mark] for mark in FATE_MARKS)) for row in rows_of(exposure)}
+    rows = rows_of(exposure)
+    return {row["seq"]: (row["exposure"], "".join(mark * row[mark] for mark in FATE_MARKS)) for row in rows}
 
 
 def test_only_the_last_egg_visit_has_a_fate_and_chicks_prove_a_hatch(spark, example_dir):
@@ -79,8 +80,8 @@ def test_chick_exposure_restarts_and_age_resolves_only_unknown_fates(spark, exam
 
 
 def test_age_overrides_any_status_in_the_brood_table(spark, example_dir):
-    broods = StudyData(spark, example_dir).brood_table().select("nest", "exposure", "max_chicks", "proportion", "prop_flag")
-    assert sorted(map(tuple, broods.collect())) == [
+    broods = StudyData(spark, example_dir).brood_table()
+    assert sorted(broods.select("nest", "exposure", "max_chicks", "proportion", "prop_flag").collect()) == [
         ("I-1", 28, 4, 0.75, "Good"),
         ("I-10", 0, 0, 1.0, "Above 1"),
         ("O-3", 21, 2, 0.0, "Negative"),
@@ -133,7 +134,8 @@ def test_audit_of_a_table_with_misplaced_fates(spark):
     marks = {"sound": [0, 1], "single": [1], "early": [1, 0], "twice": [1, 1], "none": [0, 0], "double": [0, 2]}
     marks |= {"lost last": [1, None], "lost earlier": [None, 1]}
     rows = [(nest, None, seq, mark, 0, 0, 0, 0, 0) for nest, each in marks.items() for seq, mark in enumerate(each)]
-    table = inline_table(spark, rows, "nest string, visit_date date, seq long, s int, p int, a int, w int, f int, u int")
+    schema = "nest string, visit_date date, seq long, s int, p int, a int, w int, f int, u int"
+    table = inline_table(spark, rows, schema)
     audited = audit.fate_audit(table)
     assert {nest: (last, earlier) for nest, last, earlier in audited.collect()} == {
         "sound": (1, 0),
