@@ -14,7 +14,7 @@ from clutchwork.study import CHICK, FATE_MARKS, LOSS_MARKS, LOSS_STATUSES
 
 def in_chick_stage() -> Column:
     """Whether the row belongs to the chick stage."""
-    return F.col("stage") == CHICK
+    return F.expr(f"stage = '{CHICK}'")
 
 
 def stage_status() -> Column:

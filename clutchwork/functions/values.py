@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterable, Mapping
 from functools import reduce
+from itertools import chain
 from operator import and_, or_
 
 from pyspark.sql import Column
@@ -21,15 +22,18 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 def first_match(rules: Iterable[tuple[Column, object]], default: object = None) -> Column:
     """The value of the first (condition, value) rule that holds, else `default`."""
-    chain = None
+    cases = None
     for condition, value in rules:
-        chain = F.when(condition, value) if chain is None else chain.when(condition, value)
-    return F.lit(default) if chain is None else chain.otherwise(default)
+        cases = F.when(condition, value) if cases is None else cases.when(condition, value)
+    return F.lit(default) if cases is None else cases.otherwise(default)
 
 
 def recode(value: Column, mapping: Mapping, default: object = None) -> Column:
     """Translate `value` through a short mapping, by exact match."""
-    return first_match(((value == old, new) for old, new in mapping.items()), default)
+    if not mapping:
+        return F.lit(default)
+    found = F.try_element_at(F.create_map(*map(F.lit, chain.from_iterable(mapping.items()))), value)
+    return found if default is None else F.coalesce(found, F.lit(default))
 
 
 def labels_that_apply(conditions: Mapping[str, Column]) -> Column:

@@ -48,9 +48,10 @@ def with_covariates(rows: DataFrame, data: StudyData, climate: bool, spread_by:
 
 
 def as_cells(rows: DataFrame, terms: Sequence[str], kept: Sequence[str]) -> DataFrame:
-    """Merge the rows that agree in the `terms` and the `kept` columns, adding up their `weight`."""
+    """Merge the rows that agree in the `terms` and the `kept` columns, counting them and adding their `weight`."""
     weight = F.sum("weight") if "weight" in rows.columns else F.count("*")
-    return rows.groupBy(*kept, *(term_value(term).alias(term) for term in terms)).agg(weight.alias("weight"))
+    alike = rows.groupBy(*kept, *(term_value(term).alias(term) for term in terms))
+    return alike.agg(weight.alias("weight"), F.count("*").alias("observations"))
 
 
 def cells_by(
@@ -64,10 +65,17 @@ def cells_by(
 def observed_intervals(data: StudyData, climate: bool = False, by_cause: bool = True) -> DataFrame:
     """The cleaned intervals with their covariates, their length in `days` and the `cause` of a loss, or 0.
 
-    Without `by_cause`, every loss has cause 1.
+    Without `by_cause`, every loss has cause 1. Surviving t days is as likely as surviving one day t times, so
+    survived intervals are restated that way, through `weight`, and merge into far fewer cells.
     """
-    cause = loss_number() if by_cause else F.col("failed").cast("int")
-    intervals = data.model_intervals().withColumns({"days": F.col("exposure"), "cause": cause})
+    failed, exposure = F.col("failed"), F.col("exposure")
+    intervals = data.model_intervals().withColumns(
+        {
+            "cause": loss_number() if by_cause else failed.cast("int"),
+            "days": F.when(failed, exposure).otherwise(1),
+            "weight": F.when(failed, 1).otherwise(exposure),
+        }
+    )
     return with_covariates(intervals, data, climate, spread_by="seq")
 
 

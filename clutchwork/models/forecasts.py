@@ -34,7 +34,7 @@ _AT_DISCOVERY = ("intercept", *TREATMENTS, "plover", "inside", "season", "season
 _AT_LOSS = (*_AT_DISCOVERY, "season_of_loss", "watched")
 _COEFFICIENTS = "label string, term string, estimate double"
 # Saving no more decimals hides the order in which executors happened to add, so reruns agree exactly.
-_DECIMALS = 5
+_DECIMALS = 4
 # Log-odds are held within this, so that no chance is exactly 0 or 1.
 _LARGEST_LOG_ODDS = 15.0
 

@@ -88,14 +88,14 @@ def fit_ridge(cells: Cells, model: Regression, penalty: float = 1.0, tolerance:
             design = design_matrix(batch, model.terms)
             value, score, curvature = model.weighted(design @ flat.reshape(shape).T, batch)
             return {
-                "weight": batch["weight"].sum(),
+                "observations": batch.get("observations", batch["weight"]).sum(),
                 "value": value.sum(),
                 "score": (score.T @ design).ravel(),
                 "curvature": information(curvature, design),
             }
 
         sums = cells.total(contribution)
-        observations = round(sums.get("weight", 0))
+        observations = round(sums.get("observations", 0))
         return Derivatives(
             sums.get("value", 0) - penalty * flat @ flat / 2,
             sums.get("score", 0) - penalty * flat,

@@ -18,7 +18,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _MAX_STEPS = 60
 _SETTLED = 1e-3
-_NUDGE = 1e-5
+_NUDGE = 1e-4
 
 
 @dataclass(frozen=True)
@@ -89,7 +89,8 @@ class SiteEffects:
             length = np.abs(self._step).max(axis=1, keepdims=True)
             if length.max() < _SETTLED:
                 break
-            self._modes += self._step / np.maximum(length, 1)
+            # A settled site stays put, so its result does not depend on which others share its batch.
+            self._modes += (length >= _SETTLED) * self._step / np.maximum(length, 1)
 
         own_curvature = self._fit.curvature[:, : self._width]
         links = [self._by_site(own_curvature * column[:, None, None]) for column in self._design.T]

@@ -9,6 +9,7 @@ from clutchwork import schemas
 from clutchwork.operators.fates import one_hot_fates
 from clutchwork.operators.joins import lookup_join
 from clutchwork.operators.skew import HeavyGroups
+from clutchwork.operators.visits import project
 from clutchwork.study import CLIMATE, DEFAULT_STUDY, SITE_YEAR, TREATMENTS, Study
 
 
@@ -63,5 +64,5 @@ def exposure_table(
         one_hot_fates(intervals)
         .transform(join_management, management, study.missing_covariate, heavy=heavy_sites)
         .transform(join_climate, climate, study.missing_covariate, heavy=heavy_sites)
-        .select(*schemas.STAGED_EXPOSURE.names)
+        .transform(project, schemas.STAGED_EXPOSURE.names)
     )

@@ -1,6 +1,6 @@
 """Whole histories: the visits to one nest in one stage, collapsed or put in order."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clutchwork.functions.fates import in_chick_stage
@@ -8,7 +8,7 @@ from clutchwork.operators.fates import name_outcomes
 from clutchwork.operators.joins import lookup_join
 from clutchwork.operators.ordered import along_groups, position, running_sum
 from clutchwork.operators.skew import HeavyGroups
-from clutchwork.operators.visits import date_features, filter_stage, tag_technique
+from clutchwork.operators.visits import date_features, filter_stage, project, tag_technique
 from clutchwork.session import materialize
 from clutchwork.study import CHICK, DEFAULT_STUDY, STAGES, VISIT_ORDER, Study
 
@@ -17,17 +17,12 @@ OUTCOME_COLUMNS = (
     *("first_date", "last_date", "visits", "exposure", "outcome", "failed"),
 )
 
-
-def _stage_ends(stage: str) -> Column:
-    in_stage = F.col("stage") == stage
-    first = F.struct(*VISIT_ORDER, "species", "site")
-    last = F.struct(*VISIT_ORDER, "species", F.col(f"{stage}_status").alias("status"))
-    return F.struct(
-        F.lit(stage).alias("stage"),
-        F.min(F.when(in_stage, first)).alias("first"),
-        F.max(F.when(in_stage, last)).alias("last"),
-        F.count_if(in_stage).alias("visits"),
-    )
+_ENDS_OF_STAGE = """struct(
+    '{stage}' AS stage,
+    min(if(stage = '{stage}', struct(visit_date, seq, species, site), NULL)) AS first,
+    max(if(stage = '{stage}', struct(visit_date, seq, species, {stage}_status AS status), NULL)) AS last,
+    count_if(stage = '{stage}') AS visits
+)"""
 
 
 def history_ends(visits: DataFrame, stage: str | None = None) -> DataFrame:
@@ -36,7 +31,7 @@ def history_ends(visits: DataFrame, stage: str | None = None) -> DataFrame:
     One aggregation with fixed-size state per nest does it all, so a huge nest shrinks before the
     shuffle and the same code serves streams.
     """
-    ends = F.array(*map(_stage_ends, STAGES if stage is None else [stage]))
+    ends = F.array(*(F.expr(_ENDS_OF_STAGE.format(stage=each)) for each in STAGES if stage in (None, each)))
     return (
         (filter_stage(visits, CHICK) if stage == CHICK else visits)
         .groupBy("nest")
@@ -49,27 +44,18 @@ def history_ends(visits: DataFrame, stage: str | None = None) -> DataFrame:
 
 def collapse_histories(visits: DataFrame, study: Study = DEFAULT_STUDY, stage: str | None = None) -> DataFrame:
     """One row per nest and stage of the scoped visits: where it began, how long it ran and how it ended."""
-    as_last_visit = history_ends(visits, stage).withColumns(
-        {
-            "is_last": F.lit(True),
-            "species": F.col("last.species"),
-            "nest_status": F.col("last.status"),
-            "chick_status": F.col("last.status"),
-            "total_exposure": F.col("exposure"),
-        }
-    )
-    described = {
-        "species": F.col("first.species"),
-        "site": F.col("first.site"),
-        "first_date": F.col("first.visit_date"),
-        "last_date": F.col("last.visit_date"),
-    }
+    kept = ("nest", "stage", "visits", "exposure")
+    # The outcome is judged on the last visit, while the first one says what and where the nest is.
+    last_visit = ("true AS is_last", "last.species", "last.status AS nest_status", "last.status AS chick_status")
+    described = ("first.species", "first.site", "first.visit_date AS first_date", "last.visit_date AS last_date")
     return (
-        name_outcomes(as_last_visit, study.fledging_days)
-        .withColumns(described)
+        history_ends(visits, stage)
+        .selectExpr(*kept, *last_visit, "exposure AS total_exposure", "ever_chick", "first", "last")
+        .transform(name_outcomes, study.fledging_days)
+        .selectExpr(*kept, *described, "outcome", "failed")
         .transform(date_features, "first_date")
         .transform(tag_technique, study.technique_prefixes, study.default_technique)
-        .select(*OUTCOME_COLUMNS)
+        .transform(project, OUTCOME_COLUMNS)
     )
 
 

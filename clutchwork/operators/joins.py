@@ -16,8 +16,8 @@ def match(
 ) -> DataFrame:
     """Join on the columns `on`, null matching null, and keep those columns once."""
     twins = {name: f"_right_{name}" for name in on}
-    conditions = [F.col(name).eqNullSafe(F.col(twin)) for name, twin in twins.items()]
-    joined = left.join(right.withColumnsRenamed(twins), conditions + ([] if also is None else [also]), how)
+    same_key = F.expr(" AND ".join(f"`{name}` <=> `{twin}`" for name, twin in twins.items()))
+    joined = left.join(right.withColumnsRenamed(twins), same_key if also is None else same_key & also, how)
     if how == "full":
         joined = joined.withColumns({name: F.coalesce(name, twin) for name, twin in twins.items()})
     return joined.drop(*twins.values())

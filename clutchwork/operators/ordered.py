@@ -143,10 +143,10 @@ def along_groups(
 
     def result(name: str, measure: Measure) -> Column:
         own = F.col(f"_within_{name}")
-        return measure.finish(measure.merge(own, F.col(f"_carried_{name}")) if heavy else own).alias(name)
+        return measure.finish(measure.merge(own, F.col(f"_carried_{name}")) if heavy else own)
 
-    kept = [name for name in rows.columns if name not in measures]
-    return measured.select(*kept, *(result(name, measure) for name, measure in measures.items()))
+    working = [_PIECE, _PLACE, *(f"_{kind}_{name}" for kind in ("within", "carried") for name in measures)]
+    return measured.withColumns({name: result(name, measure) for name, measure in measures.items()}).drop(*working)
 
 
 def _windows(key: Sequence[str], restart: Sequence[str], order: Sequence[str | Column]) -> _Windows:

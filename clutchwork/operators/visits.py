@@ -64,7 +64,7 @@ def filter_not_null(rows: DataFrame, column: str, blank_is_missing: bool = False
 
 def project(rows: DataFrame, keep: Sequence[str] | None = None, drop: Sequence[str] = ()) -> DataFrame:
     """The columns `keep` in that order, by default all of them, without those in `drop`."""
-    return rows.select(*(name for name in keep or rows.columns if name not in drop))
+    return rows.selectExpr(*(f"`{name}`" for name in keep or rows.columns if name not in drop))
 
 
 def tag_technique(rows: DataFrame, prefixes: Mapping[str, str], default: str) -> DataFrame:

@@ -14,10 +14,13 @@ from tests.support import write_study
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
+    # On data this small, the JVM's optimising compiler costs more time than it saves.
+    os.environ.setdefault("SPARK_SUBMIT_OPTS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.retainedExecutions": "5",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.maxMetadataStringLength": "2000",
     }
     session = build_session("local[*]", settings)

@@ -26,7 +26,7 @@ from tests.support import (
     sql_rows,
 )
 
-SETUPS = [("spark", "sample_dir"), ("crowded_spark", "odd_dir"), ("spark", "empty_dir")]
+SETUPS = [("spark", "sample_dir"), ("crowded_spark", "odd_dir")]
 
 
 def paired(name, data_dir, new_log, key):

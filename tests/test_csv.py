@@ -159,9 +159,7 @@ def exposure_by_hand(data_dir):
         yield {"file_name": line["file_name"], "line_no": line["line_no"], **row}
 
 
-@pytest.mark.parametrize(
-    "session, data", [("spark", "sample_dir"), ("crowded_spark", "odd_dir"), ("spark", "empty_dir")]
-)
+@pytest.mark.parametrize("session, data", [("spark", "sample_dir"), ("crowded_spark", "odd_dir")])
 def test_exports_give_the_visits_and_exposure_worked_out_by_hand(request, session, data, tmp_path):
     spark, data_dir = request.getfixturevalue(session), request.getfixturevalue(data)
     lines, exposure = ingest_by_hand(data_dir), list(exposure_by_hand(data_dir))

@@ -193,12 +193,14 @@ def test_causes_beat_the_past_shares_on_later_seasons(spark, larger_sample_dir,
     assert [float(report["model"]), float(report["baseline"])] == pytest.approx([loss, baseline])
 
 
-def test_causes_repeat_exactly_and_owe_nothing_to_the_statuses_of_scored_nests(spark, crowded_spark, odd_dir, tmp_path):
+def test_causes_repeat_exactly_and_owe_nothing_to_the_statuses_of_scored_nests(spark, odd_dir, tmp_path):
+    repartitioned = spark.newSession()
+    repartitioned.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     later = set(sql_result("stage_outcomes", odd_dir).to_pandas().query("stage == 'nest' and year > 2022").nest)
     log = read_input(odd_dir, "nest_visits")
     for visit in log:
         if visit["nest"] in later and visit["nest_status"] in LOSS_STATUSES:
             visit["nest_status"] = "Failed-Weather"
     original = forecasts.unknown_fate_causes(spark, odd_dir)
-    altered = forecasts.unknown_fate_causes(crowded_spark, copy_study(odd_dir, tmp_path, nest_visits=log))
+    altered = forecasts.unknown_fate_causes(repartitioned, copy_study(odd_dir, tmp_path, nest_visits=log))
     assert_same_rows(altered.drop("outcome"), original.drop("outcome"), tolerance=0)

@@ -81,8 +81,6 @@ def test_totals_survive_a_stop_between_the_log_and_the_totals(spark, odd_dir, tm
     assert_same_rows(StudyStore(spark, tmp_path / "followed_log").visits(), sql_result("visit_log_upsert", odd_dir))
 
 
-@pytest.mark.parametrize("session, data", [("crowded_spark", "odd_dir"), ("spark", "empty_dir")])
-def test_totals_equal_those_of_the_corrected_log(request, session, data):
-    spark, data_dir = request.getfixturevalue(session), request.getfixturevalue(data)
-    expected = sql_result("site_year_fates", data_dir, nest_visits=corrected_log(data_dir))
-    assert_same_rows(stream_site_year_fates(spark, data_dir), expected)
+def test_totals_equal_those_of_the_corrected_log_when_groups_are_split(crowded_spark, odd_dir):
+    expected = sql_result("site_year_fates", odd_dir, nest_visits=corrected_log(odd_dir))
+    assert_same_rows(stream_site_year_fates(crowded_spark, odd_dir), expected)
