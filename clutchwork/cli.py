@@ -9,6 +9,7 @@ from dataclasses import replace
 from clutchwork.catalog import jobs
 from clutchwork.session import build_session
 from clutchwork.sources.sinks import write_csv
+from clutchwork.sources.tables import InputError
 from clutchwork.storage import child
 from clutchwork.study import DEFAULT_STUDY, Study
 
@@ -31,7 +32,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("job", choices=jobs(), metavar="JOB", help="one of the jobs below")
     parser.add_argument("data_dir", metavar="DATA_DIR", help="the folder of input tables")
     parser.add_argument("--output", metavar="DIR", help="where to save; a report is saved as CSV under its name")
-    parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
+    parser.add_argument("--show", type=int, metavar="ROWS", help="rows to print; by default 20, or none with --output")
     parser.add_argument("--nest", help="for visit_history: the one nest id to look up")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     study = parser.add_argument_group("study settings")
@@ -76,8 +77,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     offered = {"output_dir": options.output, "study": _study(options), "nest": options.nest}
     spark = build_session(options.master)
-    result = job(spark, options.data_dir, **{name: value for name, value in offered.items() if name in takes})
-    if options.output and "output_dir" not in takes:
-        write_csv(result, child(options.output, options.job))
-    if options.show:
-        result.show(options.show, truncate=40)
+    try:
+        result = job(spark, options.data_dir, **{name: value for name, value in offered.items() if name in takes})
+        if options.output and "output_dir" not in takes:
+            write_csv(result, child(options.output, options.job))
+    except (InputError, FileExistsError) as problem:
+        parser.exit(1, f"{parser.prog}: {problem}\n")
+    # Printing computes the result once more, so a saved one is printed only on request.
+    rows = options.show if options.show is not None else 0 if options.output else 20
+    if rows:
+        result.show(rows, truncate=40)

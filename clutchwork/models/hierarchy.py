@@ -26,6 +26,7 @@ _USUAL_PERSISTENCE = math.atanh(0.5)
 
 _MAX_PASSES = 60
 _YEAR_SPREAD_STEPS = 25
+_SLOWEST_PACE = 0.1
 # The search ends when no parameter would move by more than this share of its posterior standard deviation.
 _SETTLED = 0.05
 
@@ -98,7 +99,7 @@ def fit_hierarchy(cells: Cells, model: Regression, drifting: bool = False) -> Po
     year_spread = np.full(model.varying, USUAL_LOG_SPREAD)
     usual = np.array([USUAL_LOG_SPREAD, USUAL_LOG_SPREAD, _USUAL_PERSISTENCE]) if drifting else year_spread
     shared = Shared(model, years, coefficients, np.zeros((coefficients.size,) * 2), usual, drifting)
-    pace, last_step = np.ones(len(usual)), np.zeros(len(usual))
+    pace, spread_pace = _Pace(fastest=1.0), _Pace(fastest=3.0)
 
     for passes in range(1, _MAX_PASSES + 1):
         sums = cells.total(lambda batch, shared=shared: SiteEffects(shared, batch).contribution())
@@ -107,15 +108,12 @@ def fit_hierarchy(cells: Cells, model: Regression, drifting: bool = False) -> Po
         spread_curvature = sums.get("spread_curvature", 0) + np.eye(len(usual))
         spread_covariance = np.linalg.inv(spread_curvature)
         spread_step = newton_step(sums.get("spread_score", 0) + usual - shared.site_spread, spread_curvature, 1.0)
-        # Expected curvature can be too low for odd data. A spread that swings back and forth is slowed down.
-        pace = np.where(spread_step * last_step < -0.5 * last_step**2, pace / 2, pace)
-        last_step = spread_step
 
         shared = replace(
             shared,
-            coefficients=shared.coefficients + step.reshape(coefficients.shape),
+            coefficients=shared.coefficients + pace.adjusted(step, covariance).reshape(coefficients.shape),
             covariance=covariance,
-            site_spread=shared.site_spread + pace * spread_step,
+            site_spread=shared.site_spread + spread_pace.adjusted(spread_step, spread_covariance).clip(-1, 1),
         )
         converged = passes > 1 and _is_settled(step, covariance) and _is_settled(spread_step, spread_covariance)
         if converged:
@@ -124,6 +122,29 @@ def fit_hierarchy(cells: Cells, model: Regression, drifting: bool = False) -> Po
     return Posterior(shared, sites, spread_covariance, year_spread, year_covariance, pooled.passes + passes, converged)
 
 
+class _Pace:
+    """Aitken's relaxation: shortens steps that swing back and forth, and lengthens steps that only creep.
+
+    The steps rest on approximate curvature and each moves the other's target, so either can happen.
+    """
+
+    def __init__(self, fastest: float):
+        self._fastest = fastest
+        self._pace = 1.0
+        self._last_step = None
+
+    def adjusted(self, step: np.ndarray, covariance: np.ndarray) -> np.ndarray:
+        """`step` at the pace that it and the previous step suggest."""
+        if self._last_step is not None:
+            variances = np.diag(covariance)
+            change = step - self._last_step
+            weighted = np.divide(change, variances, out=np.zeros_like(change), where=variances > 0)
+            suggested = -self._pace * (self._last_step @ weighted) / max(change @ weighted, 1e-300)
+            self._pace = min(max(suggested, _SLOWEST_PACE), self._fastest) if suggested > 0 else 1.0
+        self._last_step = step
+        return self._pace * step
+
+
 def _spread_distribution(mode: float, variance: float, groups: int) -> tuple[np.ndarray, np.ndarray]:
     """A fine grid of values for a standard deviation of effects, and the posterior chance of each.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clutchwork.functions.values import first_match
 from clutchwork.operators.joins import lookup_join, match
+from clutchwork.session import materialize
 
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
 ADDED, REMOVED, CHANGED = "added", "removed", "changed"
@@ -43,18 +44,22 @@ def winning_changes(changes: DataFrame) -> DataFrame:
     return latest_per_key(usable, ["seq"], CHANGE_ORDER)
 
 
-def apply_changes(log: DataFrame, changes: DataFrame) -> DataFrame:
-    """The log as it stands after a feed of inserts, updates and deletes, in whatever order they arrived."""
-    touched = changes.where(has_usable_op()).select("seq").distinct()
-    written = winning_changes(changes).where(~F.col("deleted")).select(*log.columns)
-    return lookup_join(log, touched, ["seq"], "left_anti", spread_by=None).union(written)
-
-
 def nests_holding(rows: DataFrame, seqs: DataFrame) -> DataFrame:
     """The distinct nests of those `rows` whose `seq` is among the distinct `seqs`."""
     return lookup_join(rows, seqs, ["seq"], "left_semi", spread_by=None).select("nest").distinct()
 
 
+def before_and_after(log: DataFrame, winners: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All visits to the nests that the `winners` take a visit from or put one in, without and with those changes.
+
+    No other nest can be affected, so whatever is derived per nest needs redoing only on these.
+    """
+    seqs, entered = winners.select("seq"), winners.where(~F.col("deleted")).select(*log.columns)
+    nests = materialize(nests_holding(log.union(entered), seqs))
+    before = materialize(lookup_join(log, nests, ["nest"], "left_semi"))
+    return before, lookup_join(before, seqs, ["seq"], "left_anti", spread_by=None).union(entered)
+
+
 def differences(old: DataFrame, new: DataFrame, key: Sequence[str], compared: Sequence[str] = ()) -> DataFrame:
     """The keys whose row was added, removed or changed, with the `old` and `new` row as structs.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clutchwork.dataset import StudyData
-from clutchwork.operators.changes import REMOVED, apply_changes, differences, nests_holding
+from clutchwork.operators.changes import REMOVED, before_and_after, differences, nests_holding, winning_changes
 from clutchwork.operators.covariates import fill_missing
 from clutchwork.operators.joins import lookup_join
 from clutchwork.session import materialize, output_folder, run_together
@@ -25,26 +25,27 @@ def visit_log_upsert(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     data = StudyData(spark, data_dir)
     store = StudyStore(spark, output_folder(spark, output_dir, "visit_log_upsert"))
-    _update_log(data, store)
+    store.start_log(data.log)
+    store.merge_changes(data.table("visit_changes"))
     return store.visits()
 
 
 def exposure_incremental_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
-    """Redo the stored exposure of only the nests that the feed touches, and return the rows that changed.
+    """Merge the feed, redo the stored exposure of only the nests it touches, and return the rows that changed.
 
     A correction can alter the exposure or fate of other visits too, in the nest that the visit left as
-    well as the one it entered. Each run's differences are kept under `exposure_differences`.
+    well as the one it entered. Feeds that were merged since the last refresh are caught up on as well.
+    Each run's differences are kept under `exposure_differences`.
     """
     data = StudyData(spark, data_dir, study)
     store = StudyStore(spark, output_folder(spark, output_dir, "exposure_incremental_refresh"))
     before = _as_stored(data, store)
-    run_together(spark, lambda: _start_exposure(before, store), lambda: _update_log(data, store))
+    run_together(spark, lambda: _start_exposure(before, store), lambda: store.start_log(data.log))
+    store.merge_changes(data.table("visit_changes"))
 
-    # Taken from the feed, not from what this run merged, so a run stopped after the merge is still finished.
-    touched = data.table("visit_changes").select("seq").distinct()
-    old, log = store.exposure.read(), store.visits()
+    old, log, touched = store.exposure.read(), store.visits(), store.seqs_changed_since_refresh()
     nests = materialize(nests_holding(old.select("seq", "nest").union(log.select("seq", "nest")), touched))
 
     def affected(rows: DataFrame) -> DataFrame:
@@ -58,14 +59,18 @@ def exposure_incremental_refresh(
         child(store.folder, "exposure_differences", f"version={store.exposure.next_version()}"),
     )
     store.exposure.commit(changed, removed=F.col("change") == REMOVED)
+    store.mark_refreshed()
     return changed.select("stage", "seq", "change", "nest", "species", "site", "visit_date", "exposure", *FATE_MARKS)
 
 
 def fate_revisions(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The histories that end differently, appear or vanish once the feed is applied to the log."""
     data = StudyData(spark, data_dir, study)
-    corrected = data.replacing(nest_visits=apply_changes(data.log, data.table("visit_changes")))
-    old, new = (side.outcomes().select("nest", "stage", "outcome", "exposure") for side in (data, corrected))
+    winners = materialize(winning_changes(data.table("visit_changes").drop("notes")))
+    old, new = (
+        data.replacing(nest_visits=visits).outcomes().select("nest", "stage", "outcome", "exposure")
+        for visits in before_and_after(data.log.drop("notes"), winners)
+    )
     return differences(old, new, ["nest", "stage"], compared=["outcome"]).select(
         "nest",
         "stage",
@@ -119,9 +124,3 @@ def _as_stored(data: StudyData, store: StudyStore) -> StudyData:
 def _start_exposure(data: StudyData, store: StudyStore) -> None:
     if not store.exposure.exists():
         store.exposure.commit(data.exposure())
-
-
-def _update_log(data: StudyData, store: StudyStore) -> None:
-    changes = data.table("visit_changes")
-    run_together(data.spark, lambda: store.start_log(data.log), lambda: store.quarantine_changes(changes))
-    store.merge_changes(changes)

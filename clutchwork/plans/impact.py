@@ -71,7 +71,7 @@ def impact_event_study(spark: SparkSession, data_dir: str, study: Study = DEFAUL
     """The mean gap to the controls by years since a treatment began, to reveal earlier trends or fading."""
     return (
         _gaps(spark, data_dir, study)
-        .groupBy("treatment", (F.col("year") - F.col("start_year")).alias("relative_year"))
+        .groupBy("treatment", F.try_subtract("year", "start_year").alias("relative_year"))
         .agg(
             F.count("*").alias("sites"),
             F.avg("gap").alias("mean_gap"),

@@ -47,6 +47,7 @@ VISIT_CHANGES = _schema(change_id=_LONG, changed_at=_TIME, op=_TEXT, seq=_LONG,
 CLIMATE_REVISIONS = _schema(revision_id=_LONG, released_at=_TIME, site=_TEXT, year=_INT, **_CLIMATE)
 EXPORT_LINES = _schema(file_name=_TEXT, line_no=_INT, line_text=_TEXT)
 
+STORED_LOG = _schema(seq=_LONG, **_OBSERVATION, notes=_TEXT, changed_at=_TIME, change_id=_LONG, deleted=T.BooleanType())
 EXPOSURE = _schema(seq=_LONG, **_INTERVAL)
 STAGED_EXPOSURE = _schema(seq=_LONG, stage=_TEXT, **_INTERVAL)
 BROODS = _schema(

@@ -19,7 +19,8 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 def _replacing(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrameWriter:
     """A writer that may replace an earlier table at `path`, but nothing else."""
     table_parts = ("part-", "_SUCCESS", "_temporary", *(f"{name}=" for name in partition_by))
-    foreign = [name for name in storage.names_in(rows.sparkSession, path) if not name.startswith(table_parts)]
+    names = storage.names_in(rows.sparkSession, path)
+    foreign = [name for name in names if not name.removeprefix(".").startswith(table_parts)]
     if foreign:
         raise FileExistsError(f"{path} is not a saved table and will not be replaced: it holds {foreign[0]}")
     writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)

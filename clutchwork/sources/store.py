@@ -1,8 +1,9 @@
 """The stored log, climate and exposure tables that corrections are merged into."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from clutchwork import schemas
 from clutchwork.operators.changes import (
@@ -13,14 +14,11 @@ from clutchwork.operators.changes import (
     newer_than_stored,
     winning_changes,
 )
+from clutchwork.session import run_together
 from clutchwork.sources.keyed_table import KeyedTable
-from clutchwork.storage import child
+from clutchwork.storage import child, read_note, write_note
 from clutchwork.study import SITE_YEAR
 
-_STORED_LOG = StructType([*schemas.VISIT_LOG, *(schemas.VISIT_CHANGES[name] for name in CHANGE_ORDER)]).add(
-    "deleted", "boolean"
-)
-
 
 class StudyStore:
     """The tables in one folder that follow a study's corrections.
@@ -30,8 +28,10 @@ class StudyStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._refresh_note = child(folder, "_refreshed_log_version")
         self.folder = folder
-        self.log = KeyedTable(spark, child(folder, "visit_log"), _STORED_LOG, ["seq"])
+        self.log = KeyedTable(spark, child(folder, "visit_log"), schemas.STORED_LOG, ["seq"])
         self.quarantine = KeyedTable(spark, child(folder, "change_quarantine"), schemas.VISIT_CHANGES, ["change_id"])
         self.climate = KeyedTable(spark, child(folder, "climate"), schemas.CLIMATE_REVISIONS, SITE_YEAR)
         self.exposure = KeyedTable(spark, child(folder, "exposure"), schemas.STAGED_EXPOSURE, ["stage", "seq"])
@@ -39,7 +39,7 @@ class StudyStore:
     def start_log(self, log: DataFrame) -> None:
         """Store the log as first taken, unless one is stored already."""
         if not self.log.exists():
-            self.log.commit(log.withColumn("deleted", F.lit(False)).to(_STORED_LOG))
+            self.log.commit(log.withColumn("deleted", F.lit(False)).to(schemas.STORED_LOG))
 
     def start_climate(self, climate: DataFrame) -> None:
         """Store the climate as first released, unless it is stored already."""
@@ -52,13 +52,22 @@ class StudyStore:
         return present.select(*schemas.VISIT_LOG.names, F.isnotnull("change_id").alias("changed"))
 
     def merge_changes(self, changes: DataFrame, version: int | None = None) -> None:
-        """Commit the usable changes that are newer than what the stored log holds."""
+        """Commit the changes that are newer than what the stored log holds, and quarantine the unusable ones."""
         news = newer_than_stored(winning_changes(changes), self.log.read(), ["seq"], CHANGE_ORDER)
-        self.log.commit(news, version=version)
+        unusable = changes.where(~has_usable_op()).distinct()
+        run_together(
+            self._spark, lambda: self.log.commit(news, version=version), lambda: self.quarantine.commit(unusable)
+        )
+
+    def seqs_changed_since_refresh(self) -> DataFrame:
+        """The log rows written by the merges, at least one, that the stored exposure may not reflect yet."""
+        refreshed = int(read_note(self._spark, self._refresh_note) or 0)
+        merges = map(self.log.committed_rows, range(refreshed + 1, self.log.next_version()))
+        return reduce(DataFrame.union, merges).select("seq").distinct()
 
-    def quarantine_changes(self, changes: DataFrame) -> None:
-        """Set aside, once each, the changes whose op cannot be carried out."""
-        self.quarantine.commit(changes.where(~has_usable_op()).distinct())
+    def mark_refreshed(self) -> None:
+        """Record that the stored exposure reflects the stored log."""
+        write_note(self._spark, self._refresh_note, str(self.log.next_version() - 1))
 
     def merge_revisions(self, revisions: DataFrame) -> None:
         """Commit the climate releases that are newer than what the stored climate holds."""

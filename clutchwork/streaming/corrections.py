@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clutchwork.dataset import StudyData
-from clutchwork.operators.changes import nests_holding
+from clutchwork.operators.changes import before_and_after
 from clutchwork.operators.intervals import FATE_TOTALS, total_fates
-from clutchwork.operators.joins import lookup_join
-from clutchwork.session import materialize, output_folder, run_together
+from clutchwork.session import output_folder, run_together
 from clutchwork.sources.keyed_table import KeyedTable
 from clutchwork.sources.store import StudyStore
 from clutchwork.storage import child
@@ -40,7 +39,7 @@ def stream_site_year_fates(
 
     def follow(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        run_together(spark, lambda: store.merge_changes(batch, version), lambda: store.quarantine_changes(batch))
+        store.merge_changes(batch, version)
         shifts = _shifts(data, store, version)
         shifted = {name: F.coalesce(name, F.lit(0)) + F.col("shift")[name] for name in FATE_TOTALS}
         updated = shifts.join(totals.read(version - 1), _KEY, "left").withColumns(shifted)
@@ -52,11 +51,8 @@ def stream_site_year_fates(
 
 def _shifts(data: StudyData, store: StudyStore, version: int) -> DataFrame:
     """By how much one version of the stored log moves each total, as a struct `shift`."""
-    log, written = store.visits(version - 1).drop("notes", "changed"), store.log.committed_rows(version)
-    seqs, entered = written.select("seq"), written.where(~F.col("deleted")).select(*log.columns)
-    nests = materialize(nests_holding(log.union(entered), seqs))
-    before = materialize(lookup_join(log, nests, ["nest"], "left_semi"))
-    after = lookup_join(before, seqs, ["seq"], "left_anti", spread_by=None).union(entered)
+    log = store.visits(version - 1).drop("notes", "changed")
+    before, after = before_and_after(log, store.log.committed_rows(version))
 
     def contribution(visits: DataFrame, sign: int) -> DataFrame:
         return total_fates(data.replacing(nest_visits=visits).intervals()).withColumn("sign", F.lit(sign))

@@ -67,8 +67,11 @@ def test_refresh_reports_the_differences_and_leaves_a_full_rebuild(request, sess
 
 def test_jobs_share_a_store_across_feeds_stops_and_reruns(spark, odd_dir, tmp_path, monkeypatch):
     changes, output = read_input(odd_dir, "visit_changes"), tmp_path / "store"
-    first, second = (copy_study(odd_dir, tmp_path / f"feed{at}", visit_changes=changes[at::2]) for at in (0, 1))
+    first, unrefreshed, second = (
+        copy_study(odd_dir, tmp_path / f"feed{at}", visit_changes=changes[at::3]) for at in range(3)
+    )
     exposure_incremental_refresh(spark, first, output)
+    visit_log_upsert(spark, unrefreshed, output)
     climate_backfill(spark, odd_dir, output)
     with monkeypatch.context() as patch:
         patch.setattr("clutchwork.plans.corrections.differences", lambda *_: 1 / 0)

@@ -74,3 +74,10 @@ def test_command_line_passes_settings_and_saves_reports(sample_dir, tmp_path, ca
 def test_command_line_refuses_what_it_cannot_do(arguments):
     with pytest.raises(SystemExit):
         main(arguments)
+
+
+@pytest.mark.usefixtures("spark")
+def test_command_line_names_a_missing_table(tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["bad_nests", str(tmp_path)])
+    assert "neither exposure_archive.parquet nor exposure_archive.csv" in capsys.readouterr().err
