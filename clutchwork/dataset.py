@@ -70,6 +70,16 @@ class StudyData:
         """Climate by site and year."""
         return self.table("site_climate")
 
+    @property
+    def changes(self) -> DataFrame:
+        """The feed of corrections to the log."""
+        return self.table("visit_changes")
+
+    @property
+    def archive(self) -> DataFrame:
+        """The exposure tables that other teams saved and edited by hand."""
+        return self.table("exposure_archive")
+
     @cached_property
     def heavy_nests(self) -> HeavyGroups:
         """The nest ids with too many visits for one task."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clutchwork.operators.skew import HeavyGroups, estimated_bytes
 
-# A stream cannot be probed for its hot keys, so all its keys are spread this many ways.
+# A stream cannot be probed, so unless its heavy keys are given, all its keys are spread this many ways.
 _STREAM_SALTS = 16
 
 
@@ -49,7 +49,7 @@ def lookup_join(
         return match(rows, F.broadcast(lookup), on, how)
     if spread_by is None:
         return match(rows, lookup, on, how)
-    if rows.isStreaming:
+    if rows.isStreaming and heavy is None:
         salts = F.lit(_STREAM_SALTS)
     else:
         heavy = HeavyGroups(rows, on) if heavy is None else heavy

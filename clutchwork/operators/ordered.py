@@ -188,15 +188,16 @@ def _cut_into_pieces(
     as a constant, so every scan and every retried task puts a row in the same piece.
     """
     parts = [F.col(part) if isinstance(part, str) else part for part in (*key, *order)]
-    placed = rows.withColumn(_PLACE, F.struct(*(part.alias(f"_{at}") for at, part in enumerate(parts))))
+    place, is_heavy = F.struct(*(part.alias(f"_{at}") for at, part in enumerate(parts))), heavy.contains_row()
+    placed = rows.withColumn(_PLACE, F.when(is_heavy, place))
     share = min(1.0, _PROBES_PER_PIECE / heavy.rows_per_piece)
     stride = max(1, round(share * heavy.rows_per_piece))
     spaced = F.filter(F.sort_array(F.collect_list(_PLACE)), lambda _, at: (at + 1) % stride == 0)
-    probes = placed.where(heavy.contains_row()).select(_PLACE).sample(share, seed=2)
+    probes = placed.where(is_heavy).select(_PLACE).sample(share, seed=2)
     text, count = probes.agg(F.to_json(spaced), F.size(spaced)).first()
     cuts = F.sort_array(F.from_json(F.lit(text), ArrayType(placed.schema[_PLACE].dataType)))
     piece = _cuts_passed(F.col(_PLACE), cuts, count)
-    return placed.withColumn(_PIECE, F.when(heavy.contains_row(), piece).otherwise(0))
+    return placed.withColumn(_PIECE, F.when(F.isnotnull(_PLACE), piece).otherwise(0))
 
 
 def _cuts_passed(place: Column, cuts: Column, count: int) -> Column:

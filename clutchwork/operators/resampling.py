@@ -9,12 +9,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_RESAMPLES_AT_A_TIME = 4000
+_MAX_RESAMPLES = 200_000
+# How much of an interval's width its ends may owe to the luck of the draws.
+_BLUR_OF_BOUNDS = 0.08
+
 _SIGNS_PER_HASH = 32
 _TIE_TOLERANCE = 1e-12
 
 
 def bootstrap_daily_survival(
-    outcomes: DataFrame, by: Sequence[str], resamples: int = 4000, min_histories: int = 100, min_losses: int = 10
+    outcomes: DataFrame, by: Sequence[str], min_histories: int = 100, min_losses: int = 10
 ) -> DataFrame:
     """Daily survival per group with a 95% percentile interval, which is null for thinly observed groups.
 
@@ -22,14 +27,23 @@ def bootstrap_daily_survival(
     over their counts. A task sees only those counts: at most two per day of exposure.
     """
 
+    def interval(seed: int, counts: np.ndarray, days: np.ndarray, lost: np.ndarray) -> np.ndarray:
+        """Resample until both ends are sharp. A few very long histories make the tails slow to settle."""
+        random, survivals, tails = np.random.default_rng(seed), np.empty(0), np.array([0.025, 0.975])
+        while True:
+            draws = (random.multinomial(counts.sum(), counts / counts.sum()) for _ in range(_RESAMPLES_AT_A_TIME))
+            survivals = np.append(survivals, [1 - (draw @ lost) / (draw @ days) for draw in draws])
+            margin = 3 * np.sqrt(tails * (1 - tails) / len(survivals))
+            lowest, bounds, highest = np.quantile(survivals, [tails - margin, tails, tails + margin])
+            if max(highest - lowest) <= _BLUR_OF_BOUNDS * np.ptp(bounds) or len(survivals) >= _MAX_RESAMPLES:
+                return bounds
+
     def estimate(key: tuple, kinds: pd.DataFrame) -> pd.DataFrame:
         kinds = kinds.sort_values(["exposure", "failed"])
         counts, days, lost = (kinds[name].to_numpy("int64") for name in ("count", "exposure", "failed"))
         histories, losses, bounds = counts.sum(), counts @ lost, (None, None)
         if histories >= min_histories and losses >= min_losses:
-            random = np.random.default_rng(zlib.crc32(repr(key).encode()))
-            draws = (random.multinomial(histories, counts / histories) for _ in range(resamples))
-            bounds = np.quantile([1 - (draw @ lost) / (draw @ days) for draw in draws], [0.025, 0.975])
+            bounds = interval(zlib.crc32(repr(key).encode()), counts, days, lost)
         return pd.DataFrame([(*key, histories, losses, 1 - losses / (counts @ days), *bounds)])
 
     figures = "histories long, losses long, daily_survival double, lower_bound double, upper_bound double"

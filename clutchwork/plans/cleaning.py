@@ -51,7 +51,7 @@ def clean_chick_exposure(
 def archive_cleaning(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the hand-edited exposure tables of other teams, save one table per stage and audit the nests."""
     folder = output_folder(spark, output_dir, "archive_cleaning")
-    cleaned = materialize(audit.drop_censored(_archive(spark, data_dir), ["stage", "nest"]))
+    cleaned = materialize(audit.drop_censored(StudyData(spark, data_dir).archive, ["stage", "nest"]))
     run_together(
         spark,
         lambda: write_csv(filter_stage(cleaned, NEST).drop("stage"), child(folder, "clean_nest_archive")),
@@ -64,13 +64,13 @@ def archive_cleaning(spark: SparkSession, data_dir: str, output_dir: str | None
 def exposure_csv_reload(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Hand the archive over as CSV and return it as its receiver reads it: typed, with text tidied."""
     path = child(output_folder(spark, output_dir, "exposure_csv_reload"), "exposure_handover")
-    write_csv(_archive(spark, data_dir), path)
+    write_csv(StudyData(spark, data_dir).archive, path)
     return scan_typed_csv(spark, path, schemas.STAGED_EXPOSURE)
 
 
 def fate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each archived nest with a fate: the marks on its last visit (ideally 1) and before it (ideally 0)."""
-    return audit.fate_audit(filter_stage(_archive(spark, data_dir), NEST))
+    return audit.fate_audit(filter_stage(StudyData(spark, data_dir).archive, NEST))
 
 
 def bad_nests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +85,7 @@ def audit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bad_nest_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every visit to the archived nests that fail the audit, numbered for a person to read through."""
-    rows = filter_stage(_archive(spark, data_dir), NEST)
+    rows = filter_stage(StudyData(spark, data_dir).archive, NEST)
     heavy = HeavyGroups(rows, ["nest"])
     failing = audit.bad_nests(audit.fate_audit(rows)).select("nest")
     histories = lookup_join(rows, materialize(failing), ["nest"], "left_semi", heavy=heavy)
@@ -99,7 +99,7 @@ def bad_nest_histories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_interval_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dated archive rows whose exposure, year or day of year is not what their dates imply."""
-    dated = filter_not_null(_archive(spark, data_dir), "visit_date")
+    dated = filter_not_null(StudyData(spark, data_dir).archive, "visit_date")
     checked = ("exposure", "year", "julian_day")
     return (
         along_groups(dated, ["stage", "nest"], ["visit_date", "seq"], {"expected_exposure": exposure_days()})
@@ -125,10 +125,6 @@ def write_audit_reports(nest_stage: DataFrame, folder: str) -> None:
         )
 
 
-def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    return StudyData(spark, data_dir).table("exposure_archive")
-
-
 def _save_cleaned(data: StudyData, saved: DataFrame, folder: str, name: str) -> DataFrame:
     write_csv(audit.drop_censored(saved, heavy=data.heavy_tidied_nests), child(folder, name))
     return reload_exposure(data.spark, folder, name)

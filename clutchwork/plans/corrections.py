@@ -26,7 +26,7 @@ def visit_log_upsert(spark: SparkSession, data_dir: str, output_dir: str | None
     data = StudyData(spark, data_dir)
     store = StudyStore(spark, output_folder(spark, output_dir, "visit_log_upsert"))
     store.start_log(data.log)
-    store.merge_changes(data.table("visit_changes"))
+    store.merge_changes(data.changes)
     return store.visits()
 
 
@@ -43,7 +43,7 @@ def exposure_incremental_refresh(
     store = StudyStore(spark, output_folder(spark, output_dir, "exposure_incremental_refresh"))
     before = _as_stored(data, store)
     run_together(spark, lambda: _start_exposure(before, store), lambda: store.start_log(data.log))
-    store.merge_changes(data.table("visit_changes"))
+    store.merge_changes(data.changes)
 
     old, log, touched = store.exposure.read(), store.visits(), store.seqs_changed_since_refresh()
     nests = materialize(nests_holding(old.select("seq", "nest").union(log.select("seq", "nest")), touched))
@@ -66,7 +66,7 @@ def exposure_incremental_refresh(
 def fate_revisions(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The histories that end differently, appear or vanish once the feed is applied to the log."""
     data = StudyData(spark, data_dir, study)
-    winners = materialize(winning_changes(data.table("visit_changes").drop("notes")))
+    winners = materialize(winning_changes(data.changes.drop("notes")))
     old, new = (
         data.replacing(nest_visits=visits).outcomes().select("nest", "stage", "outcome", "exposure")
         for visits in before_and_after(data.log.drop("notes"), winners)

@@ -197,21 +197,17 @@ def fate_legend(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 
 def archive_fate_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many fate marks each archived row carries."""
-    return _archive(spark, data_dir).select("seq", "stage", "nest", fate_sum().alias("fate_sum"))
+    return StudyData(spark, data_dir).archive.select("seq", "stage", "nest", fate_sum().alias("fate_sum"))
 
 
 def uncensored_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived rows that cleaning keeps, without saving anything."""
-    return audit.drop_censored(_archive(spark, data_dir), ["stage", "nest"])
+    return audit.drop_censored(StudyData(spark, data_dir).archive, ["stage", "nest"])
 
 
 def archive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranges and exact quartiles of the archive's measured columns, which show up slips in hand edits."""
-    return distributions.numeric_summary(_archive(spark, data_dir), ["exposure", "julian_day", *CLIMATE])
-
-
-def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    return StudyData(spark, data_dir).table("exposure_archive")
+    return distributions.numeric_summary(StudyData(spark, data_dir).archive, ["exposure", "julian_day", *CLIMATE])
 
 
 def _measured(data: StudyData, *shown: str, **measures: Measure) -> DataFrame:

@@ -113,5 +113,5 @@ def _number_in_file_order(scan: DataFrame, columns: Sequence[Column], name: str,
     )
     sizes = materialize(rows.groupBy(*split).agg(F.count("*").alias("_rows"), F.max("_id").alias("_last_id")))
     ends = along_groups(sizes, ["_file"] if per_file else [], split, {"_end": running_sum(F.col("_rows"))})
-    numbered = lookup_join(rows, ends, split, "inner", spread_by=None)
+    numbered = lookup_join(rows, ends, split, "inner", spread_by="_id")
     return numbered.withColumn(name, F.col("_end") - (F.col("_last_id") - F.col("_id")))

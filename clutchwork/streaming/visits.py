@@ -26,7 +26,8 @@ def stream_visit_ingest(
     """Append arriving visits within the study to a table, with their treatments; quarantine undated rows."""
     data, folder = StudyData(spark, data_dir, study), output_folder(spark, output_dir, "stream_visit_ingest")
     log = open_arrivals(data, "nest_visits", folder)
-    visits = join_management(scope_visits(log, data.sites, study), data.management, study.missing_covariate)
+    scoped = scope_visits(log, data.sites, study, data.heavy_sites)
+    visits = join_management(scoped, data.management, study.missing_covariate, heavy=data.heavy_sites)
     undated = log.where(read_date(F.col("visit_date")).isNull())
     table, _ = run_together(
         spark,
@@ -72,7 +73,7 @@ def stream_brood_proportions(
     """Keep the table of fledged broods current, adding, revising and withdrawing broods."""
     data, folder = StudyData(spark, data_dir, study), output_folder(spark, output_dir, "stream_brood_proportions")
     broods = assess_broods(_arriving_visits(data, folder), study)
-    table = join_cohort_management(broods, data.management, study.missing_covariate)
+    table = join_cohort_management(broods, data.management, study.missing_covariate, data.heavy_sites)
     return update_table(table, folder, "current_broods", ["nest"], schemas.BROODS.names, removed=~has_fledged())
 
 
@@ -96,4 +97,4 @@ def stream_weekly_site_activity(
 
 
 def _arriving_visits(data: StudyData, folder: str) -> DataFrame:
-    return scope_visits(open_arrivals(data, "nest_visits", folder), data.sites, data.study)
+    return scope_visits(open_arrivals(data, "nest_visits", folder), data.sites, data.study, data.heavy_sites)

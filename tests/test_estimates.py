@@ -156,9 +156,11 @@ def test_sign_flips_estimate_the_exact_p_value_and_repeat(spark):
     assert_same_rows(sign_flip_test(table.repartition(5), "kind", "site", "effect"), tests)
 
 
-def test_permutation_test_takes_every_treated_site(spark, sample_dir):
-    contrasts = grouped(sql_rows("impact_contrast", sample_dir), "treatment")
-    tests = impact_permutation_test(spark, sample_dir).collect()
+@pytest.mark.parametrize("data", ["sample_dir", "odd_dir"])
+def test_permutation_test_takes_every_treated_site(request, spark, data):
+    data_dir = request.getfixturevalue(data)
+    contrasts = grouped(sql_rows("impact_contrast", data_dir), "treatment")
+    tests = impact_permutation_test(spark, data_dir).collect()
     assert len(tests) == len(contrasts) > 0
     for treatment, sites, mean_effect, p_value in tests:
         effects = [row["effect"] for row in contrasts[treatment,]]
@@ -166,9 +168,11 @@ def test_permutation_test_takes_every_treated_site(spark, sample_dir):
         assert p_value == pytest.approx(exact_p_value(effects), abs=0.015)
 
 
-def test_bootstrap_agrees_with_resampling_single_histories(spark, crowded_spark, sample_dir):
-    groups = grouped((row for row in sql_rows("stage_outcomes", sample_dir) if row["exposure"] > 0), "stage", "species")
-    estimates = rows_of(bootstrap_survival_intervals(spark, sample_dir))
+@pytest.mark.parametrize("data", ["sample_dir", "odd_dir"])
+def test_bootstrap_agrees_with_resampling_single_histories(request, spark, crowded_spark, data):
+    data_dir = request.getfixturevalue(data)
+    groups = grouped((row for row in sql_rows("stage_outcomes", data_dir) if row["exposure"] > 0), "stage", "species")
+    estimates = rows_of(bootstrap_survival_intervals(spark, data_dir))
     assert len(estimates) == len(groups) and any(row["lower_bound"] for row in estimates)
     for row in estimates:
         days, lost = np.array([(each["exposure"], each["failed"]) for each in groups[row["stage"], row["species"]]]).T
@@ -180,7 +184,7 @@ def test_bootstrap_agrees_with_resampling_single_histories(spark, crowded_spark,
             bounds = np.quantile(1 - lost[picks].sum(axis=1) / days[picks].sum(axis=1), [0.025, 0.975])
             ideal = pytest.approx(list(bounds), abs=np.ptp(bounds) / 10)
         assert [row["lower_bound"], row["upper_bound"]] == ideal
-    assert_same_rows(bootstrap_survival_intervals(crowded_spark, sample_dir), estimates, tolerance=0)
+    assert_same_rows(bootstrap_survival_intervals(crowded_spark, data_dir), estimates, tolerance=0)
 
 
 def test_distinct_nests_are_close_at_every_level(spark, odd_dir):

@@ -70,9 +70,11 @@ def test_competing_risks(spark, odd_dir, tmp_path):
         assert_is_maximum(fit, log_likelihood, tmp_path / "multinomial_fate_fit")
 
 
-def test_inflated_beta(spark, sample_dir, tmp_path):
-    result = fits.brood_inflated_beta_fit(spark, sample_dir, tmp_path).toPandas()
-    rows = observations("brood_proportions", sample_dir)
+@pytest.mark.parametrize("data", ["sample_dir", "odd_dir"])
+def test_inflated_beta(request, spark, data, tmp_path):
+    data_dir = request.getfixturevalue(data)
+    result = fits.brood_inflated_beta_fit(spark, data_dir, tmp_path).toPandas()
+    rows = observations("brood_proportions", data_dir)
 
     def log_likelihood(fit):
         parts = {component: linear(rows, terms) for component, terms in fit.groupby("component")}
@@ -118,8 +120,10 @@ def assert_margins_match(fitted):
         assert list(totals.expected) == pytest.approx(list(totals.predations), rel=1e-7, abs=0)
 
 
-def test_site_and_year_factors_reproduce_both_margins(spark, sample_dir, tmp_path):
-    fitted = site_year_effects(spark, sample_dir, tmp_path).toPandas()
+@pytest.mark.parametrize("data", ["sample_dir", "odd_dir"])
+def test_site_and_year_factors_reproduce_both_margins(request, spark, data, tmp_path):
+    data_dir = request.getfixturevalue(data)
+    fitted = site_year_effects(spark, data_dir, tmp_path).toPandas()
     assert_margins_match(fitted)
     sites = pd.read_parquet(tmp_path / "site_year_effects" / "site_factors").set_index("site").site_factor
     saved_years = read_csv(tmp_path / "site_year_effects" / "year_factors")

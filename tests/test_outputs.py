@@ -1,4 +1,4 @@
-"""The restartable run, the checks before it, and the command line."""
+"""What jobs save, the restartable run, the checks before it, and the command line."""
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -9,6 +9,8 @@ from clutchwork.cli import main
 from clutchwork.plans.cleaning import archive_cleaning
 from clutchwork.plans.covariates import site_year_covariates
 from clutchwork.plans.full_run import study_full_run
+from clutchwork.plans.log_quality import visit_validation
+from clutchwork.plans.model_inputs import brood_model_inputs
 from clutchwork.sources.tables import InputError
 from tests.support import assert_same_rows, copy_study, read_csv, read_input, rows_of, sql_rows
 
@@ -59,6 +61,26 @@ def test_archive_cleaning_saves_both_stages_and_its_reports(spark, sample_dir, t
         assert len(read_csv(tmp_path / report)) == len(sql_rows(report, sample_dir)) > 0
 
 
+def test_validation_puts_each_row_whole_in_exactly_one_table(spark, odd_dir, tmp_path):
+    problems = visit_validation(spark, odd_dir, tmp_path).collect()
+    sound, quarantine = (pq.read_table(tmp_path / name).to_pylist() for name in ("sound_visits", "visit_quarantine"))
+    listed = [(row["seq"], problem) for row in quarantine for problem in row.pop("problems")]
+    assert sorted(listed) == sorted(row[:2] for row in problems)
+    assert_same_rows(sound + quarantine, read_input(odd_dir, "nest_visits"))
+
+
+def test_saved_indexes_and_scales_lead_back_from_model_input(spark, odd_dir, tmp_path):
+    inputs = brood_model_inputs(spark, odd_dir, tmp_path).collect()
+    sites, scales = (pq.read_table(tmp_path / "brood_model" / name).to_pylist() for name in ("site_index", "scales"))
+    site_of = {row["site_index"]: row["site"] for row in sites}
+    (scale,) = (row for row in scales if row["variable"] == "exposure")
+    decoded = {
+        row.nest: (site_of[row.site_index], round(scale["mean"] + scale["deviation"] * row.z_exposure))
+        for row in inputs
+    }
+    assert decoded == {row["nest"]: (row["site"], row["exposure"]) for row in sql_rows("brood_proportions", odd_dir)}
+
+
 @pytest.mark.usefixtures("spark")
 def test_command_line_passes_settings_and_saves_reports(sample_dir, tmp_path, capsys):
     main(["fledge_threshold_sweep", sample_dir, "--output", str(tmp_path), "--fledging-days", "KILL=25", "--show", "1"])

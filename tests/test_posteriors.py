@@ -15,7 +15,7 @@ from clutchwork.models.likelihoods import competing_losses, poisson_counts
 from clutchwork.models.regression import Regression
 from clutchwork.models.treatment_effects import impact_posterior
 from clutchwork.study import LOSS_STATUSES
-from tests.support import assert_same_rows, copy_study, read_csv, read_input, sql_result, write_study
+from tests.support import assert_same_rows, copy_study, read_csv, read_input, sql_result, sql_rows, write_study
 
 
 def as_table(spark, cells: pd.DataFrame):
@@ -100,7 +100,7 @@ def simulated(tmp_path_factory):
     """A made-up study with its true nest numbers.
 
     Lights go to the sites with most predation and cut it by 60%; they change nothing else. Crews see a nest on
-    about one day in six, so they miss many of those that are lost early.
+    about one day in six, so they miss many of those that are lost early. Some entries are repeated or faulty.
     """
     random, log, management, nests = np.random.default_rng(4), [], [], {}
     for site, risk in enumerate(np.sort(random.lognormal(math.log(0.035), 0.4, 24))):
@@ -117,6 +117,7 @@ def simulated(tmp_path_factory):
                     visits.append((f"{year}-05-25", "Hatched"))
                     visits.append((f"{year}-06-20", None, "Fledged", 3, random.binomial(3, 0.6)))
                 log += [(f"{site}-{year}-{number}", "LETE", f"site {site}", *visit) for visit in visits]
+    log += log[::50] + [(None, None, "site 0", "2020-05-01"), ("UNK", "LETE", None, "2020-05-01"), ("", "", "site 1")]
     data_dir = write_study(
         tmp_path_factory.mktemp("simulated"),
         nest_visits=[(seq, *visit) for seq, visit in enumerate(log)],
@@ -180,6 +181,18 @@ def test_hatch_forecast_beats_the_past_share_on_later_seasons(spark, larger_samp
     assert [float(report["model"]), float(report["baseline"])] == pytest.approx([error, baseline])
 
 
+def test_hatch_forecast_scores_odd_nests_too_and_ignores_how_later_ones_ended(spark, odd_dir, tmp_path):
+    nests = [row for row in sql_rows("stage_outcomes", odd_dir) if row["stage"] == "nest"]
+    later = [nest for nest in nests if nest["year"] > 2022 and nest["outcome"] != "censored"]
+    fledging = {"visit_date": "2032-06-01", "chick_status": "Fledged"}
+    chicks = [nest | fledging | {"seq": 10**6 + at} for at, nest in enumerate(later)]
+    all_hatched = copy_study(odd_dir, tmp_path, nest_visits=read_input(odd_dir, "nest_visits") + chicks)
+    scored = forecasts.hatch_forecast(spark, odd_dir)
+    expected = [{"nest": nest["nest"], "hatched": nest["outcome"] == "hatch"} for nest in later]
+    assert_same_rows(scored.where("probability > 0 AND probability < 1").select("nest", "hatched"), expected)
+    assert_same_rows(forecasts.hatch_forecast(spark, all_hatched).drop("hatched"), scored.drop("hatched"), tolerance=0)
+
+
 def test_causes_beat_the_past_shares_on_later_seasons(spark, larger_sample_dir, tmp_path):
     losses = sql_result("stage_outcomes", larger_sample_dir).to_pandas().query("stage == 'nest' and failed")
     past = losses.query("year <= 2022 and outcome != 'unknown'")

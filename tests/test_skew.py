@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from clutchwork.dataset import StudyData
 from clutchwork.operators import ordered
-from clutchwork.operators.joins import lookup_join
+from clutchwork.operators.joins import lookup_join, match
 from clutchwork.operators.skew import MIN_HEAVY_ROWS, HeavyGroups
 from clutchwork.sources.inline import inline_table
+from clutchwork.sources.sinks import write_parquet
+from clutchwork.streaming.arrivals import append_to_table
 from tests.support import assert_same_rows, physical_plan
 
 SCHEMA = "seq long, key string, part int, day int, value int"
@@ -108,6 +110,14 @@ def test_salted_joins_equal_broadcast_joins(spark, crowded_spark, how):
     assert_same_rows(salted, broadcast)
 
 
+def test_a_stream_of_unknown_skew_is_salted_without_doubling_rows(crowded_spark, tmp_path):
+    table = write_parquet(inline_table(crowded_spark, random_rows(seed=5), SCHEMA), tmp_path / "arrivals")
+    lookup = inline_table(crowded_spark, [(None, 1), ("hot", 2)], "key string, found int")
+    stream = crowded_spark.readStream.schema(SCHEMA).parquet(str(tmp_path / "arrivals"))
+    joined = append_to_table(lookup_join(stream, lookup, ["key"]), tmp_path, "joined")
+    assert_same_rows(joined, match(table, lookup, ["key"], "left"))
+
+
 def test_the_odd_study_has_heavy_nests_and_sites(crowded_spark, odd_dir):
     data = StudyData(crowded_spark, odd_dir)
     assert data.heavy_nests and data.heavy_sites
