@@ -14,6 +14,7 @@ INTERVAL_COLUMNS = (
     *("seq", "nest", "stage", "species", "site", "year", "technique", "visit_date", "julian_day"),
     *("exposure", "total_exposure", "is_last", "ever_chick", "outcome", "failed"),
 )
+TOTALS_KEY = ("stage", *SITE_YEAR)
 FATE_TOTALS = ("visits", "nests", "exposure_days", *FATE_MARKS)
 
 
@@ -62,18 +63,20 @@ def measure_intervals(
     )
 
 
-def total_fates(intervals: DataFrame) -> DataFrame:
-    """Visits, nests, exposure days and fates per stage, site and year. Every figure adds up over nests."""
-    fates = [F.sum(mark).alias(mark) for mark in FATE_MARKS]
+def fates_by_nest(intervals: DataFrame) -> DataFrame:
+    """What each nest contributes to the totals of each stage, site and year."""
     return (
         one_hot_fates(intervals)
-        .groupBy("stage", *SITE_YEAR, "nest")
-        .agg(F.count("*").alias("visits"), F.sum("exposure").alias("exposure"), *fates)
-        .groupBy("stage", *SITE_YEAR)
+        .groupBy(*TOTALS_KEY, "nest")
         .agg(
-            F.sum("visits").alias("visits"),
-            F.count("*").alias("nests"),
+            F.count("*").alias("visits"),
+            F.lit(1).alias("nests"),
             F.sum("exposure").alias("exposure_days"),
-            *fates,
+            *(F.sum(mark).alias(mark) for mark in FATE_MARKS),
         )
     )
+
+
+def total_fates(intervals: DataFrame) -> DataFrame:
+    """Visits, nests, exposure days and fates per stage, site and year."""
+    return fates_by_nest(intervals).groupBy(*TOTALS_KEY).agg(*(F.sum(name).alias(name) for name in FATE_TOTALS))

@@ -5,16 +5,15 @@ from pyspark.sql import functions as F
 
 from clutchwork.dataset import StudyData
 from clutchwork.operators.changes import before_and_after
-from clutchwork.operators.intervals import FATE_TOTALS, total_fates
+from clutchwork.operators.intervals import FATE_TOTALS, TOTALS_KEY, fates_by_nest, total_fates
 from clutchwork.session import output_folder, run_together
 from clutchwork.sources.keyed_table import KeyedTable
 from clutchwork.sources.store import StudyStore
 from clutchwork.storage import child
 from clutchwork.streaming.arrivals import for_each_batch, open_arrivals
-from clutchwork.study import DEFAULT_STUDY, SITE_YEAR, Study
+from clutchwork.study import DEFAULT_STUDY, Study
 
 _TABLE = "current_site_year_fates"
-_KEY = ["stage", *SITE_YEAR]
 
 
 def stream_site_year_fates(
@@ -29,7 +28,7 @@ def stream_site_year_fates(
     # The versions of this log and of the totals both follow the batch numbers, so no other job may share it.
     store = StudyStore(spark, child(folder, "followed_log"))
     first_totals = total_fates(data.intervals())
-    totals = KeyedTable(spark, child(folder, _TABLE), first_totals.schema, _KEY)
+    totals = KeyedTable(spark, child(folder, _TABLE), first_totals.schema, TOTALS_KEY)
     changes, *_ = run_together(
         spark,
         lambda: open_arrivals(data, "visit_changes", folder),
@@ -42,7 +41,7 @@ def stream_site_year_fates(
         store.merge_changes(batch, version)
         shifts = _shifts(data, store, version)
         shifted = {name: F.coalesce(name, F.lit(0)) + F.col("shift")[name] for name in FATE_TOTALS}
-        updated = shifts.join(totals.read(version - 1), _KEY, "left").withColumns(shifted)
+        updated = shifts.join(totals.read(version - 1), list(TOTALS_KEY), "left").withColumns(shifted)
         totals.commit(updated, removed=F.col("visits") == 0, version=version)
 
     for_each_batch(changes, folder, _TABLE, follow)
@@ -52,11 +51,12 @@ def stream_site_year_fates(
 def _shifts(data: StudyData, store: StudyStore, version: int) -> DataFrame:
     """By how much one version of the stored log moves each total, as a struct `shift`."""
     log = store.visits(version - 1).drop("notes", "changed")
-    before, after = before_and_after(log, store.log.committed_rows(version))
-
-    def contribution(visits: DataFrame, sign: int) -> DataFrame:
-        return total_fates(data.replacing(nest_visits=visits).intervals()).withColumn("sign", F.lit(sign))
-
-    taken_back, added = run_together(data.spark, lambda: contribution(before, -1), lambda: contribution(after, 1))
-    shift = F.struct(*(F.sum(F.col(name) * F.col("sign")).alias(name) for name in FATE_TOTALS))
-    return taken_back.union(added).groupBy(*_KEY).agg(shift.alias("shift"))
+    states = before_and_after(log, store.log.committed_rows(version))
+    # A sign in front of the nest id keeps the two states of a nest apart, so that one shuffle measures both.
+    taken_back, added = (
+        visits.withColumn("nest", F.concat_ws(" ", F.lit(sign), "nest")) for sign, visits in zip("-+", states)
+    )
+    contributions = fates_by_nest(data.replacing(nest_visits=taken_back.union(added)).intervals())
+    sign = F.when(F.col("nest").startswith("+"), 1).otherwise(-1)
+    shift = F.struct(*(F.sum(F.col(name) * sign).alias(name) for name in FATE_TOTALS))
+    return contributions.groupBy(*TOTALS_KEY).agg(shift.alias("shift"))
