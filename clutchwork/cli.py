@@ -9,7 +9,7 @@ from dataclasses import replace
 from clutchwork.catalog import jobs
 from clutchwork.session import build_session
 from clutchwork.sources.sinks import write_csv
-from clutchwork.sources.tables import InputError
+from clutchwork.sources.tables import InputError, check_tables, tables_in
 from clutchwork.storage import child
 from clutchwork.study import DEFAULT_STUDY, Study
 
@@ -78,6 +78,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     offered = {"output_dir": options.output, "study": _study(options), "nest": options.nest}
     spark = build_session(options.master)
     try:
+        check_tables(spark, options.data_dir, tables_in(spark, options.data_dir))
         result = job(spark, options.data_dir, **{name: value for name, value in offered.items() if name in takes})
         if options.output and "output_dir" not in takes:
             write_csv(result, child(options.output, options.job))

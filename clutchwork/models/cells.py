@@ -29,9 +29,10 @@ class Cells:
         self._by_site = by_site
         self._partitions = rows.rdd.getNumPartitions()
 
-    def years(self) -> np.ndarray:
-        """The distinct years of the cells, ascending."""
-        return np.array(sorted(year for (year,) in self._rows.select("year").distinct().collect()), dtype=int)
+    def years(self, at_most: int | None = None) -> np.ndarray:
+        """The distinct years of the cells, ascending. If there are too many, those with the most cells."""
+        by_size = sorted((-cells, year) for year, cells in self._rows.groupBy("year").count().collect())
+        return np.array(sorted(year for _, year in by_size[:at_most]), dtype=int)
 
     def total(self, contribution: Callable[[Columns], Mapping[str, np.ndarray]]) -> dict[str, np.ndarray]:
         """Add up the named arrays that `contribution` gives for each batch; nothing if there are no rows."""

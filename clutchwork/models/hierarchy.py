@@ -1,7 +1,7 @@
 """Bayesian regressions with site and year effects, by a nested Laplace approximation.
 
-A Markov chain would need thousands of passes over the data; this takes about ten. The site effects, whose
-number grows with the data, are integrated out on the executors and never gathered.
+A Markov chain would need thousands of passes over the data; this takes ten or twenty. The site effects,
+whose number grows with the data, are integrated out on the executors and never gathered.
 
 Priors: coefficients are normal around 0 with standard deviation 5. Site and year effects are normal around
 0, and the logarithms of their standard deviations are normal around log 0.3 with standard deviation 1.
@@ -27,8 +27,11 @@ _USUAL_PERSISTENCE = math.atanh(0.5)
 _MAX_PASSES = 60
 _YEAR_SPREAD_STEPS = 25
 _SLOWEST_PACE = 0.1
-# The search ends when no parameter would move by more than this share of its posterior standard deviation.
+# The search ends when every step is within this share of a posterior standard deviation, or is negligible.
 _SETTLED = 0.05
+_NEGLIGIBLE_STEP = 1e-5
+# A vast log holds thousands of mistyped years. Their rows count, but without an effect of their own.
+_MAX_YEAR_EFFECTS = 100
 
 
 @dataclass(frozen=True)
@@ -93,7 +96,7 @@ def fit_hierarchy(cells: Cells, model: Regression, drifting: bool = False) -> Po
 
     With `drifting`, a site's effect follows a first-order autoregression around its own lasting level.
     """
-    years = cells.years()
+    years = cells.years(None if drifting else _MAX_YEAR_EFFECTS)
     pooled = fit_ridge(cells, model, COEFFICIENT_SD**-2, tolerance=25.0)
     coefficients = np.hstack([pooled.coefficients, np.zeros((len(model.predictors), len(years)))])
     year_spread = np.full(model.varying, USUAL_LOG_SPREAD)
@@ -166,7 +169,7 @@ def _spread_distribution(mode: float, variance: float, groups: int) -> tuple[np.
 
 
 def _is_settled(step: np.ndarray, covariance: np.ndarray) -> bool:
-    return bool(np.all(np.abs(step) <= _SETTLED * np.sqrt(np.diag(covariance))))
+    return bool(np.all(np.abs(step) <= np.maximum(_SETTLED * np.sqrt(np.diag(covariance)), _NEGLIGIBLE_STEP)))
 
 
 def _step_with_year_spread(
@@ -183,7 +186,7 @@ def _step_with_year_spread(
     score = (np.zeros(free.size) + sums.get("score", 0))[free]
     curvature = (np.zeros((free.size,) * 2) + sums.get("curvature", 0))[square]
     predictor, column = (index.ravel()[free] for index in np.indices(shape))
-    yearly = column >= len(model.terms)
+    yearly, pace = column >= len(model.terms), _Pace(fastest=3.0)
 
     for _ in range(_YEAR_SPREAD_STEPS):
         variances = np.full(len(coefficients), COEFFICIENT_SD**2)
@@ -199,11 +202,12 @@ def _step_with_year_spread(
             slopes,
         )
         spread_curvature += np.eye(len(spread))
+        spread_covariance = np.linalg.inv(spread_curvature)
         spread_step = newton_step(spread_score + USUAL_LOG_SPREAD - spread, spread_curvature, 1.0)
         if np.abs(spread_step).max() < 1e-3:
             break
-        spread = spread + 0.7 * spread_step
+        spread = spread + pace.adjusted(spread_step, spread_covariance).clip(-1, 1)
 
     full_step, full_covariance = np.zeros(free.size), np.zeros((free.size,) * 2)
     full_step[free], full_covariance[square] = step, covariance
-    return full_step, full_covariance, spread, np.linalg.inv(spread_curvature)
+    return full_step, full_covariance, spread, spread_covariance

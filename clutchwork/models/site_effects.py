@@ -27,7 +27,7 @@ class Shared:
 
     Attributes:
         model: Each of its varying predictors gets an effect per site and one per year.
-        years: The years that occur, ascending.
+        years: The years that have an effect, ascending.
         coefficients: A matrix of predictors by terms and then years.
         covariance: The posterior covariance of the flattened coefficients.
         site_spread: The log standard deviation of each predictor's site effects. With `drifting`, the log
@@ -70,15 +70,15 @@ class SiteEffects:
 
     def __init__(self, shared: Shared, cells: Columns):
         self._shared, self._cells, self._width = shared, cells, shared.model.varying
-        year = np.searchsorted(shared.years, cells["year"])
-        self._design = np.hstack([design_matrix(cells, shared.model.terms), np.eye(len(shared.years))[year]])
+        in_year = cells["year"][:, None] == shared.years
+        self._design = np.hstack([design_matrix(cells, shared.model.terms), in_year])
         self._baseline = self._design @ shared.coefficients.T
         self._precision = np.linalg.inv(shared.prior())
 
         # A slot holds one effect per varying predictor. A site has one slot, or one per year if it drifts.
         self._sites = cells["site_number"][-1] + 1
         self._slots = len(shared.years) if shared.drifting else 1
-        self._slot = cells["site_number"] * self._slots + (year if shared.drifting else 0)
+        self._slot = cells["site_number"] * self._slots + (in_year.argmax(axis=1) if shared.drifting else 0)
         self._slot_starts = np.flatnonzero(np.diff(self._slot, prepend=-1))
 
         self._modes = np.zeros((self._sites, self._slots * self._width))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clutchwork import schemas, storage
 from clutchwork.sources.csv_files import raw_csv_columns, scan_lines, scan_raw_csv
 
+_SUFFIXES = (".parquet", ".csv")
 # No study table depends on these, so an input may lack them.
 _OPTIONAL_COLUMNS = {"notes"}
 
@@ -17,13 +18,19 @@ class InputError(ValueError):
 
 def locate_table(spark: SparkSession, folder: str, name: str) -> str:
     """The path of `<name>.parquet` or else `<name>.csv`; either may be a file or a folder of files."""
-    for suffix in (".parquet", ".csv"):
+    for suffix in _SUFFIXES:
         path = storage.child(folder, name + suffix)
         if storage.exists(spark, path):
             return path
     raise InputError(f"{folder} holds neither {name}.parquet nor {name}.csv")
 
 
+def tables_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the input tables that `folder` holds."""
+    present = set(storage.names_in(spark, folder))
+    return [name for name in schemas.INPUT_TABLES if any(name + suffix in present for suffix in _SUFFIXES)]
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """An input table with its declared schema."""
     path, schema = locate_table(spark, folder, name), schemas.INPUT_TABLES[name]

@@ -99,7 +99,11 @@ def test_command_line_refuses_what_it_cannot_do(arguments):
 
 
 @pytest.mark.usefixtures("spark")
-def test_command_line_names_a_missing_table(tmp_path, capsys):
+def test_command_line_names_a_missing_table_or_column(tmp_path, capsys):
     with pytest.raises(SystemExit):
-        main(["bad_nests", str(tmp_path)])
-    assert "neither exposure_archive.parquet nor exposure_archive.csv" in capsys.readouterr().err
+        main(["treatment_spells", str(tmp_path)])
+    assert "neither site_management.parquet nor site_management.csv" in capsys.readouterr().err
+    (tmp_path / "site_management.csv").write_text("Site,Year,exterior_fence,entry_fence,interior_fence,lamps\n")
+    with pytest.raises(SystemExit):
+        main(["treatment_spells", str(tmp_path)])
+    assert capsys.readouterr().err == "clutchwork: site_management: no column lights\n"

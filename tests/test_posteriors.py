@@ -95,6 +95,17 @@ def test_drifting_abundance_recovers_the_dynamics_it_was_simulated_from(spark):
     assert np.mean(np.abs(fitted["mean"] - log_mean) < 1.96 * fitted.sd) == pytest.approx(0.95, abs=0.02)
 
 
+def test_mistyped_years_count_without_swelling_the_model(spark):
+    real = pd.DataFrame({"site": range(300), "year": 2020, "count": 1})
+    mistyped = pd.DataFrame({"site": range(300), "year": range(3000, 3300), "count": 3})
+    rows = as_table(spark, pd.concat([real, mistyped]).assign(intercept=1.0, offset=0.0, weight=1))
+    with held_cells(rows, by_site=True) as cells:
+        posterior = fit_hierarchy(cells, Regression(poisson_counts, ("nests",), ("intercept",)))
+        assert posterior.fitted(cells).count() == 600
+    assert posterior.converged and len(posterior.shared.years) == 100 and 2020 in posterior.shared.years
+    assert posterior.coefficient("intercept")[0] == pytest.approx(math.log(3), abs=0.1)
+
+
 @pytest.fixture(scope="module")
 def simulated(tmp_path_factory):
     """A made-up study with its true nest numbers.
