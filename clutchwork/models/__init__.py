@@ -2,4 +2,7 @@
 
 Spark reduces the data to weighted cells and sums likelihood derivatives over them, one pass per step.
 Only those sums, whose size depends on the number of coefficients, ever leave the executors.
+
+The modules that run on executors register themselves to be pickled by value, so the package need not be
+installed there.
 """

@@ -11,7 +11,6 @@ from typing import NamedTuple
 import numpy as np
 from pyspark import cloudpickle
 
-# Executors receive this code with each task, so the package need not be installed on them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Columns = Mapping[str, np.ndarray]

@@ -44,11 +44,20 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def tune(spark: SparkSession) -> None:
     """Apply the performance settings that suit these jobs, except where the session has chosen its own."""
-    for name, value in _TUNING.items():
+    settings = dict(_TUNING)
+    if _is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        # Streams cannot merge small partitions, and 200 state stores swamp one machine. Batches keep their 200.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        settings["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = "200"
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
@@ -58,7 +67,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not _is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="clutchwork-"))
     return context.getCheckpointDir()

@@ -31,3 +31,11 @@ def test_tuning_leaves_the_sessions_own_choices(spark):
     tune(session)
     assert session.conf.get("spark.sql.files.openCostInBytes") == "8m"
     assert session.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+    assert session.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) is None
+
+
+def test_an_unconfigured_local_session_keeps_one_state_store_per_core(spark):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    tune(session)
+    assert session.conf.get("spark.sql.shuffle.partitions") == str(spark.sparkContext.defaultParallelism)
