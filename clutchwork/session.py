@@ -25,6 +25,8 @@ _TUNING = {
     # A visit takes about 8 bytes of Parquet, so Spark's smallest split of 4 MB would leave cores idle.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Jobs of many steps would otherwise hold every step's shuffle files until a garbage collection happens to run.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Models pass over their cached cells many times, and each needless partition costs a Python task per pass.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Streams accept visits however late, so their state grows with the log and must not live on the heap.
@@ -83,11 +85,21 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a cache, the table outlives lost executors, and its true size is known when joins are planned.
     """
-    spark = rows.sparkSession
-    folder = output_folder(spark, None, "scratch")
-    storage.make_scratch_folder(spark, folder)
+    folder = output_folder(rows.sparkSession, None, "scratch")
+    storage.make_scratch_folder(rows.sparkSession, folder)
+    return _written(rows, folder)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like `materialize` whose tables are removed at the end of the block."""
+    with storage.scratch_folder(spark, output_folder(spark, None, "scratch")) as folder:
+        yield lambda rows: _written(rows, storage.child(folder, uuid.uuid4().hex))
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager

@@ -1,6 +1,7 @@
 """Small file operations on whatever file system the cluster is set up for."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -74,3 +75,15 @@ def make_scratch_folder(spark: SparkSession, path: str) -> None:
         raise FileExistsError(path)
     system.mkdirs(location)
     system.deleteOnExit(location)
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """Create a folder for the length of a block. An existing path is refused."""
+    make_scratch_folder(spark, path)
+    try:
+        yield path
+    finally:
+        system, location = _locate(spark, path)
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)
