@@ -9,7 +9,7 @@ from dataclasses import replace
 from clutchwork.catalog import jobs
 from clutchwork.session import build_session
 from clutchwork.sources.sinks import write_csv
-from clutchwork.sources.tables import InputError, check_tables, tables_in
+from clutchwork.sources.tables import InputError
 from clutchwork.storage import child
 from clutchwork.study import DEFAULT_STUDY, Study
 
@@ -33,7 +33,8 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("data_dir", metavar="DATA_DIR", help="the folder of input tables")
     parser.add_argument("--output", metavar="DIR", help="where to save; a report is saved as CSV under its name")
     parser.add_argument("--show", type=int, metavar="ROWS", help="rows to print; by default 20, or none with --output")
-    parser.add_argument("--nest", help="for visit_history: the one nest id to look up")
+    parser.add_argument("--nest", help="for visit_history and clean_nest_lookup: the one nest id to look up")
+    parser.add_argument("--model", metavar="DIR", help="for fate_model_check: a saved multinomial_fate_fit to use")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     study = parser.add_argument_group("study settings")
     study.add_argument("--first-year", type=int, default=DEFAULT_STUDY.first_year, help="leave out earlier visits")
@@ -48,6 +49,7 @@ def _parser() -> argparse.ArgumentParser:
         metavar="SPECIES=DAYS",
         help="the age past which a brood can fly; may be repeated",
     )
+    study.add_argument("--site", action="append", help="a study site, in place of the site table; may be repeated")
     study.add_argument("--keep-missing", action="store_true", help="leave unknown covariates null instead of 0")
     study.add_argument("--blank-is-missing", action="store_true", help="read a blank chick status as no brood")
     return parser
@@ -61,6 +63,7 @@ def _study(options: argparse.Namespace) -> Study:
         fledging_days={**DEFAULT_STUDY.fledging_days, **dict(options.fledging_days)},
         missing_covariate=None if options.keep_missing else DEFAULT_STUDY.missing_covariate,
         blank_is_missing=options.blank_is_missing,
+        sites=options.site,
     )
 
 
@@ -70,15 +73,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     job = jobs()[options.job]
     takes = inspect.signature(job).parameters
-    if options.nest is not None and "nest" not in takes:
-        parser.error(f"{options.job} does not take --nest")
+    particulars = {name: value for name in ("nest", "model") if (value := getattr(options, name)) is not None}
+    for name in particulars.keys() - takes.keys():
+        parser.error(f"{options.job} does not take --{name}")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("clutchwork").setLevel(logging.INFO)
 
-    offered = {"output_dir": options.output, "study": _study(options), "nest": options.nest}
+    offered = {"output_dir": options.output, "study": _study(options), **particulars}
     spark = build_session(options.master)
     try:
-        check_tables(spark, options.data_dir, tables_in(spark, options.data_dir))
         result = job(spark, options.data_dir, **{name: value for name, value in offered.items() if name in takes})
         if options.output and "output_dir" not in takes:
             write_csv(result, child(options.output, options.job))

@@ -25,6 +25,26 @@ def csv_fields(line: Column) -> Column:
     return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_WELL_QUOTED_LINE), quoted_fields)
 
 
+def has_odd_quotes(line: Column) -> Column:
+    """Whether a CSV line cannot be a record by itself, as a quote in it has no partner."""
+    return line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
+
+
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a CSV line can be the first of a record that has a line break in a quoted field."""
+    return F.concat(line, F.lit('"')).rlike(_WELL_QUOTED_LINE)
+
+
+def starts_inside_quotes(line: Column) -> Column:
+    """Whether a CSV line can be the last of such a record."""
+    return F.concat(F.lit('"'), without_return(line)).rlike(_WELL_QUOTED_LINE)
+
+
+def without_return(line: Column) -> Column:
+    """A line without the carriage return of a Windows line end."""
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
 def unquote(field: Column) -> Column:
     """The text of one well-formed CSV field."""
     inside = field.substr(F.lit(2), F.length(field) - 2)

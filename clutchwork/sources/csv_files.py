@@ -1,20 +1,29 @@
 """Reading CSV files: raw exports as crews wrote them, and prepared tables as they were saved."""
 
+import logging
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, LongType, StringType, StructField, StructType
 
+from clutchwork.functions import text as csv_text
 from clutchwork.functions.text import MISSING_MARK, tidy_text
+from clutchwork.functions.values import any_of, first_match
 from clutchwork.operators.exports import EXPORT_HEADERS
 from clutchwork.operators.joins import lookup_join
-from clutchwork.operators.ordered import along_groups, running_sum
-from clutchwork.session import materialize
+from clutchwork.operators.ordered import along_groups, position, previous, running_min, running_sum
+from clutchwork.session import materialize, output_folder, scratch_tables
+from clutchwork.sources.sinks import write_parquet
+
+logger = logging.getLogger(__name__)
 
 # Quotes are escaped by doubling and in no other way; by default the parser also takes NUL for an escape.
 _READING = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "enforceSchema": False}
+_TRIMMING = {"ignoreLeadingWhiteSpace": True, "ignoreTrailingWhiteSpace": True}
+# A quote that is still open after this many lines is taken for a slip, and its line is quarantined.
+_MAX_RECORD_LINES = 100_000
 
 
 def scan_raw_csv(
@@ -22,35 +31,43 @@ def scan_raw_csv(
     path: str,
     schema: StructType | None = None,
     rename: Mapping[str, str] = EXPORT_HEADERS,
-    multi_line: bool = True,
+    quarantine: str | None = None,
 ) -> DataFrame:
     """Read raw CSV files that share one header. NA is null, while blank text stays blank and untrimmed.
 
+    Even a single file is read in parallel, quoted line breaks included. Empty lines are skipped. A record with a
+    stray quote, the wrong number of fields or a value of the wrong type is set aside, and a warning says where.
+
     Args:
         spark: The session.
         path: A file or a folder of files.
         schema: The columns to return, found by name; one that the files lack is null, except `seq`,
             which then numbers the rows in file order. By default, `seq` and every column as text.
         rename: Column names by header, once its punctuation is dots. Other headers go to lower case.
-        multi_line: Whether quoted text may hold line breaks. Without them, a huge file is read in parallel.
+        quarantine: Where to save the `file_name`, `line_no`, `line_text` and `problem` of the records set aside.
+            By default they go to a new folder in the shared one, if there are any.
     """
-    raw = spark.read.options(**_READING, multiLine=multi_line).csv(str(path))
-    headers = _headers_by_name(raw.columns, rename)
+    headers = spark.read.options(**_READING).csv(str(path)).columns
+    places = {name: headers.index(header) for name, header in _headers_by_name(headers, rename).items()}
     if schema is None:
-        texts = [StructField(name, StringType()) for name in headers if name != "seq"]
+        texts = [StructField(name, StringType()) for name in places if name != "seq"]
         schema = StructType([StructField("seq", LongType()), *texts])
 
-    def column(field: StructField) -> Column:
-        if field.name not in headers:
-            return F.lit(None).cast(field.dataType).alias(field.name)
-        text = F.coalesce(_named(headers[field.name]), F.lit(""))
-        missing = [MISSING_MARK] if isinstance(field.dataType, StringType) else [MISSING_MARK, ""]
-        return F.when(~text.isin(missing), text.cast(field.dataType)).alias(field.name)
+    with scratch_tables(spark) as store:
+        lines = _numbered_lines(spark.read.text(str(path), lineSep="\n"), store)
+        first_lines = lines.where("line_no = 1").select(F.transform(_fields(), csv_text.unquote))
+        if first_lines.distinct().count() > 1:
+            raise ValueError(f"the files in {path} differ in their headers")
+        records = _rejoin_quoted_breaks(lines.where("line_no > 1"), len(headers), store)
+        parsed = materialize(_parsed(records.where(~F.col("line_text").isin("", "\r")), schema, places, len(headers)))
 
-    if "seq" not in schema.names or "seq" in headers:
-        return raw.select(*map(column, schema))
-    columns = [column(field) for field in schema if field.name != "seq"]
-    return _number_in_file_order(raw, columns, "seq", per_file=False).select(*schema.names)
+    rejects = parsed.where(F.isnotnull("reject.problem")).select("reject.*")
+    if (count := rejects.count()) or quarantine:
+        quarantine = output_folder(spark, quarantine, "csv_quarantine")
+        write_parquet(rejects, quarantine)
+    if count:
+        logger.warning("set %d records of %s aside in %s", count, path, quarantine)
+    return parsed.where(F.isnull("reject.problem")).select("row.*")
 
 
 def raw_csv_columns(spark: SparkSession, path: str) -> set[str]:
@@ -64,27 +81,21 @@ def scan_typed_csv(spark: SparkSession, path: str, schema: StructType | None = N
     A header that disagrees with `schema` is an error, and in Spark's default ANSI mode so is a value of the
     wrong type. Without a schema, types are inferred at the price of another pass over the files.
     """
-    missing = {"nullValue": MISSING_MARK, "emptyValue": MISSING_MARK}
-    reader = spark.read.options(**_READING, **missing, multiLine=True, mode="FAILFAST")
-    if schema is None:
-        schema = reader.csv(str(path), inferSchema=True).schema
-    as_text = reader.csv(str(path), StructType([StructField(name, StringType()) for name in schema.names]))
 
-    def column(field: StructField) -> Column:
-        text = _named(field.name)
-        value = tidy_text(text) if isinstance(field.dataType, StringType) else text.cast(field.dataType)
-        return value.alias(field.name)
+    def reader(**options: bool) -> DataFrameReader:
+        missing = {"nullValue": MISSING_MARK, "emptyValue": MISSING_MARK}
+        return spark.read.options(**_READING, **missing, **options, multiLine=True, mode="FAILFAST")
 
-    return as_text.select(*map(column, schema))
+    if schema is None:
+        schema = reader(**_TRIMMING).csv(str(path), inferSchema=True).schema
+    as_text = reader().csv(str(path), StructType([StructField(name, StringType()) for name in schema.names]))
+    return as_text.select(*(_typed(_named(field.name), field.dataType).alias(field.name) for field in schema))
 
 
 def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of the text files in a folder, as `file_name`, `line_no` (from 1) and `line_text`."""
-    columns = [F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line_text")]
-    lines = _number_in_file_order(spark.read.text(str(path)), columns, "line_no", per_file=True)
-    # File names come percent-encoded, and in that encoding a plus sign stands for itself.
-    file_name = F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B")))
-    return lines.select(file_name.alias("file_name"), F.col("line_no").cast("int"), "line_text")
+    lines = _numbered_lines(spark.read.text(str(path)), materialize)
+    return lines.select(_file_name(), F.col("line_no").cast("int"), "line_text")
 
 
 def _headers_by_name(headers: Sequence[str], rename: Mapping[str, str]) -> dict[str, str]:
@@ -99,19 +110,92 @@ def _named(header: str) -> Column:
     return F.col("`" + header.replace("`", "``") + "`")
 
 
-def _number_in_file_order(scan: DataFrame, columns: Sequence[Column], name: str, per_file: bool) -> DataFrame:
-    """Number the rows of a file scan without sorting them: only the sizes of its splits are accumulated."""
-    split = ["_file", "_offset"]
-    # Row ids are consecutive within a split. Writing them down keeps them the same for both readers below.
-    rows = materialize(
+def _typed(text: Column, kind: DataType) -> Column:
+    if isinstance(kind, StringType):
+        return tidy_text(text)
+    # Casts ignore padding, so only what fails to cast needs tidying to tell whether it is missing or wrong.
+    return F.coalesce(text.try_cast(kind), tidy_text(text).cast(kind))
+
+
+def _file_name() -> Column:
+    # Paths come percent-encoded, and in that encoding a plus sign stands for itself.
+    return F.url_decode(F.replace(F.substring_index("file", "/", -1), F.lit("+"), F.lit("%2B"))).alias("file_name")
+
+
+def _fields() -> Column:
+    return csv_text.csv_fields(csv_text.without_return(F.col("line_text")))
+
+
+def _numbered_lines(scan: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Each `line_text` with its `file`, its `line_no` there, and `seq`, which counts on over all files' later lines.
+
+    No line is sorted: only the sizes of the scan's splits are accumulated.
+    """
+    split = ["file", "offset"]
+    # Row ids are consecutive within a split. Writing them down keeps them the same for every reader below.
+    lines = store(
         scan.select(
-            *columns,
-            F.col("_metadata.file_path").alias("_file"),
-            F.col("_metadata.file_block_start").alias("_offset"),
-            F.monotonically_increasing_id().alias("_id"),
+            F.col("value").alias("line_text"),
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("offset"),
+            F.monotonically_increasing_id().alias("id"),
         )
     )
-    sizes = materialize(rows.groupBy(*split).agg(F.count("*").alias("_rows"), F.max("_id").alias("_last_id")))
-    ends = along_groups(sizes, ["_file"] if per_file else [], split, {"_end": running_sum(F.col("_rows"))})
-    numbered = lookup_join(rows, ends, split, "inner", spread_by="_id")
-    return numbered.withColumn(name, F.col("_end") - (F.col("_last_id") - F.col("_id")))
+    sizes = store(lines.groupBy(*split).agg(F.count("*").alias("lines"), F.max("id").alias("last_id")))
+    below_header = F.col("lines") - (F.col("offset") == 0).cast("int")
+    ends = along_groups(sizes, ["file"], split, {"line_no": running_sum(F.col("lines"))})
+    ends = store(along_groups(ends, [], split, {"seq": running_sum(below_header)}))
+    numbers = ((F.col(name) - (F.col("last_id") - F.col("id"))).alias(name) for name in ("line_no", "seq"))
+    return lookup_join(lines, ends, split, "inner", spread_by="id").select("file", *numbers, "line_text")
+
+
+def _rejoin_quoted_breaks(lines: DataFrame, width: int, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """`lines`, with those that together make a sound record of `width` fields joined into their first."""
+    text = F.col("line_text")
+    roles = {"opens": csv_text.ends_inside_quotes(text), "closes": csv_text.starts_inside_quotes(text)}
+    odd = store(lines.where(csv_text.has_odd_quotes(text)).withColumns(roles).select("file", "seq", *roles))
+    if odd.isEmpty():
+        return lines
+
+    def members(spans: DataFrame) -> DataFrame:
+        return store(spans.select("first", "last", F.explode(F.sequence("first", "last")).alias("seq")))
+
+    in_order = F.sort_array(F.collect_list(F.struct("seq", "line_text")))["line_text"]
+    joined = store(
+        lookup_join(lines, members(_quoted_spans(odd, store)), ["seq"], "inner", spread_by=None)
+        .groupBy("file", "first", "last")
+        .agg(F.min("line_no").alias("line_no"), F.array_join(in_order, "\n").alias("line_text"))
+        .where(F.size(_fields()) == width)
+    )
+    single = lookup_join(lines, members(joined), ["seq"], "left_anti", spread_by=None)
+    return single.unionByName(joined.withColumnRenamed("first", "seq").drop("last"))
+
+
+def _quoted_spans(odd: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The `first` and `last` line of each possible record: one with odd quotes that opens, and the next, closing."""
+    measures = {"before": previous(F.struct("seq", "opens")), "place": position()}
+    fits = F.col("before.opens") & F.col("closes") & (F.col("seq") - F.col("before.seq") < _MAX_RECORD_LINES)
+    paired = store(along_groups(odd, ["file"], ["seq"], measures).withColumn("fits", fits.eqNullSafe(True)))
+    # A line that closes one record cannot open the next, so in a run of fitting pairs every other one counts.
+    in_run = running_min(F.when(~F.col("fits"), -F.col("place"))).then(lambda start: F.col("place") + start)
+    counted = along_groups(paired, ["file"], ["seq"], {"in_run": in_run}).where(F.col("in_run") % 2 == 1)
+    return counted.select(F.col("before.seq").alias("first"), F.col("seq").alias("last"))
+
+
+def _parsed(records: DataFrame, schema: StructType, places: Mapping[str, int], width: int) -> DataFrame:
+    """Each record's typed `row`, and as `reject` the record itself if it has a problem."""
+    values, misread = [], []
+    for field in schema:
+        if field.name in places:
+            text = csv_text.unquote(F.get("fields", places[field.name]))
+            text = F.nullif(text, F.lit(MISSING_MARK)) if isinstance(field.dataType, StringType) else tidy_text(text)
+            misread.append(text.isNotNull() & text.try_cast(field.dataType).isNull())
+        else:
+            text = F.col("seq") if field.name == "seq" else F.lit(None)
+        values.append(text.try_cast(field.dataType).alias(field.name))
+    problem = first_match(
+        [(F.isnull("fields"), "bad_quote"), (F.size("fields") != width, "field_count"), (any_of(misread), "bad_value")]
+    )
+    reject = F.when(F.isnotnull("problem"), F.struct(_file_name(), "line_no", "line_text", "problem"))
+    judged = records.withColumn("fields", _fields()).withColumn("problem", problem)
+    return judged.select(F.struct(*values).alias("row"), reject.alias("reject"))

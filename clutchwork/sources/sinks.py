@@ -43,4 +43,5 @@ def write_csv(rows: DataFrame, path: str) -> None:
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: object) -> DataFrame:
     """Save as Parquet and return the saved table."""
     _replacing(rows, path, partition_by).options(**options).parquet(str(path))
-    return rows.sparkSession.read.schema(rows.schema).parquet(str(path)).select(*rows.columns)
+    saved = rows.sparkSession.read.schema(rows.schema).parquet(str(path))
+    return saved.select(*rows.columns) if partition_by else saved

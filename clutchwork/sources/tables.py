@@ -1,6 +1,7 @@
 """The input tables of a study, found by name in one folder."""
 
 from collections.abc import Iterable
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,14 +26,9 @@ def locate_table(spark: SparkSession, folder: str, name: str) -> str:
     raise InputError(f"{folder} holds neither {name}.parquet nor {name}.csv")
 
 
-def tables_in(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the input tables that `folder` holds."""
-    present = set(storage.names_in(spark, folder))
-    return [name for name in schemas.INPUT_TABLES if any(name + suffix in present for suffix in _SUFFIXES)]
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """An input table with its declared schema."""
+    """An input table with its declared schema. One that lacks or mistypes a column is an InputError."""
+    check_tables(spark, folder, [name])
     path, schema = locate_table(spark, folder, name), schemas.INPUT_TABLES[name]
     if path.endswith(".parquet"):
         return spark.read.schema(schema).parquet(path)
@@ -52,13 +48,21 @@ def check_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> None
 
     Reading with a declared schema would turn an absent column into nulls without a word.
     """
-    problems = [f"{name}: {problem}" for name in names for problem in _column_problems(spark, folder, name)]
+    problems = []
+    for name in names:
+        path = locate_table(spark, folder, name)
+        problems += _remembered_problems(spark, path, name, storage.modified_at(spark, path))
     if problems:
         raise InputError("; ".join(problems))
 
 
-def _column_problems(spark: SparkSession, folder: str, name: str) -> Iterable[str]:
-    path = locate_table(spark, folder, name)
+@lru_cache(maxsize=256)
+def _remembered_problems(spark: SparkSession, path: str, name: str, modified_at: int) -> tuple[str, ...]:
+    """Finding a table's columns takes a Spark job, which need not be repeated while the table stays the same."""
+    return tuple(f"{name}: {problem}" for problem in _column_problems(spark, path, name))
+
+
+def _column_problems(spark: SparkSession, path: str, name: str) -> Iterable[str]:
     typed = path.endswith(".parquet")
     found = dict(spark.read.parquet(path).dtypes) if typed else dict.fromkeys(raw_csv_columns(spark, path))
     for field in schemas.INPUT_TABLES[name]:

@@ -29,6 +29,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(location).isDirectory()
 
 
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When the existing `path` was last changed, in milliseconds."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).getModificationTime()
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside `folder`, sorted; none if it is absent."""
     system, location = _locate(spark, folder)

@@ -1,6 +1,6 @@
 """The vocabulary of the field log and the settings that a study may change."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 NEST, CHICK = "nest", "chick"
@@ -50,6 +50,7 @@ class Study:
         default_technique: The technique of ids with none of those prefixes.
         missing_covariate: What stands in for an unknown treatment or climate value; None keeps it null.
         blank_is_missing: Whether an empty chick status means "no brood" rather than a brood visit.
+        sites: The names of the study's sites, which then take the place of the table `study_sites`.
     """
 
     first_year: int = 2010
@@ -59,6 +60,13 @@ class Study:
     default_technique: str = "outside"
     missing_covariate: int | None = 0
     blank_is_missing: bool = False
+    sites: Sequence[str] | None = None
+
+    def __post_init__(self):
+        if isinstance(self.sites, str):
+            raise TypeError("sites must be a list of names")
+        if self.sites is not None:
+            object.__setattr__(self, "sites", tuple(sorted(set(self.sites))))
 
 
 DEFAULT_STUDY = Study()

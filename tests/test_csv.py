@@ -18,7 +18,7 @@ from clutchwork.plans.steps import saved_treatment_lines
 from clutchwork.sources.csv_files import scan_lines, scan_raw_csv, scan_typed_csv
 from clutchwork.sources.inline import inline_table
 from clutchwork.sources.sinks import write_csv
-from clutchwork.sources.tables import read_table
+from clutchwork.sources.tables import InputError, read_table
 from tests.support import assert_same_rows, input_table, read_csv, read_input, rows_of, sql_rows, write_study
 
 AWKWARD_PIECES = [*' \t\n\r",\\#\'aé🐣\x00\x1f\ufeff', "NA"]
@@ -74,7 +74,7 @@ def test_typed_reading_trims_infers_and_refuses_wrong_values(spark, tmp_path):
 
 def test_raw_reading_maps_headers_and_tells_blank_from_missing(spark, tmp_path):
     (tmp_path / "nest_visits.csv").write_text('# 15 Day,Chick Status,Nest,Crew\n2,,I-1 ,x\n,NA,"a\nb",y\n')
-    log = read_table(spark, tmp_path, "nest_visits")
+    log = scan_raw_csv(spark, tmp_path / "nest_visits.csv", schemas.VISIT_LOG)
     assert log.dtypes == inline_table(spark, [], schemas.VISIT_LOG).dtypes
     assert sorted(log.select("seq", "nest", "chick_status", "n_15day", "site").collect()) == [
         (1, "I-1 ", "", 2, None),
@@ -82,12 +82,60 @@ def test_raw_reading_maps_headers_and_tells_blank_from_missing(spark, tmp_path):
     ]
 
 
+def test_padded_missing_values_are_null_in_every_type(spark, tmp_path):
+    (tmp_path / "padded.csv").write_text("n,share,day\n 3 , 0.5 , 2021-06-04 \n NA ,\tNA, NA\n , , \n")
+    for schema in (StructType.fromDDL("n int, share double, day date"), None):
+        table = scan_typed_csv(spark, tmp_path / "padded.csv", schema)
+        assert table.dtypes == [("n", "int"), ("share", "double"), ("day", "date")]
+        assert table.collect() == [(3, 0.5, datetime.date(2021, 6, 4)), (None,) * 3, (None,) * 3]
+
+
+def test_a_missing_column_is_an_error_in_either_format(spark, tmp_path):
+    pq.write_table(input_table("nest_visits", []).drop_columns("chick_status"), tmp_path / "nest_visits.parquet")
+    (tmp_path / "study_sites.csv").write_text("name\nGull Bar\n")
+    for name, column in {"nest_visits": "chick_status", "study_sites": "site"}.items():
+        with pytest.raises(InputError, match=f"{name}: no column {column}"):
+            read_table(spark, tmp_path, name)
+
+
+def test_one_raw_file_is_read_in_parallel_and_bad_records_are_set_aside(crowded_spark, tmp_path):
+    session = crowded_spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "900")
+    notes = ["plain", 'two\r\nlines, "quoted"', "\n", '\n\n",\n', "a,b"]
+    faulty = {20: ('20,1,"left open', "bad_quote"), 41: ("41,2?,x", "bad_value"), 62: ("62,1", "field_count")}
+    sound = {number: (str(number), number % 7, notes[number % 5]) for number in range(300) if number not in faulty}
+    records = {number: '{},{},"{}"'.format(*row[:2], row[2].replace('"', '""')) for number, row in sound.items()}
+    records |= {number: text for number, (text, _) in faulty.items()}
+    (tmp_path / "log.csv").write_bytes("\r\n".join(["Nest,# 15 Day,Notes", *map(records.get, range(300))]).encode())
+
+    log = scan_raw_csv(session, tmp_path / "log.csv", schemas.VISIT_LOG, quarantine=tmp_path / "aside")
+    assert len(log.inputFiles()) > 3
+    assert log.orderBy("seq").select("nest", "n_15day", "notes").collect() == list(sound.values())
+    aside = pq.read_table(tmp_path / "aside").sort_by("line_no").to_pylist()
+    assert [(row["line_text"].strip(), row["problem"]) for row in aside] == list(faulty.values())
+
+
+def test_any_saved_text_is_read_back_raw(spark, tmp_path):
+    texts = ["".join(pieces) for length in range(4) for pieces in product('\n\r", a', repeat=length)]
+    rows = [(text, at, text) for at, text in enumerate(texts)]
+    table = inline_table(spark, rows, "first string, at int, last string")
+    write_csv(table, tmp_path / "table")
+    assert_same_rows(scan_raw_csv(spark, tmp_path / "table", table.schema), table)
+
+
+def test_raw_files_must_share_their_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Nest,Site\n1,2\n")
+    (tmp_path / "b.csv").write_text("Site,Nest\n2,1\n")
+    with pytest.raises(ValueError, match="differ in their headers"):
+        scan_raw_csv(spark, tmp_path)
+
+
 def test_file_order_is_kept_across_splits_and_files(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "700")
     for name, numbers in {"a.csv": range(1, 900), "b.csv": range(900, 1200)}.items():
         (tmp_path / name).write_text("Nest\n" + "".join(f"{number}\n" for number in numbers))
-    rows = scan_raw_csv(session, tmp_path, multi_line=False).collect()
+    rows = scan_raw_csv(session, tmp_path).collect()
     assert sorted(rows) == [(number, str(number)) for number in range(1, 1200)]
     lines = scan_lines(session, tmp_path).where("file_name = 'b.csv'").select("line_no", "line_text")
     assert sorted(lines.collect()) == list(enumerate((tmp_path / "b.csv").read_text().splitlines(), 1))
