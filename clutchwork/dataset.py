@@ -13,12 +13,13 @@ from clutchwork.operators.broods import fledged_broods
 from clutchwork.operators.covariates import exposure_table, join_cohort_management
 from clutchwork.operators.fates import one_hot_fates
 from clutchwork.operators.histories import collapse_histories
-from clutchwork.operators.intervals import measure_intervals, total_fates
+from clutchwork.operators.intervals import measure_intervals
 from clutchwork.operators.skew import HeavyGroups
 from clutchwork.operators.visits import scope_visits
 from clutchwork.session import tune
+from clutchwork.sources.inline import inline_table
 from clutchwork.sources.tables import read_table
-from clutchwork.study import DEFAULT_STUDY, NEST, Study
+from clutchwork.study import DEFAULT_STUDY, NEST, PREDATION, SITE_YEAR, Study
 
 
 class StudyData:
@@ -58,7 +59,9 @@ class StudyData:
     @property
     def sites(self) -> DataFrame:
         """The sites that belong to the study."""
-        return self.table("study_sites")
+        if self.study.sites is None:
+            return self.table("study_sites")
+        return inline_table(self.spark, [(site,) for site in self.study.sites], schemas.STUDY_SITES)
 
     @property
     def management(self) -> DataFrame:
@@ -97,7 +100,8 @@ class StudyData:
 
     def visits(self) -> DataFrame:
         """The visits within the study, dated and tagged."""
-        return scope_visits(self.log, self.sites, self.study, self.heavy_sites)
+        # A list of names becomes a filter of the scan, where a table needs a join.
+        return scope_visits(self.log, self.study.sites or self.sites, self.study, self.heavy_sites)
 
     def intervals(self, stage: str | None = None) -> DataFrame:
         """Every visit with its exposure and outcome, in one stage or both."""
@@ -131,5 +135,5 @@ class StudyData:
 
     def nest_predation(self) -> DataFrame:
         """`exposure_days` and `predations` of the nest stage, for each site and year with any exposure."""
-        totals = total_fates(self.intervals(NEST)).where(F.col("exposure_days") > 0)
-        return totals.select("site", "year", "exposure_days", F.col("p").alias("predations"))
+        totals = F.sum("exposure").alias("exposure_days"), F.count_if(F.col("outcome") == PREDATION).alias("predations")
+        return self.intervals(NEST).groupBy(*SITE_YEAR).agg(*totals).where(F.col("exposure_days") > 0)

@@ -129,7 +129,10 @@ def along_groups(
     """
     heavy = HeavyGroups(rows, key) if heavy is None else heavy
     if heavy:
-        pieces = _cut_into_pieces(rows, key, order, heavy)
+        if any(measure.ordered for measure in measures.values()):
+            pieces = _cut_into_pieces(rows, key, order, heavy)
+        else:
+            pieces = rows.withColumn(_PIECE, F.pmod(F.xxhash64(*order), heavy.pieces_of_row()))
         carried = _carry_across(pieces.where(heavy.contains_row()), key, restart, measures)
         # One row per piece and restart: its size follows the number of tasks, not the data.
         measured = match(

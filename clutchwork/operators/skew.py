@@ -9,9 +9,11 @@ from collections.abc import Sequence
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from clutchwork.functions.values import all_of
+
 # Session setting: groups of up to this many rows are never split.
 MIN_HEAVY_ROWS = "spark.clutchwork.minHeavyGroupRows"
 _DEFAULT_MIN_HEAVY_ROWS = 20_000
@@ -28,6 +30,12 @@ _MAX_PIECES = 65_536
 class _Split(NamedTuple):
     pieces: dict[int, int]
     rows_per_piece: float
+    keys: Sequence[Row] = ()
+
+
+def min_heavy_rows(spark: SparkSession) -> int:
+    """The size up to which this session never splits a group."""
+    return int(spark.conf.get(MIN_HEAVY_ROWS, str(_DEFAULT_MIN_HEAVY_ROWS)))
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -56,14 +64,23 @@ class HeavyGroups:
         return self._split.rows_per_piece
 
     def contains_row(self) -> Column:
-        """Whether the row belongs to a heavy group."""
-        return self._group_id().isin(*self._split.pieces)
+        """Whether the row belongs to a heavy group. Text keys are named, so that a file scan can apply the test."""
+
+        def has_heavy_value(name: str) -> Column:
+            values = {key[name] for key in self._split.keys}
+            named = F.col(name).isin(sorted(values - {None}))
+            return F.isnull(name) | named if None in values else F.isnotnull(name) & named
+
+        return all_of(map(has_heavy_value, self._text_key())) & self._group_id().isin(*self._split.pieces)
 
     def pieces_of_row(self) -> Column:
         """Into how many pieces the row's group should be split; 1 for a light group."""
         groups, pieces = (F.lit(list(side)) for side in zip(*self._split.pieces.items()))
         return F.when(self.contains_row(), F.map_from_arrays(groups, pieces)[self._group_id()]).otherwise(1)
 
+    def _text_key(self) -> list[str]:
+        return [name for name, kind in self._rows.select(*self._key).dtypes if kind == "string"]
+
     def _group_id(self) -> Column:
         # Should two keys share a hash, a light group is split needlessly and nothing else happens.
         return F.xxhash64(F.lit(0), *self._key)
@@ -71,7 +88,7 @@ class HeavyGroups:
     @cached_property
     def _split(self) -> _Split:
         spark = self._rows.sparkSession
-        floor = int(spark.conf.get(MIN_HEAVY_ROWS, str(_DEFAULT_MIN_HEAVY_ROWS)))
+        floor = min_heavy_rows(spark)
         if estimated_bytes(self._rows) < floor * _FEWEST_BYTES_PER_ROW:
             return _Split({}, floor)
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -80,7 +97,7 @@ class HeavyGroups:
         # Fewer than 2 * tasks groups can each exceed half a task, so the limit loses none of them.
         largest = (
             self._rows.sample(share, seed=1)
-            .select(self._group_id().alias("group"))
+            .select(F.struct(self._group_id().alias("_id"), *self._text_key()).alias("group"))
             .rollup("group")
             .count()
             .orderBy(F.desc("count"))
@@ -91,4 +108,5 @@ class HeavyGroups:
         total = sizes.pop(None, 0)
         limit = max(floor, total / (2 * tasks))
         piece = max(limit / _PIECES_PER_HEAVY_GROUP, total / _MAX_PIECES)
-        return _Split({group: math.ceil(size / piece) for group, size in sizes.items() if size > limit}, piece)
+        heavy = [group for group, size in sizes.items() if size > limit]
+        return _Split({group["_id"]: math.ceil(sizes[group] / piece) for group in heavy}, piece, heavy)

@@ -8,15 +8,15 @@ from clutchwork.dataset import StudyData
 from clutchwork.functions.fates import fate_sum
 from clutchwork.functions.values import all_of
 from clutchwork.operators import audit
+from clutchwork.operators.histories import number_visits
 from clutchwork.operators.intervals import exposure_days, mark_last
 from clutchwork.operators.joins import lookup_join
 from clutchwork.operators.ordered import along_groups, position
 from clutchwork.operators.skew import HeavyGroups
 from clutchwork.operators.visits import filter_not_null, filter_stage
-from clutchwork.plans.preparation import chick_exposure, nest_exposure
 from clutchwork.session import cached, materialize, output_folder, run_together
 from clutchwork.sources.csv_files import scan_typed_csv
-from clutchwork.sources.sinks import write_csv
+from clutchwork.sources.sinks import is_complete, write_csv
 from clutchwork.storage import child
 from clutchwork.study import CHICK, DEFAULT_STUDY, NEST, Study
 
@@ -29,12 +29,11 @@ def clean_nest_exposure(
     The audit only reports: nests that fail it stay in the table.
     """
     data, folder = StudyData(spark, data_dir, study), output_folder(spark, output_dir, "clean_nest_exposure")
-    nest_exposure(spark, data_dir, folder, study)
-    saved = reload_exposure(spark, folder, "nest_exposure")
-    cleaned, _ = run_together(
+    cleaned = _save_and_clean(data, folder, NEST)
+    run_together(
         spark,
-        lambda: _save_cleaned(data, saved, folder, "clean_nest_exposure"),
-        lambda: write_audit_reports(saved, folder),
+        lambda: write_csv(cleaned, child(folder, "clean_nest_exposure")),
+        lambda: write_audit_reports(cleaned, folder),
     )
     return cleaned
 
@@ -44,8 +43,29 @@ def clean_chick_exposure(
 ) -> DataFrame:
     """Save the chick-stage table, reload it, drop broods that never reach a fate and save the rest."""
     data, folder = StudyData(spark, data_dir, study), output_folder(spark, output_dir, "clean_chick_exposure")
-    chick_exposure(spark, data_dir, folder, study)
-    return _save_cleaned(data, reload_exposure(spark, folder, "chick_exposure"), folder, "clean_chick_exposure")
+    cleaned = _save_and_clean(data, folder, CHICK)
+    write_csv(cleaned, child(folder, "clean_chick_exposure"))
+    return cleaned
+
+
+def clean_nest_lookup(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    study: Study = DEFAULT_STUDY,
+    nest: str | None = "UNK",
+) -> DataFrame:
+    """One nest's rows of the cleaned egg-stage table, numbered in order, with their exposure and fate marks.
+
+    If `data_dir` is a folder in which that table was saved, it is only read; otherwise it is built first. The id is
+    compared as given. A null one, an unknown one and one that cleaning dropped all give no rows.
+    """
+    if is_complete(spark, child(data_dir, "clean_nest_exposure")):
+        cleaned = reload_exposure(spark, data_dir, "clean_nest_exposure")
+    else:
+        cleaned = clean_nest_exposure(spark, data_dir, output_dir, study)
+    visits = materialize(cleaned.where(F.col("nest") == F.lit(nest)))
+    return number_visits(visits).select("visit_number", *cleaned.columns).orderBy("visit_number")
 
 
 def archive_cleaning(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -114,6 +134,13 @@ def reload_exposure(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return scan_typed_csv(spark, child(folder, name), schemas.EXPOSURE)
 
 
+def clean_saved_exposure(data: StudyData, folder: str, stage: str) -> DataFrame:
+    """The exposure table of a stage, as saved in `folder`, without the histories that never reach a fate."""
+    saved, heavy = reload_exposure(data.spark, folder, f"{stage}_exposure"), data.heavy_tidied_nests
+    # Heavy nests take a second look at the rows, which must not parse the CSV files again.
+    return materialize(audit.drop_censored(materialize(saved) if heavy else saved, heavy=heavy))
+
+
 def write_audit_reports(nest_stage: DataFrame, folder: str) -> None:
     """Save `fate_audit`, `audit_summary` and `bad_nests` for those nests of an egg-stage table that cleaning keeps."""
     with cached(audit.fate_audit(nest_stage)) as audited:
@@ -125,6 +152,6 @@ def write_audit_reports(nest_stage: DataFrame, folder: str) -> None:
         )
 
 
-def _save_cleaned(data: StudyData, saved: DataFrame, folder: str, name: str) -> DataFrame:
-    write_csv(audit.drop_censored(saved, heavy=data.heavy_tidied_nests), child(folder, name))
-    return reload_exposure(data.spark, folder, name)
+def _save_and_clean(data: StudyData, folder: str, stage: str) -> DataFrame:
+    write_csv(data.exposure(stage).drop("stage"), child(folder, f"{stage}_exposure"))
+    return clean_saved_exposure(data, folder, stage)

@@ -5,20 +5,16 @@ import hashlib
 import json
 import logging
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import cache, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from clutchwork import schemas, storage
+from clutchwork import storage
 from clutchwork.dataset import StudyData
-from clutchwork.functions.text import MISSING_MARK
-from clutchwork.operators.audit import drop_censored
-from clutchwork.plans.cleaning import reload_exposure, write_audit_reports
+from clutchwork.plans.cleaning import clean_saved_exposure, write_audit_reports
 from clutchwork.plans.preparation import bin_brood_exposure
-from clutchwork.session import output_folder, run_together
-from clutchwork.sources.csv_files import scan_raw_csv, scan_typed_csv
+from clutchwork.session import materialize, output_folder, run_together
 from clutchwork.sources.inline import inline_table
 from clutchwork.sources.sinks import is_complete, write_csv
 from clutchwork.sources.tables import check_tables, locate_table
@@ -26,9 +22,23 @@ from clutchwork.study import CHICK, DEFAULT_STUDY, NEST, Study
 
 logger = logging.getLogger(__name__)
 
-_INPUTS = ("nest_visits", "study_sites", "site_management", "site_climate")
+# The sites that `site_list_study` covers unless the study names others.
+CORE_SITES = (
+    "Zelsoholt Flats",
+    "Greronesk Shoal West",
+    "Ovemawyn Lagoon North",
+    "Yarkalorn Pit No. 2",
+    "Galdedun Shoal East",
+    "Osknowold Lagoon",
+    "Wenlavelt Pit, Upper",
+    "Fentomarl Island South",
+    "Vormofell Pit West",
+    "Falvotarn Island North",
+)
+
+_INPUTS = ("nest_visits", "site_management", "site_climate")
 _AUDIT_REPORTS = ("fate_audit", "audit_summary", "bad_nests")
-_MANIFEST = "table_name string, row_count long, sites long, exposure_days long, first_year int, last_year int"
+_EXTENT = "exposure_days long, first_year int, last_year int"
 
 
 def study_full_run(
@@ -39,28 +49,65 @@ def study_full_run(
     The audit reports and the brood histogram are saved beside them. Run again with the same `output_dir`,
     it makes only what is missing, unfinished, or was made from other inputs or settings.
     """
-    check_tables(spark, data_dir, _INPUTS)
-    data = StudyData(spark, data_dir, study)
-    run = _Run(spark, output_folder(spark, output_dir, "study_full_run"), _fingerprint(data))
-
-    def stage_tables(stage: str) -> list[list]:
-        name = f"{stage}_exposure"
-        entry = run.table(name, lambda: data.exposure(stage).drop("stage"))
-        saved = reload_exposure(spark, run.folder, name)
-        steps = [partial(run.table, f"clean_{name}", lambda: drop_censored(saved, heavy=data.heavy_tidied_nests))]
+
+    def describe(table: DataFrame) -> list[Sequence]:
+        return table.agg(*_figures(F.count_distinct("site"))).collect()
+
+    folder = output_folder(spark, output_dir, "study_full_run")
+    manifest = _save_study(StudyData(spark, data_dir, study), folder, describe)
+    return inline_table(spark, manifest, f"table_name string, row_count long, sites long, {_EXTENT}")
+
+
+def site_list_study(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Save the five study tables for the sites named in the settings, and report what each name contributed.
+
+    No site table is needed. Names match exactly, and one that matches nothing is reported with zeros.
+    """
+    study = dataclasses.replace(study, sites=CORE_SITES) if study.sites is None else study
+
+    def describe(table: DataFrame) -> list[Sequence]:
+        # As a struct, a null id counts as a nest too.
+        per_site = table.groupBy("site").agg(*_figures(F.count_distinct(F.struct("nest"))))
+        found = {site: figures for site, *figures in per_site.collect()}
+        return [(site, *found.get(site, (0, 0, 0, None, None))) for site in study.sites]
+
+    folder = output_folder(spark, output_dir, "site_list_study")
+    report = _save_study(StudyData(spark, data_dir, study), folder, describe)
+    return inline_table(spark, report, f"table_name string, site string, row_count long, nests long, {_EXTENT}")
+
+
+def _save_study(data: StudyData, folder: str, describe: Callable[[DataFrame], list[Sequence]]) -> list[Sequence]:
+    """Save whichever tables and reports `folder` lacks. Returns what `describe` says of each table, after its name."""
+    spark, inputs = data.spark, [*_INPUTS, "study_sites"] if data.study.sites is None else _INPUTS
+    check_tables(spark, data.data_dir, inputs)
+    run = _Run(spark, folder, _fingerprint(data, inputs, describe.__qualname__))
+
+    def table(name: str, build: Callable[[], DataFrame]) -> list[Sequence]:
+        def save() -> list[Sequence]:
+            built = build()
+            lines, _ = run_together(spark, lambda: describe(built), lambda: write_csv(built, run.path(name)))
+            return [(name, *line) for line in lines]
+
+        return run.step([name], save)
+
+    def stage_tables(stage: str) -> list[Sequence]:
+        cleaned = cache(lambda: clean_saved_exposure(data, folder, stage))
+        lines = table(f"{stage}_exposure", lambda: materialize(data.exposure(stage).drop("stage")))
+        lines += table(f"clean_{stage}_exposure", cleaned)
         if stage == NEST:
-            steps.append(partial(run.step, _AUDIT_REPORTS, lambda: write_audit_reports(saved, run.folder)))
-        return [entry, run_together(spark, *steps)[0]]
+            run.step(_AUDIT_REPORTS, lambda: write_audit_reports(cleaned(), folder))
+        return lines
 
-    def brood_tables() -> list[list]:
-        entry = run.table("brood_proportions", data.brood_table)
-        broods = scan_typed_csv(spark, run.path("brood_proportions"), schemas.BROODS)
-        name = "brood_exposure_histogram"
-        run.step([name], lambda: write_csv(bin_brood_exposure(broods), run.path(name)))
-        return [entry]
+    def brood_tables() -> list[Sequence]:
+        broods, histogram = cache(lambda: materialize(data.brood_table())), "brood_exposure_histogram"
+        lines = table("brood_proportions", broods)
+        run.step([histogram], lambda: write_csv(bin_brood_exposure(broods()), run.path(histogram)))
+        return lines
 
     branches = run_together(spark, partial(stage_tables, NEST), partial(stage_tables, CHICK), brood_tables)
-    return inline_table(spark, [entry for entries in branches for entry in entries], _MANIFEST)
+    return [line for lines in branches for line in lines]
 
 
 @dataclasses.dataclass(frozen=True)
@@ -74,15 +121,6 @@ class _Run:
     def path(self, name: str) -> str:
         return storage.child(self.folder, name)
 
-    def table(self, name: str, build: Callable[[], DataFrame]) -> list:
-        """Save a study table unless it is there already, and return its line of the manifest."""
-
-        def save() -> list:
-            write_csv(build(), self.path(name))
-            return [name, *_describe(self.spark, self.path(name), cleaned=name.startswith("clean_"))]
-
-        return self.step([name], save)
-
     def step(self, outputs: Sequence[str], work: Callable[[], list | None]) -> list | None:
         """Do `work` unless a receipt shows that it has made `outputs` from the same inputs and settings."""
         receipt = storage.child(self.folder, "_receipts", outputs[0])
@@ -98,16 +136,11 @@ class _Run:
         return result
 
 
-def _describe(spark: SparkSession, path: str, cleaned: bool) -> tuple:
-    """The manifest's figures for a table, taken from its files."""
-    saved = scan_raw_csv(spark, path, StructType([schemas.EXPOSURE[name] for name in ("site", "year", "exposure")]))
-    # Until cleaning has tidied the text every row has a site, so there NA can only be a site's name.
-    sites = F.count_distinct("site" if cleaned else F.coalesce("site", F.lit(MISSING_MARK)))
-    exposure_days = F.coalesce(F.sum("exposure"), F.lit(0))
-    return saved.agg(F.count("*"), sites, exposure_days, F.min("year"), F.max("year")).first()
+def _figures(distinct: Column) -> list[Column]:
+    return [F.count("*"), distinct, F.coalesce(F.sum("exposure"), F.lit(0)), F.min("year"), F.max("year")]
 
 
-def _fingerprint(data: StudyData) -> str:
-    """Changes whenever an input file or a study setting does."""
-    stamp = storage.files_stamp(data.spark, [locate_table(data.spark, data.data_dir, name) for name in _INPUTS])
-    return hashlib.sha256(json.dumps([stamp, dataclasses.asdict(data.study)]).encode()).hexdigest()
+def _fingerprint(data: StudyData, inputs: Sequence[str], report: str) -> str:
+    """Changes whenever an input file, a study setting or the kind of report does."""
+    stamp = storage.files_stamp(data.spark, [locate_table(data.spark, data.data_dir, name) for name in inputs])
+    return hashlib.sha256(json.dumps([stamp, dataclasses.asdict(data.study), report]).encode()).hexdigest()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clutchwork.dataset import StudyData
 from clutchwork.operators.distributions import even_bins, tally
 from clutchwork.operators.histories import nest_history, sort_positions
-from clutchwork.session import output_folder
+from clutchwork.session import materialize, output_folder
 from clutchwork.sources.sinks import write_csv
 from clutchwork.storage import child
 from clutchwork.study import CHICK, DEFAULT_STUDY, NEST, Study
@@ -80,6 +80,7 @@ def bin_brood_exposure(broods: DataFrame) -> DataFrame:
 
 
 def _saved(table: DataFrame, output_dir: str | None, name: str) -> DataFrame:
-    # The table is returned rather than its reload, because CSV cannot tell the text NA from null.
-    write_csv(table, child(output_folder(table.sparkSession, output_dir, name), name))
-    return table
+    # A typed copy is returned rather than the reloaded CSV, which cannot tell the text NA from null.
+    computed = materialize(table)
+    write_csv(computed, child(output_folder(table.sparkSession, output_dir, name), name))
+    return computed

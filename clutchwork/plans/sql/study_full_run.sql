@@ -1,12 +1,5 @@
--- uses: nest_exposure, chick_exposure, clean_nest_exposure, clean_chick_exposure, brood_proportions
-WITH saved AS (
-    SELECT 'nest_exposure' AS table_name, site, exposure, year FROM nest_exposure
-    UNION ALL SELECT 'chick_exposure', site, exposure, year FROM chick_exposure
-    UNION ALL SELECT 'clean_nest_exposure', site, exposure, year FROM clean_nest_exposure
-    UNION ALL SELECT 'clean_chick_exposure', site, exposure, year FROM clean_chick_exposure
-    UNION ALL SELECT 'brood_proportions', site, exposure, year FROM brood_proportions
-),
-listed AS (
+-- uses: saved_study_rows
+WITH listed AS (
     SELECT unnest(
         ['nest_exposure', 'chick_exposure', 'clean_nest_exposure', 'clean_chick_exposure', 'brood_proportions']
     ) AS table_name
@@ -18,5 +11,5 @@ SELECT
     coalesce(sum(exposure), 0)::BIGINT AS exposure_days,
     min(year) AS first_year,
     max(year) AS last_year
-FROM listed LEFT JOIN saved USING (table_name)
+FROM listed LEFT JOIN saved_study_rows USING (table_name)
 GROUP BY table_name

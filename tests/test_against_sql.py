@@ -52,5 +52,6 @@ def test_job_without_sql_returns_only_its_fixed_rows_for_no_data(results, name,
         "brood_posterior": 28,
         "impact_posterior": 16,
         "saved_treatment_lines": 1,
+        "site_list_study": 50,
     }
     assert results[name, setup].result().num_rows == fixed_rows.get(name, 0)

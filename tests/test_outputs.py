@@ -1,18 +1,20 @@
 """What jobs save, the restartable run, the checks before it, and the command line."""
 
+from pathlib import Path
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from clutchwork import Study
 from clutchwork.cli import main
-from clutchwork.plans.cleaning import archive_cleaning
+from clutchwork.plans.cleaning import archive_cleaning, clean_nest_exposure, clean_nest_lookup
 from clutchwork.plans.covariates import site_year_covariates
-from clutchwork.plans.full_run import study_full_run
+from clutchwork.plans.full_run import site_list_study, study_full_run
 from clutchwork.plans.log_quality import visit_validation
 from clutchwork.plans.model_inputs import brood_model_inputs
 from clutchwork.sources.tables import InputError
-from tests.support import assert_same_rows, copy_study, read_csv, read_input, rows_of, sql_rows
+from tests.support import assert_same_rows, copy_study, input_table, read_csv, read_input, rows_of, sql_rows
 
 
 def part_files(folder):
@@ -47,6 +49,29 @@ def test_wrong_columns_stop_the_run_before_it_writes(spark, odd_dir, tmp_path):
     assert not (tmp_path / "output").exists()
 
 
+def test_a_list_of_sites_replaces_the_site_table_and_an_earlier_list(spark, odd_dir, tmp_path):
+    data_dir, output = copy_study(odd_dir, tmp_path / "data"), tmp_path / "output"
+    Path(data_dir, "study_sites.parquet").unlink()
+    names = ["Gull Bar", "gull bar", "NA", "Nowhere"]
+    report = site_list_study(spark, data_dir, output, Study(sites=names * 2)).collect()
+    saved = sql_rows("saved_study_rows", odd_dir, study_sites=input_table("study_sites", zip(names)))
+    assert len(report) == 5 * len(names) and any(line.row_count for line in report)
+    for table, site, *figures in report:
+        rows = [row for row in saved if (row["table_name"], row["site"]) == (table, site)]
+        nests, days, years = ([row[name] for row in rows] for name in ("nest", "exposure", "year"))
+        assert figures == [len(rows), len(set(nests)), sum(days), min(years, default=None), max(years, default=None)]
+
+    main(["site_list_study", data_dir, "--output", str(output), "--site", "Nowhere"])
+    assert all(read_csv(output / line.table_name) == [] for line in report)
+
+
+def test_a_nest_is_looked_up_in_a_saved_table_without_any_input(spark, odd_dir, tmp_path):
+    clean_nest_exposure(spark, odd_dir, tmp_path)
+    expected = sorted(sql_rows("clean_nest_lookup", odd_dir), key=lambda row: row["visit_number"])
+    assert expected and rows_of(clean_nest_lookup(spark, tmp_path, nest="UNK")) == expected
+    assert all(clean_nest_lookup(spark, tmp_path, nest=nest).isEmpty() for nest in (None, " UNK", "no such nest"))
+
+
 def test_a_repeated_site_year_is_an_error(spark, odd_dir, tmp_path):
     climate = read_input(odd_dir, "site_climate")
     with pytest.raises(InputError, match="site_climate holds site 'Gull Bar'"):

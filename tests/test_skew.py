@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from clutchwork.dataset import StudyData
 from clutchwork.operators import ordered
+from clutchwork.operators.audit import drop_censored
 from clutchwork.operators.joins import lookup_join, match
 from clutchwork.operators.skew import MIN_HEAVY_ROWS, HeavyGroups
+from clutchwork.plans.cleaning import clean_chick_exposure
+from clutchwork.plans.preparation import brood_proportions, chick_exposure, nest_exposure
 from clutchwork.sources.inline import inline_table
 from clutchwork.sources.sinks import write_parquet
 from clutchwork.streaming.arrivals import append_to_table
@@ -129,3 +132,19 @@ def test_study_tables_take_one_shuffle_and_no_python(spark, sample_dir, table):
     assert plan.count("Exchange hashpartitioning") == 1
     assert "GreaterThanOrEqual(visit_date,2010)" in plan
     assert not any(word in plan for word in ("notes", "Python", "Cartesian", "NestedLoop", "SinglePartition"))
+
+
+def test_heavy_nests_cost_one_more_scan_which_reads_only_them(crowded_spark, odd_dir):
+    plan = physical_plan(StudyData(crowded_spark, odd_dir).exposure())
+    pushed = [line.partition("PushedFilters")[2] for line in plan.splitlines() if "nest_visits.parquet" in line]
+    assert len(pushed) == 2 and sum("UNK" in filters for filters in pushed) == 1
+
+
+def test_cleaning_heavy_nests_needs_no_cuts(crowded_spark, odd_dir):
+    plan = physical_plan(drop_censored(StudyData(crowded_spark, odd_dir).archive))
+    assert "_piece" in plan and "_place" not in plan
+
+
+@pytest.mark.parametrize("job", [nest_exposure, chick_exposure, brood_proportions, clean_chick_exposure])
+def test_a_saved_table_is_returned_without_being_computed_again(spark, sample_dir, job):
+    assert not any(word in physical_plan(job(spark, sample_dir)) for word in ("Exchange", "Window", "csv"))
