@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from clutchwork.models import abundance, fits, forecasts, posteriors, predation, treatment_effects
+from clutchwork.models import abundance, fits, forecasts, model_check, posteriors, predation, treatment_effects
 from clutchwork.plans import (
     cleaning,
     corrections,
@@ -27,7 +27,7 @@ from clutchwork.streaming import visits as followed_visits
 _MODULES = (
     *(preparation, cleaning, full_run, ingest, corrections, followed_visits, followed_corrections),
     *(log_quality, sensitivity, covariates, model_inputs, survival, monitoring, impact),
-    *(fits, predation, forecasts, posteriors, abundance, treatment_effects, steps),
+    *(fits, model_check, predation, forecasts, posteriors, abundance, treatment_effects, steps),
 )
 
 

@@ -4,23 +4,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clutchwork.dataset import StudyData
-from clutchwork.functions.fates import reports_loss
-from clutchwork.models.designs import as_cells, with_covariates
+from clutchwork.models.designs import UNKNOWN_TREATMENTS, as_cells, with_covariates, with_unknown_treatments
+from clutchwork.models.detection import nests_found, with_detection
 from clutchwork.models.hierarchy import Posterior
 from clutchwork.models.likelihoods import poisson_counts
 from clutchwork.models.posteriors import Z_95, fit_side_by_side, save_draws
 from clutchwork.models.regression import Regression
 from clutchwork.models.reports import model_folder
-from clutchwork.operators.abundance import SERIES_KEY, complete_panel, first_sightings
+from clutchwork.operators.abundance import SERIES_KEY
+from clutchwork.operators.joins import match
 from clutchwork.session import materialize
 from clutchwork.sources.sinks import write_parquet
 from clutchwork.storage import child
 from clutchwork.study import DEFAULT_STUDY, SITE_YEAR, TREATMENTS, Study
 
-ABUNDANCE = Regression(poisson_counts, ("abundance",), ("intercept", *TREATMENTS, "rain", "heat"), {"intercept": 1.0})
+ABUNDANCE = Regression(
+    poisson_counts, ("abundance",), ("intercept", *TREATMENTS, *UNKNOWN_TREATMENTS, "rain", "heat"), {"intercept": 1.0}
+)
 
-# The pooled detection rate counts for as much as this many nests at each site and year.
-_POOLED_NESTS = 20
+_OTHER_SPECIES = "other species"
 
 
 def abundance_posterior(
@@ -29,45 +31,51 @@ def abundance_posterior(
     """The true number of nests per site, year and species, found or not, with a 95% credible interval.
 
     Log abundance follows Gompertz dynamics: it is drawn back towards the site's own level, which treatments,
-    climate and the year shift. The nests found are a Poisson count thinned by `detection`, which is learned
-    from how often nests are seen again. Draws of the model's parameters are saved.
+    climate and the year shift. The nests found are a Poisson count thinned by `detection`. Every nest of the study
+    is counted. Each study species has a model of its own, and all other species codes share one, with a series per
+    site and code. Draws of the models' parameters are saved.
     """
     data, folder = StudyData(spark, data_dir, study), model_folder(spark, output_dir, "abundance_posterior")
-    panel = with_detection(sighting_panel(data))
-    series = {species: count_cells(panel.where(F.col("species") == species), data) for species in study.fledging_days}
-    posteriors, fitted = fit_side_by_side(spark, series, ABUNDANCE, Posterior.fitted, drifting=True)
+    model = F.when(F.col("species").isin(*study.fledging_days), F.col("species")).otherwise(_OTHER_SPECIES)
+    series = F.to_json(F.array("site", "species"))
+    panel = with_detection(sighting_panel(data), data).withColumns({"model": model, "series": series})
+    names = [*study.fledging_days, _OTHER_SPECIES]
+    cells = {name: count_cells(panel.where(F.col("model") == name), data, "series") for name in names}
+    posteriors, fitted = fit_side_by_side(spark, cells, ABUNDANCE, Posterior.fitted, drifting=True)
     save_draws(spark, posteriors, folder)
-    estimates = _add_missed_nests(panel.join(fitted.withColumnRenamed("model", "species"), list(SERIES_KEY)))
+    estimates = _add_missed_nests(panel.join(fitted.withColumnRenamed("site", "series"), ["series", "year"]))
     return write_parquet(estimates, child(folder, "abundance"))
 
 
 def sighting_panel(data: StudyData) -> DataFrame:
-    """Per site, year and species: the `nests` found, and how many of them were `seen_again` alive on a later day."""
-    last_alive = F.max(F.when(~reports_loss(), F.col("visit_date")))
-    counts = (
-        first_sightings(data.visits(), (last_alive > F.min("visit_date")).alias("lasted"))
-        .groupBy(*SERIES_KEY)
-        .agg(F.count("*").alias("nests"), F.count_if("lasted").alias("seen_again"))
+    """`nests_found`, with zeros where a study species, or another that a site has had, was absent in a season.
+
+    The seasons are the years of the study's panel, and any other in which at least half as many sites had nests as in
+    the fullest year. In the remaining years, mostly mistyped ones, finding nothing means nothing.
+    """
+    counts, study = materialize(nests_found(data)), data.study
+    active_sites = dict(counts.groupBy("year").agg(F.count_distinct("site")).collect())
+    seasons = {year for year, sites in active_sites.items() if 2 * sites >= max(active_sites.values())}
+    seasons.update(range(study.first_year, study.last_panel_year + 1))
+    grid = (
+        data.sites.select("site", F.explode(F.lit(list(study.fledging_days))).alias("species"))
+        .union(counts.select("site", "species"))
+        .distinct()
+        .withColumn("year", F.explode(F.lit(sorted(seasons))))
     )
-    return complete_panel(counts, data.sites, data.study)
+    return match(grid, counts, SERIES_KEY, "full").fillna(0)
 
 
-def with_detection(panel: DataFrame) -> DataFrame:
-    """Add `detection`, the chance that a nest is seen at least once before it ends.
+def count_cells(panel: DataFrame, data: StudyData, series: str = "site") -> DataFrame:
+    """A panel with one row per `series` and year, as cells for the abundance model.
 
-    While a nest lasts, being seen and being lost compete. If they do so at steady rates, a new nest is as likely
-    to be found as one just found is to be seen alive again.
+    Doubt about detection adds to the variance of a count, which lowers its weight in the fit.
     """
-    panel = materialize(panel)
-    nests, seen_again = F.col("nests"), F.col("seen_again")
-    pooled = panel.agg((F.sum(seen_again) + 1) / (F.sum(nests) + 2)).first()[0] or 0.5
-    return panel.withColumn("detection", (seen_again + pooled * _POOLED_NESTS) / (nests + _POOLED_NESTS))
-
-
-def count_cells(panel: DataFrame, data: StudyData) -> DataFrame:
-    """A panel with one row per site and year, as cells for the abundance model."""
-    counts = panel.withColumns({"count": F.col("nests"), "offset": F.ln("detection")})
-    return as_cells(with_covariates(counts, data, climate=True), ABUNDANCE.terms, [*SITE_YEAR, "count", "offset"])
+    detection = F.col("detection")
+    weight = 1 / (1 + F.col("nests") * F.col("doubt") * (1 / detection - 1) ** 2)
+    counts = panel.withColumns({"count": F.col("nests"), "offset": F.ln(detection), "weight": weight})
+    described = with_unknown_treatments(with_covariates(counts, data, climate=True, unknown_treatment=None))
+    return as_cells(described.withColumn("site", F.col(series)), ABUNDANCE.terms, [*SITE_YEAR, "count", "offset"])
 
 
 def _add_missed_nests(fitted: DataFrame) -> DataFrame:
@@ -76,11 +84,11 @@ def _add_missed_nests(fitted: DataFrame) -> DataFrame:
     Missed nests are Poisson around an uncertain mean. Their bounds are those of the gamma distribution with the
     same mean and variance, by Wilson and Hilferty's formula, widened to whole nests.
     """
-    found, detection, log_variance = F.col("nests"), F.col("detection"), F.col("sd") ** 2
-    expected = F.exp(F.col("mean") + log_variance / 2)
+    found, detection = F.col("nests"), F.col("detection")
+    # Zero counts bound a shared parameter from above only, so its wide variance must not raise the expectation.
+    expected = F.exp(F.col("mean") + F.col("own_sd") ** 2 / 2)
     missed = expected * (1 - detection)
-    detection_doubt = detection / (1 - detection) / (found + _POOLED_NESTS + 1)
-    spread = (1 / missed + F.exp(log_variance) * (1 + detection_doubt) - 1) / 9
+    spread = (1 / missed + (1 + F.col("sd") ** 2) * (1 + F.col("doubt")) - 1) / 9
 
     def quantile(z: float) -> Column:
         return missed * F.greatest(1 - spread + z * F.sqrt(spread), F.lit(0.0)) ** 3

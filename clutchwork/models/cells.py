@@ -12,27 +12,33 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clutchwork.functions.values import recode
 from clutchwork.models.likelihoods import Columns
-from clutchwork.session import cached
+from clutchwork.operators.skew import min_heavy_rows
+from clutchwork.session import cached, materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _SUMS = "name string, shape array<long>, values array<double>"
 _SUMS_PER_TASK = 64
+# A site is split if it has more than this share of the cells, which bounds the number of split sites.
+_SPLIT_SHARE = 1 / 128
 
 
 class Cells:
     """Rows that stand for `weight` identical observations each, ready for repeated passes."""
 
-    def __init__(self, rows: DataFrame, by_site: bool):
+    def __init__(self, rows: DataFrame, by_site: bool, split_sites: Sequence[str] = ()):
+        self.spark = rows.sparkSession
+        self.split_sites = split_sites
         self._rows = rows
         self._by_site = by_site
         self._partitions = rows.rdd.getNumPartitions()
 
-    def years(self, at_most: int | None = None) -> np.ndarray:
-        """The distinct years of the cells, ascending. If there are too many, those with the most cells."""
-        by_size = sorted((-cells, year) for year, cells in self._rows.groupBy("year").count().collect())
-        return np.array(sorted(year for _, year in by_size[:at_most]), dtype=int)
+    def years(self) -> list[int]:
+        """The distinct years, those with the most cells first."""
+        counts = self._rows.groupBy("year").count().collect()
+        return [year for _, year in sorted((-cells, year) for year, cells in counts)]
 
     def total(self, contribution: Callable[[Columns], Mapping[str, np.ndarray]]) -> dict[str, np.ndarray]:
         """Add up the named arrays that `contribution` gives for each batch; nothing if there are no rows."""
@@ -47,24 +53,30 @@ class Cells:
         return _added({name: np.reshape(values, shape)} for name, shape, values in sums.collect())
 
     def map(self, derive: Callable[[Columns], Columns], schema: str) -> DataFrame:
-        """The rows that `derive` makes of each batch."""
-        by_site = self._by_site
-        return self._rows.mapInArrow(
-            lambda batches: (pa.record_batch(dict(derive(columns))) for columns in _columns(batches, by_site)), schema
+        """The rows that `derive` makes of each batch of whole sites."""
+        return self._rows.where("split_site < 0").mapInArrow(
+            lambda batches: (pa.record_batch(dict(derive(columns))) for columns in _columns(batches, True)), schema
         )
 
 
 @contextmanager
-def held_cells(rows: DataFrame, by_site: bool = False) -> Iterator[Cells]:
+def held_cells(rows: DataFrame, by_site: bool = False, split_heavy: bool = True) -> Iterator[Cells]:
     """Cache `rows` for the length of a fit.
 
-    With `by_site`, each batch holds whole sites sorted by year, numbered from 0 in `site_number`. The rows
-    must then be aggregated so that the calendar, not the number of visits, bounds those of one site.
+    With `by_site`, a batch holds whole sites sorted by year, numbered from 0 in `site_number`. The exception are the
+    sites with too many cells for one task: their cells come in batches of their own, marked by `is_split` and numbered
+    by their place in `split_sites`. Where a site has one cell per year, that can be turned off by `split_heavy`.
     """
+    pieces = {}
+    if by_site and split_heavy:
+        rows = materialize(rows)
+        pieces = _pieces_of_heavy_sites(rows)
     if by_site:
-        rows = rows.repartition("site").sortWithinPartitions("site", "year")
+        piece = F.pmod(F.xxhash64(*rows.columns), recode(F.col("site"), pieces, 1))
+        rows = rows.withColumn("split_site", recode(F.col("site"), {site: at for at, site in enumerate(pieces)}, -1))
+        rows = rows.repartition("site", piece).sortWithinPartitions("split_site", "site", "year")
     with cached(rows) as kept:
-        yield Cells(kept, by_site)
+        yield Cells(kept, by_site, list(pieces))
 
 
 def design_matrix(cells: Columns, terms: Sequence[str]) -> np.ndarray:
@@ -72,20 +84,35 @@ def design_matrix(cells: Columns, terms: Sequence[str]) -> np.ndarray:
     return np.column_stack([cells[term] for term in terms]).astype(float, copy=False)
 
 
+def _pieces_of_heavy_sites(rows: DataFrame) -> dict[str, int]:
+    spark, cells = rows.sparkSession, rows.count()
+    limit = max(min_heavy_rows(spark), cells * _SPLIT_SHARE)
+    heavy = rows.groupBy("site").count().where(F.col("count") > limit).collect() if cells > limit else []
+    piece = min(limit, cells / int(spark.conf.get("spark.sql.shuffle.partitions"))) / 4
+    return {site: math.ceil(count / piece) for site, count in sorted(heavy)}
+
+
 def _columns(batches: Iterable[pa.RecordBatch], by_site: bool) -> Iterator[Columns]:
-    for table in _whole_sites(batches) if by_site else batches:
+    for table in _by_site(batches) if by_site else batches:
         columns = {name: table[name].to_numpy(zero_copy_only=False) for name in table.schema.names}
         if by_site:
-            columns["site_number"] = pc.dictionary_encode(table["site"].combine_chunks()).indices.to_numpy()
+            columns["is_split"] = columns["split_site"][0] >= 0
+            own_numbers = pc.dictionary_encode(table["site"].combine_chunks()).indices.to_numpy()
+            columns["site_number"] = columns["split_site"] if columns["is_split"] else own_numbers
         yield columns
 
 
-def _whole_sites(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Regroup batches sorted by site so that none ends in the middle of a site."""
+def _by_site(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Regroup sorted batches so that split sites come apart from the others, of which none is cut in two."""
     waiting = []
-    for batch in batches:
-        sites = batch["site"]
-        last_site_starts = pc.index(sites, sites[-1]).as_py()
+    for mixed in batches:
+        whole = pc.sum(pc.less(mixed["split_site"], 0)).as_py()
+        if whole < len(mixed):
+            yield pa.Table.from_batches([mixed[whole:]])
+        if not whole:
+            continue
+        batch = mixed[:whole]
+        last_site_starts = pc.index(batch["site"], batch["site"][-1]).as_py()
         if last_site_starts:
             yield pa.Table.from_batches([*waiting, batch[:last_site_starts]])
             waiting = []

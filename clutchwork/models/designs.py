@@ -10,7 +10,9 @@ from clutchwork.functions.fates import loss_number
 from clutchwork.functions.values import is_measured
 from clutchwork.operators.covariates import join_climate, join_cohort_management, join_management
 from clutchwork.session import materialize
-from clutchwork.study import PLOVER
+from clutchwork.study import PLOVER, TREATMENTS
+
+UNKNOWN_TREATMENTS = tuple(f"unknown_{name}" for name in TREATMENTS)
 
 
 def _season(day: Column) -> Column:
@@ -41,12 +43,20 @@ def term_value(term: str) -> Column:
     return (_DERIVED_TERMS[term]() if term in _DERIVED_TERMS else F.col(term)).cast("double")
 
 
-def with_covariates(rows: DataFrame, data: StudyData, climate: bool, spread_by: str | None = None) -> DataFrame:
+def with_covariates(
+    rows: DataFrame, data: StudyData, climate: bool, spread_by: str | None = None, unknown_treatment: int | None = 0
+) -> DataFrame:
     """Attach treatments, and climate if wanted. `spread_by` is needed unless the rows are aggregated."""
-    rows = join_management(rows, data.management, spread_by=spread_by, heavy=data.heavy_sites)
+    rows = join_management(rows, data.management, unknown_treatment, spread_by=spread_by, heavy=data.heavy_sites)
     return join_climate(rows, data.climate, spread_by=spread_by, heavy=data.heavy_sites) if climate else rows
 
 
+def with_unknown_treatments(rows: DataFrame) -> DataFrame:
+    """Give each null treatment flag a term of its own, so that not knowing is not mistaken for not treating."""
+    unknown = {term: F.isnull(name) for term, name in zip(UNKNOWN_TREATMENTS, TREATMENTS)}
+    return rows.withColumns(unknown).fillna(0, subset=list(TREATMENTS))
+
+
 def as_cells(rows: DataFrame, terms: Sequence[str], kept: Sequence[str]) -> DataFrame:
     """Merge the rows that agree in the `terms` and the `kept` columns, counting them and adding their `weight`."""
     weight = F.sum("weight") if "weight" in rows.columns else F.count("*")
@@ -62,7 +72,9 @@ def cells_by(
     return {value: cells.where(F.col(column) == value).drop(column) for value in values}
 
 
-def observed_intervals(data: StudyData, climate: bool = False, by_cause: bool = True) -> DataFrame:
+def observed_intervals(
+    data: StudyData, climate: bool = False, by_cause: bool = True, unknown_treatment: int | None = 0
+) -> DataFrame:
     """The cleaned intervals with their covariates, their length in `days` and the `cause` of a loss, or 0.
 
     Without `by_cause`, every loss has cause 1. Surviving t days is as likely as surviving one day t times, so
@@ -76,9 +88,9 @@ def observed_intervals(data: StudyData, climate: bool = False, by_cause: bool =
             "weight": F.when(failed, 1).otherwise(exposure),
         }
     )
-    return with_covariates(intervals, data, climate, spread_by="seq")
+    return with_covariates(intervals, data, climate, "seq", unknown_treatment)
 
 
-def observed_broods(data: StudyData) -> DataFrame:
+def observed_broods(data: StudyData, unknown_treatment: int | None = 0) -> DataFrame:
     """The fledged broods with the year in which they were first seen and its treatments."""
-    return join_cohort_management(data.broods(), data.management, heavy=data.heavy_sites)
+    return join_cohort_management(data.broods(), data.management, unknown_treatment, data.heavy_sites)

@@ -34,6 +34,7 @@ FLEDGING = Regression(
     inflated_beta, ("boundary", "one", "mean", "precision"), ("intercept", *TREATMENTS, "plover", "season"), constant=1
 )
 NEST_COUNTS = Regression(poisson_counts, ("nests",), ("intercept", "previous", *TREATMENTS), {"previous": 1.0})
+FATE_COEFFICIENTS = "stage string, cause string, term string, estimate double, intervals long, objective double"
 
 
 def logistic_exposure_fit(
@@ -48,23 +49,31 @@ def logistic_exposure_fit(
         for _, term, estimate in ANY_LOSS.labelled(fit.coefficients)
     ]
     schema = "stage string, term string, estimate double, intervals long, objective double"
-    return _save(spark, output_dir, "logistic_exposure_fit", fits, rows, schema)
+    return _save(spark, model_folder(spark, output_dir, "logistic_exposure_fit"), fits, rows, schema)
 
 
 def multinomial_fate_fit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """The daily risks of the five competing causes of loss, over the intervals whose climate is known."""
-    intervals = observed_intervals(StudyData(spark, data_dir, study), climate=True)
-    measured = intervals.where(is_measured(F.col("ppt")) & is_measured(F.col("tmax")))
-    fits = _fit_stages(measured, LOSS_BY_CAUSE)
+    intervals = intervals_with_climate(StudyData(spark, data_dir, study))
+    return fit_fate_model(intervals, model_folder(spark, output_dir, "multinomial_fate_fit"))
+
+
+def intervals_with_climate(data: StudyData) -> DataFrame:
+    """The intervals that the competing-risk model is fitted to."""
+    return observed_intervals(data, climate=True).where(is_measured(F.col("ppt")) & is_measured(F.col("tmax")))
+
+
+def fit_fate_model(intervals: DataFrame, folder: str) -> DataFrame:
+    """Fit the competing-risk model to each stage, and save it in `folder`."""
+    fits = _fit_stages(intervals, LOSS_BY_CAUSE)
     rows = [
         (stage, *coefficient, fit.observations, fit.objective)
         for stage, fit in fits.items()
         for coefficient in LOSS_BY_CAUSE.labelled(fit.coefficients)
     ]
-    schema = "stage string, cause string, term string, estimate double, intervals long, objective double"
-    return _save(spark, output_dir, "multinomial_fate_fit", fits, rows, schema)
+    return _save(intervals.sparkSession, folder, fits, rows, FATE_COEFFICIENTS)
 
 
 def brood_inflated_beta_fit(
@@ -75,7 +84,7 @@ def brood_inflated_beta_fit(
     fit = _fit(as_cells(broods, FLEDGING.terms, ["proportion"]), FLEDGING)
     rows = [(*coefficient, fit.observations, fit.objective) for coefficient in FLEDGING.labelled(fit.coefficients)]
     schema = "component string, term string, estimate double, broods long, objective double"
-    return _save(spark, output_dir, "brood_inflated_beta_fit", {"broods": fit}, rows, schema)
+    return _save(spark, model_folder(spark, output_dir, "brood_inflated_beta_fit"), {"broods": fit}, rows, schema)
 
 
 def abundance_dynamics_fit(
@@ -92,7 +101,7 @@ def abundance_dynamics_fit(
         for _, term, estimate in NEST_COUNTS.labelled(fit.coefficients)
     ]
     schema = "species string, term string, estimate double, site_years long, objective double"
-    return _save(spark, output_dir, "abundance_dynamics_fit", fits, rows, schema)
+    return _save(spark, model_folder(spark, output_dir, "abundance_dynamics_fit"), fits, rows, schema)
 
 
 def _fit(rows: DataFrame, model: Regression) -> Fit:
@@ -110,9 +119,6 @@ def _fit_stages(intervals: DataFrame, model: Regression) -> dict[str, Fit]:
     return {stage: fit for stage, fit in _fit_each(intervals.sparkSession, stages, model).items() if fit.observations}
 
 
-def _save(
-    spark: SparkSession, output_dir: str | None, name: str, fits: Mapping[str, Fit], rows: list[tuple], schema: str
-) -> DataFrame:
-    folder = model_folder(spark, output_dir, name)
+def _save(spark: SparkSession, folder: str, fits: Mapping[str, Fit], rows: list[tuple], schema: str) -> DataFrame:
     report_convergence(spark, fits, folder)
     return save_report(spark, rows, schema, child(folder, "coefficients"))

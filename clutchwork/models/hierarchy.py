@@ -9,6 +9,7 @@ Priors: coefficients are normal around 0 with standard deviation 5. Site and yea
 
 import math
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -16,7 +17,8 @@ from pyspark.sql import DataFrame
 from clutchwork.models.cells import Cells
 from clutchwork.models.newton import newton_step
 from clutchwork.models.regression import Regression, fit_ridge
-from clutchwork.models.site_effects import Shared, SiteEffects, spread_derivatives
+from clutchwork.models.site_effects import CellBatch, Effects, Shared, SiteEffects, SiteSums, spread_derivatives, times
+from clutchwork.sources.inline import inline_table
 
 COEFFICIENT, YEAR_EFFECT, SITE_EFFECT, SPREAD = "coefficient", "year_effect", "site_effect", "spread"
 
@@ -30,8 +32,9 @@ _SLOWEST_PACE = 0.1
 # The search ends when every step is within this share of a posterior standard deviation, or is negligible.
 _SETTLED = 0.05
 _NEGLIGIBLE_STEP = 1e-5
-# A vast log holds thousands of mistyped years. Their rows count, but without an effect of their own.
-_MAX_YEAR_EFFECTS = 100
+# Every year has an effect. The full covariance is kept for this many of the fullest years only, so that the thousands
+# of mistyped years in a vast log cost memory in proportion to their number and not to its square.
+_JOINT_YEARS = 48
 
 
 @dataclass(frozen=True)
@@ -39,6 +42,7 @@ class Posterior:
     """The mode and covariance of the shared parameters, with spreads on their log scale."""
 
     shared: Shared
+    split: Effects
     sites: int
     site_spread_covariance: np.ndarray
     year_spread: np.ndarray
@@ -52,7 +56,7 @@ class Posterior:
         return float(self.shared.coefficients[0, at]), math.sqrt(self.shared.covariance[at, at])
 
     def draw(self, count: int, seed: int = 0) -> dict[tuple[str, str, str], np.ndarray]:
-        """`count` draws of the shared parameters by predictor, kind and term; joint, except for the spreads."""
+        """Draws of the shared parameters by predictor, kind and term; joint, but for spreads and rare years."""
         shared, model, random = self.shared, self.shared.model, np.random.default_rng(seed)
 
         def normal(mean: np.ndarray, covariance: np.ndarray) -> np.ndarray:
@@ -63,10 +67,12 @@ class Posterior:
         names = [(model.predictors[row], *columns[column]) for row, column in np.argwhere(estimated)]
         free = estimated.ravel()
         draws = dict(zip(names, normal(shared.coefficients[estimated], shared.covariance[np.ix_(free, free)])))
+        for year, *effect in zip(shared.rare_years, *shared.rare):
+            draws |= {(name, YEAR_EFFECT, str(year)): row for name, row in zip(model.predictors, normal(*effect))}
 
         spreads = {
             "site_sd": (shared.site_spread, self.site_spread_covariance, self.sites),
-            "year_sd": (self.year_spread, self.year_spread_covariance, len(shared.years)),
+            "year_sd": (self.year_spread, self.year_spread_covariance, len(shared.years) + len(shared.rare_years)),
         }
         for at, predictor in enumerate(model.predictors[: model.varying]):
             for name, (modes, covariance, groups) in spreads.items():
@@ -82,13 +88,20 @@ class Posterior:
         """The posterior `mean` and `sd` of each site's effect on each predictor."""
         shared = self.shared
         schema = "site string, predictor string, mean double, sd double"
-        return cells.map(lambda batch: SiteEffects(shared, batch).by_site(), schema)
+        whole = cells.map(lambda batch: CellBatch(shared, batch).by_site(), schema)
+        if not cells.split_sites:
+            return whole
+        split = _pass_over(cells, shared, self.split)[1].by_site(np.array(cells.split_sites, object))
+        return whole.union(inline_table(cells.spark, zip(*(column.tolist() for column in split.values())), schema))
 
     def fitted(self, cells: Cells) -> DataFrame:
-        """The posterior `mean` and `sd` of the one predictor in each cell, with the cell's site and year."""
+        """The posterior `mean` and `sd` of the one predictor in each cell of unsplit sites, with its site and year.
+
+        `own_sd` is the part of the uncertainty that would remain if the shared parameters were known.
+        """
         shared = self.shared
-        schema = "site string, year int, mean double, sd double"
-        return cells.map(lambda batch: SiteEffects(shared, batch).by_cell(), schema)
+        schema = "site string, year int, mean double, sd double, own_sd double"
+        return cells.map(lambda batch: CellBatch(shared, batch).by_cell(), schema)
 
 
 def fit_hierarchy(cells: Cells, model: Regression, drifting: bool = False) -> Posterior:
@@ -96,33 +109,51 @@ def fit_hierarchy(cells: Cells, model: Regression, drifting: bool = False) -> Po
 
     With `drifting`, a site's effect follows a first-order autoregression around its own lasting level.
     """
-    years = cells.years(None if drifting else _MAX_YEAR_EFFECTS)
+    years, rare_years = (np.sort(part) for part in np.split(np.array(cells.years(), int), [_JOINT_YEARS]))
     pooled = fit_ridge(cells, model, COEFFICIENT_SD**-2, tolerance=25.0)
     coefficients = np.hstack([pooled.coefficients, np.zeros((len(model.predictors), len(years)))])
     year_spread = np.full(model.varying, USUAL_LOG_SPREAD)
     usual = np.array([USUAL_LOG_SPREAD, USUAL_LOG_SPREAD, _USUAL_PERSISTENCE]) if drifting else year_spread
-    shared = Shared(model, years, coefficients, np.zeros((coefficients.size,) * 2), usual, drifting)
+    rare = Effects.at_zero(len(rare_years), model.varying)
+    shared = Shared(model, years, coefficients, np.zeros((coefficients.size,) * 2), rare_years, rare, usual, drifting)
+    split = Effects.at_zero(len(cells.split_sites), len(shared.prior()))
     pace, spread_pace = _Pace(fastest=1.0), _Pace(fastest=3.0)
 
     for passes in range(1, _MAX_PASSES + 1):
-        sums = cells.total(lambda batch, shared=shared: SiteEffects(shared, batch).contribution())
-        step, covariance, year_spread, year_covariance = _step_with_year_spread(shared, sums, year_spread)
+        sums, split_effects = _pass_over(cells, shared, split)
+        update = _step_with_year_spread(shared, sums, year_spread)
+        step, year_spread = pace.adjusted(update.step, update.covariance), update.year_spread
 
         spread_curvature = sums.get("spread_curvature", 0) + np.eye(len(usual))
         spread_covariance = np.linalg.inv(spread_curvature)
         spread_step = newton_step(sums.get("spread_score", 0) + usual - shared.site_spread, spread_curvature, 1.0)
 
+        inner_loops_settled = update.year_spread_settled and not sums.get("unsettled_sites")
+        steps = [(update.step, update.covariance), (spread_step, spread_covariance)]
+        steps.append((update.rare.modes - shared.rare.modes, update.rare.covariance))
+        converged = passes > 1 and inner_loops_settled and all(_is_settled(*each) for each in steps)
+
+        split = split_effects.advanced(step) if split_effects else split
         shared = replace(
             shared,
-            coefficients=shared.coefficients + pace.adjusted(step, covariance).reshape(coefficients.shape),
-            covariance=covariance,
+            coefficients=shared.coefficients + step.reshape(coefficients.shape),
+            covariance=update.covariance,
+            rare=update.rare,
             site_spread=shared.site_spread + spread_pace.adjusted(spread_step, spread_covariance).clip(-1, 1),
         )
-        converged = passes > 1 and _is_settled(step, covariance) and _is_settled(spread_step, spread_covariance)
         if converged:
             break
-    sites = round(sums.get("sites", 0))
-    return Posterior(shared, sites, spread_covariance, year_spread, year_covariance, pooled.passes + passes, converged)
+    spreads = spread_covariance, year_spread, update.year_spread_covariance
+    return Posterior(shared, split, round(sums.get("sites", 0)), *spreads, pooled.passes + passes, converged)
+
+
+def _pass_over(cells: Cells, shared: Shared, split: Effects) -> tuple[dict[str, np.ndarray], SiteEffects | None]:
+    """The derivatives by the shared parameters with all sites integrated out, and the effects of the split ones."""
+    sums = cells.total(lambda batch: CellBatch(shared, batch, split if batch["is_split"] else None).contribution())
+    if not cells.split_sites:
+        return sums, None
+    effects = SiteEffects(shared, split.modes, SiteSums(*map(sums.pop, SiteSums._fields)))
+    return sums | {name: sums.get(name, 0) + part for name, part in effects.contribution().items()}, effects
 
 
 class _Pace:
@@ -169,13 +200,27 @@ def _spread_distribution(mode: float, variance: float, groups: int) -> tuple[np.
 
 
 def _is_settled(step: np.ndarray, covariance: np.ndarray) -> bool:
-    return bool(np.all(np.abs(step) <= np.maximum(_SETTLED * np.sqrt(np.diag(covariance)), _NEGLIGIBLE_STEP)))
+    deviations = np.sqrt(np.diagonal(covariance, axis1=-2, axis2=-1))
+    return bool(np.all(np.abs(step) <= np.maximum(_SETTLED * deviations, _NEGLIGIBLE_STEP)))
 
 
-def _step_with_year_spread(
-    shared: Shared, sums: dict[str, np.ndarray], spread: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The coefficients' next step and covariance, and the matching spread of year effects with its covariance.
+class _Update(NamedTuple):
+    step: np.ndarray
+    covariance: np.ndarray
+    rare: Effects
+    year_spread: np.ndarray
+    year_spread_covariance: np.ndarray
+    year_spread_settled: bool
+
+
+def _rare_year_effects(present: Effects, sums: dict[str, np.ndarray], precision: np.ndarray) -> Effects:
+    covariance = np.linalg.inv(sums.get("rare_curvature", present.covariance) + precision)
+    step = times(covariance, sums.get("rare_score", 0) - present.modes @ precision)
+    return Effects(present.modes + step.clip(-1, 1), covariance)
+
+
+def _step_with_year_spread(shared: Shared, sums: dict[str, np.ndarray], spread: np.ndarray) -> _Update:
+    """The next coefficients and year effects, and the spread of year effects that matches them.
 
     The sums describe the likelihood near the present coefficients, so this needs no further pass.
     """
@@ -201,13 +246,18 @@ def _step_with_year_spread(
             np.diag(1 / variances[yearly]),
             slopes,
         )
-        spread_curvature += np.eye(len(spread))
+        of_year = np.exp(2 * spread)
+        rare = _rare_year_effects(shared.rare, sums, np.diag(1 / of_year))
+        rare_slopes = np.array([np.diag(2 * of_year * unit) for unit in np.eye(len(spread))])
+        rare_score, rare_curvature = spread_derivatives(*rare, np.diag(1 / of_year), rare_slopes)
+
+        spread_curvature += rare_curvature + np.eye(len(spread))
         spread_covariance = np.linalg.inv(spread_curvature)
-        spread_step = newton_step(spread_score + USUAL_LOG_SPREAD - spread, spread_curvature, 1.0)
-        if np.abs(spread_step).max() < 1e-3:
+        spread_step = newton_step(spread_score + rare_score + USUAL_LOG_SPREAD - spread, spread_curvature, 1.0)
+        if settled := bool(np.abs(spread_step).max() < 1e-3):
             break
         spread = spread + pace.adjusted(spread_step, spread_covariance).clip(-1, 1)
 
     full_step, full_covariance = np.zeros(free.size), np.zeros((free.size,) * 2)
     full_step[free], full_covariance[square] = step, covariance
-    return full_step, full_covariance, spread, spread_covariance
+    return _Update(full_step, full_covariance, rare, spread, spread_covariance, settled)

@@ -9,6 +9,8 @@ from clutchwork.models.likelihoods import Derivatives
 
 _LONGEST_STEP = 4.0
 _FLOAT_NOISE = 1e-13
+# Conjugate gradients stop once they have cut the squared, scaled score to this share.
+_RESIDUAL_SHARE = 1e-4
 
 
 class Optimum(NamedTuple):
@@ -54,3 +56,37 @@ def maximise(
         else:
             step = step / 2
     return Optimum(estimates, float(here.value), max_passes, False)
+
+
+def maximise_without_matrix(
+    evaluate: Callable[[np.ndarray], Derivatives],
+    bend: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    start: np.ndarray,
+    tolerance: np.ndarray,
+    max_passes: int = 2000,
+) -> Optimum:
+    """Climb a concave objective of many parameters until each score is within its `tolerance`.
+
+    `evaluate` gives only a positive estimate of the curvature's diagonal, and `bend(estimates, direction)` the
+    curvature times a direction. Newton steps are solved by conjugate gradients, so nothing is larger than a vector.
+    """
+    estimates, here, passes = start, evaluate(start), 1
+    while (np.abs(here.score) > tolerance).any():
+        if passes >= max_passes:
+            return Optimum(estimates, float(here.value), passes, False)
+        step, residual, direction = np.zeros_like(start), here.score, here.score / here.curvature
+        size = first_size = residual @ direction
+        while size > _RESIDUAL_SHARE * first_size and np.abs(step).max() < _LONGEST_STEP and passes < max_passes:
+            bent, passes = bend(estimates, direction) + _FLOAT_NOISE * here.curvature * direction, passes + 1
+            length = size / (direction @ bent)
+            step, residual, last_size = step + length * direction, residual - length * bent, size
+            size = residual @ (residual / here.curvature)
+            direction = residual / here.curvature + size / last_size * direction
+        step *= _LONGEST_STEP / np.abs(step).max(initial=_LONGEST_STEP)
+        while passes < max_passes:
+            there, passes = evaluate(estimates + step), passes + 1
+            if there.value >= here.value - _FLOAT_NOISE * abs(here.value):
+                estimates, here = estimates + step, there
+                break
+            step /= 2
+    return Optimum(estimates, float(here.value), passes, True)

@@ -67,7 +67,7 @@ def fit_side_by_side(
     """Fit `model` to each named table of cells. What `describe` makes of each is stacked, named in `model`."""
 
     def fit(name: str) -> tuple[Posterior, DataFrame]:
-        with held_cells(parts[name], by_site=True) as cells:
+        with held_cells(parts[name], by_site=True, split_heavy=not drifting) as cells:
             posterior = fit_hierarchy(cells, model, drifting)
             return posterior, materialize(describe(posterior, cells)).withColumn("model", F.lit(name))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from clutchwork.dataset import StudyData
 from clutchwork.models.cells import Cells, held_cells
 from clutchwork.models.likelihoods import Columns, Derivatives, gamma_poisson
-from clutchwork.models.newton import Optimum, maximise
+from clutchwork.models.newton import Optimum, maximise, maximise_without_matrix
 from clutchwork.models.reports import model_folder, report_convergence, save_report
 from clutchwork.operators.joins import lookup_join
 from clutchwork.session import materialize
@@ -19,6 +19,8 @@ from clutchwork.study import DEFAULT_STUDY, Study
 
 _SHAPE_RANGE = (0.01, 1000.0)
 _TOLERANCE = 1e-10
+# Each year's expected predations must add up to the observed ones within this share.
+_MARGIN_TOLERANCE = 1e-8
 _NOTHING_TO_FIT = Optimum(np.zeros(0), objective=0.0, passes=0, converged=True)
 
 
@@ -32,16 +34,15 @@ def site_year_effects(
     """
     folder = model_folder(spark, output_dir, "site_year_effects")
     observed = materialize(StudyData(spark, data_dir, study).nest_predation())
-    crude = dict(observed.groupBy("year").agg(F.sum("predations") / F.sum("exposure_days")).collect())
-    years = sorted(year for year, rate in crude.items() if rate > 0)
+    by_year = observed.groupBy("year").agg(F.sum("predations"), F.sum("exposure_days")).collect()
+    years, predations, days = np.array([row for row in sorted(by_year) if row[1]], int).reshape(-1, 3).T
     optimum = _NOTHING_TO_FIT
-    if years:
-        start = np.log([crude[year] for year in years])
-        with held_cells(observed.where(F.col("year").isin(years)), by_site=True) as cells:
-            optimum = _fit_year_factors(cells, years, start - start.mean())
+    if len(years):
+        with held_cells(observed.where(F.col("year").isin(years.tolist())), by_site=True, split_heavy=False) as cells:
+            optimum = _fit_year_factors(cells, years, predations, np.log(predations / days))
     report_convergence(spark, {"year_factors": optimum}, folder)
 
-    factors = dict.fromkeys(sorted(crude), 0.0) | dict(zip(years, np.exp(optimum.estimates)))
+    factors = {row.year: 0.0 for row in by_year} | dict(zip(years.tolist(), np.exp(optimum.estimates)))
     year_factors = save_report(spark, factors.items(), "year int, year_factor double", child(folder, "year_factors"))
     weighted = lookup_join(observed, year_factors, ["year"], spread_by="site").withColumn(
         "weighted_days", F.col("exposure_days") * F.col("year_factor")
@@ -74,26 +75,36 @@ def site_shrunk_predation(
     return observed.withColumns({"raw_rate": predations / days, "overall_rate": F.lit(mean), "shrunk_rate": shrunk})
 
 
-def _fit_year_factors(cells: Cells, years: list[int], start: np.ndarray) -> Optimum:
+def _fit_year_factors(cells: Cells, years: np.ndarray, predations: np.ndarray, start: np.ndarray) -> Optimum:
     """The log year factors under which each site's predations are likeliest to fall in the years they did."""
 
+    def by_year(batch: Columns, values: np.ndarray) -> np.ndarray:
+        return np.bincount(np.searchsorted(years, batch["year"]), values, len(years))
+
+    def over_site(batch: Columns, values: np.ndarray) -> np.ndarray:
+        return np.bincount(batch["site_number"], values)[batch["site_number"]]
+
+    def shares_of_site(batch: Columns, log_factors: np.ndarray) -> np.ndarray:
+        risks = batch["exposure_days"] * np.exp(log_factors[np.searchsorted(years, batch["year"])])
+        return risks / over_site(batch, risks)
+
     def evaluate(log_factors: np.ndarray) -> Derivatives:
         def contribution(batch: Columns) -> dict[str, np.ndarray]:
-            cell = batch["site_number"], np.searchsorted(years, batch["year"])
-            shares, observed = np.zeros((2, batch["site_number"][-1] + 1, len(years)))
-            shares[cell], observed[cell] = batch["exposure_days"], batch["predations"]
-            shares *= np.exp(log_factors)
-            shares /= shares.sum(axis=1, keepdims=True)
-            expected = shares * observed.sum(axis=1, keepdims=True)
-            return {
-                "value": batch["predations"] @ np.log(shares[cell]),
-                "score": (observed - expected).sum(axis=0),
-                "curvature": np.diag(expected.sum(axis=0)) - expected.T @ shares,
-            }
+            shares, observed = shares_of_site(batch, log_factors), batch["predations"]
+            return {"value": observed @ np.log(shares), "expected": by_year(batch, shares * over_site(batch, observed))}
 
-        return Derivatives(**cells.total(contribution))
+        sums = cells.total(contribution)
+        return Derivatives(sums["value"], predations - sums["expected"], sums["expected"])
+
+    def bend(log_factors: np.ndarray, direction: np.ndarray) -> np.ndarray:
+        def contribution(batch: Columns) -> dict[str, np.ndarray]:
+            shares, moved = shares_of_site(batch, log_factors), direction[np.searchsorted(years, batch["year"])]
+            expected = shares * over_site(batch, batch["predations"])
+            return {"bent": by_year(batch, expected * (moved - over_site(batch, shares * moved)))}
+
+        return cells.total(contribution)["bent"]
 
-    return maximise(evaluate, start, tolerance=_TOLERANCE)
+    return maximise_without_matrix(evaluate, bend, start - start.mean(), _MARGIN_TOLERANCE * predations)
 
 
 def _fit_rate_distribution(cells: Cells, crude_rate: float) -> Optimum:

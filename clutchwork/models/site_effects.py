@@ -1,11 +1,13 @@
-"""Integrating out the effects of the sites in one batch of cells, by Laplace's method.
+"""Integrating out the effects of sites by Laplace's method.
 
-Given the parameters that all sites share, sites are independent. A task can therefore settle the effects
-of its own sites and report only how they bear on the shared parameters.
+Given the parameters that all sites share, sites are independent. A task can therefore settle the effects of the
+sites that it holds whole, and report only how they bear on the shared parameters. For a site that is split over
+several tasks, each reports sums, and the same step is taken once they are added up.
 """
 
 import sys
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark import cloudpickle
@@ -21,34 +23,59 @@ _SETTLED = 1e-3
 _NUDGE = 1e-4
 
 
+class Effects(NamedTuple):
+    """The posterior mode and covariance of the effects of each of some sites or years."""
+
+    modes: np.ndarray
+    covariance: np.ndarray
+
+    @classmethod
+    def at_zero(cls, groups: int, size: int) -> "Effects":
+        """Where the search starts."""
+        return cls(np.zeros((groups, size)), np.zeros((groups, size, size)))
+
+
 @dataclass(frozen=True)
 class Shared:
     """The parameters of a hierarchical regression that all sites share.
 
     Attributes:
         model: Each of its varying predictors gets an effect per site and one per year.
-        years: The years that have an effect, ascending.
-        coefficients: A matrix of predictors by terms and then years.
+        years: The years whose effects are among the coefficients, ascending.
+        coefficients: A matrix of predictors by terms and then those years.
         covariance: The posterior covariance of the flattened coefficients.
+        rare_years: All other years, ascending.
+        rare: Their effects, whose posteriors are taken to be independent of each other and of the coefficients.
         site_spread: The log standard deviation of each predictor's site effects. With `drifting`, the log
             standard deviation of the drift and the inverse tanh of its year-to-year correlation follow.
-        drifting: Whether a site's effect also wanders over the years; for one predictor only.
+        drifting: Whether a site's effect also wanders over `years`; for one predictor only.
     """
 
     model: Regression
     years: np.ndarray
     coefficients: np.ndarray
     covariance: np.ndarray
+    rare_years: np.ndarray
+    rare: Effects
     site_spread: np.ndarray
     drifting: bool
 
     def prior(self, nudge: np.ndarray | float = 0.0) -> np.ndarray:
-        """The prior covariance of one site's effects: by predictor, or by year if they drift."""
+        """The prior covariance of one site's effects: by predictor, or by year and then lasting level if they drift."""
         spread = self.site_spread + nudge
         if not self.drifting:
             return np.diag(np.exp(2 * spread))
-        years_apart = np.abs(np.subtract.outer(self.years, self.years))
-        return np.exp(2 * spread[0]) + np.exp(2 * spread[1]) * np.tanh(spread[2]) ** years_apart
+        drift = np.exp(2 * spread[1]) * np.tanh(spread[2]) ** np.abs(np.subtract.outer(self.years, self.years))
+        return np.exp(2 * spread[0]) + np.pad(drift, (0, 1))
+
+
+class SiteSums(NamedTuple):
+    """What cells say about their sites' effects. The sums over any division of the cells add up to the whole."""
+
+    site_score: np.ndarray
+    site_skew: np.ndarray
+    site_curvature: np.ndarray
+    links: np.ndarray
 
 
 def spread_derivatives(
@@ -65,74 +92,125 @@ def spread_derivatives(
     return score / 2, np.einsum("gjab,gkba->jk", learned, learned, optimize=True) / 2
 
 
-class SiteEffects:
-    """The normal approximation to the posterior of the effects of whole sites, given the shared parameters."""
+def times(matrices: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Each matrix applied to its own vector."""
+    return np.einsum("gab,gb->ga", matrices, vectors)
 
-    def __init__(self, shared: Shared, cells: Columns):
-        self._shared, self._cells, self._width = shared, cells, shared.model.varying
-        in_year = cells["year"][:, None] == shared.years
-        self._design = np.hstack([design_matrix(cells, shared.model.terms), in_year])
-        self._baseline = self._design @ shared.coefficients.T
-        self._precision = np.linalg.inv(shared.prior())
-
-        # A slot holds one effect per varying predictor. A site has one slot, or one per year if it drifts.
-        self._sites = cells["site_number"][-1] + 1
-        self._slots = len(shared.years) if shared.drifting else 1
-        self._slot = cells["site_number"] * self._slots + (in_year.argmax(axis=1) if shared.drifting else 0)
-        self._slot_starts = np.flatnonzero(np.diff(self._slot, prepend=-1))
 
-        self._modes = np.zeros((self._sites, self._slots * self._width))
-        for _ in range(_MAX_STEPS):
-            self._fit = self._likelihood(self._of_cells(self._modes))
-            self._conditional = np.linalg.inv(self._precision + self._curvature_by_site())
-            self._step = self._solve(self._by_site(self._fit.score[:, : self._width]) - self._modes @ self._precision)
-            length = np.abs(self._step).max(axis=1, keepdims=True)
-            if length.max() < _SETTLED:
-                break
-            # A settled site stays put, so its result does not depend on which others share its batch.
-            self._modes += (length >= _SETTLED) * self._step / np.maximum(length, 1)
+class SiteEffects:
+    """The normal approximation to the posterior of some sites' effects, from the sums over their cells at `modes`."""
 
-        own_curvature = self._fit.curvature[:, : self._width]
-        links = [self._by_site(own_curvature * column[:, None, None]) for column in self._design.T]
-        self._links = np.stack(links, axis=-1).reshape(*self._modes.shape, -1)
+    def __init__(self, shared: Shared, modes: np.ndarray, sums: SiteSums):
+        self._shared, self._links, self.modes = shared, sums.links, modes
+        self._precision = np.linalg.inv(shared.prior())
+        self.conditional = np.linalg.inv(self._precision + sums.site_curvature)
+        self.step = times(self.conditional, sums.site_score - modes @ self._precision)
+        self.shift_to_mean = self.step + times(self.conditional, sums.site_skew)
         # How far a site's effects give way when a shared coefficient rises by one.
-        self._give = self._conditional @ self._links
+        self.give = self.conditional @ sums.links
 
     def contribution(self) -> dict[str, np.ndarray]:
-        """What these sites add to the score and curvature of the shared coefficients and of the site spread."""
-        shared, skew = self._shared, self._skew()
-        nudges = _NUDGE * np.eye(len(shared.site_spread))
-        slopes = np.array([shared.prior(nudge) - shared.prior(-nudge) for nudge in nudges]) / (2 * _NUDGE)
+        """What integrating these sites out adds to the derivatives by the shared coefficients and the site spread."""
+        nudges = _NUDGE * np.eye(len(self._shared.site_spread))
+        slopes = np.array([self._shared.prior(nudge) - self._shared.prior(-nudge) for nudge in nudges]) / (2 * _NUDGE)
         spread_score, spread_curvature = spread_derivatives(
-            self._modes + self._step, self._covariances(), self._precision, slopes
+            self.modes + self.step, self._covariances(), self._precision, slopes
         )
-        absorbed = np.tensordot(self._shift_to_mean(skew), self._links, 2)
         return {
-            "score": ((self._fit.score + skew).T @ self._design).ravel() - absorbed,
-            "curvature": information(self._fit.curvature, self._design)
-            - np.tensordot(self._links, self._give, ([0, 1], [0, 1])),
+            "score": -np.tensordot(self.shift_to_mean, self._links, 2),
+            "curvature": -np.tensordot(self._links, self.give, ([0, 1], [0, 1])),
             "spread_score": spread_score,
             "spread_curvature": spread_curvature,
-            "sites": self._sites,
+            "sites": len(self.modes),
+            "unsettled_sites": (np.abs(self.step).max(axis=1) >= _SETTLED).sum(),
         }
 
-    def by_site(self) -> dict[str, np.ndarray]:
+    def advanced(self, coefficient_step: np.ndarray) -> Effects:
+        """The effects after their own Newton step and after giving way to a step of the shared coefficients."""
+        return Effects(self.modes + _at_most_one(self.step - self.give @ coefficient_step), self.conditional)
+
+    def by_site(self, names: np.ndarray) -> dict[str, np.ndarray]:
         """The posterior mean and standard deviation of each site's lasting effect on each predictor."""
+        model = self._shared.model
         return {
-            "site": np.repeat(self._cells["site"][self._slot_starts], self._width),
-            "predictor": np.tile(self._shared.model.predictors[: self._width], self._sites),
-            "mean": (self._modes + self._shift_to_mean(self._skew())).ravel(),
+            "site": np.repeat(names, model.varying),
+            "predictor": np.tile(model.predictors[: model.varying], len(names)),
+            "mean": (self.modes + self.shift_to_mean).ravel(),
             "sd": np.sqrt(np.einsum("saa->sa", self._covariances())).ravel(),
         }
 
+    def _covariances(self) -> np.ndarray:
+        return self.conditional + self.give @ self._shared.covariance @ self.give.transpose(0, 2, 1)
+
+
+class CellBatch:
+    """Cells sorted by site and year. Everything about years is summed per site-year, never laid out per cell."""
+
+    def __init__(self, shared: Shared, cells: Columns, split: Effects | None = None):
+        """The cells of whole sites, or with the present effects of all `split` sites, some cells of those."""
+        self._shared, self._cells, self._width = shared, cells, shared.model.varying
+        self._terms = design_matrix(cells, shared.model.terms)
+        self._year, self._rare_year = _places(shared.years, cells["year"]), _places(shared.rare_years, cells["year"])
+        of_terms, of_years = np.split(shared.coefficients.T, [len(shared.model.terms)])
+        self._baseline = self._terms @ of_terms + _or_zero(of_years, self._year)
+        self._baseline[:, : self._width] += _or_zero(shared.rare.modes, self._rare_year)
+
+        # A slot holds one effect per varying predictor. A site has one slot, and one more per year if it drifts.
+        self._sites = cells["site_number"][-1] + 1 if split is None else len(split.modes)
+        self._slots = len(shared.years) + 1 if shared.drifting else 1
+        self._slot = cells["site_number"] * self._slots + self._year % self._slots
+        self._starts = np.flatnonzero(np.diff(cells["site_number"], prepend=-1) | np.diff(cells["year"], prepend=0))
+
+        self._at = self._settled_effects() if split is None else split
+        self._fit = self._likelihood(self._of_cells(self._at.modes))
+        self._skew = self._skew_of_cells()
+        # Per site-year, the curvature between two predictors times each term. The first term is the intercept.
+        by_term = [np.add.reduceat(self._fit.curvature * term[:, None, None], self._starts) for term in self._terms.T]
+        self._bends = np.stack(by_term, axis=-1)
+        own_score, own_skew = (self._by_site(part[:, : self._width]) for part in (self._fit.score, self._skew))
+        self._sums = SiteSums(own_score, own_skew, self._curvature_by_site(self._fit), self._links())
+        self._whole = SiteEffects(shared, self._at.modes, self._sums) if split is None else None
+
+    def contribution(self) -> dict[str, np.ndarray]:
+        """What these cells add to the derivatives by the shared parameters, and to the sums of split sites."""
+        scores = self._fit.score + self._skew
+        of_years = _summed(scores, self._year, len(self._shared.years))
+        direct = {"score": np.hstack([scores.T @ self._terms, of_years.T]).ravel(), "curvature": self._information()}
+        direct |= self._rare_year_derivatives(scores)
+        if self._whole is None:
+            return direct | self._sums._asdict()
+        return direct | {name: direct.get(name, 0) + part for name, part in self._whole.contribution().items()}
+
+    def by_site(self) -> dict[str, np.ndarray]:
+        """The posterior of the effects of whole sites."""
+        return self._whole.by_site(self._cells["site"][np.diff(self._cells["site_number"], prepend=-1) > 0])
+
     def by_cell(self) -> dict[str, np.ndarray]:
-        """The posterior mean and standard deviation of each cell's predictor, in a model that has only one."""
-        means = self._baseline + self._of_cells(self._modes + self._shift_to_mean(self._skew()))
-        own = self._of_cells(np.einsum("saa->sa", self._conditional))[:, 0]
-        reach = self._design - self._give.reshape(-1, self._design.shape[1])[self._slot]
+        """The posterior mean and standard deviation of the predictor in whole sites' cells, if there is only one."""
+        whole, cells, terms = self._whole, self._cells, self._terms.shape[1]
+        means = self._baseline + self._of_cells(whole.modes + whole.shift_to_mean)
+        own = self._of_cells(np.einsum("saa->sa", whole.conditional))[:, 0]
+        reach = -whole.give.reshape(-1, self._shared.coefficients.size)[self._slot]
+        reach[:, :terms] += self._terms
+        reach[self._year >= 0, terms + self._year[self._year >= 0]] += 1
         inherited = np.einsum("nq,nq->n", reach @ self._shared.covariance, reach)
-        cells = self._cells
-        return {"site": cells["site"], "year": cells["year"], "mean": means[:, 0], "sd": np.sqrt(own + inherited)}
+        of_rare_year = _or_zero(self._shared.rare.covariance, self._rare_year)[:, 0, 0]
+        sd = np.sqrt(own + inherited + of_rare_year)
+        return {"site": cells["site"], "year": cells["year"], "mean": means[:, 0], "sd": sd, "own_sd": np.sqrt(own)}
+
+    def _settled_effects(self) -> Effects:
+        precision = np.linalg.inv(self._shared.prior())
+        modes = np.zeros((self._sites, len(precision)))
+        for _ in range(_MAX_STEPS):
+            fit = self._likelihood(self._of_cells(modes))
+            conditional = np.linalg.inv(precision + self._curvature_by_site(fit))
+            step = times(conditional, self._by_site(fit.score[:, : self._width]) - modes @ precision)
+            moving = np.abs(step).max(axis=1, keepdims=True) >= _SETTLED
+            if not moving.any():
+                break
+            # A settled site stays put, so its result does not depend on which others share its batch.
+            modes += moving * _at_most_one(step)
+        return Effects(modes, conditional)
 
     def _likelihood(self, effects_of_cells: np.ndarray) -> Derivatives:
         predictors = self._baseline.copy()
@@ -142,35 +220,74 @@ class SiteEffects:
     def _of_cells(self, effects: np.ndarray) -> np.ndarray:
         return effects.reshape(-1, self._width)[self._slot]
 
-    def _by_site(self, values: np.ndarray) -> np.ndarray:
-        """Sum values of cells by varying predictors into values of sites by effects."""
-        sums = np.zeros((self._sites * self._slots, *values.shape[1:]))
-        sums[self._slot[self._slot_starts]] = np.add.reduceat(values, self._slot_starts)
-        return sums.reshape(self._sites, -1, *values.shape[2:])
+    def _by_site(self, values: np.ndarray, rows: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """Sum values of some `rows` of cells by varying predictors into values of sites by effects."""
+        return _summed(values, self._slot[rows], self._sites * self._slots).reshape(self._sites, -1, *values.shape[2:])
 
-    def _curvature_by_site(self) -> np.ndarray:
-        width, size = self._width, self._modes.shape[1]
-        by_slot = self._by_site(self._fit.curvature[:, :width, :width]).reshape(self._sites, -1, width, width)
+    def _curvature_by_site(self, fit: Derivatives) -> np.ndarray:
+        width, size = self._width, self._slots * self._width
+        by_slot = self._by_site(fit.curvature[:, :width, :width]).reshape(self._sites, -1, width, width)
         return np.einsum("stab,tu->staub", by_slot, np.eye(self._slots)).reshape(-1, size, size)
 
-    def _solve(self, score: np.ndarray) -> np.ndarray:
-        return np.einsum("sab,sb->sa", self._conditional, score)
-
-    def _covariances(self) -> np.ndarray:
-        return self._conditional + self._give @ self._shared.covariance @ self._give.transpose(0, 2, 1)
+    def _covariance_by_slot(self) -> np.ndarray:
+        shape = (self._sites, self._slots, self._width)
+        return np.einsum("statb->stab", self._at.covariance.reshape(*shape, *shape[1:]))
 
-    def _skew(self) -> np.ndarray:
+    def _skew_of_cells(self) -> np.ndarray:
         """How each cell's score, averaged over its site's uncertain effects, differs from that at their mode.
 
         Leaving this out biases the intercepts when sites have few losses, and more sites would not cure it.
         """
-        shape = (self._sites, self._slots, self._width)
-        by_slot = np.einsum("statb->stab", self._conditional.reshape(*shape, *shape[1:]))
-        modes, skew = self._of_cells(self._modes), 0.0
+        by_slot, modes, skew = self._covariance_by_slot(), self._of_cells(self._at.modes), 0.0
         for predictor in range(self._width):
             nudged = self._likelihood(modes + _NUDGE * self._of_cells(by_slot[:, :, predictor]))
             skew += (self._fit.curvature[:, predictor] - nudged.curvature[:, predictor]) / (2 * _NUDGE)
         return skew
 
-    def _shift_to_mean(self, skew: np.ndarray) -> np.ndarray:
-        return self._step + self._solve(self._by_site(skew[:, : self._width]))
+    def _links(self) -> np.ndarray:
+        """The curvature between each site's effects and the flattened shared coefficients."""
+        own, year = self._bends[:, : self._width], self._year[self._starts]
+        of_terms = self._by_site(own, self._starts)
+        of_years = np.zeros((self._sites * self._slots, *own.shape[1:3], len(self._shared.years)))
+        of_years[self._slot[self._starts][year >= 0], :, :, year[year >= 0]] = own[year >= 0, :, :, 0]
+        links = np.concatenate([of_terms, of_years.reshape(*of_terms.shape[:3], -1)], axis=-1)
+        return links.reshape(*links.shape[:2], -1)
+
+    def _information(self) -> np.ndarray:
+        (predictors, columns), terms = self._shared.coefficients.shape, self._terms.shape[1]
+        by_year = _summed(self._bends, self._year[self._starts], columns - terms)
+        blocks = np.zeros((predictors, columns, predictors, columns))
+        blocks[:, :terms, :, :terms] = information(self._fit.curvature, self._terms).reshape((predictors, terms) * 2)
+        blocks[:, terms:, :, :terms] = by_year.transpose(1, 0, 2, 3)
+        blocks[:, :terms, :, terms:] = by_year.transpose(1, 3, 2, 0)
+        blocks[:, terms:, :, terms:] = np.einsum("ypq,yz->pyqz", by_year[..., 0], np.eye(columns - terms))
+        return blocks.reshape(predictors * columns, -1)
+
+    def _rare_year_derivatives(self, scores: np.ndarray) -> dict[str, np.ndarray]:
+        width, starts = self._width, self._starts
+        score, bends = np.add.reduceat(scores[:, :width], starts), self._bends[:, :width, :width, 0]
+        if self._whole is not None:
+            score -= times(bends, self._of_cells(self._whole.shift_to_mean)[starts])
+        absorbed = bends @ self._covariance_by_slot().reshape(-1, width, width)[self._slot[starts]] @ bends
+        year, years = self._rare_year[starts], len(self._shared.rare_years)
+        return {"rare_score": _summed(score, year, years), "rare_curvature": _summed(bends - absorbed, year, years)}
+
+
+def _places(known: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Each value's place among the ascending `known` ones, or -1."""
+    return np.where(np.isin(values, known), np.searchsorted(known, values), -1)
+
+
+def _or_zero(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return np.concatenate([table, np.zeros((1, *table.shape[1:]))])[places]
+
+
+def _summed(values: np.ndarray, places: np.ndarray, size: int) -> np.ndarray:
+    """Add up `values` by their places, leaving out -1. Equal places mostly follow each other."""
+    starts, sums = np.flatnonzero(np.diff(places, prepend=-2)), np.zeros((size + 1, *values.shape[1:]))
+    np.add.at(sums, places[starts], np.add.reduceat(values, starts))
+    return sums[:-1]
+
+
+def _at_most_one(steps: np.ndarray) -> np.ndarray:
+    return steps / np.abs(steps).max(axis=1, keepdims=True, initial=1)

@@ -10,9 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clutchwork.dataset import StudyData
-from clutchwork.models.abundance import ABUNDANCE, count_cells, sighting_panel, with_detection
+from clutchwork.models.abundance import ABUNDANCE, count_cells, sighting_panel
 from clutchwork.models.cells import held_cells
-from clutchwork.models.designs import as_cells, cells_by, observed_broods, observed_intervals
+from clutchwork.models.designs import (
+    UNKNOWN_TREATMENTS,
+    as_cells,
+    cells_by,
+    observed_broods,
+    observed_intervals,
+    with_unknown_treatments,
+)
+from clutchwork.models.detection import with_detection
 from clutchwork.models.fits import ANY_LOSS, FLEDGING
 from clutchwork.models.hierarchy import Posterior, fit_hierarchy
 from clutchwork.models.likelihoods import competing_losses
@@ -24,7 +32,8 @@ from clutchwork.session import run_together
 from clutchwork.storage import child
 from clutchwork.study import CHICK, DEFAULT_STUDY, NEST, SITE_YEAR, TREATMENTS, Study
 
-_CHICK_LOSS = Regression(competing_losses, ("loss",), FLEDGING.terms)
+_DAILY_LOSS = replace(ANY_LOSS, terms=(*ANY_LOSS.terms, *UNKNOWN_TREATMENTS))
+_CHICK_LOSS = Regression(competing_losses, ("loss",), (*FLEDGING.terms, *UNKNOWN_TREATMENTS))
 _EFFECTS = (
     "treatment string, outcome string, effect double, sd double, lower double, upper double, ratio double, "
     "prob_benefit double, prob_benefit_all double"
@@ -39,7 +48,8 @@ def impact_posterior(
     Year effects take up what changes everywhere. Site effects, and the share of years in which a site has each
     treatment, take up how treated sites differ anyway. What is left to the treatment's flag is its `effect`: on
     the log-odds of daily survival or of fledging, or on log abundance, positive if it helps. `prob_benefit_all`
-    is the chance that it helps in all four respects, whose models share no parameters.
+    is the chance that it helps in all four respects, whose models share no parameters. Years in which a flag is
+    unknown have a term of their own and say nothing about the effect.
     """
     data, folder = StudyData(spark, data_dir, study), model_folder(spark, output_dir, "impact_posterior")
     fits = (partial(fit, data) for fit in (_fit_survival, _fit_fledging, _fit_abundance))
@@ -52,23 +62,25 @@ def impact_posterior(
 
 def _fit_within_sites(data: StudyData, cells: DataFrame, model: Regression, drifting: bool = False) -> Posterior:
     """Fit `model` with each site's share of treated years added, so that the flags measure change alone."""
-    shares = {f"usual_{name}": F.avg(F.col(name).eqNullSafe(1).cast("double")) for name in TREATMENTS}
+    shares = {f"usual_{name}": F.avg((F.col(name) == 1).cast("double")) for name in TREATMENTS}
     usual = data.management.groupBy("site").agg(*(share.alias(name) for name, share in shares.items()))
     rows = lookup_join(cells, usual, ["site"], spread_by=None).fillna(0.0, subset=list(shares))
-    with held_cells(rows, by_site=True) as held:
-        return fit_hierarchy(held, replace(model, terms=(*model.terms, *shares)), drifting)
+    # A site that is usually treated probably was so too in the years for which that is unknown.
+    presumed = {f"{flag}_{share}": F.col(flag) * F.col(share) for flag, share in zip(UNKNOWN_TREATMENTS, shares)}
+    with held_cells(rows.withColumns(presumed), by_site=True, split_heavy=not drifting) as held:
+        return fit_hierarchy(held, replace(model, terms=(*model.terms, *shares, *presumed)), drifting)
 
 
 def _fit_survival(data: StudyData) -> list[Posterior]:
-    intervals = observed_intervals(data, by_cause=False)
-    stages = cells_by(intervals, "stage", (NEST, CHICK), ANY_LOSS.terms, [*SITE_YEAR, "days", "cause"])
-    return run_together(data.spark, *(partial(_fit_within_sites, data, cells, ANY_LOSS) for cells in stages.values()))
+    intervals = with_unknown_treatments(observed_intervals(data, by_cause=False, unknown_treatment=None))
+    stages = cells_by(intervals, "stage", (NEST, CHICK), _DAILY_LOSS.terms, [*SITE_YEAR, "days", "cause"]).values()
+    return run_together(data.spark, *(partial(_fit_within_sites, data, cells, _DAILY_LOSS) for cells in stages))
 
 
 def _fit_fledging(data: StudyData) -> Posterior:
     """Each brood whose chicks were counted is one trial, split between fledging and loss by its proportion."""
     halves = (
-        observed_broods(data)
+        with_unknown_treatments(observed_broods(data, unknown_treatment=None))
         .where(F.col("max_chicks") > 0)
         .withColumn("cause", F.explode(F.lit([0, 1])))
         .withColumns({"days": F.lit(1), "weight": F.abs(F.col("cause") - F.col("proportion"))})
@@ -80,7 +92,7 @@ def _fit_fledging(data: StudyData) -> Posterior:
 def _fit_abundance(data: StudyData) -> Posterior:
     totals = (F.sum(name).alias(name) for name in ("nests", "seen_again"))
     all_species = sighting_panel(data).groupBy(*SITE_YEAR).agg(*totals)
-    return _fit_within_sites(data, count_cells(with_detection(all_species), data), ABUNDANCE, drifting=True)
+    return _fit_within_sites(data, count_cells(with_detection(all_species, data), data), ABUNDANCE, drifting=True)
 
 
 def _benefits(treatment: str, posteriors: Mapping[str, Posterior]) -> list[tuple]:

@@ -24,10 +24,11 @@ def bootstrap_daily_survival(
     """Daily survival per group with a 95% percentile interval, which is null for thinly observed groups.
 
     Histories of equal length and ending are interchangeable, so resampling them is one multinomial draw
-    over their counts. A task sees only those counts: at most two per day of exposure.
+    over their counts. A task sees only those counts: at most two per day of exposure. `resamples` says how many
+    were drawn, and `converged` is false if their limit was reached before the bounds were sharp.
     """
 
-    def interval(seed: int, counts: np.ndarray, days: np.ndarray, lost: np.ndarray) -> np.ndarray:
+    def interval(seed: int, counts: np.ndarray, days: np.ndarray, lost: np.ndarray) -> tuple:
         """Resample until both ends are sharp. A few very long histories make the tails slow to settle."""
         random, survivals, tails = np.random.default_rng(seed), np.empty(0), np.array([0.025, 0.975])
         while True:
@@ -35,18 +36,22 @@ def bootstrap_daily_survival(
             survivals = np.append(survivals, [1 - (draw @ lost) / (draw @ days) for draw in draws])
             margin = 3 * np.sqrt(tails * (1 - tails) / len(survivals))
             lowest, bounds, highest = np.quantile(survivals, [tails - margin, tails, tails + margin])
-            if max(highest - lowest) <= _BLUR_OF_BOUNDS * np.ptp(bounds) or len(survivals) >= _MAX_RESAMPLES:
-                return bounds
+            sharp = max(highest - lowest) <= _BLUR_OF_BOUNDS * np.ptp(bounds)
+            if sharp or len(survivals) >= _MAX_RESAMPLES:
+                return *bounds, len(survivals), sharp
 
     def estimate(key: tuple, kinds: pd.DataFrame) -> pd.DataFrame:
         kinds = kinds.sort_values(["exposure", "failed"])
         counts, days, lost = (kinds[name].to_numpy("int64") for name in ("count", "exposure", "failed"))
-        histories, losses, bounds = counts.sum(), counts @ lost, (None, None)
+        histories, losses, bounds = counts.sum(), counts @ lost, (None, None, 0, True)
         if histories >= min_histories and losses >= min_losses:
             bounds = interval(zlib.crc32(repr(key).encode()), counts, days, lost)
         return pd.DataFrame([(*key, histories, losses, 1 - losses / (counts @ days), *bounds)])
 
-    figures = "histories long, losses long, daily_survival double, lower_bound double, upper_bound double"
+    figures = (
+        "histories long, losses long, daily_survival double, lower_bound double, upper_bound double, "
+        "resamples long, converged boolean"
+    )
     schema = StructType([*outcomes.select(*by).schema, *StructType.fromDDL(figures)])
     kinds = outcomes.where(F.col("exposure") > 0).groupBy(*by, "exposure", "failed").count()
     return kinds.groupBy(*by).applyInPandas(estimate, schema)

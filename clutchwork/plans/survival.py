@@ -1,5 +1,7 @@
 """Descriptive survival: totals, rates and curves."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,8 +16,13 @@ from clutchwork.operators.life_tables import (
 )
 from clutchwork.operators.ordered import along_groups, previous
 from clutchwork.operators.resampling import bootstrap_daily_survival
+from clutchwork.session import materialize, output_folder
+from clutchwork.sources.sinks import write_csv
+from clutchwork.storage import child
 from clutchwork.study import DEFAULT_STUDY, VISIT_ORDER, Study
 
+logger = logging.getLogger(__name__)
+
 _STAGE_AND_SPECIES = ("stage", "species")
 _PERCENTS = (25, 50, 75, 95, 99)
 _RANK_ACCURACY = 1000
@@ -68,9 +75,20 @@ def site_daily_survival_fit(spark: SparkSession, data_dir: str, study: Study = D
     return likeliest_daily_survival(StudyData(spark, data_dir, study).intervals(), ["stage", "site"])
 
 
-def bootstrap_survival_intervals(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Daily survival per stage and species, with 95% intervals from resampling whole histories."""
-    return bootstrap_daily_survival(StudyData(spark, data_dir, study).outcomes(), _STAGE_AND_SPECIES)
+def bootstrap_survival_intervals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Daily survival per stage and species, with 95% intervals from resampling whole histories.
+
+    The saved table also says whether each interval converged, and a warning is logged if one did not.
+    """
+    intervals = bootstrap_daily_survival(StudyData(spark, data_dir, study).outcomes(), _STAGE_AND_SPECIES)
+    intervals, name = materialize(intervals), "bootstrap_survival_intervals"
+    path = child(output_folder(spark, output_dir, name), name)
+    write_csv(intervals, path)
+    if blurred := intervals.where(~F.col("converged")).count():
+        logger.warning("%d intervals in %s had not converged when resampling stopped", blurred, path)
+    return intervals.drop("resamples", "converged")
 
 
 def approx_exposure_quantiles(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:

@@ -21,7 +21,7 @@ from clutchwork.plans.steps import brood_size_histogram
 from clutchwork.plans.survival import approx_exposure_quantiles, bootstrap_survival_intervals, site_daily_survival_fit
 from clutchwork.sources.inline import inline_table
 from clutchwork.study import CLIMATE
-from tests.support import assert_same_rows, read_csv, read_input, rows_of, sql_rows, write_study
+from tests.support import assert_same_rows, read_csv, read_csv, read_input, rows_of, sql_rows, write_study
 
 
 def grouped(rows, *key):
@@ -244,3 +244,12 @@ def test_climate_components_equal_a_singular_value_decomposition(spark, odd_dir,
     saved = read_csv(tmp_path / "climate_loadings")
     assert len(saved) == 14
     assert float(saved[0]["variance_share"]) == pytest.approx(lengths[0] ** 2 / (lengths @ lengths))
+
+
+def test_bootstrap_says_when_it_ran_out_of_resamples(spark, sample_dir, tmp_path, monkeypatch, caplog):
+    monkeypatch.setattr("clutchwork.operators.resampling._BLUR_OF_BOUNDS", 0)
+    monkeypatch.setattr("clutchwork.operators.resampling._MAX_RESAMPLES", 1)
+    bootstrap_survival_intervals(spark, sample_dir, tmp_path)
+    saved = read_csv(tmp_path / "bootstrap_survival_intervals")
+    assert {row["converged"] for row in saved if row["lower_bound"] != "NA"} == {"false"}
+    assert "had not converged" in caplog.text

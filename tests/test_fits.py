@@ -7,11 +7,12 @@ import pandas as pd
 import pytest
 
 from clutchwork.models import fits, likelihoods
-from clutchwork.models.cells import held_cells
+from clutchwork.models.cells import Cells, held_cells
+from clutchwork.models.model_check import fate_model_check
 from clutchwork.models.newton import maximise
 from clutchwork.models.predation import site_shrunk_predation, site_year_effects
 from clutchwork.study import LOSS_MARKS
-from tests.support import read_csv, sql_result, write_study
+from tests.support import assert_same_rows, read_csv, sql_result, write_study
 
 log_gamma = np.vectorize(math.lgamma)
 
@@ -70,6 +71,26 @@ def test_competing_risks(spark, odd_dir, tmp_path):
         assert_is_maximum(fit, log_likelihood, tmp_path / "multinomial_fate_fit")
 
 
+def test_model_check_adds_up_each_intervals_chances(spark, odd_dir, tmp_path):
+    check, model = fate_model_check(spark, odd_dir, tmp_path), tmp_path / "fate_model_check"
+    saved = pd.DataFrame(read_csv(model / "coefficients")).astype({"estimate": float})
+    intervals = observations("clean_staged_exposure", odd_dir).query("exposure > 0 and ppt != 0 and tmax != 0")
+    expected = []
+    for (stage, site, year), rows in intervals.fillna({"site": ""}).groupby(["stage", "site", "year"]):
+        rows = rows.assign(rain=(rows.ppt - 25) / 10, heat=(rows.tmax - 65) / 5)
+        odds = {cause: np.exp(linear(rows, terms)) for cause, terms in saved[saved.stage == stage].groupby("cause")}
+        daily = 1 / (1 + sum(odds.values()))
+        for cause in odds:
+            chance = odds[cause] * daily * (1 - daily**rows.exposure) / (1 - daily)
+            observed, spread = int(rows[cause].sum()), math.sqrt(chance @ (1 - chance))
+            figures = len(rows), observed, float(chance.sum()), spread, float(observed - chance.sum()) / spread
+            expected.append(dict(zip(check.columns, (stage, site or None, int(year), cause, *figures))))
+    assert_same_rows(check, expected)
+    assert {row["converged"] for row in read_csv(model / "convergence")} == {"true"}
+    assert_same_rows(fate_model_check(spark, odd_dir, tmp_path / "unused", model=model), expected)
+    assert not (tmp_path / "unused").exists()
+
+
 @pytest.mark.parametrize("data", ["sample_dir", "odd_dir"])
 def test_inflated_beta(request, spark, data, tmp_path):
     data_dir = request.getfixturevalue(data)
@@ -139,6 +160,15 @@ def test_site_and_year_factors_where_the_maximum_is_only_a_limit(spark, tmp_path
     assert read_csv(tmp_path / "site_year_effects" / "convergence")[0]["converged"] == "true"
 
 
+def test_thousands_of_years_fetch_nothing_larger_than_a_vector(spark, tmp_path, monkeypatch):
+    random, fetched, total = np.random.default_rng(1), [], Cells.total
+    watched = [(f"site {site}", year) for year in range(2010, 5010) for site in random.integers(50, size=2)]
+    counts = {site_year: random.integers(4) for site_year in watched}
+    monkeypatch.setattr(Cells, "total", lambda cells, part: fetched.append(total(cells, part)) or fetched[-1])
+    assert_margins_match(site_year_effects(spark, study_with_predations(tmp_path, counts)).toPandas())
+    assert max(values.size for sums in fetched for values in sums.values()) <= 3000
+
+
 @pytest.mark.parametrize("taken, shape_at_limit", [([0, 1, 9, 3, 0, 14], False), ([4, 4, 5, 4], True)])
 def test_shrinkage_follows_the_likeliest_gamma_distribution(spark, tmp_path, taken, shape_at_limit):
     counts = {(f"site {at}", 2020): count for at, count in enumerate(taken)}

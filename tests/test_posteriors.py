@@ -7,13 +7,14 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from clutchwork.models import forecasts, posteriors
+from clutchwork.models import forecasts, hierarchy, posteriors, site_effects
 from clutchwork.models.abundance import abundance_posterior
 from clutchwork.models.cells import held_cells
 from clutchwork.models.hierarchy import COEFFICIENT_SD, USUAL_LOG_SPREAD, fit_hierarchy
 from clutchwork.models.likelihoods import competing_losses, poisson_counts
 from clutchwork.models.regression import Regression
 from clutchwork.models.treatment_effects import impact_posterior
+from clutchwork.operators.skew import MIN_HEAVY_ROWS
 from clutchwork.study import LOSS_STATUSES
 from tests.support import assert_same_rows, copy_study, read_csv, read_input, sql_result, sql_rows, write_study
 
@@ -95,15 +96,60 @@ def test_drifting_abundance_recovers_the_dynamics_it_was_simulated_from(spark):
     assert np.mean(np.abs(fitted["mean"] - log_mean) < 1.96 * fitted.sd) == pytest.approx(0.95, abs=0.02)
 
 
-def test_mistyped_years_count_without_swelling_the_model(spark):
-    real = pd.DataFrame({"site": range(300), "year": 2020, "count": 1})
-    mistyped = pd.DataFrame({"site": range(300), "year": range(3000, 3300), "count": 3})
-    rows = as_table(spark, pd.concat([real, mistyped]).assign(intercept=1.0, offset=0.0, weight=1))
-    with held_cells(rows, by_site=True) as cells:
+def test_each_of_hundreds_of_years_gets_its_own_effect(spark):
+    random = np.random.default_rng(5)
+    site, year, truth = random.integers(40, size=3000), np.arange(3000) % 300, random.normal(0, 0.6, 300)
+    counts = random.poisson(np.exp(2.5 + random.normal(0, 0.4, 40)[site] + truth[year]))
+    rows = pd.DataFrame({"site": site, "year": 3000 + year, "count": counts})
+    with held_cells(as_table(spark, rows.assign(intercept=1.0, offset=0.0, weight=1)), by_site=True) as cells:
         posterior = fit_hierarchy(cells, Regression(poisson_counts, ("nests",), ("intercept",)))
-        assert posterior.fitted(cells).count() == 600
-    assert posterior.converged and len(posterior.shared.years) == 100 and 2020 in posterior.shared.years
-    assert posterior.coefficient("intercept")[0] == pytest.approx(math.log(3), abs=0.1)
+        assert posterior.fitted(cells).count() == 3000
+    draws = posterior.draw(500)
+    effects = [draws["nests", "year_effect", str(3000 + at)].mean() for at in range(300)]
+    assert posterior.converged and np.std(effects - truth) < 0.15
+    assert draws["nests", "spread", "year_sd"].mean() == pytest.approx(0.6, abs=0.08)
+
+
+@pytest.fixture(scope="module")
+def lopsided_cells():
+    """Made-up losses to two causes, with half of all cells at one site."""
+    random = np.random.default_rng(6)
+    site, year = np.maximum(random.integers(-30, 30, 4000), 0), random.integers(8, size=4000)
+    season = random.normal(size=4000)
+    risk = 0.08 * np.exp(random.normal(0, 0.5, 30)[site] + 0.3 * season)
+    cause = (random.random(4000) < risk) * random.integers(1, 3, 4000)
+    cells = pd.DataFrame({"site": site, "year": year, "season": season, "cause": cause})
+    model = Regression(competing_losses, ("p", "w"), ("intercept", "season"))
+    return cells.assign(intercept=1.0, days=3, weight=1), model
+
+
+def test_a_site_with_half_of_the_cells_is_spread_over_tasks_and_fitted_alike(spark, lopsided_cells):
+    rows, model = lopsided_cells
+    splitting = spark.newSession()
+    splitting.conf.set(MIN_HEAVY_ROWS, "300")
+    splitting.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    results = []
+    for session in (spark, splitting):
+        with held_cells(as_table(session, rows), by_site=True) as cells:
+            posterior = fit_hierarchy(cells, model)
+            effects = [row[2:] for row in sorted(posterior.site_effects(cells).collect())]
+            squares = cells.total(lambda batch: {"squares": np.sum(batch["site"] == "0") ** 2.0})["squares"]
+        assert posterior.converged
+        results.append((squares / sum(rows.site == 0) ** 2, [posterior.coefficient("season"), *effects]))
+    (together, whole), (spread, split) = results
+    assert together == pytest.approx(1) and spread < 0.3
+    assert np.array(split) == pytest.approx(np.array(whole), abs=0.02)
+
+
+@pytest.mark.parametrize("module, limit", [(site_effects, "_MAX_STEPS"), (hierarchy, "_YEAR_SPREAD_STEPS")])
+def test_an_inner_loop_that_runs_out_shows_as_not_converged(spark, lopsided_cells, monkeypatch, module, limit):
+    monkeypatch.setattr(module, limit, 1)
+    monkeypatch.setattr(hierarchy, "_MAX_PASSES", 2)
+    monkeypatch.setattr(hierarchy, "_SETTLED", math.inf)
+    with held_cells(as_table(spark, lopsided_cells[0]), by_site=True) as cells:
+        assert not fit_hierarchy(cells, lopsided_cells[1]).converged
+        monkeypatch.setattr(module, limit, 60)
+        assert fit_hierarchy(cells, lopsided_cells[1]).converged
 
 
 @pytest.fixture(scope="module")
@@ -151,12 +197,56 @@ def test_impact_finds_the_true_effect_although_treated_sites_were_worse_off(spar
 def test_abundance_makes_up_for_most_of_the_nests_that_were_missed(spark, simulated):
     data_dir, truth = simulated
     estimates = abundance_posterior(spark, data_dir).toPandas()
-    assert estimates.eval("nests_found <= lower <= abundance <= upper").all() and len(estimates) == 2 * len(truth)
+    assert estimates.eval("nests_found <= lower <= abundance <= upper").all()
+    assert estimates.species.count() == 2 * len(truth)
     terns = estimates.query("species == 'LETE'").set_index(["site", "year"]).loc[truth.index]
     assert abs(terns.abundance.sum() - truth.sum()) < 0.35 * (truth.sum() - terns.nests_found.sum())
     assert truth.between(terns.lower, terns.upper).mean() > 0.93
 
 
+@pytest.fixture(scope="module")
+def fully_found(tmp_path_factory):
+    """A made-up study in which every nest is found when it is laid and checked every fourth day.
+
+    Lights only cut predation. They stay on in 2026, for which no treatments are recorded.
+    """
+    random, log, management = np.random.default_rng(7), [], []
+    for site, year in np.ndindex(24, 17):
+        lights = int(site % 2 and year >= 6 + site % 5)
+        management += [(f"site {site}", 2010 + year, 0, 0, 0, lights)] * (year < 16)
+        for number in range(random.poisson(12)):
+            laid, lasts = pd.Timestamp(2010 + year, 5, random.integers(1, 28)), random.geometric(0.05 * 0.4**lights)
+            for day in range(0, min(lasts + 4, 25), 4):
+                status = "Failed-Predation" if day >= lasts else "Active"
+                visited = str(laid + pd.Timedelta(days=day))
+                log.append((f"{site}-{year}-{number}", "LETE", f"site {site}", visited, status))
+            if status == "Active":
+                log.append((*log[-1][:4], None, "Live Chicks"))
+    visits = [(seq, *visit) for seq, visit in enumerate(log)]
+    folder, sites = tmp_path_factory.mktemp("found"), {row[:1] for row in management}
+    return write_study(folder, nest_visits=visits, study_sites=sites, site_management=management)
+
+
+def test_early_losses_are_not_mistaken_for_missed_nests(spark, fully_found):
+    nests = len({visit["nest"] for visit in read_input(fully_found, "nest_visits")})
+    estimates = abundance_posterior(spark, fully_found).toPandas()
+    assert estimates.nests_found.sum() == nests
+    assert estimates.abundance.sum() == pytest.approx(nests, rel=0.01)
+    assert (estimates.lower == estimates.nests_found).all()
+
+
+def test_a_treatment_that_only_cuts_predation_leaves_abundance_alone(spark, fully_found):
+    lights = impact_posterior(spark, fully_found).toPandas().query("treatment == 'lights'").set_index("outcome")
+    assert lights.lower["abundance"] < 0 < lights.upper["abundance"]
+    assert lights.lower["nest_survival"] < math.log(0.98 / 0.02 * 0.05 / 0.95) < lights.upper["nest_survival"]
+
+
+def test_abundance_counts_the_nests_of_every_year_and_species(crowded_spark, odd_dir):
+    estimates = abundance_posterior(crowded_spark, odd_dir).toPandas()
+    assert estimates.nests_found.sum() == len({visit["nest"] for visit in sql_rows("scoped_visits", odd_dir)})
+    assert not estimates.duplicated(["site", "year", "species"]).any()
+
+
 def test_survival_summary_describes_the_saved_draws_and_every_site(spark, odd_dir, tmp_path):
     summary = posteriors.survival_posterior(spark, odd_dir, tmp_path).toPandas()
     key, folder = ["stage", "cause", "kind", "term"], tmp_path / "survival_posterior"
