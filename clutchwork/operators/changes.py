@@ -54,10 +54,15 @@ def before_and_after(log: DataFrame, winners: DataFrame) -> tuple[DataFrame, Dat
 
     No other nest can be affected, so whatever is derived per nest needs redoing only on these.
     """
-    seqs, entered = winners.select("seq"), winners.where(~F.col("deleted")).select(*log.columns)
-    nests = materialize(nests_holding(log.union(entered), seqs))
+    nests = materialize(nests_holding(log.union(_entered(winners, log.columns)), winners.select("seq")))
     before = materialize(lookup_join(log, nests, ["nest"], "left_semi"))
-    return before, lookup_join(before, seqs, ["seq"], "left_anti", spread_by=None).union(entered)
+    return before, with_changes(before, winners)
+
+
+def with_changes(visits: DataFrame, winners: DataFrame) -> DataFrame:
+    """`visits` after the winning changes are applied."""
+    untouched = lookup_join(visits, winners.select("seq"), ["seq"], "left_anti", spread_by=None)
+    return untouched.union(_entered(winners, visits.columns))
 
 
 def differences(old: DataFrame, new: DataFrame, key: Sequence[str], compared: Sequence[str] = ()) -> DataFrame:
@@ -71,3 +76,7 @@ def differences(old: DataFrame, new: DataFrame, key: Sequence[str], compared: Se
     before, after = (F.struct(*(f"{side}.{name}" for name in compared or values)) for side in sides)
     change = first_match([(F.isnull("old"), ADDED), (F.isnull("new"), REMOVED), (before != after, CHANGED)])
     return match(*packed, key, "full").withColumn("change", change).where(F.isnotnull("change"))
+
+
+def _entered(winners: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return winners.where(~F.col("deleted")).select(*columns)

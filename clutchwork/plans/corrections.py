@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clutchwork.dataset import StudyData
-from clutchwork.operators.changes import REMOVED, before_and_after, differences, nests_holding, winning_changes
+from clutchwork.operators.changes import REMOVED, before_and_after, differences, winning_changes
 from clutchwork.operators.covariates import fill_missing
 from clutchwork.operators.joins import lookup_join
-from clutchwork.session import materialize, output_folder, run_together
+from clutchwork.session import materialize, output_folder, run_together, scratch_tables
 from clutchwork.sources.sinks import write_parquet
 from clutchwork.sources.store import StudyStore
 from clutchwork.storage import child
@@ -37,7 +37,8 @@ def exposure_incremental_refresh(
 
     A correction can alter the exposure or fate of other visits too, in the nest that the visit left as
     well as the one it entered. Feeds that were merged since the last refresh are caught up on as well.
-    Each run's differences are kept under `exposure_differences`.
+    The differences are kept under `exposure_differences`, by the version of the log that they start from. A run that
+    follows a stopped one returns them all, including those that were already applied.
     """
     data = StudyData(spark, data_dir, study)
     store = StudyStore(spark, output_folder(spark, output_dir, "exposure_incremental_refresh"))
@@ -45,20 +46,19 @@ def exposure_incremental_refresh(
     run_together(spark, lambda: _start_exposure(before, store), lambda: store.start_log(data.log))
     store.merge_changes(data.changes)
 
-    old, log, touched = store.exposure.read(), store.visits(), store.seqs_changed_since_refresh()
-    nests = materialize(nests_holding(old.select("seq", "nest").union(log.select("seq", "nest")), touched))
+    since, baseline = store.refreshed_version(), store.refresh_baseline()
+    with scratch_tables(spark) as scratch:
+        nests = scratch(store.nests_touched(since))
+        visits = scratch(store.visits(nests=nests).drop("notes"))
+        redone = _as_stored(data, store).replacing(nest_visits=visits).exposure()
 
-    def affected(rows: DataFrame) -> DataFrame:
-        return lookup_join(rows, nests, ["nest"], "left_semi")
+        def changes_from(version: int | None) -> DataFrame:
+            found = differences(store.exposure.rows_with(nests, version), redone, ["stage", "seq"])
+            return found.withColumn("row", F.coalesce("new", "old")).select("stage", "seq", "change", "row.*")
 
-    redone = _as_stored(data, store).replacing(nest_visits=materialize(affected(log).drop("notes"))).exposure()
-    changed = write_parquet(
-        differences(affected(old), redone, ["stage", "seq"])
-        .withColumn("row", F.coalesce("new", "old"))
-        .select("stage", "seq", "change", "row.*"),
-        child(store.folder, "exposure_differences", f"version={store.exposure.next_version()}"),
-    )
-    store.exposure.commit(changed, removed=F.col("change") == REMOVED)
+        changed = write_parquet(changes_from(baseline), child(store.folder, "exposure_differences", f"since={since}"))
+        is_first_try = baseline == store.exposure.next_version() - 1
+        store.commit_refresh(changed if is_first_try else changes_from(None), F.col("change") == REMOVED)
     store.mark_refreshed()
     return changed.select("stage", "seq", "change", "nest", "species", "site", "visit_date", "exposure", *FATE_MARKS)
 

@@ -1,5 +1,7 @@
 """A Parquet table with one row per key that can be corrected without being rewritten."""
 
+import math
+from bisect import bisect_right
 from collections.abc import Sequence
 from functools import reduce
 
@@ -10,11 +12,19 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 from clutchwork import storage
 from clutchwork.operators.changes import latest_per_key
 from clutchwork.operators.joins import lookup_join
+from clutchwork.operators.skew import estimated_bytes
+from clutchwork.session import scratch_tables
 from clutchwork.sources.inline import inline_table
 from clutchwork.sources.sinks import is_complete, write_parquet
 
+# Session setting: a snapshot gets one folder for about this many bytes.
+BUCKET_BYTES = "spark.clutchwork.bucketBytes"
+_DEFAULT_BUCKET_BYTES = 256 << 20
+
 _SNAPSHOT, _DELTA = "snapshot", "delta"
-_REMOVED = "_removed"
+_REMOVED, _BUCKET = "_removed", "first_hash"
+# The number of hash values, which bounds the folders of a snapshot and what is fetched to choose among them.
+_HASHES = 1 << 16
 
 
 class KeyedTable:
@@ -23,11 +33,20 @@ class KeyedTable:
     A commit writes only the rows that change and counts only once it is complete, so readers never see
     half of one and a stopped commit is simply made again. Complete folders are never altered or removed;
     those older than the newest snapshot are no longer read and may be expired.
+
+    A large snapshot is partitioned by ranges of a hash of the column `found_by`, for `rows_with` to skip most of it.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: StructType, key: Sequence[str], max_deltas: int = 32
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType,
+        key: Sequence[str],
+        found_by: str | None = None,
+        max_deltas: int = 32,
     ):
+        self._found_by = found_by
         self._spark = spark
         self._folder = folder
         self._schema = schema
@@ -54,18 +73,30 @@ class KeyedTable:
             return
         marked = rows.select(*self._schema.names, (F.lit(False) if removed is None else removed).alias(_REMOVED))
         if not live:
-            write_parquet(_present(marked), self._path(_SNAPSHOT, version))
+            self._write_snapshot(_present(marked), version)
             return
         write_parquet(marked, self._path(_DELTA, version))
         if len(live) >= self._max_deltas:
-            write_parquet(self.read(), self._path(_SNAPSHOT, version))
+            self._write_snapshot(self.read(), version)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of `version`, by default the latest."""
+        return self._read(version, None)
+
+    def rows_with(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
+        """The rows whose `found_by` is among the distinct `wanted` ones, read from the folders that can hold them."""
+        rows = self._read(version, wanted)
+        return lookup_join(rows, wanted, [self._found_by], "left_semi", spread_by=self._key[-1])
+
+    def committed_rows(self, version: int) -> DataFrame:
+        """The rows that a commit after the first one set or removed."""
+        return self._delta(version).drop(_REMOVED)
+
+    def _read(self, version: int | None, wanted: DataFrame | None) -> DataFrame:
         live = self._live_versions(version)
         if not live:
             return inline_table(self._spark, [], self._schema)
-        snapshot = self._spark.read.schema(self._schema).parquet(self._path(_SNAPSHOT, live[0]))
+        snapshot = self._read_snapshot(self._path(_SNAPSHOT, live[0]), wanted)
         if len(live) == 1:
             return snapshot
         deltas = reduce(DataFrame.union, (self._delta(at).withColumn("_version", F.lit(at)) for at in live[1:]))
@@ -73,9 +104,32 @@ class KeyedTable:
         newest = deltas if len(live) == 2 else latest_per_key(deltas, self._key, ["_version"])
         return untouched.union(_present(newest).select(*self._schema.names))
 
-    def committed_rows(self, version: int) -> DataFrame:
-        """The rows that a commit after the first one set or removed."""
-        return self._delta(version).drop(_REMOVED)
+    def _hash(self) -> Column:
+        return F.pmod(F.xxhash64(self._found_by), F.lit(_HASHES)).cast("int")
+
+    def _write_snapshot(self, rows: DataFrame, version: int) -> None:
+        path = self._path(_SNAPSHOT, version)
+        bucket_bytes = int(self._spark.conf.get(BUCKET_BYTES, str(_DEFAULT_BUCKET_BYTES)))
+        if self._found_by is None or estimated_bytes(rows) <= bucket_bytes:
+            write_parquet(rows, path)
+            return
+        with scratch_tables(self._spark) as store:
+            # Only a stored table has a size that can be trusted.
+            rows = store(rows)
+            width = math.ceil(_HASHES * bucket_bytes / max(estimated_bytes(rows), bucket_bytes))
+            bucketed = rows.withColumn(_BUCKET, self._hash() - self._hash() % width)
+            write_parquet(bucketed.hint("rebalance", _BUCKET) if width < _HASHES else bucketed, path, [_BUCKET])
+
+    def _read_snapshot(self, path: str, wanted: DataFrame | None) -> DataFrame:
+        names = storage.names_in(self._spark, path) if wanted is not None else []
+        starts = sorted(int(name.partition("=")[2]) for name in names if name.startswith(_BUCKET))
+        paths = [path]
+        if len(starts) > 1:
+            places = {bisect_right(starts, hashed) for (hashed,) in wanted.select(self._hash()).distinct().collect()}
+            paths = [storage.child(path, f"{_BUCKET}={starts[place - 1]}") for place in sorted(places) if place]
+        if not paths:
+            return inline_table(self._spark, [], self._schema)
+        return self._spark.read.schema(self._schema).parquet(*paths).select(*self._schema.names)
 
     def _delta(self, version: int) -> DataFrame:
         schema = StructType([*self._schema, StructField(_REMOVED, BooleanType())])

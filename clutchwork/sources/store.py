@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clutchwork import schemas
@@ -11,6 +11,7 @@ from clutchwork.operators.changes import (
     RELEASE_ORDER,
     has_usable_op,
     latest_per_key,
+    nests_holding,
     newer_than_stored,
     winning_changes,
 )
@@ -30,25 +31,30 @@ class StudyStore:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._refresh_note = child(folder, "_refreshed_log_version")
+        self._baseline_note = child(folder, "_refresh_baseline")
         self.folder = folder
-        self.log = KeyedTable(spark, child(folder, "visit_log"), schemas.STORED_LOG, ["seq"])
+        self.log = KeyedTable(spark, child(folder, "visit_log"), schemas.STORED_LOG, ["seq"], "nest")
         self.quarantine = KeyedTable(spark, child(folder, "change_quarantine"), schemas.VISIT_CHANGES, ["change_id"])
         self.climate = KeyedTable(spark, child(folder, "climate"), schemas.CLIMATE_REVISIONS, SITE_YEAR)
-        self.exposure = KeyedTable(spark, child(folder, "exposure"), schemas.STAGED_EXPOSURE, ["stage", "seq"])
+        self.exposure = KeyedTable(spark, child(folder, "exposure"), schemas.STAGED_EXPOSURE, ["stage", "seq"], "nest")
+        self._first_nests = KeyedTable(spark, child(folder, "first_nests"), schemas.VISIT_LOG[:2], ["seq"], "seq")
 
     def start_log(self, log: DataFrame) -> None:
-        """Store the log as first taken, unless one is stored already."""
+        """Store the log as first taken, and beside it the nest of each `seq`, unless they are stored already."""
         if not self.log.exists():
             self.log.commit(log.withColumn("deleted", F.lit(False)).to(schemas.STORED_LOG))
+        if not self._first_nests.exists():
+            self._first_nests.commit(self.log.read(0))
 
     def start_climate(self, climate: DataFrame) -> None:
         """Store the climate as first released, unless it is stored already."""
         if not self.climate.exists():
             self.climate.commit(climate.to(schemas.CLIMATE_REVISIONS))
 
-    def visits(self, version: int | None = None) -> DataFrame:
-        """The stored log without its deleted rows; `changed` marks the rows that a change wrote."""
-        present = self.log.read(version).where(~F.col("deleted"))
+    def visits(self, version: int | None = None, nests: DataFrame | None = None) -> DataFrame:
+        """The stored log, or that of some `nests`, without deleted rows; `changed` marks those that a change wrote."""
+        rows = self.log.read(version) if nests is None else self.log.rows_with(nests, version)
+        present = rows.where(~F.col("deleted"))
         return present.select(*schemas.VISIT_LOG.names, F.isnotnull("change_id").alias("changed"))
 
     def merge_changes(self, changes: DataFrame, version: int | None = None) -> None:
@@ -59,11 +65,29 @@ class StudyStore:
             self._spark, lambda: self.log.commit(news, version=version), lambda: self.quarantine.commit(unusable)
         )
 
-    def seqs_changed_since_refresh(self) -> DataFrame:
-        """The log rows written by the merges, at least one, that the stored exposure may not reflect yet."""
-        refreshed = int(read_note(self._spark, self._refresh_note) or 0)
-        merges = map(self.log.committed_rows, range(refreshed + 1, self.log.next_version()))
-        return reduce(DataFrame.union, merges).select("seq").distinct()
+    def nests_touched(self, since: int, until: int | None = None) -> DataFrame:
+        """The nests that the merges, at least one, after version `since` may have taken a visit from or put one in."""
+        versions = range(since + 1, self.log.next_version() if until is None else until + 1)
+        merged = reduce(DataFrame.union, map(self.log.committed_rows, versions))
+        seqs = merged.select("seq").distinct()
+        # A visit is where it was first logged or where a change put it. The scan skips rows that no change wrote.
+        corrected = self.log.read(since).where(F.isnotnull("change_id")).union(merged).where(~F.col("deleted"))
+        return nests_holding(self._first_nests.rows_with(seqs).union(corrected.select("seq", "nest")), seqs)
+
+    def refreshed_version(self) -> int:
+        """The version of the log that the stored exposure is known to reflect."""
+        return int(read_note(self._spark, self._refresh_note) or 0)
+
+    def refresh_baseline(self) -> int:
+        """The version of the exposure to report differences from: the latest, or the one before a stopped refresh."""
+        refreshed, _, baseline = (read_note(self._spark, self._baseline_note) or "").partition(" ")
+        stopped = baseline and int(refreshed) == self.refreshed_version()
+        return int(baseline) if stopped else self.exposure.next_version() - 1
+
+    def commit_refresh(self, rows: DataFrame, removed: Column) -> None:
+        """Change the stored exposure, remembering what it was until `mark_refreshed`."""
+        write_note(self._spark, self._baseline_note, f"{self.refreshed_version()} {self.refresh_baseline()}")
+        self.exposure.commit(rows, removed)
 
     def mark_refreshed(self) -> None:
         """Record that the stored exposure reflects the stored log."""

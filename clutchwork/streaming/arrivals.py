@@ -3,33 +3,40 @@
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from clutchwork import schemas, storage
 from clutchwork.dataset import StudyData
+from clutchwork.session import materialize
 from clutchwork.sources.keyed_table import KeyedTable
 from clutchwork.sources.sinks import is_complete, write_parquet
-from clutchwork.sources.tables import locate_table
+from clutchwork.sources.tables import InputError, locate_table
 
 _MIN_BATCHES = 3
 _MAX_FILES_PER_BATCH = 4096
+_IN_PLACE, _DELIVERY = "followed in place", "delivery-"
 
 
 def open_arrivals(data: StudyData, name: str, folder: str) -> DataFrame:
     """The input table `name` as a stream with its declared schema.
 
-    A folder of Parquet files is followed where it lies, so files added to it reach the next run. Any other
-    table is a fixed snapshot: it is cut once into an inbox under `folder`, so that it too comes in batches.
+    A folder of several Parquet files is followed where it lies, so files added to it reach the next run. Any other
+    table is cut into an inbox under `folder`, so that it too comes in batches. Rows that it has gained by the next run
+    are added to the inbox; if it has lost or changed any, which a stream cannot take back, that is an InputError.
     """
     spark, table = data.spark, data.table(name)
-    source = locate_table(spark, data.data_dir, name)
-    if not (source.endswith(".parquet") and storage.is_folder(spark, source)):
-        source = storage.child(folder, "inbox", name)
-        if not is_complete(spark, source):
-            wanted_files = _MIN_BATCHES * spark.sparkContext.defaultParallelism
-            write_parquet(table, source, maxRecordsPerFile=math.ceil(table.count() / wanted_files))
-    files = sum(not entry.startswith(("_", ".")) for entry in storage.names_in(spark, source))
+    source, inbox = locate_table(spark, data.data_dir, name), storage.child(folder, "inbox", name)
+    # The first run's choice stays, as the stream remembers the files that it has read by their paths.
+    choice = storage.child(inbox, "_choice")
+    if not storage.read_note(spark, choice):
+        in_place = source.endswith(".parquet") and storage.is_folder(spark, source) and _files_in(spark, source) > 1
+        storage.write_note(spark, choice, _IN_PLACE if in_place else "copied")
+    if storage.read_note(spark, choice) == _IN_PLACE:
+        files = _files_in(spark, source)
+    else:
+        files = sum(_files_in(spark, delivery) for delivery in _deliveries(table, source, inbox))
+        source = storage.child(inbox, f"{_DELIVERY}*")
     per_batch = min(max(1, math.ceil(files / _MIN_BATCHES)), _MAX_FILES_PER_BATCH)
     return spark.readStream.schema(schemas.INPUT_TABLES[name]).option("maxFilesPerTrigger", per_batch).parquet(source)
 
@@ -63,6 +70,30 @@ def for_each_batch(stream: DataFrame, folder: str, name: str, handle: Callable[[
     _catch_up(stream.writeStream.foreachBatch(handle), folder, name)
 
 
+def _files_in(spark: SparkSession, folder: str) -> int:
+    return sum(not name.startswith(("_", ".")) for name in storage.names_in(spark, folder))
+
+
+def _deliveries(table: DataFrame, source: str, inbox: str) -> list[str]:
+    """The folders of the inbox, after adding one with the rows of `table` that it lacks."""
+    spark, stamp_note = table.sparkSession, storage.child(inbox, "_source_stamp")
+    folders = (storage.child(inbox, name) for name in storage.names_in(spark, inbox) if name.startswith(_DELIVERY))
+    deliveries = [path for path in folders if is_complete(spark, path)]
+    stamp = str(storage.files_stamp(spark, [source]))
+    if storage.read_note(spark, stamp_note) == stamp:
+        return deliveries
+    if deliveries:
+        delivered = spark.read.schema(table.schema).parquet(*deliveries)
+        if not delivered.exceptAll(table).isEmpty():
+            raise InputError(f"{source} has lost or changed rows that the stream has taken in; use a new output folder")
+        table = materialize(table.exceptAll(delivered))
+    deliveries.append(storage.child(inbox, f"{_DELIVERY}{len(deliveries):06d}"))
+    wanted_files = _MIN_BATCHES * spark.sparkContext.defaultParallelism
+    write_parquet(table, deliveries[-1], maxRecordsPerFile=math.ceil(table.count() / wanted_files))
+    storage.write_note(spark, stamp_note, stamp)
+    return deliveries
+
+
 def _catch_up(writer: DataStreamWriter, folder: str, name: str) -> None:
     checkpoint = storage.child(folder, "checkpoints", name)
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clutchwork.dataset import StudyData
-from clutchwork.operators.changes import before_and_after
+from clutchwork.operators.changes import with_changes
 from clutchwork.operators.intervals import FATE_TOTALS, TOTALS_KEY, fates_by_nest, total_fates
-from clutchwork.session import output_folder, run_together
+from clutchwork.session import output_folder, run_together, scratch_tables
 from clutchwork.sources.keyed_table import KeyedTable
 from clutchwork.sources.store import StudyStore
 from clutchwork.storage import child
@@ -39,19 +39,20 @@ def stream_site_year_fates(
     def follow(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         store.merge_changes(batch, version)
-        shifts = _shifts(data, store, version)
         shifted = {name: F.coalesce(name, F.lit(0)) + F.col("shift")[name] for name in FATE_TOTALS}
-        updated = shifts.join(totals.read(version - 1), list(TOTALS_KEY), "left").withColumns(shifted)
-        totals.commit(updated, removed=F.col("visits") == 0, version=version)
+        with scratch_tables(spark) as scratch:
+            nests = scratch(store.nests_touched(version - 1, version))
+            before = scratch(store.visits(version - 1, nests).drop("notes", "changed"))
+            shifts = _shifts(data, before, with_changes(before, store.log.committed_rows(version)))
+            updated = shifts.join(totals.read(version - 1), list(TOTALS_KEY), "left").withColumns(shifted)
+            totals.commit(updated, removed=F.col("visits") == 0, version=version)
 
     for_each_batch(changes, folder, _TABLE, follow)
     return totals.read()
 
 
-def _shifts(data: StudyData, store: StudyStore, version: int) -> DataFrame:
-    """By how much one version of the stored log moves each total, as a struct `shift`."""
-    log = store.visits(version - 1).drop("notes", "changed")
-    states = before_and_after(log, store.log.committed_rows(version))
+def _shifts(data: StudyData, *states: DataFrame) -> DataFrame:
+    """By how much each total moves between the old and the new state of some nests' visits, as a struct `shift`."""
     # A sign in front of the nest id keeps the two states of a nest apart, so that one shuffle measures both.
     taken_back, added = (
         visits.withColumn("nest", F.concat_ws(" ", F.lit(sign), "nest")) for sign, visits in zip("-+", states)

@@ -13,7 +13,7 @@ from clutchwork.plans.corrections import (
 )
 from clutchwork.plans.sensitivity import blank_status_sensitivity
 from clutchwork.sources.inline import inline_table
-from clutchwork.sources.keyed_table import KeyedTable
+from clutchwork.sources.keyed_table import BUCKET_BYTES, KeyedTable
 from clutchwork.sources.store import StudyStore
 from tests.support import (
     assert_same_rows,
@@ -91,6 +91,34 @@ def test_jobs_share_a_store_across_feeds_stops_and_reruns(spark, odd_dir, tmp_pa
     assert sorted(row["change_id"] for row in rows_of(store.quarantine.read())) == sorted(unusable)
 
 
+def test_a_refresh_stopped_at_its_very_end_still_reports_everything(spark, odd_dir, tmp_path, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr(StudyStore, "mark_refreshed", lambda _: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            exposure_incremental_refresh(spark, odd_dir, tmp_path)
+    log = corrected_log(odd_dir)
+    expected = [key for key, old, new, _ in paired("staged_exposure", odd_dir, log, ["stage", "seq"]) if old != new]
+    assert_same_rows(exposure_incremental_refresh(spark, odd_dir, tmp_path).select("stage", "seq"), expected)
+    rebuilt = sql_result("staged_exposure", odd_dir, nest_visits=log)
+    assert_same_rows(StudyStore(spark, tmp_path).exposure.read(), rebuilt)
+
+
+def test_a_feed_for_one_nest_reads_a_small_part_of_the_stored_tables(spark, sample_dir, tmp_path, monkeypatch):
+    session, output = spark.newSession(), tmp_path / "store"
+    session.conf.set(BUCKET_BYTES, "8000")
+    seq = next(row["seq"] for row in sql_rows("nest_exposure", sample_dir) if row["p"])
+    deletion = read_input(sample_dir, "visit_changes")[0] | {"op": "delete", "seq": seq}
+    data_dir = copy_study(sample_dir, tmp_path / "data", visit_changes=[deletion])
+    read, rows_with = [], KeyedTable.rows_with
+    monkeypatch.setattr(KeyedTable, "rows_with", lambda *arguments: read.append(rows_with(*arguments)) or read[-1])
+
+    assert exposure_incremental_refresh(session, data_dir, output).count() > 0
+    opened = {path for rows in read for path in rows.inputFiles() if "-snapshot" in path}
+    assert 0 < len(opened) < len(list(output.glob("*/*-snapshot/*/*.parquet"))) / 8
+    rebuilt = sql_result("staged_exposure", data_dir, nest_visits=corrected_log(data_dir))
+    assert_same_rows(StudyStore(session, output).exposure.read(), rebuilt)
+
+
 @pytest.mark.parametrize("session, data", SETUPS)
 def test_fate_revisions_are_the_outcomes_that_differ(request, session, data):
     spark, data_dir = request.getfixturevalue(session), request.getfixturevalue(data)

@@ -6,12 +6,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from clutchwork import schemas
+from clutchwork import schemas, storage
 from clutchwork.catalog import jobs
+from clutchwork.session import shared_folder
 from clutchwork.sources.keyed_table import KeyedTable
 from clutchwork.sources.store import StudyStore
+from clutchwork.sources.tables import InputError
 from clutchwork.streaming.corrections import stream_site_year_fates
-from clutchwork.streaming.visits import stream_visit_dedup, stream_visit_ingest
+from clutchwork.streaming.visits import stream_visit_dedup, stream_visit_ingest, stream_weekly_site_activity
 from tests.support import (
     assert_same_rows,
     copy_study,
@@ -64,6 +66,24 @@ def test_dedup_keeps_one_real_entry_of_each_visit(spark, odd_dir, tmp_path):
     assert len(kept) == len(set(map(observed, kept))) == len(set(entries.values())) < len(entries)
 
 
+@pytest.mark.parametrize("file", ["nest_visits.parquet", "nest_visits.parquet/only.parquet"])
+def test_a_single_file_comes_in_batches_may_grow_and_may_not_shrink(spark, odd_dir, tmp_path, file):
+    data_dir, output = copy_study(odd_dir, tmp_path / "data"), tmp_path / "output"
+    log = read_input(odd_dir, "nest_visits")
+    Path(data_dir, "nest_visits.parquet").unlink()
+    Path(data_dir, file).parent.mkdir(exist_ok=True)
+
+    def run_on(visits):
+        pq.write_table(input_table("nest_visits", visits), Path(data_dir, file))
+        return stream_weekly_site_activity(spark, data_dir, output)
+
+    run_on(log[::2])
+    assert len(list(output.glob("checkpoints/*/commits/[0-9]"))) > 1
+    assert_same_rows(run_on(log), sql_result("stream_weekly_site_activity", odd_dir))
+    with pytest.raises(InputError, match="lost or changed rows"):
+        run_on(log[1:])
+
+
 def test_totals_survive_a_stop_between_the_log_and_the_totals(spark, odd_dir, tmp_path, monkeypatch):
     commit = KeyedTable.commit
 
@@ -76,7 +96,9 @@ def test_totals_survive_a_stop_between_the_log_and_the_totals(spark, odd_dir, tm
         patch.setattr(KeyedTable, "commit", stop_at_second_batch)
         with pytest.raises(StreamingQueryException, match="stopped for the test"):
             stream_site_year_fates(spark, odd_dir, tmp_path)
+    scratch = storage.names_in(spark, shared_folder(spark))
     totals = stream_site_year_fates(spark, odd_dir, tmp_path)
+    assert storage.names_in(spark, shared_folder(spark)) == scratch
     assert_same_rows(totals, sql_result("site_year_fates", odd_dir, nest_visits=corrected_log(odd_dir)))
     assert_same_rows(StudyStore(spark, tmp_path / "followed_log").visits(), sql_result("visit_log_upsert", odd_dir))
 
