@@ -179,7 +179,8 @@ def _clean(shard: pa.Table, template: pa.Table, rules: TemplateRules) -> pa.Tabl
         starts = streams.starts_of(runs["run"].to_numpy())
         return covered(starts, starts + rules.run_tokens, len(is_tag)) & ~is_tag
 
-    repeated = np.where(role == Role.ARTICLE, covered_by(template.filter(template["in_articles"])), covered_by(template))
+    strong = template.filter(template["in_articles"])
+    repeated = np.where(role == Role.ARTICLE, covered_by(strong), covered_by(template))
     dropped = (role == Role.FURNITURE) | _whole_or_long(repeated, is_tag, rules.run_tokens)
     return shard.select(["page_id", "url"]).append_column("text", _joined_words(streams, ~is_tag & ~dropped))
 

@@ -132,7 +132,7 @@ class LicenseScanner:
             code_points = offsets_of(content[bounds[text] : bounds[text + 1]] & 0xC0 != 0x80)
             for hit in _best_apart(found):
                 first, last = words.offsets[text] + hit.first, words.offsets[text] + hit.last + SHINGLE_WORDS - 1
-                start, end = code_points[words.starts[first] - bounds[text]], code_points[words.ends[last] - bounds[text]]
+                start, end = code_points[np.array([words.starts[first], words.ends[last]]) - bounds[text]]
                 matches[text].append((hit.license, hit.containment, start, end))
         return pa.array(matches, _ARROW_MATCHES)
 
@@ -153,9 +153,10 @@ def find_licenses(
     texts = pa.array([template.text for template in templates], pa.string())
     if (np.diff(split_terms(texts).offsets) < SHINGLE_WORDS).any():
         raise ValueError(f"a template needs at least {SHINGLE_WORDS} words")
-    source = list(map(tuple, templates))
-    scanner = PerWorker(docs.sparkSession, source, lambda rows: LicenseScanner(rows, containment, collision_probability))
-    found = docs.select("doc_id", map_texts(lambda part: scanner.get().scan(part), whole_text(), _MATCHES).alias("matches"))
+    settings = list(map(tuple, templates)), containment, collision_probability
+    scanner = PerWorker(docs.sparkSession, settings, lambda arguments: LicenseScanner(*arguments))
+    matches = map_texts(lambda portion: scanner.get().scan(portion), whole_text(), _MATCHES)
+    found = docs.select("doc_id", matches.alias("matches"))
     return found.select("doc_id", F.sort_array(F.array_distinct("matches.license")).alias("licenses"), "matches")
 
 

@@ -15,6 +15,7 @@ from clutchwork.llm.html_blocks import Role, page_blocks
 from clutchwork.llm.html_extraction import TemplateRules, extract_main_text, main_texts
 from clutchwork.llm.suffix_array import suffix_array
 from tests.llm.support import in_order, prose, tuples
+from tests.support import physical_plan
 
 PLUG = "Enjoyed this story? Support our independent writers with a small monthly gift."
 
@@ -41,9 +42,10 @@ def test_suffix_array_against_sorting(tokens):
 @pytest.mark.parametrize(
     ("page", "text"),
     [
-        ("<title>T</title><script>a='</p>'</script><p>un<b>bro</b>ken &amp;&#x20;\n so<br>on<p>next", "unbroken & so on next"),
+        ("<title>T</title><script>a='</p>'</script><p>un<b>bro</b>ken", "unbroken"),
+        ("this &amp;&#x20;\n so<br>on<p>next", "this & so on next"),
         ("<nav>menu</nav>stray<article><header><h1>Head</h1></header>body<footer>by</footer></article>", "Head body"),
-        ("<article>a<div class='ad-slot'>buy</div>b<form>send</form><ol id=userComments><li>hi</ol>c</article>", "a b c"),
+        ("<article>a<div class='ad-slot'>buy</div>b<form>send</form><ol id=userComments><li>hi</ol>c", "a b c"),
         ("<form><div class='has-sidebar'><main>a<aside><article>teaser</article></aside></main></div></form>", "a"),
         ("<ul><li class=ad>buy<li>first<ul><li>inner</ul></ul><p class=notice>psst<p>last", "first inner last"),
         ("<div><a href=x>Older story</a></div><p>Read <a href=y>this</a> when you can", "Read this when you can"),
@@ -94,7 +96,7 @@ def test_the_sample_is_parsed_once_and_gives_its_articles(spark, larger_sample_d
     found = {row.page_id: row[1:] for row in texts.collect()}
     for page in pq.read_table(f"{larger_sample_dir}/pages.parquet").to_pylist():
         assert found[page["page_id"]] == (page["url"], article(page["html"]), len(article(page["html"])))
-    assert texts._jdf.queryExecution().executedPlan().toString().split("== Initial Plan")[0].count("ArrowEvalPython") == 1
+    assert physical_plan(texts).split("== Initial Plan")[0].count("ArrowEvalPython") == 1
 
 
 def test_empty_table(spark):

@@ -23,7 +23,7 @@ def test_bands_are_just_enough():
 def test_every_template_is_found_at_any_offset():
     rng = random.Random(1)
     planted = [(template, rng.randrange(200)) for template in TEMPLATES for _ in range(10)]
-    texts = [" ".join([*prose(rng, before), template.text.upper(), *prose(rng, before % 7)]) for template, before in planted]
+    texts = [" ".join([*prose(rng, at), template.text.upper(), *prose(rng, at % 7)]) for template, at in planted]
     for (template, _), matches in zip(planted, scan(texts)):
         assert [(match["license"], match["containment"]) for match in matches] == [(template.license, 1.0)]
 
@@ -42,7 +42,8 @@ def test_scattered_phrases_are_no_match():
 
 def test_spans_count_code_points():
     text = "😀 é © “All\nrights reserved”. Parts under CC BY-NC 4.0."
-    assert [text[match["start"] : match["end"]] for match in scan(["", text])[1]] == ["All\nrights reserved", "CC BY-NC 4.0"]
+    passages = [text[match["start"] : match["end"]] for match in scan(["", text])[1]]
+    assert passages == ["All\nrights reserved", "CC BY-NC 4.0"]
 
 
 def test_odd_rows(spark):

@@ -64,7 +64,8 @@ def test_patterns_hold_exactly_the_demand(demand):
 
 def test_odd_rows_come_back_out_of_their_sequences(spark):
     rng = random.Random(1)
-    rows = [*odd_rows(), *enumerate("a " * words for words in [62, 63, 64, 127, *(rng.randrange(90) for _ in range(99))])]
+    lengths = [62, 63, 64, 127, *(rng.randrange(90) for _ in range(99))]
+    rows = [*odd_rows(), *enumerate("a " * words for words in lengths)]
     packed = pack_pieces(cut_documents(documents(spark, rows), sequence_tokens=64), 64).cache()
     pieces, sequences = packed.collect(), {row.sequence_id: row for row in padded_sequences(packed, 64, 7).collect()}
     read_back = [

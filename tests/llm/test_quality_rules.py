@@ -25,7 +25,8 @@ def measured_by_hand(doc_id, text):
 def test_measures_of_odd_and_repetitive_texts(spark):
     rng = random.Random(1)
     rows = [(n, "".join(rng.choice(["a ", "a ", "b\n", "#\t"]) for _ in range(n))) for n in range(80)] + odd_rows()
-    assert tuples(judge_documents(documents(spark, rows)), *MEASURES) == in_order(measured_by_hand(*row) for row in rows)
+    verdicts = judge_documents(documents(spark, rows))
+    assert tuples(verdicts, *MEASURES) == in_order(measured_by_hand(*row) for row in rows)
 
 
 def test_measures_of_the_sample(spark, sample_dir):
