@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 
-from clutchwork.llm.ragged import offsets_of, owners_of, run_offsets, run_starts
+from clutchwork.llm.ragged import mix, offsets_of, owners_of, run_offsets, run_starts
 from clutchwork.llm.words import shingles, split_words
 
 TILE_RESULT = "node long, links long, root long"
@@ -23,7 +23,7 @@ def compare_tile(tile: pa.Table, threshold: float, shingle_words: int) -> pa.Tab
     left, right = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
 
     earlier = tile["earlier_buckets"]
-    met, _ = overlaps(earlier.flatten().to_numpy(), offsets_of(earlier.value_lengths().to_numpy()), left, right)
+    met, _ = overlaps(mix(earlier.flatten().to_numpy()), offsets_of(earlier.value_lengths().to_numpy()), left, right)
     new = (met == 0) & ((side[left, None] != 0) | (left[:, None] < right))
     if new.any():
         shared, sizes = overlaps(*shingles(split_words(tile["text"]), shingle_words), left, right)

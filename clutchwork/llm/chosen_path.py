@@ -23,6 +23,7 @@ from clutchwork.llm.components import component_roots
 from clutchwork.llm.corpus import document_key, read_corpus, whole_text, wrapped
 from clutchwork.llm.ragged import arrow_lists, min_hashes
 from clutchwork.llm.words import shingles, split_words
+from clutchwork.operators.joins import lookup_join
 from clutchwork.session import materialize, scratch_tables
 
 _TOKENS = 128
@@ -96,10 +97,11 @@ def _classified(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     with scratch_tables(docs.sparkSession) as store:
         # Exact copies are one node from here on, so a huge group of them costs no more than one text.
         embedded = store(_embedded(rows, settings.shingle_words))
-        summary = (F.min("node").alias("node"), F.min("rank").alias("first"), F.count("*").alias("copies"))
-        nodes = store(embedded.groupBy("digest").agg(*summary))
-        sets = embedded.select("node", "size", "tokens").join(nodes.select("node"), "node", "left_semi")
-        compared = store(_compare(_leaf_buckets(sets, settings, store), nodes, rows, settings))
+        summary = (F.first(name).alias(name) for name in ("size", "tokens"))
+        texts = embedded.groupBy("digest").agg(F.min("rank").alias("first"), F.count("*").alias("copies"), *summary)
+        nodes = store(texts.withColumn("node", F.monotonically_increasing_id()))
+        leaves = _leaf_buckets(nodes.select("node", "size", "tokens"), settings, store)
+        compared = store(_compare(leaves, nodes.select("node", "digest", "copies"), rows, settings))
 
         roots = component_roots(compared.select("node", "root"), store)
         links = compared.groupBy("node").agg(F.sum("links").alias("links"))
@@ -109,13 +111,11 @@ def _classified(docs: DataFrame, settings: JoinSettings) -> DataFrame:
             .join(links, "node", "left")
             .select("digest", "first", F.coalesce("root", "node").alias("root"), n_links.alias("n_links"))
         )
-        classes = linked.join(linked.groupBy("root").agg(F.min("first").alias("leader")), "root")
-        leads = (F.col("rank.key") == F.col("leader.key")).alias("leads")
-        return materialize(
-            embedded.select("digest", "rank")
-            .join(classes, "digest")
-            .select("rank.doc_id", "rank.key", F.col("leader.doc_id").alias("class_id"), "n_links", leads)
-        )
+        leaders = store(linked.groupBy("root").agg(F.min("first").alias("leader")))
+        classes = lookup_join(linked, leaders, ["root"], spread_by="digest")
+        judged = lookup_join(embedded.select("digest", "rank.*"), classes, ["digest"], spread_by="key")
+        leads = (F.col("key") == F.col("leader.key")).alias("leads")
+        return materialize(judged.select("doc_id", "key", F.col("leader.doc_id").alias("class_id"), "n_links", leads))
 
 
 def _embedded(rows: DataFrame, shingle_words: int) -> DataFrame:
@@ -125,42 +125,38 @@ def _embedded(rows: DataFrame, shingle_words: int) -> DataFrame:
         return struct_array(size=np.diff(offsets), tokens=arrow_lists(tokens, _TOKENS * np.arange(len(offsets))))
 
     embedding = map_texts(embed, F.col("text"), "size long, tokens array<int>").alias("embedding")
-    embedded = rows.select("rank", "digest", embedding)
-    return embedded.select("rank", "digest", "embedding.*", F.monotonically_increasing_id().alias("node"))
+    return rows.select("rank", "digest", embedding).select("rank", "digest", "embedding.*")
 
 
 def _leaf_buckets(sets: DataFrame, settings: JoinSettings, store: Callable) -> DataFrame:
-    """The buckets of two or more nodes where the recursion ends, and how many blocks each is compared in.
+    """Each `node` of each `bucket` of two or more where the recursion ends, and the bucket's number of `blocks`.
 
-    A bucket is named by a hash of its members, so the many paths that lead to the same nodes are compared once.
+    A family of near copies ends up in much the same bucket on every path. Buckets are therefore named after their
+    smallest node, which merges most of those and loses no pair.
     """
     probes = [F.shiftright(F.col("tokens")[probe], 1).bitwiseAND(1) for probe in range(_PROBED_TOKENS)]
     sets = sets.where("size > 0").withColumn("parities", sum(bit * (1 << place) for place, bit in enumerate(probes)))
     agreement = sum((2 * F.avg(F.getbit("parities", F.lit(probe))) - 1) ** 2 for probe in range(_PROBED_TOKENS))
     settled = (F.count("*") <= settings.small_bucket) | (agreement >= _UNIFORM_SIMILARITY * _PROBED_TOKENS)
-    blocks = F.ceil(F.greatest(F.count("*") / settings.block_texts, F.sum("size") / settings.block_shingles))
 
     leaves, frontier = [], sets.withColumn("path", F.explode(F.sequence(F.lit(1), F.lit(settings.runs))))
     for rounds_left in reversed(range(_ROUNDS)):
         for _ in range(_SPLITS_PER_ROUND):
             frontier = _split(frontier, settings.threshold)
-        members = store(frontier.select("path", "node", "size", "parities"))
-        buckets = store(
-            members.groupBy("path")
-            .agg(
-                F.count("*").alias("members"),
-                F.bit_xor(F.xxhash64("node")).alias("bucket"),
-                blocks.alias("blocks"),
-                (settled | F.lit(not rounds_left)).alias("is_leaf"),
-            )
-            .where("members > 1")
-        )
-        leaves.append(members.join(buckets.where("is_leaf"), "path").select("bucket", "blocks", "node"))
-        unsettled = buckets.where("NOT is_leaf").select("path")
+        with scratch_tables(sets.sparkSession) as for_this_round:
+            members = for_this_round(frontier.select("path", "node", "size", "parities"))
+            verdict = F.struct(F.min("node").alias("bucket"), (settled | F.lit(not rounds_left)).alias("is_leaf"))
+            buckets = members.groupBy("path").agg(F.when(F.count("*") > 1, verdict).alias("verdict")).dropna()
+            judged = store(members.join(for_this_round(buckets), "path").select("path", "node", "size", "verdict.*"))
+        leaves.append(judged.where("is_leaf").select("bucket", "node", "size"))
+        unsettled = store(judged.where("NOT is_leaf").select("path", "node"))
         if unsettled.isEmpty():
             break
-        frontier = members.join(unsettled, "path").select("path", "node").join(sets, "node")
-    return reduce(DataFrame.union, leaves)
+        frontier = unsettled.join(sets, "node")
+    merged = store(reduce(DataFrame.union, leaves).distinct())
+    blocks = F.ceil(F.greatest(F.count("*") / settings.block_texts, F.sum("size") / settings.block_shingles))
+    sized = store(merged.groupBy("bucket").agg(blocks.alias("blocks")))
+    return lookup_join(merged, sized, ["bucket"], spread_by="node")
 
 
 def _split(members: DataFrame, threshold: float) -> DataFrame:
@@ -173,9 +169,8 @@ def _split(members: DataFrame, threshold: float) -> DataFrame:
 
 def _compare(leaves: DataFrame, nodes: DataFrame, rows: DataFrame, settings: JoinSettings) -> DataFrame:
     """Brute-force every leaf bucket on the real texts, one pair of its blocks per group."""
-    memberships = leaves.groupBy("node").agg(F.sort_array(F.collect_set(F.struct("bucket", "blocks"))).alias("leaves"))
-    texts = rows.select("digest", "text").dropDuplicates(["digest"])
-    members = texts.join(memberships.join(nodes.drop("first"), "node"), "digest")
+    memberships = leaves.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("bucket", "blocks"))).alias("leaves"))
+    members = rows.select("digest", "text").dropDuplicates(["digest"]).join(memberships.join(nodes, "node"), "digest")
     members = members.select("*", F.posexplode("leaves").alias("place", "leaf"))
     own, other = F.pmod(F.xxhash64("node"), "leaf.blocks"), F.col("other")
     tiles = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("leaf.blocks") - 1))).select(

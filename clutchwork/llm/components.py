@@ -5,17 +5,19 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clutchwork.operators.joins import lookup_join
+
 
 def component_roots(edges: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Each `node` that is not the smallest of its component, with that smallest one as `root`.
 
     `edges` has two integer columns. Every round is written by `store`. The number of edges never grows, and a long
-    chain takes logarithmically many rounds. Hubs are only ever aggregated and joined, so Spark can split them.
+    chain takes logarithmically many rounds. The edges of a hub are aggregated first and salted in joins.
     """
     pointing_down = edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root"))
     edges = store(pointing_down.where("node != root").distinct())
     while not _are_stars(edges):
-        edges = store(_small_star(_large_star(edges)))
+        edges = store(_small_star(store(_large_star(edges, store)), store))
     return edges
 
 
@@ -29,14 +31,16 @@ def _are_stars(edges: DataFrame) -> bool:
     return degrees.where("least < centre AND degree > 1").count() == 0
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, store: Callable) -> DataFrame:
     """Move each node's larger neighbours to the smallest node that it sees."""
-    smallest = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
-    return edges.join(smallest, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
+    smallest = store(edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least")))
+    joined = lookup_join(edges, smallest, ["root"], spread_by="node")
+    return joined.select("node", F.coalesce("least", "root").alias("root"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, store: Callable) -> DataFrame:
     """Move each node and its smaller neighbours to the smallest of them."""
-    smallest = edges.groupBy("node").agg(F.min("root").alias("least"))
+    smallest = store(edges.groupBy("node").agg(F.min("root").alias("least")))
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return edges.join(smallest, "node").select(moved.alias("node"), F.col("least").alias("root")).distinct()
+    joined = lookup_join(edges, smallest, ["node"], spread_by="root")
+    return joined.select(moved.alias("node"), F.col("least").alias("root")).distinct()
