@@ -14,6 +14,9 @@ from clutchwork.llm.corpus import document_key, has_word, once, read_corpus, who
 from clutchwork.llm.prefix_index import WORDS_PER_EXTRA_MATCH, Threshold, candidate_entries
 from clutchwork.session import materialize, scratch_tables
 
+_SIZE_RATIO_IN_CELL, _LOTS = 1.25, 4
+_BITMAP = [f"bits_{part}" for part in range(12)]
+
 
 def remove_repeated_lines(
     docs: DataFrame, threshold: float = 0.8, keep_empty: bool = True, rarity_buckets: int = 1 << 22
@@ -38,15 +41,14 @@ def kept_lines(docs: DataFrame, threshold: Threshold, rarity_buckets: int) -> Da
     """For each document `key` that has any, the numbers of the lines that match no earlier line."""
     with scratch_tables(docs.sparkSession) as store:
         lines = store(_distinct_lines(docs))
-        places = lines.select("line", "place")
-        entries = store(candidate_entries(lines, threshold, rarity_buckets).join(places, "line"))
-        kept = places.join(_later_matches(lines, entries, threshold, store), "line", "left_anti")
+        candidates = store(candidate_entries(lines, threshold, rarity_buckets))
+        kept = lines.drop("text").join(_later_matches(lines, candidates, threshold, store), "line", "left_anti")
         return materialize(kept.groupBy("place.key").agg(F.collect_list("place.number").alias("kept")))
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that the corpus has had before, and how many lines it lost."""
-    line_count = F.regexp_count(whole_text(), F.lit(r"[^\x20\x09-\x0D][^\n]*")).cast("long")
+    line_count = F.size(F.filter(F.split(whole_text(), "\n"), has_word)).cast("long")
     docs = read_corpus(spark, data_dir).select("doc_id", "text", line_count.alias("n_lines"))
     return remove_repeated_lines(docs).withColumn("n_removed_lines", F.col("n_lines") - line_count)
 
@@ -63,22 +65,24 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
     return firsts.withColumn("line", F.monotonically_increasing_id())
 
 
-def _later_matches(lines: DataFrame, entries: DataFrame, threshold: Threshold, store: Callable) -> DataFrame:
+def _later_matches(lines: DataFrame, candidates: DataFrame, threshold: Threshold, store: Callable) -> DataFrame:
     """The ids of the lines that are similar to an earlier line.
 
-    One match settles a line. So each line is first tried against the earliest line of its size under each of its
-    prefix words, which settles a family of near copies without pairing its members. Only the lines that remain are
-    joined with all their earlier candidates.
+    One match settles a line. So each line is first tried against the closest of a few early lines under its prefix
+    words, which settles a family of near copies without pairing its members. Only the lines that remain are joined
+    with all their earlier candidates.
     """
-    involved = lines.join(entries.select("line").distinct(), "line", "left_semi")
-    word_sets = store(involved.select("line", F.array_distinct(words_of(F.col("text"))).alias("words")))
-    entry = F.struct("place", "line", "size", "position", "low_bits", "high_bits")
-    probes = entries.select("word", "size", "line", entry.alias("later"))
+    involved = lines.join(candidates.select("line").distinct(), "line", "left_semi")
+    described = store(involved.select("line", "place", F.array_distinct(words_of(F.col("text"))).alias("words")))
+    word_sets, entries = described.drop("place"), store(candidates.join(_parity_bitmaps(described), "line"))
+    entry = F.struct("place", "line", "size", "position", *_BITMAP)
+    probes = entries.select("word", _cell(), "line", entry.alias("later"))
     possible = _passes_filters(F.col("later"), F.col("earlier"), threshold)
 
-    earliest = entries.groupBy("word", "size").agg(F.min(entry).alias("earlier"))
+    # Adaptive execution splits a hot key only in a join of two plain tables, which is why this side is stored.
+    earliest = store(entries.groupBy("word", _cell()).agg(F.min(entry).alias("earlier")))
     closest = F.min_by("earlier.line", _differing_bits(F.col("later"), F.col("earlier")))
-    guesses = probes.join(earliest, ["word", "size"]).where(possible).groupBy("line").agg(closest.alias("partner"))
+    guesses = probes.join(earliest, ["word", "cell"]).where(possible).groupBy("line").agg(closest.alias("partner"))
     settled = store(_verified(guesses, word_sets, threshold))
 
     shorter = F.min(F.least("later.size", "earlier.size"))
@@ -93,6 +97,20 @@ def _later_matches(lines: DataFrame, entries: DataFrame, threshold: Threshold, s
     return settled.union(_verified(pairs, word_sets, threshold))
 
 
+def _parity_bitmaps(described: DataFrame) -> DataFrame:
+    """Bitmaps like those of the index. The few candidates can afford far more bits, which reject near misses too."""
+    hashed = described.select("line", "place", F.explode("words").alias("word")).withColumn("hash", F.hash("word"))
+    part, bit = F.pmod(F.shiftright("hash", 6), F.lit(len(_BITMAP))), F.expr("shiftleft(1L, hash & 63)")
+    parts = (F.bit_xor(F.when(part == at, bit).otherwise(0)).alias(name) for at, name in enumerate(_BITMAP))
+    return hashed.groupBy("line", "place").agg(*parts)
+
+
+def _cell() -> Column:
+    """Divides a word's entries by size and by lot, differently for each word, so that a line meets varied partners."""
+    band = F.floor(F.log(_SIZE_RATIO_IN_CELL, "size") + F.pmod(F.xxhash64("word"), F.lit(100)) / 100)
+    return (band * _LOTS + F.pmod(F.xxhash64("word", "line"), F.lit(_LOTS))).alias("cell")
+
+
 def _passes_filters(later: Column, earlier: Column, threshold: Threshold) -> Column:
     """The order, length, positional and bitmap filters for two index entries of the same word."""
     shorter, both = F.least(later["size"], earlier["size"]), later["size"] + earlier["size"]
@@ -107,8 +125,7 @@ def _passes_filters(later: Column, earlier: Column, threshold: Threshold) -> Col
 
 
 def _differing_bits(one: Column, other: Column) -> Column:
-    low, high = (F.bit_count(one[half].bitwiseXOR(other[half])) for half in ("low_bits", "high_bits"))
-    return low + high
+    return sum(F.bit_count(one[part].bitwiseXOR(other[part])) for part in _BITMAP)
 
 
 def _verified(pairs: DataFrame, word_sets: DataFrame, threshold: Threshold) -> DataFrame:

@@ -25,6 +25,7 @@ WORDS_PER_EXTRA_MATCH = 64
 _ENTRY = np.dtype(
     [("word", "i8"), ("line", "i8"), ("size", "i4"), ("position", "i4"), ("low_bits", "i8"), ("high_bits", "i8")]
 )
+_RESULT = ("word", "line", "size", "position")
 _COUNT = np.dtype([("bucket", "u2"), ("count", "u4")])
 _BUCKETS_PER_SHARD = 1 << 16
 _WORDS_PER_SHARD = 1_000_000
@@ -65,7 +66,7 @@ class Threshold(NamedTuple):
 def candidate_entries(lines: DataFrame, threshold: Threshold, rarity_buckets: int) -> DataFrame:
     """The index entries of `lines` (a unique `line` and its `text`) that may belong to a similar pair.
 
-    An entry has a prefix `word`, its `position` in the ordered set, and the set's `line`, `size` and parity bitmap.
+    An entry has a prefix `word`, its `position` in the ordered set, and the set's `line` and `size`.
     """
     levels, words = _rarity_levels(lines, rarity_buckets)
     shared_levels = lines.sparkSession.sparkContext.broadcast(levels)
@@ -80,10 +81,10 @@ def candidate_entries(lines: DataFrame, threshold: Threshold, rarity_buckets: in
         entries = _records(shard, _ENTRY)
         crowded = _is_crowded(entries)
         survivors = np.concatenate([entries[crowded], _with_partners(entries[~crowded], threshold)])
-        return pa.table({name: survivors[name].astype(np.int64) for name in _ENTRY.names})
+        return pa.table({name: survivors[name].astype(np.int64) for name in _RESULT})
 
     dealt = lines.select("line", "text").mapInArrow(index, "shard long, records binary")
-    return dealt.groupBy("shard").applyInArrow(screen, ", ".join(f"{name} long" for name in _ENTRY.names))
+    return dealt.groupBy("shard").applyInArrow(screen, ", ".join(f"{name} long" for name in _RESULT))
 
 
 def _rarity_levels(lines: DataFrame, buckets: int) -> tuple[np.ndarray, int]:
@@ -187,8 +188,8 @@ def _dealt(records: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
     """One row per shard with its records packed, as a shuffle costs far more per row than per byte."""
     order = np.argsort(shards, kind="stable")
     offsets = run_offsets(shards[order])
-    buffers = [None, pa.py_buffer((offsets * records.itemsize).astype(np.int32)), pa.py_buffer(records[order].tobytes())]
-    packed = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+    bounds, content = (offsets * records.itemsize).astype(np.int32), records[order].tobytes()
+    packed = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(content)])
     return pa.record_batch({"shard": shards[order[offsets[:-1]]].astype(np.int64), "records": packed})
 
 
