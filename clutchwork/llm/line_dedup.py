@@ -15,7 +15,7 @@ from clutchwork.llm.prefix_index import WORDS_PER_EXTRA_MATCH, Threshold, candid
 from clutchwork.session import materialize, scratch_tables
 
 _SIZE_RATIO_IN_CELL, _LOTS = 1.25, 4
-_BITMAP = [f"bits_{part}" for part in range(12)]
+_BITMAP_LONGS = 12
 
 
 def remove_repeated_lines(
@@ -75,7 +75,7 @@ def _later_matches(lines: DataFrame, candidates: DataFrame, threshold: Threshold
     involved = lines.join(candidates.select("line").distinct(), "line", "left_semi")
     described = store(involved.select("line", "place", F.array_distinct(words_of(F.col("text"))).alias("words")))
     word_sets, entries = described.drop("place"), store(candidates.join(_parity_bitmaps(described), "line"))
-    entry = F.struct("place", "line", "size", "position", *_BITMAP)
+    entry = F.struct("place", "line", "size", "position", "bitmap")
     probes = entries.select("word", _cell(), "line", entry.alias("later"))
     possible = _passes_filters(F.col("later"), F.col("earlier"), threshold)
 
@@ -100,9 +100,9 @@ def _later_matches(lines: DataFrame, candidates: DataFrame, threshold: Threshold
 def _parity_bitmaps(described: DataFrame) -> DataFrame:
     """Bitmaps like those of the index. The few candidates can afford far more bits, which reject near misses too."""
     hashed = described.select("line", "place", F.explode("words").alias("word")).withColumn("hash", F.hash("word"))
-    part, bit = F.pmod(F.shiftright("hash", 6), F.lit(len(_BITMAP))), F.expr("shiftleft(1L, hash & 63)")
-    parts = (F.bit_xor(F.when(part == at, bit).otherwise(0)).alias(name) for at, name in enumerate(_BITMAP))
-    return hashed.groupBy("line", "place").agg(*parts)
+    part, bit = F.pmod(F.shiftright("hash", 6), F.lit(_BITMAP_LONGS)), F.expr("shiftleft(1L, hash & 63)")
+    parts = (F.bit_xor(F.when(part == at, bit).otherwise(0)) for at in range(_BITMAP_LONGS))
+    return hashed.groupBy("line", "place").agg(F.array(*parts).alias("bitmap"))
 
 
 def _cell() -> Column:
@@ -125,7 +125,7 @@ def _passes_filters(later: Column, earlier: Column, threshold: Threshold) -> Col
 
 
 def _differing_bits(one: Column, other: Column) -> Column:
-    return sum(F.bit_count(one[part].bitwiseXOR(other[part])) for part in _BITMAP)
+    return sum(F.bit_count(one["bitmap"][at].bitwiseXOR(other["bitmap"][at])) for at in range(_BITMAP_LONGS))
 
 
 def _verified(pairs: DataFrame, word_sets: DataFrame, threshold: Threshold) -> DataFrame:
