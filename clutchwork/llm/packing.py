@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -26,6 +26,7 @@ from clutchwork.session import materialize
 SEQUENCE_TOKENS = 2048
 
 _ID_BYTES = 4
+_ORDER = ("doc_id", "start", "length")
 _PIECES = "array<struct<start: long, length: long, ids: binary, doc_tokens: long>>"
 
 
@@ -63,23 +64,24 @@ def pack_pieces(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, lengt
     """
     classes = min(length_classes, sequence_tokens)
     size = F.ceil(F.col("length").cast("long") * classes / sequence_tokens).alias("size")
-    sized = materialize(pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece"), size))
+    number = F.monotonically_increasing_id().alias("number")
+    sized = materialize(pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece"), size, number))
     valid_size = F.when(F.col("size").between(1, classes), F.col("size"))
     demand = dict(sized.groupBy(valid_size).count().collect())
     if None in demand:
         raise ValueError(f"{demand[None]} pieces are not between 1 and {sequence_tokens} tokens long")
     # There are at most two patterns per length class, so the table of slots is small whatever the corpus.
     slots = _slots(pieces.sparkSession, plan_patterns(demand, classes))
-    order = [F.col("piece")[name] for name in ("doc_id", "start", "length")]
     placed = (
-        _ranked(sized, demand, order)
+        _ranked(sized.select("number", "size", *(f"piece.{name}" for name in _ORDER)), demand)
         .join(F.broadcast(slots), "size")
         .where((F.col("rank") >= F.col("first_rank")) & (F.col("rank") < F.col("end_rank")))
-        .select("piece", F.expr("first_sequence + (rank - first_rank) div per_sequence").alias("sequence_id"))
+        .withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) div per_sequence"))
     )
-    earlier = Window.partitionBy("sequence_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    offset = F.coalesce(F.sum("piece.length").over(earlier), F.lit(0))
-    return placed.select("piece.*", "sequence_id", offset.alias("offset"))
+    earlier = Window.partitionBy("sequence_id").orderBy(*_ORDER, "number").rowsBetween(Window.unboundedPreceding, -1)
+    layout = placed.select("number", "sequence_id", F.coalesce(F.sum("length").over(earlier), F.lit(0)).alias("offset"))
+    # The layout is worked out on a few numbers per piece, so that the ids themselves are shuffled only once.
+    return sized.join(layout, "number").select("piece.*", "sequence_id", "offset")
 
 
 def padded_sequences(packed: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, pad_id: int = 0) -> DataFrame:
@@ -100,13 +102,13 @@ def padded_sequences(packed: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS,
 
 
 def with_checksums(pieces: DataFrame) -> DataFrame:
-    """Pieces with a CRC-32 in place of their ids, for a loader that tokenises the documents itself."""
-    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    """Pieces with a CRC-32 of their ids, by which a loader can check what it reads."""
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
 
 
 def packing_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document goes, with a checksum in place of its ids."""
-    return pack_pieces(with_checksums(cut_documents(read_corpus(spark, data_dir))))
+    return pack_pieces(with_checksums(cut_documents(read_corpus(spark, data_dir))).drop("ids"))
 
 
 def _library_encoder(definition: str) -> WordCache:
@@ -118,13 +120,13 @@ def _library_encoder(definition: str) -> WordCache:
     return WordCache(lambda words: [word.ids for word in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
 
 
-def _ranked(sized: DataFrame, demand: Mapping[int, int], order: Sequence[Column]) -> DataFrame:
+def _ranked(sized: DataFrame, demand: Mapping[int, int]) -> DataFrame:
     """Number the pieces of each size from 0. A size with n pieces is split into √n groups, so no window is large."""
     groups = F.lit([math.isqrt(demand.get(size, 0)) for size in range(max(demand, default=0) + 1)])
-    grouped = sized.withColumn("group", F.pmod(F.xxhash64(*order), groups[F.col("size").cast("int")]))
+    grouped = sized.withColumn("group", F.pmod(F.xxhash64(*_ORDER), groups[F.col("size").cast("int")]))
     before = F.sum("count").over(Window.partitionBy("size").orderBy("group")) - F.col("count")
     starts = grouped.groupBy("size", "group").count().select("size", "group", before.alias("before"))
-    within = F.row_number().over(Window.partitionBy("size", "group").orderBy(*order))
+    within = F.row_number().over(Window.partitionBy("size", "group").orderBy(*_ORDER, "number"))
     return grouped.join(starts, ["size", "group"]).withColumn("rank", F.col("before") + within - 1)
 
 

@@ -13,7 +13,9 @@ from clutchwork.llm.line_dedup import remove_repeated_lines
 from clutchwork.llm.packing import cut_documents, pack_pieces, with_checksums
 from clutchwork.llm.quality_rules import filter_documents
 from clutchwork.llm.secret_scan import redact_secrets
-from clutchwork.session import materialize, tune
+from clutchwork.session import output_folder, tune
+from clutchwork.sources.sinks import write_parquet
+from clutchwork.storage import child
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -41,7 +43,7 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenise every row, a null text as empty, and give each piece of it its place in a training sequence."""
+    """Tokenise every row, a null text as empty, and return its pieces of ids with their places in the sequences."""
     tune(spark)
     return pack_pieces(with_checksums(cut_documents(docs)))
 
@@ -55,11 +57,11 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a data folder."""
-    docs = read_corpus(spark, data_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, data_dir))
+def run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the documents of a data folder, saving each stage's result under its name."""
+    docs, folder = read_corpus(spark, data_dir), output_folder(spark, output_dir, "corpus_pipeline")
+    for name, stage in STAGES:
+        docs = write_parquet(stage(spark, docs, data_dir), child(folder, name))
     return docs
 
 
