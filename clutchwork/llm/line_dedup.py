@@ -14,7 +14,8 @@ from clutchwork.llm.corpus import document_key, has_word, once, read_corpus, who
 from clutchwork.llm.prefix_index import WORDS_PER_EXTRA_MATCH, Threshold, candidate_entries
 from clutchwork.session import materialize, scratch_tables
 
-_SIZE_RATIO_IN_CELL, _LOTS = 1.25, 4
+# The entries of a word and band of sizes are dealt into lots, and the earliest of each lot is a first guess.
+_SIZE_RATIO_IN_BAND, _LOTS = 1.25, 4
 _BITMAP_LONGS = 12
 
 
@@ -32,7 +33,7 @@ def remove_repeated_lines(
     in a broadcast, and affects only speed.
     """
     first_lines = kept_lines(docs, Threshold.of(threshold), rarity_buckets)
-    keyed = wrapped(docs, document_key()).join(first_lines, "key", "left" if keep_empty else "inner")
+    keyed = wrapped(docs, document_key()).join(_narrow(first_lines), "key", "left" if keep_empty else "inner")
     text = F.when(F.col("row.text").isNotNull(), once(F.split(whole_text("row.text"), "\n"), _remaining_text))
     return keyed.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
@@ -53,6 +54,11 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_lines(docs).withColumn("n_removed_lines", F.col("n_lines") - line_count)
 
 
+def _narrow(side: DataFrame) -> DataFrame:
+    """Marks the side of a join that is far narrower than the texts it meets, which then need no sorting."""
+    return side.hint("shuffle_hash")
+
+
 def _distinct_lines(docs: DataFrame) -> DataFrame:
     """Each distinct line once, with the first place where it occurs. Later exact copies need no further look."""
     lines = docs.select(
@@ -72,17 +78,18 @@ def _later_matches(lines: DataFrame, candidates: DataFrame, threshold: Threshold
     words, which settles a family of near copies without pairing its members. Only the lines that remain are joined
     with all their earlier candidates.
     """
-    involved = lines.join(candidates.select("line").distinct(), "line", "left_semi")
+    involved = lines.join(_narrow(candidates.select("line").distinct()), "line", "left_semi")
     described = store(involved.select("line", "place", F.array_distinct(words_of(F.col("text"))).alias("words")))
     word_sets, entries = described.drop("place"), store(candidates.join(_parity_bitmaps(described), "line"))
     entry = F.struct("place", "line", "size", "position", "bitmap")
-    probes = entries.select("word", _cell(), "line", entry.alias("later"))
+    probes = entries.select("word", _size_band(), "line", entry.alias("later"))
     possible = _passes_filters(F.col("later"), F.col("earlier"), threshold)
 
+    lot = F.pmod(F.xxhash64("word", "line"), F.lit(_LOTS)).alias("lot")
     # Adaptive execution splits a hot key only in a join of two plain tables, which is why this side is stored.
-    earliest = store(entries.groupBy("word", _cell()).agg(F.min(entry).alias("earlier")))
+    earliest = store(entries.groupBy("word", _size_band(), lot).agg(F.min(entry).alias("earlier")))
     closest = F.min_by("earlier.line", _differing_bits(F.col("later"), F.col("earlier")))
-    guesses = probes.join(earliest, ["word", "cell"]).where(possible).groupBy("line").agg(closest.alias("partner"))
+    guesses = probes.join(earliest, ["word", "band"]).where(possible).groupBy("line").agg(closest.alias("partner"))
     settled = store(_verified(guesses, word_sets, threshold))
 
     shorter = F.min(F.least("later.size", "earlier.size"))
@@ -105,10 +112,9 @@ def _parity_bitmaps(described: DataFrame) -> DataFrame:
     return hashed.groupBy("line", "place").agg(F.array(*parts).alias("bitmap"))
 
 
-def _cell() -> Column:
-    """Divides a word's entries by size and by lot, differently for each word, so that a line meets varied partners."""
-    band = F.floor(F.log(_SIZE_RATIO_IN_CELL, "size") + F.pmod(F.xxhash64("word"), F.lit(100)) / 100)
-    return (band * _LOTS + F.pmod(F.xxhash64("word", "line"), F.lit(_LOTS))).alias("cell")
+def _size_band() -> Column:
+    """Bands of like sizes, shifted for each word so that two similar lines share a band under most of theirs."""
+    return F.floor(F.log(_SIZE_RATIO_IN_BAND, "size") + F.pmod(F.xxhash64("word"), F.lit(100)) / 100).alias("band")
 
 
 def _passes_filters(later: Column, earlier: Column, threshold: Threshold) -> Column:
