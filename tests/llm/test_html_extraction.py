@@ -52,7 +52,7 @@ def test_suffix_array_against_sorting(tokens):
         ("a<!-- no --><![odd[ no ]]><span hidden>no</span><i style='display: none'>no</i>b</div> 1 < 2", "ab 1 < 2"),
         ("<div>" * 5000 + "deep", "deep"),
     ],
-    ids=range(8),
+    ids=lambda value: value[:20],
 )
 def test_markup(page, text):
     assert " ".join(block.text for block in page_blocks(page) if block.role != Role.FURNITURE) == text
