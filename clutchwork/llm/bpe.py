@@ -2,19 +2,14 @@
 
 import json
 import re
-from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from clutchwork.llm.batches import PerWorker, map_texts
 from clutchwork.llm.corpus import read_corpus, whole_text
-from clutchwork.llm.ragged import arrow_lists, offsets_of, portions
 from clutchwork.llm.word_cache import ENCODING_PORTION_BYTES, WordCache, word_tokenizer_definition
 
 # For a pair of neighbouring ids, the rank of their merge and the id that it gives.
@@ -22,7 +17,6 @@ Merges = dict[tuple[int, int], tuple[int, int]]
 
 _NO_SYMBOL = -1
 _UNSUPPORTED_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
-_IDS_PER_PORTION = 1 << 19
 
 
 def apply_merges(symbols: list[int], merges: Merges) -> list[int]:
@@ -110,17 +104,10 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str | None = None, plai
     strings |= {token["id"]: token["content"] for token in settings["added_tokens"]}
     if plain:
         strings = {number: string.replace(word_end, " ") for number, string in strings.items()}
-    by_id = [strings.get(number) for number in range(max(strings) + 1)]
-    vocabulary = PerWorker(encoded.sparkSession, by_id, pa.array)
-
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            lengths = lists.value_lengths().fill_null(0).to_numpy()
-            for part in portions(lengths, _IDS_PER_PORTION):
-                tokens = _token_strings(lists[part].flatten(), offsets_of(lengths[part]), vocabulary.get())
-                yield pc.utf8_rtrim(pc.binary_join(tokens, ""), " ") if plain else pc.binary_join(tokens, " ")
-
-    return encoded.withColumn("decoded", F.arrow_udf(decode, "string")("ids"))
+    by_id = json.dumps([strings.get(number) for number in range(max(strings) + 1)])
+    vocabulary = F.from_json(F.lit(by_id), "array<string>")
+    tokens = F.transform(F.coalesce("ids", F.array()), lambda number: F.get(vocabulary, number))
+    return encoded.withColumn("decoded", F.rtrim(F.array_join(tokens, "")) if plain else F.array_join(tokens, " "))
 
 
 def round_trip_digests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,10 +118,3 @@ def round_trip_digests(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
-
-
-def _token_strings(ids: pa.Array, offsets: np.ndarray, vocabulary: pa.Array) -> pa.ListArray:
-    numbers = ids.fill_null(-1).to_numpy()
-    strings = vocabulary.take(pa.array(numbers, mask=(numbers < 0) | (numbers >= len(vocabulary))))
-    known = offsets_of(strings.is_valid().to_numpy(zero_copy_only=False))
-    return arrow_lists(strings.drop_null(), known[offsets])
