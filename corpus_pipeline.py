@@ -45,7 +45,8 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Tokenise every row, a null text as empty, and return its pieces of ids with their places in the sequences."""
     tune(spark)
-    return pack_pieces(with_checksums(cut_documents(docs)))
+    packed = pack_pieces(with_checksums(cut_documents(docs)))
+    return packed.select(*packed.drop("ids").columns, "ids")
 
 
 STAGES = [

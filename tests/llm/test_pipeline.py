@@ -42,5 +42,5 @@ def test_empty_table(spark, sample_dir, tmp_path):
     schema = pq.read_schema(f"{sample_dir}/documents.parquet")
     pq.write_table(pa.Table.from_pylist([], schema), tmp_path / "documents.parquet")
     pieces = corpus_pipeline.run(spark, str(tmp_path))
-    assert pieces.columns == ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    assert pieces.columns == ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"]
     assert pieces.count() == 0
