@@ -36,15 +36,23 @@ def abundance_posterior(
     site and code. Draws of the models' parameters are saved.
     """
     data, folder = StudyData(spark, data_dir, study), model_folder(spark, output_dir, "abundance_posterior")
-    model = F.when(F.col("species").isin(*study.fledging_days), F.col("species")).otherwise(_OTHER_SPECIES)
-    series = F.to_json(F.array("site", "species"))
-    panel = with_detection(sighting_panel(data), data).withColumns({"model": model, "series": series})
-    names = [*study.fledging_days, _OTHER_SPECIES]
+    fitted = fit_dynamics(with_detection(sighting_panel(data), data), data, folder)
+    return write_parquet(_add_missed_nests(fitted), child(folder, "abundance"))
+
+
+def species_group(study: Study) -> Column:
+    """The code of a study species, and one name for all other species."""
+    return F.when(F.col("species").isin(*study.fledging_days), F.col("species")).otherwise(_OTHER_SPECIES)
+
+
+def fit_dynamics(panel: DataFrame, data: StudyData, folder: str) -> DataFrame:
+    """Add to a panel the posterior `mean` and `sd` of its log expected nests, and save draws of the parameters."""
+    panel = panel.withColumns({"model": species_group(data.study), "series": F.to_json(F.array("site", "species"))})
+    names = [*data.study.fledging_days, _OTHER_SPECIES]
     cells = {name: count_cells(panel.where(F.col("model") == name), data, "series") for name in names}
-    posteriors, fitted = fit_side_by_side(spark, cells, ABUNDANCE, Posterior.fitted, drifting=True)
-    save_draws(spark, posteriors, folder)
-    estimates = _add_missed_nests(panel.join(fitted.withColumnRenamed("site", "series"), ["series", "year"]))
-    return write_parquet(estimates, child(folder, "abundance"))
+    posteriors, fitted = fit_side_by_side(data.spark, cells, ABUNDANCE, Posterior.fitted, drifting=True)
+    save_draws(data.spark, posteriors, folder)
+    return panel.drop("model").join(fitted.withColumnRenamed("site", "series"), ["series", "year"])
 
 
 def sighting_panel(data: StudyData) -> DataFrame:

@@ -46,6 +46,7 @@ SITE_CLIMATE = _schema(site=_TEXT, year=_INT, **_CLIMATE)
 VISIT_CHANGES = _schema(change_id=_LONG, changed_at=_TIME, op=_TEXT, seq=_LONG, **_OBSERVATION, notes=_TEXT)
 CLIMATE_REVISIONS = _schema(revision_id=_LONG, released_at=_TIME, site=_TEXT, year=_INT, **_CLIMATE)
 EXPORT_LINES = _schema(file_name=_TEXT, line_no=_INT, line_text=_TEXT)
+NEST_COUNTS = _schema(count_id=_LONG, site=_TEXT, survey_date=_DATE, technique=_TEXT, species=_TEXT, nests_seen=_INT)
 
 STORED_LOG = _schema(seq=_LONG, **_OBSERVATION, notes=_TEXT, changed_at=_TIME, change_id=_LONG, deleted=T.BooleanType())
 EXPOSURE = _schema(seq=_LONG, **_INTERVAL)
@@ -75,4 +76,5 @@ INPUT_TABLES = {
     "climate_revisions": CLIMATE_REVISIONS,
     "visit_export_lines": EXPORT_LINES,
     "exposure_archive": STAGED_EXPOSURE,
+    "nest_counts": NEST_COUNTS,
 }

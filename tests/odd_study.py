@@ -22,7 +22,7 @@ YEARS = range(2019, 2027)
 
 
 def write_odd_study(folder: Path, seed: int = 1) -> str:
-    """Write the study's eight tables to `folder`."""
+    """Write the study's tables to `folder`."""
     random = Random(seed)
     log = _log(random)
     site_years = [(site, year) for site in [*LISTED_SITES, "Far Shoal"] for year in YEARS[:-1]]
@@ -37,6 +37,7 @@ def write_odd_study(folder: Path, seed: int = 1) -> str:
         climate_revisions=_revisions(random),
         visit_export_lines=_export_lines(random, log),
         exposure_archive=_archive(random),
+        nest_counts=_census(random),
     )
 
 
@@ -187,3 +188,18 @@ def _archive(random: Random) -> list[dict]:
             )
     random.shuffle(rows)
     return rows
+
+
+def _census(random: Random) -> list[dict]:
+    counts = [
+        {
+            "count_id": count_id,
+            "site": _sometimes(random, random.choice(["Gull Bar"] * 3 + LISTED_SITES), OTHER_SITES, 0.1),
+            "survey_date": _sometimes(random, datetime.date(random.choice([2009, *YEARS]), 7, 10), [None]),
+            "technique": _sometimes(random, random.choice(["inside", "outside"]), [None, "", "by boat"], 0.1),
+            "species": _sometimes(random, random.choice(["PIPL", "LETE"]), [None, " ", "pipl", "LETE ", "KILL"], 0.2),
+            "nests_seen": _sometimes(random, random.randint(2, 5), [None, -9, 0], 0.1),
+        }
+        for count_id in range(900)
+    ]
+    return counts + counts[:30]
