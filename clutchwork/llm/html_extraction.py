@@ -4,8 +4,12 @@ Each page becomes a stream of tokens: for every block its tag, then its words. A
 of a host finds the long runs that many distinct pages share. Those are the host's template. What they cover is
 removed, as is whatever the markup itself labels as menu, advert or the like, and the unique runs remain.
 
-A large host is dealt into shards, each with a suffix array of its own. The shards only nominate runs. Nominees are
-then counted over the whole host, so that all its pages are cleaned by the same template.
+A large host is dealt into shards, each with a suffix array of its own. Copies of a page are spread like other rows,
+but only one of them, the witness, counts as evidence. The shards' counts therefore add up to the host's exactly, and
+as the rules apply only to those sums, the way pages are dealt never changes a text.
+
+All runs of a host are counted, unless all its text lies in marked articles. Then only runs on a large share of its
+pages can be removed, and it is enough to count those that the shards nominate.
 """
 
 from dataclasses import dataclass
@@ -13,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clutchwork.llm.batches import map_texts, struct_array
@@ -26,9 +30,10 @@ from clutchwork.operators.joins import lookup_join
 from clutchwork.session import materialize
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]+)"
-# Stands for the empty run, which every page has. Counting it gives a host's number of distinct pages.
-_EVERY_PAGE = 0
 _BYTES_PER_ROW = 200
+_SHARD_KEY = ("host", "shard")
+_VARIANTS = "host string, shard long, content long, variant long, marked boolean"
+_COUNTS = "host string, shard long, host_pages long, run long, pages long"
 
 
 @dataclass(frozen=True)
@@ -59,25 +64,24 @@ def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules())
     large_hosts = materialize(large_hosts)
     shards = F.coalesce("shards", F.lit(1))
 
-    def to_every_shard(runs: DataFrame):
-        sized = lookup_join(runs, large_hosts, ["host"], spread_by=None)
-        return sized.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), shards - 1))).groupBy(*key)
+    def to_every_shard(rows: DataFrame) -> DataFrame:
+        sized = lookup_join(rows, large_hosts, ["host"], spread_by=None)
+        return sized.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), shards - 1))).drop("shards")
 
-    def streams():
-        # The three passes share one shuffle, but each needs its own names for the columns.
-        return dealt.select(*(F.col(name).alias(name) for name in dealt.columns)).groupBy(*key)
+    def beside(notes: DataFrame):
+        return _by_shard(dealt).cogroup(_by_shard(notes))
 
-    key = ("host", "shard")
     dealt = lookup_join(_token_streams(hosted), large_hosts, ["host"], spread_by=None)
-    dealt = dealt.withColumn("shard", F.pmod(F.xxhash64("page_id", "url", "content"), shards)).repartition(*key)
-
-    nominees = streams().applyInArrow(lambda shard: _nominate(shard, rules), "host string, run long").distinct()
-    found = streams().cogroup(to_every_shard(nominees)).applyInArrow(
-        lambda shard, runs: _find(shard, runs, rules), "host string, content long, runs array<long>"
-    )
+    dealt = dealt.withColumn("shard", F.pmod(F.xxhash64("page_id", "url", "content"), shards)).repartition(*_SHARD_KEY)
+
+    witnesses = _witnesses(_by_shard(dealt).applyInArrow(_list_variants, _VARIANTS))
+    hosts = witnesses.groupBy("host").agg(F.count("*").alias("host_pages"), F.min("marked").alias("all_marked"))
+    briefs = witnesses.drop("marked").unionByName(to_every_shard(hosts), allowMissingColumns=True)
+    votes = beside(briefs).applyInArrow(lambda shard, brief: _nominate(shard, brief, rules), _COUNTS)
+    briefs = briefs.unionByName(to_every_shard(_nominees(votes, rules)), allowMissingColumns=True)
+    counts = beside(briefs).applyInArrow(lambda shard, brief: _count(shard, brief, rules), _COUNTS)
     kept = dealt.select("page_id", "url").schema.toNullable().add("text", "string")
-    cleaning = streams().cogroup(to_every_shard(_template(found, rules)))
-    return cleaning.applyInArrow(lambda shard, runs: _clean(shard, runs, rules), kept)
+    return beside(_template(counts, rules)).applyInArrow(lambda shard, runs: _clean(shard, runs, rules), kept)
 
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +95,10 @@ def _host() -> Column:
 
 
 def _token_streams(hosted: DataFrame) -> DataFrame:
-    """Each page's `stream` with a line per block, a byte per block for its role, and a hash of its own `content`."""
+    """Each page's `stream` with a line per block, a byte per block for its role, and a hash of its own `content`.
+
+    `variant` is a hash of the stream and the roles, in which pages with the same content may still differ.
+    """
 
     def parse(pages: pa.Array) -> pa.Array:
         parsed = [page_blocks(html) for html in pages.to_pylist()]
@@ -102,24 +109,40 @@ def _token_streams(hosted: DataFrame) -> DataFrame:
         return struct_array(stream=pa.array(streams, pa.string()), roles=roles, content=contents.view(np.int64))
 
     parsed = map_texts(parse, F.col("html"), "stream string, roles binary, content long").alias("parsed")
-    return hosted.select("page_id", "url", "host", parsed).select("page_id", "url", "host", "parsed.*")
+    streams = hosted.select("page_id", "url", "host", parsed).select("page_id", "url", "host", "parsed.*")
+    return streams.withColumn("variant", F.xxhash64("stream", "roles"))
 
 
-def _template(found: DataFrame, rules: TemplateRules) -> DataFrame:
-    """The runs that enough distinct pages of their host have, and whether they are removed even from articles."""
-    distinct = found.dropDuplicates(["host", "content"]).select("host", F.explode("runs").alias("run"))
-    # A host has only as many nominees as a few of its pages have tokens.
-    counts = distinct.groupBy("host", "run").count().groupBy("host").agg(
-        F.collect_list(F.struct("run", "count")).alias("counts"), F.max("count").alias("host_pages")
-    )
+def _by_shard(rows: DataFrame) -> GroupedData:
+    # The passes over the pages share one shuffle, but each needs its own names for the columns.
+    return rows.select(*(F.col(name).alias(name) for name in rows.columns)).groupBy(*_SHARD_KEY)
+
+
+def _witnesses(variants: DataFrame) -> DataFrame:
+    """For each distinct page of a host, the variant that is its `witness` and the one shard that counts it."""
+    firsts = variants.groupBy("host", "content").agg(F.min(F.struct("marked", "variant", "shard")).alias("first"))
+    return firsts.select("host", "first.shard", "first.marked", F.col("first.variant").alias("witness"))
+
+
+def _nominees(votes: DataFrame, rules: TemplateRules) -> DataFrame:
+    """The runs that may have the share that articles need: as many as a few of the host's pages have tokens.
+
+    The shards that did not vote for a run hold less than half that share of it, so the votes must make up the rest.
+    """
+    sums = votes.groupBy("host", "host_pages", "run").agg(F.sum("pages").alias("pages"))
+    return sums.where(F.col("pages") >= rules.min_article_share / 2 * F.col("host_pages")).select("host", "run")
+
+
+def _template(counts: DataFrame, rules: TemplateRules) -> DataFrame:
+    """Each shard's runs that enough distinct pages of the host have, and whether even articles lose them."""
 
     def enough(pages: int, share: float) -> Column:
-        return F.col("count") >= F.greatest(F.lit(pages), share * F.col("host_pages"))
+        return F.col("pages") >= F.greatest(F.lit(pages), share * F.col("host_pages"))
 
     return (
-        counts.select("host", "host_pages", F.inline("counts"))
-        .where(enough(rules.min_pages, rules.min_share) & (F.col("run") != _EVERY_PAGE))
-        .select("host", "run", enough(rules.min_article_pages, rules.min_article_share).alias("in_articles"))
+        counts.withColumn("pages", F.sum("pages").over(Window.partitionBy("host", "run")))
+        .where(enough(rules.min_pages, rules.min_share))
+        .select(*_SHARD_KEY, "run", enough(rules.min_article_pages, rules.min_article_share).alias("in_articles"))
     )
 
 
@@ -138,35 +161,73 @@ class _Streams:
         return np.flatnonzero((locate(np.sort(runs), self.runs) >= 0) & self.run_fits)
 
 
-def _distinct_pages(shard: pa.Table) -> pa.Table:
-    return shard.take(np.unique(shard["content"].to_numpy(), return_index=True)[1])
-
-
-def _nominate(shard: pa.Table, rules: TemplateRules) -> pa.Table:
-    """The runs that have half the required share in this shard. A run that has it all in the host has so somewhere."""
-    host, pages = shard["host"][0].as_py(), _distinct_pages(shard)
-    runs = np.zeros(0, np.int64)
-    if host and len(pages) >= rules.min_pages:
-        streams = _Streams(pages, rules.run_tokens)
-        suffixes = suffix_array(streams.tokens.hashes)
-        suffixes = suffixes[streams.run_fits[suffixes]]
-        groups = shared_prefix_runs(streams.tokens.hashes, suffixes, rules.run_tokens)
-        holders = np.sort(owners_of(groups) * len(pages) + streams.page[suffixes])
-        support = np.bincount(holders[run_starts(holders)] // len(pages))
-        runs = streams.runs[suffixes[groups[:-1][support >= max(rules.min_pages, rules.min_share / 2 * len(pages))]]]
-    return pa.table({"host": pa.repeat(host, len(runs)), "run": runs})
-
-
-def _find(shard: pa.Table, nominees: pa.Table, rules: TemplateRules) -> pa.Table:
-    """The nominees that each distinct page has. Hosts without any are passed over."""
-    pages = _distinct_pages(shard if len(nominees) else shard[:0])
-    streams = _Streams(pages, rules.run_tokens)
-    starts = streams.starts_of(nominees["run"].to_numpy())
-    page = np.concatenate([streams.page[starts], np.arange(len(pages))])
-    run = np.concatenate([streams.runs[starts], np.full(len(pages), _EVERY_PAGE)])
-    order = np.lexsort((run, page))
-    order = order[run_starts(page[order], run[order])]
-    return pages.select(["host", "content"]).append_column("runs", arrow_lists(run[order], run_offsets(page[order])))
+class _Tally:
+    """Counts on how many witnesses of a shard its runs occur. A run that only their copies have here counts 0."""
+
+    def __init__(self, shard: pa.Table, brief: pa.Table, run_tokens: int):
+        pages = _distinct_variants(shard)
+        self._run_tokens = run_tokens
+        self._streams = _Streams(pages, run_tokens)
+        self._is_witness = np.isin(pages["variant"].to_numpy(), brief["witness"].drop_null().to_numpy())
+        self.witnesses = int(self._is_witness.sum())
+
+    def of_all_runs(self) -> tuple[np.ndarray, np.ndarray]:
+        """Every run of the shard, and its count."""
+        tokens = self._streams.tokens.hashes
+        suffixes = suffix_array(tokens)
+        suffixes = suffixes[self._streams.run_fits[suffixes]]
+        return self._counted(suffixes, shared_prefix_runs(tokens, suffixes, self._run_tokens))
+
+    def of(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those of `runs` that the shard has, and their counts."""
+        starts = self._streams.starts_of(runs)
+        starts = starts[np.argsort(self._streams.runs[starts])]
+        return self._counted(starts, run_offsets(self._streams.runs[starts]))
+
+    def _counted(self, starts: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        page, size = self._streams.page[starts], len(self._is_witness)
+        holders = np.sort((owners_of(groups) * size + page)[self._is_witness[page]])
+        support = np.bincount(holders[run_starts(holders)] // size, minlength=len(groups) - 1)
+        return self._streams.runs[starts[groups[:-1]]], support
+
+
+def _distinct_variants(shard: pa.Table) -> pa.Table:
+    return shard.take(np.unique(shard["variant"].to_numpy(), return_index=True)[1])
+
+
+def _list_variants(shard: pa.Table) -> pa.Table:
+    """The shard's variants, `marked` if they have nothing but articles and furniture."""
+    pages = _distinct_variants(shard.select([*_SHARD_KEY, "content", "variant", "roles"]))
+    marked = [set(roles) <= {Role.ARTICLE, Role.FURNITURE} for roles in pages["roles"].to_pylist()]
+    return pages.drop_columns("roles").append_column("marked", pa.array(marked, pa.bool_()))
+
+
+def _host_facts(brief: pa.Table) -> dict:
+    """The row of a shard's brief that describes the host. The others each name a witness or a nominee."""
+    return brief.filter(brief["host_pages"].is_valid()).to_pylist()[0]
+
+
+def _count_rows(facts: dict, runs: np.ndarray, support: np.ndarray) -> pa.Table:
+    constant = {name: pa.repeat(facts[name], len(runs)) for name in (*_SHARD_KEY, "host_pages")}
+    return pa.table({**constant, "run": runs, "pages": support})
+
+
+def _nominate(shard: pa.Table, brief: pa.Table, rules: TemplateRules) -> pa.Table:
+    """On a host of marked articles, the counts of the runs that have half the required share in this shard."""
+    facts = _host_facts(brief)
+    needed = facts["host"] and facts["all_marked"] and facts["host_pages"] >= rules.min_article_pages
+    tally = _Tally(shard if needed else shard[:0], brief, rules.run_tokens)
+    runs, support = tally.of_all_runs()
+    frequent = support >= max(1, rules.min_article_share / 2 * tally.witnesses)
+    return _count_rows(facts, runs[frequent], support[frequent])
+
+
+def _count(shard: pa.Table, brief: pa.Table, rules: TemplateRules) -> pa.Table:
+    """This shard's part of the count of every run that could be removed from a text."""
+    facts, nominees = _host_facts(brief), brief["run"].drop_null().to_numpy()
+    needed = facts["host"] and (len(nominees) or not facts["all_marked"])
+    tally = _Tally(shard if needed else shard[:0], brief, rules.run_tokens)
+    return _count_rows(facts, *(tally.of(nominees) if facts["all_marked"] else tally.of_all_runs()))
 
 
 def _clean(shard: pa.Table, template: pa.Table, rules: TemplateRules) -> pa.Table:

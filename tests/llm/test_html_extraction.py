@@ -71,6 +71,18 @@ def test_repeats_reveal_a_template_without_help_from_markup(crowded_spark, shard
     assert tuples(texts, "page_id", "text") == in_order(expected)
 
 
+@pytest.mark.parametrize("shard_bytes", [1 << 20, 3000, 100])
+def test_copies_and_shards_do_not_change_a_text(crowded_spark, shard_bytes):
+    error = " ".join(prose(random.Random(3), 40))
+    cases = [("plain", unlabelled_page(f"story{n}"), f"story{n}") for n in [*range(10), 0, 0, 0]]
+    cases += [("marked", f"<article><p>story{n}<p>{PLUG}</article>", f"story{n}") for n in [*range(10), 0, 0, 0]]
+    cases += [("plain", f"<p>{error}", error), ("marked", f"<article>{error}</article>", error)] * 40
+    cases += [("pair", unlabelled_page(f"story{n}"), f"story{n}") for n in range(2)]
+    rows = [(n, f"//{host}/{n}", page) for n, (host, page, _) in enumerate(cases)]
+    texts = extract_main_text(pages(crowded_spark, rows), TemplateRules(shard_bytes=shard_bytes))
+    assert tuples(texts, "page_id", "text") == in_order((n, text) for n, (_, _, text) in enumerate(cases))
+
+
 def test_a_marked_article_needs_more_evidence(spark):
     def host(name, size, first_id):
         return [(first_id + n, f"//{name}/{n}", f"<article><p>story{n}<p>{PLUG}</article>") for n in range(size)]
