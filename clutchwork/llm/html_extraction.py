@@ -40,6 +40,7 @@ _COUNTS = "host string, shard long, host_pages long, run long, pages long"
 class TemplateRules:
     """On how many distinct pages of a host, and on what share of them, a run of tokens must occur to be removed.
 
+    A host may have many templates and adverts, so outside articles `sure_pages` are enough whatever their share.
     Authors repeat and quote each other, so text that a page marks as its article needs stronger evidence.
     """
 
@@ -49,6 +50,7 @@ class TemplateRules:
     min_article_pages: int = 5
     min_article_share: float = 0.6
     shard_bytes: int = 3 << 20
+    sure_pages: int = 8
 
 
 def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
@@ -141,7 +143,7 @@ def _template(counts: DataFrame, rules: TemplateRules) -> DataFrame:
 
     return (
         counts.withColumn("pages", F.sum("pages").over(Window.partitionBy("host", "run")))
-        .where(enough(rules.min_pages, rules.min_share))
+        .where(enough(rules.min_pages, rules.min_share) | (F.col("pages") >= rules.sure_pages))
         .select(*_SHARD_KEY, "run", enough(rules.min_article_pages, rules.min_article_share).alias("in_articles"))
     )
 

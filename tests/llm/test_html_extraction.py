@@ -83,6 +83,22 @@ def test_copies_and_shards_do_not_change_a_text(crowded_spark, shard_bytes):
     assert tuples(texts, "page_id", "text") == in_order((n, text) for n, (_, _, text) in enumerate(cases))
 
 
+@pytest.mark.parametrize("shard_bytes", [1 << 20, 500])
+def test_a_host_loses_each_of_several_templates_and_rotating_adverts(spark, shard_bytes):
+    def block(name):
+        return " ".join(f"{name}-{place}" for place in range(12))
+
+    def page(n):
+        names = (f"menu{n % 3}", f"story{n}", f"advert{n % 15}", f"footer{n % 3}")
+        return "".join(f"<div>{block(name)}</div>" for name in names)
+
+    rows = [(n, f"//news/{n}", page(n)) for n in range(120)]
+    rows += [(120, "//news/quoted", f"<article><div>{block('advert0')}</div></article>")]
+    expected = [*((n, block(f"story{n}")) for n in range(120)), (120, block("advert0"))]
+    texts = extract_main_text(pages(spark, rows), TemplateRules(shard_bytes=shard_bytes))
+    assert tuples(texts, "page_id", "text") == in_order(expected)
+
+
 def test_a_marked_article_needs_more_evidence(spark):
     def host(name, size, first_id):
         return [(first_id + n, f"//{name}/{n}", f"<article><p>story{n}<p>{PLUG}</article>") for n in range(size)]
