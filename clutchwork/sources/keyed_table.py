@@ -1,13 +1,12 @@
 """A Parquet table with one row per key that can be corrected without being rewritten."""
 
 import math
-from bisect import bisect_right
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from clutchwork import storage
 from clutchwork.operators.changes import latest_per_key
@@ -22,7 +21,7 @@ BUCKET_BYTES = "spark.clutchwork.bucketBytes"
 _DEFAULT_BUCKET_BYTES = 256 << 20
 
 _SNAPSHOT, _DELTA = "snapshot", "delta"
-_REMOVED, _BUCKET = "_removed", "first_hash"
+_REMOVED, _BUCKET, _WIDTH = "_removed", "first_hash", "_bucket_width"
 # The number of hash values, which bounds the folders of a snapshot and what is fetched to choose among them.
 _HASHES = 1 << 16
 
@@ -104,8 +103,9 @@ class KeyedTable:
         newest = deltas if len(live) == 2 else latest_per_key(deltas, self._key, ["_version"])
         return untouched.union(_present(newest).select(*self._schema.names))
 
-    def _hash(self) -> Column:
-        return F.pmod(F.xxhash64(self._found_by), F.lit(_HASHES)).cast("int")
+    def _bucket(self, width: int) -> Column:
+        hashed = F.pmod(F.xxhash64(self._found_by), F.lit(_HASHES)).cast("int")
+        return hashed - hashed % width
 
     def _write_snapshot(self, rows: DataFrame, version: int) -> None:
         path = self._path(_SNAPSHOT, version)
@@ -117,19 +117,18 @@ class KeyedTable:
             # Only a stored table has a size that can be trusted.
             rows = store(rows)
             width = math.ceil(_HASHES * bucket_bytes / max(estimated_bytes(rows), bucket_bytes))
-            bucketed = rows.withColumn(_BUCKET, self._hash() - self._hash() % width)
+            bucketed = rows.withColumns({_WIDTH: F.lit(width), _BUCKET: self._bucket(width)})
             write_parquet(bucketed.hint("rebalance", _BUCKET) if width < _HASHES else bucketed, path, [_BUCKET])
 
     def _read_snapshot(self, path: str, wanted: DataFrame | None) -> DataFrame:
-        names = storage.names_in(self._spark, path) if wanted is not None else []
-        starts = sorted(int(name.partition("=")[2]) for name in names if name.startswith(_BUCKET))
-        paths = [path]
-        if len(starts) > 1:
-            places = {bisect_right(starts, hashed) for (hashed,) in wanted.select(self._hash()).distinct().collect()}
-            paths = [storage.child(path, f"{_BUCKET}={starts[place - 1]}") for place in sorted(places) if place]
-        if not paths:
-            return inline_table(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(*paths).select(*self._schema.names)
+        schema = StructType([*self._schema, StructField(_WIDTH, IntegerType()), StructField(_BUCKET, IntegerType())])
+        rows = self._spark.read.schema(schema).parquet(path)
+        # All rows of a snapshot state the same width. One that states none is read whole.
+        layout = None if wanted is None else rows.select(_WIDTH).first()
+        if layout and layout[_WIDTH]:
+            buckets = wanted.select(self._bucket(layout[_WIDTH])).distinct().collect()
+            rows = rows.where(F.col(_BUCKET).isin([bucket for (bucket,) in buckets]))
+        return rows.select(*self._schema.names)
 
     def _delta(self, version: int) -> DataFrame:
         schema = StructType([*self._schema, StructField(_REMOVED, BooleanType())])

@@ -29,6 +29,13 @@ from tests.support import (
 SETUPS = [("spark", "sample_dir"), ("crowded_spark", "odd_dir")]
 
 
+def scanned_files(table):
+    """The files that the scans of `table` open. `inputFiles` would also list those of pruned partitions."""
+    leaves = table._jdf.queryExecution().sparkPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan parquet")]
+    return {file.urlEncodedPath() for scan in scans for part in scan.inputRDD().partitions() for file in part.files()}
+
+
 def paired(name, data_dir, new_log, key):
     """(key, old row, new row, kind of change) for each key that a statement gives on the old or the new log."""
     old, new = (
@@ -113,7 +120,7 @@ def test_a_feed_for_one_nest_reads_a_small_part_of_the_stored_tables(spark, samp
     monkeypatch.setattr(KeyedTable, "rows_with", lambda *arguments: read.append(rows_with(*arguments)) or read[-1])
 
     assert exposure_incremental_refresh(session, data_dir, output).count() > 0
-    opened = {path for rows in read for path in rows.inputFiles() if "-snapshot" in path}
+    opened = {path for rows in read for path in scanned_files(rows) if "-snapshot" in path}
     assert 0 < len(opened) < len(list(output.glob("*/*-snapshot/*/*.parquet"))) / 8
     rebuilt = sql_result("staged_exposure", data_dir, nest_visits=corrected_log(data_dir))
     assert_same_rows(StudyStore(session, output).exposure.read(), rebuilt)
@@ -156,6 +163,20 @@ def test_keyed_table_follows_commits_through_compaction(spark, tmp_path):
     assert len(list(tmp_path.glob("*-snapshot"))) == 2
 
 
+def test_keyed_table_lets_spark_prune_its_partitions(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(BUCKET_BYTES, "500")
+    rows = session.range(300).withColumn("nest", F.nullif(F.col("id") % 100, F.lit(0)))
+    table = KeyedTable(session, tmp_path, rows.schema, ["id"], "nest")
+    table.commit(rows)
+    wanted = inline_table(session, [(7,), (None,), (1000,)], "nest long")
+    found = table.rows_with(wanted)
+    assert_same_rows(found, rows.where("nest = 7 OR nest IS NULL"))
+    assert 0 < len(scanned_files(found)) <= 3 < len(found.inputFiles())
+    assert table.rows_with(wanted.limit(0)).isEmpty()
+    assert_same_rows(table.read(), rows)
+
+
 def test_keyed_table_ignores_and_redoes_a_half_written_commit(spark, tmp_path):
     rows = spark.range(3).withColumn("value", F.lit("first"))
     table = KeyedTable(spark, tmp_path, rows.schema, ["id"])
