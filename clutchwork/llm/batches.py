@@ -57,3 +57,10 @@ class PerWorker:
         if "built" not in slot:
             slot["built"] = self._build(slot["source"])
         return slot["built"]
+
+    def __enter__(self) -> "PerWorker":
+        return self
+
+    def __exit__(self, *_) -> None:
+        """Free the broadcast at once, for callers that send many in turn."""
+        self._slot.destroy()

@@ -15,7 +15,7 @@ _WHITE_SPACE = " \t\n\v\f\r"
 
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
-    """The table `documents`, `pages` or `labels` of a data folder."""
+    """The table `documents`, `pages`, `labels`, `benchmark` or `embeddings` of a data folder."""
     tune(spark)
     return spark.read.parquet(storage.child(data_dir, f"{table}.parquet"))
 

@@ -4,6 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -83,6 +84,18 @@ def locate(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.where(sorted_keys[places] == keys, places, -1)
 
 
+def numbered(values: np.ndarray | pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """Each value's place among the distinct values, and those values in order of first appearance."""
+    encoded = pc.dictionary_encode(values)
+    return encoded.indices.to_numpy().astype(np.int64), encoded.dictionary
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct integers in ascending order."""
+    ordered = np.sort(values)
+    return ordered[run_starts(ordered)]
+
+
 def min_hashes(values: np.ndarray, offsets: np.ndarray, count: int) -> np.ndarray:
     """`count` 32-bit MinHash values for each list of well-mixed integers; zeros for an empty list."""
     filled = np.flatnonzero(np.diff(offsets))

@@ -1,4 +1,4 @@
-"""Splitting whole batches of texts into hashed words and shingles, without a Python object per word."""
+"""Splitting whole batches of texts into words, their hashes and shingles, without a Python object per word."""
 
 from typing import NamedTuple
 
@@ -19,6 +19,15 @@ class Words(NamedTuple):
     ends: np.ndarray
 
 
+class Spellings(NamedTuple):
+    """Like `Words`, but with the words themselves, for operators that must never take two words for one."""
+
+    words: pa.Array
+    offsets: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+
+
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of non-null texts end to end, and the offsets of the texts among them."""
     texts = texts.cast(pa.large_string())
@@ -30,7 +39,20 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def split_words(texts: pa.Array) -> Words:
     """The runs of characters between ASCII white space."""
     content, bounds = utf8_bytes(texts)
-    return _runs(content, bounds, (content != 0x20) & ~_between(content, 0x09, 0x0D))
+    return _runs(content, bounds, _is_visible(content))
+
+
+def spell_words(texts: pa.Array) -> Spellings:
+    """The runs of characters between ASCII white space."""
+    content, bounds = utf8_bytes(texts)
+    return _spelt_runs(content, bounds, _is_visible(content))
+
+
+def spell_terms(texts: pa.Array) -> Spellings:
+    """The runs of ASCII letters in lower case, ASCII digits and any characters beyond ASCII."""
+    content, bounds = utf8_bytes(texts)
+    content = _lower_case(content)
+    return _spelt_runs(content, bounds, _is_letter_or_digit(content))
 
 
 def split_terms(texts: pa.Array) -> Words:
@@ -39,8 +61,8 @@ def split_terms(texts: pa.Array) -> Words:
     Beyond ASCII every character counts as a letter, except in the blocks of Latin-1, general and CJK punctuation.
     """
     content, bounds = utf8_bytes(texts)
-    content = content | (_between(content, ord("A"), ord("Z")).view(np.uint8) << 5)
-    inside = _between(content, ord("a"), ord("z")) | _between(content, ord("0"), ord("9")) | (content >= 0x80)
+    content = _lower_case(content)
+    inside = _is_letter_or_digit(content)
     leads = np.flatnonzero((content == 0xC2) | _between(content, 0xE2, 0xE3))
     prefixes = content[leads].astype(int) << 8 | content[leads + 1]
     for marks, width in ((leads[prefixes < 0xC300], 2), (leads[np.isin(prefixes, (0xE280, 0xE281, 0xE380))], 3)):
@@ -70,14 +92,37 @@ def _between(content: np.ndarray, low: int, high: int) -> np.ndarray:
     return content - np.uint8(low) <= high - low
 
 
-def _runs(content: np.ndarray, bounds: np.ndarray, inside: np.ndarray) -> Words:
-    joined = np.zeros(len(content) + 1, bool)
+def _is_visible(content: np.ndarray) -> np.ndarray:
+    return (content != 0x20) & ~_between(content, 0x09, 0x0D)
+
+
+def _lower_case(content: np.ndarray) -> np.ndarray:
+    return content | (_between(content, ord("A"), ord("Z")).view(np.uint8) << 5)
+
+
+def _is_letter_or_digit(content: np.ndarray) -> np.ndarray:
+    return _between(content, ord("a"), ord("z")) | _between(content, ord("0"), ord("9")) | (content >= 0x80)
+
+
+def _spans(bounds: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    joined = np.zeros(len(inside) + 1, bool)
     joined[1:-1] = inside[:-1] & inside[1:]
     joined[bounds] = False
-    starts, ends = np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
+    return np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
+
+
+def _runs(content: np.ndarray, bounds: np.ndarray, inside: np.ndarray) -> Words:
+    starts, ends = _spans(bounds, inside)
     return Words(_span_hashes(content, starts, ends - starts), np.searchsorted(starts, bounds), starts, ends)
 
 
+def _spelt_runs(content: np.ndarray, bounds: np.ndarray, inside: np.ndarray) -> Spellings:
+    starts, ends = _spans(bounds, inside)
+    buffers = pa.py_buffer(offsets_of(ends - starts)), pa.py_buffer(content[inside])
+    words = pa.LargeStringArray.from_buffers(len(starts), *buffers)
+    return Spellings(words, np.searchsorted(starts, bounds), starts, ends)
+
+
 def _span_hashes(content: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Hash each span eight bytes at a time."""
     padded = np.concatenate([content, np.zeros(8, np.uint8)])
