@@ -11,7 +11,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from clutchwork.llm.batches import map_texts, struct_array
 from clutchwork.llm.corpus import whole_text
@@ -71,6 +72,11 @@ def find_periodic_runs(docs: DataFrame, rules: RunRules = RunRules()) -> DataFra
     return docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")
 
 
+def longest_run(runs: Column) -> Column:
+    """The first of the longest among a document's `runs`; null if it has none."""
+    return F.get(runs, F.array_position(runs["length"], F.array_max(runs["length"])).cast("int") - 1)
+
+
 def maximal_runs(words: np.ndarray, offsets: np.ndarray, rules: RunRules) -> Runs:
     """The runs of texts whose numbered words lie end to end, by start and then period."""
     # With words of its own, each text gets a grammar of its own, whatever its neighbours in the batch.
