@@ -13,8 +13,9 @@ from clutchwork.functions.text import MISSING_MARK, tidy_text
 from clutchwork.functions.values import any_of, first_match
 from clutchwork.operators.exports import EXPORT_HEADERS
 from clutchwork.operators.joins import lookup_join
-from clutchwork.operators.ordered import along_groups, position, previous, running_min, running_sum
+from clutchwork.operators.ordered import along_groups, running_sum
 from clutchwork.session import materialize, output_folder, scratch_tables
+from clutchwork.sources.csv_records import rejoin_quoted_breaks
 from clutchwork.sources.sinks import write_parquet
 
 logger = logging.getLogger(__name__)
@@ -22,8 +23,6 @@ logger = logging.getLogger(__name__)
 # Quotes are escaped by doubling and in no other way; by default the parser also takes NUL for an escape.
 _READING = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "enforceSchema": False}
 _TRIMMING = {"ignoreLeadingWhiteSpace": True, "ignoreTrailingWhiteSpace": True}
-# A quote that is still open after this many lines is taken for a slip, and its line is quarantined.
-_MAX_RECORD_LINES = 100_000
 
 
 def scan_raw_csv(
@@ -32,12 +31,18 @@ def scan_raw_csv(
     schema: StructType | None = None,
     rename: Mapping[str, str] = EXPORT_HEADERS,
     quarantine: str | None = None,
+    *,
+    max_record_lines: int | None = None,
+    trust_quotes: bool = False,
 ) -> DataFrame:
     """Read raw CSV files that share one header. NA is null, while blank text stays blank and untrimmed.
 
     Even a single file is read in parallel, quoted line breaks included. Empty lines are skipped. A record with a
     stray quote, the wrong number of fields or a value of the wrong type is set aside, and a warning says where.
 
+    Two stray quotes would make one legal field of all the rows between them. So if the lines of both quotes, and most
+    lines between them, each have as many fields as the header, the two are set aside and the others are read as rows.
+
     Args:
         spark: The session.
         path: A file or a folder of files.
@@ -46,6 +51,8 @@ def scan_raw_csv(
         rename: Column names by header, once its punctuation is dots. Other headers go to lower case.
         quarantine: Where to save the `file_name`, `line_no`, `line_text` and `problem` of the records set aside.
             By default they go to a new folder in the shared one, if there are any.
+        max_record_lines: A quote still open after so many lines counts as stray. By default there is no limit.
+        trust_quotes: Take every legal quoted field for one, even if it looks like rows. For files that a program wrote.
     """
     headers = spark.read.options(**_READING).csv(str(path)).columns
     places = {name: headers.index(header) for name, header in _headers_by_name(headers, rename).items()}
@@ -58,7 +65,7 @@ def scan_raw_csv(
         first_lines = lines.where("line_no = 1").select(F.transform(_fields(), csv_text.unquote))
         if first_lines.distinct().count() > 1:
             raise ValueError(f"the files in {path} differ in their headers")
-        records = _rejoin_quoted_breaks(lines.where("line_no > 1"), len(headers), store)
+        records = rejoin_quoted_breaks(lines.where("line_no > 1"), len(headers), max_record_lines, trust_quotes, store)
         parsed = materialize(_parsed(records.where(~F.col("line_text").isin("", "\r")), schema, places, len(headers)))
 
     rejects = parsed.where(F.isnotnull("reject.problem")).select("reject.*")
@@ -149,39 +156,6 @@ def _numbered_lines(scan: DataFrame, store: Callable[[DataFrame], DataFrame]) ->
     return lookup_join(lines, ends, split, "inner", spread_by="id").select("file", *numbers, "line_text")
 
 
-def _rejoin_quoted_breaks(lines: DataFrame, width: int, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """`lines`, with those that together make a sound record of `width` fields joined into their first."""
-    text = F.col("line_text")
-    roles = {"opens": csv_text.ends_inside_quotes(text), "closes": csv_text.starts_inside_quotes(text)}
-    odd = store(lines.where(csv_text.has_odd_quotes(text)).withColumns(roles).select("file", "seq", *roles))
-    if odd.isEmpty():
-        return lines
-
-    def members(spans: DataFrame) -> DataFrame:
-        return store(spans.select("first", "last", F.explode(F.sequence("first", "last")).alias("seq")))
-
-    in_order = F.sort_array(F.collect_list(F.struct("seq", "line_text")))["line_text"]
-    joined = store(
-        lookup_join(lines, members(_quoted_spans(odd, store)), ["seq"], "inner", spread_by=None)
-        .groupBy("file", "first", "last")
-        .agg(F.min("line_no").alias("line_no"), F.array_join(in_order, "\n").alias("line_text"))
-        .where(F.size(_fields()) == width)
-    )
-    single = lookup_join(lines, members(joined), ["seq"], "left_anti", spread_by=None)
-    return single.unionByName(joined.withColumnRenamed("first", "seq").drop("last"))
-
-
-def _quoted_spans(odd: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The `first` and `last` line of each possible record: one with odd quotes that opens, and the next, closing."""
-    measures = {"before": previous(F.struct("seq", "opens")), "place": position()}
-    fits = F.col("before.opens") & F.col("closes") & (F.col("seq") - F.col("before.seq") < _MAX_RECORD_LINES)
-    paired = store(along_groups(odd, ["file"], ["seq"], measures).withColumn("fits", fits.eqNullSafe(True)))
-    # A line that closes one record cannot open the next, so in a run of fitting pairs every other one counts.
-    in_run = running_min(F.when(~F.col("fits"), -F.col("place"))).then(lambda start: F.col("place") + start)
-    counted = along_groups(paired, ["file"], ["seq"], {"in_run": in_run}).where(F.col("in_run") % 2 == 1)
-    return counted.select(F.col("before.seq").alias("first"), F.col("seq").alias("last"))
-
-
 def _parsed(records: DataFrame, schema: StructType, places: Mapping[str, int], width: int) -> DataFrame:
     """Each record's typed `row`, and as `reject` the record itself if it has a problem."""
     values, misread = [], []

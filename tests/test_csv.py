@@ -123,6 +123,44 @@ def test_any_saved_text_is_read_back_raw(spark, tmp_path):
     assert_same_rows(scan_raw_csv(spark, tmp_path / "table", table.schema), table)
 
 
+def read_with_rejects(spark, folder, lines, **options):
+    (folder / "log.csv").write_text("\n".join(["Nest,Site,Notes", *lines]))
+    log = scan_raw_csv(spark, folder / "log.csv", quarantine=folder / "aside", **options)
+    aside = pq.read_table(folder / "aside").sort_by("line_no").to_pylist()
+    return log.orderBy("seq").drop("seq").collect(), [(row["line_text"], row["problem"]) for row in aside]
+
+
+def test_two_stray_quotes_do_not_swallow_the_rows_between_them(crowded_spark, tmp_path, caplog):
+    slips = {10: '10,Gull Bar,"unclosed, wet', 90: '90,Gull Bar,water rose 3"', 120: '120,"Gull Bar,', 122: '122,Bar",'}
+    # This quote could pair with the one that opens the genuine note five lines on.
+    slips |= {150: '150,Gull Bar,"left open'}
+    faulty = {number: (line, "bad_quote") for number, line in slips.items()} | {50: ("50,cut off", "field_count")}
+    rows = {number: (str(number), "Gull Bar", "calm") for number in range(200) if number not in faulty}
+    lines = {number: ",".join(row) for number, row in rows.items()} | {at: line for at, (line, _) in faulty.items()}
+    rows[155] = ("155", "Gull Bar", "\nwind, rain, hail\nall day")
+    lines[155] = '{},{},"{}"'.format(*rows[155])
+
+    read, aside = read_with_rejects(crowded_spark, tmp_path, map(lines.get, range(200)))
+    assert read == list(rows.values())
+    assert aside == [faulty[number] for number in sorted(faulty)]
+    assert "set 6 records" in caplog.text
+
+
+def test_trusted_quotes_may_hold_what_looks_like_rows(spark, tmp_path):
+    lines = ['1,Gull Bar,"copied:', "7,Tern Spit,wet", '8,Tern Spit,dry"']
+    expected = [("1", "Gull Bar", "copied:\n7,Tern Spit,wet\n8,Tern Spit,dry")]
+    assert read_with_rejects(spark, tmp_path, lines, trust_quotes=True) == (expected, [])
+
+
+def test_a_record_may_have_any_number_of_lines_unless_a_limit_is_set(spark, tmp_path):
+    note = "\n".join(map(str, range(150_000)))
+    lines = [f'1,Gull Bar,"{note}"', "2,Gull Bar,"]
+    assert read_with_rejects(spark, tmp_path, lines) == ([("1", "Gull Bar", note), ("2", "Gull Bar", "")], [])
+    read, aside = read_with_rejects(spark, tmp_path, ['1,x,"a', 'b"', '2,x,"a', "b", 'c"'], max_record_lines=2)
+    assert read == [("1", "x", "a\nb")]
+    assert aside == [('2,x,"a', "bad_quote"), ("b", "field_count"), ('c"', "bad_quote")]
+
+
 def test_raw_files_must_share_their_header(spark, tmp_path):
     (tmp_path / "a.csv").write_text("Nest,Site\n1,2\n")
     (tmp_path / "b.csv").write_text("Site,Nest\n2,1\n")
