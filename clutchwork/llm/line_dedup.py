@@ -1,8 +1,8 @@
 """Removing the lines that repeat an earlier line of the corpus, exactly or nearly.
 
 Lines are compared as sets of words by an exact set-similarity join (PPJoin; Xiao et al., 2008). `prefix_index`
-narrows the lines down to candidates. This module pairs them, verifies the pairs on their actual words, and rewrites
-the documents.
+narrows the lines down to buckets of candidates, `line_tiles` verifies those on their actual words, and this module
+rewrites the documents.
 """
 
 from collections.abc import Callable
@@ -11,13 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clutchwork.llm.corpus import document_key, has_word, once, read_corpus, whole_text, words_of, wrapped
-from clutchwork.llm.prefix_index import WORDS_PER_EXTRA_MATCH, Threshold, candidate_entries
+from clutchwork.llm.line_tiles import LINE_ORDER, later_matches
+from clutchwork.llm.prefix_index import Threshold, candidate_entries
+from clutchwork.operators.joins import lookup_join
 from clutchwork.session import materialize, scratch_tables
 
-# The entries of a word and band of sizes are dealt into lots, and the earliest of each lot is a first guess.
-_SIZE_RATIO_IN_BAND, _LOTS = 1.25, 4
-_BITMAP_LONGS = 12
-
 
 def remove_repeated_lines(
     docs: DataFrame, threshold: float = 0.8, keep_empty: bool = True, rarity_buckets: int = 1 << 22
@@ -41,10 +39,15 @@ def remove_repeated_lines(
 def kept_lines(docs: DataFrame, threshold: Threshold, rarity_buckets: int) -> DataFrame:
     """For each document `key` that has any, the numbers of the lines that match no earlier line."""
     with scratch_tables(docs.sparkSession) as store:
-        lines = store(_distinct_lines(docs))
-        candidates = store(candidate_entries(lines, threshold, rarity_buckets))
-        kept = lines.drop("text").join(_later_matches(lines, candidates, threshold, store), "line", "left_anti")
-        return materialize(kept.groupBy("place.key").agg(F.collect_list("place.number").alias("kept")))
+        lines = store(_lines(docs))
+        firsts = store(_first_copies(lines))
+        members = store(_buckets(store(candidate_entries(lines, threshold, rarity_buckets)), store))
+        involved = store(firsts.join(_narrow(members.select("line").distinct()), "line", "left_semi"))
+        candidates = store(lines.select("id", "text").join(_narrow(involved), "id"))
+        removed = involved.join(later_matches(members, candidates, threshold, store), "id", "left_semi")
+        marks = firsts.unionByName(removed.selectExpr("key", "number AS removed"), allowMissingColumns=True)
+        kept = F.array_except(F.collect_list("number"), F.collect_list("removed"))
+        return materialize(marks.groupBy("key").agg(kept.alias("kept")).where("size(kept) > 0"))
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,87 +62,30 @@ def _narrow(side: DataFrame) -> DataFrame:
     return side.hint("shuffle_hash")
 
 
-def _distinct_lines(docs: DataFrame) -> DataFrame:
-    """Each distinct line once, with the first place where it occurs. Later exact copies need no further look."""
-    lines = docs.select(
+def _lines(docs: DataFrame) -> DataFrame:
+    """Each line that has a word, with its place, a unique `id`, and a 128-bit digest in `line` and `checksum`."""
+    split = docs.select(
+        F.isnull("doc_id").alias("unnamed"),
         F.col("doc_id").cast("long"),
         document_key().alias("key"),
         F.split(whole_text(), "\n").alias("texts"),
-    ).select("doc_id", "key", F.posexplode_outer("texts").alias("number", "text"))
-    place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key", "number")
-    firsts = lines.where(has_word(F.col("text"))).groupBy("text").agg(F.min(place).alias("place"))
-    return firsts.withColumn("line", F.monotonically_increasing_id())
-
-
-def _later_matches(lines: DataFrame, candidates: DataFrame, threshold: Threshold, store: Callable) -> DataFrame:
-    """The ids of the lines that are similar to an earlier line.
-
-    One match settles a line. So each line is first tried against the closest of a few early lines under its prefix
-    words, which settles a family of near copies without pairing its members. Only the lines that remain are joined
-    with all their earlier candidates.
-    """
-    involved = lines.join(_narrow(candidates.select("line").distinct()), "line", "left_semi")
-    described = store(involved.select("line", "place", F.array_distinct(words_of(F.col("text"))).alias("words")))
-    word_sets, entries = described.drop("place"), store(candidates.join(_parity_bitmaps(described), "line"))
-    entry = F.struct("place", "line", "size", "position", "bitmap")
-    probes = entries.select("word", _size_band(), "line", entry.alias("later"))
-    possible = _passes_filters(F.col("later"), F.col("earlier"), threshold)
-
-    lot = F.pmod(F.xxhash64("word", "line"), F.lit(_LOTS)).alias("lot")
-    # Adaptive execution splits a hot key only in a join of two plain tables, which is why this side is stored.
-    earliest = store(entries.groupBy("word", _size_band(), lot).agg(F.min(entry).alias("earlier")))
-    closest = F.min_by("earlier.line", _differing_bits(F.col("later"), F.col("earlier")))
-    guesses = probes.join(earliest, ["word", "band"]).where(possible).groupBy("line").agg(closest.alias("partner"))
-    settled = store(_verified(guesses, word_sets, threshold))
-
-    shorter = F.min(F.least("later.size", "earlier.size"))
-    pairs = (
-        probes.join(settled, "line", "left_anti")
-        .join(entries.select("word", entry.alias("earlier")), "word")
-        .where(possible)
-        .groupBy("line", F.col("earlier.line").alias("partner"))
-        .agg((F.count("*") > F.floor(shorter / WORDS_PER_EXTRA_MATCH)).alias("enough_shared"))
-        .where("enough_shared")
-    )
-    return settled.union(_verified(pairs, word_sets, threshold))
-
-
-def _parity_bitmaps(described: DataFrame) -> DataFrame:
-    """Bitmaps like those of the index. The few candidates can afford far more bits, which reject near misses too."""
-    hashed = described.select("line", "place", F.explode("words").alias("word")).withColumn("hash", F.hash("word"))
-    part, bit = F.pmod(F.shiftright("hash", 6), F.lit(_BITMAP_LONGS)), F.expr("shiftleft(1L, hash & 63)")
-    parts = (F.bit_xor(F.when(part == at, bit).otherwise(0)) for at in range(_BITMAP_LONGS))
-    return hashed.groupBy("line", "place").agg(F.array(*parts).alias("bitmap"))
-
-
-def _size_band() -> Column:
-    """Bands of like sizes, shifted for each word so that two similar lines share a band under most of theirs."""
-    return F.floor(F.log(_SIZE_RATIO_IN_BAND, "size") + F.pmod(F.xxhash64("word"), F.lit(100)) / 100).alias("band")
-
-
-def _passes_filters(later: Column, earlier: Column, threshold: Threshold) -> Column:
-    """The order, length, positional and bitmap filters for two index entries of the same word."""
-    shorter, both = F.least(later["size"], earlier["size"]), later["size"] + earlier["size"]
-    needed = F.ceil(both * threshold.shared / (threshold.shared + threshold.total))
-    ahead = F.least(later["size"] - later["position"], earlier["size"] - earlier["position"])
-    return (
-        (shorter >= needed)
-        & (ahead + F.floor(shorter / WORDS_PER_EXTRA_MATCH) >= needed)
-        & (_differing_bits(later, earlier) <= both - 2 * needed)
-        & (earlier["place"] < later["place"])
     )
+    lines = split.select("unnamed", "doc_id", "key", F.posexplode_outer("texts").alias("number", "text"))
+    digest = {"line": F.xxhash64("text"), "checksum": F.xxhash64(F.octet_length("text"), "text")}
+    return lines.where(has_word(F.col("text"))).withColumns({**digest, "id": F.monotonically_increasing_id()})
 
 
-def _differing_bits(one: Column, other: Column) -> Column:
-    return sum(F.bit_count(one["bitmap"][at].bitwiseXOR(other["bitmap"][at])) for at in range(_BITMAP_LONGS))
+def _first_copies(lines: DataFrame) -> DataFrame:
+    """The first place of each distinct line, without its text. Later exact copies need no further look."""
+    firsts = lines.groupBy("line", "checksum").agg(F.min(F.struct(*LINE_ORDER, "id")).alias("first"))
+    return firsts.select("line", "first.*")
 
 
-def _verified(pairs: DataFrame, word_sets: DataFrame, threshold: Threshold) -> DataFrame:
-    """The distinct lines that are truly similar to their `partner`."""
-    shared, both = F.size(F.array_intersect("words", "partner_words")), F.size("words") + F.size("partner_words")
-    similar = shared.cast("long") * (threshold.shared + threshold.total) >= both.cast("long") * threshold.shared
-    with_words = pairs.join(word_sets, "line").join(word_sets.toDF("partner", "partner_words"), "partner")
-    return with_words.where(similar).select("line").distinct()
+def _buckets(entries: DataFrame, store: Callable) -> DataFrame:
+    """The lines under each key as a `bucket`. Near copies meet under many keys, and lists with like ends are merged."""
+    lowest, highest = F.min("line"), F.max("line")
+    named = entries.groupBy("key").agg(F.when(lowest < highest, F.xxhash64(lowest, highest)).alias("bucket")).dropna()
+    return lookup_join(entries, store(named), ["key"], "inner", spread_by="line").select("bucket", "line").distinct()
 
 
 def _remaining_text(lines: Column) -> Column:

@@ -1,12 +1,17 @@
 """The prefix index of an exact Jaccard join of lines.
 
 With all words in one order from rare to common, two similar sets must share a word among the first few of each. Only
-those are indexed. Entries are then screened under each word, and survive only if some partner passes the length,
-positional and bitmap filters. No filter can reject a pair that is truly similar, and hash collisions only add
-candidates.
+those are indexed. Entries are then screened under each key, and survive only if some partner passes the length,
+positional and bitmap filters.
+
+One shared word says little if it is frequent, as in a table of numbers, or if the lines are long. There the key is a
+pair of words (Wang et al., 2016): prefixes longer by c share c + 1 words, so if a hash deals all words into c classes,
+two of them fall in the same class. The shorter line of a pair decides c, and the longer one is indexed for every c
+that a partner could ask for.
+
+No filter can reject a pair that is truly similar, and hash collisions only add candidates.
 """
 
-import math
 from collections.abc import Iterator
 from fractions import Fraction
 from typing import NamedTuple
@@ -16,25 +21,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from clutchwork.llm.batches import row_portions
+from clutchwork.llm.packed import packed_by, unpacked
 from clutchwork.llm.ragged import covered, mix, offsets_of, owners_of, portions, ranges, run_offsets, run_starts
+from clutchwork.llm.rarity import LEVELS_PER_DOUBLING, buckets_of, rarity_levels
 from clutchwork.llm.words import split_words
 
-# Long lines share rare words by chance. For every so many words, a prefix is one longer and must share one more.
-WORDS_PER_EXTRA_MATCH = 64
-
+# `reach` is the most words that the line can share with a partner that it first meets under this key.
 _ENTRY = np.dtype(
-    [("word", "i8"), ("line", "i8"), ("size", "i4"), ("position", "i4"), ("low_bits", "i8"), ("high_bits", "i8")]
+    [("key", "u4"), ("size", "u2"), ("reach", "u2"), ("line", "i8"), ("low_bits", "u8"), ("high_bits", "u8")]
 )
-_RESULT = ("word", "line", "size", "position")
-_COUNT = np.dtype([("bucket", "u2"), ("count", "u4")])
-_BUCKETS_PER_SHARD = 1 << 16
+# Larger sets are entered at this size, and exempt from the positional and bitmap filters.
+_LARGEST_SIZE = 0xFFFF
 _WORDS_PER_SHARD = 1_000_000
 _ENTRIES_PER_FLUSH = 500_000
-_PAIRS_PER_STEP = 500_000
-# Counts are kept as levels, so many to a doubling.
-_LEVELS_PER_DOUBLING = 6
+_PAIRS_PER_STEP = 100_000
+# Words that occur 2 ** 11 times are indexed in pairs, and so are all words of lines that need this many classes.
+_PAIRED_LEVEL, _LONG_LINE_CLASSES = 11 * LEVELS_PER_DOUBLING, 16
 # Words that occur 2 ** 17 times may head lists too long for one task. Their entries are spread and left unscreened.
-_CROWDED_LEVEL = 17 * _LEVELS_PER_DOUBLING
+_CROWDED_LEVEL = 17 * LEVELS_PER_DOUBLING
 # An entry with more possible partners than this survives, with all of them, without their being compared.
 _MAX_SCREENED_PARTNERS = 256
 # A word is its level above 40 bits of its hash, which leaves 16 bits for the line's number in a portion.
@@ -55,143 +59,150 @@ class Threshold(NamedTuple):
         return cls(*Fraction(similarity).limit_denominator(10_000).as_integer_ratio())
 
     def smallest_partner(self, size: np.ndarray) -> np.ndarray:
-        """The size below which no set is similar to one of `size`."""
+        """The size below which no set is similar to one of `size`. It is also the fewest words that they share."""
         return -(-size * self.shared // self.total)
 
     def needed_overlap(self, both_sizes: np.ndarray) -> np.ndarray:
         """How many words two sets must share, given the sum of their sizes."""
         return -(-both_sizes * self.shared // (self.shared + self.total))
 
+    def prefix_length(self, size: np.ndarray) -> np.ndarray:
+        """Among how many of its first words a set shares one with any similar set."""
+        return size - self.smallest_partner(size) + 1
+
+
+class _Entries(NamedTuple):
+    """Index entries, each with its whole key and whether its list may be too long for one task."""
+
+    records: np.ndarray
+    keys: np.ndarray
+    crowded: np.ndarray
+
 
 def candidate_entries(lines: DataFrame, threshold: Threshold, rarity_buckets: int) -> DataFrame:
-    """The index entries of `lines` (a unique `line` and its `text`) that may belong to a similar pair.
+    """Rows of `key` and `line`, such that any two similar lines have a key in common.
 
-    An entry has a prefix `word`, its `position` in the ordered set, and the set's `line` and `size`.
+    `lines` is stored, and has a `text` with at least one word and a hash of it as `line`. Rows may repeat.
     """
-    levels, words = _rarity_levels(lines, rarity_buckets)
+    levels, words = rarity_levels(lines, rarity_buckets)
     shared_levels = lines.sparkSession.sparkContext.broadcast(levels)
     shards = words // _WORDS_PER_SHARD + lines.sparkSession.sparkContext.defaultParallelism
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (_prefix_entries(batch, shared_levels.value, threshold) for batch in row_portions(batches))
-        for entries in _gathered(parts, _ENTRIES_PER_FLUSH):
-            yield _dealt(entries, mix(np.where(_is_crowded(entries), entries["line"], entries["word"])) % shards)
+        waiting = []
+        for batch in row_portions(batches):
+            waiting.append(_prefix_entries(batch, shared_levels.value, threshold))
+            if sum(len(part.keys) for part in waiting) >= _ENTRIES_PER_FLUSH:
+                yield from _dealt(waiting, shards)
+                waiting = []
+        if waiting:
+            yield from _dealt(waiting, shards)
 
     def screen(shard: pa.Table) -> pa.Table:
-        entries = _records(shard, _ENTRY)
-        crowded = _is_crowded(entries)
-        survivors = np.concatenate([entries[crowded], _with_partners(entries[~crowded], threshold)])
-        return pa.table({name: survivors[name].astype(np.int64) for name in _RESULT})
-
-    dealt = lines.select("line", "text").mapInArrow(index, "shard long, records binary")
-    return dealt.groupBy("shard").applyInArrow(screen, ", ".join(f"{name} long" for name in _RESULT))
+        entries = unpacked(shard["records"], _ENTRY)
+        survivors = entries if shard["salt"][0].as_py() else _with_partners(entries, threshold)
+        keys = shard["shard"][0].as_py() << 32 | survivors["key"].astype(np.int64)
+        return pa.table({"key": keys, "line": survivors["line"]})
 
+    dealt = lines.select("line", "text").mapInArrow(index, "shard long, salt long, records binary")
+    return dealt.groupBy("shard", "salt").applyInArrow(screen, "key long, line long")
 
-def _rarity_levels(lines: DataFrame, buckets: int) -> tuple[np.ndarray, int]:
-    """The logarithmic count of all words by hash bucket, and the number of words."""
-    buckets = math.ceil(buckets / _BUCKETS_PER_SHARD) * _BUCKETS_PER_SHARD
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(buckets, np.uint32)
-        for batch in row_portions(batches):
-            np.add.at(counts, _buckets(split_words(batch["text"]).hashes, buckets), np.uint32(1))
-        seen = np.flatnonzero(counts)
-        yield _dealt(np.rec.fromarrays([seen % _BUCKETS_PER_SHARD, counts[seen]], _COUNT), seen // _BUCKETS_PER_SHARD)
-
-    def add_up(shard: pa.Table) -> pa.Table:
-        records = _records(shard, _COUNT)
-        counts = np.bincount(records["bucket"], records["count"], _BUCKETS_PER_SHARD)
-        levels = np.minimum(_LEVELS_PER_DOUBLING * np.log2(counts + 1), 255).astype(np.uint8)
-        return pa.table({"shard": shard["shard"][:1], "levels": [levels.tobytes()], "words": [int(counts.sum())]})
+def _dealt(parts: list[_Entries], shards: int) -> Iterator[pa.RecordBatch]:
+    """Entries by the shard of their key. Crowded ones get a salt that no other task's do, and so never pile up."""
+    records, keys, crowded = map(np.concatenate, zip(*parts))
+    for chosen, salt in ((~crowded, 0), (crowded, int(records["line"][:1].sum()) | 1)):
+        shard, packed = packed_by((keys[chosen] >> 32) % shards, records.compress(chosen))
+        yield pa.record_batch({"shard": shard, "salt": np.full(len(shard), salt), "records": packed})
 
-    counted = lines.select("text").mapInArrow(count, "shard long, records binary").groupBy("shard")
-    levels, total = np.zeros((buckets // _BUCKETS_PER_SHARD, _BUCKETS_PER_SHARD), np.uint8), 0
-    for shard, content, words in counted.applyInArrow(add_up, "shard long, levels binary, words long").collect():
-        levels[shard] = np.frombuffer(content, np.uint8)
-        total += words
-    return levels.ravel(), total
 
+def _prefix_entries(lines: pa.RecordBatch, levels: np.ndarray, threshold: Threshold) -> _Entries:
+    lines = lines.take(np.unique(lines["line"].to_numpy(), return_index=True)[1])
+    words, offsets = _ordered_sets(lines["text"], levels)
+    keys, leading, line, reach = map(np.concatenate, zip(*_keys(words, offsets, threshold)))
+    size = np.diff(offsets)[line]
+    # Each word flips one of 128 bits, so two sets differ in at least as many words as their bitmaps do in bits.
+    in_high, bit = words >> 6 & 1, words & 63
+    low_bits, high_bits = (np.bitwise_xor.reduceat(half << bit, offsets[:-1]) for half in (in_high ^ 1, in_high))
 
-def _buckets(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    return ((hashes & 0xFFFFFFFF) * buckets >> 32).view(np.int64)
+    records = np.empty(len(keys), _ENTRY)
+    records["key"], records["line"] = keys, lines["line"].to_numpy()[line]
+    records["size"] = np.minimum(size, _LARGEST_SIZE)
+    records["reach"] = np.where(size < _LARGEST_SIZE, np.minimum(reach, size), _LARGEST_SIZE)
+    records["low_bits"], records["high_bits"] = low_bits[line], high_bits[line]
+    return _Entries(records, keys, leading >> _HASH_BITS >= _CROWDED_LEVEL)
 
 
-def _prefix_entries(lines: pa.RecordBatch, levels: np.ndarray, threshold: Threshold) -> np.ndarray:
-    words = split_words(lines["text"])
-    # One sort of (line, level, hash) orders every line's words by rarity.
+def _ordered_sets(texts: pa.Array, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct words of each line from rare to common, by one sort of (line, level, hash), and their offsets."""
+    words = split_words(texts)
     keys = owners_of(words.offsets).view(np.uint64) << _WORD_BITS
-    keys |= levels[_buckets(words.hashes, len(levels))].astype(np.uint64) << _HASH_BITS
+    keys |= levels[buckets_of(words.hashes, len(levels))].astype(np.uint64) << _HASH_BITS
     keys |= words.hashes >> 64 - _HASH_BITS
     keys.sort()
     keys = keys[run_starts(keys)]
-    sizes = np.bincount((keys >> _WORD_BITS).view(np.int64), minlength=len(lines))
-    ordered, starts = keys & (1 << _WORD_BITS) - 1, offsets_of(sizes)[:-1]
+    return keys & (1 << _WORD_BITS) - 1, np.searchsorted(keys, np.arange(len(texts) + 1, dtype=np.uint64) << _WORD_BITS)
+
+
+def _classes(size: np.ndarray, threshold: Threshold) -> np.ndarray:
+    """A power of two near half the prefix, but less than the overlap. It is 0 if one shared word may be enough."""
+    most = np.minimum(np.maximum(threshold.prefix_length(size) // 2, 1), threshold.smallest_partner(size) - 1)
+    return 1 << np.frexp(most)[1] >> 1
 
-    # Each word flips one of 128 bits, so two sets differ in at least as many words as their bitmaps do in bits.
-    in_high, bit = ordered >> 6 & 1, ordered & 63
-    low_bits, high_bits = (np.bitwise_xor.reduceat(half << bit, starts) for half in (in_high ^ 1, in_high))
 
-    lengths = np.minimum(sizes - threshold.smallest_partner(sizes) + 1 + sizes // WORDS_PER_EXTRA_MATCH, sizes)
-    entries = np.empty(lengths.sum(), _ENTRY)
-    entries["word"], entries["position"] = ordered[ranges(starts, lengths)], ranges(0, lengths)
-    per_line = {"line": lines["line"].to_numpy(), "size": sizes, "low_bits": low_bits, "high_bits": high_bits}
-    for name, values in per_line.items():
-        entries[name] = np.repeat(values.view(np.int64), lengths)
-    return entries
+def _keys(words: np.ndarray, offsets: np.ndarray, threshold: Threshold) -> Iterator[tuple[np.ndarray, ...]]:
+    """Keys, each with its rarer word, the number of its line and its reach: first single words, then pairs."""
+    sizes = np.diff(offsets)
+    fewest, most = _classes(threshold.smallest_partner(sizes), threshold), _classes(sizes, threshold)
 
+    def prefixes(chosen: np.ndarray, extra: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        lengths = np.where(chosen, np.minimum(threshold.prefix_length(sizes) + extra, sizes), 0)
+        places = ranges(offsets[:-1], lengths)
+        return places, owners_of(offsets_of(lengths)), words[places] >> _HASH_BITS >= _PAIRED_LEVEL
 
-def _is_crowded(entries: np.ndarray) -> np.ndarray:
-    return entries["word"] >> _HASH_BITS >= _CROWDED_LEVEL
+    places, line, frequent = prefixes(fewest < _LONG_LINE_CLASSES, 0)
+    alone = ~frequent | (fewest[line] == 0)
+    places, line = places[alone], line[alone]
+    yield mix(words[places]), words[places], line, offsets[line + 1] - places
+
+    for classes in (1 << power for power in range(int(most.max()).bit_length())):
+        places, line, frequent = prefixes((fewest <= classes) & (classes <= most), classes)
+        if classes < _LONG_LINE_CLASSES:
+            places, line = places[frequent], line[frequent]
+        group = line * classes + (words[places] >> 7).view(np.int64) % classes
+        order = np.argsort(group, kind="stable")
+        earlier = ranges(0, np.diff(run_offsets(group[order])))
+        one, other = order[ranges(np.arange(len(order)) - earlier, earlier)], np.repeat(order, earlier)
+        keys = mix(mix(words[places[one]] + np.uint64(classes)) ^ words[places[other]])
+        yield keys, words[places[one]], line[one], offsets[line[one] + 1] - places[other] + classes
 
 
 def _with_partners(entries: np.ndarray, threshold: Threshold) -> np.ndarray:
-    """The entries that pass the length, positional and bitmap filters with another entry of their word."""
-    keys = np.unique(entries["word"], return_inverse=True)[1] << 32 | entries["size"]
-    order = np.argsort(keys)
-    keys, size = keys[order], entries["size"][order].astype(np.int64)
-    low_bits, high_bits = (entries[half][order].view(np.uint64) for half in ("low_bits", "high_bits"))
-    ahead = size - entries["position"][order] + size // WORDS_PER_EXTRA_MATCH
-
-    # Each entry looks back at the smaller sets under its word, which need only a shorter prefix.
-    indexed = np.flatnonzero(ahead >= threshold.needed_overlap(2 * size))
-    largest = ahead * (threshold.shared + threshold.total) // threshold.shared - size
+    """The distinct entries that pass the length, positional and bitmap filters with another line's under their key."""
+    keys = entries["key"].astype(np.int64) << 16 | entries["size"]
+    order = np.argsort(keys << 15 | entries["line"] & 0x7FFF)
+    order = order[run_starts(keys[order], entries["line"][order])]
+    keys, entries = keys[order], entries.take(order)
+    size, reach = entries["size"].astype(np.int64), entries["reach"].astype(np.int64)
+    low_bits, high_bits = entries["low_bits"].copy(), entries["high_bits"].copy()
+
+    # Each entry looks back at the smaller sets under its key, which need only a shorter prefix.
+    indexed = np.flatnonzero(reach >= threshold.needed_overlap(2 * size))
+    largest = reach * (threshold.shared + threshold.total) // threshold.shared - size
     first = np.searchsorted(keys[indexed], keys - size + threshold.smallest_partner(size))
     last = np.searchsorted(keys[indexed], keys - size + np.minimum(largest, size), "right")
     partners = np.maximum(np.minimum(last, np.searchsorted(indexed, np.arange(len(keys)))) - first, 0)
 
-    survives = partners > _MAX_SCREENED_PARTNERS
+    survives = (partners > _MAX_SCREENED_PARTNERS) | (partners > 0) & (size == _LARGEST_SIZE)
     compared = np.where(survives, 0, partners)
     survives[indexed[covered(first[survives], (first + partners)[survives], len(indexed))]] = True
     for part in portions(compared, _PAIRS_PER_STEP):
         one = np.repeat(np.arange(part.start, part.stop), compared[part])
         other = indexed[ranges(first[part], compared[part])]
+        differing = sum(np.bitwise_count(bits[one] ^ bits[other]) for bits in (low_bits, high_bits))
         both = size[one] + size[other]
         needed = threshold.needed_overlap(both)
-        differing = sum(np.bitwise_count(bits[one] ^ bits[other]) for bits in (low_bits, high_bits))
-        passed = (differing <= both - 2 * needed) & (ahead[other] >= needed)
+        passed = np.flatnonzero(differing <= both - 2 * needed)
+        passed = passed[reach[other[passed]] >= needed[passed]]
         survives[one[passed]] = survives[other[passed]] = True
-    return entries[order[survives]]
-
-
-def _gathered(parts: Iterator[np.ndarray], size: int) -> Iterator[np.ndarray]:
-    waiting = []
-    for part in parts:
-        waiting.append(part)
-        if sum(map(len, waiting)) >= size:
-            yield np.concatenate(waiting)
-            waiting = []
-    if waiting:
-        yield np.concatenate(waiting)
-
-
-def _dealt(records: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
-    """One row per shard with its records packed, as a shuffle costs far more per row than per byte."""
-    order = np.argsort(shards, kind="stable")
-    offsets = run_offsets(shards[order])
-    bounds, content = (offsets * records.itemsize).astype(np.int32), records[order].tobytes()
-    packed = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(content)])
-    return pa.record_batch({"shard": shards[order[offsets[:-1]]].astype(np.int64), "records": packed})
-
-
-def _records(shard: pa.Table, dtype: np.dtype) -> np.ndarray:
-    return np.frombuffer(b"".join(shard["records"].to_pylist()), dtype)
+    return entries[survives]

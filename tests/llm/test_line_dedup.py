@@ -2,12 +2,17 @@
 
 import random
 from fractions import Fraction
+from itertools import combinations
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from clutchwork.llm import prefix_index
+from clutchwork.llm import line_tiles, prefix_index, rarity
 from clutchwork.llm.line_dedup import deduplicated_lines, remove_repeated_lines
+from clutchwork.llm.prefix_index import Threshold, candidate_entries
+from clutchwork.session import materialize
 from tests.llm.support import documents, edited, in_order, odd_rows, prose, tuples, words_in
 
 
@@ -54,6 +59,60 @@ def test_crowded_words_lose_no_match(crowded_spark, monkeypatch):
     assert tuples(result, "doc_id", "text") == deduplicated_by_hand(rows)
 
 
+@pytest.mark.parametrize(("threshold", "paired_level"), [(0.3, 0), (0.8, 0), (0.8, 20), (0.95, 0)])
+def test_similar_lines_share_a_key_when_words_are_paired(spark, monkeypatch, threshold, paired_level):
+    monkeypatch.setattr(prefix_index, "_PAIRED_LEVEL", paired_level)
+    monkeypatch.setattr(prefix_index, "_LARGEST_SIZE", 150)
+    texts = sorted({line for _, text in families_of_lines(8) for line in text.split("\n") if line})
+    lines = materialize(documents(spark, enumerate(texts)).selectExpr("doc_id AS line", "text"))
+    keys = [set() for _ in texts]
+    for key, line in candidate_entries(lines, Threshold.of(threshold), 1).collect():
+        keys[line].add(key)
+    sets, (shared, total) = [set(text.split()) for text in texts], Threshold.of(threshold)
+    for one, other in combinations(range(len(texts)), 2):
+        if len(sets[one] & sets[other]) * total >= shared * len(sets[one] | sets[other]):
+            assert keys[one] & keys[other]
+
+
+def test_small_tiles_lose_no_match(crowded_spark, monkeypatch):
+    monkeypatch.setattr(prefix_index, "_CROWDED_LEVEL", 0)
+    monkeypatch.setattr(line_tiles, "_BLOCK_WEIGHT", 12_000)
+    rng = random.Random(9)
+    original = prose(rng, 30)
+    texts = [" ".join([*original, f"own{number}"]) for number in range(900)]
+    texts += [" ".join(edited(rng, original, 7)) for _ in range(40)]
+    texts += [" ".join(rng.sample("abcdefghijklmn", 7)) for _ in range(300)]
+    rng.shuffle(texts)
+    rows = list(enumerate(texts))
+    assert tuples(remove_repeated_lines(documents(crowded_spark, rows)), "doc_id", "text") == deduplicated_by_hand(rows)
+
+
+def test_a_large_table_of_numbers_has_short_lists_and_loses_its_repeats(spark, monkeypatch):
+    numbers = np.random.default_rng(1).random((20_000, 100)).argsort()[:, :12]
+    numbers[10_000::100, :11] = numbers[:100, :11]
+    rows = [(number, " ".join(map(str, row))) for number, row in enumerate(numbers)]
+    holds = np.zeros((len(rows), 100), np.float32)
+    np.put_along_axis(holds, numbers, 1, axis=1)
+    overlaps = (np.tril(holds[at : at + 1000] @ holds.T, at - 1).max(axis=1) for at in range(0, len(rows), 1000))
+    repeats = np.flatnonzero(np.concatenate(list(overlaps)) >= 11).tolist()
+    emptied = remove_repeated_lines(documents(spark, rows)).where("text = ''")
+    assert len(repeats) >= 100 and sorted(row.doc_id for row in emptied.collect()) == repeats
+
+    monkeypatch.setattr(prefix_index, "_CROWDED_LEVEL", 0)
+    lines = materialize(documents(spark, rows).selectExpr("doc_id AS line", "text"))
+    lists = candidate_entries(lines, Threshold.of(0.8), 1).groupBy("key").count()
+    assert lists.agg(F.max("count")).first()[0] < len(rows) / 50
+
+
+def test_counts_summed_in_a_deep_tree_equal_those_summed_at_once(spark, monkeypatch):
+    texts = documents(spark, families_of_lines(10), partitions=11)
+    levels, words = rarity.rarity_levels(texts, 1 << 18)
+    monkeypatch.setattr(rarity, "_FAN_IN", 2)
+    deep_levels, deep_words = rarity.rarity_levels(texts, 1 << 18)
+    assert (levels == deep_levels).all()
+    assert words == deep_words == sum(len(words_in(text)) for _, text in families_of_lines(10))
+
+
 def test_the_threshold_is_inclusive_and_removed_lines_still_match(spark):
     rows = [(1, "a b c d\n\nd c b a a"), (2, "a b c d e\n "), (3, "a b c d e f\nx"), (4, "a b c"), (5, None)]
     result = remove_repeated_lines(documents(spark, rows), keep_empty=False)
