@@ -2,10 +2,11 @@
 
 import re
 from collections import Counter
-from enum import IntEnum
 from html.parser import HTMLParser
 from typing import NamedTuple
 
+from clutchwork.llm.html_regions import Region, Role, region_roles
+
 # Elements whose content a reader does not see as text.
 _INVISIBLE = frozenset("audio canvas iframe noscript object script style svg template title video".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -16,33 +17,10 @@ _INLINE = frozenset(
 # Elements that end an unclosed sibling, and the containers beyond which they do not look for one.
 _SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr"}}
 _CONTAINERS = frozenset("dl menu ol table ul".split())
-
-# Elements, accessibility roles and words in class names that mark what surrounds an article.
-_FURNITURE_TAGS = frozenset("aside button dialog footer form header label menu nav select textarea".split())
-_FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner comment complementary contentinfo dialog form menu menubar navigation search".split()
-)
-_FURNITURE_NAMES = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments "
-    "consent cookie cookies disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe".split()
-)
-# Class names that describe a wrapper's layout or an article's topics, such as has-sidebar and tag-cookies.
-_DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _MAX_LINK_SHARE = 0.7
 
 
-class Role(IntEnum):
-    """What the markup alone says about a block."""
-
-    FURNITURE = 0
-    UNMARKED = 1
-    MAIN = 2
-    ARTICLE = 3
-
-
 class Block(NamedTuple):
     """A paragraph, heading, cell or the like, with its white space collapsed."""
 
@@ -52,19 +30,22 @@ class Block(NamedTuple):
 
 
 def page_blocks(html: str) -> list[Block]:
-    """The blocks of a page in order. Where a page marks its article or main part, all else is furniture."""
+    """The blocks of a page in order. Outside an article, a block that is mostly links is furniture too."""
     reader = _BlockReader()
     reader.feed(html)
     reader.close()
     reader.end_block()
-    best = max((block.role for block in reader.blocks), default=Role.FURNITURE)
-    return [block if block.role == best else block._replace(role=Role.FURNITURE) for block in reader.blocks]
+    roles, blocks = region_roles(reader.regions), []
+    for tag, text, link_chars, region in reader.blocks:
+        is_menu = region.role != Role.ARTICLE and link_chars > _MAX_LINK_SHARE * len(text)
+        blocks.append(Block(tag, text, Role.FURNITURE if is_menu else roles[region]))
+    return blocks
 
 
 class _Element(NamedTuple):
     tag: str
     block_tag: str
-    role: Role
+    region: Region
     visible: bool
 
 
@@ -73,8 +54,9 @@ class _BlockReader(HTMLParser):
 
     def __init__(self):
         super().__init__()
-        self.blocks: list[Block] = []
-        self._open = [_Element("", "body", Role.UNMARKED, True)]
+        self.blocks: list[tuple[str, str, int, Region]] = []
+        self.regions = [Region()]
+        self._open = [_Element("", "body", self.regions[0], True)]
         self._open_tags = Counter()
         self._parts: list[str] = []
         self._link_chars = 0
@@ -87,12 +69,14 @@ class _BlockReader(HTMLParser):
         if starts_block:
             self._close_implied_by(tag)
         parent, attributes = self._open[-1], {name: value or "" for name, value in attrs}
-        role = _role(tag, attributes, parent.role)
+        region = parent.region.enter(tag, attributes)
+        if region != parent.region:
+            self.regions.append(region)
         visible = parent.visible and tag not in _INVISIBLE and not _is_hidden(attributes)
-        if visible and (starts_block or role != parent.role):
+        if visible and (starts_block or region != parent.region):
             self.end_block()
         if tag not in _VOID:
-            self._open.append(_Element(tag, tag if starts_block else parent.block_tag, role, visible))
+            self._open.append(_Element(tag, tag if starts_block else parent.block_tag, region, visible))
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -102,7 +86,7 @@ class _BlockReader(HTMLParser):
             return
         while True:
             parent, closed = self._open[-2:]
-            if closed.visible and (closed.tag not in _INLINE or closed.role != parent.role):
+            if closed.visible and (closed.tag not in _INLINE or closed.region != parent.region):
                 self.end_block()
             self._open_tags[self._open.pop().tag] -= 1
             if closed.tag == tag:
@@ -121,9 +105,9 @@ class _BlockReader(HTMLParser):
     def end_block(self) -> None:
         """Turn the text read since the last block into one."""
         if text := " ".join("".join(self._parts).split()):
-            _, tag, role, _ = self._open[-1]
-            is_menu = role != Role.ARTICLE and self._link_chars > _MAX_LINK_SHARE * len(text)
-            self.blocks.append(Block(tag, text, Role.FURNITURE if is_menu else role))
+            _, tag, region, _ = self._open[-1]
+            region.add_block(tag, len(text), self._link_chars)
+            self.blocks.append((tag, text, self._link_chars, region))
         self._parts, self._link_chars = [], 0
 
     def _close_implied_by(self, tag: str) -> None:
@@ -136,28 +120,5 @@ class _BlockReader(HTMLParser):
                 self.handle_endtag(nearest)
 
 
-def _role(tag: str, attributes: dict[str, str], around: Role) -> Role:
-    declared = attributes.get("role")
-    if tag == "main" or declared == "main":
-        return max(around, Role.MAIN)
-    if around == Role.FURNITURE or tag in ("html", "body"):
-        return around
-    hints = _furniture_names(attributes) if attributes else set()
-    if tag in _FURNITURE_TAGS:
-        hints.add(tag)
-    if around == Role.ARTICLE:
-        # An article's own header holds its headline.
-        hints.discard("header")
-    if hints or declared in _FURNITURE_ROLES:
-        return Role.FURNITURE
-    is_article = tag == "article" or declared == "article" or attributes.get("itemprop") == "articleBody"
-    return Role.ARTICLE if is_article else around
-
-
-def _furniture_names(attributes: dict[str, str]) -> set[str]:
-    names = _DESCRIPTIVE_NAME.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
-    return {word.lower() for word in _NAME_WORD.findall(names)} & _FURNITURE_NAMES
-
-
 def _is_hidden(attributes: dict[str, str]) -> bool:
     return "hidden" in attributes or "style" in attributes and bool(_HIDING_STYLE.search(attributes["style"]))

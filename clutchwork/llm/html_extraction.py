@@ -4,12 +4,12 @@ Each page becomes a stream of tokens: for every block its tag, then its words. A
 of a host finds the long runs that many distinct pages share. Those are the host's template. What they cover is
 removed, as is whatever the markup itself labels as menu, advert or the like, and the unique runs remain.
 
-A large host is dealt into shards, each with a suffix array of its own. Copies of a page are spread like other rows,
-but only one of them, the witness, counts as evidence. The shards' counts therefore add up to the host's exactly, and
-as the rules apply only to those sums, the way pages are dealt never changes a text.
+A large host is dealt into shards, each with a suffix array of its own. Copies and near copies of a page are spread like
+other rows, but only one of them, the witness, counts as evidence. The shards' counts therefore add up to the host's
+exactly, and as the rules apply only to those sums, the way pages are dealt never changes a text.
 
-All runs of a host are counted, unless all its text lies in marked articles. Then only runs on a large share of its
-pages can be removed, and it is enough to count those that the shards nominate.
+Marked articles lose only runs that are on a large share of the host's pages. So where few pages have other text, it is
+enough to count what the shards nominate: the runs of those few, and the frequent ones. Elsewhere all runs are counted.
 """
 
 from dataclasses import dataclass
@@ -17,13 +17,26 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from clutchwork.llm.batches import map_texts, struct_array
 from clutchwork.llm.corpus import read_corpus, whole_text
-from clutchwork.llm.html_blocks import Role, page_blocks
-from clutchwork.llm.ragged import arrow_lists, covered, locate, offsets_of, owners_of, run_offsets, run_starts, totals
+from clutchwork.llm.html_blocks import page_blocks
+from clutchwork.llm.html_regions import Role
+from clutchwork.llm.packed import packed_by, unpacked
+from clutchwork.llm.ragged import (
+    arrow_lists,
+    covered,
+    locate,
+    numbered,
+    offsets_of,
+    owners_of,
+    run_offsets,
+    run_starts,
+    totals,
+)
+from clutchwork.llm.sketches import SKETCH, sketches, without_near_copies
 from clutchwork.llm.suffix_array import shared_prefix_runs, suffix_array
 from clutchwork.llm.words import split_words, utf8_bytes, window_hashes
 from clutchwork.operators.joins import lookup_join
@@ -32,8 +45,12 @@ from clutchwork.session import materialize
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]+)"
 _BYTES_PER_ROW = 200
 _SHARD_KEY = ("host", "shard")
-_VARIANTS = "host string, shard long, content long, variant long, marked boolean"
-_COUNTS = "host string, shard long, host_pages long, run long, pages long"
+# A nominee goes to every shard as a row, which costs about as much as this many packed runs.
+_NOMINEE_COST = 16
+_VARIANTS = f"host string, shard long, content long, variant long, sketch {SKETCH}, marked boolean"
+_VOTES = "host string, host_pages long, run long, pages long"
+_COUNTS = "host string, shard long, host_pages long, piece long, runs binary, pages binary"
+_TEMPLATE = "host string, shard long, run long, in_articles boolean"
 
 
 @dataclass(frozen=True)
@@ -41,7 +58,9 @@ class TemplateRules:
     """On how many distinct pages of a host, and on what share of them, a run of tokens must occur to be removed.
 
     A host may have many templates and adverts, so outside articles `sure_pages` are enough whatever their share.
-    Authors repeat and quote each other, so text that a page marks as its article needs stronger evidence.
+    Authors repeat and quote each other, so text that a page marks as its article needs stronger evidence. Pages
+    whose text, furniture aside, has an estimated similarity of `near_copy_similarity` are not distinct, provided that
+    it has `near_copy_words` words. What shorter pages share is too little to be an article.
     """
 
     run_tokens: int = 8
@@ -51,14 +70,21 @@ class TemplateRules:
     min_article_share: float = 0.6
     shard_bytes: int = 3 << 20
     sure_pages: int = 8
+    near_copy_similarity: float = 0.8
+    near_copy_words: int = 25
+
+    def pages_needed(self, host_pages: int) -> tuple[float, float]:
+        """How many of a host's distinct pages must have a run for it to go: outside articles, and inside them."""
+        outside = min(self.sure_pages, max(self.min_pages, self.min_share * host_pages))
+        return outside, max(outside, self.min_article_pages, self.min_article_share * host_pages)
 
 
 def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
     """`page_id`, `url` and the main `text` of each row's `html`, with its blocks joined by single spaces.
 
-    A null or empty page, or one with nothing but boilerplate, has an empty text. Pages with the same content,
-    repeated rows among them, count once as evidence, so copies never erase each other. A page without a host in its
-    url is cleaned by its markup alone.
+    A null or empty page, or one with nothing but boilerplate, has an empty text. Pages with the same or nearly the
+    same content, repeated rows among them, count once as evidence, so they do not erase each other. A page without a
+    host in its url is cleaned by its markup alone. Pages of any length are read whole, and other columns are ignored.
     """
     hosted = pages.select("page_id", "url", _host().alias("host"), whole_text("html").alias("html"))
     weight = F.sum(F.octet_length("html") + _BYTES_PER_ROW)
@@ -68,22 +94,26 @@ def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules())
 
     def to_every_shard(rows: DataFrame) -> DataFrame:
         sized = lookup_join(rows, large_hosts, ["host"], spread_by=None)
-        return sized.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), shards - 1))).drop("shards")
+        every_shard = F.explode(F.sequence(F.lit(0).cast("long"), shards - 1))
+        return sized.withColumn("shard", every_shard).withColumn("shards", shards)
 
     def beside(notes: DataFrame):
         return _by_shard(dealt).cogroup(_by_shard(notes))
 
-    dealt = lookup_join(_token_streams(hosted), large_hosts, ["host"], spread_by=None)
+    dealt = lookup_join(_token_streams(hosted, rules), large_hosts, ["host"], spread_by=None)
     dealt = dealt.withColumn("shard", F.pmod(F.xxhash64("page_id", "url", "content"), shards)).repartition(*_SHARD_KEY)
 
-    witnesses = _witnesses(_by_shard(dealt).applyInArrow(_list_variants, _VARIANTS))
-    hosts = witnesses.groupBy("host").agg(F.count("*").alias("host_pages"), F.min("marked").alias("all_marked"))
-    briefs = witnesses.drop("marked").unionByName(to_every_shard(hosts), allowMissingColumns=True)
-    votes = beside(briefs).applyInArrow(lambda shard, brief: _nominate(shard, brief, rules), _COUNTS)
+    contents = _contents(_by_shard(dealt).applyInArrow(_list_variants, _VARIANTS))
+    witnesses = without_near_copies(contents, "host", ["marked", "witness"], rules.near_copy_similarity)
+    unmarked = contents.groupBy("host").agg(F.sum("unmarked").alias("unmarked"))
+    hosts = witnesses.groupBy("host").agg(F.count("*").alias("host_pages")).join(unmarked, "host")
+    briefs = witnesses.select(*_SHARD_KEY, "witness").unionByName(to_every_shard(hosts), allowMissingColumns=True)
+    votes = beside(briefs).applyInArrow(lambda shard, brief: _nominate(shard, brief, rules), _VOTES)
     briefs = briefs.unionByName(to_every_shard(_nominees(votes, rules)), allowMissingColumns=True)
     counts = beside(briefs).applyInArrow(lambda shard, brief: _count(shard, brief, rules), _COUNTS)
+    template = counts.groupBy("host", "piece").applyInArrow(lambda piece: _template(piece, rules), _TEMPLATE)
     kept = dealt.select("page_id", "url").schema.toNullable().add("text", "string")
-    return beside(_template(counts, rules)).applyInArrow(lambda shard, runs: _clean(shard, runs, rules), kept)
+    return beside(template).applyInArrow(lambda shard, runs: _clean(shard, runs, rules), kept)
 
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,21 +126,25 @@ def _host() -> Column:
     return F.regexp_extract(F.lower(whole_text("url")), _HOST, 1)
 
 
-def _token_streams(hosted: DataFrame) -> DataFrame:
+def _token_streams(hosted: DataFrame, rules: TemplateRules) -> DataFrame:
     """Each page's `stream` with a line per block, a byte per block for its role, and a hash of its own `content`.
 
-    `variant` is a hash of the stream and the roles, in which pages with the same content may still differ.
+    `sketch` stands for that content in the search for near copies. `variant` is a hash of the stream and the roles,
+    in which pages with the same content may still differ.
     """
 
     def parse(pages: pa.Array) -> pa.Array:
         parsed = [page_blocks(html) for html in pages.to_pylist()]
-        streams = ["\n".join(f"<{tag}> {text}" for tag, text, _ in blocks) for blocks in parsed]
-        own = ["".join(text for _, text, role in blocks if role != Role.FURNITURE) for blocks in parsed]
-        contents = split_words(pa.array([f">{text.replace(' ', '')}" for text in own], pa.string())).hashes
-        roles = pa.array([bytes(block.role for block in blocks) for blocks in parsed], pa.binary())
-        return struct_array(stream=pa.array(streams, pa.string()), roles=roles, content=contents.view(np.int64))
-
-    parsed = map_texts(parse, F.col("html"), "stream string, roles binary, content long").alias("parsed")
+        own = [" ".join(text for _, text, role in blocks if role != Role.FURNITURE) for blocks in parsed]
+        return struct_array(
+            stream=pa.array(["\n".join(f"<{tag}> {text}" for tag, text, _ in blocks) for blocks in parsed]),
+            roles=pa.array([bytes(block.role for block in blocks) for blocks in parsed]),
+            content=split_words(pa.array([f">{text.replace(' ', '')}" for text in own])).hashes.view(np.int64),
+            sketch=sketches(pa.array(own), rules.near_copy_words),
+        )
+
+    fields = f"stream string, roles binary, content long, sketch {SKETCH}"
+    parsed = map_texts(parse, F.col("html"), fields).alias("parsed")
     streams = hosted.select("page_id", "url", "host", parsed).select("page_id", "url", "host", "parsed.*")
     return streams.withColumn("variant", F.xxhash64("stream", "roles"))
 
@@ -120,10 +154,11 @@ def _by_shard(rows: DataFrame) -> GroupedData:
     return rows.select(*(F.col(name).alias(name) for name in rows.columns)).groupBy(*_SHARD_KEY)
 
 
-def _witnesses(variants: DataFrame) -> DataFrame:
-    """For each distinct page of a host, the variant that is its `witness` and the one shard that counts it."""
-    firsts = variants.groupBy("host", "content").agg(F.min(F.struct("marked", "variant", "shard")).alias("first"))
-    return firsts.select("host", "first.shard", "first.marked", F.col("first.variant").alias("witness"))
+def _contents(variants: DataFrame) -> DataFrame:
+    """Each content of a host: its possible `witness`, the shard that counts it, and its `unmarked` variants."""
+    first = F.min(F.struct("marked", F.col("variant").alias("witness"), "shard", "sketch")).alias("first")
+    firsts = variants.groupBy("host", "content").agg(first, F.count_if(~F.col("marked")).alias("unmarked"))
+    return firsts.select("host", "first.*", "unmarked")
 
 
 def _nominees(votes: DataFrame, rules: TemplateRules) -> DataFrame:
@@ -135,19 +170,6 @@ def _nominees(votes: DataFrame, rules: TemplateRules) -> DataFrame:
     return sums.where(F.col("pages") >= rules.min_article_share / 2 * F.col("host_pages")).select("host", "run")
 
 
-def _template(counts: DataFrame, rules: TemplateRules) -> DataFrame:
-    """Each shard's runs that enough distinct pages of the host have, and whether even articles lose them."""
-
-    def enough(pages: int, share: float) -> Column:
-        return F.col("pages") >= F.greatest(F.lit(pages), share * F.col("host_pages"))
-
-    return (
-        counts.withColumn("pages", F.sum("pages").over(Window.partitionBy("host", "run")))
-        .where(enough(rules.min_pages, rules.min_share) | (F.col("pages") >= rules.sure_pages))
-        .select(*_SHARD_KEY, "run", enough(rules.min_article_pages, rules.min_article_share).alias("in_articles"))
-    )
-
-
 class _Streams:
     """The joined token streams of some pages, and the hash of the run that starts at each token."""
 
@@ -197,11 +219,14 @@ def _distinct_variants(shard: pa.Table) -> pa.Table:
     return shard.take(np.unique(shard["variant"].to_numpy(), return_index=True)[1])
 
 
+def _are_marked(pages: pa.Table) -> np.ndarray:
+    """Whether each page has nothing but articles and furniture."""
+    return np.array([set(roles) <= {Role.ARTICLE, Role.FURNITURE} for roles in pages["roles"].to_pylist()], bool)
+
+
 def _list_variants(shard: pa.Table) -> pa.Table:
-    """The shard's variants, `marked` if they have nothing but articles and furniture."""
-    pages = _distinct_variants(shard.select([*_SHARD_KEY, "content", "variant", "roles"]))
-    marked = [set(roles) <= {Role.ARTICLE, Role.FURNITURE} for roles in pages["roles"].to_pylist()]
-    return pages.drop_columns("roles").append_column("marked", pa.array(marked, pa.bool_()))
+    pages = _distinct_variants(shard.select([*_SHARD_KEY, "content", "variant", "sketch", "roles"]))
+    return pages.drop_columns("roles").append_column("marked", pa.array(_are_marked(pages)))
 
 
 def _host_facts(brief: pa.Table) -> dict:
@@ -209,27 +234,50 @@ def _host_facts(brief: pa.Table) -> dict:
     return brief.filter(brief["host_pages"].is_valid()).to_pylist()[0]
 
 
-def _count_rows(facts: dict, runs: np.ndarray, support: np.ndarray) -> pa.Table:
-    constant = {name: pa.repeat(facts[name], len(runs)) for name in (*_SHARD_KEY, "host_pages")}
-    return pa.table({**constant, "run": runs, "pages": support})
+def _counts_all_runs(facts: dict) -> bool:
+    """Whether that is cheaper than nominating. The texts come out the same either way."""
+    return facts["unmarked"] * facts["shards"] * _NOMINEE_COST > facts["host_pages"]
+
+
+def _rows(facts: dict, constants: tuple[str, ...], **columns) -> pa.Table:
+    size = len(next(iter(columns.values())))
+    return pa.table({name: pa.repeat(facts[name], size) for name in constants} | columns)
 
 
 def _nominate(shard: pa.Table, brief: pa.Table, rules: TemplateRules) -> pa.Table:
-    """On a host of marked articles, the counts of the runs that have half the required share in this shard."""
+    """The counts of the runs with half the articles' share in this shard, and full votes for all on unmarked pages."""
     facts = _host_facts(brief)
-    needed = facts["host"] and facts["all_marked"] and facts["host_pages"] >= rules.min_article_pages
-    tally = _Tally(shard if needed else shard[:0], brief, rules.run_tokens)
+    shard = shard if facts["host"] and not _counts_all_runs(facts) else shard[:0]
+    tally = _Tally(shard if facts["host_pages"] >= rules.min_article_pages else shard[:0], brief, rules.run_tokens)
     runs, support = tally.of_all_runs()
     frequent = support >= max(1, rules.min_article_share / 2 * tally.witnesses)
-    return _count_rows(facts, runs[frequent], support[frequent])
+    unmarked = _Streams(shard.filter(~_are_marked(shard)), rules.run_tokens)
+    exposed = np.unique(unmarked.runs[unmarked.run_fits])
+    votes = np.append(support[frequent], np.full(len(exposed), facts["host_pages"]))
+    return _rows(facts, ("host", "host_pages"), run=np.append(runs[frequent], exposed), pages=votes)
 
 
 def _count(shard: pa.Table, brief: pa.Table, rules: TemplateRules) -> pa.Table:
-    """This shard's part of the count of every run that could be removed from a text."""
+    """This shard's part of the count of every run that could be removed, packed into a piece for each shard."""
     facts, nominees = _host_facts(brief), brief["run"].drop_null().to_numpy()
-    needed = facts["host"] and (len(nominees) or not facts["all_marked"])
+    needed = facts["host"] and (len(nominees) or _counts_all_runs(facts))
     tally = _Tally(shard if needed else shard[:0], brief, rules.run_tokens)
-    return _count_rows(facts, *(tally.of(nominees) if facts["all_marked"] else tally.of_all_runs()))
+    runs, support = tally.of_all_runs() if _counts_all_runs(facts) else tally.of(nominees)
+    # On a host of one shard, this leaves only the template.
+    possible = support + facts["host_pages"] - tally.witnesses >= rules.pages_needed(facts["host_pages"])[0]
+    runs, support, pieces = runs[possible], support[possible].astype(np.int32), runs[possible] % facts["shards"]
+    (piece, runs), (_, support) = packed_by(pieces, runs), packed_by(pieces, support)
+    return _rows(facts, (*_SHARD_KEY, "host_pages"), piece=piece, runs=runs, pages=support)
+
+
+def _template(piece: pa.Table, rules: TemplateRules) -> pa.Table:
+    """Each shard's runs that enough distinct pages of the host have, and whether even articles lose them."""
+    facts, runs = piece.select(["host", "host_pages"])[:1].to_pylist()[0], unpacked(piece["runs"], np.int64)
+    shards = np.repeat(piece["shard"].to_numpy(), pc.binary_length(piece["runs"]).to_numpy() // runs.itemsize)
+    number, _ = numbered(runs)
+    pages = np.bincount(number, unpacked(piece["pages"], np.int32))[number]
+    outside, inside = (pages >= needed for needed in rules.pages_needed(facts["host_pages"]))
+    return _rows(facts, ("host",), shard=shards[outside], run=runs[outside], in_articles=inside[outside])
 
 
 def _clean(shard: pa.Table, template: pa.Table, rules: TemplateRules) -> pa.Table:

@@ -3,6 +3,8 @@
 import html
 import random
 import re
+from collections import Counter
+from itertools import groupby
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -11,13 +13,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from clutchwork.llm.html_blocks import Role, page_blocks
+from clutchwork.llm.html_blocks import page_blocks
 from clutchwork.llm.html_extraction import TemplateRules, extract_main_text, main_texts
+from clutchwork.llm.html_regions import Role
 from clutchwork.llm.suffix_array import suffix_array
 from tests.llm.support import in_order, prose, tuples
 from tests.support import physical_plan
 
 PLUG = "Enjoyed this story? Support our independent writers with a small monthly gift."
+STORY = " ".join(prose(random.Random(0), 300))
 
 
 def pages(spark, rows):
@@ -58,6 +62,91 @@ def test_markup(page, text):
     assert " ".join(block.text for block in page_blocks(page) if block.role != Role.FURNITURE) == text
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div class='content-sidebar-wrap'><article>{}</article><div class=sidebar>Links</div></div>",
+        "<form id='aspnetForm'><nav>Home</nav><article>{}</article></form>",
+        "<article class='post comments-open'>{}</article>",
+        "<article class='post sponsored'>{}</article>",
+        "<article><section id='social-history'>{}</section></article>",
+        "<main>{}</main><div><article>Teaser</article></div>",
+        "<article>{}<article><p>I disagree with all of this.</article></article>",
+        "<article>{}</article><div id=comments><article>" + "What a long comment. " * 200 + "</article></div>",
+        "<article>{}<ul id=related-reading><li><a href=a>One more</a><li><a href=b>And another</a></ul></article>",
+        "<div class='related-reading'><article>More</article></div><article>{}</article>",
+        "<main><nav>Home</nav></main><article>{}</article>",
+    ],
+    ids=lambda page: page[:60],
+)
+@pytest.mark.parametrize("story", ["story", STORY], ids=["short", "long"])
+def test_misleading_markup_does_not_cost_a_marked_article(page, story):
+    test_markup(page.format(story), story)
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<form id='aspnetForm'><div class=menu>Home</div><p>{}</form>", "{}"),
+        ("<div id='sidebar-wrapper'><p>{}</div><footer>Imprint</footer>", "{}"),
+        ("<nav><a href=/>Home</a><h1>Head</h1><p>{}", "Head {}"),
+        ("<div>{}</div><div class=sidebar><article>Teaser</article></div>", "{}"),
+        ("<main>Loading</main><article>{}</article>", "{}"),
+        ("<article><h1>Head</h1>By me<article>{}</article></article>", "Head By me {}"),
+        ("<article>{}<section id='related-work'><h2>Before</h2>Little.</section>End</article>", "{} Before Little. End"),
+        ("<article>Start<div class='cookie-recipe'>{}</div><p class=share-this>Tell a friend</article>", "Start {}"),
+        ("<article></article><form>Search</form><div class=comment>{0}</div><footer>{0}</footer>", ""),
+    ],
+    ids=lambda value: value[:40],
+)
+def test_the_densest_text_decides_where_markup_misleads(page, text):
+    test_markup(page.format(STORY), text.format(STORY))
+
+
+def test_near_copies_do_not_erase_each_other(crowded_spark):
+    cases = []
+    for host, (tag, versions) in enumerate([("main", 2), ("article", 5), ("div", 40)] * 10):
+        story = " ".join(prose(random.Random(host), 300))
+        cases += [(host, f"<{tag}><p>{story}<p>Viewed {n} times", f"{story} Viewed {n} times") for n in range(versions)]
+    stories = [*(f"{n} {STORY} end{n}" for n in range(30)), *(f"story{n}" for n in range(9))]
+    cases += [("mixed", unlabelled_page(story), story) for story in stories]
+    rows = [(n, f"//host-{host}/{n}", page) for n, (host, page, _) in enumerate(cases)]
+    texts = extract_main_text(pages(crowded_spark, rows), TemplateRules(shard_bytes=9000))
+    assert tuples(texts, "page_id", "text") == in_order((n, text) for n, (_, _, text) in enumerate(cases))
+
+
+def cleaned_by_hand(host):
+    """The texts of a host's pages, given as (whether marked, blocks of words), by counting every run of 8 tokens."""
+    streams = [[token for block in blocks for token in ("<p>", *block)] for _, blocks in host]
+    runs = [[tuple(stream[at : at + 8]) for at in range(len(stream) - 7)] for stream in streams]
+    holders = Counter(run for own in runs for run in set(own))
+    for (marked, _), stream, own in zip(host, streams, runs):
+        needed = max(5, 0.6 * len(host)) if marked else min(8, max(2, 0.4 * len(host)))
+        covered = {at + step for at, run in enumerate(own) if holders[run] >= needed for step in range(8)}
+        tags, words = {len(stream), *(at for at, token in enumerate(stream) if token == "<p>")}, []
+        for repeated, places in groupby(range(len(stream)), (covered - tags).__contains__):
+            places = list(places)
+            if not (repeated and (len(places) >= 8 or {places[0] - 1, places[-1] + 1} <= tags)):
+                words += [stream[at] for at in places if at not in tags]
+        yield " ".join(words)
+
+
+@pytest.mark.parametrize("shard_bytes", [1 << 20, 100_000, 2000])
+def test_removal_against_counting_every_run(spark, shard_bytes):
+    rng, rows, expected = random.Random(4), [], []
+    for name, size, unmarked in [("tiny", 3, 3), ("plain", 40, 40), ("half", 40, 20), ("tidy", 200, 2), ("all", 30, 0)]:
+        shared = [(prose(rng, rng.randrange(3, 14)), chance) for chance in (0.04, 0.1, 0.2, 0.3, 0.55, 0.65, 0.9, 1)]
+        host = []
+        for number in range(size):
+            blocks = [words + prose(rng, rng.choice([0, 0, 5])) for words, chance in shared if rng.random() < chance]
+            host.append((number >= unmarked, [prose(rng, 50), *blocks]))
+        for (marked, blocks), text in zip(host, cleaned_by_hand(host)):
+            expected.append((len(rows), text))
+            rows.append((len(rows), f"//{name}/", "<article>" * marked + "".join(f"<p>{' '.join(b)}" for b in blocks)))
+    texts = extract_main_text(pages(spark, rows), TemplateRules(shard_bytes=shard_bytes))
+    assert tuples(texts, "page_id", "text") == in_order(expected)
+
+
 @pytest.mark.parametrize("shard_bytes", [1 << 20, 6000])
 def test_repeats_reveal_a_template_without_help_from_markup(crowded_spark, shard_bytes):
     rng = random.Random(1)
