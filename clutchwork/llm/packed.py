@@ -1,4 +1,7 @@
-"""Shuffling small fixed-width records many to a row, as a shuffle costs far more per row than per byte."""
+"""Arrays as binary values, since Spark's shuffles and files cost far more per row than per byte."""
+
+import io
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +11,7 @@ from clutchwork.llm.ragged import run_offsets
 
 def packed_by(groups: np.ndarray, records: np.ndarray) -> tuple[np.ndarray, pa.Array]:
     """The distinct non-negative `groups`, and the records of each as one binary value."""
-    order = np.argsort(groups.astype(np.min_scalar_type(groups.max(initial=0))), kind="stable")
+    order = np.argsort(narrowed(groups), kind="stable")
     offsets = run_offsets(groups[order])
     bounds, content = (offsets * records.itemsize).astype(np.int32), records.take(order).view(np.uint8)
     packed = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(content)])
@@ -18,3 +21,24 @@ def packed_by(groups: np.ndarray, records: np.ndarray) -> tuple[np.ndarray, pa.A
 def unpacked(values: pa.ChunkedArray, dtype: np.dtype) -> np.ndarray:
     """The records of some packed values, end to end."""
     return np.frombuffer(b"".join(values.to_pylist()), dtype)
+
+
+def arrays_to_bytes(arrays: Iterable[np.ndarray]) -> bytes:
+    """Several arrays, with their types and shapes, as one value."""
+    content = io.BytesIO()
+    for array in arrays:
+        np.save(content, array, allow_pickle=False)
+    return content.getvalue()
+
+
+def arrays_from_bytes(value: pa.Scalar) -> list[np.ndarray]:
+    """The arrays that `arrays_to_bytes` was given."""
+    content, arrays = pa.BufferReader(value.as_buffer()), []
+    while content.tell() < content.size():
+        arrays.append(np.lib.format.read_array(content))
+    return arrays
+
+
+def narrowed(counts: np.ndarray) -> np.ndarray:
+    """Non-negative integers in the smallest type that holds them."""
+    return counts.astype(np.min_scalar_type(counts.max(initial=0)))
