@@ -1,7 +1,8 @@
 """Finding licence notices inside long texts.
 
 A notice is a tiny part of a document, so documents are cut into overlapping windows of about its size. MinHash bands
-retrieve the templates that a window may hold, and the exact share of a template's shingles in the window decides.
+retrieve the templates that a window may hold. Every passage of the window is then verified: by the exact share of the
+template's shingles that it has, and by the phrases that tell the licence from its relatives.
 """
 
 import math
@@ -16,14 +17,14 @@ from pyspark.sql import functions as F
 from clutchwork.llm.batches import PerWorker, map_texts
 from clutchwork.llm.corpus import read_corpus, whole_text
 from clutchwork.llm.license_templates import TEMPLATES, Template
-from clutchwork.llm.ragged import min_hashes, mix, offsets_of, owners_of, portions, ranges
+from clutchwork.llm.ragged import distinct, locate, min_hashes, mix, offsets_of, owners_of, portions, ranges
 from clutchwork.llm.words import shingles, split_terms, utf8_bytes
 
 SHINGLE_WORDS = 3
+# A passage may be this much longer than its template, through inserted words.
+STRETCH = 1.25
 
 _ROWS_PER_BAND = 2
-# A passage may be this much longer than its template, through inserted words, and still lie within one window.
-_STRETCH = 1.25
 _FILTER_BITS = 20
 _SHINGLES_PER_STEP = 50_000
 _MATCHES = "array<struct<license: string, containment: double, start: long, end: long>>"
@@ -40,31 +41,72 @@ def bands_needed(similarity: float, collision_probability: float) -> int:
 
 
 class _Hit(NamedTuple):
-    """A template found in a text, from its `first` to its `last` shingle there."""
+    """A template found in a text, from its `first` to its `last` shingle there.
+
+    `fit` is how many of the shingles from the first on, over the template's own length, are the template's.
+    """
 
     license: str
     shared: int
     containment: float
+    fit: int
     first: int
     last: int
 
 
+def _shingles_of(text: str) -> np.ndarray:
+    return shingles(split_terms(pa.array([text])), SHINGLE_WORDS)[0]
+
+
+class _Pattern:
+    """A template as shingles."""
+
+    def __init__(self, template: Template, containment: float):
+        hashes = _shingles_of(template.text)
+        self.length, self.members = len(hashes), distinct(hashes)
+        self.needed = math.ceil(containment * len(self.members) - 1e-9)
+        self._license, self._deciding = template.license, list(map(_shingles_of, template.deciding))
+
+    def passages(self, window: np.ndarray, start: int) -> Iterator[_Hit]:
+        """The match, if any, that begins at each of the template's shingles in a `window` that begins at `start`."""
+        member, width = locate(self.members, window), math.floor(STRETCH * self.length)
+        places = np.flatnonzero(member >= 0)
+        if len(places) < self.needed:
+            return
+        # A shingle is new to the passages that begin after its last occurrence and near enough to reach it.
+        order, numbers = np.argsort(member[places], kind="stable"), np.arange(len(places))
+        new_from = np.searchsorted(places, places - width, "right")
+        again = np.flatnonzero(np.diff(member[places[order]]) == 0)
+        np.maximum.at(new_from, order[again + 1], order[again] + 1)
+        shared = np.cumsum(np.bincount(new_from, minlength=len(places))) - numbers
+        fit = np.searchsorted(places, places + self.length) - numbers
+        # Beyond the template's own length, only new shingles prolong a passage.
+        last = places[numbers + fit - 1]
+        np.maximum.at(last, new_from, places)
+        last, matches = np.maximum.accumulate(last), shared >= self.needed
+        for phrase in self._deciding:
+            candidates = np.flatnonzero(window == phrase[0])
+            begins = [at for at in candidates if np.array_equal(window[at : at + len(phrase)], phrase)]
+            matches &= np.append(begins, len(window))[np.searchsorted(begins, places)] + len(phrase) - 1 <= last
+        for count, *extent in np.stack([shared, fit, start + places, start + last], axis=1)[matches].tolist():
+            yield _Hit(self._license, count, count / len(self.members), *extent)
+
+
 class _WindowIndex:
     """The band index of templates that are about equally long, with the windows that suit them."""
 
-    def __init__(self, templates: Sequence[tuple[str, np.ndarray]], containment: float, collision_probability: float):
-        self._licenses = [license for license, _ in templates]
-        self._sets = [frozenset(hashes.tolist()) for _, hashes in templates]
-        self._needed = [math.ceil(containment * len(members) - 1e-9) for members in self._sets]
-        lengths = np.array([len(hashes) for _, hashes in templates])
+    def __init__(self, patterns: Sequence[_Pattern], collision_probability: float):
+        self._patterns = patterns
+        lengths = np.array([pattern.length for pattern in patterns])
         self._stride = math.ceil(lengths.max() / 2)
-        self._width = math.floor(_STRETCH * lengths.max()) + self._stride - 1
+        self._width = math.floor(STRETCH * lengths.max()) + self._stride - 1
         # The bands are set for the worst case: a window that holds just enough of a template and is full otherwise.
-        worst = min(needed / (self._width + len(members) - needed) for needed, members in zip(self._needed, self._sets))
+        worst = min(pattern.needed / (self._width + len(pattern.members) - pattern.needed) for pattern in patterns)
         self._bands = bands_needed(worst, collision_probability)
+        self._fewest_needed = min(pattern.needed for pattern in patterns)
 
-        all_hashes = np.concatenate([hashes for _, hashes in templates])
-        keys = self._band_keys(all_hashes, offsets_of(lengths))
+        all_hashes = np.concatenate([pattern.members for pattern in patterns])
+        keys = self._band_keys(all_hashes, offsets_of([len(pattern.members) for pattern in patterns]))
         self._keys, self._key_templates = np.sort(keys), np.argsort(keys) // self._bands
         self._maybe_known = np.zeros(1 << _FILTER_BITS, bool)
         self._maybe_known[all_hashes >> 64 - _FILTER_BITS] = True
@@ -76,11 +118,13 @@ class _WindowIndex:
             keys = self._band_keys(hashes[ranges(starts[part], lengths[part])], offsets_of(lengths[part]))
             first, end = (np.searchsorted(self._keys, keys, side) for side in ("left", "right"))
             windows = part.start + np.repeat(np.arange(len(keys)) // self._bands, end - first)
-            retrieved = np.unique(windows * len(self._sets) + self._key_templates[ranges(first, end - first)])
-            for window, template in zip(*np.divmod(retrieved, len(self._sets))):
-                text, start = int(texts[window]), starts[window]
-                if hit := self._verified(template, hashes[start : start + lengths[window]], start - offsets[text]):
-                    yield text, hit
+            retrieved = distinct(windows << 32 | self._key_templates[ranges(first, end - first)])
+            for window, template in zip(*np.divmod(retrieved, 1 << 32)):
+                text, start, pattern = int(texts[window]), starts[window], self._patterns[template]
+                for hit in pattern.passages(hashes[start : start + lengths[window]], start - offsets[text]):
+                    # The next window has the passages that begin later, and has them whole.
+                    if offsets[text] + hit.first < start + self._stride:
+                        yield text, hit
 
     def _windows(self, hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The text, start and length of each window. Those with too few of the templates' shingles need no bands."""
@@ -89,7 +133,7 @@ class _WindowIndex:
         starts = offsets[texts] + self._stride * ranges(0, counts)
         ends = np.minimum(starts + self._width, offsets[texts + 1])
         known = offsets_of(self._maybe_known[(hashes >> 64 - _FILTER_BITS).view(np.int64)])
-        possible = np.flatnonzero(known[ends] - known[starts] >= min(self._needed))
+        possible = np.flatnonzero(known[ends] - known[starts] >= self._fewest_needed)
         return texts[possible], starts[possible], ends[possible] - starts[possible]
 
     def _band_keys(self, hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -99,24 +143,16 @@ class _WindowIndex:
             keys = mix(keys + signatures[:, row::_ROWS_PER_BAND])
         return keys.ravel()
 
-    def _verified(self, template: int, window: np.ndarray, start: int) -> _Hit | None:
-        members = self._sets[template]
-        places = {shingle: place for place, shingle in enumerate(window.tolist(), start) if shingle in members}
-        if len(places) < self._needed[template]:
-            return None
-        span = min(places.values()), max(places.values())
-        return _Hit(self._licenses[template], len(places), len(places) / len(members), *span)
-
 
 class LicenseScanner:
     """Matches a fixed set of templates against batches of texts."""
 
-    def __init__(self, templates: Sequence[tuple[str, str]], containment: float, collision_probability: float):
-        hashes, offsets = shingles(split_terms(pa.array([text for _, text in templates], pa.string())), SHINGLE_WORDS)
-        by_size: dict[int, list] = {}
-        for (license, _), own in zip(templates, np.split(hashes, offsets[1:-1])):
-            by_size.setdefault(len(own).bit_length(), []).append((license, own))
-        self._indexes = [_WindowIndex(group, containment, collision_probability) for group in by_size.values()]
+    def __init__(self, templates: Sequence[tuple], containment: float, collision_probability: float):
+        by_size: dict[int, list[_Pattern]] = {}
+        for template in templates:
+            pattern = _Pattern(Template(*template), containment)
+            by_size.setdefault(pattern.length.bit_length(), []).append(pattern)
+        self._indexes = [_WindowIndex(group, collision_probability) for group in by_size.values()]
 
     def scan(self, texts: pa.Array) -> pa.Array:
         """The matches of each non-null text in order, with spans in code points."""
@@ -145,14 +181,14 @@ def find_licenses(
 ) -> DataFrame:
     """`doc_id`, the sorted distinct `licenses` of each row's text, and their `matches` with containment and span.
 
-    A passage matches if it has `containment` of a template's three-word shingles, ignoring case and punctuation. Even
-    the weakest such passage is retrieved with `collision_probability`. Of overlapping matches the one with the most
-    shared shingles wins, then the more complete, then the first by name. A null or empty text has no match, and
-    repeated rows are scanned each.
+    A passage matches if it has `containment` of a template's three-word shingles and all its deciding phrases, ignoring
+    case and punctuation, and is at most a quarter longer. Even the weakest such passage is retrieved with
+    `collision_probability`. Of overlapping matches the one with the most shared shingles wins, then the more complete,
+    then the first by name. A null or empty text has no match, and repeated rows are scanned each.
     """
-    texts = pa.array([template.text for template in templates], pa.string())
+    texts = pa.array([text for template in templates for text in (template.text, *template.deciding)], pa.string())
     if (np.diff(split_terms(texts).offsets) < SHINGLE_WORDS).any():
-        raise ValueError(f"a template needs at least {SHINGLE_WORDS} words")
+        raise ValueError(f"a template and each of its deciding phrases need at least {SHINGLE_WORDS} words")
     settings = list(map(tuple, templates)), containment, collision_probability
     scanner = PerWorker(docs.sparkSession, settings, lambda arguments: LicenseScanner(*arguments))
     matches = map_texts(lambda portion: scanner.get().scan(portion), whole_text(), _MATCHES)
@@ -167,7 +203,7 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _best_apart(hits: set[_Hit]) -> list[_Hit]:
     chosen, taken = [], set()
-    for hit in sorted(hits, key=lambda hit: (-hit.shared, -hit.containment, hit.license, hit.last - hit.first, hit)):
+    for hit in sorted(hits, key=lambda hit: (-hit.shared, -hit.containment, hit.license, -hit.fit, hit)):
         if taken.isdisjoint(places := range(hit.first, hit.last + 1)):
             chosen.append(hit)
             taken.update(places)

@@ -1,14 +1,17 @@
 """Licence notices are found wherever they stand, and told apart from their relatives."""
 
 import random
+import re
+import textwrap
+from importlib.resources import files
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from clutchwork.llm.license_scan import LicenseScanner, bands_needed, find_licenses, license_report
-from clutchwork.llm.license_templates import TEMPLATES, Template
-from tests.llm.support import documents, in_order, odd_rows, prose, tuples
+from clutchwork.llm.license_templates import TEMPLATES, Template, whole_texts
+from tests.llm.support import documents, edited, in_order, odd_rows, prose, tuples
 
 
 def scan(texts, templates=TEMPLATES):
@@ -35,6 +38,76 @@ def test_containment_is_exact_and_its_threshold_inclusive():
     assert found == [[0.8]] * 200 + [[]] * 200
 
 
+PUBLISHED = "General Public License as published by the Free Software Foundation"
+
+
+@pytest.mark.parametrize(
+    ("notice", "licenses"),
+    [
+        (f"under the terms of the GNU Lesser {PUBLISHED}; either version 2 of the License", ["LGPL-2.0"]),
+        (f"under the terms of the GNU Library {PUBLISHED}; either version 2 of the License", ["LGPL-2.0"]),
+        (f"under the terms of the GNU Lesser {PUBLISHED}; either version 2.1, or later", ["LGPL-2.1"]),
+        (f"under the terms of the GNU Affero {PUBLISHED}, either version 3 of the License", ["AGPL-3.0"]),
+        (f"under the terms of the GNU {PUBLISHED}; version 2 of the License", ["GPL-2.0"]),
+        (f"under the terms of the GNU {PUBLISHED}, version 3.", ["GPL-3.0"]),
+        (f"under the terms of the GNU {PUBLISHED}; either version 7 of the License", []),
+        ("the GNU Lesser General Public License, version unknown", []),
+        ("// SPDX-License-Identifier: MIT", ["MIT"]),
+        ("# SPDX-License-Identifier: LGPL-2.1-or-later", ["LGPL-2.1"]),
+        ("Licensed under Apache License 2.0", ["Apache-2.0"]),
+        ("<a href='https://creativecommons.org/licenses/by-sa/4.0/'>", ["CC-BY-SA-4.0"]),
+    ],
+)
+def test_relatives_are_told_apart_and_usual_notices_are_found(notice, licenses):
+    assert [match["license"] for match in scan([notice])[0]] == licenses
+
+
+def test_edited_whole_texts_name_their_own_licence_and_none_that_they_mention():
+    rng, originals = random.Random(5), whole_texts(files("clutchwork.llm") / "licenses")
+    texts = [" ".join(edited(rng, template.text.split(), len(template.text) // 400)) for template in originals]
+    for template, (match,) in zip(originals, scan(texts), strict=True):
+        assert match["license"] == template.license and 0.9 < match["containment"] < 1
+
+
+def matches_by_hand(text, templates):
+    def shingles(passage):
+        words = re.findall("[a-z0-9]+", passage.lower())
+        return [f"<{' '.join(words[at : at + 3])}>" for at in range(len(words) - 2)]
+
+    words, own, hits = list(re.finditer("[a-z0-9]+", text.lower())), shingles(text), []
+    for template in templates:
+        members, length = set(shingles(template.text)), len(shingles(template.text))
+        starts = [at for at, shingle in enumerate(own) if shingle in members]
+        for first in starts if 5 * len(members & set(own)) >= 4 * len(members) else []:
+            window = own[first : first + length * 5 // 4]
+            if 5 * len(shared := members.intersection(window)) >= 4 * len(members):
+                first_places = {shingle: at for at, shingle in reversed(list(enumerate(window)))}
+                fitting = [at for at, shingle in enumerate(window[:length]) if shingle in members]
+                span = max(*map(first_places.get, shared), *fitting)
+                if all("".join(shingles(phrase)) in "".join(window[: span + 1]) for phrase in template.deciding):
+                    share = len(shared) / len(members)
+                    hits.append((-len(shared), -share, template.license, -len(fitting), first, span))
+    chosen = []
+    for _, share, license, _, first, span in sorted(hits):
+        if all(first > last or first + span < other for other, last, *_ in chosen):
+            chosen.append((first, first + span, license, -share))
+    return [(*found, words[first].start(), words[last + 2].end()) for first, last, *found in sorted(chosen)]
+
+
+def test_against_every_window_of_every_template():
+    rng, texts = random.Random(6), []
+    passages = [template for template in TEMPLATES if 100 < len(template.text) < 13_000]
+    for _ in range(25):
+        words = []
+        for template in [*rng.sample(passages, 2), *rng.sample(TEMPLATES[-300:], 3)]:
+            original = template.text.split()
+            words += prose(rng, rng.randrange(30)) + edited(rng, original, rng.randrange(len(original) // 7 + 2))
+        texts.append(textwrap.fill(" ".join(words), rng.randrange(60, 90), subsequent_indent=" * "))
+    found = [[tuple(match.values()) for match in matches] for matches in scan(texts)]
+    assert found == [matches_by_hand(text, TEMPLATES) for text in texts]
+    assert sum(match[1] < 1 for matches in found for match in matches) > 10
+
+
 def test_scattered_phrases_are_no_match():
     filler = " ".join(prose(random.Random(3), 50))
     assert scan([f"GNU General Public {filler} General Public License {filler} Public License version 3"]) == [[]]
