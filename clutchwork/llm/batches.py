@@ -1,6 +1,7 @@
 """Running Arrow and NumPy code over texts in portions of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -14,6 +15,7 @@ from clutchwork.llm.ragged import portions
 PORTION_BYTES = 1 << 20
 # What a text counts for at least, which bounds the rows of a portion too.
 _ROW_BYTES = 64
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_portions(texts: pa.Array, limit: int = PORTION_BYTES) -> Iterator[slice]:
@@ -39,6 +41,17 @@ def map_texts(
     return F.arrow_udf(per_text, result_type)(text)
 
 
+@contextmanager
+def small_batches(spark: SparkSession, limit: int) -> Iterator[None]:
+    """For the jobs run within the block, Spark closes a batch for Python once it has `limit` bytes."""
+    before = spark.conf.get(_BATCH_BYTES)
+    spark.conf.set(_BATCH_BYTES, limit)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_BYTES, before)
+
+
 def struct_array(**fields) -> pa.StructArray:
     """Equally long arrays as the fields of one."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
