@@ -4,6 +4,9 @@ Each text is embedded as 128 MinHash tokens. A run starts with all texts in one
 again on sampled tokens, so that texts stay together as long as they share every token on the path. A bucket is
 compared by brute force once it is small, or so uniform that splitting would not shrink it. As many runs as the target
 recall needs are made side by side.
+
+A large, uniform bucket is a family of near copies. Its core is linked by distances to a pivot alone (see `families`),
+and only the texts outside the core are compared, with it and with each other.
 """
 
 import math
@@ -21,6 +24,7 @@ from clutchwork.llm.batches import map_texts, struct_array
 from clutchwork.llm.brute_force import TILE_RESULT, compare_tile
 from clutchwork.llm.components import component_roots
 from clutchwork.llm.corpus import document_key, read_corpus, whole_text, wrapped
+from clutchwork.llm.families import family_cores
 from clutchwork.llm.ragged import arrow_lists, min_hashes
 from clutchwork.llm.words import shingles, split_words
 from clutchwork.operators.joins import lookup_join
@@ -101,7 +105,7 @@ def _classified(docs: DataFrame, settings: JoinSettings) -> DataFrame:
         texts = embedded.groupBy("digest").agg(F.min("rank").alias("first"), F.count("*").alias("copies"), *summary)
         nodes = store(texts.withColumn("node", F.monotonically_increasing_id()))
         leaves = _leaf_buckets(nodes.select("node", "size", "tokens"), settings, store)
-        compared = store(_compare(leaves, nodes.select("node", "digest", "copies"), rows, settings))
+        compared = store(_compare(leaves, nodes.select("node", "digest", "copies"), rows, settings, store))
 
         roots = component_roots(compared.select("node", "root"), store)
         links = compared.groupBy("node").agg(F.sum("links").alias("links"))
@@ -154,11 +158,14 @@ def _leaf_buckets(sets: DataFrame, settings: JoinSettings, store: Callable) -> D
             break
         frontier = unsettled.join(sets, "node")
     merged = store(reduce(DataFrame.union, leaves).distinct())
-    blocks = F.ceil(F.greatest(F.count("*") / settings.block_texts, F.sum("size") / settings.block_shingles))
-    sized = store(merged.groupBy("bucket").agg(blocks.alias("blocks")))
+    sized = store(merged.groupBy("bucket").agg(_blocks(F.count("*"), F.sum("size"), settings).alias("blocks")))
     return lookup_join(merged, sized, ["bucket"], spread_by="node")
 
 
+def _blocks(texts: Column, shingles: Column, settings: JoinSettings) -> Column:
+    return F.ceil(F.greatest(texts / settings.block_texts, shingles / settings.block_shingles))
+
+
 def _split(members: DataFrame, threshold: float) -> DataFrame:
     """Extend each path by 1 / `threshold` of the member's tokens on average. The path alone decides which."""
     draw = F.pmod(F.xxhash64("path"), F.lit(1 << 20)) / (1 << 20)
@@ -167,16 +174,68 @@ def _split(members: DataFrame, threshold: float) -> DataFrame:
     return members.withColumn("branch", F.explode(branches)).withColumn("path", F.xxhash64("path", "branch", token))
 
 
-def _compare(leaves: DataFrame, nodes: DataFrame, rows: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Brute-force every leaf bucket on the real texts, one pair of its blocks per group."""
+def _compare(
+    leaves: DataFrame, nodes: DataFrame, rows: DataFrame, settings: JoinSettings, store: Callable
+) -> DataFrame:
+    """Rows of `node`, some of its `links` and a `root` that it is connected to, for all pairs within leaf buckets."""
     memberships = leaves.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("bucket", "blocks"))).alias("leaves"))
-    members = rows.select("digest", "text").dropDuplicates(["digest"]).join(memberships.join(nodes, "node"), "digest")
-    members = members.select("*", F.posexplode("leaves").alias("place", "leaf"))
-    own, other = F.pmod(F.xxhash64("node"), "leaf.blocks"), F.col("other")
-    tiles = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("leaf.blocks") - 1))).select(
+    texts = rows.select("digest", "text").dropDuplicates(["digest"])
+    if leaves.where("blocks > 1").count() == 0:
+        whole = F.transform("leaves", lambda leaf: _placed(leaf.bucket, F.lit(0), leaf.blocks))
+        placed = memberships.select("node", whole.alias("leaves"), F.lit(None).cast("long").alias("family"))
+        return _compare_tiles(texts.join(placed.join(nodes, "node"), "digest"), settings)
+
+    members = store(texts.join(memberships.join(nodes, "node"), "digest"))
+    largest = F.array_max(F.transform("leaves", lambda leaf: F.struct(leaf.blocks, F.bitwise_not(leaf.bucket))))
+    homes = members.select("node", "copies", "text", largest.cast("struct<blocks: long, family: long>").alias("home"))
+    crowded = homes.select("node", "copies", "text", "home.*").where("blocks > 1")
+    cores = store(family_cores(crowded, settings.threshold, settings.shingle_words, store))
+    placed = _placed_around_cores(leaves.drop("blocks").join(cores.drop("copies"), "node", "left"), settings, store)
+
+    totals = store(cores.groupBy("family").agg(F.sum("copies").alias("all_copies"), F.min("node").alias("root")))
+    linked = lookup_join(cores, totals, ["family"], spread_by="node")
+    compared = _compare_tiles(members.drop("leaves").join(placed, "node"), settings)
+    return compared.union(linked.select("node", F.col("all_copies") - F.col("copies"), "root"))
+
+
+def _placed(bucket: Column, block: Column, partners: Column) -> Column:
+    """A text's `block` in a `bucket`. It is compared with the blocks from 0 to below `partners`."""
+    return F.struct(bucket.alias("bucket"), block.cast("long").alias("block"), partners.alias("partners"))
+
+
+def _placed_around_cores(leaves: DataFrame, settings: JoinSettings, store: Callable) -> DataFrame:
+    """Put the largest core in each bucket into blocks of its own, after the others, that do not meet each other."""
+    leaves = store(leaves)
+    parts = leaves.groupBy("bucket", "family").agg(F.count("*").alias("texts"), F.sum("size").alias("size"))
+    largest = F.max(F.when(F.isnotnull("family"), F.struct("texts", "size", "family"))).alias("core")
+    buckets = parts.groupBy("bucket").agg(F.sum("texts").alias("texts"), F.sum("size").alias("size"), largest)
+    others = (F.col(name) - F.coalesce(f"core.{name}", F.lit(0)) for name in ("texts", "size"))
+    layout = buckets.select(
+        "bucket",
+        F.col("core.family").alias("core"),
+        _blocks(F.col("core.texts"), F.col("core.size"), settings).alias("core_blocks"),
+        _blocks(*others, settings).alias("blocks"),
+    )
+    draw, bucket, blocks = F.xxhash64("node"), F.col("bucket"), F.col("blocks")
+    inside = _placed(bucket, blocks + F.pmod(draw, "core_blocks"), blocks)
+    outside = _placed(bucket, F.pmod(draw, blocks), blocks + F.coalesce("core_blocks", F.lit(0)))
+    place = F.when(F.col("family") == F.col("core"), inside).otherwise(outside)
+    placed = F.sort_array(F.collect_list(place)).alias("leaves")
+    return lookup_join(leaves, store(layout), ["bucket"], spread_by="node").groupBy("node", "family").agg(placed)
+
+
+def _compare_tiles(members: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Brute-force every leaf bucket on the real texts, one pair of its blocks per group."""
+    members = members.select("*", F.posexplode("leaves").alias("place", "leaf")).where("leaf.partners > 0")
+    own, other = F.col("leaf.block"), F.col("other")
+    others = F.explode(F.sequence(F.lit(0).cast("long"), F.col("leaf.partners") - 1))
+    # A core has counted its own pairs, like a bucket before all others. Its id is negative, unlike theirs.
+    earlier = F.slice("leaves.bucket", 1, "place")
+    earlier = F.when(F.isnull("family"), earlier).otherwise(F.array_append(earlier, F.col("family")))
+    tiles = members.withColumn("other", others).select(
         _tile(F.col("leaf.bucket"), own, other).alias("tile"),
         F.signum(own - other).cast("int").alias("side"),
-        F.slice("leaves.bucket", 1, "place").alias("earlier_buckets"),
+        earlier.alias("earlier_buckets"),
         *("node", "copies", "text"),
     )
     threshold, width = settings.threshold, settings.shingle_words

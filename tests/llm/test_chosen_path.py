@@ -60,6 +60,26 @@ def test_deep_recursion_and_small_tiles_change_nothing(crowded_spark, monkeypatc
     assert tuples(similarity_classes(documents(crowded_spark, rows), cramped), *RESULT) == classes_by_hand(rows)
 
 
+def near_copies(size, most_edits, seed=2):
+    rng = random.Random(seed)
+    original = prose(rng, 200)
+    return [" ".join([*edited(rng, original, rng.randint(0, most_edits)), f"copy{number}"]) for number in range(size)]
+
+
+def test_cores_their_fringes_and_their_copies_against_all_pairs(crowded_spark):
+    texts = near_copies(260, 5) + near_copies(90, 1, seed=3)
+    texts += [f"{text} and a closing line that only some have" for text in texts[:80]] + texts[:300:7]
+    rows = list(enumerate(texts))
+    found = similarity_classes(documents(crowded_spark, rows), JoinSettings(block_texts=40))
+    assert tuples(found, *RESULT) == classes_by_hand(rows)
+
+
+def test_a_tight_family_is_linked_without_comparing_any_pair(spark, monkeypatch):
+    monkeypatch.setattr(chosen_path, "compare_tile", None)
+    found = similarity_classes(documents(spark, enumerate(near_copies(3000, 1))))
+    assert found.groupBy("class_id", "n_links").count().collect() == [(0, 2999, 3000)]
+
+
 def test_pairs_at_the_threshold_reach_the_target_recall(spark, monkeypatch):
     monkeypatch.setattr(chosen_path, "_UNIFORM_SIMILARITY", 2)
     texts = [" ".join(f"{pair}-{n}" for n in range(length)) for pair in range(400) for length in (44, 54)]
