@@ -62,7 +62,8 @@ def fit_quality_model(
     """Minimise the non-negative risk, with the rows whose `doc_id` is in `trusted` as positives and all as unlabelled.
 
     The `prior` is estimated unless it is given. Null, repeated and unknown ids in `trusted` have no effect. Without
-    any positive nothing can be learnt, and the model scores everything 0.5.
+    any positive nothing can be learnt, and the model scores everything 0.5. A risk that is still changing after 100
+    passes raises a RuntimeError.
     """
     marks = trusted.select("doc_id", F.lit(True).alias("trusted")).distinct()
     rows = features.join(marks, "doc_id", "left").select(F.isnotnull("trusted").alias("trusted"), *_NAMES)

@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from clutchwork.llm.corpus import tokenizer_file
-from clutchwork.llm.cutting_stock import best_pattern, plan_patterns
+from clutchwork.llm.cutting_stock import best_pattern, plan_patterns, solve_relaxation
 from clutchwork.llm.packing import cut_documents, pack_pieces, packing_layout, padded_sequences
 from tests.llm.support import documents, in_order, odd_rows
 
@@ -46,6 +46,21 @@ def test_knapsack_against_all_patterns():
         assert sizes @ best <= 23 and best @ prices == pytest.approx((patterns @ prices).max())
 
 
+def test_the_linear_program_against_every_basis_of_full_patterns():
+    rng, sizes = np.random.default_rng(2), np.array([5, 7, 9, 12])
+    patterns = [row for row in itertools.product(range(5), repeat=4) if 23 - 5 < sizes @ row <= 23]
+    # A basis may also make a surplus of some size, which costs no bin.
+    columns, costs = np.vstack([patterns, -np.eye(4)]), np.append(np.ones(len(patterns)), np.zeros(4))
+    bases = np.array(list(itertools.combinations(range(len(columns)), 4)))
+    bases = bases[np.abs(np.linalg.det(columns[bases])) > 0.5]
+    for counts in rng.integers(1, 10_000, (40, 4)):
+        uses = counts @ np.linalg.inv(columns[bases])
+        fewest = (uses * costs[bases]).sum(axis=1)[(uses > -1e-9).all(axis=1)].min()
+        chosen, bins = solve_relaxation(sizes, counts, 23)
+        assert (chosen @ sizes <= 23).all() and bins @ chosen == pytest.approx(counts, abs=1e-3)
+        assert bins.sum() == pytest.approx(fewest, abs=0.5)
+
+
 def test_column_generation_beats_first_fit_decreasing():
     # First-fit decreasing needs 11,000 bins for these items.
     patterns = plan_patterns({51: 6000, 27: 6000, 26: 6000, 23: 12_000}, 100)

@@ -3,11 +3,14 @@
 import random
 import zlib
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from clutchwork.llm.quality_classifier import quality_scores, score_quality
+from clutchwork.llm import quality_classifier
+from clutchwork.llm.quality_classifier import fit_quality_model, quality_scores, score_quality
+from clutchwork.llm.text_features import FEATURES
 from tests.llm.support import documents, odd_rows, prose, tuples
 
 
@@ -44,6 +47,43 @@ def test_held_out_labels_are_predicted_and_have_no_influence(spark, larger_sampl
     assert again == pytest.approx({doc_id: row.score for doc_id, row in scores.items()})
 
 
+@pytest.fixture
+def few_positives(spark):
+    """Random features, and so few trusted rows that a model can tell them from all the others."""
+    values = np.random.default_rng(1).normal(size=(120, FEATURES))
+    columns = {f"feature_{number}": column for number, column in enumerate(values.T)}
+    features = spark.createDataFrame(pa.table({"doc_id": np.arange(120), **columns})).coalesce(2)
+    return values, features, features.where("doc_id < 20")
+
+
+def test_the_fit_minimises_the_clamped_risk_where_the_plain_one_would_turn_negative(few_positives):
+    values, features, trusted = few_positives
+    design = np.insert(values - values.mean(axis=0), 0, 1, axis=1)
+    penalty = 0.05 * np.append(0.001, values.var(axis=0) + 0.03**2)
+
+    def risk(weights):
+        margins = design @ weights
+        as_bad, as_good, chance = np.logaddexp(0, margins), np.logaddexp(0, -margins), 1 / (1 + np.exp(-margins))
+        share = np.where(np.arange(120) < 20, 0.5 / 20, 0)
+        negative = (1 / 120 - share) @ as_bad
+        slope = (share * (chance - 1) + (negative > 0) * (1 / 120 - share) * chance) @ design + penalty * weights
+        return share @ as_good + max(negative, 0) + penalty @ weights**2 / 2, slope, negative
+
+    weights, lowest = np.zeros(FEATURES + 1), np.inf
+    for step in range(20_000):
+        value, slope, _ = risk(weights)
+        weights, lowest = weights - slope / (1 + step / 20), min(lowest, value)
+    model = fit_quality_model(features, trusted, prior=0.5, ridge=0.05)
+    value, _, negative = risk(np.array([model.intercept + values.mean(axis=0) @ model.weights, *model.weights]))
+    assert value == pytest.approx(lowest, abs=1e-3) and negative == pytest.approx(0, abs=1e-3)
+
+
+def test_a_fit_that_does_not_settle_is_an_error(few_positives, monkeypatch):
+    monkeypatch.setattr(quality_classifier, "_MAX_PASSES", 2)
+    with pytest.raises(RuntimeError, match="still changing"):
+        fit_quality_model(*few_positives[1:], prior=0.5)
+
+
 def test_without_positives_every_score_is_a_half(spark):
     scores = score_quality(documents(spark, [(1, "a"), (2, None)]), documents(spark, []))
     assert tuples(scores, "doc_id", "score") == [(1, 0.5), (2, 0.5)]

@@ -3,10 +3,12 @@
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from clutchwork.llm.quality_rules import filter_documents, judge_documents, quality_verdicts
+from clutchwork.llm.quality_rules import filter_documents, host_verdicts, judge_documents, quality_verdicts
 from tests.llm.support import documents, in_order, odd_rows, prose, tuples, words_in
 
 MEASURES = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -61,6 +63,22 @@ def test_a_bad_host_loses_its_good_pages_but_a_small_one_does_not(spark):
     assert dict(kept.groupBy("source").count().collect()) == expected
 
 
+def test_shrunk_rates_against_an_analysis_of_variance_over_every_document(spark):
+    rng = np.random.default_rng(3)
+    sizes, true_rates = rng.integers(1, 40, 1500), rng.beta(2, 8, 1500)
+    host = np.repeat(np.arange(1500), sizes)
+    failed = rng.random(len(host)) < true_rates[host]
+    own_rates = np.bincount(host, failed) / sizes
+    within = np.sum((failed - own_rates[host]) ** 2) / (len(host) - 1500)
+    between = np.sum((own_rates[host] - failed.mean()) ** 2) / 1499
+    weight = within / (between - within) * np.sum(1 - sizes[host] / len(host)) / 1499
+
+    measured = spark.createDataFrame(pa.table({"host": host, "failed": failed}))
+    rates = np.array([row.host_failure_rate for row in sorted(host_verdicts(measured, 0.5).collect())])
+    assert rates == pytest.approx((sizes * own_rates + weight * failed.mean()) / (sizes + weight))
+    assert rates == pytest.approx((sizes * own_rates + 2) / (sizes + 10), abs=0.03)
+
+
 def test_filter_follows_the_verdict_of_each_odd_row(spark):
     rows = [(*row, None) for row in [*odd_rows(), (9100, "same id but short"), (None, "no id and short")]]
     expected = in_order(row[:2] for row in rows if not measured_by_hand(*row[:2])[-1] and "<|" not in row[1])
