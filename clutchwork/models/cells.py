@@ -19,8 +19,8 @@ from clutchwork.session import cached, materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_SUMS = "name string, shape array<long>, values array<double>"
-_SUMS_PER_TASK = 64
+_SUMS = "name string, shape array<long>, values binary"
+_SUMS_PER_TASK, _NUMBERS_PER_TASK = 64, 1 << 24
 # A site is split if it has more than this share of the cells, which bounds the number of split sites.
 _SPLIT_SHARE = 1 / 128
 
@@ -36,21 +36,23 @@ class Cells:
         self._partitions = rows.rdd.getNumPartitions()
 
     def years(self) -> list[int]:
-        """The distinct years, those with the most cells first."""
-        counts = self._rows.groupBy("year").count().collect()
-        return [year for _, year in sorted((-cells, year) for year, cells in counts)]
+        """The distinct years in ascending order."""
+        return sorted(year for (year,) in self._rows.select("year").distinct().collect())
 
-    def total(self, contribution: Callable[[Columns], Mapping[str, np.ndarray]]) -> dict[str, np.ndarray]:
-        """Add up the named arrays that `contribution` gives for each batch; nothing if there are no rows."""
-        by_site = self._by_site
+    def total(self, contribution: Callable[[Columns], Columns], size: int = 1) -> dict[str, np.ndarray]:
+        """Add up the named arrays that `contribution` gives for each batch; nothing if there are no rows.
+
+        The larger their `size` in numbers, the fewer partial sums meet in one place.
+        """
+        by_site, fan_in = self._by_site, min(max(_NUMBERS_PER_TASK // size, 2), _SUMS_PER_TASK)
         sums = self._rows.mapInArrow(lambda batches: _packed(map(contribution, _columns(batches, by_site))), _SUMS)
         # With many partitions, their sums are added up in a tree before they are fetched.
         partitions = self._partitions
-        while partitions > _SUMS_PER_TASK:
-            partitions = math.ceil(partitions / _SUMS_PER_TASK)
+        while partitions > fan_in:
+            partitions = math.ceil(partitions / fan_in)
             sums = sums.repartition(partitions, F.spark_partition_id())
             sums = sums.mapInArrow(lambda batches: _packed(_unpacked(batches)), _SUMS)
-        return _added({name: np.reshape(values, shape)} for name, shape, values in sums.collect())
+        return _added(_named_array(*row) for row in sums.collect())
 
     def map(self, derive: Callable[[Columns], Columns], schema: str) -> DataFrame:
         """The rows that `derive` makes of each batch of whole sites."""
@@ -132,8 +134,12 @@ def _added(parts: Iterable[Mapping[str, np.ndarray]]) -> dict[str, np.ndarray]:
 def _packed(parts: Iterable[Mapping[str, np.ndarray]]) -> Iterator[pa.RecordBatch]:
     for name, values in _added(parts).items():
         shape = pa.array([np.shape(values)], pa.list_(pa.int64()))
-        yield pa.record_batch({"name": [name], "shape": shape, "values": [np.ravel(values)]})
+        yield pa.record_batch({"name": [name], "shape": shape, "values": [np.asarray(values, float).tobytes()]})
 
 
 def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
-    return ({row["name"]: np.reshape(row["values"], row["shape"])} for batch in batches for row in batch.to_pylist())
+    return (_named_array(**row) for batch in batches for row in batch.to_pylist())
+
+
+def _named_array(name: str, shape: Sequence[int], values: bytes) -> dict[str, np.ndarray]:
+    return {name: np.frombuffer(values).reshape(shape)}

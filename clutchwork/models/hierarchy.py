@@ -1,7 +1,8 @@
 """Bayesian regressions with site and year effects, by a nested Laplace approximation.
 
 A Markov chain would need thousands of passes over the data; this takes ten or twenty. The site effects,
-whose number grows with the data, are integrated out on the executors and never gathered.
+whose number grows with the data, are integrated out on the executors and never gathered. The coefficients
+and the effects of all years have one joint posterior, whose size follows the calendar and not the data.
 
 Priors: coefficients are normal around 0 with standard deviation 5. Site and year effects are normal around
 0, and the logarithms of their standard deviations are normal around log 0.3 with standard deviation 1.
@@ -17,7 +18,16 @@ from pyspark.sql import DataFrame
 from clutchwork.models.cells import Cells
 from clutchwork.models.newton import newton_step
 from clutchwork.models.regression import Regression, fit_ridge
-from clutchwork.models.site_effects import CellBatch, Effects, Shared, SiteEffects, SiteSums, spread_derivatives, times
+from clutchwork.models.site_effects import (
+    CellBatch,
+    Effects,
+    Shared,
+    SiteEffects,
+    SiteSums,
+    contribution_of,
+    described,
+    spread_derivatives,
+)
 from clutchwork.sources.inline import inline_table
 
 COEFFICIENT, YEAR_EFFECT, SITE_EFFECT, SPREAD = "coefficient", "year_effect", "site_effect", "spread"
@@ -32,9 +42,6 @@ _SLOWEST_PACE = 0.1
 # The search ends when every step is within this share of a posterior standard deviation, or is negligible.
 _SETTLED = 0.05
 _NEGLIGIBLE_STEP = 1e-5
-# Every year has an effect. The full covariance is kept for this many of the fullest years only, so that the thousands
-# of mistyped years in a vast log cost memory in proportion to their number and not to its square.
-_JOINT_YEARS = 48
 
 
 @dataclass(frozen=True)
@@ -56,7 +63,7 @@ class Posterior:
         return float(self.shared.coefficients[0, at]), math.sqrt(self.shared.covariance[at, at])
 
     def draw(self, count: int, seed: int = 0) -> dict[tuple[str, str, str], np.ndarray]:
-        """Draws of the shared parameters by predictor, kind and term; joint, but for spreads and rare years."""
+        """Draws of the shared parameters by predictor, kind and term; joint, but for the spreads."""
         shared, model, random = self.shared, self.shared.model, np.random.default_rng(seed)
 
         def normal(mean: np.ndarray, covariance: np.ndarray) -> np.ndarray:
@@ -67,12 +74,10 @@ class Posterior:
         names = [(model.predictors[row], *columns[column]) for row, column in np.argwhere(estimated)]
         free = estimated.ravel()
         draws = dict(zip(names, normal(shared.coefficients[estimated], shared.covariance[np.ix_(free, free)])))
-        for year, *effect in zip(shared.rare_years, *shared.rare):
-            draws |= {(name, YEAR_EFFECT, str(year)): row for name, row in zip(model.predictors, normal(*effect))}
 
         spreads = {
             "site_sd": (shared.site_spread, self.site_spread_covariance, self.sites),
-            "year_sd": (self.year_spread, self.year_spread_covariance, len(shared.years) + len(shared.rare_years)),
+            "year_sd": (self.year_spread, self.year_spread_covariance, len(shared.years)),
         }
         for at, predictor in enumerate(model.predictors[: model.varying]):
             for name, (modes, covariance, groups) in spreads.items():
@@ -88,7 +93,7 @@ class Posterior:
         """The posterior `mean` and `sd` of each site's effect on each predictor."""
         shared = self.shared
         schema = "site string, predictor string, mean double, sd double"
-        whole = cells.map(lambda batch: CellBatch(shared, batch).by_site(), schema)
+        whole = cells.map(lambda batch: described(shared, batch, CellBatch.by_site), schema)
         if not cells.split_sites:
             return whole
         split = _pass_over(cells, shared, self.split)[1].by_site(np.array(cells.split_sites, object))
@@ -101,7 +106,7 @@ class Posterior:
         """
         shared = self.shared
         schema = "site string, year int, mean double, sd double, own_sd double"
-        return cells.map(lambda batch: CellBatch(shared, batch).by_cell(), schema)
+        return cells.map(lambda batch: described(shared, batch, CellBatch.by_cell), schema)
 
 
 def fit_hierarchy(cells: Cells, model: Regression, drifting: bool = False) -> Posterior:
@@ -109,13 +114,12 @@ def fit_hierarchy(cells: Cells, model: Regression, drifting: bool = False) -> Po
 
     With `drifting`, a site's effect follows a first-order autoregression around its own lasting level.
     """
-    years, rare_years = (np.sort(part) for part in np.split(np.array(cells.years(), int), [_JOINT_YEARS]))
+    years = np.array(cells.years(), int)
     pooled = fit_ridge(cells, model, COEFFICIENT_SD**-2, tolerance=25.0)
     coefficients = np.hstack([pooled.coefficients, np.zeros((len(model.predictors), len(years)))])
     year_spread = np.full(model.varying, USUAL_LOG_SPREAD)
     usual = np.array([USUAL_LOG_SPREAD, USUAL_LOG_SPREAD, _USUAL_PERSISTENCE]) if drifting else year_spread
-    rare = Effects.at_zero(len(rare_years), model.varying)
-    shared = Shared(model, years, coefficients, np.zeros((coefficients.size,) * 2), rare_years, rare, usual, drifting)
+    shared = Shared(model, years, coefficients, np.zeros((coefficients.size,) * 2), usual, drifting)
     split = Effects.at_zero(len(cells.split_sites), len(shared.prior()))
     pace, spread_pace = _Pace(fastest=1.0), _Pace(fastest=3.0)
 
@@ -130,7 +134,6 @@ def fit_hierarchy(cells: Cells, model: Regression, drifting: bool = False) -> Po
 
         inner_loops_settled = update.year_spread_settled and not sums.get("unsettled_sites")
         steps = [(update.step, update.covariance), (spread_step, spread_covariance)]
-        steps.append((update.rare.modes - shared.rare.modes, update.rare.covariance))
         converged = passes > 1 and inner_loops_settled and all(_is_settled(*each) for each in steps)
 
         split = split_effects.advanced(step) if split_effects else split
@@ -138,7 +141,6 @@ def fit_hierarchy(cells: Cells, model: Regression, drifting: bool = False) -> Po
             shared,
             coefficients=shared.coefficients + step.reshape(coefficients.shape),
             covariance=update.covariance,
-            rare=update.rare,
             site_spread=shared.site_spread + spread_pace.adjusted(spread_step, spread_covariance).clip(-1, 1),
         )
         if converged:
@@ -149,7 +151,7 @@ def fit_hierarchy(cells: Cells, model: Regression, drifting: bool = False) -> Po
 
 def _pass_over(cells: Cells, shared: Shared, split: Effects) -> tuple[dict[str, np.ndarray], SiteEffects | None]:
     """The derivatives by the shared parameters with all sites integrated out, and the effects of the split ones."""
-    sums = cells.total(lambda batch: CellBatch(shared, batch, split if batch["is_split"] else None).contribution())
+    sums = cells.total(lambda batch: contribution_of(shared, batch, split), shared.covariance.size)
     if not cells.split_sites:
         return sums, None
     effects = SiteEffects(shared, split.modes, SiteSums(*map(sums.pop, SiteSums._fields)))
@@ -200,25 +202,18 @@ def _spread_distribution(mode: float, variance: float, groups: int) -> tuple[np.
 
 
 def _is_settled(step: np.ndarray, covariance: np.ndarray) -> bool:
-    deviations = np.sqrt(np.diagonal(covariance, axis1=-2, axis2=-1))
+    deviations = np.sqrt(np.diag(covariance))
     return bool(np.all(np.abs(step) <= np.maximum(_SETTLED * deviations, _NEGLIGIBLE_STEP)))
 
 
 class _Update(NamedTuple):
     step: np.ndarray
     covariance: np.ndarray
-    rare: Effects
     year_spread: np.ndarray
     year_spread_covariance: np.ndarray
     year_spread_settled: bool
 
 
-def _rare_year_effects(present: Effects, sums: dict[str, np.ndarray], precision: np.ndarray) -> Effects:
-    covariance = np.linalg.inv(sums.get("rare_curvature", present.covariance) + precision)
-    step = times(covariance, sums.get("rare_score", 0) - present.modes @ precision)
-    return Effects(present.modes + step.clip(-1, 1), covariance)
-
-
 def _step_with_year_spread(shared: Shared, sums: dict[str, np.ndarray], spread: np.ndarray) -> _Update:
     """The next coefficients and year effects, and the spread of year effects that matches them.
 
@@ -246,18 +241,13 @@ def _step_with_year_spread(shared: Shared, sums: dict[str, np.ndarray], spread:
             np.diag(1 / variances[yearly]),
             slopes,
         )
-        of_year = np.exp(2 * spread)
-        rare = _rare_year_effects(shared.rare, sums, np.diag(1 / of_year))
-        rare_slopes = np.array([np.diag(2 * of_year * unit) for unit in np.eye(len(spread))])
-        rare_score, rare_curvature = spread_derivatives(*rare, np.diag(1 / of_year), rare_slopes)
-
-        spread_curvature += rare_curvature + np.eye(len(spread))
+        spread_curvature += np.eye(len(spread))
         spread_covariance = np.linalg.inv(spread_curvature)
-        spread_step = newton_step(spread_score + rare_score + USUAL_LOG_SPREAD - spread, spread_curvature, 1.0)
+        spread_step = newton_step(spread_score + USUAL_LOG_SPREAD - spread, spread_curvature, 1.0)
         if settled := bool(np.abs(spread_step).max() < 1e-3):
             break
         spread = spread + pace.adjusted(spread_step, spread_covariance).clip(-1, 1)
 
     full_step, full_covariance = np.zeros(free.size), np.zeros((free.size,) * 2)
     full_step[free], full_covariance[square] = step, covariance
-    return _Update(full_step, full_covariance, rare, spread, spread_covariance, settled)
+    return _Update(full_step, full_covariance, spread, spread_covariance, settled)

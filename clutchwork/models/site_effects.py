@@ -3,10 +3,14 @@
 Given the parameters that all sites share, sites are independent. A task can therefore settle the effects of the
 sites that it holds whole, and report only how they bear on the shared parameters. For a site that is split over
 several tasks, each reports sums, and the same step is taken once they are added up.
+
+A site bears only on the years in which it has cells, and its drift over other years integrates out exactly. So sites
+are taken in groups, each laid out over its own years alone.
 """
 
 import sys
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -21,10 +25,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _MAX_STEPS = 60
 _SETTLED = 1e-3
 _NUDGE = 1e-4
+# A group's sites times the square of its years, to which its working memory is proportional.
+_GROUP_SIZE = 1 << 19
 
 
 class Effects(NamedTuple):
-    """The posterior mode and covariance of the effects of each of some sites or years."""
+    """The posterior mode and covariance of the effects of each of some sites."""
 
     modes: np.ndarray
     covariance: np.ndarray
@@ -41,11 +47,9 @@ class Shared:
 
     Attributes:
         model: Each of its varying predictors gets an effect per site and one per year.
-        years: The years whose effects are among the coefficients, ascending.
+        years: The years that have cells, ascending.
         coefficients: A matrix of predictors by terms and then those years.
         covariance: The posterior covariance of the flattened coefficients.
-        rare_years: All other years, ascending.
-        rare: Their effects, whose posteriors are taken to be independent of each other and of the coefficients.
         site_spread: The log standard deviation of each predictor's site effects. With `drifting`, the log
             standard deviation of the drift and the inverse tanh of its year-to-year correlation follow.
         drifting: Whether a site's effect also wanders over `years`; for one predictor only.
@@ -55,18 +59,24 @@ class Shared:
     years: np.ndarray
     coefficients: np.ndarray
     covariance: np.ndarray
-    rare_years: np.ndarray
-    rare: Effects
     site_spread: np.ndarray
     drifting: bool
 
     def prior(self, nudge: np.ndarray | float = 0.0) -> np.ndarray:
-        """The prior covariance of one site's effects: by predictor, or by year and then lasting level if they drift."""
+        """The prior covariance of one site's effects: by predictor, or by year if they drift."""
         spread = self.site_spread + nudge
         if not self.drifting:
             return np.diag(np.exp(2 * spread))
         drift = np.exp(2 * spread[1]) * np.tanh(spread[2]) ** np.abs(np.subtract.outer(self.years, self.years))
-        return np.exp(2 * spread[0]) + np.pad(drift, (0, 1))
+        return np.exp(2 * spread[0]) + drift
+
+    def within(self, years: np.ndarray) -> tuple["Shared", np.ndarray]:
+        """The parameters that concern some of the years, and their places among the flattened coefficients."""
+        terms = len(self.model.terms)
+        columns = np.append(np.arange(terms), terms + np.searchsorted(self.years, years))
+        places = np.arange(self.coefficients.size).reshape(self.coefficients.shape)[:, columns].ravel()
+        coefficients, covariance = self.coefficients[:, columns], self.covariance[np.ix_(places, places)]
+        return replace(self, years=years, coefficients=coefficients, covariance=covariance), places
 
 
 class SiteSums(NamedTuple):
@@ -150,14 +160,13 @@ class CellBatch:
         """The cells of whole sites, or with the present effects of all `split` sites, some cells of those."""
         self._shared, self._cells, self._width = shared, cells, shared.model.varying
         self._terms = design_matrix(cells, shared.model.terms)
-        self._year, self._rare_year = _places(shared.years, cells["year"]), _places(shared.rare_years, cells["year"])
+        self._year = np.searchsorted(shared.years, cells["year"])
         of_terms, of_years = np.split(shared.coefficients.T, [len(shared.model.terms)])
-        self._baseline = self._terms @ of_terms + _or_zero(of_years, self._year)
-        self._baseline[:, : self._width] += _or_zero(shared.rare.modes, self._rare_year)
+        self._baseline = self._terms @ of_terms + of_years[self._year]
 
-        # A slot holds one effect per varying predictor. A site has one slot, and one more per year if it drifts.
+        # A slot holds one effect per varying predictor. A site has one slot, or one per year if it drifts.
         self._sites = cells["site_number"][-1] + 1 if split is None else len(split.modes)
-        self._slots = len(shared.years) + 1 if shared.drifting else 1
+        self._slots = len(shared.years) if shared.drifting else 1
         self._slot = cells["site_number"] * self._slots + self._year % self._slots
         self._starts = np.flatnonzero(np.diff(cells["site_number"], prepend=-1) | np.diff(cells["year"], prepend=0))
 
@@ -176,7 +185,6 @@ class CellBatch:
         scores = self._fit.score + self._skew
         of_years = _summed(scores, self._year, len(self._shared.years))
         direct = {"score": np.hstack([scores.T @ self._terms, of_years.T]).ravel(), "curvature": self._information()}
-        direct |= self._rare_year_derivatives(scores)
         if self._whole is None:
             return direct | self._sums._asdict()
         return direct | {name: direct.get(name, 0) + part for name, part in self._whole.contribution().items()}
@@ -192,10 +200,9 @@ class CellBatch:
         own = self._of_cells(np.einsum("saa->sa", whole.conditional))[:, 0]
         reach = -whole.give.reshape(-1, self._shared.coefficients.size)[self._slot]
         reach[:, :terms] += self._terms
-        reach[self._year >= 0, terms + self._year[self._year >= 0]] += 1
+        reach[np.arange(len(reach)), terms + self._year] += 1
         inherited = np.einsum("nq,nq->n", reach @ self._shared.covariance, reach)
-        of_rare_year = _or_zero(self._shared.rare.covariance, self._rare_year)[:, 0, 0]
-        sd = np.sqrt(own + inherited + of_rare_year)
+        sd = np.sqrt(own + inherited)
         return {"site": cells["site"], "year": cells["year"], "mean": means[:, 0], "sd": sd, "own_sd": np.sqrt(own)}
 
     def _settled_effects(self) -> Effects:
@@ -249,7 +256,7 @@ class CellBatch:
         own, year = self._bends[:, : self._width], self._year[self._starts]
         of_terms = self._by_site(own, self._starts)
         of_years = np.zeros((self._sites * self._slots, *own.shape[1:3], len(self._shared.years)))
-        of_years[self._slot[self._starts][year >= 0], :, :, year[year >= 0]] = own[year >= 0, :, :, 0]
+        of_years[self._slot[self._starts], :, :, year] = own[..., 0]
         links = np.concatenate([of_terms, of_years.reshape(*of_terms.shape[:3], -1)], axis=-1)
         return links.reshape(*links.shape[:2], -1)
 
@@ -263,30 +270,44 @@ class CellBatch:
         blocks[:, terms:, :, terms:] = np.einsum("ypq,yz->pyqz", by_year[..., 0], np.eye(columns - terms))
         return blocks.reshape(predictors * columns, -1)
 
-    def _rare_year_derivatives(self, scores: np.ndarray) -> dict[str, np.ndarray]:
-        width, starts = self._width, self._starts
-        score, bends = np.add.reduceat(scores[:, :width], starts), self._bends[:, :width, :width, 0]
-        if self._whole is not None:
-            score -= times(bends, self._of_cells(self._whole.shift_to_mean)[starts])
-        absorbed = bends @ self._covariance_by_slot().reshape(-1, width, width)[self._slot[starts]] @ bends
-        year, years = self._rare_year[starts], len(self._shared.rare_years)
-        return {"rare_score": _summed(score, year, years), "rare_curvature": _summed(bends - absorbed, year, years)}
+
+def site_groups(shared: Shared, cells: Columns) -> Iterator[tuple[CellBatch, np.ndarray]]:
+    """A batch of whole sites in groups of bounded size, each with the places of its coefficients among all."""
+    years, sites = np.unique(cells["year"]), int(cells["site_number"][-1]) + 1
+    if sites == 1 or sites * len(years) ** 2 <= _GROUP_SIZE:
+        own, places = shared.within(years)
+        yield CellBatch(own, cells), places
+        return
+    middle = np.searchsorted(cells["site_number"], sites // 2)
+    for rows in (slice(middle), slice(middle, None)):
+        half = {name: column[rows] for name, column in cells.items() if np.ndim(column)}
+        yield from site_groups(shared, half | {"site_number": half["site_number"] - half["site_number"][0]})
 
 
-def _places(known: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Each value's place among the ascending `known` ones, or -1."""
-    return np.where(np.isin(values, known), np.searchsorted(known, values), -1)
+def contribution_of(shared: Shared, cells: Columns, split: Effects) -> dict[str, np.ndarray]:
+    """What a batch adds to the derivatives by all shared parameters, given the present effects of the `split` sites."""
+    if cells["is_split"]:
+        return CellBatch(shared, cells, split).contribution()
+    sums = {"score": np.zeros(shared.coefficients.size), "curvature": np.zeros_like(shared.covariance)}
+    for group, places in site_groups(shared, cells):
+        own = group.contribution()
+        sums["score"][places] += own.pop("score")
+        sums["curvature"][np.ix_(places, places)] += own.pop("curvature")
+        sums |= {name: sums.get(name, 0) + part for name, part in own.items()}
+    return sums
 
 
-def _or_zero(table: np.ndarray, places: np.ndarray) -> np.ndarray:
-    return np.concatenate([table, np.zeros((1, *table.shape[1:]))])[places]
+def described(shared: Shared, cells: Columns, describe: Callable[[CellBatch], Columns]) -> Columns:
+    """The rows that `describe` gives for each group of a batch of whole sites, end to end."""
+    parts = [describe(group) for group, _ in site_groups(shared, cells)]
+    return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
 
 
 def _summed(values: np.ndarray, places: np.ndarray, size: int) -> np.ndarray:
-    """Add up `values` by their places, leaving out -1. Equal places mostly follow each other."""
-    starts, sums = np.flatnonzero(np.diff(places, prepend=-2)), np.zeros((size + 1, *values.shape[1:]))
+    """Add up `values` by their places. Equal places mostly follow each other."""
+    starts, sums = np.flatnonzero(np.diff(places, prepend=-1)), np.zeros((size, *values.shape[1:]))
     np.add.at(sums, places[starts], np.add.reduceat(values, starts))
-    return sums[:-1]
+    return sums
 
 
 def _at_most_one(steps: np.ndarray) -> np.ndarray:

@@ -96,6 +96,41 @@ def test_drifting_abundance_recovers_the_dynamics_it_was_simulated_from(spark):
     assert np.mean(np.abs(fitted["mean"] - log_mean) < 1.96 * fitted.sd) == pytest.approx(0.95, abs=0.02)
 
 
+@pytest.mark.parametrize("group_size", [1 << 19, 1])
+def test_sixty_years_of_drift_against_one_dense_fit_of_all_effects(spark, monkeypatch, group_size):
+    monkeypatch.setattr(site_effects, "_GROUP_SIZE", group_size)
+    random, calendar = np.random.default_rng(8), np.append(np.arange(2000, 2057), [2102, 2201, 3020])
+    site, place = np.nonzero(random.random((16, 60)) < np.linspace(0.9, 0.3, 60))
+    year, same_site = calendar[place], site[:, None] == site
+
+    def of_sites(site_sd, drift_sd, persistence):
+        return same_site * (site_sd**2 + drift_sd**2 * persistence ** np.abs(year[:, None] - year))
+
+    wandering = np.linalg.cholesky(of_sites(0.6, 0.4, 0.7)) @ random.standard_normal(len(site))
+    counts = random.poisson(np.exp(4.5 + random.normal(0, 0.5, 60)[place] + wandering))
+    rows = pd.DataFrame({"site": site, "year": year, "count": counts})
+    with held_cells(as_table(spark, rows.assign(intercept=1.0, offset=0.0, weight=1)), by_site=True) as cells:
+        posterior = fit_hierarchy(cells, Regression(poisson_counts, ("nests",), ("intercept",)), drifting=True)
+        fitted = posterior.fitted(cells).toPandas().astype({"site": int}).sort_values(["site", "year"])
+
+    spreads = [*np.exp(posterior.shared.site_spread[:2]), np.tanh(posterior.shared.site_spread[2])]
+    design = np.column_stack([np.ones(len(site)), np.eye(60)[place], np.eye(len(site))])
+    prior = np.pad(of_sites(*spreads), (61, 0))
+    prior[:61, :61] = np.diag([COEFFICIENT_SD**2, *np.repeat(np.exp(2 * posterior.year_spread), 60)])
+    log_means, precision = np.log(counts + 0.5), np.linalg.inv(prior)
+    for _ in range(6):
+        means = np.exp(log_means)
+        covariance = np.linalg.inv(precision + design.T * means @ design)
+        effects = covariance @ design.T @ (means * log_means + counts - means)
+        log_means = design @ effects
+
+    assert posterior.converged and spreads[1:] == pytest.approx([0.4, 0.7], abs=0.1)
+    assert posterior.shared.coefficients[0] == pytest.approx(effects[:61], abs=0.02)
+    assert posterior.shared.covariance == pytest.approx(covariance[:61, :61], rel=0.02, abs=1e-4)
+    assert fitted["mean"].to_numpy() == pytest.approx(log_means, abs=0.03)
+    assert fitted.sd.to_numpy() == pytest.approx(np.sqrt(np.diag(design @ covariance @ design.T)), rel=0.02)
+
+
 def test_each_of_hundreds_of_years_gets_its_own_effect(spark):
     random = np.random.default_rng(5)
     site, year, truth = random.integers(40, size=3000), np.arange(3000) % 300, random.normal(0, 0.6, 300)
