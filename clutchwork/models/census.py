@@ -34,7 +34,8 @@ def census_abundance(
 
     A year's searches are pooled for the dynamic model of `abundance_posterior`. What that expects from the site's other
     years, its treatments and its climate is then weighed against each single count. The interval never reaches below
-    the largest count and allows for the error in detection. Detection and draws of the parameters are saved.
+    the largest count and allows for the error in detection. `detection_clamped` marks the rows that rest on a detection
+    which was held at its limit. Detection and draws of the parameters are saved.
     """
     data, folder = StudyData(spark, data_dir, study), model_folder(spark, output_dir, "census_abundance")
     tally = materialize(_tally(data))
@@ -54,6 +55,7 @@ def census_abundance(
         "abundance",
         F.greatest("most_seen", F.round(F.col("abundance") - widened("lower")).cast("long")).alias("lower"),
         F.round(F.col("abundance") + widened("upper")).cast("long").alias("upper"),
+        "detection_clamped",
     )
     return write_parquet(estimates, child(folder, "abundance"))
 

@@ -22,5 +22,6 @@ WITH searches AS (
 SELECT species_group, technique, sum(n)::BIGINT AS searches,
        sum(CASE WHEN n > 1 THEN n ELSE 0 END)::BIGINT AS repeated_searches,
        least(greatest(1 - any_value(missed), 0.05), 0.99) AS detection,
-       sqrt(sum((scatter - missed * level) ** 2) + 1 / 12) / (sum(level) + 1) AS standard_error
+       sqrt(sum((scatter - missed * level) ** 2) + 1 / 12) / (sum(level) + 1) AS standard_error,
+       1 - any_value(missed) NOT BETWEEN 0.05 AND 0.99 AS clamped
 FROM pooled GROUP BY species_group, technique

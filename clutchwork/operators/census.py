@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clutchwork.functions.values import any_of
 from clutchwork.operators.abundance import SERIES_KEY
 from clutchwork.operators.visits import filter_min_year, filter_sites
 from clutchwork.study import DEFAULT_STUDY, Study
@@ -11,8 +12,8 @@ DETECTION_KEY = ("species_group", "technique")
 
 # Counts that scatter more than missed nests can explain would otherwise give a chance of zero or less.
 _DETECTION_RANGE = (0.05, 0.99)
-# Candidate totals reach this many standard deviations each way. A wide range is covered in even strides.
-_REACH, _CANDIDATES = 7, 128
+# Candidate totals reach this many standard deviations each way, and are summed in stretches of so many.
+_REACH, _STRETCH = 7, 256
 _TAIL = 0.025
 
 
@@ -42,6 +43,8 @@ def detection_rates(tally: DataFrame) -> DataFrame:
     Counts of the same nests are binomial, so their variance over their mean is the chance of a miss, however the
     nests are spread over sites and years. Large colonies scatter more and weigh less; their size is judged from
     other years, which keeps the weight independent of the scatter. Without repeated counts the chance is one half.
+
+    An estimate below 0.05 or above 0.99 is held at that limit and marked as `clamped`.
     """
     seen, searches = F.col("nests_seen").cast("double"), F.col("searches")
     repeats = tally.groupBy(*SERIES_KEY, *DETECTION_KEY).agg(
@@ -70,6 +73,7 @@ def detection_rates(tally: DataFrame) -> DataFrame:
         F.sum(F.when(searches > 1, searches).otherwise(0)).alias("repeated_searches"),
         F.least(F.greatest(1 - missed, lowest), highest).alias("detection"),
         (F.sqrt(F.greatest(residuals, F.lit(0)) + 1 / 12) / evidence).alias("standard_error"),
+        (~(1 - missed).between(lowest, highest)).alias("clamped"),
     )
 
 
@@ -88,6 +92,7 @@ def pool_searches(rated: DataFrame) -> DataFrame:
         (pooled * F.sum(searches * F.col("nests_seen").cast("double")) / effort).alias("nests"),
         pooled.alias("detection"),
         (F.sum(searches * F.col("standard_error")) / effort).alias("relative_error"),
+        F.bool_or("clamped").alias("detection_clamped"),
     )
 
 
@@ -96,32 +101,56 @@ def true_totals(rated: DataFrame, priors: DataFrame) -> DataFrame:
 
     `priors` are pooled searches with the `shape` and `rate` of a gamma distribution of the expected nests, and a first
     `guess` of the total. Every candidate total is weighed by the binomial likelihood of all counts in `rated`.
+    The weights are added up by stretches, and the two stretches that hold the ends are then weighed nest by nest.
     """
     guess, pooled = F.greatest("guess", "most_seen"), F.col("detection")
     reach = _REACH * (F.sqrt(guess * (1 / pooled - 1)) + 1 / pooled)
     first, last = F.greatest("most_seen", F.floor(guess - reach)), F.ceil(guess + reach)
-    stride = F.ceil((last - first + 1) / _CANDIDATES).alias("stride")
-    ranges = priors.select(*SERIES_KEY, "shape", "rate", first.alias("first"), last.alias("last"), stride)
+    starts = F.explode(F.sequence(first, last, F.lit(_STRETCH))).alias("start")
+    stretches = priors.select(*SERIES_KEY, "shape", "rate", last.alias("last"), starts)
+
+    within, series, weight = Window.partitionBy(*SERIES_KEY, "start"), Window.partitionBy(*SERIES_KEY), F.col("weight")
+    peaked = _log_weights(rated, stretches).withColumn("peak", F.max("log_weight").over(within))
+    relative = F.exp(F.col("log_weight") - F.col("peak"))
+    summed = peaked.groupBy(*stretches.columns, "peak").agg(
+        F.sum(relative).alias("weight"), (F.sum(relative * F.col("total")) / F.sum(relative)).alias("mean")
+    )
+    highest = F.max("peak").over(series)
+    scaled = summed.withColumns({"weight": weight * F.exp(F.col("peak") - highest), "peak": highest})
+    before = F.sum(weight).over(series.orderBy("start").rowsBetween(Window.unboundedPreceding, -1))
+    placed = scaled.select(
+        *stretches.columns,
+        *("peak", "weight"),
+        F.coalesce(before, F.lit(0.0)).alias("before"),
+        F.sum(weight).over(series).alias("whole"),
+        (F.sum(weight * F.col("mean")).over(series) / F.sum(weight).over(series)).alias("abundance"),
+    )
+
+    def is_below(tail: float, so_far: Column) -> Column:
+        return F.col("before") + so_far < tail * F.col("whole")
 
+    tails = {"lower": _TAIL, "upper": 1 - _TAIL}
+    ends = placed.where(any_of(is_below(tail, F.lit(0)) & ~is_below(tail, weight) for tail in tails.values()))
+    earlier = F.sum(relative).over(within.orderBy("total").rowsBetween(Window.unboundedPreceding, -1))
+    refined = _log_weights(rated, ends).withColumn("earlier", F.coalesce(earlier, F.lit(0.0)))
+    bounds = (F.max(F.when(is_below(tail, F.col("earlier")), F.col("total"))).alias(end) for end, tail in tails.items())
+    return refined.groupBy(*SERIES_KEY, "abundance").agg(*bounds)
+
+
+def _log_weights(rated: DataFrame, stretches: DataFrame) -> DataFrame:
+    """Each `total` of the stretches, with the logarithm of its posterior chance up to a constant of its series."""
     total, seen = F.col("total"), F.col("nests_seen")
     per_search = _log_gamma(total + 1) - _log_gamma(total - seen + 1) + total * F.log1p(-F.col("detection"))
     prior = _log_gamma(total + F.col("shape")) - _log_gamma(total + 1) - total * F.log1p("rate")
-    weighed = (
-        rated.join(ranges, list(SERIES_KEY))
-        .withColumn("total", F.explode(F.sequence("first", "last", "stride")))
-        .groupBy(*SERIES_KEY, "shape", "rate", "total")
+    return (
+        rated.select(*SERIES_KEY, "nests_seen", "searches", "detection")
+        .join(stretches, list(SERIES_KEY))
+        .repartition(*SERIES_KEY, "start")
+        .withColumn("total", F.explode(F.sequence("start", F.least("last", F.col("start") + _STRETCH - 1))))
+        .groupBy(*stretches.columns, "total")
         .agg((F.sum(F.col("searches") * per_search) + prior).alias("log_weight"))
     )
 
-    candidates, weight = Window.partitionBy(*SERIES_KEY), F.col("weight")
-    scaled = weighed.withColumn("weight", F.exp(F.col("log_weight") - F.max("log_weight").over(candidates)))
-    share = F.sum(weight).over(candidates.orderBy(total)) / F.sum(weight).over(candidates)
-    return scaled.withColumn("share", share).groupBy(*SERIES_KEY).agg(
-        (F.sum(weight * total) / F.sum(weight)).alias("abundance"),
-        F.min(F.when(F.col("share") >= _TAIL, total)).alias("lower"),
-        F.min(F.when(F.col("share") >= 1 - _TAIL, total)).alias("upper"),
-    )
-
 
 def _log_gamma(x: Column) -> Column:
     """The log-gamma function of positive `x` up to a constant, by Stirling's series three steps further on."""

@@ -46,6 +46,16 @@ def test_detection_by_hand(spark, tmp_path):
     ]
 
 
+def test_a_detection_held_at_its_limit_is_flagged_wherever_it_is_used(spark, tmp_path):
+    seen = [("LETE", 0), ("LETE", 90), ("PIPL", 8), ("PIPL", 10)]
+    counts = [(number, "A", datetime.date(2020, 7, 10), None, *count) for number, count in enumerate(seen)]
+    data_dir = write_study(tmp_path, nest_counts=counts, study_sites=[("A",)])
+    rates = census_detection(spark, data_dir).select("species_group", "detection", "clamped")
+    assert sorted(rates.collect()) == [("LETE", 0.05, True), ("PIPL", 0.75, False)]
+    flags = census_abundance(spark, data_dir).select("species", "detection_clamped")
+    assert sorted(flags.collect()) == [("LETE", True), ("PIPL", False)]
+
+
 def test_detection_is_recovered(spark, simulated):
     rates = {(row.species_group, row.technique): row for row in census_detection(spark, simulated[0]).collect()}
     assert rates.keys() == CHANCES.keys()
@@ -67,7 +77,7 @@ def test_totals_are_recovered(spark, simulated):
     assert sum(row["abundance"] for row in rows.values()) == pytest.approx(sum(truth.values()), rel=0.05)
 
 
-@pytest.mark.parametrize("counts", [[0], [0, 0, 1], [3, 3, 5], [30_000, 30_150, 29_900]])
+@pytest.mark.parametrize("counts", [[0], [0, 0, 1], [3, 3, 5], [30_000, 30_150, 29_900], [400_000]])
 def test_totals_against_a_sum_over_every_candidate(spark, counts):
     chance, guess = 0.6, max(sum(counts) / len(counts) / 0.6, 1.0)
     shape, rate = 2.0, 2 / guess
@@ -79,7 +89,8 @@ def test_totals_against_a_sum_over_every_candidate(spark, counts):
 
     totals = np.arange(max(counts), 3 * max(counts) + 200)
     logs = np.array([log_weight(total) for total in totals])
-    weights = np.exp(logs - np.logaddexp.reduce(logs))
+    weights = np.exp(logs - logs.max())
+    weights /= weights.sum()
     lower, upper = totals[np.searchsorted(np.cumsum(weights), [0.025, 0.975])]
 
     key = {"site": "A", "year": 2020, "species": "LETE"}
@@ -87,7 +98,7 @@ def test_totals_against_a_sum_over_every_candidate(spark, counts):
     prior = {**key, "most_seen": max(counts), "detection": chance, "shape": shape, "rate": rate, "guess": guess}
     result = true_totals(rated, spark.createDataFrame([prior])).first()
     assert result.abundance == pytest.approx(weights @ totals, abs=1e-3)
-    assert (result.lower, result.upper) == pytest.approx((lower, upper), abs=(upper - lower) / 15)
+    assert (result.lower, result.upper) == (lower, upper)
 
 
 def test_odd_counts(crowded_spark, odd_dir):
