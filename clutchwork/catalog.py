@@ -5,7 +5,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from clutchwork.models import abundance, census, fits, forecasts, model_check, posteriors, predation, treatment_effects
+from clutchwork.models import (
+    abundance,
+    census,
+    fits,
+    forecasts,
+    model_check,
+    posteriors,
+    predation,
+    selection,
+    treatment_effects,
+)
 from clutchwork.plans import (
     cleaning,
     corrections,
@@ -27,7 +37,7 @@ from clutchwork.streaming import visits as followed_visits
 _MODULES = (
     *(preparation, cleaning, full_run, ingest, corrections, followed_visits, followed_corrections),
     *(log_quality, sensitivity, covariates, model_inputs, survival, monitoring, impact),
-    *(fits, model_check, predation, forecasts, posteriors, abundance, census, treatment_effects, steps),
+    *(fits, model_check, selection, predation, forecasts, posteriors, abundance, census, treatment_effects, steps),
 )
 
 

@@ -1,6 +1,6 @@
 """Newton's method for objectives that cost a pass over the data each time they are evaluated."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Generator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -39,7 +39,37 @@ def maximise(
     max_passes: int = 200,
 ) -> Optimum:
     """Climb from `start`, within bounds, until a step promises less than `tolerance`. Overshoots are halved."""
-    estimates, here, step = start, evaluate(start), None
+    limits = lower, upper, tolerance, max_passes
+    return maximise_together(lambda points: {0: evaluate(points[0])}, {0: start}, *limits)[0]
+
+
+def maximise_together(
+    evaluate: Callable[[dict], Mapping],
+    starts: Mapping,
+    lower: np.ndarray | float = -np.inf,
+    upper: np.ndarray | float = np.inf,
+    tolerance: float = 1e-7,
+    max_passes: int = 200,
+) -> dict:
+    """`maximise` several named objectives. `evaluate` gets the next point of each that is still climbing."""
+    climbs = {name: _climb(start, lower, upper, tolerance, max_passes) for name, start in starts.items()}
+    points, optima = {name: next(climb) for name, climb in climbs.items()}, {}
+    while points:
+        for name, derivatives in evaluate(dict(points)).items():
+            try:
+                points[name] = climbs[name].send(derivatives)
+            except StopIteration as end:
+                optima[name] = end.value
+                del points[name]
+    return optima
+
+
+def _climb(
+    start: np.ndarray, lower: np.ndarray | float, upper: np.ndarray | float, tolerance: float, max_passes: int
+) -> Generator[np.ndarray, Derivatives, Optimum]:
+    """Yields each point to evaluate, and is sent the derivatives there."""
+    estimates, step = start, None
+    here = yield start
     for passes in range(1, max_passes):
         noise = _FLOAT_NOISE * abs(here.value)
         if step is None:
@@ -50,7 +80,7 @@ def maximise(
             if gain <= tolerance:
                 return Optimum(np.clip(estimates + step, lower, upper), float(here.value + gain), passes, True)
         candidate = np.clip(estimates + step, lower, upper)
-        there = evaluate(candidate)
+        there = yield candidate
         if there.value >= here.value - noise and np.isfinite(there.curvature).all():
             estimates, here, step = candidate, there, None
         else:

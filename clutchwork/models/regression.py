@@ -56,6 +56,12 @@ class Regression:
         weight = cells["weight"]
         return Derivatives(value * weight, score * weight[:, None], curvature * weight[:, None, None])
 
+    def summed(self, coefficients: np.ndarray, cells: Columns) -> Derivatives:
+        """The log-likelihood of all cells, with its derivatives by the flattened `coefficients`."""
+        design = design_matrix(cells, self.terms)
+        value, score, curvature = self.weighted(design @ coefficients.reshape(len(self.predictors), -1).T, cells)
+        return Derivatives(value.sum(), (score.T @ design).ravel(), information(curvature, design))
+
 
 class Fit(NamedTuple):
     """Coefficients as a matrix of predictors by terms, and how their search went."""
@@ -76,6 +82,15 @@ def information(curvature: np.ndarray, design: np.ndarray) -> np.ndarray:
     return blocks.reshape(predictors * terms, -1)
 
 
+def penalised(likelihood: Derivatives, coefficients: np.ndarray, penalty: float = 1.0) -> Derivatives:
+    """A log-likelihood less `penalty` times half the summed squares of its flattened `coefficients`."""
+    return Derivatives(
+        likelihood.value - penalty * coefficients @ coefficients / 2,
+        likelihood.score - penalty * coefficients,
+        likelihood.curvature + penalty * np.eye(coefficients.size),
+    )
+
+
 def fit_ridge(cells: Cells, model: Regression, penalty: float = 1.0, tolerance: float = 1e-7) -> Fit:
     """Maximise the log-likelihood less `penalty` times half the summed squared coefficients."""
     estimated = model.estimated(len(model.terms))
@@ -85,22 +100,12 @@ def fit_ridge(cells: Cells, model: Regression, penalty: float = 1.0, tolerance:
         nonlocal observations
 
         def contribution(batch: Columns) -> dict[str, np.ndarray]:
-            design = design_matrix(batch, model.terms)
-            value, score, curvature = model.weighted(design @ flat.reshape(shape).T, batch)
-            return {
-                "observations": batch.get("observations", batch["weight"]).sum(),
-                "value": value.sum(),
-                "score": (score.T @ design).ravel(),
-                "curvature": information(curvature, design),
-            }
+            count = batch.get("observations", batch["weight"]).sum()
+            return {"observations": count, **model.summed(flat, batch)._asdict()}
 
         sums = cells.total(contribution)
         observations = round(sums.get("observations", 0))
-        return Derivatives(
-            sums.get("value", 0) - penalty * flat @ flat / 2,
-            sums.get("score", 0) - penalty * flat,
-            sums.get("curvature", 0) + penalty * np.eye(flat.size),
-        )
+        return penalised(Derivatives(*(sums.get(name, 0) for name in Derivatives._fields)), flat, penalty)
 
     start = estimated * np.array([model.start.get(term, 0.0) for term in model.terms])
     room = np.where(estimated, np.inf, 0).ravel()

@@ -11,7 +11,8 @@ from clutchwork.models.cells import Cells, held_cells
 from clutchwork.models.model_check import fate_model_check
 from clutchwork.models.newton import maximise
 from clutchwork.models.predation import site_shrunk_predation, site_year_effects
-from clutchwork.study import LOSS_MARKS
+from clutchwork.models.selection import CANDIDATES, fate_model_selection
+from clutchwork.study import CLIMATE, LOSS_MARKS
 from tests.support import assert_same_rows, read_csv, sql_result, write_study
 
 log_gamma = np.vectorize(math.lgamma)
@@ -71,6 +72,56 @@ def test_competing_risks(spark, odd_dir, tmp_path):
         assert_is_maximum(fit, log_likelihood, tmp_path / "multinomial_fate_fit")
 
 
+def held_out_loss(rows, terms):
+    """Cross-validation one fit at a time, each by quasi-Newton steps on numerical slopes of the plain likelihood."""
+    design, lost, days = (rows[columns].to_numpy(float) for columns in (list(terms), list(LOSS_MARKS), "exposure"))
+
+    def log_likelihoods(predictors):
+        odds = np.exp(predictors)
+        daily = 1 / (1 + odds.sum(axis=-1))
+        risk = (lost * odds).sum(axis=-1) * daily * (1 - daily**days) / (1 - daily)
+        return np.where(lost.any(axis=1), np.log(risk + ~lost.any(axis=1)), days * np.log(daily))
+
+    def objective(flat, training):
+        nudged = log_likelihoods(design @ flat.reshape(5, -1).T + 1e-20j * np.eye(5)[:, None]) * training
+        return nudged[0].real.sum() - flat @ flat / 2, (1e20 * nudged.imag @ design).ravel() - flat
+
+    total, inverse = 0, np.eye(5 * len(terms)) / 100
+    flat = np.tile(np.where(np.array(terms) == "intercept", -4.0, 0), 5)
+    for training in (rows.year.to_numpy() % 5 != fold for fold in range(5)):
+        value, slope = objective(flat, training)
+        while np.abs(slope).max() > 1e-5:
+            step = inverse @ slope
+            while not (there := objective(flat + step, training))[0] >= value - 1e-9:
+                step /= 2
+            turn = np.eye(len(flat)) - np.outer(step, change := slope - there[1]) / (step @ change)
+            inverse = turn @ inverse @ turn.T + np.outer(step, step) / (step @ change)
+            flat, (value, slope) = flat + step, there
+        total -= log_likelihoods(design @ flat.reshape(5, -1).T)[~training].sum()
+    return total / len(rows)
+
+
+def test_model_selection_against_one_fit_at_a_time(crowded_spark, odd_dir, tmp_path):
+    result = fate_model_selection(crowded_spark, odd_dir, tmp_path).toPandas()
+    intervals, climate = observations("clean_staged_exposure", odd_dir).query("exposure > 0"), list(CLIMATE)
+    measured = (np.isfinite(intervals[climate]) & (intervals[climate] != 0)).all(axis=1)
+    for stage, rows in intervals[measured].groupby("stage"):
+        rows = rows.assign(**((rows[climate] - rows[climate].mean()) / rows[climate].std()).fillna(0))
+        own = result[result.stage == stage].sort_values(["log_loss", "candidate"])
+        assert list(own.place) == list(range(1, 10)) and set(own.intervals) == {len(rows)}
+        expected = [held_out_loss(rows, CANDIDATES[candidate]) for candidate in own.candidate]
+        assert list(own.log_loss) == pytest.approx(expected, rel=1e-5)
+    assert len(result) == 18
+    assert {row["converged"] for row in read_csv(tmp_path / "fate_model_selection" / "convergence")} == {"true"}
+
+
+def test_model_selection_with_one_year_scores_every_cause_alike(spark, tmp_path):
+    visits = [(1, "a", "LETE", "A", "2020-06-01", "Active"), (2, "a", "LETE", "A", "2020-06-02", "Failed-Flooded")]
+    data_dir = write_study(tmp_path, nest_visits=visits, study_sites=[("A",)], site_climate=[("A", 2020, *[1e300] * 7)])
+    rows = sorted(fate_model_selection(spark, data_dir).collect())
+    assert [row[:4] for row in rows] == [("nest", name, 1, pytest.approx(math.log(6))) for name in sorted(CANDIDATES)]
+
+
 def test_model_check_adds_up_each_intervals_chances(spark, odd_dir, tmp_path):
     check, model = fate_model_check(spark, odd_dir, tmp_path), tmp_path / "fate_model_check"
     saved = pd.DataFrame(read_csv(model / "coefficients")).astype({"estimate": float})
