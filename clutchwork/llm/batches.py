@@ -15,7 +15,6 @@ from clutchwork.llm.ragged import portions
 PORTION_BYTES = 1 << 20
 # What a text counts for at least, which bounds the rows of a portion too.
 _ROW_BYTES = 64
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_portions(texts: pa.Array, limit: int = PORTION_BYTES) -> Iterator[slice]:
@@ -42,14 +41,23 @@ def map_texts(
 
 
 @contextmanager
-def small_batches(spark: SparkSession, limit: int) -> Iterator[None]:
-    """For the jobs run within the block, Spark closes a batch for Python once it has `limit` bytes."""
-    before = spark.conf.get(_BATCH_BYTES)
-    spark.conf.set(_BATCH_BYTES, limit)
+def large_rows(spark: SparkSession, batch_bytes: int) -> Iterator[None]:
+    """Within the block, batches for Python end at `batch_bytes`, and a Parquet page may end after any row.
+
+    Both are held several times over outside the heap, which matters for rows of many megabytes.
+    """
+    settings = {"spark.sql.execution.arrow.maxBytesPerBatch": batch_bytes, "parquet.page.size.row.check.min": 1}
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(_BATCH_BYTES, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def struct_array(**fields) -> pa.StructArray:
