@@ -32,7 +32,7 @@ _ENTRY = np.dtype(
 )
 # Larger sets are entered at this size, and exempt from the positional and bitmap filters.
 _LARGEST_SIZE = 0xFFFF
-_WORDS_PER_SHARD = 1_000_000
+_WORDS_PER_SHARD, _SHARDS_PER_TASK = 200_000, 6
 _ENTRIES_PER_FLUSH = 500_000
 _PAIRS_PER_STEP = 100_000
 # Words that occur 2 ** 11 times are indexed in pairs, and so are all words of lines that need this many classes.
@@ -86,7 +86,8 @@ def candidate_entries(lines: DataFrame, threshold: Threshold, rarity_buckets: in
     """
     levels, words = rarity_levels(lines, rarity_buckets)
     shared_levels = lines.sparkSession.sparkContext.broadcast(levels)
-    shards = words // _WORDS_PER_SHARD + lines.sparkSession.sparkContext.defaultParallelism
+    tasks = words // (_WORDS_PER_SHARD * _SHARDS_PER_TASK) + lines.sparkSession.sparkContext.defaultParallelism
+    shards = tasks * _SHARDS_PER_TASK
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = []
@@ -105,7 +106,8 @@ def candidate_entries(lines: DataFrame, threshold: Threshold, rarity_buckets: in
         return pa.table({"key": keys, "line": survivors["line"]})
 
     dealt = lines.select("line", "text").mapInArrow(index, "shard long, salt long, records binary")
-    return dealt.groupBy("shard", "salt").applyInArrow(screen, "key long, line long")
+    by_shard = dealt.repartition(tasks, "shard", "salt").groupBy("shard", "salt")
+    return by_shard.applyInArrow(screen, "key long, line long")
 
 
 def _dealt(parts: list[_Entries], shards: int) -> Iterator[pa.RecordBatch]:
@@ -161,7 +163,8 @@ def _keys(words: np.ndarray, offsets: np.ndarray, threshold: Threshold) -> Itera
         return places, owners_of(offsets_of(lengths)), words[places] >> _HASH_BITS >= _PAIRED_LEVEL
 
     places, line, frequent = prefixes(fewest < _LONG_LINE_CLASSES, 0)
-    alone = ~frequent | (fewest[line] == 0)
+    occurs_again = words[places] >> _HASH_BITS > LEVELS_PER_DOUBLING
+    alone = occurs_again & (~frequent | (fewest[line] == 0))
     places, line = places[alone], line[alone]
     yield mix(words[places]), words[places], line, offsets[line + 1] - places
 

@@ -36,21 +36,23 @@ def rarity_levels(texts: DataFrame, buckets: int) -> tuple[np.ndarray, int]:
         yield _partial_counts(counts, 0, TaskContext.get().partitionId())
 
     def add_up(parts: pa.Table) -> pa.Table:
-        records = unpacked(parts["records"], _COUNT)
-        counts = np.bincount(records["bucket"], records["count"])
-        return pa.table(_partial_counts(counts, parts["section"][0].as_py(), parts["source"][0].as_py()))
+        return pa.table(_partial_counts(_summed(parts), parts["section"][0].as_py(), parts["source"][0].as_py()))
+
+    def finish(parts: pa.Table) -> pa.Table:
+        counts = _summed(parts)
+        levels = np.minimum(LEVELS_PER_DOUBLING * np.log2(counts + 1), 255).astype(np.uint8)
+        return pa.table({"section": parts["section"][:1], "levels": [levels.tobytes()], "words": [int(counts.sum())]})
 
     partial, sources = texts.select("text").mapInArrow(count, _PARTIAL_COUNTS), texts.rdd.getNumPartitions()
-    while sources > 1:
+    while sources > _FAN_IN:
         merged = partial.withColumn("source", F.floor(F.col("source") / _FAN_IN)).groupBy("section", "source")
         partial, sources = merged.applyInArrow(add_up, _PARTIAL_COUNTS), math.ceil(sources / _FAN_IN)
+    finished = partial.groupBy("section").applyInArrow(finish, "section long, levels binary, words long").collect()
 
-    levels, words = np.zeros((sections, _BUCKETS_PER_SECTION), np.uint8), 0
-    for section, _, content in partial.collect():
-        records = np.frombuffer(content, _COUNT)
-        levels[section, records["bucket"]] = np.minimum(LEVELS_PER_DOUBLING * np.log2(records["count"] + 1), 255)
-        words += int(records["count"].sum(dtype=float))
-    return levels.ravel(), words
+    levels = np.zeros((sections, _BUCKETS_PER_SECTION), np.uint8)
+    for row in finished:
+        levels[row.section] = np.frombuffer(row.levels, np.uint8)
+    return levels.ravel(), sum(row.words for row in finished)
 
 
 def buckets_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
@@ -58,6 +60,11 @@ def buckets_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return ((hashes & 0xFFFFFFFF) * buckets >> 32).view(np.int64)
 
 
+def _summed(parts: pa.Table) -> np.ndarray:
+    records = unpacked(parts["records"], _COUNT)
+    return np.bincount(records["bucket"], records["count"], _BUCKETS_PER_SECTION)
+
+
 def _partial_counts(counts: np.ndarray, first_section: int, source: int) -> pa.RecordBatch:
     section, bucket = np.divmod(seen := np.flatnonzero(counts), _BUCKETS_PER_SECTION)
     section, records = packed_by(first_section + section, np.rec.fromarrays([bucket, counts[seen]], _COUNT))
