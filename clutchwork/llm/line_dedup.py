@@ -18,7 +18,7 @@ from clutchwork.session import materialize, scratch_tables
 
 
 def remove_repeated_lines(
-    docs: DataFrame, threshold: float = 0.8, keep_empty: bool = True, rarity_buckets: int = 1 << 22
+    docs: DataFrame, threshold: float = 0.8, keep_empty: bool = True, rarity_buckets: int = 1 << 22, min_words: int = 0
 ) -> DataFrame:
     """`docs` without each line whose set of words has a Jaccard similarity of `threshold` or more to an earlier one.
 
@@ -27,13 +27,20 @@ def remove_repeated_lines(
     without `keep_empty`, all rows that end up with no word are dropped. Rows equal in id and text are one document
     and are rewritten alike; rows equal only in id are ordered by a hash.
 
+    A near copy shrinks to the few words in which it differs. Such a stub, a text that has lost lines and is left with
+    fewer than `min_words` words, is dropped.
+
     `rarity_buckets` is the number of word counters. It should be near the size of the vocabulary, costs a byte each
     in a broadcast, and affects only speed.
     """
     first_lines = kept_lines(docs, Threshold.of(threshold), rarity_buckets)
     keyed = wrapped(docs, document_key()).join(_narrow(first_lines), "key", "left" if keep_empty else "inner")
     text = F.when(F.col("row.text").isNotNull(), once(F.split(whole_text("row.text"), "\n"), _remaining_text))
-    return keyed.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    rewritten = F.col("row").withField("text", text)
+    if min_words:
+        # A filter on the rows would compute the text a second time.
+        rewritten = F.explode(F.filter(F.array(rewritten), lambda row: ~_is_stub(row["text"], min_words)))
+    return keyed.select(rewritten.alias("row")).select("row.*")
 
 
 def kept_lines(docs: DataFrame, threshold: Threshold, rarity_buckets: int) -> DataFrame:
@@ -88,6 +95,11 @@ def _buckets(entries: DataFrame, store: Callable) -> DataFrame:
     return lookup_join(entries, store(named), ["key"], "inner", spread_by="line").select("bucket", "line").distinct()
 
 
+def _is_stub(remaining: Column, min_words: int) -> Column:
+    has_lost_lines = (F.octet_length(remaining) < F.octet_length("row.text")).eqNullSafe(True)
+    return has_lost_lines & (F.size(words_of(remaining)) < min_words)
+
+
 def _remaining_text(lines: Column) -> Column:
     blank = F.array_compact(F.transform(lines, lambda line, number: F.when(~has_word(line), number)))
     numbers = F.sort_array(F.concat(blank, F.coalesce("kept", F.array())))
