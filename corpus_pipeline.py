@@ -2,6 +2,9 @@
 
 Every stage takes (spark, docs, data_dir). Its result is written as Parquet and read back as the next stage's
 documents, so a lost executor never costs more than the stage it was in.
+
+Each stage can also be used on its own. It reads texts of any length whole and gives an empty table for an empty one.
+All but packing return the given columns, extra ones included, and bring `n_chars` up to date if there is one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +14,7 @@ from clutchwork.llm.chosen_path import keep_one_per_class
 from clutchwork.llm.corpus import read_corpus
 from clutchwork.llm.line_dedup import remove_repeated_lines
 from clutchwork.llm.packing import cut_documents, pack_pieces, with_checksums
-from clutchwork.llm.quality_rules import filter_documents
+from clutchwork.llm.quality_rules import Rules, filter_documents
 from clutchwork.llm.secret_scan import redact_secrets
 from clutchwork.session import output_folder, tune
 from clutchwork.sources.sinks import write_parquet
@@ -25,19 +28,26 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Remove the lines that nearly repeat an earlier one, and the documents that are left without a word."""
+    """Remove the lines that nearly repeat an earlier one, and the documents without a word, null ones included.
+
+    A document that this shrinks below the quality rules' fewest words goes too: it is the stub of a near copy, which
+    the next stage could no longer recognise. Repeated rows are rewritten alike.
+    """
     tune(spark)
-    return _recounted(remove_repeated_lines(docs, keep_empty=False))
+    return _recounted(remove_repeated_lines(docs, keep_empty=False, min_words=Rules().min_words))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id from each group of similar ones, and one of each repeated row."""
+    """Keep the document with the smallest id from each group of similar ones, and one of each repeated row.
+
+    Null and empty texts are one group.
+    """
     tune(spark)
     return keep_one_per_class(docs)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace credentials by a placeholder. Every row stays, and a null text stays null."""
+    """Replace credentials, but not known digests, by a placeholder. Every row stays, and a null text stays null."""
     tune(spark)
     return _recounted(redact_secrets(docs))
 
@@ -67,4 +77,6 @@ def run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Da
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("n_chars", F.length("text").cast("long"))
+    if "n_chars" not in docs.columns:
+        return docs
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
