@@ -1,14 +1,16 @@
 """Each stage of the pipeline takes effect, and the whole copes with odd and empty tables."""
 
+import hashlib
 import random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from clutchwork.session import materialize
-from tests.llm.support import documents, odd_rows, prose, tuples
+from tests.llm.support import documents, in_order, odd_rows, prose, tuples, words_in
 
 
 def test_every_stage_takes_effect(spark):
@@ -22,7 +24,8 @@ def test_every_stage_takes_effect(spark):
         # The same words in other lines, which only the comparison of whole documents can see.
         (5, " ".join(story[:100]) + "\n" + " ".join(story[100:])),
         # The password is made up for the test.
-        (6, " ".join(third) + " password=swordfish"),
+        (6, " ".join(third) + f" commit {hashlib.sha1().hexdigest()} password=swordfish"),
+        (7, " ".join(story) + "\nUpdated edition 8"),
     ]
     docs = documents(spark, [(*row, None) for row in rows + odd_rows()]).withColumn("n_chars", F.lit(None).cast("long"))
     columns, seen = docs.dtypes, {}
@@ -30,14 +33,41 @@ def test_every_stage_takes_effect(spark):
         docs = materialize(stage(spark, docs, "unused"))
         assert docs.dtypes == columns
         seen[name] = dict(tuples(docs.where("doc_id < 10"), "doc_id", "text"))
-    assert [sorted(texts) for texts in seen.values()] == [[1, 3, 4, 5, 6], [1, 4, 5, 6], [1, 4, 6], [1, 4, 6]]
+    assert [sorted(texts) for texts in seen.values()] == [[1, 3, 4, 5, 6, 7], [1, 4, 5, 6], [1, 4, 6], [1, 4, 6]]
     assert seen["line_dedup"][4] == " ".join(other)
-    assert seen["secret_scan"][6].endswith("password=[REDACTED]")
+    assert seen["secret_scan"][6].endswith(f"commit {hashlib.sha1().hexdigest()} password=[REDACTED]")
     assert docs.where(~F.length("text").eqNullSafe(F.col("n_chars"))).count() == 0
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, "unused")
     assert tuples(pieces.where("start = 0"), "doc_id") == tuples(docs, "doc_id")
 
 
+@pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES[1:]])
+def test_each_later_stage_takes_odd_rows_directly(spark, name):
+    rows = odd_rows()
+    docs = documents(spark, rows)
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, "unused")
+    if name == "packing":
+        assert tuples(result.where("start = 0"), "doc_id") == tuples(docs, "doc_id")
+        return
+    expected = {
+        "line_dedup": [row for row in rows if words_in(row[1]) and row[0] != 9005],
+        "ngram_jaccard_join": set(rows) - {(9001, ""), (9005, "tie tie")},
+        "secret_scan": rows,
+    }
+    assert result.dtypes == docs.dtypes
+    assert tuples(result, "doc_id", "text") == in_order(expected[name])
+
+
+def test_the_sample_is_packed_without_stubs_or_repeated_lines(spark, sample_dir, tmp_path):
+    pieces = corpus_pipeline.run(spark, sample_dir, str(tmp_path))
+    kept = pq.read_table(tmp_path / "secret_scan").to_pylist()
+    assert 0.6 < len(kept) / pq.read_metadata(f"{sample_dir}/documents.parquet").num_rows < 0.9
+    assert tuples(pieces.where("start = 0"), "doc_id") == in_order((doc["doc_id"],) for doc in kept)
+    assert all(len(words_in(doc["text"])) >= 10 and doc["n_chars"] == len(doc["text"]) for doc in kept)
+    lines = [line for doc in kept for line in doc["text"].split("\n") if line.strip() and "[REDACTED]" not in line]
+    assert len(lines) == len(set(lines))
+
+
 def test_empty_table(spark, sample_dir, tmp_path):
     schema = pq.read_schema(f"{sample_dir}/documents.parquet")
     pq.write_table(pa.Table.from_pylist([], schema), tmp_path / "documents.parquet")
