@@ -15,19 +15,22 @@ from clutchwork.session import materialize
 
 _SYMBOL = "[#*$%&|<>]"
 _WINDOW_WORDS = 5
-# The prior is worth at least as many documents as a uniform one, and never outweighs a host of real size.
-_PRIOR_DOCUMENTS = (2.0, 1000.0)
 
 
 @dataclass(frozen=True)
 class Rules:
-    """The limits that a document, and a host, must keep."""
+    """The limits that a document, and a host, must keep.
+
+    `prior_documents` bounds the weight of the fitted prior. By default it is worth at least as much as a uniform one,
+    and never outweighs a host of real size.
+    """
 
     min_words: int = 10
     max_repeat_percent: int = 20
     max_symbols_per_word: float = 0.5
     max_dup_line_share: float = 0.5
     max_host_failure_rate: float = 0.5
+    prior_documents: tuple[float, float] = (2.0, 1000.0)
 
 
 def judge_documents(docs: DataFrame, host: str | Column = "source", rules: Rules = Rules()) -> DataFrame:
@@ -46,16 +49,17 @@ def filter_documents(docs: DataFrame, host: str | Column = "source", rules: Rule
     return wrapped(docs, document_key(_column(host))).join(rejected, "key", "left_anti").select("row.*")
 
 
-def host_verdicts(measured: DataFrame, max_failure_rate: float) -> DataFrame:
+def host_verdicts(measured: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Each non-null `host`'s posterior mean rate of `failed` rows, and whether that is acceptable."""
     counts = materialize(
         measured.where(F.col("host").isNotNull())
         .groupBy("host")
         .agg(F.count("*").cast("double").alias("documents"), F.count_if("failed").cast("double").alias("failures"))
     )
-    mean, weight = _beta_prior(counts)
+    mean, weight = _beta_prior(counts, *rules.prior_documents)
     rate = (F.col("failures") + mean * weight) / (F.col("documents") + weight)
-    return counts.select("host", rate.alias("host_failure_rate"), (rate <= max_failure_rate).alias("host_kept"))
+    acceptable = rate <= rules.max_host_failure_rate
+    return counts.select("host", rate.alias("host_failure_rate"), acceptable.alias("host_kept"))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +86,7 @@ def _judged(docs: DataFrame, host: str | Column, rules: Rules) -> DataFrame:
     symbolic = F.col("n_symbols") > rules.max_symbols_per_word * words
     looping = F.col("n_dup_lines") > rules.max_dup_line_share * F.col("n_lines")
     measured = measured.withColumns({"base_failed": base_failed, "failed": base_failed | symbolic | looping})
-    verdicts = host_verdicts(measured, rules.max_host_failure_rate)
+    verdicts = host_verdicts(measured, rules)
     return lookup_join(measured, verdicts, ["host"], spread_by="key").select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"),
         (~F.col("failed") & F.coalesce("host_kept", F.lit(True))).alias("kept"),
@@ -130,7 +134,7 @@ def _repeat_words(windows: Column) -> Column:
     return F.when(F.size(F.array_distinct(windows)) < F.size(windows), repeats).otherwise(0)
 
 
-def _beta_prior(counts: DataFrame) -> tuple[float, float]:
+def _beta_prior(counts: DataFrame, weakest: float, strongest: float) -> tuple[float, float]:
     """The mean of the hosts' true failure rates, and how many documents that belief is worth.
 
     This is the analysis-of-variance estimate of a beta-binomial model: the more the hosts differ beyond what chance
@@ -140,7 +144,6 @@ def _beta_prior(counts: DataFrame) -> tuple[float, float]:
     hosts, documents, failures, squared_sizes, explained = counts.agg(
         F.count("*"), F.sum(size), F.sum(failed), F.sum(size * size), F.sum(failed * failed / size)
     ).first()
-    weakest, strongest = _PRIOR_DOCUMENTS
     mean = failures / documents if hosts else 0.0
     if hosts < 2 or documents == hosts:
         return mean, weakest

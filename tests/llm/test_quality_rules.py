@@ -74,7 +74,7 @@ def test_shrunk_rates_against_an_analysis_of_variance_over_every_document(spark)
     weight = within / (between - within) * np.sum(1 - sizes[host] / len(host)) / 1499
 
     measured = spark.createDataFrame(pa.table({"host": host, "failed": failed}))
-    rates = np.array([row.host_failure_rate for row in sorted(host_verdicts(measured, 0.5).collect())])
+    rates = np.array([row.host_failure_rate for row in sorted(host_verdicts(measured).collect())])
     assert rates == pytest.approx((sizes * own_rates + weight * failed.mean()) / (sizes + weight))
     assert rates == pytest.approx((sizes * own_rates + 2) / (sizes + 10), abs=0.03)
 
