@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from clutchwork.llm.batches import struct_array
 from clutchwork.llm.ragged import arrow_lists, min_hashes, mix, offsets_of
 from clutchwork.llm.words import shingles, split_words
+from clutchwork.operators.joins import match
 
 SKETCH = "struct<bits: array<long>, bands: array<int>>"
 
@@ -35,12 +36,13 @@ def without_near_copies(rows: DataFrame, group: str, rank: Sequence[str], simila
     The columns `rank` tell a group's rows apart. Each row is compared with a few others at most, so a large family
     costs no more than as many unrelated rows.
     """
-    entry = F.struct(*rank, "sketch.bits").alias("own")
-    banded = rows.select(group, entry, F.explode("sketch.bands").alias("band"))
-    firsts = banded.groupBy(group, "band").agg(F.when(F.count("*") > 1, F.min("own")).alias("first")).dropna()
+    banded = rows.select(group, *rank, "sketch.bits", F.explode("sketch.bands").alias("band"))
+    banded = banded.withColumn("band", F.xxhash64(group, "band"))
+    first = F.min(F.struct(F.struct(*rank).alias("rank"), "bits"))
+    firsts = banded.groupBy("band").agg(F.when(F.count("*") > 1, first).alias("first")).dropna()
     # Adaptive execution splits a hot key only if both sides are shuffled for the join itself, hence a key of its own.
-    key = F.xxhash64(group, "band").alias("key")
-    met = banded.select(key, group, "own").join(firsts.select(key, "first"), "key")
-    differing = sum(F.bit_count(F.col("own.bits")[at].bitwiseXOR(F.col("first.bits")[at])) for at in range(_LONGS))
-    copies = met.where((F.col("own") != F.col("first")) & (differing <= (1 - similarity) / 2 * 64 * _LONGS))
-    return rows.join(copies.select(group, "own.*"), [group, *rank], "left_anti")
+    key = F.bitwise_not("band").alias("key")
+    met = banded.select(key, group, *rank).join(firsts.select(key, "first"), "key")
+    followers = met.where(F.struct(*rank) != F.col("first.rank")).select(group, *rank, F.col("first.bits").alias("led"))
+    differing = sum(F.bit_count(F.col("sketch.bits")[at].bitwiseXOR(F.col("led")[at])) for at in range(_LONGS))
+    return match(rows, followers, [group, *rank], "left_anti", also=differing <= (1 - similarity) / 2 * 64 * _LONGS)
