@@ -90,7 +90,8 @@ def test_search_and_locate_against_scanning(alphabet, sample_every):
 
 
 @pytest.mark.parametrize(
-    "settings", [OverlapSettings(), OverlapSettings(4, shard_bytes=300, sample_every=3), OverlapSettings(block_bytes=2000)]
+    "settings",
+    [OverlapSettings(), OverlapSettings(4, shard_bytes=300, sample_every=3), OverlapSettings(block_bytes=2000)],
 )
 def test_against_sliding_windows(spark, settings):
     rows, items = leaky_corpus()

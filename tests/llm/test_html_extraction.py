@@ -93,7 +93,7 @@ def test_misleading_markup_does_not_cost_a_marked_article(page, story):
         ("<div>{}</div><div class=sidebar><article>Teaser</article></div>", "{}"),
         ("<main>Loading</main><article>{}</article>", "{}"),
         ("<article><h1>Head</h1>By me<article>{}</article></article>", "Head By me {}"),
-        ("<article>{}<section id='related-work'><h2>Before</h2>Little.</section>End</article>", "{} Before Little. End"),
+        ("<article>{}<section id='related-work'><h2>Past</h2>Little.</section>End</article>", "{} Past Little. End"),
         ("<article>Start<div class='cookie-recipe'>{}</div><p class=share-this>Tell a friend</article>", "Start {}"),
         ("<article></article><form>Search</form><div class=comment>{0}</div><footer>{0}</footer>", ""),
     ],
