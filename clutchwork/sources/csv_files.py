@@ -23,6 +23,8 @@ logger = logging.getLogger(__name__)
 # Quotes are escaped by doubling and in no other way; by default the parser also takes NUL for an escape.
 _READING = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "enforceSchema": False}
 _TRIMMING = {"ignoreLeadingWhiteSpace": True, "ignoreTrailingWhiteSpace": True}
+# The one problem that is reported without costing the record its place in the result.
+_DOUBTFUL = "doubtful_quotes"
 
 
 def scan_raw_csv(
@@ -42,6 +44,8 @@ def scan_raw_csv(
 
     Two stray quotes would make one legal field of all the rows between them. So if the lines of both quotes, and most
     lines between them, each have as many fields as the header, the two are set aside and the others are read as rows.
+    If only the lines of the quotes have, as when they are neighbours, nothing tells a slip from a note of two lines.
+    The record is then read as written, but also listed in the quarantine as `doubtful_quotes`, with a warning.
 
     Args:
         spark: The session.
@@ -69,12 +73,15 @@ def scan_raw_csv(
         parsed = materialize(_parsed(records.where(~F.col("line_text").isin("", "\r")), schema, places, len(headers)))
 
     rejects = parsed.where(F.isnotnull("reject.problem")).select("reject.*")
-    if (count := rejects.count()) or quarantine:
+    listed, doubtful = rejects.agg(F.count("*"), F.count_if(F.col("problem") == _DOUBTFUL)).first()
+    if listed or quarantine:
         quarantine = output_folder(spark, quarantine, "csv_quarantine")
         write_parquet(rejects, quarantine)
-    if count:
-        logger.warning("set %d records of %s aside in %s", count, path, quarantine)
-    return parsed.where(F.isnull("reject.problem")).select("row.*")
+    if listed > doubtful:
+        logger.warning("set %d records of %s aside in %s", listed - doubtful, path, quarantine)
+    if doubtful:
+        logger.warning("kept %d records of %s that may each be several rows; see %s", doubtful, path, quarantine)
+    return parsed.where(F.isnull("reject.problem") | (F.col("reject.problem") == _DOUBTFUL)).select("row.*")
 
 
 def raw_csv_columns(spark: SparkSession, path: str) -> set[str]:
@@ -168,7 +175,12 @@ def _parsed(records: DataFrame, schema: StructType, places: Mapping[str, int], w
             text = F.col("seq") if field.name == "seq" else F.lit(None)
         values.append(text.try_cast(field.dataType).alias(field.name))
     problem = first_match(
-        [(F.isnull("fields"), "bad_quote"), (F.size("fields") != width, "field_count"), (any_of(misread), "bad_value")]
+        [
+            (F.isnull("fields"), "bad_quote"),
+            (F.size("fields") != width, "field_count"),
+            (any_of(misread), "bad_value"),
+            (F.col("doubtful"), _DOUBTFUL),
+        ]
     )
     reject = F.when(F.isnotnull("problem"), F.struct(_file_name(), "line_no", "line_text", "problem"))
     judged = records.withColumn("fields", _fields()).withColumn("problem", problem)

@@ -21,13 +21,15 @@ def rejoin_quoted_breaks(
 ) -> DataFrame:
     """`lines`, with those that together make a sound record of `width` fields joined into their first.
 
-    A line has a `file`, a `line_no`, a `line_text` and a `seq` that counts on over all files.
+    A line has a `file`, a `line_no`, a `line_text` and a `seq` that counts on over all files. The result also has
+    `doubtful`, which is true for a joined record that may as well be two rows with a stray quote each.
     """
     text = F.col("line_text")
     roles = {"opens": csv_text.ends_inside_quotes(text), "closes": csv_text.starts_inside_quotes(text)}
     odd = store(lines.where(csv_text.has_odd_quotes(text)).withColumns(roles).select("file", "seq", *roles))
+    singles = lines.withColumn("doubtful", F.lit(False))
     if odd.isEmpty():
-        return lines
+        return singles
 
     def members(spans: DataFrame) -> DataFrame:
         chunk = F.explode(F.sequence("first", "last", F.lit(_LINES_PER_CHUNK))).alias("chunk")
@@ -36,17 +38,18 @@ def rejoin_quoted_breaks(
 
     tasks = lines.sparkSession.sparkContext.defaultParallelism
     spanned = store(lookup_join(lines, members(_quoted_spans(odd, max_lines)), ["seq"], "inner", spread_by=None))
-    is_record = _is_well_formed(width) if trust_quotes else _is_well_formed(width) & ~_swallows_rows(width)
+    doubtful = F.lit(False) if trust_quotes else _ends_look_like_rows(width)
+    is_record = _is_well_formed(width) & ~(doubtful & _holds_mostly_rows(width))
     sound = store(spanned.groupBy("file", "first", "last").agg(is_record.alias("is_record")).where("is_record"))
     records = store(_without_shared_lines(sound, store))
 
-    in_order = F.sort_array(F.collect_list(F.struct("seq", "line_text")))["line_text"]
+    whole = F.array_join(F.sort_array(F.collect_list(F.struct("seq", "line_text")))["line_text"], "\n")
     joined = (
         lookup_join(spanned, records, ["first"], "left_semi")
         .groupBy("file", F.col("first").alias("seq"))
-        .agg(F.min("line_no").alias("line_no"), F.array_join(in_order, "\n").alias("line_text"))
+        .agg(F.min("line_no").alias("line_no"), whole.alias("line_text"), doubtful.alias("doubtful"))
     )
-    return lookup_join(lines, members(records), ["seq"], "left_anti", spread_by=None).unionByName(joined)
+    return lookup_join(singles, members(records), ["seq"], "left_anti", spread_by=None).unionByName(joined)
 
 
 def _quoted_spans(odd: DataFrame, max_lines: int | None) -> DataFrame:
@@ -64,16 +67,22 @@ def _is_well_formed(width: int) -> Column:
     return F.sum(F.coalesce(commas, F.lit(width))) == width - 1
 
 
-def _swallows_rows(width: int) -> Column:
-    """Whether a span is rather rows between two stray quotes: both its ends and most inner lines have full width."""
+def _ends_look_like_rows(width: int) -> Column:
+    """Whether the first and the last line of a span would each have full width, but for their quote."""
     text = csv_text.without_return(F.col("line_text"))
-    is_end = F.col("seq").isin(F.col("first"), F.col("last"))
-    is_row = _field_count(text).eqNullSafe(width)
-    is_row_but_for_quote = _field_count(F.concat(text, F.lit('"'))).eqNullSafe(width) | (
-        F.size(F.split(text, ",")) == width
-    )
-    inner_rows, inner_lines = F.count_if(~is_end & is_row), F.count_if(~is_end & (text != ""))
-    return F.lit(width > 1) & F.every(~is_end | is_row_but_for_quote) & (2 * inner_rows > inner_lines)
+    is_row = _field_count(F.concat(text, F.lit('"'))).eqNullSafe(width) | (F.size(F.split(text, ",")) == width)
+    return F.lit(width > 1) & F.every(_is_inner_line() | is_row)
+
+
+def _holds_mostly_rows(width: int) -> Column:
+    """Whether most of the lines between the ends of a span have full width, empty ones aside."""
+    text = csv_text.without_return(F.col("line_text"))
+    rows = F.count_if(_is_inner_line() & _field_count(text).eqNullSafe(width))
+    return 2 * rows > F.count_if(_is_inner_line() & (text != ""))
+
+
+def _is_inner_line() -> Column:
+    return ~F.col("seq").isin(F.col("first"), F.col("last"))
 
 
 def _field_count(line: Column) -> Column:

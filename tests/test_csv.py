@@ -146,6 +146,15 @@ def test_two_stray_quotes_do_not_swallow_the_rows_between_them(crowded_spark, tm
     assert "set 6 records" in caplog.text
 
 
+def test_stray_quotes_with_no_rows_between_them_are_reported_and_nothing_is_lost(spark, tmp_path, caplog):
+    notes = {"1": "unclosed\n2,Gull Bar,water rose 3", "3": "a note\nof two lines", "4": "open\ncut off\n5,Gull Bar,2"}
+    records = [f'{nest},Gull Bar,"{note}"' for nest, note in notes.items()]
+    read, listed = read_with_rejects(spark, tmp_path, records)
+    assert read == [(nest, "Gull Bar", note) for nest, note in notes.items()]
+    assert listed == [(records[0], "doubtful_quotes"), (records[2], "doubtful_quotes")]
+    assert "kept 2 records" in caplog.text and "aside in" not in caplog.text
+
+
 def test_trusted_quotes_may_hold_what_looks_like_rows(spark, tmp_path):
     lines = ['1,Gull Bar,"copied:', "7,Tern Spit,wet", '8,Tern Spit,dry"']
     expected = [("1", "Gull Bar", "copied:\n7,Tern Spit,wet\n8,Tern Spit,dry")]
