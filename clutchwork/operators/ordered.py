@@ -3,6 +3,9 @@
 A plain window sends each group to one task. `along_groups` does the same for ordinary groups, but cuts a
 heavy group into consecutive pieces. Each piece gets its own window, and a small table with one row per
 piece carries in what the piece cannot see: the row before it, the running total so far, and so on.
+
+The few columns that this takes are stored once for the rows of heavy groups. The cuts and the carried values
+both come from that copy, so heavy groups cost one more scan of the table.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -15,6 +18,7 @@ from pyspark.sql.types import ArrayType
 
 from clutchwork.operators.joins import match
 from clutchwork.operators.skew import HeavyGroups
+from clutchwork.session import scratch_tables
 
 _PIECE, _PLACE = "_piece", "_place"
 _PROBES_PER_PIECE = 16
@@ -33,16 +37,18 @@ class Measure:
     """A window calculation, with the means to stitch it together across pieces.
 
     Attributes:
-        within: The value as far as the row's own piece can tell.
-        summary: An aggregate of what other pieces need to know about a piece.
+        value: All that the calculation needs to know about a row.
+        within: The result as far as the row's own piece can tell.
+        summary: Aggregates the values of a piece into what other pieces need to know about it.
         across: Turns the summaries of a group's pieces into the value carried into each.
         merge: Combines the value within a piece and the carried one, which is null in light groups.
         finish: Derives the output column from the merged value.
         ordered: Whether the order of rows matters.
     """
 
+    value: Column
     within: Callable[[_Windows], Column]
-    summary: Column
+    summary: Callable[[Column], Column]
     across: Callable[[Column, _Windows], Column]
     merge: Callable[[Column, Column], Column] = F.coalesce
     finish: Callable[[Column], Column] = lambda value: value
@@ -56,8 +62,9 @@ class Measure:
 def previous(value: Column) -> Measure:
     """`value` on the row before, null on the first. Wrap a value that may itself be null in a struct."""
     return Measure(
+        value=value,
         within=lambda windows: F.lag(value).over(windows.ordered),
-        summary=F.max_by(value, _PLACE),
+        summary=lambda values: F.max_by(values, _PLACE),
         across=lambda last, windows: F.lag(last).over(windows.ordered),
     )
 
@@ -65,8 +72,9 @@ def previous(value: Column) -> Measure:
 def is_final() -> Measure:
     """True on the last row only."""
     return Measure(
+        value=F.lit(True),
         within=lambda windows: F.lead(F.lit(True)).over(windows.ordered),
-        summary=F.max(F.lit(True)),
+        summary=F.max,
         across=lambda present, windows: F.lead(present).over(windows.ordered),
         finish=lambda followed: followed.isNull(),
     )
@@ -75,8 +83,9 @@ def is_final() -> Measure:
 def running_min(value: Column) -> Measure:
     """The least `value` up to and including the row."""
     return Measure(
+        value=value,
         within=lambda windows: F.min(value).over(windows.up_to(0)),
-        summary=F.min(value),
+        summary=F.min,
         across=lambda least, windows: F.min(least).over(windows.up_to(-1)),
         merge=F.least,
     )
@@ -85,8 +94,9 @@ def running_min(value: Column) -> Measure:
 def running_sum(value: Column) -> Measure:
     """The total of a non-null `value` up to and including the row."""
     return Measure(
+        value=value,
         within=lambda windows: F.sum(value).over(windows.up_to(0)),
-        summary=F.sum(value),
+        summary=F.sum,
         across=lambda total, windows: F.sum(total).over(windows.up_to(-1)),
         merge=lambda own, earlier: own + F.coalesce(earlier, F.lit(0)),
     )
@@ -100,8 +110,9 @@ def position() -> Measure:
 def overall(aggregate: Callable[[Column], Column], value: Column) -> Measure:
     """`F.min`, `F.max` or `F.sum` of `value` over the whole group, regardless of restarts."""
     return Measure(
+        value=value,
         within=lambda windows: aggregate(value).over(windows.whole),
-        summary=aggregate(value),
+        summary=aggregate,
         across=lambda part, windows: aggregate(part).over(windows.whole),
         merge=lambda own, whole: F.coalesce(whole, own),
         ordered=False,
@@ -130,10 +141,11 @@ def along_groups(
     heavy = HeavyGroups(rows, key) if heavy is None else heavy
     if heavy:
         if any(measure.ordered for measure in measures.values()):
-            pieces = _cut_into_pieces(rows, key, order, heavy)
+            pieces, carried = _cut_into_pieces(rows, key, restart, order, measures, heavy)
         else:
             pieces = rows.withColumn(_PIECE, F.pmod(F.xxhash64(*order), heavy.pieces_of_row()))
-        carried = _carry_across(pieces.where(heavy.contains_row()), key, restart, measures)
+            values = pieces.where(heavy.contains_row()).select(*key, *restart, _PIECE, *_values(measures))
+            carried = _carry_across(values, key, restart, measures)
         # One row per piece and restart: its size follows the number of tasks, not the data.
         measured = match(
             _measure_within(pieces, [*key, _PIECE], restart, order, measures),
@@ -170,37 +182,54 @@ def _measure_within(
     return rows.withColumns({f"_within_{name}": measure.within(windows) for name, measure in measures.items()})
 
 
+def _values(measures: Mapping[str, Measure]) -> list[Column]:
+    return [measure.value.alias(f"_carried_{name}") for name, measure in measures.items()]
+
+
 def _carry_across(
-    pieces: DataFrame, key: Sequence[str], restart: Sequence[str], measures: Mapping[str, Measure]
+    values: DataFrame, key: Sequence[str], restart: Sequence[str], measures: Mapping[str, Measure]
 ) -> DataFrame:
     windows = _windows(key, restart, [_PIECE])
     carried = {f"_carried_{name}": measure for name, measure in measures.items()}
     return (
-        pieces.groupBy(*key, *restart, _PIECE)
-        .agg(*(measure.summary.alias(name) for name, measure in carried.items()))
+        values.groupBy(*key, *restart, _PIECE)
+        .agg(*(measure.summary(F.col(name)).alias(name) for name, measure in carried.items()))
         .withColumns({name: measure.across(F.col(name), windows) for name, measure in carried.items()})
     )
 
 
 def _cut_into_pieces(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str | Column], heavy: HeavyGroups
-) -> DataFrame:
-    """Number the consecutive pieces of heavy groups; a light group is one piece.
+    rows: DataFrame,
+    key: Sequence[str],
+    restart: Sequence[str],
+    order: Sequence[str | Column],
+    measures: Mapping[str, Measure],
+    heavy: HeavyGroups,
+) -> tuple[DataFrame, DataFrame]:
+    """`rows` with the consecutive pieces of heavy groups numbered, and what is carried into each of those pieces."""
+    parts = [F.col(part) if isinstance(part, str) else part for part in (*key, *order)]
+    place, is_heavy = F.struct(*(part.alias(f"_{at}") for at, part in enumerate(parts))), heavy.contains_row()
+    placed = rows.withColumn(_PLACE, F.when(is_heavy, place))
+    with scratch_tables(rows.sparkSession) as store:
+        values = store(placed.where(is_heavy).select(*key, *restart, _PLACE, *_values(measures)))
+        piece = _piece_of_place(values.select(_PLACE), heavy.rows_per_piece)
+        carried = _carry_across(values.withColumn(_PIECE, piece), key, restart, measures)
+        # A broadcast fetches its rows anyway. Doing so now frees the copy, which a stream would pile up batch by batch.
+        return placed.withColumn(_PIECE, piece), rows.sparkSession.createDataFrame(carried.toArrow(), carried.schema)
+
+
+def _piece_of_place(places: DataFrame, rows_per_piece: float) -> Column:
+    """The number of a row's piece, given the `places` of all rows of heavy groups. A light group is one piece.
 
     The cuts are evenly spaced among randomly probed rows, as in a range partitioning. They enter the plan
     as a constant, so every scan and every retried task puts a row in the same piece.
     """
-    parts = [F.col(part) if isinstance(part, str) else part for part in (*key, *order)]
-    place, is_heavy = F.struct(*(part.alias(f"_{at}") for at, part in enumerate(parts))), heavy.contains_row()
-    placed = rows.withColumn(_PLACE, F.when(is_heavy, place))
-    share = min(1.0, _PROBES_PER_PIECE / heavy.rows_per_piece)
-    stride = max(1, round(share * heavy.rows_per_piece))
+    share = min(1.0, _PROBES_PER_PIECE / rows_per_piece)
+    stride = max(1, round(share * rows_per_piece))
     spaced = F.filter(F.sort_array(F.collect_list(_PLACE)), lambda _, at: (at + 1) % stride == 0)
-    probes = placed.where(is_heavy).select(_PLACE).sample(share, seed=2)
-    text, count = probes.agg(F.to_json(spaced), F.size(spaced)).first()
-    cuts = F.sort_array(F.from_json(F.lit(text), ArrayType(placed.schema[_PLACE].dataType)))
-    piece = _cuts_passed(F.col(_PLACE), cuts, count)
-    return placed.withColumn(_PIECE, F.when(F.isnotnull(_PLACE), piece).otherwise(0))
+    text, count = places.sample(share, seed=2).agg(F.to_json(spaced), F.size(spaced)).first()
+    cuts = F.sort_array(F.from_json(F.lit(text), ArrayType(places.schema[_PLACE].dataType)))
+    return F.when(F.isnotnull(_PLACE), _cuts_passed(F.col(_PLACE), cuts, count)).otherwise(0)
 
 
 def _cuts_passed(place: Column, cuts: Column, count: int) -> Column:

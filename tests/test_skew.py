@@ -3,8 +3,10 @@
 from random import Random
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from clutchwork import storage
 from clutchwork.dataset import StudyData
 from clutchwork.operators import ordered
 from clutchwork.operators.audit import drop_censored
@@ -12,6 +14,7 @@ from clutchwork.operators.joins import lookup_join, match
 from clutchwork.operators.skew import MIN_HEAVY_ROWS, HeavyGroups
 from clutchwork.plans.cleaning import clean_chick_exposure
 from clutchwork.plans.preparation import brood_proportions, chick_exposure, nest_exposure
+from clutchwork.session import shared_folder
 from clutchwork.sources.inline import inline_table
 from clutchwork.sources.sinks import write_parquet
 from clutchwork.streaming.arrivals import append_to_table
@@ -135,12 +138,43 @@ def test_study_tables_take_one_shuffle_and_no_python(spark, sample_dir, table):
     assert not any(word in plan for word in ("notes", "Python", "Cartesian", "NestedLoop", "SinglePartition"))
 
 
-def test_heavy_nests_cost_one_more_scan_which_reads_only_them(crowded_spark, odd_dir):
-    plan = physical_plan(StudyData(crowded_spark, odd_dir).exposure())
-    pushed = [line.partition("PushedFilters")[2] for line in plan.splitlines() if "nest_visits.parquet" in line]
+def test_heavy_nests_cost_one_more_scan_which_reads_only_them(crowded_spark, odd_dir, monkeypatch):
+    stored, write = [], DataFrameWriter.parquet
+
+    def write_and_note(writer, path):
+        stored.append(physical_plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_note)
+    plans = "\n".join([physical_plan(StudyData(crowded_spark, odd_dir).exposure()), *stored])
+    pushed = [line.partition("PushedFilters")[2] for line in plans.splitlines() if "nest_visits.parquet" in line]
     assert len(pushed) == 2 and sum("UNK" in filters for filters in pushed) == 1
 
 
+def test_heavy_groups_take_three_passes_with_the_probe_and_leave_no_copy(lopsided):
+    session, rows_read = lopsided.sparkSession, lopsided.sparkSession.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    before = storage.names_in(session, shared_folder(session))
+    table = lopsided.mapInArrow(counted, lopsided.schema)
+    placed = ordered.along_groups(table, ["key"], ["seq"], {"place": ordered.position()})
+    assert placed.agg(F.max("place")).first()[0] == 30_000
+    assert rows_read.value == 3 * 60_000
+    assert storage.names_in(session, shared_folder(session)) == before
+
+
+def test_a_heavy_group_may_have_been_filtered_away(crowded_spark):
+    table = inline_table(crowded_spark, random_rows(seed=6), SCHEMA)
+    light, measures = table.where(F.col("key") == "k1"), {"before": ordered.previous(F.struct("seq", F.lit(1)))}
+    rows = sorted(ordered.along_groups(light, ["key"], ["seq"], measures, heavy=HeavyGroups(table, ["key"])).collect())
+    assert len(rows) > 1
+    assert [row.before and row.before.seq for row in rows] == [None, *(row.seq for row in rows[:-1])]
+
+
 def test_cleaning_heavy_nests_needs_no_cuts(crowded_spark, odd_dir):
     plan = physical_plan(drop_censored(StudyData(crowded_spark, odd_dir).archive))
     assert "_piece" in plan and "_place" not in plan
