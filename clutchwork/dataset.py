@@ -21,6 +21,9 @@ from clutchwork.sources.inline import inline_table
 from clutchwork.sources.tables import read_table
 from clutchwork.study import DEFAULT_STUDY, NEST, PREDATION, SITE_YEAR, Study
 
+# The JVM only interprets methods above this size, which fused code reaches on a table as wide as the exposure tables.
+_WIDE_TABLES = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 
 class StudyData:
     """What every job starts from: the tables of one data folder under one study's settings.
@@ -35,7 +38,7 @@ class StudyData:
         study: Study = DEFAULT_STUDY,
         tables: Mapping[str, DataFrame] | None = None,
     ):
-        tune(spark)
+        tune(spark, _WIDE_TABLES)
         self.spark = spark
         self.data_dir = str(data_dir)
         self.study = study

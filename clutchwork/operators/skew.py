@@ -56,7 +56,11 @@ class HeavyGroups:
         self._key = list(key)
 
     def __bool__(self) -> bool:
-        return bool(self._split.pieces)
+        return self.probe() > 0
+
+    def probe(self) -> int:
+        """Look for heavy groups now, unless that is done already, and return their number."""
+        return len(self._split.pieces)
 
     @property
     def rows_per_piece(self) -> float:

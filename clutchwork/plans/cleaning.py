@@ -136,9 +136,9 @@ def reload_exposure(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def clean_saved_exposure(data: StudyData, folder: str, stage: str) -> DataFrame:
     """The exposure table of a stage, as saved in `folder`, without the histories that never reach a fate."""
-    saved, heavy = reload_exposure(data.spark, folder, f"{stage}_exposure"), data.heavy_tidied_nests
-    # Heavy nests take a second look at the rows, which must not parse the CSV files again.
-    return materialize(audit.drop_censored(materialize(saved) if heavy else saved, heavy=heavy))
+    saved = reload_exposure(data.spark, folder, f"{stage}_exposure")
+    # Heavy nests take a second look at the files. It converts only the ids and marks, and spares a copy of the table.
+    return materialize(audit.drop_censored(saved, heavy=data.heavy_tidied_nests))
 
 
 def write_audit_reports(nest_stage: DataFrame, folder: str) -> None:
@@ -153,5 +153,10 @@ def write_audit_reports(nest_stage: DataFrame, folder: str) -> None:
 
 
 def _save_and_clean(data: StudyData, folder: str, stage: str) -> DataFrame:
-    write_csv(data.exposure(stage).drop("stage"), child(folder, f"{stage}_exposure"))
+    heavy = data.heavy_tidied_nests
+    run_together(
+        data.spark,
+        lambda: write_csv(data.exposure(stage).drop("stage"), child(folder, f"{stage}_exposure")),
+        heavy.probe,
+    )
     return clean_saved_exposure(data, folder, stage)

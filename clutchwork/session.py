@@ -44,9 +44,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def tune(spark: SparkSession) -> None:
-    """Apply the performance settings that suit these jobs, except where the session has chosen its own."""
-    settings = dict(_TUNING)
+def tune(spark: SparkSession, more: Mapping[str, str] | None = None) -> None:
+    """Apply the performance settings that suit all jobs, and any `more`, except where the session has its own."""
+    settings = {**_TUNING, **(more or {})}
     if _is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
         # Streams cannot merge small partitions, and 200 state stores swamp one machine. Batches keep their 200.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
