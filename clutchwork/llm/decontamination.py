@@ -4,26 +4,30 @@ Each task cuts its documents into shards and builds an FM-index over the words o
 items are searched backwards in it, their occurrences are located, and what they cover is merged into spans. Words are
 compared exactly, and documents are not shuffled.
 
-The benchmark is broadcast in blocks of checked size. Every further block costs another pass over the documents, whose
-few findings are joined to the last pass.
+A benchmark of checked size is broadcast, and each index lives only while it is searched. A larger one never reaches
+the driver: the indexes are built once and stored, and Spark deals them out to blocks of the benchmark.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clutchwork.llm.batches import PerWorker, map_texts, struct_array
+from clutchwork.llm.batches import PerWorker, large_rows, map_texts, row_portions, struct_array
 from clutchwork.llm.corpus import document_key, once, read_corpus, whole_text, wrapped
 from clutchwork.llm.fm_index import FmIndex
+from clutchwork.llm.packed import narrowed
 from clutchwork.llm.ragged import arrow_lists, covered, distinct, numbered, offsets_of, owners_of, portions, ranges
 from clutchwork.llm.words import spell_terms, utf8_bytes
-from clutchwork.session import materialize
+from clutchwork.operators.joins import lookup_join
+from clutchwork.session import materialize, scratch_tables
 
 # The symbol after each document, which no window holds. Words have the symbols above it.
 _BOUNDARY = 1
@@ -36,8 +40,8 @@ _SPANS = "array<struct<first_word: long, end_word: long, first_byte: long, end_b
 class OverlapSettings:
     """How many words in a row make a leak. The other settings bound memory and never change a result.
 
-    One index covers `shard_bytes` of text and keeps the position of one suffix in `sample_every`. About `block_bytes`
-    of the benchmark are broadcast at a time.
+    One index covers `shard_bytes` of text and keeps the position of one suffix in `sample_every`. A benchmark of up to
+    `block_bytes` is broadcast; a larger one is searched in blocks of about that size.
     """
 
     window_words: int = 10
@@ -95,32 +99,54 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def _with_findings(docs: DataFrame, benchmark: DataFrame, settings: OverlapSettings) -> DataFrame:
     items = materialize(benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text")).distinct())
     size = items.agg(F.sum(F.octet_length("text") + _BYTES_PER_ITEM)).first()[0] or 1
-    blocks, rows = math.ceil(size / settings.block_bytes), wrapped(docs, document_key())
-
-    def broadcast_block(number: int) -> PerWorker:
-        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number).toArrow()
-        return PerWorker(docs.sparkSession, block, lambda table: _Windows(table, settings))
-
-    def searched(windows: PerWorker) -> DataFrame:
+    blocks, rows, text = math.ceil(size / settings.block_bytes), wrapped(docs, document_key()), whole_text("row.text")
+    if blocks == 1:
+        windows = PerWorker(docs.sparkSession, items.toArrow(), lambda table: _Windows(table, settings))
         fields = f"n_words long, spans {_SPANS}, item_ids array<string>"
-        found = map_texts(lambda shard: windows.get().find(shard), whole_text("row.text"), fields, settings.shard_bytes)
-        return rows.withColumn("found", found).select("row", "key", "found.*")
-
-    earlier = []
-    for number in range(1, blocks):
-        with broadcast_block(number) as windows:
-            earlier.append(materialize(searched(windows).select("key", "spans", "item_ids")).where("size(spans) > 0"))
-    found = searched(broadcast_block(0))
-    return _combined(found, reduce(DataFrame.union, earlier)) if earlier else found
+        found = map_texts(lambda texts: windows.get().find(_Shard(texts, settings)), text, fields, settings.shard_bytes)
+        return rows.withColumn("found", found).select("row", "found.*")
+
+    found = _search_in_blocks(rows.select("key", text.alias("text")), items, blocks, settings)
+    return lookup_join(rows, found, ["key"], spread_by=None).select(
+        "row",
+        map_texts(lambda texts: pa.array(np.diff(spell_terms(texts)[1]), pa.int64()), text, "long").alias("n_words"),
+        *(F.coalesce(name, F.array()).alias(name) for name in ("spans", "item_ids")),
+    )
 
 
-def _combined(found: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Add the findings of earlier blocks, of which a document has at most one distinct row each."""
-    lists = ("spans", "item_ids")
-    gathered = (F.flatten(F.collect_set(name)).alias(f"more_{name}") for name in lists)
-    spans, item_ids = (F.sort_array(F.array_union(name, F.coalesce(f"more_{name}", name))) for name in lists)
-    joined = found.join(materialize(earlier.groupBy("key").agg(*gathered)), "key", "left")
-    return joined.withColumns({"spans": F.aggregate(spans, F.array().cast(_SPANS), _extended), "item_ids": item_ids})
+def _search_in_blocks(texts: DataFrame, items: DataFrame, blocks: int, settings: OverlapSettings) -> DataFrame:
+    """The `spans` and `item_ids` of each `key` whose text has any. One job searches all blocks, however many."""
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in row_portions(batches, settings.shard_bytes):
+            keyed_shard = rows["key"].to_pylist(), _Shard(rows["text"], settings)
+            yield pa.record_batch({"shard": [cloudpickle.dumps(keyed_shard)]})
+
+    def pack(block: pa.Table) -> pa.Table:
+        return pa.table({"block": block["block"][:1], "items": [cloudpickle.dumps(block.drop_columns("block"))]})
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = (pair for batch in batches for pair in batch.to_struct_array())
+        for _, with_one_block in groupby(pairs, lambda pair: pair["block"].as_py()):
+            windows = None
+            for pair in with_one_block:
+                windows = windows or _Windows(cloudpickle.loads(pair["items"].as_buffer()), settings)
+                keys, shard = cloudpickle.loads(pair["shard"].as_buffer())
+                _, spans, item_ids = windows.find(shard).flatten()
+                found = pa.record_batch({"key": keys, "spans": spans, "item_ids": item_ids})
+                yield found.filter(pc.greater(spans.value_lengths(), 0))
+
+    spark, lists = texts.sparkSession, ("spans", "item_ids")
+    with scratch_tables(spark) as store, large_rows(spark, settings.shard_bytes):
+        shards = store(texts.mapInArrow(index, "shard binary"))
+        dealt = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))).groupBy("block")
+        packed = store(dealt.applyInArrow(pack, "block long, items binary"))
+        # Without a shuffle or a broadcast, a task takes each block of one split through all the shards of another.
+        pairs = packed.join(shards.hint("shuffle_replicate_nl"))
+        found = pairs.mapInArrow(search, f"key binary, spans {_SPANS}, item_ids array<string>")
+        spans, item_ids = (F.sort_array(F.flatten(F.collect_set(name))) for name in lists)
+        merged = F.aggregate(spans, F.array().cast(_SPANS), _extended), F.array_distinct(item_ids)
+        return materialize(found.groupBy("key").agg(*(column.alias(name) for column, name in zip(merged, lists))))
 
 
 def _extended(merged: Column, span: Column) -> Column:
@@ -133,6 +159,27 @@ def _extended(merged: Column, span: Column) -> Column:
     )
 
 
+class _Shard:
+    """The FM-index over the words of some texts, with their vocabulary and their places. The texts are not kept."""
+
+    def __init__(self, texts: pa.Array, settings: OverlapSettings):
+        words, self.offsets, first_bytes, end_bytes = spell_terms(texts)
+        numbers, self.vocabulary = numbered(words)
+        self.index = FmIndex(np.insert(numbers + _BOUNDARY + 1, self.offsets[1:], _BOUNDARY), settings.sample_every)
+        self._steps, self._sizes = narrowed(np.diff(first_bytes, prepend=0)), narrowed(end_bytes - first_bytes)
+        self._text_bytes = utf8_bytes(texts)[1]
+
+    def spans(self, text: np.ndarray, first: np.ndarray, end: np.ndarray) -> pa.StructArray:
+        """Stretches of the shard's words, counted in words and in bytes from the start of the `text` of each."""
+        first_bytes = np.cumsum(self._steps, dtype=np.int64)
+        return struct_array(
+            first_word=first - self.offsets[text],
+            end_word=end - self.offsets[text],
+            first_byte=first_bytes[first] - self._text_bytes[text],
+            end_byte=first_bytes[end - 1] + self._sizes[end - 1] - self._text_bytes[text],
+        )
+
+
 class _Windows:
     """The windows of a block of items, ready to be searched in one shard after another."""
 
@@ -140,18 +187,16 @@ class _Windows:
         items = items.sort_by("item_id")
         words, offsets, *_ = spell_terms(items["text"].combine_chunks())
         self._words, self._vocabulary = numbered(words)
-        self._ids, self._sample_every = pc.unique(items["item_id"]).drop_null(), settings.sample_every
+        self._ids = pc.unique(items["item_id"]).drop_null()
         lengths = np.minimum(np.diff(offsets), settings.window_words)
         counts = np.where(lengths > 0, np.diff(offsets) - lengths + 1, 0)
         self._ends, self._lengths = ranges(offsets[:-1] + lengths, counts), np.repeat(lengths, counts)
         self._items = np.repeat(pc.index_in(items["item_id"], self._ids).fill_null(-1).to_numpy(), counts)
 
-    def find(self, shard: pa.Array) -> pa.Array:
+    def find(self, shard: _Shard) -> pa.Array:
         """The number of words, the merged spans and the items of each text."""
-        words, offsets, first_bytes, end_bytes = spell_terms(shard)
-        numbers, vocabulary = numbered(words)
-        index = FmIndex(np.insert(numbers + _BOUNDARY + 1, offsets[1:], _BOUNDARY), self._sample_every)
-        windows, first_rows, counts = self._search(index, vocabulary)
+        index, offsets = shard.index, shard.offsets
+        windows, first_rows, counts = self._search(index, shard.vocabulary)
 
         # Equal windows of different items are one phrase, which is located once.
         keys = first_rows << 32 | self._lengths[windows]
@@ -162,17 +207,12 @@ class _Windows:
         text_starts = offsets + np.arange(len(offsets))
         hit = covered(positions, positions + self._lengths[windows[chosen]][phrases], text_starts[-1])
         first, end = np.flatnonzero(np.diff(hit, prepend=False)).reshape(-1, 2).T
-        per_text, text_bytes = np.searchsorted(first, text_starts), utf8_bytes(shard)[1]
+        per_text = np.searchsorted(first, text_starts)
         text = owners_of(per_text)
-        spans = struct_array(
-            first_word=first - text_starts[text],
-            end_word=end - text_starts[text],
-            first_byte=first_bytes[first - text] - text_bytes[text],
-            end_byte=end_bytes[end - text - 1] - text_bytes[text],
-        )
+        spans = shard.spans(text, first - text, end - text)
         sightings = distinct(np.searchsorted(text_starts[1:], positions, "right") << 32 | phrases)
         sources = distinct((phrase_of_window << 32 | self._items[windows])[self._items[windows] >= 0])
-        item_ids = self._item_ids(sightings, sources, len(shard))
+        item_ids = self._item_ids(sightings, sources, len(offsets) - 1)
         return struct_array(n_words=np.diff(offsets), spans=arrow_lists(spans, per_text), item_ids=item_ids)
 
     def _search(self, index: FmIndex, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

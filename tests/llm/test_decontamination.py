@@ -98,7 +98,21 @@ def test_against_sliding_windows(spark, settings):
     assert findings(spark, rows, items, settings) == in_order(findings_by_hand(rows, items, settings.window_words))
 
 
-def test_removal_cuts_the_spans_and_nothing_else(spark):
+def test_a_large_benchmark_stays_off_the_driver_and_more_blocks_take_no_more_jobs(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.range(1)), "toArrow", lambda _: pytest.fail("the benchmark was fetched"))
+    (rows, items), context, jobs = leaky_corpus(), spark.sparkContext, []
+    items = [item for item in items if len(item[1] or "") < 1000]
+    for block_bytes in (3000, 300):
+        context.setJobGroup(group := f"blocks of {block_bytes} bytes", group)
+        found = findings(spark, rows, items, OverlapSettings(shard_bytes=5000, block_bytes=block_bytes))
+        context.setLocalProperty("spark.jobGroup.id", None)
+        assert found == in_order(findings_by_hand(rows, items))
+        jobs.append(len(context.statusTracker().getJobIdsForGroup(group)))
+    assert 0 < jobs[1] <= jobs[0] + 1
+
+
+@pytest.mark.parametrize("settings", [OverlapSettings(), OverlapSettings(block_bytes=5000)])
+def test_removal_cuts_the_spans_and_nothing_else(spark, settings):
     rows, items = leaky_corpus()
     expected = []
     for (doc_id, text), (_, _, spans, _) in zip(rows, findings_by_hand(rows, items)):
@@ -107,7 +121,7 @@ def test_removal_cuts_the_spans_and_nothing_else(spark):
             del content[first_byte:end_byte]
         expected.append((doc_id, text and content.decode(), "extra"))
     docs = documents(spark, rows)
-    cleaned = remove_contamination(docs, as_benchmark(spark, items))
+    cleaned = remove_contamination(docs, as_benchmark(spark, items), settings)
     assert cleaned.dtypes == docs.dtypes
     assert tuples(cleaned, "doc_id", "text", "key") == in_order(expected)
 
@@ -126,5 +140,6 @@ def test_the_sample(spark, larger_sample_dir):
 
 
 @pytest.mark.parametrize(("rows", "items"), [([], [(1, "a")]), ([(1, "a")], []), ([(1, None)], [(None, "a")])])
-def test_nothing_to_search_or_to_search_for(spark, rows, items):
-    assert findings(spark, rows, items) == list(findings_by_hand(rows, items))
+@pytest.mark.parametrize("settings", [OverlapSettings(), OverlapSettings(block_bytes=10)])
+def test_nothing_to_search_or_to_search_for(spark, rows, items, settings):
+    assert findings(spark, rows, items, settings) == list(findings_by_hand(rows, items))
