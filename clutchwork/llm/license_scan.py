@@ -6,6 +6,7 @@ template's shingles that it has, and by the phrases that tell the licence from i
 """
 
 import math
+import re
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -32,6 +33,14 @@ _ARROW_MATCHES = pa.list_(
     pa.struct([("license", pa.string()), ("containment", pa.float64()), ("start", pa.int64()), ("end", pa.int64())])
 )
 
+# The syntax of SPDX licence expressions, such as `(GPL-2.0-only WITH Linux-syscall-note) OR MIT`.
+_TAG = re.compile(r"SPDX\W+License\W+Identifier", re.IGNORECASE)
+_IDENTIFIER = r"[A-Za-z0-9]++(?:(?!-only\b|-or-later\b)[.:-][A-Za-z0-9]++)*+"
+_NEXT_OPERAND = re.compile(
+    rf"(?:-only|-or-later|\+)?(?:[ \t]++(?:WITH|with)[ \t]++{_IDENTIFIER})?"
+    rf"[ \t)]++(?:AND|and|OR|or)[ \t(]++({_IDENTIFIER})"
+)
+
 
 def bands_needed(similarity: float, collision_probability: float) -> int:
     """How many bands make two sets of that Jaccard `similarity` collide at least once with the given probability."""
@@ -153,6 +162,7 @@ class LicenseScanner:
             pattern = _Pattern(Template(*template), containment)
             by_size.setdefault(pattern.length.bit_length(), []).append(pattern)
         self._indexes = [_WindowIndex(group, collision_probability) for group in by_size.values()]
+        self._licenses = {license.lower(): license for license, *_ in templates}
 
     def scan(self, texts: pa.Array) -> pa.Array:
         """The matches of each non-null text in order, with spans in code points."""
@@ -170,8 +180,20 @@ class LicenseScanner:
                 first, last = words.offsets[text] + hit.first, words.offsets[text] + hit.last + SHINGLE_WORDS - 1
                 start, end = code_points[np.array([words.starts[first], words.ends[last]]) - bounds[text]]
                 matches[text].append((hit.license, hit.containment, start, end))
+            matches[text] = self._with_whole_expressions(texts[text].as_py(), matches[text])
         return pa.array(matches, _ARROW_MATCHES)
 
+    def _with_whole_expressions(self, text: str, matches: list[tuple]) -> list[tuple]:
+        """`matches`, and the further known licences of each SPDX tag among them. A template has only the first."""
+        by_start = {match[2]: match for match in matches}
+        for _, _, start, end in matches:
+            operand = _TAG.match(text, start) and _NEXT_OPERAND.match(text, end)
+            while operand:
+                if license := self._licenses.get(operand[1].lower()):
+                    by_start.setdefault(operand.start(1), (license, 1.0, *operand.span(1)))
+                operand = _NEXT_OPERAND.match(text, operand.end())
+        return [by_start[start] for start in sorted(by_start)]
+
 
 def find_licenses(
     docs: DataFrame,
@@ -184,7 +206,10 @@ def find_licenses(
     A passage matches if it has `containment` of a template's three-word shingles and all its deciding phrases, ignoring
     case and punctuation, and is at most a quarter longer. Even the weakest such passage is retrieved with
     `collision_probability`. Of overlapping matches the one with the most shared shingles wins, then the more complete,
-    then the first by name. A null or empty text has no match, and repeated rows are scanned each.
+    then the first by name. An SPDX tag that begins with a known licence gives all known licences of its expression.
+
+    A null or empty text has no match, a long one is scanned whole, and repeated rows are scanned each. Other columns
+    are ignored.
     """
     texts = pa.array([text for template in templates for text in (template.text, *template.deciding)], pa.string())
     if (np.diff(split_terms(texts).offsets) < SHINGLE_WORDS).any():

@@ -54,6 +54,12 @@ PUBLISHED = "General Public License as published by the Free Software Foundation
         ("the GNU Lesser General Public License, version unknown", []),
         ("// SPDX-License-Identifier: MIT", ["MIT"]),
         ("# SPDX-License-Identifier: LGPL-2.1-or-later", ["LGPL-2.1"]),
+        ("// SPDX-License-Identifier: MIT OR Apache-2.0.", ["MIT", "Apache-2.0"]),
+        ("SPDX-License-Identifier: ((GPL-2.0+ WITH Linux-syscall-note) OR BSD-3-Clause)", ["GPL-2.0", "BSD-3-Clause"]),
+        ("SPDX-License-Identifier: ISC AND (lgpl-2.1-or-later OR LicenseRef-Own OR MIT)", ["ISC", "LGPL-2.1", "MIT"]),
+        ("SPDX-License-Identifier: GPL-3.0-only or CC-BY-4.0", ["GPL-3.0", "CC-BY-4.0"]),
+        ("SPDX-License-Identifier: MIT\nor Zlib, the library", ["MIT"]),
+        ("under the MIT License and Zlib is bundled", ["MIT"]),
         ("Licensed under Apache License 2.0", ["Apache-2.0"]),
         ("<a href='https://creativecommons.org/licenses/by-sa/4.0/'>", ["CC-BY-SA-4.0"]),
     ],
@@ -119,6 +125,11 @@ def test_spans_count_code_points():
     assert passages == ["All\nrights reserved", "CC BY-NC 4.0"]
 
 
+def test_each_licence_of_an_expression_has_its_own_span():
+    text = "😀 SPDX-License-Identifier: MIT OR GPL-2.0-only"
+    assert [text[match["start"] : match["end"]] for match in scan([text])[0]] == [text[2:30], "GPL-2.0"]
+
+
 def test_odd_rows(spark):
     ending = (1, " ".join(prose(random.Random(4), 300_000)) + " Released under the MIT License")
     found = find_licenses(documents(spark, [ending, ending, *odd_rows()]))
