@@ -9,7 +9,10 @@ other rows, but only one of them, the witness, counts as evidence. The shards' c
 exactly, and as the rules apply only to those sums, the way pages are dealt never changes a text.
 
 Marked articles lose only runs that are on a large share of the host's pages. So where few pages have other text, it is
-enough to count what the shards nominate: the runs of those few, and the frequent ones. Elsewhere all runs are counted.
+enough to count what the shards nominate: the runs of those few, and the frequent ones. Elsewhere all runs get votes.
+
+Votes go to a run's slot in a hash table of the host, which takes about two bytes to name. A slot has at least the votes
+of each of its runs, so only the runs of slots with enough votes are counted exactly, and unique runs stay behind.
 """
 
 from dataclasses import dataclass
@@ -24,7 +27,7 @@ from clutchwork.llm.batches import map_texts, struct_array
 from clutchwork.llm.corpus import read_corpus, whole_text
 from clutchwork.llm.html_blocks import page_blocks
 from clutchwork.llm.html_regions import Role
-from clutchwork.llm.packed import packed_by, unpacked
+from clutchwork.llm.packed import narrowed, packed_by, unpacked
 from clutchwork.llm.ragged import (
     arrow_lists,
     covered,
@@ -44,11 +47,17 @@ from clutchwork.session import materialize
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]+)"
 _BYTES_PER_ROW = 200
+# A token takes at least two bytes, so a slot holds at most two runs on average.
+_BYTES_PER_SLOT = 4
 _SHARD_KEY = ("host", "shard")
 # A nominee goes to every shard as a row, which costs about as much as this many packed runs.
 _NOMINEE_COST = 16
 _VARIANTS = f"host string, shard long, content long, variant long, sketch {SKETCH}, marked boolean"
-_VOTES = "host string, host_pages long, run long, pages long"
+_VOTES = (
+    "host string, shard long, shards long, host_pages long, unmarked long, "
+    "gap_type string, piece long, gaps binary, pages binary"
+)
+_NOMINEES = "host string, shard long, slot long"
 _COUNTS = "host string, shard long, host_pages long, piece long, runs binary, pages binary"
 _TEMPLATE = "host string, shard long, run long, in_articles boolean"
 
@@ -73,6 +82,11 @@ class TemplateRules:
     near_copy_similarity: float = 0.8
     near_copy_words: int = 25
 
+    @property
+    def slots_per_shard(self) -> int:
+        """A host's table of votes has a piece of this size for each of its shards."""
+        return self.shard_bytes // _BYTES_PER_SLOT + 1
+
     def pages_needed(self, host_pages: int) -> tuple[float, float]:
         """How many of a host's distinct pages must have a run for it to go: outside articles, and inside them."""
         outside = min(self.sure_pages, max(self.min_pages, self.min_share * host_pages))
@@ -109,7 +123,8 @@ def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules())
     hosts = witnesses.groupBy("host").agg(F.count("*").alias("host_pages")).join(unmarked, "host")
     briefs = witnesses.select(*_SHARD_KEY, "witness").unionByName(to_every_shard(hosts), allowMissingColumns=True)
     votes = beside(briefs).applyInArrow(lambda shard, brief: _nominate(shard, brief, rules), _VOTES)
-    briefs = briefs.unionByName(to_every_shard(_nominees(votes, rules)), allowMissingColumns=True)
+    nominees = votes.groupBy("host", "piece").applyInArrow(lambda piece: _nominees(piece, rules), _NOMINEES)
+    briefs = briefs.unionByName(nominees, allowMissingColumns=True)
     counts = beside(briefs).applyInArrow(lambda shard, brief: _count(shard, brief, rules), _COUNTS)
     template = counts.groupBy("host", "piece").applyInArrow(lambda piece: _template(piece, rules), _TEMPLATE)
     kept = dealt.select("page_id", "url").schema.toNullable().add("text", "string")
@@ -161,15 +176,6 @@ def _contents(variants: DataFrame) -> DataFrame:
     return firsts.select("host", "first.*", "unmarked")
 
 
-def _nominees(votes: DataFrame, rules: TemplateRules) -> DataFrame:
-    """The runs that may have the share that articles need: as many as a few of the host's pages have tokens.
-
-    The shards that did not vote for a run hold less than half that share of it, so the votes must make up the rest.
-    """
-    sums = votes.groupBy("host", "host_pages", "run").agg(F.sum("pages").alias("pages"))
-    return sums.where(F.col("pages") >= rules.min_article_share / 2 * F.col("host_pages")).select("host", "run")
-
-
 class _Streams:
     """The joined token streams of some pages, and the hash of the run that starts at each token."""
 
@@ -202,12 +208,16 @@ class _Tally:
         suffixes = suffixes[self._streams.run_fits[suffixes]]
         return self._counted(suffixes, shared_prefix_runs(tokens, suffixes, self._run_tokens))
 
-    def of(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Those of `runs` that the shard has, and their counts."""
-        starts = self._streams.starts_of(runs)
+    def of_slots(self, slots: np.ndarray, table_size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The shard's runs in these `slots`, and their counts."""
+        starts = np.flatnonzero((locate(np.sort(slots), self._streams.runs % table_size) >= 0) & self._streams.run_fits)
         starts = starts[np.argsort(self._streams.runs[starts])]
         return self._counted(starts, run_offsets(self._streams.runs[starts]))
 
+    def may_reach(self, support: np.ndarray, host_pages: int, rules: TemplateRules) -> np.ndarray:
+        """Whether runs would go if all pages elsewhere had them. On a host of one shard, those are the template."""
+        return support + host_pages - self.witnesses >= rules.pages_needed(host_pages)[0]
+
     def _counted(self, starts: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         page, size = self._streams.page[starts], len(self._is_witness)
         holders = np.sort((owners_of(groups) * size + page)[self._is_witness[page]])
@@ -245,26 +255,60 @@ def _rows(facts: dict, constants: tuple[str, ...], **columns) -> pa.Table:
 
 
 def _nominate(shard: pa.Table, brief: pa.Table, rules: TemplateRules) -> pa.Table:
-    """The counts of the runs with half the articles' share in this shard, and full votes for all on unmarked pages."""
+    """This shard's votes for each piece of the host's table, with the ascending slots as the gaps between them."""
     facts = _host_facts(brief)
-    shard = shard if facts["host"] and not _counts_all_runs(facts) else shard[:0]
-    tally = _Tally(shard if facts["host_pages"] >= rules.min_article_pages else shard[:0], brief, rules.run_tokens)
+    vote = _vote_for_all if _counts_all_runs(facts) else _vote_for_few
+    runs, votes = vote(shard if facts["host"] else shard[:0], brief, facts["host_pages"], rules)
+    order = np.argsort(slots := runs % (facts["shards"] * rules.slots_per_shard))
+    pieces, places = np.divmod(slots[order], rules.slots_per_shard)
+    gaps = narrowed(np.where(run_starts(pieces), places, np.diff(places, prepend=0)))
+    (piece, packed_gaps), (_, pages) = packed_by(pieces, gaps), packed_by(pieces, votes[order])
+    constants = (*_SHARD_KEY, "shards", "host_pages", "unmarked", "gap_type")
+    return _rows(facts | {"gap_type": gaps.dtype.name}, constants, piece=piece, gaps=packed_gaps, pages=pages)
+
+
+def _vote_for_all(shard: pa.Table, brief: pa.Table, host_pages: int, rules: TemplateRules) -> tuple[np.ndarray, ...]:
+    """Every run that could be removed, and its count."""
+    tally = _Tally(shard, brief, rules.run_tokens)
+    runs, support = tally.of_all_runs()
+    possible = tally.may_reach(support, host_pages, rules)
+    return runs[possible], support[possible]
+
+
+def _vote_for_few(shard: pa.Table, brief: pa.Table, host_pages: int, rules: TemplateRules) -> tuple[np.ndarray, ...]:
+    """The counts of the runs with half the articles' share in this shard, and full votes for all on unmarked pages."""
+    tally = _Tally(shard if host_pages >= rules.min_article_pages else shard[:0], brief, rules.run_tokens)
     runs, support = tally.of_all_runs()
     frequent = support >= max(1, rules.min_article_share / 2 * tally.witnesses)
     unmarked = _Streams(shard.filter(~_are_marked(shard)), rules.run_tokens)
     exposed = np.unique(unmarked.runs[unmarked.run_fits])
-    votes = np.append(support[frequent], np.full(len(exposed), facts["host_pages"]))
-    return _rows(facts, ("host", "host_pages"), run=np.append(runs[frequent], exposed), pages=votes)
+    return np.append(runs[frequent], exposed), np.append(support[frequent], np.full(len(exposed), host_pages))
+
+
+def _nominees(piece: pa.Table, rules: TemplateRules) -> pa.Table:
+    """The slots of one piece that have enough votes, for each shard that must count their runs."""
+    facts = piece.drop_columns(["gaps", "pages"])[:1].to_pylist()[0]
+    gaps = map(np.frombuffer, piece["gaps"].to_pylist(), piece["gap_type"].to_pylist())
+    places = [own.cumsum(dtype=np.int64) for own in gaps]
+    slots = facts["piece"] * rules.slots_per_shard + np.concatenate(places)
+    number, _ = numbered(slots)
+    votes = np.bincount(number, unpacked(piece["pages"], np.int64))[number]
+    if _counts_all_runs(facts):
+        voters = np.repeat(piece["shard"].to_numpy(), list(map(len, places)))
+        enough = votes >= rules.pages_needed(facts["host_pages"])[0]
+        return _rows(facts, ("host",), shard=voters[enough], slot=slots[enough])
+    # Shards that did not vote for a run hold less than half the articles' share, so votes must make up the rest.
+    slots = np.unique(slots[votes >= rules.min_article_share / 2 * facts["host_pages"]])
+    every_shard = np.arange(facts["shards"])
+    return _rows(facts, ("host",), shard=np.repeat(every_shard, len(slots)), slot=np.tile(slots, len(every_shard)))
 
 
 def _count(shard: pa.Table, brief: pa.Table, rules: TemplateRules) -> pa.Table:
     """This shard's part of the count of every run that could be removed, packed into a piece for each shard."""
-    facts, nominees = _host_facts(brief), brief["run"].drop_null().to_numpy()
-    needed = facts["host"] and (len(nominees) or _counts_all_runs(facts))
-    tally = _Tally(shard if needed else shard[:0], brief, rules.run_tokens)
-    runs, support = tally.of_all_runs() if _counts_all_runs(facts) else tally.of(nominees)
-    # On a host of one shard, this leaves only the template.
-    possible = support + facts["host_pages"] - tally.witnesses >= rules.pages_needed(facts["host_pages"])[0]
+    facts, nominees = _host_facts(brief), brief["slot"].drop_null().to_numpy()
+    tally = _Tally(shard if len(nominees) else shard[:0], brief, rules.run_tokens)
+    runs, support = tally.of_slots(nominees, facts["shards"] * rules.slots_per_shard)
+    possible = tally.may_reach(support, facts["host_pages"], rules)
     runs, support, pieces = runs[possible], support[possible].astype(np.int32), runs[possible] % facts["shards"]
     (piece, runs), (_, support) = packed_by(pieces, runs), packed_by(pieces, support)
     return _rows(facts, (*_SHARD_KEY, "host_pages"), piece=piece, runs=runs, pages=support)

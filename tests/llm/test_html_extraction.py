@@ -13,6 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from clutchwork.llm import html_extraction
 from clutchwork.llm.html_blocks import page_blocks
 from clutchwork.llm.html_extraction import TemplateRules, extract_main_text, main_texts
 from clutchwork.llm.html_regions import Role
@@ -188,6 +189,21 @@ def test_a_host_loses_each_of_several_templates_and_rotating_adverts(spark, shar
     assert tuples(texts, "page_id", "text") == in_order(expected)
 
 
+def test_unique_runs_are_not_shuffled_to_be_counted(spark, monkeypatch):
+    counted, template, rng = spark.sparkContext.accumulator(0), html_extraction._template, random.Random(9)
+
+    def counting_template(piece, rules):
+        counted.add(sum(map(len, piece["runs"].to_pylist())) // 8)
+        return template(piece, rules)
+
+    monkeypatch.setattr(html_extraction, "_template", counting_template)
+    stories = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(200)) for _ in range(300)]
+    rows = [(number, f"http://news.example/{number}", unlabelled_page(story)) for number, story in enumerate(stories)]
+    texts = extract_main_text(pages(spark, rows), TemplateRules(shard_bytes=100_000))
+    assert tuples(texts, "page_id", "text") == in_order(enumerate(stories))
+    assert 0 < counted.value < 0.02 * 200 * len(stories)
+
+
 def test_a_marked_article_needs_more_evidence(spark):
     def host(name, size, first_id):
         return [(first_id + n, f"//{name}/{n}", f"<article><p>story{n}<p>{PLUG}</article>") for n in range(size)]
