@@ -34,11 +34,12 @@ _ARROW_MATCHES = pa.list_(
 )
 
 # The syntax of SPDX licence expressions, such as `(GPL-2.0-only WITH Linux-syscall-note) OR MIT`.
-_TAG = re.compile(r"SPDX\W+License\W+Identifier", re.IGNORECASE)
-_IDENTIFIER = r"[A-Za-z0-9]++(?:(?!-only\b|-or-later\b)[.:-][A-Za-z0-9]++)*+"
+_TAG = Template("", "SPDX-License-Identifier")
+_SUFFIX = r"(?i:-only\b|-or-later\b|-with-[a-z]++-exception\b|\+)"
+_IDENTIFIER = rf"[A-Za-z0-9]++(?:(?!{_SUFFIX})[.:-][A-Za-z0-9]++)*+"
+_FIRST_OPERAND = re.compile(rf"""[ \t:="'(]++({_IDENTIFIER})""")
 _NEXT_OPERAND = re.compile(
-    rf"(?:-only|-or-later|\+)?(?:[ \t]++(?:WITH|with)[ \t]++{_IDENTIFIER})?"
-    rf"[ \t)]++(?:AND|and|OR|or)[ \t(]++({_IDENTIFIER})"
+    rf"{_SUFFIX}?(?:[ \t]++(?:WITH|with)[ \t]++{_IDENTIFIER})?[ \t)]++(?:AND|and|OR|or)[ \t(]++({_IDENTIFIER})"
 )
 
 
@@ -63,6 +64,15 @@ class _Hit(NamedTuple):
     last: int
 
 
+class _Match(NamedTuple):
+    """A licence found in a text, with its span in code points."""
+
+    license: str
+    containment: float
+    start: int
+    end: int
+
+
 def _shingles_of(text: str) -> np.ndarray:
     return shingles(split_terms(pa.array([text])), SHINGLE_WORDS)[0]
 
@@ -158,7 +168,7 @@ class LicenseScanner:
 
     def __init__(self, templates: Sequence[tuple], containment: float, collision_probability: float):
         by_size: dict[int, list[_Pattern]] = {}
-        for template in templates:
+        for template in (*templates, _TAG):
             pattern = _Pattern(Template(*template), containment)
             by_size.setdefault(pattern.length.bit_length(), []).append(pattern)
         self._indexes = [_WindowIndex(group, collision_probability) for group in by_size.values()]
@@ -176,22 +186,32 @@ class LicenseScanner:
         matches = [[] for _ in range(len(texts))]
         for text, found in hits.items():
             code_points = offsets_of(content[bounds[text] : bounds[text + 1]] & 0xC0 != 0x80)
-            for hit in _best_apart(found):
-                first, last = words.offsets[text] + hit.first, words.offsets[text] + hit.last + SHINGLE_WORDS - 1
-                start, end = code_points[np.array([words.starts[first], words.ends[last]]) - bounds[text]]
-                matches[text].append((hit.license, hit.containment, start, end))
-            matches[text] = self._with_whole_expressions(texts[text].as_py(), matches[text])
+            own = slice(*words.offsets[text : text + 2])
+            starts = code_points[words.starts[own] - bounds[text]]
+            ends = code_points[words.ends[own] - bounds[text]][SHINGLE_WORDS - 1 :]
+            tags = {hit for hit in found if hit.license == _TAG.license}
+            best = _best_apart(found - tags)
+            passages = [_Match(hit.license, hit.containment, starts[hit.first], ends[hit.last]) for hit in best]
+            tag_spans = [(starts[tag.first], ends[tag.last]) for tag in tags]
+            matches[text] = self._with_expressions(texts[text].as_py(), passages, tag_spans) if tags else passages
         return pa.array(matches, _ARROW_MATCHES)
 
-    def _with_whole_expressions(self, text: str, matches: list[tuple]) -> list[tuple]:
-        """`matches`, and the further known licences of each SPDX tag among them. A template has only the first."""
-        by_start = {match[2]: match for match in matches}
-        for _, _, start, end in matches:
-            operand = _TAG.match(text, start) and _NEXT_OPERAND.match(text, end)
-            while operand:
+    def _with_expressions(self, text: str, matches: list[_Match], tags: list[tuple[int, int]]) -> list[_Match]:
+        """`matches`, and the known licences in the expression after each SPDX tag. The first one's span has the tag."""
+        by_start = {match.start: match for match in matches}
+        for start, end in sorted(tags):
+            first, matched = _FIRST_OPERAND.match(text, end), by_start.get(start)
+            end = matched.end if matched else end
+            # A template also matches the beginning of a longer identifier, which names another licence.
+            if first and first.end() > end:
+                by_start.pop(start, None)
+                end = first.end()
+                if license := self._licenses.get(first[1].lower()):
+                    by_start[start] = _Match(license, 1.0, start, end)
+            while operand := _NEXT_OPERAND.match(text, end):
+                end = operand.end()
                 if license := self._licenses.get(operand[1].lower()):
-                    by_start.setdefault(operand.start(1), (license, 1.0, *operand.span(1)))
-                operand = _NEXT_OPERAND.match(text, operand.end())
+                    by_start.setdefault(operand.start(1), _Match(license, 1.0, *operand.span(1)))
         return [by_start[start] for start in sorted(by_start)]
 
 
@@ -206,7 +226,8 @@ def find_licenses(
     A passage matches if it has `containment` of a template's three-word shingles and all its deciding phrases, ignoring
     case and punctuation, and is at most a quarter longer. Even the weakest such passage is retrieved with
     `collision_probability`. Of overlapping matches the one with the most shared shingles wins, then the more complete,
-    then the first by name. An SPDX tag that begins with a known licence gives all known licences of its expression.
+    then the first by name. An SPDX tag gives every licence of its expression that has a template. Identifiers are read
+    whole, so `MIT-CMU` is not taken for `MIT`.
 
     A null or empty text has no match, a long one is scanned whole, and repeated rows are scanned each. Other columns
     are ignored.

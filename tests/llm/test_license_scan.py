@@ -59,6 +59,13 @@ PUBLISHED = "General Public License as published by the Free Software Foundation
         ("SPDX-License-Identifier: ISC AND (lgpl-2.1-or-later OR LicenseRef-Own OR MIT)", ["ISC", "LGPL-2.1", "MIT"]),
         ("SPDX-License-Identifier: GPL-3.0-only or CC-BY-4.0", ["GPL-3.0", "CC-BY-4.0"]),
         ("SPDX-License-Identifier: MIT\nor Zlib, the library", ["MIT"]),
+        ("SPDX-License-Identifier: LicenseRef-Own OR MIT", ["MIT"]),
+        ("SPDX-License-Identifier: (CDDL-1.0 OR GPL-2.0-only) AND Zlib", ["GPL-2.0", "Zlib"]),
+        ("SPDX-License-Identifier: MIT-CMU", []),
+        ("SPDX-License-Identifier: BSD-3-Clause-Clear OR ISC", ["ISC"]),
+        ("SPDX-LICENSE-IDENTIFIER: GPL-2.0-ONLY", ["GPL-2.0"]),
+        ("SPDX-License-Identifier: GPL-2.0-with-classpath-exception OR MIT-0", ["GPL-2.0", "MIT-0"]),
+        ("Each file has an SPDX-License-Identifier", []),
         ("under the MIT License and Zlib is bundled", ["MIT"]),
         ("Licensed under Apache License 2.0", ["Apache-2.0"]),
         ("<a href='https://creativecommons.org/licenses/by-sa/4.0/'>", ["CC-BY-SA-4.0"]),
@@ -130,6 +137,12 @@ def test_each_licence_of_an_expression_has_its_own_span():
     assert [text[match["start"] : match["end"]] for match in scan([text])[0]] == [text[2:30], "GPL-2.0"]
 
 
+def test_a_tag_names_the_callers_own_licences_too():
+    templates = [("Own-1.0", "free for all who count plovers")]
+    matches = scan(["é SPDX-License-Identifier: own-1.0", "SPDX-License-Identifier: MIT"], templates)
+    assert matches == [[{"license": "Own-1.0", "containment": 1.0, "start": 2, "end": 34}], []]
+
+
 def test_odd_rows(spark):
     ending = (1, " ".join(prose(random.Random(4), 300_000)) + " Released under the MIT License")
     found = find_licenses(documents(spark, [ending, ending, *odd_rows()]))
