@@ -27,7 +27,7 @@ from clutchwork.llm.batches import map_texts, struct_array
 from clutchwork.llm.corpus import read_corpus, whole_text
 from clutchwork.llm.html_blocks import page_blocks
 from clutchwork.llm.html_regions import Role
-from clutchwork.llm.packed import narrowed, packed_by, unpacked
+from clutchwork.llm.packed import compressed, decompressed, narrowed, packed_by, unpacked
 from clutchwork.llm.ragged import (
     arrow_lists,
     covered,
@@ -142,7 +142,7 @@ def _host() -> Column:
 
 
 def _token_streams(hosted: DataFrame, rules: TemplateRules) -> DataFrame:
-    """Each page's `stream` with a line per block, a byte per block for its role, and a hash of its own `content`.
+    """Each page's compressed `stream` with a line per block, the blocks' `roles`, and a hash of its own `content`.
 
     `sketch` stands for that content in the search for near copies. `variant` is a hash of the stream and the roles,
     in which pages with the same content may still differ.
@@ -152,13 +152,13 @@ def _token_streams(hosted: DataFrame, rules: TemplateRules) -> DataFrame:
         parsed = [page_blocks(html) for html in pages.to_pylist()]
         own = [" ".join(text for _, text, role in blocks if role != Role.FURNITURE) for blocks in parsed]
         return struct_array(
-            stream=pa.array(["\n".join(f"<{tag}> {text}" for tag, text, _ in blocks) for blocks in parsed]),
+            stream=compressed("\n".join(f"<{tag}> {text}" for tag, text, _ in blocks) for blocks in parsed),
             roles=pa.array([bytes(block.role for block in blocks) for blocks in parsed]),
             content=split_words(pa.array([f">{text.replace(' ', '')}" for text in own])).hashes.view(np.int64),
             sketch=sketches(pa.array(own), rules.near_copy_words),
         )
 
-    fields = f"stream string, roles binary, content long, sketch {SKETCH}"
+    fields = f"stream binary, roles binary, content long, sketch {SKETCH}"
     parsed = map_texts(parse, F.col("html"), fields).alias("parsed")
     streams = hosted.select("page_id", "url", "host", parsed).select("page_id", "url", "host", "parsed.*")
     return streams.withColumn("variant", F.xxhash64("stream", "roles"))
@@ -180,7 +180,7 @@ class _Streams:
     """The joined token streams of some pages, and the hash of the run that starts at each token."""
 
     def __init__(self, pages: pa.Table, run_tokens: int):
-        self.texts = pages["stream"].combine_chunks()
+        self.texts = decompressed(pages["stream"])
         self.tokens = split_words(self.texts)
         self.page = owners_of(self.tokens.offsets)
         self.runs = window_hashes(self.tokens.hashes, run_tokens).view(np.int64)

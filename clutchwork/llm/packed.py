@@ -5,6 +5,7 @@ from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 
 from clutchwork.llm.ragged import run_offsets
 
@@ -39,6 +40,17 @@ def arrays_from_bytes(value: pa.Scalar) -> list[np.ndarray]:
     return arrays
 
 
+def compressed(texts: Iterable[str]) -> pa.Array:
+    """Each text as a binary value. Spark's usual codec lacks entropy coding, so these shuffle a third smaller."""
+    compress = zstandard.ZstdCompressor(level=1).compress
+    return pa.array([compress(text.encode()) for text in texts], pa.binary())
+
+
+def decompressed(values: pa.ChunkedArray) -> pa.Array:
+    """The texts that `compressed` was given."""
+    return pa.array(list(map(zstandard.ZstdDecompressor().decompress, values.to_pylist())), pa.string())
+
+
 def narrowed(counts: np.ndarray) -> np.ndarray:
     """Non-negative integers in the smallest type that holds them."""
     return counts.astype(np.min_scalar_type(counts.max(initial=0)))

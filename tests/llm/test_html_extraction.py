@@ -17,6 +17,7 @@ from clutchwork.llm import html_extraction
 from clutchwork.llm.html_blocks import page_blocks
 from clutchwork.llm.html_extraction import TemplateRules, extract_main_text, main_texts
 from clutchwork.llm.html_regions import Role
+from clutchwork.llm.packed import compressed, decompressed
 from clutchwork.llm.suffix_array import suffix_array
 from tests.llm.support import in_order, prose, tuples
 from tests.support import physical_plan
@@ -44,6 +45,12 @@ def test_suffix_array_against_sorting(tokens):
     assert suffix_array(np.array(tokens, np.uint64)).tolist() == sorted(range(len(tokens)), key=lambda at: tokens[at:])
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.text()))
+def test_streams_survive_compression(streams):
+    assert decompressed(compressed(streams)).to_pylist() == streams
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
