@@ -20,6 +20,13 @@ _CONTAINERS = frozenset("dl menu ol table ul".split())
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _MAX_LINK_SHARE = 0.7
 
+# Most tags are written so plainly that one match reads them. The standard parser takes the rest, and the elements
+# whose content is raw text.
+_PLAIN_ATTRIBUTE = re.compile(r""" ([a-z-]+)=(?:"([^"&]*)"|'([^'&]*)')""")
+_PLAIN_START_TAG = re.compile(rf"<([a-z][a-z0-9]*)((?:{_PLAIN_ATTRIBUTE.pattern})*)>")
+_PLAIN_END_TAG = re.compile(r"</([a-z][a-z0-9]*)>")
+_RAW_TEXT = frozenset("iframe noembed noframes noscript plaintext script style textarea title xmp".split())
+
 
 class Block(NamedTuple):
     """A paragraph, heading, cell or the like, with its white space collapsed."""
@@ -98,12 +105,33 @@ class _BlockReader(HTMLParser):
             if self._open_tags["a"]:
                 self._link_chars += len(data.strip())
 
+    def parse_starttag(self, i: int) -> int:
+        plain = _PLAIN_START_TAG.match(self.rawdata, i)
+        if not plain or plain[1] in _RAW_TEXT:
+            return super().parse_starttag(i)
+        quoted = _PLAIN_ATTRIBUTE.findall(plain[2]) if plain[2] else ()
+        self.handle_starttag(plain[1], [(name, double or single) for name, double, single in quoted])
+        return plain.end()
+
+    def parse_endtag(self, i: int) -> int:
+        plain = _PLAIN_END_TAG.match(self.rawdata, i)
+        if not plain or self.cdata_elem:
+            return super().parse_endtag(i)
+        self.handle_endtag(plain[1])
+        return plain.end()
+
+    def updatepos(self, i: int, j: int) -> int:
+        # Line numbers are never asked for, so they are not counted.
+        return j
+
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         # Browsers read <![...]> as a comment, where the standard parser may raise an error.
         return self.parse_bogus_comment(i)
 
     def end_block(self) -> None:
         """Turn the text read since the last block into one."""
+        if not self._parts:
+            return
         if text := " ".join("".join(self._parts).split()):
             _, tag, region, _ = self._open[-1]
             region.add_block(tag, len(text), self._link_chars)

@@ -4,6 +4,7 @@ import html
 import random
 import re
 from collections import Counter
+from html.parser import HTMLParser
 from itertools import groupby
 
 import numpy as np
@@ -13,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from clutchwork.llm import html_extraction
+from clutchwork.llm import html_blocks, html_extraction
 from clutchwork.llm.html_blocks import page_blocks
 from clutchwork.llm.html_extraction import TemplateRules, extract_main_text, main_texts
 from clutchwork.llm.html_regions import Role
@@ -51,6 +52,23 @@ def test_streams_survive_compression(streams):
     assert decompressed(compressed(streams)).to_pylist() == streams
 
 
+FRAGMENTS = [
+    *(form.format(tag) for tag in "p P a b br li nav article script title".split() for form in ("<{}>", "</{}>")),
+    *("<div", "<a", "</div", ' class="ad"', " class='menu x'", ' class="&#97;d"', ' id=""', " hidden", " role=main"),
+    *(' title="a>b"', """ title=" class='ad'\"""", ">", "/>", "<", '"', "'", " ", "\n", "word", "&amp;", "<!--", "-->"),
+]
+
+
+@settings(deadline=None, database=None, max_examples=2000)
+@given(st.lists(st.sampled_from(FRAGMENTS), min_size=8, max_size=40).map("".join))
+def test_plain_tags_are_read_as_the_standard_parser_reads_them(page):
+    with pytest.MonkeyPatch.context() as patch:
+        for step in ("parse_starttag", "parse_endtag", "updatepos"):
+            patch.setattr(html_blocks._BlockReader, step, getattr(HTMLParser, step))
+        expected = page_blocks(page)
+    assert page_blocks(page) == expected
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
