@@ -12,7 +12,7 @@ from clutchwork.models.posteriors import Z_95, fit_side_by_side, save_draws
 from clutchwork.models.regression import Regression
 from clutchwork.models.reports import model_folder
 from clutchwork.operators.abundance import SERIES_KEY
-from clutchwork.operators.joins import match
+from clutchwork.operators.joins import match, shuffled
 from clutchwork.session import materialize
 from clutchwork.sources.sinks import write_parquet
 from clutchwork.storage import child
@@ -52,7 +52,7 @@ def fit_dynamics(panel: DataFrame, data: StudyData, folder: str) -> DataFrame:
     cells = {name: count_cells(panel.where(F.col("model") == name), data, "series") for name in names}
     posteriors, fitted = fit_side_by_side(data.spark, cells, ABUNDANCE, Posterior.fitted, drifting=True)
     save_draws(data.spark, posteriors, folder)
-    return panel.drop("model").join(fitted.withColumnRenamed("site", "series"), ["series", "year"])
+    return panel.drop("model").join(shuffled(fitted.withColumnRenamed("site", "series")), ["series", "year"])
 
 
 def sighting_panel(data: StudyData) -> DataFrame:

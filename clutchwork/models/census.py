@@ -13,7 +13,7 @@ from clutchwork.models.posteriors import Z_95
 from clutchwork.models.reports import model_folder
 from clutchwork.operators.abundance import SERIES_KEY
 from clutchwork.operators.census import DETECTION_KEY, detection_rates, pool_searches, tally_searches, true_totals
-from clutchwork.operators.joins import lookup_join
+from clutchwork.operators.joins import lookup_join, shuffled
 from clutchwork.session import materialize
 from clutchwork.sources.sinks import write_parquet
 from clutchwork.storage import child
@@ -48,7 +48,7 @@ def census_abundance(
     def widened(bound: str) -> Column:
         return F.hypot(F.col(bound) - F.col("abundance"), Z_95 * F.col("relative_error") * F.col("abundance"))
 
-    estimates = priors.join(true_totals(rated, priors), list(SERIES_KEY)).select(
+    estimates = priors.join(shuffled(true_totals(rated, priors)), list(SERIES_KEY)).select(
         *SERIES_KEY,
         F.col("all_searches").alias("searches"),
         "most_seen",

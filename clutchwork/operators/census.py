@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from clutchwork.functions.values import any_of
 from clutchwork.operators.abundance import SERIES_KEY
+from clutchwork.operators.joins import shuffled
 from clutchwork.operators.visits import filter_min_year, filter_sites
 from clutchwork.study import DEFAULT_STUDY, Study
 
@@ -144,7 +145,7 @@ def _log_weights(rated: DataFrame, stretches: DataFrame) -> DataFrame:
     prior = _log_gamma(total + F.col("shape")) - _log_gamma(total + 1) - total * F.log1p("rate")
     return (
         rated.select(*SERIES_KEY, "nests_seen", "searches", "detection")
-        .join(stretches, list(SERIES_KEY))
+        .join(shuffled(stretches), list(SERIES_KEY))
         .repartition(*SERIES_KEY, "start")
         .withColumn("total", F.explode(F.sequence("start", F.least("last", F.col("start") + _STRETCH - 1))))
         .groupBy(*stretches.columns, "total")

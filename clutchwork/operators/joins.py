@@ -4,11 +4,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, DataType, StringType, StructType
 
 from clutchwork.operators.skew import HeavyGroups, estimated_bytes
 
 # A stream cannot be probed, so unless its heavy keys are given, all its keys are spread this many ways.
 _STREAM_SALTS = 16
+# Files this many times smaller than the limit of a broadcast are not worth measuring.
+_SAFE_EXPANSION = 32
+_FIELD_BYTES, _HASH_ENTRY_BYTES = 8, 32
 
 
 def match(
@@ -23,10 +27,30 @@ def match(
     return joined.drop(*twins.values())
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether `rows` are within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+def shuffled(rows: DataFrame) -> DataFrame:
+    """`rows` for a join of which neither side is broadcast.
+
+    Spark goes by the size of the files, which can be a hundredth of that of the rows, and ignores what an explode adds.
+    """
+    return rows.hint("merge")
+
+
+def fits_broadcast(rows: DataFrame, allowance: int = 1) -> bool:
+    """Whether `rows`, once unpacked, are within `allowance` times `spark.sql.autoBroadcastJoinThreshold`."""
+    limit = allowance * rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    packed = estimated_bytes(rows)
+    if packed > limit or packed * _SAFE_EXPANSION <= limit:
+        return packed <= limit
+    unpacked = F.sum(_unpacked_bytes(F.struct("*"), rows.schema) + _HASH_ENTRY_BYTES)
+    return (rows.agg(unpacked).first()[0] or 0) <= limit
+
+
+def _unpacked_bytes(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        return sum((_unpacked_bytes(value[field.name], field.dataType) for field in kind), F.lit(_FIELD_BYTES))
+    if isinstance(kind, StringType | BinaryType):
+        return F.coalesce(F.octet_length(value), F.lit(0)) + _FIELD_BYTES
+    return F.lit(_FIELD_BYTES)
 
 
 def lookup_join(
@@ -37,25 +61,26 @@ def lookup_join(
     *,
     spread_by: str | None = "seq",
     heavy: HeavyGroups | None = None,
+    allowance: int = 1,
 ) -> DataFrame:
     """Join `rows` to a table with one row per key; `how` is inner, left, left_semi or left_anti.
 
-    A lookup that passes the size check is broadcast. Otherwise both sides are shuffled, and the rows of a
+    A lookup that `fits_broadcast` is broadcast. Otherwise both sides are shuffled, and the rows of a
     heavy key are salted by a hash of `spread_by`, which a retried task reproduces. Only the lookup rows
     of heavy keys are replicated. `heavy` may be keyed by any part of `on`; by default `rows` are probed.
     Pass `spread_by=None` for rows that are already aggregated to a few per key.
     """
-    if fits_broadcast(lookup):
+    if fits_broadcast(lookup, allowance):
         return match(rows, F.broadcast(lookup), on, how)
     if spread_by is None:
-        return match(rows, lookup, on, how)
+        return match(rows, shuffled(lookup), on, how)
     if rows.isStreaming and heavy is None:
         salts = F.lit(_STREAM_SALTS)
     else:
         heavy = HeavyGroups(rows, on) if heavy is None else heavy
         if not heavy:
-            return match(rows, lookup, on, how)
+            return match(rows, shuffled(lookup), on, how)
         salts = heavy.pieces_of_row()
     replicated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), salts - 1)))
     same_salt = F.pmod(F.xxhash64(spread_by), salts) == F.col("_salt")
-    return match(rows, replicated, on, how, also=same_salt).drop("_salt")
+    return match(rows, shuffled(replicated), on, how, also=same_salt).drop("_salt")

@@ -17,6 +17,8 @@ SCOPED_COLUMNS = (
     *("seq", "nest", "species", "site", "visit_date", "year", "julian_day", "technique", "stage"),
     *("nest_status", "chick_status", "n_15day", "n_fledge_age"),
 )
+# Broadcasting the site names spares a shuffle of the whole log, so they may take more room than other lookups.
+_SITE_LIST_ALLOWANCE = 8
 
 
 def _is_text(rows: DataFrame, column: str) -> bool:
@@ -49,7 +51,8 @@ def filter_sites(
     """Keep visits whose site is spelt exactly as in `sites`: a table with a `site` column, or a few names."""
     if not isinstance(sites, DataFrame):
         return visits.where(F.col("site").isin(*sites))
-    return lookup_join(visits, filter_not_null(sites.select("site"), "site"), ["site"], "left_semi", heavy=heavy)
+    names = filter_not_null(sites.select("site"), "site")
+    return lookup_join(visits, names, ["site"], "left_semi", heavy=heavy, allowance=_SITE_LIST_ALLOWANCE)
 
 
 def filter_stage(rows: DataFrame, stage: str | None) -> DataFrame:
