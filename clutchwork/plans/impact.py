@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from clutchwork.dataset import StudyData
 from clutchwork.functions.values import all_of, is_finite
 from clutchwork.operators.covariates import join_management
+from clutchwork.operators.joins import shuffled
 from clutchwork.operators.nearest import nearest_neighbours
 from clutchwork.operators.resampling import sign_flip_test
 from clutchwork.operators.scaling import column_scales, z_score
@@ -100,9 +101,10 @@ def matched_control_sites(spark: SparkSession, data_dir: str) -> DataFrame:
         for axis, mean, deviation in column_scales(usual, ["x", "y"]).collect()
     }
     roles = treatment_flags(data.management).groupBy("treatment", "site").agg((F.max("flag") == 1).alias("treated"))
-    sites = materialize(roles.join(usual.withColumns(standardised), "site"))
+    sites = materialize(roles.join(shuffled(usual.withColumns(standardised)), "site"))
     treated, controls = sites.where("treated"), sites.where(~F.col("treated"))
-    pairs = treated.join(nearest_neighbours(treated, controls, "treatment", "site"), ["treatment", "site"], "left")
+    nearest = nearest_neighbours(treated, controls, "treatment", "site")
+    pairs = treated.join(shuffled(nearest), ["treatment", "site"], "left")
     return pairs.select("treatment", "site", F.col("neighbour").alias("control_site"), "distance")
 
 

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from clutchwork.operators.census import true_totals
 from clutchwork.operators.joins import lookup_join
 from clutchwork.operators.skew import estimated_bytes
+from clutchwork.plans.impact import matched_control_sites
 from clutchwork.session import materialize
-from tests.support import physical_plan
+from tests.support import physical_plan, write_study
 
 BROADCAST_LIMIT = 20_000
 
@@ -40,3 +41,22 @@ def test_census_totals_broadcast_neither_counts_nor_priors(spark):
     rated = site_years(spark, 2, *common, "3 AS nests_seen", "2 AS searches")
     priors = site_years(spark, 2, *common, "3L AS most_seen", "6D AS guess", "1D AS shape", "0.2D AS rate")
     assert "Broadcast" not in physical_plan(true_totals(rated, priors))
+
+
+def test_exploded_rows_are_not_broadcast_in_place_of_a_large_lookup(tight_spark):
+    points = site_years(tight_spark, 1).withColumn("box", F.explode(F.sequence(F.lit(0), F.lit(999))))
+    boxes = materialize(tight_spark.range(50_000).selectExpr("int(id) AS box", "sqrt(id) AS x"))
+    assert "Broadcast" not in physical_plan(lookup_join(points, boxes, ["box"], "inner", spread_by="site"))
+
+
+def test_matched_sites_are_joined_on_the_executors(spark, tmp_path):
+    rain = {"A": 10.0, "B": 11.0, "C": 30.0}
+    data_dir = write_study(
+        tmp_path,
+        study_sites=[(site,) for site in rain],
+        site_management=[{"site": site, "year": 2020, "lights": int(site == "A")} for site in rain],
+        site_climate=[{"site": site, "year": 2020, "ppt": ppt, "tmean": 50.0} for site, ppt in rain.items()],
+    )
+    pairs = matched_control_sites(spark, data_dir)
+    assert "SortMergeJoin [treatment" in physical_plan(pairs)
+    assert [row[:3] for row in pairs.collect()] == [("lights", "A", "B")]
