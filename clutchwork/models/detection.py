@@ -7,7 +7,7 @@ from clutchwork.dataset import StudyData
 from clutchwork.functions.fates import reports_loss
 from clutchwork.operators.abundance import SERIES_KEY, first_sightings
 from clutchwork.operators.covariates import join_management
-from clutchwork.operators.joins import lookup_join
+from clutchwork.operators.joins import lookup_join, shuffled
 from clutchwork.session import materialize
 from clutchwork.study import SITE_YEAR, TREATMENTS
 
@@ -42,7 +42,7 @@ def sighting_chances(visits: DataFrame) -> DataFrame:
     days, survey_days = (F.col(name) - F.lag(name).over(history) for name in ("julian_day", "survey"))
     gaps = materialize(
         seen.where("alive")
-        .join(surveys, [*SITE_YEAR, "julian_day"])
+        .join(shuffled(surveys), [*SITE_YEAR, "julian_day"])
         .withColumns({"days": days, "survey_days": survey_days, "is_last": F.lead("survey").over(history).isNull()})
         .where(F.isnotnull("days"))
         .groupBy(*SITE_YEAR, "days", "survey_days")
@@ -50,7 +50,7 @@ def sighting_chances(visits: DataFrame) -> DataFrame:
     )
     rounds = gaps.groupBy("site").agg(F.percentile("days", _ROUND_QUANTILE, F.col("gaps")).alias("round_days"))
     per_gap = F.greatest(F.least("survey_days", F.floor(F.col("days") / F.col("round_days"))), F.lit(1))
-    return gaps.join(rounds, "site").groupBy(*SITE_YEAR).agg(
+    return gaps.join(shuffled(rounds), "site").groupBy(*SITE_YEAR).agg(
         F.sum(F.col("gaps") - F.col("last_gaps")).alias("sightings"),
         F.sum(per_gap * F.col("gaps") - F.col("last_gaps")).alias("chances"),
     )

@@ -3,6 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
+from clutchwork.dataset import StudyData
+from clutchwork.models.detection import sighting_chances
 from clutchwork.operators.census import true_totals
 from clutchwork.operators.joins import lookup_join
 from clutchwork.operators.skew import estimated_bytes
@@ -60,3 +62,7 @@ def test_matched_sites_are_joined_on_the_executors(spark, tmp_path):
     pairs = matched_control_sites(spark, data_dir)
     assert "SortMergeJoin [treatment" in physical_plan(pairs)
     assert [row[:3] for row in pairs.collect()] == [("lights", "A", "B")]
+
+
+def test_sighting_chances_broadcast_nothing_per_site(spark, odd_dir):
+    assert "Broadcast" not in physical_plan(sighting_chances(StudyData(spark, odd_dir).visits()))
