@@ -23,6 +23,7 @@ _SUMS = "name string, shape array<long>, values binary"
 _SUMS_PER_TASK, _NUMBERS_PER_TASK = 64, 1 << 24
 # A site is split if it has more than this share of the cells, which bounds the number of split sites.
 _SPLIT_SHARE = 1 / 128
+_WORKING_BYTES = 24 << 20
 
 
 class Cells:
@@ -82,8 +83,8 @@ def held_cells(rows: DataFrame, by_site: bool = False, split_heavy: bool = True)
 
 
 def design_matrix(cells: Columns, terms: Sequence[str]) -> np.ndarray:
-    """The columns `terms` side by side."""
-    return np.column_stack([cells[term] for term in terms]).astype(float, copy=False)
+    """The columns `terms` side by side, each in one stretch of memory."""
+    return np.array([cells[term] for term in terms], float).T
 
 
 def _pieces_of_heavy_sites(rows: DataFrame) -> dict[str, int]:
@@ -95,6 +96,8 @@ def _pieces_of_heavy_sites(rows: DataFrame) -> dict[str, int]:
 
 
 def _columns(batches: Iterable[pa.RecordBatch], by_site: bool) -> Iterator[Columns]:
+    # Once it has freed a block this large, glibc reuses the working arrays' memory instead of mapping it anew.
+    np.empty(_WORKING_BYTES, np.uint8)
     for table in _by_site(batches) if by_site else batches:
         columns = {name: table[name].to_numpy(zero_copy_only=False) for name in table.schema.names}
         if by_site:

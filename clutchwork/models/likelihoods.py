@@ -51,25 +51,31 @@ def competing_losses(predictors: np.ndarray, cells: Columns) -> Derivatives:
     The predictors are the daily log-odds of each cause against survival. With one cause this is the
     logistic-exposure model, and with intervals of one day it is multinomial logistic regression.
     """
-    days, lost = cells["days"], cells["cause"] > 0
-    chosen = cells["cause"][:, None] == np.arange(1, predictors.shape[1] + 1)
-    odds = _exp(predictors)
-    daily_odds = odds.sum(axis=1)
-    risks, hazard = odds / (1 + daily_odds)[:, None], np.log1p(daily_odds)
-
-    # The mean and variance of the days at risk: all of them if survived, else up to the day of the loss.
-    interval_risk = -np.expm1(-days * hazard)
+    days, lost = cells["days"].astype(float), np.flatnonzero(cells["cause"] > 0)
+    causes = cells["cause"][lost].astype(int) - 1
+    # With the cells along the last axis, each step is a few long loops and not one short loop per cell.
+    odds = _exp(np.ascontiguousarray(predictors.T))
+    daily_odds = odds.sum(axis=0)
+    risks, value, variance = odds * (1 / (1 + daily_odds)), -days * np.log1p(daily_odds), np.zeros(len(days))
+
+    interval_risk = -np.expm1(value[lost])
+    value[lost] = np.log(odds[causes, lost] / daily_odds[lost] * interval_risk)
+    # All days were at risk if the interval was survived, else those up to the day of the loss.
+    days[lost], variance[lost] = _days_until_loss(days[lost], daily_odds[lost], interval_risk)
+
+    score = -days * risks
+    curvature = (-(days + variance) * risks)[:, None] * risks
+    np.einsum("kkn->kn", curvature)[:] -= score
+    score[causes, lost] += 1
+    return Derivatives(value, score.T, curvature.T)
+
+
+def _days_until_loss(days: np.ndarray, daily_odds: np.ndarray, interval_risk: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The mean and variance of the day on which a loss within `days` fell."""
     lasting = (1 - interval_risk) / interval_risk
-    mean_days = np.where(lost, 1 + 1 / daily_odds - days * lasting, days)
-    variance = np.where(lost, (1 + daily_odds) / daily_odds**2 - days**2.0 * lasting / interval_risk, 0)
-    mean_days, variance = np.clip(mean_days, 1, days), np.clip(variance, 0, (days - 1) ** 2.0)
-
-    share_of_cause = np.where(lost, (odds * chosen).sum(axis=1) / daily_odds, 1)
-    value = np.where(lost, np.log(share_of_cause * interval_risk), -days * hazard)
-    expected = mean_days[:, None] * risks
-    curvature = np.einsum("nk,nl->nkl", -(mean_days + variance)[:, None] * risks, risks)
-    np.einsum("nkk->nk", curvature)[:] += expected
-    return Derivatives(value, chosen - expected, curvature)
+    mean = 1 + 1 / daily_odds - days * lasting
+    variance = (1 + daily_odds) / daily_odds**2 - days**2 * lasting / interval_risk
+    return np.clip(mean, 1, days), np.clip(variance, 0, (days - 1) ** 2)
 
 
 def poisson_counts(predictors: np.ndarray, cells: Columns) -> Derivatives:

@@ -3,7 +3,6 @@
 import sys
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
-from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
@@ -59,8 +58,10 @@ class Regression:
     def summed(self, coefficients: np.ndarray, cells: Columns) -> Derivatives:
         """The log-likelihood of all cells, with its derivatives by the flattened `coefficients`."""
         design = design_matrix(cells, self.terms)
-        value, score, curvature = self.weighted(design @ coefficients.reshape(len(self.predictors), -1).T, cells)
-        return Derivatives(value.sum(), (score.T @ design).ravel(), information(curvature, design))
+        predictors = coefficients.reshape(len(self.predictors), -1) @ design.T
+        (value, score, curvature), weight = self.likelihood(predictors.T, cells), cells["weight"].astype(float)
+        total, weighted = (value * weight).sum(), design * weight[:, None]
+        return Derivatives(total, (score.T @ weighted).ravel(), information(curvature, design, weighted))
 
 
 class Fit(NamedTuple):
@@ -73,12 +74,23 @@ class Fit(NamedTuple):
     converged: bool
 
 
-def information(curvature: np.ndarray, design: np.ndarray) -> np.ndarray:
-    """Turn the cells' curvature by predictors into the summed curvature by coefficients."""
-    predictors, terms = curvature.shape[1], design.shape[1]
-    blocks = np.zeros((predictors, terms, predictors, terms))
-    for one, other in combinations_with_replacement(range(predictors), 2):
-        blocks[one, :, other] = blocks[other, :, one] = (design * curvature[:, one, other, None]).T @ design
+def information(curvature: np.ndarray, design: np.ndarray, weighted: np.ndarray | None = None) -> np.ndarray:
+    """Turn the cells' curvature by predictors into the summed curvature by coefficients.
+
+    If the curvature lacks the cells' weights, `weighted` is the design times those.
+    """
+    predictors, terms, weighted = curvature.shape[1], design.shape[1], design if weighted is None else weighted
+    if predictors == 1:
+        return (weighted * curvature[:, 0]).T @ design
+    # The products of two terms are the same for all pairs of predictors, so they are formed once.
+    products, places = np.empty((terms * (terms + 1) // 2, len(design))), np.empty((terms, terms), int)
+    for term in range(terms):
+        first = term * (term + 1) // 2
+        np.multiply(design.T[: term + 1], weighted[:, term], out=products[first : first + term + 1])
+        places[term, : term + 1] = places[: term + 1, term] = range(first, first + term + 1)
+    one, other = np.triu_indices(predictors)
+    blocks = np.empty((predictors, terms, predictors, terms))
+    blocks[one, :, other] = blocks[other, :, one] = (curvature.T[other, one] @ products.T)[:, places]
     return blocks.reshape(predictors * terms, -1)
 
 
