@@ -11,6 +11,7 @@ from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 from clutchwork import storage
 from clutchwork.operators.changes import latest_per_key
 from clutchwork.operators.joins import lookup_join
+from clutchwork.operators.screening import selective_join
 from clutchwork.operators.skew import estimated_bytes
 from clutchwork.session import scratch_tables
 from clutchwork.sources.inline import inline_table
@@ -24,6 +25,8 @@ _SNAPSHOT, _DELTA = "snapshot", "delta"
 _REMOVED, _BUCKET, _WIDTH = "_removed", "first_hash", "_bucket_width"
 # The number of hash values, which bounds the folders of a snapshot and what is fetched to choose among them.
 _HASHES = 1 << 16
+# Each task writes its own rows to all folders, unless that would make files smaller than this.
+_MIN_FILE_BYTES = 256 << 10
 
 
 class KeyedTable:
@@ -60,10 +63,13 @@ class KeyedTable:
         """The number that the next commit takes, from 0."""
         return max(self._live_versions(), default=-1) + 1
 
-    def commit(self, rows: DataFrame, removed: Column | None = None, version: int | None = None) -> None:
+    def commit(
+        self, rows: DataFrame, removed: Column | None = None, version: int | None = None, size: int | None = None
+    ) -> None:
         """Set the row of every key in `rows`, or take the key out where `removed` is true.
 
         A `version` that is already committed is skipped, which makes a replayed stream batch harmless.
+        A rough `size` of the stored rows in bytes spares the first commit a trial copy.
         """
         live = self._live_versions()
         following = max(live, default=-1) + 1
@@ -72,7 +78,7 @@ class KeyedTable:
             return
         marked = rows.select(*self._schema.names, (F.lit(False) if removed is None else removed).alias(_REMOVED))
         if not live:
-            self._write_snapshot(_present(marked), version)
+            self._write_snapshot(_present(marked), version, size)
             return
         write_parquet(marked, self._path(_DELTA, version))
         if len(live) >= self._max_deltas:
@@ -99,7 +105,7 @@ class KeyedTable:
         if len(live) == 1:
             return snapshot
         deltas = reduce(DataFrame.union, (self._delta(at).withColumn("_version", F.lit(at)) for at in live[1:]))
-        untouched = lookup_join(snapshot, deltas.select(*self._key), self._key, "left_anti", spread_by=None)
+        untouched = selective_join(snapshot, deltas.select(*self._key), self._key, "left_anti")
         newest = deltas if len(live) == 2 else latest_per_key(deltas, self._key, ["_version"])
         return untouched.union(_present(newest).select(*self._schema.names))
 
@@ -107,18 +113,26 @@ class KeyedTable:
         hashed = F.pmod(F.xxhash64(self._found_by), F.lit(_HASHES)).cast("int")
         return hashed - hashed % width
 
-    def _write_snapshot(self, rows: DataFrame, version: int) -> None:
+    def _write_snapshot(self, rows: DataFrame, version: int, size: int | None = None) -> None:
         path = self._path(_SNAPSHOT, version)
         bucket_bytes = int(self._spark.conf.get(BUCKET_BYTES, str(_DEFAULT_BUCKET_BYTES)))
-        if self._found_by is None or estimated_bytes(rows) <= bucket_bytes:
+        if self._found_by is None or (size or estimated_bytes(rows)) <= bucket_bytes:
             write_parquet(rows, path)
             return
         with scratch_tables(self._spark) as store:
-            # Only a stored table has a size that can be trusted.
-            rows = store(rows)
-            width = math.ceil(_HASHES * bucket_bytes / max(estimated_bytes(rows), bucket_bytes))
+            if not size:
+                # Only a stored table has a size that can be trusted.
+                rows = store(rows)
+                size = estimated_bytes(rows)
+            width = math.ceil(_HASHES * bucket_bytes / max(size, bucket_bytes))
             bucketed = rows.withColumns({_WIDTH: F.lit(width), _BUCKET: self._bucket(width)})
-            write_parquet(bucketed.hint("rebalance", _BUCKET) if width < _HASHES else bucketed, path, [_BUCKET])
+            if width < _HASHES and bucket_bytes < _MIN_FILE_BYTES * self._tasks_for(size):
+                bucketed = bucketed.hint("rebalance", _BUCKET)
+            write_parquet(bucketed, path, [_BUCKET])
+
+    def _tasks_for(self, size: int) -> float:
+        split_bytes = self._spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+        return max(size / split_bytes, self._spark.sparkContext.defaultParallelism)
 
     def _read_snapshot(self, path: str, wanted: DataFrame | None) -> DataFrame:
         schema = StructType([*self._schema, StructField(_WIDTH, IntegerType()), StructField(_BUCKET, IntegerType())])

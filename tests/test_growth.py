@@ -6,11 +6,14 @@ from pyspark.sql import functions as F
 from clutchwork.dataset import StudyData
 from clutchwork.models.detection import sighting_chances
 from clutchwork.operators.census import true_totals
-from clutchwork.operators.joins import lookup_join
+from clutchwork.operators.joins import lookup_join, match
+from clutchwork.operators.screening import screen, selective_join
 from clutchwork.operators.skew import estimated_bytes
 from clutchwork.plans.impact import matched_control_sites
 from clutchwork.session import materialize
-from tests.support import physical_plan, write_study
+from clutchwork.sources import keyed_table
+from clutchwork.sources.keyed_table import BUCKET_BYTES, KeyedTable
+from tests.support import assert_same_rows, physical_plan, write_study
 
 BROADCAST_LIMIT = 20_000
 
@@ -29,6 +32,25 @@ def site_years(spark, sites, *columns):
     return materialize(spark.range(0, 20 * sites, 1, 1).selectExpr(*key, *columns))
 
 
+def numbered_visits(spark, count=40_000):
+    return materialize(spark.range(count).selectExpr("id AS seq", "string(nullif(id DIV 4, 0)) AS nest"))
+
+
+def shuffled_rows(table):
+    """How many rows the shuffles of `table` move when it is computed."""
+
+    def moved(plan):
+        if plan.nodeName() == "AdaptiveSparkPlan":
+            return moved(plan.executedPlan())
+        if plan.nodeName().endswith("QueryStage"):
+            return moved(plan.plan())
+        own = plan.metrics().apply("shuffleRecordsWritten").value() if plan.nodeName() == "Exchange" else 0
+        return own + sum(moved(plan.children().apply(at)) for at in range(plan.children().size()))
+
+    table.collect()
+    return moved(table._jdf.queryExecution().executedPlan())
+
+
 def test_a_lookup_that_is_small_only_on_disk_is_not_broadcast(tight_spark):
     lookup = site_years(tight_spark, 200, "1 AS lights")
     assert estimated_bytes(lookup) < BROADCAST_LIMIT
@@ -66,3 +88,39 @@ def test_matched_sites_are_joined_on_the_executors(spark, tmp_path):
 
 def test_sighting_chances_broadcast_nothing_per_site(spark, odd_dir):
     assert "Broadcast" not in physical_plan(sighting_chances(StudyData(spark, odd_dir).visits()))
+
+
+@pytest.mark.parametrize("how", ["inner", "left_semi", "left_anti"])
+def test_screened_joins_equal_plain_joins(tight_spark, how):
+    rows = numbered_visits(tight_spark, 8000)
+    nests = materialize(rows.where("seq % 12 = 0").select("nest"))
+    assert_same_rows(selective_join(rows, nests, ["nest"], how), match(rows, nests, ["nest"], how))
+
+
+def test_screening_keeps_every_match_and_little_else(spark):
+    rows, keys = numbered_visits(spark), spark.range(0, 40_000, 40).selectExpr("int(id) AS seq")
+    possible, unmatched = screen(rows, keys, ["seq"])
+    assert possible.where("seq % 40 = 0").count() == 1000
+    assert 40_000 - unmatched.count() == possible.count() < 3000
+    assert screen(rows, keys.limit(0), ["seq"])[0].isEmpty()
+
+
+def test_reading_a_corrected_table_shuffles_few_of_its_rows(tight_spark, tmp_path):
+    rows = numbered_visits(tight_spark)
+    table = KeyedTable(tight_spark, tmp_path, rows.schema, ["seq"])
+    table.commit(rows)
+    table.commit(rows.where("seq % 8 = 0"), removed=F.lit(True))
+    tight_spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert table.read().count() == 35_000
+    assert shuffled_rows(table.read()) < 20_000
+
+
+def test_a_large_snapshot_is_partitioned_without_a_copy_or_a_shuffle(tight_spark, tmp_path, monkeypatch):
+    rows, written, write = numbered_visits(tight_spark, 400), [], keyed_table.write_parquet
+    monkeypatch.setattr(keyed_table, "write_parquet", lambda table, *rest: written.append(table) or write(table, *rest))
+    table = KeyedTable(tight_spark, tmp_path, rows.schema, ["seq"], "nest")
+    tight_spark.conf.set(BUCKET_BYTES, 1 << 30)
+    table.commit(rows, size=4 << 30)
+    assert written[0].inputFiles() == rows.inputFiles() and "Exchange" not in physical_plan(written[0])
+    assert len(list(tmp_path.glob("*-snapshot/first_hash=*"))) == 4
+    assert_same_rows(table.read(), rows)
