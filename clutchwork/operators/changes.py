@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clutchwork.functions.values import first_match
 from clutchwork.operators.joins import lookup_join, match
+from clutchwork.operators.screening import selective_join
 from clutchwork.session import materialize
 
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
@@ -46,7 +47,7 @@ def winning_changes(changes: DataFrame) -> DataFrame:
 
 def nests_holding(rows: DataFrame, seqs: DataFrame) -> DataFrame:
     """The distinct nests of those `rows` whose `seq` is among the distinct `seqs`."""
-    return lookup_join(rows, seqs, ["seq"], "left_semi", spread_by=None).select("nest").distinct()
+    return selective_join(rows, seqs, ["seq"], "left_semi").select("nest").distinct()
 
 
 def before_and_after(log: DataFrame, winners: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -55,7 +56,7 @@ def before_and_after(log: DataFrame, winners: DataFrame) -> tuple[DataFrame, Dat
     No other nest can be affected, so whatever is derived per nest needs redoing only on these.
     """
     nests = materialize(nests_holding(log.union(_entered(winners, log.columns)), winners.select("seq")))
-    before = materialize(lookup_join(log, nests, ["nest"], "left_semi"))
+    before = materialize(selective_join(log, nests, ["nest"], "left_semi", spread_by="seq"))
     return before, with_changes(before, winners)
 
 

@@ -11,12 +11,16 @@ from clutchwork.dataset import StudyData
 from clutchwork.operators.changes import REMOVED, before_and_after, differences, winning_changes
 from clutchwork.operators.covariates import fill_missing
 from clutchwork.operators.joins import lookup_join
+from clutchwork.operators.skew import estimated_bytes
 from clutchwork.session import materialize, output_folder, run_together, scratch_tables
 from clutchwork.sources.sinks import write_parquet
 from clutchwork.sources.store import StudyStore
 from clutchwork.storage import child
 from clutchwork.study import CLIMATE, DEFAULT_STUDY, FATE_MARKS, SITE_YEAR, Study
 
+# With their treatments and climate, the exposure tables are roughly this many times as large as the log.
+_EXPOSURE_PER_LOG = 2
+
 
 def visit_log_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the feed of inserts, updates and deletes into the stored log, and return that log.
@@ -123,4 +127,4 @@ def _as_stored(data: StudyData, store: StudyStore) -> StudyData:
 
 def _start_exposure(data: StudyData, store: StudyStore) -> None:
     if not store.exposure.exists():
-        store.exposure.commit(data.exposure())
+        store.exposure.commit(data.exposure(), size=_EXPOSURE_PER_LOG * estimated_bytes(data.log))

@@ -10,7 +10,6 @@ from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from clutchwork import storage
 from clutchwork.operators.changes import latest_per_key
-from clutchwork.operators.joins import lookup_join
 from clutchwork.operators.screening import selective_join
 from clutchwork.operators.skew import estimated_bytes
 from clutchwork.session import scratch_tables
@@ -91,7 +90,7 @@ class KeyedTable:
     def rows_with(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
         """The rows whose `found_by` is among the distinct `wanted` ones, read from the folders that can hold them."""
         rows = self._read(version, wanted)
-        return lookup_join(rows, wanted, [self._found_by], "left_semi", spread_by=self._key[-1])
+        return selective_join(rows, wanted, [self._found_by], "left_semi", spread_by=self._key[-1])
 
     def committed_rows(self, version: int) -> DataFrame:
         """The rows that a commit after the first one set or removed."""

@@ -124,3 +124,12 @@ def test_a_large_snapshot_is_partitioned_without_a_copy_or_a_shuffle(tight_spark
     assert written[0].inputFiles() == rows.inputFiles() and "Exchange" not in physical_plan(written[0])
     assert len(list(tmp_path.glob("*-snapshot/first_hash=*"))) == 4
     assert_same_rows(table.read(), rows)
+
+
+def test_fetching_many_nests_shuffles_little_more_than_their_rows(crowded_spark, tmp_path):
+    rows = numbered_visits(crowded_spark)
+    table = KeyedTable(crowded_spark, tmp_path, rows.schema, ["seq"], "nest")
+    table.commit(rows)
+    found = table.rows_with(materialize(rows.where("seq % 40 = 0").select("nest")))
+    assert shuffled_rows(found) < 10_000
+    assert_same_rows(found, rows.where("seq % 40 < 4"))
