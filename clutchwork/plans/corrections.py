@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from clutchwork.dataset import StudyData
 from clutchwork.operators.changes import REMOVED, before_and_after, differences, winning_changes
 from clutchwork.operators.covariates import fill_missing
-from clutchwork.operators.joins import lookup_join
+from clutchwork.operators.joins import shuffled
+from clutchwork.operators.screening import selective_join
 from clutchwork.operators.skew import estimated_bytes
 from clutchwork.session import materialize, output_folder, run_together, scratch_tables
 from clutchwork.sources.sinks import write_parquet
@@ -101,19 +102,22 @@ def climate_backfill(
         key = list(SITE_YEAR)
         return materialize(
             fill_missing(store.climate.read(), CLIMATE, study.missing_covariate)
-            .join(revisions.select(*key).distinct(), key, "left_semi")
-            .join(data.climate.select(*key, F.lit(True).alias("known")), key, "left")
+            .join(shuffled(revisions.select(*key).distinct()), key, "left_semi")
+            .join(shuffled(data.climate.select(*key, F.lit(True).alias("known"))), key, "left")
             .select(*key, F.struct(*CLIMATE).alias("revised"), F.isnull("known").alias("was_missing"))
         )
 
     revised, _ = run_together(spark, update_climate, lambda: _start_exposure(before, store))
 
-    def stored_rows_of_revised() -> DataFrame:
-        return lookup_join(store.exposure.read(), revised, SITE_YEAR, "inner", heavy=before.heavy_sites)
-
-    outdated = stored_rows_of_revised().where(F.struct(*CLIMATE) != F.col("revised"))
-    store.exposure.commit(outdated.withColumns({name: F.col("revised")[name] for name in CLIMATE}))
-    return stored_rows_of_revised().select("seq", "stage", "nest", *SITE_YEAR, *CLIMATE, "was_missing")
+    stored = store.exposure.read()
+    repaired = materialize(
+        selective_join(stored, revised, SITE_YEAR, "inner", spread_by="seq", heavy=before.heavy_sites)
+        .withColumn("was_outdated", F.struct(*CLIMATE) != F.col("revised"))
+        .withColumns({name: F.col("revised")[name] for name in CLIMATE})
+        .drop("revised")
+    )
+    store.exposure.commit(repaired.where("was_outdated"))
+    return repaired.select("seq", "stage", "nest", *SITE_YEAR, *CLIMATE, "was_missing")
 
 
 def _as_stored(data: StudyData, store: StudyStore) -> StudyData:

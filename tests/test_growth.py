@@ -9,6 +9,7 @@ from clutchwork.operators.census import true_totals
 from clutchwork.operators.joins import lookup_join, match
 from clutchwork.operators.screening import screen, selective_join
 from clutchwork.operators.skew import estimated_bytes
+from clutchwork.plans.corrections import climate_backfill
 from clutchwork.plans.impact import matched_control_sites
 from clutchwork.session import materialize
 from clutchwork.sources import keyed_table
@@ -133,3 +134,7 @@ def test_fetching_many_nests_shuffles_little_more_than_their_rows(crowded_spark,
     found = table.rows_with(materialize(rows.where("seq % 40 = 0").select("nest")))
     assert shuffled_rows(found) < 10_000
     assert_same_rows(found, rows.where("seq % 40 < 4"))
+
+
+def test_repaired_climate_rows_are_joined_only_once(spark, odd_dir):
+    assert "Join" not in physical_plan(climate_backfill(spark, odd_dir))
