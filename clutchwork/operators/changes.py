@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clutchwork.functions.values import first_match
-from clutchwork.operators.joins import lookup_join, match
+from clutchwork.operators.joins import match
 from clutchwork.operators.screening import selective_join
 from clutchwork.session import materialize
 
@@ -62,7 +62,7 @@ def before_and_after(log: DataFrame, winners: DataFrame) -> tuple[DataFrame, Dat
 
 def with_changes(visits: DataFrame, winners: DataFrame) -> DataFrame:
     """`visits` after the winning changes are applied."""
-    untouched = lookup_join(visits, winners.select("seq"), ["seq"], "left_anti", spread_by=None)
+    untouched = selective_join(visits, winners.select("seq"), ["seq"], "left_anti")
     return untouched.union(_entered(winners, visits.columns))
 
 

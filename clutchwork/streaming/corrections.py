@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from clutchwork.dataset import StudyData
 from clutchwork.operators.changes import with_changes
 from clutchwork.operators.intervals import FATE_TOTALS, TOTALS_KEY, fates_by_nest, total_fates
+from clutchwork.operators.joins import lookup_join
 from clutchwork.session import output_folder, run_together, scratch_tables
 from clutchwork.sources.keyed_table import KeyedTable
 from clutchwork.sources.store import StudyStore
@@ -44,7 +45,7 @@ def stream_site_year_fates(
             nests = scratch(store.nests_touched(version - 1, version))
             before = scratch(store.visits(version - 1, nests).drop("notes", "changed"))
             shifts = _shifts(data, before, with_changes(before, store.log.committed_rows(version)))
-            updated = shifts.join(totals.read(version - 1), list(TOTALS_KEY), "left").withColumns(shifted)
+            updated = lookup_join(shifts, totals.read(version - 1), TOTALS_KEY, spread_by=None).withColumns(shifted)
             totals.commit(updated, removed=F.col("visits") == 0, version=version)
 
     for_each_batch(changes, folder, _TABLE, follow)

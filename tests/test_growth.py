@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from clutchwork.dataset import StudyData
 from clutchwork.models.detection import sighting_chances
 from clutchwork.operators.census import true_totals
+from clutchwork.operators.changes import with_changes
 from clutchwork.operators.joins import lookup_join, match
 from clutchwork.operators.screening import screen, selective_join
 from clutchwork.operators.skew import estimated_bytes
@@ -138,3 +139,10 @@ def test_fetching_many_nests_shuffles_little_more_than_their_rows(crowded_spark,
 
 def test_repaired_climate_rows_are_joined_only_once(spark, odd_dir):
     assert "Join" not in physical_plan(climate_backfill(spark, odd_dir))
+
+
+def test_applying_many_changes_shuffles_few_other_visits(crowded_spark):
+    visits = numbered_visits(crowded_spark)
+    changed = with_changes(visits, materialize(visits.where("seq % 40 = 0").withColumn("deleted", F.lit(True))))
+    assert shuffled_rows(changed) < 10_000
+    assert changed.count() == 39_000
