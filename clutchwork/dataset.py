@@ -21,8 +21,12 @@ from clutchwork.sources.inline import inline_table
 from clutchwork.sources.tables import read_table
 from clutchwork.study import DEFAULT_STUDY, NEST, PREDATION, SITE_YEAR, Study
 
-# The JVM only interprets methods above this size, which fused code reaches on a table as wide as the exposure tables.
-_WIDE_TABLES = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+_STUDY_TUNING = {
+    # The JVM only interprets methods above this size, which fused code reaches on tables as wide as the exposure.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # This much of a log is two million visits, which a task sorts to collapse their histories.
+    "spark.sql.files.maxPartitionBytes": "16m",
+}
 
 
 class StudyData:
@@ -38,7 +42,7 @@ class StudyData:
         study: Study = DEFAULT_STUDY,
         tables: Mapping[str, DataFrame] | None = None,
     ):
-        tune(spark, _WIDE_TABLES)
+        tune(spark, _STUDY_TUNING)
         self.spark = spark
         self.data_dir = str(data_dir)
         self.study = study

@@ -12,6 +12,7 @@ from clutchwork.operators.screening import screen, selective_join
 from clutchwork.operators.skew import estimated_bytes
 from clutchwork.plans.corrections import climate_backfill
 from clutchwork.plans.impact import matched_control_sites
+from clutchwork.schemas import VISIT_LOG
 from clutchwork.session import materialize
 from clutchwork.sources import keyed_table
 from clutchwork.sources.keyed_table import BUCKET_BYTES, KeyedTable
@@ -146,3 +147,11 @@ def test_applying_many_changes_shuffles_few_other_visits(crowded_spark):
     changed = with_changes(visits, materialize(visits.where("seq % 40 = 0").withColumn("deleted", F.lit(True))))
     assert shuffled_rows(changed) < 10_000
     assert changed.count() == 39_000
+
+
+def test_a_task_reads_a_bounded_part_of_a_large_log(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", 1)
+    log = session.range(0, 320_000, 1, 8).selectExpr("id AS seq", "sha2(string(id), 512) AS notes").to(VISIT_LOG)
+    log.write.parquet(str(tmp_path / "nest_visits.parquet"))
+    assert StudyData(session, tmp_path).log.rdd.getNumPartitions() >= 3
