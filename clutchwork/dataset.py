@@ -26,6 +26,8 @@ _STUDY_TUNING = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # This much of a log is two million visits, which a task sorts to collapse their histories.
     "spark.sql.files.maxPartitionBytes": "16m",
+    # Shuffled intervals are measured compressed, and take ten times that room to sort, join and merge into cells.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
 }
 
 

@@ -155,3 +155,10 @@ def test_a_task_reads_a_bounded_part_of_a_large_log(spark, tmp_path):
     log = session.range(0, 320_000, 1, 8).selectExpr("id AS seq", "sha2(string(id), 512) AS notes").to(VISIT_LOG)
     log.write.parquet(str(tmp_path / "nest_visits.parquet"))
     assert StudyData(session, tmp_path).log.rdd.getNumPartitions() >= 3
+
+
+def test_a_task_gets_a_bounded_part_of_a_large_shuffle(spark, empty_dir):
+    session = StudyData(spark.newSession(), empty_dir).spark
+    session.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", False)
+    rows = session.range(320_000).selectExpr("sha2(string(id), 512) AS nest").repartition("nest")
+    assert rows.rdd.getNumPartitions() >= 3
