@@ -32,7 +32,7 @@ def clean_nest_exposure(
     cleaned = _save_and_clean(data, folder, NEST)
     run_together(
         spark,
-        lambda: write_csv(cleaned, child(folder, "clean_nest_exposure")),
+        lambda: write_csv(cleaned, child(folder, "clean_nest_exposure"), data.is_large),
         lambda: write_audit_reports(cleaned, folder),
     )
     return cleaned
@@ -156,7 +156,7 @@ def _save_and_clean(data: StudyData, folder: str, stage: str) -> DataFrame:
     heavy = data.heavy_tidied_nests
     run_together(
         data.spark,
-        lambda: write_csv(data.exposure(stage).drop("stage"), child(folder, f"{stage}_exposure")),
+        lambda: write_csv(data.exposure(stage).drop("stage"), child(folder, f"{stage}_exposure"), data.is_large),
         heavy.probe,
     )
     return clean_saved_exposure(data, folder, stage)

@@ -9,6 +9,7 @@ from clutchwork.functions.text import MISSING_MARK
 
 # A CSV file that may hold quoted line breaks is read by a single task, so files are kept moderate.
 _ROWS_PER_CSV_FILE = 1_000_000
+_GZIP = {"compression": "gzip", "zlib.compress.level": "THREE"}
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
@@ -27,8 +28,8 @@ def _replacing(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return writer.partitionBy(*partition_by) if partition_by else writer
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Save as headed CSV files, with null as NA and text exactly as it is."""
+def write_csv(rows: DataFrame, path: str, compressed: bool = False) -> None:
+    """Save as headed CSV files, gzipped if `compressed`, with null as NA and text exactly as it is."""
     _replacing(rows, path).options(
         header=True,
         nullValue=MISSING_MARK,
@@ -37,6 +38,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         maxRecordsPerFile=_ROWS_PER_CSV_FILE,
+        **(_GZIP if compressed else {}),
     ).csv(str(path))
 
 

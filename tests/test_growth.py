@@ -1,22 +1,25 @@
 """What grows with the data is not broadcast, and is shuffled and written no more than it must be."""
 
+import gzip
+
 import pytest
 from pyspark.sql import functions as F
 
-from clutchwork.dataset import StudyData
+from clutchwork.dataset import LARGE_LOG_BYTES, StudyData
 from clutchwork.models.detection import sighting_chances
 from clutchwork.operators.census import true_totals
 from clutchwork.operators.changes import with_changes
 from clutchwork.operators.joins import lookup_join, match
 from clutchwork.operators.screening import screen, selective_join
 from clutchwork.operators.skew import estimated_bytes
+from clutchwork.plans.cleaning import clean_nest_exposure, reload_exposure
 from clutchwork.plans.corrections import climate_backfill
 from clutchwork.plans.impact import matched_control_sites
 from clutchwork.schemas import VISIT_LOG
 from clutchwork.session import materialize
 from clutchwork.sources import keyed_table
 from clutchwork.sources.keyed_table import BUCKET_BYTES, KeyedTable
-from tests.support import assert_same_rows, physical_plan, write_study
+from tests.support import assert_same_rows, physical_plan, sql_result, write_study
 
 BROADCAST_LIMIT = 20_000
 
@@ -29,6 +32,19 @@ def tight_spark(spark):
     return session
 
 
+@pytest.fixture
+def thrifty_spark(spark):
+    """A session that takes every log for a large one."""
+    session = spark.newSession()
+    session.conf.set(LARGE_LOG_BYTES, 0)
+    return session
+
+
+def is_gzipped_with_header(folder):
+    parts = list(folder.glob("part-*"))
+    return bool(parts) and all(b"nest," in gzip.decompress(part.read_bytes()).partition(b"\n")[0] for part in parts)
+
+
 def site_years(spark, sites, *columns):
     """Twenty years of each site, in a file that is far smaller than its rows."""
     key = "concat('Site ', id DIV 20) AS site", "int(2000 + id % 20) AS year"
@@ -162,3 +178,10 @@ def test_a_task_gets_a_bounded_part_of_a_large_shuffle(spark, empty_dir):
     session.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", False)
     rows = session.range(320_000).selectExpr("sha2(string(id), 512) AS nest").repartition("nest")
     assert rows.rdd.getNumPartitions() >= 3
+
+
+def test_nest_tables_of_a_large_log_are_gzipped_and_read_back_alike(thrifty_spark, odd_dir, tmp_path):
+    expected = sql_result("clean_nest_exposure", odd_dir)
+    assert_same_rows(clean_nest_exposure(thrifty_spark, odd_dir, tmp_path), expected)
+    assert all(is_gzipped_with_header(tmp_path / name) for name in ("nest_exposure", "clean_nest_exposure"))
+    assert_same_rows(reload_exposure(thrifty_spark, tmp_path, "clean_nest_exposure"), expected)
