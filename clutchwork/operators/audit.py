@@ -1,6 +1,6 @@
 """Cleaning exposure tables and checking that each fate falls where it should."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from clutchwork.functions.fates import fate_sum
 from clutchwork.operators.distributions import numeric_summary
 from clutchwork.operators.intervals import ever_reached
 from clutchwork.operators.ordered import along_groups
+from clutchwork.operators.screening import screen
 from clutchwork.operators.skew import HeavyGroups
 
 
@@ -17,8 +18,21 @@ def saved_order() -> list[Column]:
     return [F.isnull("visit_date").alias("undated"), F.col("visit_date"), F.col("seq")]
 
 
-def drop_censored(exposure: DataFrame, key: Sequence[str] = ("nest",), heavy: HeavyGroups | None = None) -> DataFrame:
-    """Keep all rows of the groups that have a row with exactly one fate mark."""
+def drop_censored(
+    exposure: DataFrame,
+    key: Sequence[str] = ("nest",),
+    heavy: HeavyGroups | None = None,
+    store: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """Keep all rows of the groups that have a row with exactly one fate mark.
+
+    Given a `store` for scratch tables, only the groups that may lack such a row are shuffled.
+    """
+    if store:
+        stored = store(exposure)
+        groups = stored.groupBy(*key).agg(F.count_if(fate_sum() == 1).alias("_fates"))
+        doubtful, kept = screen(stored, store(groups.where("_fates = 0")), key)
+        return kept.union(drop_censored(doubtful, key, heavy))
     marked = along_groups(exposure, key, saved_order(), {"_has_fate": ever_reached(fate_sum() == 1)}, heavy=heavy)
     return marked.where("_has_fate").drop("_has_fate")
 

@@ -14,7 +14,7 @@ from clutchwork.operators.joins import lookup_join
 from clutchwork.operators.ordered import along_groups, position
 from clutchwork.operators.skew import HeavyGroups
 from clutchwork.operators.visits import filter_not_null, filter_stage
-from clutchwork.session import cached, materialize, output_folder, run_together
+from clutchwork.session import cached, materialize, output_folder, run_together, scratch_tables
 from clutchwork.sources.csv_files import scan_typed_csv
 from clutchwork.sources.sinks import is_complete, write_csv
 from clutchwork.storage import child
@@ -137,8 +137,10 @@ def reload_exposure(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def clean_saved_exposure(data: StudyData, folder: str, stage: str) -> DataFrame:
     """The exposure table of a stage, as saved in `folder`, without the histories that never reach a fate."""
     saved = reload_exposure(data.spark, folder, f"{stage}_exposure")
-    # Heavy nests take a second look at the files. It converts only the ids and marks, and spares a copy of the table.
-    return materialize(audit.drop_censored(saved, heavy=data.heavy_tidied_nests))
+    with scratch_tables(data.spark) as scratch:
+        # A copy takes far less room than a shuffle of these wide rows, but is not worth its jobs for a small table.
+        store = scratch if data.is_large else None
+        return materialize(audit.drop_censored(saved, heavy=data.heavy_tidied_nests, store=store))
 
 
 def write_audit_reports(nest_stage: DataFrame, folder: str) -> None:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clutchwork.dataset import LARGE_LOG_BYTES, StudyData
 from clutchwork.models.detection import sighting_chances
+from clutchwork.operators.audit import drop_censored
 from clutchwork.operators.census import true_totals
 from clutchwork.operators.changes import with_changes
 from clutchwork.operators.joins import lookup_join, match
@@ -185,3 +186,11 @@ def test_nest_tables_of_a_large_log_are_gzipped_and_read_back_alike(thrifty_spar
     assert_same_rows(clean_nest_exposure(thrifty_spark, odd_dir, tmp_path), expected)
     assert all(is_gzipped_with_header(tmp_path / name) for name in ("nest_exposure", "clean_nest_exposure"))
     assert_same_rows(reload_exposure(thrifty_spark, tmp_path, "clean_nest_exposure"), expected)
+
+
+def test_cleaning_a_stored_table_shuffles_few_nests_that_have_a_fate(spark):
+    marks = {mark: F.lit(0) for mark in "pawfu"} | {"s": F.expr("if(seq % 80 < 4, NULL, int(seq % 4 = 3))")}
+    exposure = numbered_visits(spark, 8000).withColumns(marks | {"visit_date": F.expr("DATE '2020-06-01'")})
+    cleaned = drop_censored(exposure, store=materialize)
+    assert shuffled_rows(cleaned) < 1500
+    assert_same_rows(cleaned, exposure.where("seq % 80 >= 4"))
