@@ -44,7 +44,7 @@ def clean_chick_exposure(
     """Save the chick-stage table, reload it, drop broods that never reach a fate and save the rest."""
     data, folder = StudyData(spark, data_dir, study), output_folder(spark, output_dir, "clean_chick_exposure")
     cleaned = _save_and_clean(data, folder, CHICK)
-    write_csv(cleaned, child(folder, "clean_chick_exposure"))
+    write_csv(cleaned, child(folder, "clean_chick_exposure"), data.is_large)
     return cleaned
 
 

@@ -13,7 +13,7 @@ from clutchwork.operators.changes import with_changes
 from clutchwork.operators.joins import lookup_join, match
 from clutchwork.operators.screening import screen, selective_join
 from clutchwork.operators.skew import estimated_bytes
-from clutchwork.plans.cleaning import clean_nest_exposure, reload_exposure
+from clutchwork.plans.cleaning import clean_chick_exposure, clean_nest_exposure, reload_exposure
 from clutchwork.plans.corrections import climate_backfill
 from clutchwork.plans.impact import matched_control_sites
 from clutchwork.schemas import VISIT_LOG
@@ -194,3 +194,9 @@ def test_cleaning_a_stored_table_shuffles_few_nests_that_have_a_fate(spark):
     cleaned = drop_censored(exposure, store=materialize)
     assert shuffled_rows(cleaned) < 1500
     assert_same_rows(cleaned, exposure.where("seq % 80 >= 4"))
+
+
+def test_chick_tables_of_a_large_log_are_gzipped(thrifty_spark, odd_dir, tmp_path):
+    cleaned = clean_chick_exposure(thrifty_spark, odd_dir, tmp_path)
+    assert_same_rows(cleaned, sql_result("clean_chick_exposure", odd_dir))
+    assert all(is_gzipped_with_header(tmp_path / name) for name in ("chick_exposure", "clean_chick_exposure"))
