@@ -28,6 +28,8 @@ _DEFAULT_LARGE_LOG_BYTES = 32 << 20
 _STUDY_TUNING = {
     # The JVM only interprets methods above this size, which fused code reaches on tables as wide as the exposure.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Jobs store several copies of tables as long as the log, and this codec packs them tighter than the default.
+    "spark.sql.parquet.compression.codec": "zstd",
     # This much of a log is two million visits, which a task sorts to collapse their histories.
     "spark.sql.files.maxPartitionBytes": "16m",
     # Shuffled intervals are measured compressed, and take ten times that room to sort, join and merge into cells.

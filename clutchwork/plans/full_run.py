@@ -87,7 +87,8 @@ def _save_study(data: StudyData, folder: str, describe: Callable[[DataFrame], li
     def table(name: str, build: Callable[[], DataFrame]) -> list[Sequence]:
         def save() -> list[Sequence]:
             built = build()
-            lines, _ = run_together(spark, lambda: describe(built), lambda: write_csv(built, run.path(name)))
+            write = partial(write_csv, built, run.path(name), data.is_large)
+            lines, _ = run_together(spark, lambda: describe(built), write)
             return [(name, *line) for line in lines]
 
         return run.step([name], save)

@@ -15,6 +15,7 @@ from clutchwork.operators.screening import screen, selective_join
 from clutchwork.operators.skew import estimated_bytes
 from clutchwork.plans.cleaning import clean_chick_exposure, clean_nest_exposure, reload_exposure
 from clutchwork.plans.corrections import climate_backfill
+from clutchwork.plans.full_run import study_full_run
 from clutchwork.plans.impact import matched_control_sites
 from clutchwork.schemas import VISIT_LOG
 from clutchwork.session import materialize
@@ -200,3 +201,9 @@ def test_chick_tables_of_a_large_log_are_gzipped(thrifty_spark, odd_dir, tmp_pat
     cleaned = clean_chick_exposure(thrifty_spark, odd_dir, tmp_path)
     assert_same_rows(cleaned, sql_result("clean_chick_exposure", odd_dir))
     assert all(is_gzipped_with_header(tmp_path / name) for name in ("chick_exposure", "clean_chick_exposure"))
+
+
+def test_a_full_run_on_a_large_log_gzips_its_five_tables(thrifty_spark, odd_dir, tmp_path):
+    manifest = study_full_run(thrifty_spark, odd_dir, tmp_path)
+    assert_same_rows(manifest, sql_result("study_full_run", odd_dir))
+    assert all(is_gzipped_with_header(tmp_path / row.table_name) for row in manifest.collect())
