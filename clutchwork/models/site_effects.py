@@ -161,8 +161,8 @@ class CellBatch:
         self._shared, self._cells, self._width = shared, cells, shared.model.varying
         self._terms = design_matrix(cells, shared.model.terms)
         self._year = np.searchsorted(shared.years, cells["year"])
-        of_terms, of_years = np.split(shared.coefficients.T, [len(shared.model.terms)])
-        self._baseline = self._terms @ of_terms + of_years[self._year]
+        of_terms, of_years = np.hsplit(shared.coefficients, [len(shared.model.terms)])
+        self._baseline = (of_terms @ self._terms.T + of_years.take(self._year, axis=1)).T
 
         # A slot holds one effect per varying predictor. A site has one slot, or one per year if it drifts.
         self._sites = cells["site_number"][-1] + 1 if split is None else len(split.modes)
@@ -170,8 +170,10 @@ class CellBatch:
         self._slot = cells["site_number"] * self._slots + self._year % self._slots
         self._starts = np.flatnonzero(np.diff(cells["site_number"], prepend=-1) | np.diff(cells["year"], prepend=0))
 
-        self._at = self._settled_effects() if split is None else split
-        self._fit = self._likelihood(self._of_cells(self._at.modes))
+        if split is None:
+            self._at, self._fit = self._settled_effects()
+        else:
+            self._at, self._fit = split, self._likelihood(self._of_cells(split.modes))
         self._skew = self._skew_of_cells()
         # Per site-year, the curvature between two predictors times each term. The first term is the intercept.
         by_term = [np.add.reduceat(self._fit.curvature * term[:, None, None], self._starts) for term in self._terms.T]
@@ -205,11 +207,11 @@ class CellBatch:
         sd = np.sqrt(own + inherited)
         return {"site": cells["site"], "year": cells["year"], "mean": means[:, 0], "sd": sd, "own_sd": np.sqrt(own)}
 
-    def _settled_effects(self) -> Effects:
+    def _settled_effects(self) -> tuple[Effects, Derivatives]:
         precision = np.linalg.inv(self._shared.prior())
         modes = np.zeros((self._sites, len(precision)))
+        fit = self._likelihood(self._of_cells(modes))
         for _ in range(_MAX_STEPS):
-            fit = self._likelihood(self._of_cells(modes))
             conditional = np.linalg.inv(precision + self._curvature_by_site(fit))
             step = times(conditional, self._by_site(fit.score[:, : self._width]) - modes @ precision)
             moving = np.abs(step).max(axis=1, keepdims=True) >= _SETTLED
@@ -217,15 +219,16 @@ class CellBatch:
                 break
             # A settled site stays put, so its result does not depend on which others share its batch.
             modes += moving * _at_most_one(step)
-        return Effects(modes, conditional)
+            fit = self._likelihood(self._of_cells(modes))
+        return Effects(modes, conditional), fit
 
     def _likelihood(self, effects_of_cells: np.ndarray) -> Derivatives:
-        predictors = self._baseline.copy()
+        predictors = self._baseline.copy(order="K")
         predictors[:, : self._width] += effects_of_cells
         return self._shared.model.weighted(predictors, self._cells)
 
     def _of_cells(self, effects: np.ndarray) -> np.ndarray:
-        return effects.reshape(-1, self._width)[self._slot]
+        return effects.reshape(-1, self._width).T.take(self._slot, axis=1).T
 
     def _by_site(self, values: np.ndarray, rows: np.ndarray | slice = slice(None)) -> np.ndarray:
         """Sum values of some `rows` of cells by varying predictors into values of sites by effects."""
