@@ -13,7 +13,13 @@ from clutchwork.models.reports import model_folder
 from clutchwork.session import materialize
 from clutchwork.sources.csv_files import scan_typed_csv
 from clutchwork.storage import child
-from clutchwork.study import DEFAULT_STUDY, LOSS_MARKS, STAGES, Study
+from clutchwork.study import DEFAULT_STUDY, LOSS_MARKS, STAGES, TREATMENTS, Study
+
+# What fitting and scoring need to know of an interval.
+_COLUMNS = (
+    *("stage", "site", "year", "species", "julian_day", "exposure", "days", "cause", "weight"),
+    *(*LOSS_MARKS, *TREATMENTS, "ppt", "tmax"),
+)
 
 
 def fate_model_check(
@@ -30,20 +36,24 @@ def fate_model_check(
     """
     intervals = intervals_with_climate(StudyData(spark, data_dir, study))
     if model is None:
-        intervals, model = materialize(intervals), model_folder(spark, output_dir, "fate_model_check")
+        intervals, model = materialize(intervals.select(*_COLUMNS)), model_folder(spark, output_dir, "fate_model_check")
         fit_fate_model(intervals, model)
-    risks = [F.expr(f"struct('{mark}' AS cause, {mark} AS lost, c_{mark} AS chance)") for mark in LOSS_MARKS]
-    chance = F.col("chance")
-    return (
-        with_loss_chances(intervals, model)
-        .select("stage", tidy_text(F.col("site")).alias("site"), "year", F.inline(F.array(*risks)))
-        .groupBy("stage", "site", "year", "cause")
-        .agg(
+
+    def totals(mark: str) -> Column:
+        chance = F.col(f"c_{mark}")
+        return F.struct(
+            F.lit(mark).alias("cause"),
             F.count("*").alias("intervals"),
-            F.sum("lost").alias("observed"),
+            F.sum(mark).alias("observed"),
             F.sum(chance).alias("expected"),
             F.sqrt(F.sum(chance * (1 - chance))).alias("std_dev"),
         )
+
+    return (
+        with_loss_chances(intervals, model)
+        .groupBy("stage", tidy_text(F.col("site")).alias("site"), "year")
+        .agg(F.array(*map(totals, LOSS_MARKS)).alias("causes"))
+        .select("stage", "site", "year", F.inline("causes"))
         .withColumn("residual", F.try_divide(F.col("observed") - F.col("expected"), "std_dev"))
     )
 

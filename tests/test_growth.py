@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clutchwork.dataset import LARGE_LOG_BYTES, StudyData
 from clutchwork.models.detection import sighting_chances
+from clutchwork.models.model_check import fate_model_check
 from clutchwork.operators.audit import drop_censored
 from clutchwork.operators.census import true_totals
 from clutchwork.operators.changes import with_changes
@@ -207,3 +208,8 @@ def test_a_full_run_on_a_large_log_gzips_its_five_tables(thrifty_spark, odd_dir,
     manifest = study_full_run(thrifty_spark, odd_dir, tmp_path)
     assert_same_rows(manifest, sql_result("study_full_run", odd_dir))
     assert all(is_gzipped_with_header(tmp_path / row.table_name) for row in manifest.collect())
+
+
+def test_the_model_check_sums_intervals_before_it_lists_causes(spark, odd_dir):
+    plan = physical_plan(fate_model_check(spark, odd_dir))
+    assert plan.rindex("Generate") < plan.index("HashAggregate")
