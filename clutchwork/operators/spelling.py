@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clutchwork.operators.joins import shuffled
+
 
 def _folded(name: str) -> Column:
     return F.lower(F.trim(name))
@@ -40,7 +42,7 @@ def closest_spelling(names: DataFrame, listed: DataFrame, column: str) -> DataFr
     best_of_pattern = _patterns(listed, column, names).groupBy("pattern").agg(F.min(column).alias("suggestion"))
     return (
         _patterns(names, column, listed)
-        .join(best_of_pattern, "pattern")
+        .join(shuffled(best_of_pattern), "pattern")
         .groupBy(column)
         .agg(F.min(F.struct("distance", "suggestion")).alias("best"))
         .select(column, "best.suggestion", "best.distance")

@@ -14,6 +14,7 @@ from clutchwork.operators.changes import with_changes
 from clutchwork.operators.joins import lookup_join, match
 from clutchwork.operators.screening import screen, selective_join
 from clutchwork.operators.skew import estimated_bytes
+from clutchwork.operators.spelling import closest_spelling
 from clutchwork.plans.cleaning import clean_chick_exposure, clean_nest_exposure, reload_exposure
 from clutchwork.plans.corrections import climate_backfill
 from clutchwork.plans.full_run import study_full_run
@@ -213,3 +214,8 @@ def test_a_full_run_on_a_large_log_gzips_its_five_tables(thrifty_spark, odd_dir,
 def test_the_model_check_sums_intervals_before_it_lists_causes(spark, odd_dir):
     plan = physical_plan(fate_model_check(spark, odd_dir))
     assert plan.rindex("Generate") < plan.index("HashAggregate")
+
+
+def test_spelling_patterns_are_not_broadcast(spark):
+    names = materialize(site_years(spark, 5).select("site").distinct())
+    assert "Broadcast" not in physical_plan(closest_spelling(names, names, "site"))
