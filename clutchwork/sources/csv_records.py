@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from clutchwork.functions import text as csv_text
 from clutchwork.operators.joins import lookup_join
 from clutchwork.operators.ordered import along_groups, position, previous, running_min
+from clutchwork.operators.screening import selective_join
 
 _LINES_PER_CHUNK = 65_536
 
@@ -37,7 +38,7 @@ def rejoin_quoted_breaks(
         return store(spans.select("first", "last", chunk).repartition(tasks, "chunk").select("first", "last", seq))
 
     tasks = lines.sparkSession.sparkContext.defaultParallelism
-    spanned = store(lookup_join(lines, members(_quoted_spans(odd, max_lines)), ["seq"], "inner", spread_by=None))
+    spanned = store(selective_join(lines, members(_quoted_spans(odd, max_lines)), ["seq"], "inner"))
     doubtful = F.lit(False) if trust_quotes else _ends_look_like_rows(width)
     is_record = _is_well_formed(width) & ~(doubtful & _holds_mostly_rows(width))
     sound = store(spanned.groupBy("file", "first", "last").agg(is_record.alias("is_record")).where("is_record"))
@@ -49,7 +50,7 @@ def rejoin_quoted_breaks(
         .groupBy("file", F.col("first").alias("seq"))
         .agg(F.min("line_no").alias("line_no"), whole.alias("line_text"), doubtful.alias("doubtful"))
     )
-    return lookup_join(singles, members(records), ["seq"], "left_anti", spread_by=None).unionByName(joined)
+    return selective_join(singles, members(records), ["seq"], "left_anti").unionByName(joined)
 
 
 def _quoted_spans(odd: DataFrame, max_lines: int | None) -> DataFrame:

@@ -22,6 +22,7 @@ from clutchwork.plans.impact import matched_control_sites
 from clutchwork.schemas import VISIT_LOG
 from clutchwork.session import materialize
 from clutchwork.sources import keyed_table
+from clutchwork.sources.csv_records import rejoin_quoted_breaks
 from clutchwork.sources.keyed_table import BUCKET_BYTES, KeyedTable
 from tests.support import assert_same_rows, physical_plan, sql_result, write_study
 
@@ -219,3 +220,11 @@ def test_the_model_check_sums_intervals_before_it_lists_causes(spark, odd_dir):
 def test_spelling_patterns_are_not_broadcast(spark):
     names = materialize(site_years(spark, 5).select("site").distinct())
     assert "Broadcast" not in physical_plan(closest_spelling(names, names, "site"))
+
+
+def test_lines_that_are_whole_records_stay_out_of_the_shuffle(crowded_spark):
+    text = F.expr("""CASE id % 100 WHEN 0 THEN 'a,"two' WHEN 1 THEN 'lines"' ELSE 'a,b' END""").alias("line_text")
+    lines = crowded_spark.range(10_000).select("id", text).selectExpr("'f' file", "id line_no", "id seq", "line_text")
+    records = rejoin_quoted_breaks(materialize(lines), 2, None, False, materialize)
+    assert shuffled_rows(records) < 3000
+    assert records.count() == 9900
