@@ -131,4 +131,4 @@ def _as_stored(data: StudyData, store: StudyStore) -> StudyData:
 
 def _start_exposure(data: StudyData, store: StudyStore) -> None:
     if not store.exposure.exists():
-        store.exposure.commit(data.exposure(), size=_EXPOSURE_PER_LOG * estimated_bytes(data.log))
+        store.exposure.start(data.exposure(), size=_EXPOSURE_PER_LOG * estimated_bytes(data.log))

@@ -62,13 +62,15 @@ class KeyedTable:
         """The number that the next commit takes, from 0."""
         return max(self._live_versions(), default=-1) + 1
 
-    def commit(
-        self, rows: DataFrame, removed: Column | None = None, version: int | None = None, size: int | None = None
-    ) -> None:
+    def start(self, rows: DataFrame, size: int) -> None:
+        """Make `rows` the first version, unless there is one. Their rough `size` in bytes spares a trial copy."""
+        if not self.exists():
+            self._write_snapshot(rows.select(*self._schema.names), 0, size)
+
+    def commit(self, rows: DataFrame, removed: Column | None = None, version: int | None = None) -> None:
         """Set the row of every key in `rows`, or take the key out where `removed` is true.
 
         A `version` that is already committed is skipped, which makes a replayed stream batch harmless.
-        A rough `size` of the stored rows in bytes spares the first commit a trial copy.
         """
         live = self._live_versions()
         following = max(live, default=-1) + 1
@@ -77,7 +79,7 @@ class KeyedTable:
             return
         marked = rows.select(*self._schema.names, (F.lit(False) if removed is None else removed).alias(_REMOVED))
         if not live:
-            self._write_snapshot(_present(marked), version, size)
+            self._write_snapshot(_present(marked), version)
             return
         write_parquet(marked, self._path(_DELTA, version))
         if len(live) >= self._max_deltas:

@@ -43,7 +43,7 @@ class StudyStore:
     def start_log(self, log: DataFrame) -> None:
         """Store the log as first taken, and beside it the nest of each `seq`, unless they are stored already."""
         if not self.log.exists():
-            self.log.commit(log.withColumn("deleted", F.lit(False)).to(schemas.STORED_LOG), size=estimated_bytes(log))
+            self.log.start(log.withColumn("deleted", F.lit(False)).to(schemas.STORED_LOG), size=estimated_bytes(log))
         if not self._first_nests.exists():
             self._first_nests.commit(self.log.read(0))
 

@@ -144,7 +144,7 @@ def test_a_large_snapshot_is_partitioned_without_a_copy_or_a_shuffle(tight_spark
     monkeypatch.setattr(keyed_table, "write_parquet", lambda table, *rest: written.append(table) or write(table, *rest))
     table = KeyedTable(tight_spark, tmp_path, rows.schema, ["seq"], "nest")
     tight_spark.conf.set(BUCKET_BYTES, 1 << 30)
-    table.commit(rows, size=4 << 30)
+    table.start(rows, size=4 << 30)
     assert written[0].inputFiles() == rows.inputFiles() and "Exchange" not in physical_plan(written[0])
     assert len(list(tmp_path.glob("*-snapshot/first_hash=*"))) == 4
     assert_same_rows(table.read(), rows)
