@@ -19,6 +19,7 @@ from clutchwork.session import cached, materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_BLOCKS = "years array<long>, block binary"
 _SUMS = "name string, shape array<long>, values binary"
 _SUMS_PER_TASK, _NUMBERS_PER_TASK = 64, 1 << 24
 # A site is split if it has more than this share of the cells, which bounds the number of split sites.
@@ -27,18 +28,21 @@ _WORKING_BYTES = 24 << 20
 
 
 class Cells:
-    """Rows that stand for `weight` identical observations each, ready for repeated passes."""
+    """Rows that stand for `weight` identical observations each, ready for repeated passes.
 
-    def __init__(self, rows: DataFrame, by_site: bool, split_sites: Sequence[str] = ()):
-        self.spark = rows.sparkSession
+    They are held as compressed Arrow blocks, since converting rows to Arrow costs several times as much as a pass.
+    """
+
+    def __init__(self, blocks: DataFrame, by_site: bool, split_sites: Sequence[str] = ()):
+        self.spark = blocks.sparkSession
         self.split_sites = split_sites
-        self._rows = rows
+        self._blocks = blocks
         self._by_site = by_site
-        self._partitions = rows.rdd.getNumPartitions()
+        self._partitions = blocks.rdd.getNumPartitions()
 
     def years(self) -> list[int]:
         """The distinct years in ascending order."""
-        return sorted(year for (year,) in self._rows.select("year").distinct().collect())
+        return sorted(year for (year,) in self._blocks.select(F.explode("years")).distinct().collect())
 
     def total(self, contribution: Callable[[Columns], Columns], size: int = 1) -> dict[str, np.ndarray]:
         """Add up the named arrays that `contribution` gives for each batch; nothing if there are no rows.
@@ -46,7 +50,7 @@ class Cells:
         The larger their `size` in numbers, the fewer partial sums meet in one place.
         """
         by_site, fan_in = self._by_site, min(max(_NUMBERS_PER_TASK // size, 2), _SUMS_PER_TASK)
-        sums = self._rows.mapInArrow(lambda batches: _packed(map(contribution, _columns(batches, by_site))), _SUMS)
+        sums = self._blocks.mapInArrow(lambda batches: _packed(map(contribution, _columns(batches, by_site))), _SUMS)
         # With many partitions, their sums are added up in a tree before they are fetched.
         partitions = self._partitions
         while partitions > fan_in:
@@ -57,9 +61,12 @@ class Cells:
 
     def map(self, derive: Callable[[Columns], Columns], schema: str) -> DataFrame:
         """The rows that `derive` makes of each batch of whole sites."""
-        return self._rows.where("split_site < 0").mapInArrow(
-            lambda batches: (pa.record_batch(dict(derive(columns))) for columns in _columns(batches, True)), schema
-        )
+
+        def derived(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            whole = (columns for columns in _columns(batches, True) if not columns["is_split"])
+            return (pa.record_batch(dict(derive(columns))) for columns in whole)
+
+        return self._blocks.mapInArrow(derived, schema)
 
 
 @contextmanager
@@ -78,7 +85,7 @@ def held_cells(rows: DataFrame, by_site: bool = False, split_heavy: bool = True)
         piece = F.pmod(F.xxhash64(*rows.columns), recode(F.col("site"), pieces, 1))
         rows = rows.withColumn("split_site", recode(F.col("site"), {site: at for at, site in enumerate(pieces)}, -1))
         rows = rows.repartition("site", piece).sortWithinPartitions("split_site", "site", "year")
-    with cached(rows) as kept:
+    with cached(rows.mapInArrow(lambda batches: _as_blocks(batches, by_site), _BLOCKS)) as kept:
         yield Cells(kept, by_site, list(pieces))
 
 
@@ -95,10 +102,21 @@ def _pieces_of_heavy_sites(rows: DataFrame) -> dict[str, int]:
     return {site: math.ceil(count / piece) for site, count in sorted(heavy)}
 
 
+def _as_blocks(batches: Iterable[pa.RecordBatch], by_site: bool) -> Iterator[pa.RecordBatch]:
+    options = pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)
+    for table in map(pa.Table.combine_chunks, _by_site(batches)) if by_site else batches:
+        block = pa.BufferOutputStream()
+        with pa.ipc.new_stream(block, table.schema, options=options) as writer:
+            writer.write(table)
+        years = pc.unique(table["year"]).to_pylist() if "year" in table.schema.names else []
+        yield pa.record_batch({"years": pa.array([years], pa.list_(pa.int64())), "block": [bytes(block.getvalue())]})
+
+
 def _columns(batches: Iterable[pa.RecordBatch], by_site: bool) -> Iterator[Columns]:
     # Once it has freed a block this large, glibc reuses the working arrays' memory instead of mapping it anew.
     np.empty(_WORKING_BYTES, np.uint8)
-    for table in _by_site(batches) if by_site else batches:
+    for block in (block for batch in batches for block in batch["block"].to_pylist()):
+        table = pa.ipc.open_stream(block, options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
         columns = {name: table[name].to_numpy(zero_copy_only=False) for name in table.schema.names}
         if by_site:
             columns["is_split"] = columns["split_site"][0] >= 0

@@ -1,6 +1,12 @@
 """How likely crews are to find a nest, learned from the days on which a nest is known to have been alive."""
 
-from pyspark.sql import Column, DataFrame, Window
+import sys
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clutchwork.dataset import StudyData
@@ -11,10 +17,15 @@ from clutchwork.operators.joins import lookup_join, shuffled
 from clutchwork.session import materialize
 from clutchwork.study import SITE_YEAR, TREATMENTS
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # A pooled rate counts for as much as this many observations at each site and year.
 _POOLED_OBSERVATIONS = 20
 # A site's round of visits takes as long as this quantile of the gaps between sightings of its nests.
 _ROUND_QUANTILE = 0.1
+# A set of days of one year has a bit for each day.
+_WORD_BITS, _WORDS_PER_YEAR = 64, 6
+_GAPS = "site string, year int, days int, survey_days int, gaps long, last_gaps long"
 
 
 def nests_found(data: StudyData) -> DataFrame:
@@ -33,21 +44,11 @@ def sighting_chances(visits: DataFrame) -> DataFrame:
     The nest was certainly alive then, so its survival plays no part. A day is a chance only if crews were at the site
     and a round of visits had passed: a nest that is checked every fourth day is not missed on the other three.
     """
-    # Every window below covers one site and year, and so at most 366 days.
-    seen = materialize(visits.groupBy(*SITE_YEAR, "nest", "julian_day").agg(F.bool_or(~reports_loss()).alias("alive")))
-    survey = F.row_number().over(Window.partitionBy(*SITE_YEAR).orderBy("julian_day"))
-    surveys = seen.select(*SITE_YEAR, "julian_day").distinct().withColumn("survey", survey)
-
-    history = Window.partitionBy(*SITE_YEAR, "nest").orderBy("julian_day")
-    days, survey_days = (F.col(name) - F.lag(name).over(history) for name in ("julian_day", "survey"))
-    gaps = materialize(
-        seen.where("alive")
-        .join(shuffled(surveys), [*SITE_YEAR, "julian_day"])
-        .withColumns({"days": days, "survey_days": survey_days, "is_last": F.lead("survey").over(history).isNull()})
-        .where(F.isnotnull("days"))
-        .groupBy(*SITE_YEAR, "days", "survey_days")
-        .agg(F.count("*").alias("gaps"), F.count_if("is_last").alias("last_gaps"))
-    )
+    days = _set_of_days(F.lit(True)).alias("visited"), _set_of_days(~reports_loss()).alias("alive")
+    nests = materialize(visits.groupBy(*SITE_YEAR, "nest").agg(*days).drop("nest"))
+    surveyed = F.array(*(F.bit_or(F.col("visited")[word]) for word in range(_WORDS_PER_YEAR)))
+    surveys = nests.groupBy(*SITE_YEAR).agg(surveyed.alias("surveyed"))
+    gaps = materialize(nests.drop("visited").join(shuffled(surveys), list(SITE_YEAR)).mapInArrow(_count_gaps, _GAPS))
     rounds = gaps.groupBy("site").agg(F.percentile("days", _ROUND_QUANTILE, F.col("gaps")).alias("round_days"))
     per_gap = F.greatest(F.least("survey_days", F.floor(F.col("days") / F.col("round_days"))), F.lit(1))
     return gaps.join(shuffled(rounds), "site").groupBy(*SITE_YEAR).agg(
@@ -73,6 +74,36 @@ def with_detection(panel: DataFrame, data: StudyData) -> DataFrame:
     return materialize(pooled.select(*panel.columns, *figures))
 
 
+def _set_of_days(counted: Column) -> Column:
+    """Aggregate: the days of the year that have a `counted` visit."""
+    day = F.col("julian_day")
+    bit = F.call_function("shiftleft", counted.cast("long"), day % _WORD_BITS)
+    firsts = range(0, _WORDS_PER_YEAR * _WORD_BITS, _WORD_BITS)
+    words = (F.when(day.between(first, first + _WORD_BITS - 1), bit).otherwise(0) for first in firsts)
+    return F.array(*map(F.bit_or, words))
+
+
+def _day_marks(sets: pa.ListArray) -> np.ndarray:
+    """Sets of days as rows of 0 and 1."""
+    octets = sets.flatten().to_numpy().astype("<i8").view(np.uint8)
+    return np.unpackbits(octets, bitorder="little").reshape(-1, _WORDS_PER_YEAR * _WORD_BITS)
+
+
+def _count_gaps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count each batch's gaps between live sightings by their length in days and in days with a survey."""
+    key, sums = [*SITE_YEAR, "days", "survey_days"], [("last", "count"), ("last", "sum")]
+    for batch in batches:
+        nest, day = np.nonzero(_day_marks(batch["alive"]))
+        survey = _day_marks(batch["surveyed"]).cumsum(axis=1, dtype=np.int16)[nest, day]
+        is_last = np.diff(nest, append=-1) != 0
+        starts = np.flatnonzero(~is_last)
+        lengths = (np.diff(times)[starts].astype(np.int32) for times in (day, survey))
+        places = (batch[name].take(nest[starts]) for name in SITE_YEAR)
+        gaps = pa.table([*places, *lengths, is_last[starts + 1].astype(np.int64)], [*key, "last"])
+        counts = gaps.group_by(key, use_threads=False).aggregate(sums).select([*key, "last_count", "last_sum"])
+        yield from counts.rename_columns([*key, "gaps", "last_gaps"]).to_batches()
+
+
 def _failure_rate(hits: str, trials: str) -> tuple[Column, Column]:
     """The posterior mean share of trials without a hit, and its squared coefficient of variation."""
     weight = F.col(trials) + _POOLED_OBSERVATIONS
