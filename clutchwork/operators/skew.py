@@ -17,6 +17,11 @@ from clutchwork.functions.values import all_of
 # Session setting: groups of up to this many rows are never split.
 MIN_HEAVY_ROWS = "spark.clutchwork.minHeavyGroupRows"
 _DEFAULT_MIN_HEAVY_ROWS = 20_000
+# Session setting: a task that reads more rows than this does not sort them itself.
+MAX_SORTED_ROWS = "spark.clutchwork.maxSortedRows"
+_DEFAULT_MAX_SORTED_ROWS = 3_000_000
+# Hashing fills tasks unevenly, so they are planned at this share of that limit.
+_SORT_FILL = 1 / 3
 
 _FEWEST_BYTES_PER_ROW = 4
 _PROBES_PER_HEAVY_GROUP = 40
@@ -43,6 +48,22 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def tasks_for_sorting(rows: DataFrame) -> int | None:
+    """Over how many tasks `rows` must be dealt before a sort; None if the tasks that read them are small enough.
+
+    The size of a split does not bound a task, which reads a Parquet row group whole, however long it is.
+    """
+    spark = rows.sparkSession
+    limit = int(spark.conf.get(MAX_SORTED_ROWS, str(_DEFAULT_MAX_SORTED_ROWS)))
+    if estimated_bytes(rows) < limit * _FEWEST_BYTES_PER_ROW:
+        return None
+    tasks = rows.select().select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    total, most = tasks.agg(F.sum("count"), F.max("count")).first()
+    if not total or most <= limit:
+        return None
+    return min(max(math.ceil(total / (limit * _SORT_FILL)), spark.sparkContext.defaultParallelism), _MAX_TASKS)
+
+
 class HeavyGroups:
     """The values of `key` that would fill more than half of an average task, and how finely to split each.
 

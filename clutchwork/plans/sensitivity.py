@@ -67,7 +67,7 @@ def fledging_rule_conflicts(spark: SparkSession, data_dir: str, study: Study = D
 
 def blank_status_sensitivity(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """How the brood table changes if a blank chick status means "no brood" rather than a brood visit."""
-    visits = StudyData(spark, data_dir, study).visits()
+    visits = StudyData(spark, data_dir, study).sortable_visits()
     compared = ("exposure", "proportion", "prop_flag")
     old, new = (
         fledged_broods(visits, replace(study, blank_is_missing=missing)).select("nest", *compared)
@@ -84,7 +84,7 @@ def fledge_threshold_sweep(
     thresholds = list(thresholds)
     status = F.col("last.status")
     endings = (
-        history_ends(StudyData(spark, data_dir, study).visits(), CHICK)
+        history_ends(StudyData(spark, data_dir, study).sortable_visits(), CHICK)
         .groupBy(
             F.col("last.species").alias("species"),
             "exposure",
