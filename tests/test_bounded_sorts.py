@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clutchwork.dataset import StudyData
+from clutchwork.models.detection import nests_found
 from clutchwork.operators.skew import MAX_SORTED_ROWS, MIN_HEAVY_ROWS
 from clutchwork.plans import monitoring
 from clutchwork.session import materialize
@@ -71,3 +72,10 @@ def test_productivity_sorts_no_whole_row_group(spark, cramped_spark, long_log_di
     table = monitoring.site_year_productivity(cramped_spark, long_log_dir)
     assert not sorts_what_it_reads(table)
     assert_same_rows(table, monitoring.site_year_productivity(spark, long_log_dir))
+
+
+def test_first_sightings_sort_no_whole_row_group(spark, cramped_spark, long_log_dir):
+    for job in (monitoring.nesting_phenology, lambda *study: nests_found(StudyData(*study))):
+        bounded, plain = job(cramped_spark, long_log_dir), job(spark, long_log_dir)
+        assert sorts_what_it_reads(plain) and not sorts_what_it_reads(bounded)
+        assert_same_rows(bounded, plain)
