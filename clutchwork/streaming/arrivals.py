@@ -15,7 +15,7 @@ from clutchwork.sources.tables import InputError, locate_table
 
 _MIN_BATCHES = 3
 _MAX_FILES_PER_BATCH = 4096
-_IN_PLACE, _DELIVERY = "followed in place", "delivery-"
+_IN_PLACE, _DELIVERY, _BATCH = "followed in place", "delivery-", "batch="
 
 
 def open_arrivals(data: StudyData, name: str, folder: str) -> DataFrame:
@@ -41,11 +41,30 @@ def open_arrivals(data: StudyData, name: str, folder: str) -> DataFrame:
     return spark.readStream.schema(schemas.INPUT_TABLES[name]).option("maxFilesPerTrigger", per_batch).parquet(source)
 
 
-def append_to_table(stream: DataFrame, folder: str, name: str) -> DataFrame:
-    """Append each row of `stream` exactly once to a Parquet table, and return the table."""
-    path = storage.child(folder, name)
-    _catch_up(stream.writeStream.format("parquet").option("path", path), folder, name)
-    return stream.sparkSession.read.schema(stream.schema).parquet(path)
+def append_to_table(
+    stream: DataFrame, folder: str, name: str, unseen: Callable[[DataFrame, DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """Append each row of `stream` exactly once to a Parquet table, and return the table.
+
+    With `unseen`, only `unseen(batch, table)` is appended of each batch, in a folder of its own.
+    """
+    spark, path = stream.sparkSession, storage.child(folder, name)
+    if unseen is None:
+        _catch_up(stream.writeStream.format("parquet").option("path", path), folder, name)
+        return spark.read.schema(stream.schema).parquet(path)
+    if storage.exists(spark, storage.child(path, "_spark_metadata")):
+        raise InputError(f"{path} is not stored in a folder per batch and cannot be resumed; use a new output folder")
+
+    def table(session: SparkSession) -> DataFrame:
+        return session.read.schema(stream.schema).parquet(*_complete_folders(session, path, _BATCH))
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        part = storage.child(path, f"{_BATCH}{batch_id}")
+        if not is_complete(spark, part):
+            write_parquet(unseen(batch, table(batch.sparkSession)), part)
+
+    for_each_batch(stream, folder, name, append)
+    return table(spark)
 
 
 def update_table(
@@ -74,11 +93,15 @@ def _files_in(spark: SparkSession, folder: str) -> int:
     return sum(not name.startswith(("_", ".")) for name in storage.names_in(spark, folder))
 
 
+def _complete_folders(spark: SparkSession, parent: str, prefix: str) -> list[str]:
+    folders = (storage.child(parent, name) for name in storage.names_in(spark, parent) if name.startswith(prefix))
+    return [path for path in folders if is_complete(spark, path)]
+
+
 def _deliveries(table: DataFrame, source: str, inbox: str) -> list[str]:
     """The folders of the inbox, after adding one with the rows of `table` that it lacks."""
     spark, stamp_note = table.sparkSession, storage.child(inbox, "_source_stamp")
-    folders = (storage.child(inbox, name) for name in storage.names_in(spark, inbox) if name.startswith(_DELIVERY))
-    deliveries = [path for path in folders if is_complete(spark, path)]
+    deliveries = _complete_folders(spark, inbox, _DELIVERY)
     stamp = str(storage.files_stamp(spark, [source]))
     if storage.read_note(spark, stamp_note) == stamp:
         return deliveries

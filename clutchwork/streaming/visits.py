@@ -1,8 +1,5 @@
 """Tables that follow the arriving visit log."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +11,7 @@ from clutchwork.functions.values import recode
 from clutchwork.operators.broods import assess_broods, has_fledged
 from clutchwork.operators.covariates import join_cohort_management, join_management
 from clutchwork.operators.histories import OUTCOME_COLUMNS, collapse_histories
+from clutchwork.operators.joins import match
 from clutchwork.operators.visits import scope_visits
 from clutchwork.session import output_folder, run_together
 from clutchwork.streaming.arrivals import append_to_table, open_arrivals, update_table
@@ -45,17 +43,8 @@ def stream_visit_dedup(
     Entries are copies if they agree in everything observed; notes and the spelling of the date may differ.
     """
     data, folder = StudyData(spark, data_dir, study), output_folder(spark, output_dir, "stream_visit_dedup")
-    observed = schemas.OBSERVATION.names
-    visits = _arriving_visits(data, folder).select(*observed, "seq")
-
-    # Streaming deduplication has no map-side step, so a flood of copies would all go to one task.
-    def thin_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            firsts = pa.Table.from_batches([batch]).group_by(observed, use_threads=False).aggregate([("seq", "min")])
-            yield from firsts.select([*observed, "seq_min"]).rename_columns(batch.schema.names).to_batches()
-
-    distinct = visits.mapInArrow(thin_copies, visits.schema).dropDuplicates(observed)
-    return append_to_table(distinct, folder, "distinct_visits")
+    visits = _arriving_visits(data, folder).select(*schemas.OBSERVATION.names, "seq")
+    return append_to_table(visits, folder, "distinct_visits", unseen=_unseen_visits)
 
 
 def stream_stage_outcomes(
@@ -96,5 +85,22 @@ def stream_weekly_site_activity(
     return update_table(weeks, folder, "weekly_activity", ["site", "week_start"], weeks.columns)
 
 
+def _unseen_visits(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """One entry of each visit that has `arrived` and is not `stored` yet.
+
+    A state store would hold the whole table a second time, and be searched row by row. Copies share their date, so
+    only the stored visits of the batch's days are shuffled, and a flood of copies shrinks before the shuffle.
+    """
+    same_days = match(stored, F.broadcast(arrived.select("visit_date").distinct()), ["visit_date"], "left_semi")
+    return (
+        arrived.withColumn("is_new", F.lit(True))
+        .unionByName(same_days.withColumn("is_new", F.lit(False)))
+        .groupBy(*schemas.OBSERVATION.names)
+        .agg(F.min("seq").alias("seq"), F.bool_and("is_new").alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
+
+
 def _arriving_visits(data: StudyData, folder: str) -> DataFrame:
     return scope_visits(open_arrivals(data, "nest_visits", folder), data.sites, data.study, data.heavy_sites)

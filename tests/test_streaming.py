@@ -106,3 +106,30 @@ def test_totals_survive_a_stop_between_the_log_and_the_totals(spark, odd_dir, tm
 def test_totals_equal_those_of_the_corrected_log_when_groups_are_split(crowded_spark, odd_dir):
     expected = sql_result("site_year_fates", odd_dir, nest_visits=corrected_log(odd_dir))
     assert_same_rows(stream_site_year_fates(crowded_spark, odd_dir), expected)
+
+
+def test_dedup_keeps_no_state_and_redoes_a_half_written_batch(spark, odd_dir, tmp_path):
+    data_dir, output = copy_study(odd_dir, tmp_path / "data", study_sites=[("A",)]), tmp_path / "output"
+    arrivals = Path(data_dir, "nest_visits.parquet")
+    arrivals.unlink()
+    arrivals.mkdir()
+
+    def deliver(part, date, nests):
+        rows = [{"seq": 10 * part + at, "nest": nest, "site": "A", "visit_date": date} for at, nest in enumerate(nests)]
+        pq.write_table(input_table("nest_visits", rows), arrivals / f"{part}.parquet")
+
+    deliver(0, "2020-06-04", [None, "a", "a"])
+    deliver(1, "2020/6/4", [None, "", "b"])
+    stream_visit_dedup(spark, data_dir, output)
+    assert not list(output.glob("checkpoints/*/state"))
+    for record in ("checkpoints/*/commits/1", "checkpoints/*/commits/.1.crc", "distinct_visits/batch=1/_SUCCESS"):
+        next(output.glob(record)).unlink()
+    deliver(2, "2020-06-04", ["", "a", "b", "B"])
+    kept = [row.nest for row in stream_visit_dedup(spark, data_dir, output).collect()]
+    assert len(kept) == 5 and set(kept) == {None, "", "a", "b", "B"}
+
+
+def test_dedup_refuses_to_resume_a_table_in_another_layout(spark, odd_dir, tmp_path):
+    (tmp_path / "distinct_visits" / "_spark_metadata").mkdir(parents=True)
+    with pytest.raises(InputError, match="new output folder"):
+        stream_visit_dedup(spark, odd_dir, tmp_path)
