@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clutchwork.dataset import StudyData
 from clutchwork.models.detection import nests_found
 from clutchwork.operators.skew import MAX_SORTED_ROWS, MIN_HEAVY_ROWS
-from clutchwork.plans import monitoring
+from clutchwork.plans import monitoring, survival
 from clutchwork.session import materialize
 from tests.support import assert_same_rows, physical_plan, write_study
 
@@ -79,3 +79,14 @@ def test_first_sightings_sort_no_whole_row_group(spark, cramped_spark, long_log_
         bounded, plain = job(cramped_spark, long_log_dir), job(spark, long_log_dir)
         assert sorts_what_it_reads(plain) and not sorts_what_it_reads(bounded)
         assert_same_rows(bounded, plain)
+
+
+def test_the_bootstrap_sorts_no_whole_row_group_and_keeps_its_bounds(spark, cramped_spark, long_log_dir, monkeypatch):
+    sorts = []
+    monkeypatch.setattr(
+        survival, "materialize", lambda rows: sorts.append(sorts_what_it_reads(rows)) or materialize(rows)
+    )
+    bounded, plain = (survival.bootstrap_survival_intervals(each, long_log_dir) for each in (cramped_spark, spark))
+    assert sorts == [False, True]
+    assert not bounded.where("lower_bound < upper_bound").isEmpty()
+    assert_same_rows(bounded, plain, tolerance=0)
