@@ -32,7 +32,7 @@ def nests_found(data: StudyData) -> DataFrame:
     """Per site, year and species: the `nests` found, and how many of them were `seen_again` alive on a later day."""
     last_alive = F.max(F.when(~reports_loss(), F.col("visit_date")))
     return (
-        first_sightings(data.sortable_visits(), (last_alive > F.min("visit_date")).alias("lasted"))
+        data.per_nest(first_sightings, (last_alive > F.min("visit_date")).alias("lasted"))
         .groupBy(*SERIES_KEY)
         .agg(F.count("*").alias("nests"), F.count_if("lasted").alias("seen_again"))
     )

@@ -1,6 +1,6 @@
 """Equi-joins in which a null key is a key like any other, and a hot key is no bottleneck."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +35,11 @@ def shuffled(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def hashed(rows: DataFrame) -> DataFrame:
+    """Like `shuffled`, but each task holds its share of `rows` in memory, so that the other side needs no sort."""
+    return rows.hint("shuffle_hash")
+
+
 def fits_broadcast(rows: DataFrame, allowance: int = 1) -> bool:
     """Whether `rows`, once unpacked, are within `allowance` times `spark.sql.autoBroadcastJoinThreshold`."""
     limit = allowance * rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -62,25 +67,27 @@ def lookup_join(
     spread_by: str | None = "seq",
     heavy: HeavyGroups | None = None,
     allowance: int = 1,
+    if_large: Callable[[DataFrame], DataFrame] = shuffled,
 ) -> DataFrame:
     """Join `rows` to a table with one row per key; `how` is inner, left, left_semi or left_anti.
 
     A lookup that `fits_broadcast` is broadcast. Otherwise both sides are shuffled, and the rows of a
     heavy key are salted by a hash of `spread_by`, which a retried task reproduces. Only the lookup rows
     of heavy keys are replicated. `heavy` may be keyed by any part of `on`; by default `rows` are probed.
-    Pass `spread_by=None` for rows that are already aggregated to a few per key.
+    Pass `spread_by=None` for rows that are already aggregated to a few per key, and `if_large=hashed`
+    for a lookup that is always far smaller than `rows`.
     """
     if fits_broadcast(lookup, allowance):
         return match(rows, F.broadcast(lookup), on, how)
     if spread_by is None:
-        return match(rows, shuffled(lookup), on, how)
+        return match(rows, if_large(lookup), on, how)
     if rows.isStreaming and heavy is None:
         salts = F.lit(_STREAM_SALTS)
     else:
         heavy = HeavyGroups(rows, on) if heavy is None else heavy
         if not heavy:
-            return match(rows, shuffled(lookup), on, how)
+            return match(rows, if_large(lookup), on, how)
         salts = heavy.pieces_of_row()
     replicated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), salts - 1)))
     same_salt = F.pmod(F.xxhash64(spread_by), salts) == F.col("_salt")
-    return match(rows, shuffled(replicated), on, how, also=same_salt).drop("_salt")
+    return match(rows, if_large(replicated), on, how, also=same_salt).drop("_salt")

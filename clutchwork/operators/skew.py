@@ -17,11 +17,13 @@ from clutchwork.functions.values import all_of
 # Session setting: groups of up to this many rows are never split.
 MIN_HEAVY_ROWS = "spark.clutchwork.minHeavyGroupRows"
 _DEFAULT_MIN_HEAVY_ROWS = 20_000
-# Session setting: a task that reads more rows than this does not sort them itself.
+# Session setting: a task that reads more rows than this, from files or a shuffle, does not sort them itself.
 MAX_SORTED_ROWS = "spark.clutchwork.maxSortedRows"
 _DEFAULT_MAX_SORTED_ROWS = 3_000_000
 # Hashing fills tasks unevenly, so they are planned at this share of that limit.
 _SORT_FILL = 1 / 3
+# A partial result holds both a first and a last row, so it takes the room of this many in a sort.
+_ROWS_PER_PARTIAL_RESULT = 2
 
 _FEWEST_BYTES_PER_ROW = 4
 _PROBES_PER_HEAVY_GROUP = 40
@@ -49,9 +51,10 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def tasks_for_sorting(rows: DataFrame) -> int | None:
-    """Over how many tasks `rows` must be dealt before a sort; None if the tasks that read them are small enough.
+    """Over how many tasks `rows` must be dealt before an aggregation that sorts; None if its own are small enough.
 
-    The size of a split does not bound a task, which reads a Parquet row group whole, however long it is.
+    The size of a split does not bound a task, which reads a Parquet row group whole, however long it is. Nor does it
+    bound the fixed number of tasks that merge partial results, which are as many as the rows if groups lie scattered.
     """
     spark = rows.sparkSession
     limit = int(spark.conf.get(MAX_SORTED_ROWS, str(_DEFAULT_MAX_SORTED_ROWS)))
@@ -59,7 +62,8 @@ def tasks_for_sorting(rows: DataFrame) -> int | None:
         return None
     tasks = rows.select().select(F.spark_partition_id().alias("task")).groupBy("task").count()
     total, most = tasks.agg(F.sum("count"), F.max("count")).first()
-    if not total or most <= limit:
+    merging_tasks = spark._jsparkSession.sessionState().conf().numShufflePartitions()
+    if not total or max(most, total * _ROWS_PER_PARTIAL_RESULT / merging_tasks) <= limit:
         return None
     return min(max(math.ceil(total / (limit * _SORT_FILL)), spark.sparkContext.defaultParallelism), _MAX_TASKS)
 
@@ -69,12 +73,13 @@ class HeavyGroups:
 
     Group sizes are estimated on first use, by one pass over the key columns. Probe the raw table and
     reuse the answer for everything derived from it: a group that is light there stays light after
-    filters, and under any longer key.
+    filters, and under any longer key. Give `tasks` if the rows do not go to the session's shuffle partitions.
     """
 
-    def __init__(self, rows: DataFrame, key: Sequence[str]):
+    def __init__(self, rows: DataFrame, key: Sequence[str], tasks: int | None = None):
         self._rows = rows
         self._key = list(key)
+        self._tasks = tasks
 
     def __bool__(self) -> bool:
         return self.probe() > 0
@@ -116,7 +121,7 @@ class HeavyGroups:
         floor = min_heavy_rows(spark)
         if estimated_bytes(self._rows) < floor * _FEWEST_BYTES_PER_ROW:
             return _Split({}, floor)
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        partitions = self._tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
         tasks = min(max(partitions, spark.sparkContext.defaultParallelism), _MAX_TASKS)
         share = min(1.0, _PROBES_PER_HEAVY_GROUP / floor)
         # Fewer than 2 * tasks groups can each exceed half a task, so the limit loses none of them.

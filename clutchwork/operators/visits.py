@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType
 
 from clutchwork.functions.dates import read_date
 from clutchwork.functions.values import first_match
-from clutchwork.operators.joins import lookup_join
+from clutchwork.operators.joins import hashed, lookup_join
 from clutchwork.operators.skew import HeavyGroups
 from clutchwork.study import CHICK, CHICK_STATUSES, DEFAULT_STUDY, NEST, Study
 
@@ -52,7 +52,9 @@ def filter_sites(
     if not isinstance(sites, DataFrame):
         return visits.where(F.col("site").isin(*sites))
     names = filter_not_null(sites.select("site"), "site")
-    return lookup_join(visits, names, ["site"], "left_semi", heavy=heavy, allowance=_SITE_LIST_ALLOWANCE)
+    return lookup_join(
+        visits, names, ["site"], "left_semi", heavy=heavy, allowance=_SITE_LIST_ALLOWANCE, if_large=hashed
+    )
 
 
 def filter_stage(rows: DataFrame, stage: str | None) -> DataFrame:

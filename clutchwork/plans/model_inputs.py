@@ -64,7 +64,7 @@ def brood_model_inputs(
 def abundance_panel(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Nest counts for every study site, year and species, with the year before, growth and treatments."""
     data = StudyData(spark, data_dir, study)
-    counts = first_sightings(data.sortable_visits()).groupBy(*SERIES_KEY).agg(F.count("*").alias("nests"))
+    counts = data.per_nest(first_sightings).groupBy(*SERIES_KEY).agg(F.count("*").alias("nests"))
     return (
         complete_panel(counts, data.sites, study)
         .withColumn("previous_nests", F.lag("nests").over(Window.partitionBy("site", "species").orderBy("year")))

@@ -67,10 +67,10 @@ def fledging_rule_conflicts(spark: SparkSession, data_dir: str, study: Study = D
 
 def blank_status_sensitivity(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """How the brood table changes if a blank chick status means "no brood" rather than a brood visit."""
-    visits = StudyData(spark, data_dir, study).sortable_visits()
+    data = StudyData(spark, data_dir, study)
     compared = ("exposure", "proportion", "prop_flag")
     old, new = (
-        fledged_broods(visits, replace(study, blank_is_missing=missing)).select("nest", *compared)
+        data.per_nest(fledged_broods, replace(study, blank_is_missing=missing)).select("nest", *compared)
         for missing in (False, True)
     )
     sides = (F.col(side)[name].alias(f"{side}_{name}") for name in compared for side in ("old", "new"))
@@ -84,7 +84,8 @@ def fledge_threshold_sweep(
     thresholds = list(thresholds)
     status = F.col("last.status")
     endings = (
-        history_ends(StudyData(spark, data_dir, study).sortable_visits(), CHICK)
+        StudyData(spark, data_dir, study)
+        .per_nest(history_ends, CHICK)
         .groupBy(
             F.col("last.species").alias("species"),
             "exposure",

@@ -151,7 +151,7 @@ def brood_shares(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUD
 
 def brood_statuses(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Each brood's summary, with its status before and after age is considered."""
-    summaries = broods.summarise_broods(StudyData(spark, data_dir, study).sortable_visits(), study)
+    summaries = StudyData(spark, data_dir, study).per_nest(broods.summarise_broods, study)
     return broods.brood_final_status(summaries, study.fledging_days)
 
 
@@ -163,7 +163,7 @@ def fledged_brood_statuses(spark: SparkSession, data_dir: str, study: Study = DE
 def brood_treatments(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The treatments of the year in which each brood was first seen, still null where they are unknown."""
     data = StudyData(spark, data_dir, study)
-    cohorts = broods.summarise_broods(data.sortable_visits(), study).select("nest", "site", "first_date")
+    cohorts = data.per_nest(broods.summarise_broods, study).select("nest", "site", "first_date")
     return covariates.join_cohort_management(cohorts, data.management, fill=None, heavy=data.heavy_sites)
 
 
@@ -216,5 +216,7 @@ def _measured(data: StudyData, *shown: str, **measures: Measure) -> DataFrame:
 
 
 def _per_brood(spark: SparkSession, data_dir: str, study: Study, aggregates: list[Column]) -> DataFrame:
-    scoped = StudyData(spark, data_dir, study).sortable_visits()
-    return visits.filter_not_null(scoped, "chick_status", study.blank_is_missing).groupBy("nest").agg(*aggregates)
+    def collapse(scoped: DataFrame) -> DataFrame:
+        return visits.filter_not_null(scoped, "chick_status", study.blank_is_missing).groupBy("nest").agg(*aggregates)
+
+    return StudyData(spark, data_dir, study).per_nest(collapse)

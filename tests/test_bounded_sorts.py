@@ -90,3 +90,52 @@ def test_the_bootstrap_sorts_no_whole_row_group_and_keeps_its_bounds(spark, cram
     assert sorts == [False, True]
     assert not bounded.where("lower_bound < upper_bound").isEmpty()
     assert_same_rows(bounded, plain, tolerance=0)
+
+
+def shuffled_rows_per_sort(table):
+    """Run `table`, whose plan must not be adaptive, and give the mean rows of a task for each sort after a shuffle."""
+
+    def sizes(plan, sorting):
+        name, children = plan.nodeName(), plan.children()
+        if sorting and name == "Exchange":
+            yield plan.metrics().apply("shuffleRecordsWritten").value() / plan.numPartitions()
+        sorting = name == "Sort" or (sorting and not name.endswith("Exchange"))
+        for at in range(children.size()):
+            yield from sizes(children.apply(at), sorting)
+
+    table.collect()
+    return list(sizes(table._jdf.queryExecution().executedPlan(), False))
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_the_bootstrap_sorts_little_however_few_the_shuffle_partitions(
+    spark, cramped_spark, long_log_dir, monkeypatch, broadcast_limit
+):
+    plain = survival.bootstrap_survival_intervals(spark, long_log_dir)
+    cramped_spark.conf.set("spark.sql.adaptive.enabled", False)
+    cramped_spark.conf.set("spark.sql.shuffle.partitions", 1)
+    cramped_spark.conf.set("spark.sql.files.minPartitionNum", 8)
+    cramped_spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    short_files = {"nest_visits": materialize(StudyData(cramped_spark, long_log_dir).log.repartition(8, "seq"))}
+    sizes = []
+    monkeypatch.setattr(survival, "StudyData", lambda *study: StudyData(*study, tables=short_files))
+    monkeypatch.setattr(
+        survival, "materialize", lambda rows: sizes.extend(shuffled_rows_per_sort(rows)) or materialize(rows)
+    )
+    assert_same_rows(survival.bootstrap_survival_intervals(cramped_spark, long_log_dir), plain, tolerance=0)
+    assert 0 < max(sizes) <= LIMIT
+
+
+def test_a_nest_that_fits_a_shuffle_partition_but_not_a_sort_is_split(spark, cramped_spark, long_log_dir):
+    def with_ids_missing(session):
+        data = StudyData(session, long_log_dir)
+        return data.replacing(nest_visits=data.log.withColumn("nest", F.when(F.col("seq") % 20 > 0, F.col("nest"))))
+
+    limit = VISITS // 40
+    cramped_spark.conf.set(MAX_SORTED_ROWS, limit)
+    cramped_spark.conf.set(MIN_HEAVY_ROWS, 20)
+    bounded, plain = with_ids_missing(cramped_spark), with_ids_missing(spark)
+    sizes = [size for _, size in bounded.sortable_visits().groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == VISITS and max(sizes) <= limit
+    assert_same_rows(bounded.outcomes(), plain.outcomes())
+    assert_same_rows(bounded.broods(), plain.broods())
